@@ -1 +1,24 @@
 """Collaborative filtering of book ratings on Apache Spark."""
+
+from shelfmate.jobs.ingest import BadRatingFiles, ingest_files, validate_files
+from shelfmate.jobs.recommend import Options, run_item_based, run_user_based
+from shelfmate.models.neighbors import NeighborModel
+from shelfmate.operators.axis import ITEM, USER
+from shelfmate.operators.cleaning import clean_ratings
+from shelfmate.operators.evaluation import evaluate_lists
+from shelfmate.operators.splitting import split_ratings
+
+__all__ = [
+    "ITEM",
+    "USER",
+    "BadRatingFiles",
+    "NeighborModel",
+    "Options",
+    "clean_ratings",
+    "evaluate_lists",
+    "ingest_files",
+    "run_item_based",
+    "run_user_based",
+    "split_ratings",
+    "validate_files",
+]

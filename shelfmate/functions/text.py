@@ -11,8 +11,9 @@ _SHORTEST_ISBN = 7
 
 
 def ascii_only(text: Column) -> Column:
-    """``text`` without its non-ASCII characters."""
-    return F.regexp_replace(text, r"[^\x00-\x7F]", "")
+    """``text`` without its non-ASCII characters. Most text has none and skips the pattern."""
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.when(is_ascii, text).otherwise(F.regexp_replace(text, r"[^\x00-\x7F]", ""))
 
 
 def unescape_ampersands(text: Column) -> Column:

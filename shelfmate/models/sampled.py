@@ -1,64 +1,69 @@
-"""Item-based lists from a sample of the candidates, with a guaranteed bound on the loss."""
+"""Item-based lists from a sample of the candidates, with the loss measured and kept in bounds."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmate.functions.numbers import unit_hash
 from shelfmate.models.neighbors import NeighborModel
-from shelfmate.operators.axis import CELL, ITEM
-from shelfmate.operators.scoring import score_all, top_n
-from shelfmate.operators.skew import drop_keys, keep_keys, lookup
+from shelfmate.operators.scoring import score_sample, top_n
+from shelfmate.operators.skew import lookup
 from shelfmate.sources.scratch import materialize
 
+# Per list entry, a first sample holds at most this many neighbours of the user's favourite books,
+# and at most this many neighbours of all their books.
+_FAVOURITE_NEIGHBORS = 6
+_ALL_NEIGHBORS = 50
+# A sample that loses too much is made this many times larger.
+_GROWTH = 4
+
 
 def sampled_lists(
-    model: NeighborModel, n: int = 10, tolerance: float = 0.25, oversampling: float = 3
+    model: NeighborModel, n: int = 10, tolerance: float = 0.25, max_loss: float = 0.07
 ) -> DataFrame:
-    """Up to ``n`` unrated books per user, none more than ``tolerance`` below the exact list's last.
+    """Up to ``n`` unrated books per user, with exact scores but not always the very best.
 
-    No score exceeds the user's highest rating, and usually far more than ``n`` books reach it.
-    Any of those will do. So each user scores only a fraction ``2 ** -level`` of all books, chosen
-    to leave ``oversampling * n`` neighbours of their favourites. The sampled books' scores are
-    exact. A user whose sample doesn't fill the list close enough to their highest rating gets the
-    exact list instead.
-    """
-    levels = materialize(_sampling_levels(model, oversampling * n))
-    cells = materialize(
-        lookup(model.cells, levels.select("user_id", "level"), "user_id")
-        .withColumn("item_id", F.concat_ws(":", "level", "item_id"))
-    )
-    deepest = F.floor(-F.log2(1 - unit_hash("dst")))
-    edges = (
-        model.edges.withColumn("level", F.explode(F.sequence(F.lit(0), deepest)))
-        .withColumn("src", F.concat_ws(":", "level", "src"))
-        .transform(keep_keys, cells.select(F.col("item_id").alias("src")))
-    )
-    unseen = score_all(cells, edges, ITEM).join(model.cells, CELL, "left_anti")
-    sampled = materialize(top_n(unseen, "user_id", n))
+    No score exceeds the user's highest rating, and usually far more than ``n`` books come close to
+    it. Any of those will do, so each user scores only a random share of the books, and the work per
+    user no longer grows with the catalogue.
 
-    last_entries = sampled.where(F.col("rank") == n).select("user_id", "score")
-    unsettled = materialize(
-        levels.where(F.col("level") > 0)
-        .join(last_entries, "user_id", "left")
-        .where(F.col("score").isNull() | (F.col("score") < F.col("ceiling") - tolerance))
-        .select("user_id")
-    )
-    return drop_keys(sampled, unsettled).union(model.recommend_for(unsettled, n, exclude_seen=True))
+    An entry is lost if it is missing or more than ``tolerance`` below the exact list's last. The
+    samples grow until the estimated share of lost entries is at most ``max_loss``.
+    """
+    if max_loss < 0:
+        raise ValueError("max_loss must not be negative")
+    cells = materialize(lookup(model.cells, _first_shares(model, n), "user_id"))
+    while True:
+        entries = materialize(top_n(score_sample(cells, model.edges, model.axis), "user_id", n))
+        if _estimated_loss(entries, cells, n, tolerance) <= max_loss:
+            return entries.drop("share")
+        cells = cells.withColumn("share", _GROWTH * F.col("share"))
 
 
-def _sampling_levels(model: NeighborModel, sample_size: float) -> DataFrame:
-    """Per user: the ``ceiling`` of their scores, and how often their candidates can be halved."""
+def _first_shares(model: NeighborModel, n: int) -> DataFrame:
+    """Per user: the ``share`` of the books to score; from 1 on that means all."""
     degrees = model.edges.groupBy(F.col("src").alias("item_id")).agg(F.count("*").alias("degree"))
-    halvings = F.floor(F.log2(F.max_by("reach", "mean") / sample_size))
+    share = F.least(
+        _FAVOURITE_NEIGHBORS * n / F.max_by("reach", "mean"), _ALL_NEIGHBORS * n / F.sum("reach")
+    )
     return (
         lookup(model.cells, degrees, "item_id")
         .groupBy("user_id", (F.col("total") / F.col("n")).alias("mean"))
         .agg(F.sum("degree").alias("reach"))
         .groupBy("user_id")
-        .agg(
-            F.greatest(F.max("mean"), F.lit(0.0)).alias("ceiling"),
-            F.greatest(halvings, F.lit(0)).alias("level"),
-        )
+        .agg(share.alias("share"))
+    )
+
+
+def _estimated_loss(entries: DataFrame, cells: DataFrame, n: int, tolerance: float) -> float:
+    """The exact list's last score is about that at rank ``n * share`` of the sampled list."""
+    is_exact = F.col("share") >= 1
+    at_bar = F.when(F.col("rank") >= F.floor(n * F.col("share")), F.col("score"))
+    bar = F.max(at_bar).over(Window.partitionBy("user_id"))
+    n_exact, n_good = (
+        entries.withColumn("bar", bar)
+        .agg(F.count_if(is_exact), F.count_if(is_exact | (F.col("score") >= F.col("bar") - tolerance)))
+        .first()
     )
+    n_wanted = n_exact + n * cells.where(~is_exact).select("user_id").distinct().count()
+    return 1 - n_good / n_wanted if n_wanted else 0.0

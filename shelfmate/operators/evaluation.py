@@ -23,12 +23,11 @@ def match_holdout(entries: DataFrame, test: DataFrame) -> DataFrame:
     Stray non-ASCII characters in a book id are ignored, so one test row can match several
     entries. ``item_id`` is the entry's.
     """
+    key = ["user_id", "item_key"]
     item_key = ascii_only(F.col("item_id"))
-    return lookup(
-        test.withColumn("item_key", item_key).drop("item_id"),
-        entries.withColumn("item_key", item_key),
-        ["user_id", "item_key"],
-    ).drop("item_key")
+    test = materialize(test.withColumn("item_key", item_key).drop("item_id"))
+    hits = entries.withColumn("item_key", item_key).join(test.select(key).distinct(), key, "semi")
+    return lookup(test, hits, key).drop("item_key")
 
 
 def list_error(only: Column | None = None) -> list[Column]:

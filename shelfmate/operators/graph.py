@@ -18,6 +18,8 @@ from shelfmate.sources.scratch import materialize
 
 # Probabilities are small, so they are compared at a finer precision than scores.
 _PROBABILITY_DECIMALS = 12
+# Keeping the lots for a second pass lets a node that has grown large absorb all its neighbours.
+_PASSES_PER_DRAW = 2
 
 
 def k_core(links: DataFrame, k: int) -> DataFrame:
@@ -45,17 +47,19 @@ def k_core(links: DataFrame, k: int) -> DataFrame:
 def connected_components(pairs: DataFrame) -> DataFrame:
     """Label each ``node`` of the graph ``(a, b)`` with one node of its component.
 
-    Each pass merges every node into the neighbour that drew the lowest lot. The graph shrinks by
-    a constant factor per pass whatever its diameter (randomised contraction; Bögeholz, Brand and
-    Todor, 2020). The merges are then replayed backwards.
+    In each pass every node points to whichever of itself and its neighbours drew the lowest lot,
+    and is merged into the node two such steps away. The graph shrinks by a constant factor
+    whatever its diameter (randomised contraction; Bögeholz, Brand and Todor, 2020). The merges
+    are then replayed backwards.
     """
     merges = []
     pairs = materialize(pairs.select(PAIR))
     while not merges or not pairs.isEmpty():
-        arcs = both_directions(pairs)
-        lowest = F.min_by("dst", F.xxhash64("dst", F.lit(len(merges))))
-        choices = arcs.select("src", F.explode(F.array("src", "dst")).alias("dst"))
-        merged = materialize(choices.groupBy("src").agg(lowest).toDF("node", "label"))
+        lot = F.xxhash64("dst", F.lit(len(merges) // _PASSES_PER_DRAW))
+        choices = both_directions(pairs).withColumn("dst", F.explode(F.array("src", "dst")))
+        pointers = materialize(choices.groupBy("src").agg(F.min_by("dst", lot).alias("via")))
+        two_steps = lookup(pointers, pointers.toDF("via", "label"), "via")
+        merged = materialize(two_steps.select(F.col("src").alias("node"), "label"))
         merges.append(merged)
         renamed = HotKeys(pairs, "a").join(pairs, merged.toDF("a", "x"))
         renamed = HotKeys(pairs, "b").join(renamed, merged.toDF("b", "y"))

@@ -15,15 +15,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmate.limits import Limits
 from shelfmate.operators.product import aggregate_paths
-from shelfmate.operators.ranking import count_up, rank_all
-from shelfmate.operators.skew import drop_keys, keep_keys, lookup, lookup_small
+from shelfmate.operators.ranking import rank_all
+from shelfmate.operators.skew import keep_keys, lookup, lookup_small
 from shelfmate.operators.tiling import Tiles, cut_into_tiles
 from shelfmate.sources.scratch import materialize
 
@@ -31,7 +30,10 @@ from shelfmate.sources.scratch import materialize
 _HUB_SHARE = 0.5
 _HUB_TASKS = 16
 # It is applied to a row whose hub is this many times longer than the head it needs.
-_MIN_SAVING = 4
+_MIN_SAVING = 2
+
+_HEAD = "_head"
+_WHOLE_LIST = 0
 
 
 @dataclass(frozen=True)
@@ -62,42 +64,64 @@ class RankedProduct:
             return self._sum_paths(tiles)
 
         anchors = materialize(self._anchors(left, right, n))
-        other_left = materialize(drop_keys(left, anchors.select(self.row, self.on)))
-        others = materialize(self._sum_paths(cut_into_tiles(other_left, right, self.on)))
         hub_lists = materialize(keep_keys(right, anchors.select(self.on)))
-        reached = [lookup(others.select(self.row, self.column), anchors, self.row)]
-        reached += [self._heads(anchors, hub_lists, order) for order in self.solo_orders]
-        visited = reduce(
-            DataFrame.union, (part.select(*left.columns, self.column) for part in reached)
+        links = lookup_small(
+            left, anchors.select(self.row, self.on, _HEAD), [self.row, self.on], "left"
+        )
+        lists = right.withColumn(_HEAD, F.lit(_WHOLE_LIST).cast("long"))
+        for order in self.solo_orders:
+            lists = lists.unionByName(self._heads(anchors, hub_lists, order))
+        tiles = cut_into_tiles(
+            materialize(links.fillna({_HEAD: _WHOLE_LIST})), lists, [self.on, _HEAD]
         )
-        hub_paths = lookup_small(visited.distinct(), hub_lists, [self.on, self.column])
-        hub_terms = hub_paths.withColumns(dict(self.terms)).select(others.columns)
-        totals = [F.sum(name).alias(name) for name in self.terms]
-        return others.union(hub_terms).groupBy(self.row, self.column).agg(*totals)
 
-    def _sum_paths(self, tiles: Tiles) -> DataFrame:
-        totals = [F.sum(term).alias(name) for name, term in self.terms.items()]
+        # A head only brings its entries into play. The hub's terms are added to all entries alike.
+        visited = materialize(self._sum_paths(tiles, counts=F.col(_HEAD) == _WHOLE_LIST))
+        with_hub = lookup_small(
+            lookup_small(visited, anchors, self.row, "left"),
+            hub_lists.withColumn("_on_hub", F.lit(True)),
+            [self.on, self.column],
+            "left",
+        )
+        totals = (
+            (F.zeroifnull(name) + F.zeroifnull(F.when(F.col("_on_hub"), term))).alias(name)
+            for name, term in self.terms.items()
+        )
+        return with_hub.select(self.row, self.column, *totals)
+
+    def _sum_paths(self, tiles: Tiles, counts: Column | None = None) -> DataFrame:
+        totals = [
+            F.sum(term if counts is None else F.when(counts, term)).alias(name)
+            for name, term in self.terms.items()
+        ]
         return aggregate_paths(tiles, row=self.row, column=self.column, aggregates=totals)
 
     def _anchors(self, left: DataFrame, right: DataFrame, n: int) -> DataFrame:
-        """Each row's link to its longest list, where skipping pays, with the head's length."""
+        """Each row's link to its longest list, where skipping pays, with the head's length.
+
+        Lengths are rounded up to powers of two, so that many rows share a few heads.
+        """
         lengths = right.groupBy(self.on).agg(F.count("*").alias("_length"))
         longest = F.max(F.struct("_length", self.on, *left.drop(self.on).columns))
+        needed = F.sum("_length") - F.max("_length") + n
+        head = F.pow(2, F.floor(F.log2(needed)) + 1).cast("long")
         return (
             lookup(left, lengths, self.on)
             .groupBy(self.row)
-            .agg(longest.alias("link"), (F.sum("_length") - F.max("_length") + n).alias("_head"))
-            .where(F.col("link._length") > _MIN_SAVING * F.col("_head"))
-            .select("link.*", "_head")
+            .agg(longest.alias("link"), head.alias(_HEAD))
+            .where(F.col("link._length") > _MIN_SAVING * F.col(_HEAD))
+            .select("link.*", _HEAD)
         )
 
     def _heads(
         self, anchors: DataFrame, hub_lists: DataFrame, order: Sequence[Column]
     ) -> DataFrame:
-        """Each anchor with the first entries of its hub's list in ``order``."""
+        """The first rows in ``order`` of each hub's list, once for every length asked for."""
         numbered = rank_all(hub_lists, [self.on, *order], "_place")
         starts = numbered.groupBy(self.on).agg(F.min("_place").alias("_start"))
-        wanted = count_up(
-            lookup_small(anchors, starts, self.on), F.col("_start"), F.col("_head"), "_place"
+        asked = materialize(anchors.select(self.on, _HEAD).distinct().join(starts, self.on))
+        return (
+            lookup_small(numbered, asked, self.on)
+            .where(F.col("_place") < F.col("_start") + F.col(_HEAD))
+            .select(*hub_lists.columns, _HEAD)
         )
-        return lookup_small(wanted, numbered.select("_place", self.column), "_place")

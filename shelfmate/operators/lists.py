@@ -45,7 +45,7 @@ def popular_fillers(entries: DataFrame, users: DataFrame, links: DataFrame, n: i
     )
     deepest = n + (short.agg(F.max("n_rated")).first()[0] or 0)
     head = chart.where(F.col("rank") <= deepest).select("item_id", F.col("rank").alias("place"))
-    places = count_up(short, F.lit(1), n + F.col("n_rated"), "place")
+    places = count_up(short, n + F.col("n_rated"), "place")
     free = lookup_small(places, head, "place").join(taken, CELL, "left_anti")
     return (
         top_per_group(free, "user_id", [F.col("place")], n)

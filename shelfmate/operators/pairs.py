@@ -43,7 +43,7 @@ def aggregate_pairs(
         row="a",
         column=["b", *by],
         aggregates=aggregates,
-        where=F.col("a") < F.col("b"),
+        where=lambda right: F.col("a") < right["b"],
     )
 
 

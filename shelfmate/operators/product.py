@@ -13,7 +13,7 @@ A result row with too many paths for one task is instead aggregated across the w
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +24,10 @@ from shelfmate.operators.skew import Names, as_list, drop_keys, keep_keys
 from shelfmate.operators.tiling import Tiles, cut_into_tiles
 from shelfmate.sources.scratch import materialize
 
+# Says whether to keep a path. It is given the right-hand row's values as a struct, and can name
+# the left-hand row's columns directly.
+PathFilter = Callable[[Column], Column]
+
 
 def sparse_product(
     left: DataFrame,
@@ -33,7 +37,7 @@ def sparse_product(
     row: Names,
     column: Names,
     aggregates: Sequence[Column],
-    where: Column | None = None,
+    where: PathFilter | None = None,
 ) -> DataFrame:
     """``left.join(right, on).where(where).groupBy(row, column).agg(*aggregates)``, at scale.
 
@@ -50,36 +54,38 @@ def aggregate_paths(
     row: Names,
     column: Names,
     aggregates: Sequence[Column],
-    where: Column | None = None,
+    where: PathFilter | None = None,
 ) -> DataFrame:
     """:func:`sparse_product` for a join that has been measured already."""
     row = as_list(row)
 
     def aggregate(paths: DataFrame) -> DataFrame:
-        kept = paths if where is None else paths.where(where)
-        return kept.groupBy(*row, *as_list(column)).agg(*aggregates)
+        return paths.groupBy(*row, *as_list(column)).agg(*aggregates)
 
     heavy = _heavy_rows(tiles, row)
     if heavy is None:
-        return aggregate(_paths_by_row(tiles, row))
-    light_paths = _paths_by_row(replace(tiles, left=drop_keys(tiles.left, heavy)), row)
+        return aggregate(_paths_by_row(tiles, row, where))
+    light_paths = _paths_by_row(replace(tiles, left=drop_keys(tiles.left, heavy)), row, where)
     heavy_left = keep_keys(tiles.left, heavy)
     heavy_right = keep_keys(tiles.right, heavy_left.select(tiles.keys))
     heavy_paths = replace(tiles, left=heavy_left, right=heavy_right).join()
+    if where is not None:
+        heavy_paths = heavy_paths.where(where(_payload(tiles)))
     return aggregate(light_paths).unionByName(aggregate(heavy_paths))
 
 
-def _paths_by_row(tiles: Tiles, row: list[str]) -> DataFrame:
-    """The joined rows, partitioned by ``row``."""
-    payload = [name for name in tiles.right.columns if name not in tiles.keys]
-    pack = F.collect_list(F.struct(*payload)).alias("_pack")
+def _payload(tiles: Tiles) -> Column:
+    return F.struct(*(name for name in tiles.right.columns if name not in tiles.keys))
+
+
+def _paths_by_row(tiles: Tiles, row: list[str], where: PathFilter | None) -> DataFrame:
+    """The joined rows, filtered before they are shuffled and partitioned by ``row``."""
+    pack = F.collect_list(_payload(tiles)).alias("_pack")
     packs = tiles.place(tiles.right).groupBy(tiles.keys).agg(pack)
-    return (
-        tiles.place(tiles.left)
-        .join(packs.hint("merge"), tiles.keys)
-        .repartition(tiles.n_tasks, *row)
-        .select(*tiles.left.columns, F.inline("_pack"))
-    )
+    packed = tiles.place(tiles.left).join(packs.hint("merge"), tiles.keys)
+    if where is not None:
+        packed = packed.withColumn("_pack", F.filter("_pack", where))
+    return packed.repartition(tiles.n_tasks, *row).select(*tiles.left.columns, F.inline("_pack"))
 
 
 def _heavy_rows(tiles: Tiles, row: list[str]) -> DataFrame | None:
@@ -88,7 +94,7 @@ def _heavy_rows(tiles: Tiles, row: list[str]) -> DataFrame | None:
     Two cheap upper bounds are tried before the paths of each row are counted.
     """
     limit = Limits.of(tiles.left.sparkSession).hot_key_rows
-    if tiles.output_rows <= limit:
+    if tiles.used_right <= limit:
         return None
     longest_left = tiles.left.groupBy(row).count().agg(F.max("count")).first()[0]
     if longest_left * tiles.longest_right <= limit:

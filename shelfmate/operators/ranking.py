@@ -13,6 +13,7 @@ from shelfmate.sources.scratch import materialize
 
 # ``monotonically_increasing_id`` counts a partition's rows in its low 33 bits.
 _ROW_BITS = 33
+_PAGE = 4096
 
 
 def descending(*columns: Column | str) -> list[Column]:
@@ -20,15 +21,17 @@ def descending(*columns: Column | str) -> list[Column]:
     return [F.desc(column) for column in columns]
 
 
-def top_per_group(rows: DataFrame, by: Names, order: Sequence[Column], n: int) -> DataFrame:
-    """The first ``n`` rows of each group, numbered from 1 in ``rank``.
+def top_per_group(
+    rows: DataFrame, by: Names, order: Sequence[Column], n: int, name: str = "rank"
+) -> DataFrame:
+    """The first ``n`` rows of each group, numbered from 1 in the column ``name``.
 
     Filtering directly on ``row_number`` lets Spark cut each group to ``n`` rows before the
     shuffle, so a hot group costs ``n`` rows per task. This holds up to
     ``spark.sql.optimizer.windowGroupLimitThreshold``, 1000 by default.
     """
     place = F.row_number().over(Window.partitionBy(*as_list(by)).orderBy(*order))
-    return rows.withColumn("rank", place).where(F.col("rank") <= n)
+    return rows.withColumn(name, place).where(F.col(name) <= n)
 
 
 def rank_all(rows: DataFrame, order: Sequence[Column | str], name: str = "rank") -> DataFrame:
@@ -45,13 +48,11 @@ def rank_all(rows: DataFrame, order: Sequence[Column | str], name: str = "rank")
     return placed.withColumn(name, starts[in_range] + F.col(name) % 2**_ROW_BITS)
 
 
-def count_up(rows: DataFrame, first: Column, length: Column, name: str) -> DataFrame:
-    """Repeat each row for the ``length`` numbers from ``first`` on; ``length`` is at least 1.
+def count_up(rows: DataFrame, last: Column, name: str) -> DataFrame:
+    """Repeat each row for the numbers from 1 to ``last``, which is at least 1.
 
     The numbers are made a page at a time, so a long run never becomes one huge array.
     """
-    page = 4096
-    last = first + length - 1
-    paged = rows.withColumn("_page", F.explode(F.sequence(first, last, F.lit(page))))
-    run = F.sequence("_page", F.least(F.col("_page") + page - 1, last))
+    paged = rows.withColumn("_page", F.explode(F.sequence(F.lit(1), last, F.lit(_PAGE))))
+    run = F.sequence("_page", F.least(F.col("_page") + _PAGE - 1, last))
     return paged.withColumn(name, F.explode(run)).drop("_page")

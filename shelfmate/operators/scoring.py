@@ -13,10 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmate.functions.numbers import ratio_or_zero, rounded
+from shelfmate.functions.numbers import ratio_or_zero, rounded, unit_hash
 from shelfmate.operators.axis import CELL, Axis
 from shelfmate.operators.hubs import RankedProduct
 from shelfmate.operators.pairs import PAIR
+from shelfmate.operators.product import sparse_product
 from shelfmate.operators.ranking import descending, top_per_group
 from shelfmate.operators.tiling import tiled_join
 
@@ -42,6 +43,24 @@ def score_all(cells: DataFrame, edges: DataFrame, axis: Axis) -> DataFrame:
     return sums.select(*CELL, _score())
 
 
+def score_sample(cells: DataFrame, edges: DataFrame, axis: Axis) -> DataFrame:
+    """Exact scores of a random part of the unrated cells that neighbours reach.
+
+    ``cells`` has a column ``share``, the same in all cells of one list's owner, that sets the size
+    of the part. All owners draw the same lots, so a chosen cell is reached from all its sources.
+    """
+    sums = sparse_product(
+        _rated(cells, axis, "share"),
+        _with_seen_markers(edges, cells, axis).withColumn("lot", unit_hash(axis.column)),
+        "src",
+        row=axis.other,
+        column=[axis.column, "share"],
+        aggregates=[F.sum(term).alias(name) for name, term in _terms().items()],
+        where=lambda neighbor: neighbor["lot"] < F.col("share"),
+    )
+    return sums.where(F.col("seen") == 0).select(*CELL, _score(), "share")
+
+
 def top_scores(
     cells: DataFrame,
     edges: DataFrame,
@@ -60,9 +79,8 @@ def top_scores(
     per = per or axis.other
     if per not in CELL:
         raise ValueError(f"per must be one of {CELL}, not {per!r}")
-    rated, linked = _rated(cells, axis), _linked(edges, axis)
-    if exclude_seen:
-        linked = linked.unionByName(seen_markers(cells, axis), allowMissingColumns=True)
+    rated = _rated(cells, axis)
+    linked = _with_seen_markers(edges, cells, axis) if exclude_seen else _linked(edges, axis)
     left, right = (rated, linked) if per == axis.other else (linked, rated)
     sums = _product(axis, per).sums(left, right, n)
     if exclude_seen:
@@ -120,14 +138,27 @@ def explain(entries: DataFrame, cells: DataFrame, pairs: DataFrame, axis: Axis)
     )
 
 
-def _rated(cells: DataFrame, axis: Axis) -> DataFrame:
-    return cells.select(axis.other, F.col(axis.column).alias("src"), "n", "total")
+def _rated(cells: DataFrame, axis: Axis, *extra: str) -> DataFrame:
+    return cells.select(axis.other, F.col(axis.column).alias("src"), "n", "total", *extra)
 
 
 def _linked(edges: DataFrame, axis: Axis) -> DataFrame:
     return edges.select("src", F.col("dst").alias(axis.column), "similarity")
 
 
+def _with_seen_markers(edges: DataFrame, cells: DataFrame, axis: Axis) -> DataFrame:
+    return _linked(edges, axis).unionByName(seen_markers(cells, axis), allowMissingColumns=True)
+
+
+def _terms() -> dict[str, Column]:
+    similarity = F.col("similarity")
+    return {
+        "weighted": similarity * F.col("total"),
+        "weight": similarity * F.col("n"),
+        "seen": similarity.isNull().cast("int"),
+    }
+
+
 def _score() -> Column:
     return rounded(ratio_or_zero(F.col("weighted"), F.col("weight"))).alias("score")
 
@@ -139,15 +170,10 @@ def _product(axis: Axis, per: str) -> RankedProduct:
     solo orders cover these two cases.
     """
     similarity = F.col("similarity")
-    terms = {
-        "weighted": similarity * F.col("total"),
-        "weight": similarity * F.col("n"),
-        "seen": similarity.isNull().cast("int"),
-    }
     if per == axis.other:
         listed = axis.column
         orders = [descending(similarity > 0, listed), descending(similarity == 0, listed)]
     else:
         listed = axis.other
         orders = [descending(rounded(F.col("total") / F.col("n")), listed), descending(listed)]
-    return RankedProduct(on="src", row=per, column=listed, terms=terms, solo_orders=orders)
+    return RankedProduct(on="src", row=per, column=listed, terms=_terms(), solo_orders=orders)

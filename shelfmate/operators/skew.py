@@ -59,6 +59,12 @@ def every_part(parts: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), parts - 1))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether the planner expects less than one task's input, so that skew can't matter."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= _WORD_BYTES * Limits.of(rows.sparkSession).task_rows
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table against ``Limits.broadcast_bytes``."""
     variable_width = (
@@ -80,18 +86,7 @@ class HotKeys:
 
     def __init__(self, rows: DataFrame, on: Names):
         self._on = as_list(on)
-        task_rows = Limits.of(rows.sparkSession).task_rows
-        probes = min(task_rows, _PROBES_PER_TASK)
-        hot = (
-            rows.select(self._on)
-            .sample(probes / task_rows, seed=0)
-            .groupBy(key_hash(on))
-            .agg(F.ceil(F.count("*") / probes).cast("int").alias(_SALTS))
-            .where(F.col(_SALTS) > 1)
-        )
-        self._salts = None
-        if not hot.isEmpty():
-            self._salts = materialize(hot.orderBy(F.desc(_SALTS)).limit(_MAX_HOT_KEYS))
+        self._salts = None if is_small(rows) else _salts_of_hot_keys(rows, self._on)
 
     @property
     def join_keys(self) -> list[str]:
@@ -132,7 +127,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Names, how: str = "inner") ->
 
 def lookup_small(rows: DataFrame, table: DataFrame, on: Names, how: str = "inner") -> DataFrame:
     """As :func:`lookup`, for a table that is usually small: if it is, ``rows`` stay in place."""
-    if fits_broadcast(table):
+    if not is_small(rows) and fits_broadcast(table):
         return rows.join(F.broadcast(table), as_list(on), how)
     return lookup(rows, table, on, how)
 
@@ -145,3 +140,18 @@ def keep_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def drop_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that :func:`keep_keys` leaves out."""
     return lookup_small(rows, keys.distinct(), keys.columns, "left_anti").select(rows.columns)
+
+
+def _salts_of_hot_keys(rows: DataFrame, on: list[str]) -> DataFrame | None:
+    task_rows = Limits.of(rows.sparkSession).task_rows
+    probes = min(task_rows, _PROBES_PER_TASK)
+    hot = (
+        rows.select(on)
+        .sample(probes / task_rows, seed=0)
+        .groupBy(key_hash(on))
+        .agg(F.ceil(F.count("*") / probes).cast("int").alias(_SALTS))
+        .where(F.col(_SALTS) > 1)
+    )
+    if hot.isEmpty():
+        return None
+    return materialize(hot.orderBy(F.desc(_SALTS)).limit(_MAX_HOT_KEYS))

@@ -18,6 +18,7 @@ from shelfmate.operators.skew import (
     Names,
     as_list,
     every_part,
+    is_small,
     key_hash,
     lookup_small,
     spread_over,
@@ -35,6 +36,7 @@ class Tiles:
     Attributes:
         output_rows: rows that the whole join yields.
         largest_output: rows that its largest key yields.
+        used_right: right-hand rows that find a partner.
         longest_right: most right-hand rows that one left-hand row meets.
     """
 
@@ -43,6 +45,7 @@ class Tiles:
     keys: list[str]
     output_rows: float
     largest_output: float
+    used_right: float
     longest_right: float
 
     @property
@@ -68,13 +71,13 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Names) -> DataFrame:
 def cut_into_tiles(left: DataFrame, right: DataFrame, on: Names) -> Tiles:
     """Measure a join and split the keys that are too large for one task."""
     sizes = _key_sizes(left, right, on)
+    if not (is_small(left) or is_small(right)):
+        sizes = materialize(sizes)
     is_split = F.greatest(_LEFT_PART, _RIGHT_PART) > 1
     output = F.col("left_rows") * F.col("right_rows")
+    used_right = F.when(F.col("left_rows") > 0, F.col("right_rows"))
     any_split, *measures = sizes.agg(
-        F.bool_or(is_split),
-        F.sum(output),
-        F.max(output),
-        F.max(F.when(F.col("left_rows") > 0, F.col("right_rows"))),
+        F.bool_or(is_split), F.sum(output), F.max(output), F.sum(used_right), F.max(used_right)
     ).first()
     keys = as_list(on)
     if any_split:

@@ -77,16 +77,23 @@ RECOMMEND_HYBRID = query(
 RECOMMEND_WITH_FALLBACK = query(
     RATED,
     lists("item", "rated", n=10, unseen=True),
-    "chart AS (SELECT item_id, count(DISTINCT user_id) AS n_raters FROM rated GROUP BY ALL)",
+    "longest AS (SELECT count(DISTINCT item_id) AS n_books FROM rated GROUP BY user_id)",
+    """chart AS (
+        SELECT item_id, count(DISTINCT user_id) AS n_raters FROM rated GROUP BY item_id
+        QUALIFY row_number() OVER (ORDER BY n_raters DESC, item_id DESC)
+            <= 10 + (SELECT max(n_books) FROM longest))""",
+    """offers AS (
+        SELECT * RENAME (rank AS place), 'personal' AS source
+        FROM entries SEMI JOIN readers USING (user_id)
+        UNION ALL BY NAME
+        SELECT *, 'popular' AS source FROM (SELECT user_id, chart.* FROM readers, chart)
+        ANTI JOIN rated USING (user_id, item_id) ANTI JOIN entries USING (user_id, item_id))""",
     """SELECT user_id, item_id, score,
         row_number() OVER (
             PARTITION BY user_id ORDER BY place NULLS LAST, n_raters DESC, item_id DESC)::INT
             AS rank,
-        if(place IS NULL, 'popular', 'personal') AS source
-    FROM (SELECT user_id, item_id, n_raters FROM readers, chart)
-    ANTI JOIN rated USING (user_id, item_id)
-    LEFT JOIN (SELECT * RENAME (rank AS place) FROM entries) USING (user_id, item_id)
-    QUALIFY rank <= 10""",
+        source
+    FROM offers QUALIFY rank <= 10""",
 )
 
 RECOMMEND_FOR_TARGETS = query(

@@ -65,7 +65,7 @@ def _gained_moments(new: DataFrame, old: DataFrame) -> DataFrame:
     partners = new.withColumn("is_old", F.lit(False)).unionByName(
         old.withColumn("is_old", F.lit(True))
     )
-    in_order = F.col("a") < F.col("b")
+    a = F.col("a")
     gains = sparse_product(
         as_side(new, ITEM, "a"),
         as_side(partners, ITEM, "b"),
@@ -73,11 +73,11 @@ def _gained_moments(new: DataFrame, old: DataFrame) -> DataFrame:
         row="a",
         column="b",
         aggregates=moment_sums(),
-        where=in_order | (F.col("is_old_b") & (F.col("a") != F.col("b"))),
+        where=lambda right: (a < right["b"]) | (right["is_old_b"] & (a != right["b"])),
     )
 
     def ordered(name: str, opposite: str) -> Column:
-        return F.when(in_order, F.col(name)).otherwise(F.col(opposite))
+        return F.when(a < F.col("b"), F.col(name)).otherwise(F.col(opposite))
 
     swaps = {"a": "b", "b": "a", "norm_a": "norm_b", "norm_b": "norm_a"}
     return gains.withColumns({name: ordered(name, opposite) for name, opposite in swaps.items()})
