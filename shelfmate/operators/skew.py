@@ -17,7 +17,7 @@ from shelfmate.sources.scratch import materialize
 
 Names = str | Sequence[str]
 
-KEY_HASH = "_key_hash"
+_HASH = "_hot_key"
 _SALT = "_salt"
 _SALTS = "_salts"
 
@@ -36,7 +36,7 @@ def as_list(names: Names) -> list[str]:
 
 def key_hash(on: Names) -> Column:
     """A fixed-width stand-in for a join key, good for sizing it but not for joining on it."""
-    return F.xxhash64(*(F.col(name).cast("string") for name in as_list(on))).alias(KEY_HASH)
+    return F.xxhash64(*(F.col(name).cast("string") for name in as_list(on)))
 
 
 def spread_over(rows: DataFrame, parts: Column) -> Column:
@@ -110,8 +110,8 @@ class HotKeys:
         if self._salts is None:
             return rows
         return (
-            rows.select("*", key_hash(self._on))
-            .join(F.broadcast(self._salts), KEY_HASH, "left")
+            rows.withColumn(_HASH, key_hash(self._on))
+            .join(F.broadcast(self._salts), _HASH, "left")
             .fillna({_SALTS: 1})
             .select(*rows.columns, salt.alias(_SALT))
         )
@@ -148,7 +148,7 @@ def _salts_of_hot_keys(rows: DataFrame, on: list[str]) -> DataFrame | None:
     hot = (
         rows.select(on)
         .sample(probes / task_rows, seed=0)
-        .groupBy(key_hash(on))
+        .groupBy(key_hash(on).alias(_HASH))
         .agg(F.ceil(F.count("*") / probes).cast("int").alias(_SALTS))
         .where(F.col(_SALTS) > 1)
     )

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from shelfmate.limits import Limits, task_count
 from shelfmate.operators.skew import (
-    KEY_HASH,
     Names,
     as_list,
     every_part,
@@ -25,6 +24,7 @@ from shelfmate.operators.skew import (
 )
 from shelfmate.sources.scratch import materialize
 
+_HASH = "_tiled_key"
 _LEFT_PART = "_left_part"
 _RIGHT_PART = "_right_part"
 
@@ -81,7 +81,7 @@ def cut_into_tiles(left: DataFrame, right: DataFrame, on: Names) -> Tiles:
     ).first()
     keys = as_list(on)
     if any_split:
-        parts = materialize(sizes.where(is_split).select(KEY_HASH, _LEFT_PART, _RIGHT_PART))
+        parts = materialize(sizes.where(is_split).select(_HASH, _LEFT_PART, _RIGHT_PART))
         left = _assign_tiles(left, on, parts, own=_LEFT_PART, opposite=_RIGHT_PART)
         right = _assign_tiles(right, on, parts, own=_RIGHT_PART, opposite=_LEFT_PART)
         keys += [_LEFT_PART, _RIGHT_PART]
@@ -95,12 +95,12 @@ def _key_sizes(left: DataFrame, right: DataFrame, on: Names) -> DataFrame:
     def parts(amount: Column, limit: int) -> Column:
         return F.greatest(F.ceil(amount / limit), F.lit(1)).cast("int")
 
-    sides = left.select(key_hash(on), F.lit(True).alias("is_left")).union(
+    sides = left.select(key_hash(on).alias(_HASH), F.lit(True).alias("is_left")).union(
         right.select(key_hash(on), F.lit(False))
     )
     tile_width = F.least(F.greatest("right_rows", F.lit(1)), F.lit(limits.pack_rows))
     return (
-        sides.groupBy(KEY_HASH)
+        sides.groupBy(_HASH)
         .agg(
             F.count_if("is_left").cast("double").alias("left_rows"),
             F.count_if(~F.col("is_left")).cast("double").alias("right_rows"),
@@ -118,7 +118,7 @@ def _assign_tiles(
     side: DataFrame, on: Names, parts: DataFrame, own: str, opposite: str
 ) -> DataFrame:
     """Put each row into one part of its own side and repeat it for every opposite part."""
-    sized = lookup_small(side.select("*", key_hash(on)), parts, KEY_HASH, "left")
+    sized = lookup_small(side.withColumn(_HASH, key_hash(on)), parts, _HASH, "left")
     return sized.fillna(1, [own, opposite]).select(
         *side.columns,
         spread_over(side, F.col(own)).alias(own),

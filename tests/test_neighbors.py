@@ -137,8 +137,9 @@ class TestFittedModel:
     rows = random_ratings(seed=2, n_users=30, n_books=25, n_rows=150)
 
     @pytest.fixture(scope="class")
-    def model(self, spark):
-        return NeighborModel.fit(ratings_frame(spark, self.rows))
+    @classmethod
+    def model(cls, spark):
+        return NeighborModel.fit(ratings_frame(spark, cls.rows))
 
     def test_similarities(self, model):
         pairs = brute_force.similarities(self.rows).items()

@@ -104,7 +104,8 @@ class TestHubShortcut:
     """Most users rated the same book, which makes it a neighbour of nearly every other."""
 
     @pytest.fixture(scope="class")
-    def rows(self):
+    @classmethod
+    def rows(cls):
         draw = random.Random(5)
         rows = []
         for user in map(str, range(150)):
