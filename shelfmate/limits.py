@@ -46,12 +46,15 @@ def task_count(spark: SparkSession, rows: float) -> int:
     """Number of tasks for a stage that produces ``rows`` rows.
 
     Adaptive execution sizes a stage by the bytes it reads, which starves a stage that turns
-    few rows into many. Such stages are sized by their measured output instead.
+    few rows into many. Such stages are sized by their measured output instead, in whole waves
+    so that no core idles through the last one.
     """
     cores = spark.sparkContext.defaultParallelism
     full_tasks = rows / Limits.of(spark).task_rows
-    wanted = math.ceil(max(1, full_tasks, min(cores, full_tasks / _SMALLEST_TASK)))
-    return min(wanted, _MAX_WAVES * max(cores, _shuffle_partitions(spark)))
+    if full_tasks < cores * _SMALLEST_TASK:
+        return max(1, math.ceil(full_tasks / _SMALLEST_TASK))
+    most = _MAX_WAVES * max(cores, _shuffle_partitions(spark))
+    return min(most, cores * math.ceil(full_tasks / cores))
 
 
 def shuffle_width(spark: SparkSession, rows: float) -> int:

@@ -51,8 +51,12 @@ def with_both_sides(
 
 
 def factor_product(rank: int) -> Column:
-    """The dot product of ``user_factors`` and ``item_factors``, spelled out so it is compiled."""
-    return F.expr(" + ".join(f"double(user_factors[{k}]) * item_factors[{k}]" for k in range(rank)))
+    """The dot product of ``user_factors`` and ``item_factors``.
+
+    Spelled out with ``get``, it is several times faster than ``zip_with`` or checked indexing.
+    """
+    terms = (f"double(get(user_factors, {k})) * get(item_factors, {k})" for k in range(rank))
+    return F.expr(" + ".join(terms))
 
 
 def _number_ids(entries: DataFrame, axis: Axis) -> DataFrame:

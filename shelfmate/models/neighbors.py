@@ -20,7 +20,7 @@ from shelfmate.operators.similarity import (
     first_pair_cosine,
     merge_parallel_pairs,
 )
-from shelfmate.operators.skew import drop_keys, keep_keys
+from shelfmate.operators.skew import keep_keys
 from shelfmate.sources.scratch import materialize
 
 PairMode = Literal["all", "first"]
@@ -85,18 +85,8 @@ class NeighborModel:
     def recommend_from(
         self, cells: DataFrame, n: int = scoring.LIST_LENGTH, exclude_seen: bool = False
     ) -> DataFrame:
-        """Lists from other stored cells than the model's. Only the edges they use are shuffled."""
-        edges = keep_keys(self.edges, cells.select(F.col(self.axis.column).alias("src")))
-        return scoring.top_scores(cells, edges, self.axis, n, exclude_seen=exclude_seen)
-
-    def around(self, rows: DataFrame) -> NeighborModel:
-        """The part of the model that predictions for a small set of cells depend on."""
-        cells = keep_keys(self.cells, rows.select(self.axis.other))
-        ids = rows.select(self.axis.column)
-        pairs = keep_keys(self.pairs, ids.toDF("a")).union(
-            drop_keys(keep_keys(self.pairs, ids.toDF("b")), ids.toDF("a"))
-        )
-        return NeighborModel(self.axis, materialize(cells), pairs)
+        """Lists from other stored cells than the model's, such as those of new users."""
+        return scoring.top_scores(cells, self.edges, self.axis, n, exclude_seen=exclude_seen)
 
     def predict(self, wanted: DataFrame) -> DataFrame:
         """The ``score`` of those of the distinct ``wanted`` cells that have one."""

@@ -29,8 +29,8 @@ def cross_validate(ratings: DataFrame, folds: int = 5, n: int = LIST_LENGTH) ->
     on_island = {name: F.concat_ws(":", "fold", name) for name in CELL}
     other_folds = F.explode(F.array_remove(F.lit(list(range(folds))), own_fold))
     train = to_cells(ratings).withColumn("fold", other_folds).withColumns(on_island).drop("fold")
-    test = ratings.withColumn("fold", own_fold).withColumns(on_island)
-    entries = NeighborModel.from_cells(materialize(train), ITEM).recommend(n)
+    test = materialize(ratings.withColumn("fold", own_fold).withColumns(on_island))
+    entries = NeighborModel.from_cells(materialize(train), ITEM).recommend_for(test, n)
     lines = [
         [F.lit(fold).alias("fold"), *list_error(only=F.col("fold") == fold)]
         for fold in range(folds)

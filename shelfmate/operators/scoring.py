@@ -19,6 +19,7 @@ from shelfmate.operators.hubs import RankedProduct
 from shelfmate.operators.pairs import PAIR
 from shelfmate.operators.product import sparse_product
 from shelfmate.operators.ranking import descending, top_per_group
+from shelfmate.operators.skew import dwarfs, keep_keys
 from shelfmate.operators.tiling import tiled_join
 
 # Entries in a list of recommendations.
@@ -109,11 +110,12 @@ def sources_of(wanted: DataFrame, cells: DataFrame, pairs: DataFrame, axis: Axis
     Only the wanted cells' own profiles are walked, never a list of neighbours.
     """
     ends = (axis.column, "src")
-    return (
-        tiled_join(wanted, _rated(cells, axis), axis.other)
-        .withColumns({"a": F.least(*ends), "b": F.greatest(*ends)})
-        .join(pairs.hint("merge"), PAIR)
+    paths = tiled_join(wanted, _rated(cells, axis), axis.other).withColumns(
+        {"a": F.least(*ends), "b": F.greatest(*ends)}
     )
+    if dwarfs(pairs, wanted):
+        pairs = keep_keys(pairs, paths.select(PAIR))
+    return paths.join(pairs.hint("merge"), PAIR)
 
 
 def weighted_mean(weight: Column) -> Column:

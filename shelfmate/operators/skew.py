@@ -27,6 +27,7 @@ _MAX_HOT_KEYS = 100_000
 # Key sizes are estimated from this many rows per task's worth of input.
 _PROBES_PER_TASK = 200
 _WORD_BYTES = 8
+_DWARF_RATIO = 50
 
 
 def as_list(names: Names) -> list[str]:
@@ -61,8 +62,12 @@ def every_part(parts: Column) -> Column:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the planner expects less than one task's input, so that skew can't matter."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= _WORD_BYTES * Limits.of(rows.sparkSession).task_rows
+    return _estimated_bytes(rows) <= _WORD_BYTES * Limits.of(rows.sparkSession).task_rows
+
+
+def dwarfs(large: DataFrame, small: DataFrame) -> bool:
+    """Whether a table is worth filtering by a much smaller one's keys before it is shuffled."""
+    return not is_small(large) and _estimated_bytes(large) > _DWARF_RATIO * _estimated_bytes(small)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -142,6 +147,10 @@ def drop_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup_small(rows, keys.distinct(), keys.columns, "left_anti").select(rows.columns)
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def _salts_of_hot_keys(rows: DataFrame, on: list[str]) -> DataFrame | None:
     task_rows = Limits.of(rows.sparkSession).task_rows
     probes = min(task_rows, _PROBES_PER_TASK)

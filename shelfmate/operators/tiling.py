@@ -16,8 +16,10 @@ from shelfmate.limits import Limits, task_count
 from shelfmate.operators.skew import (
     Names,
     as_list,
+    dwarfs,
     every_part,
     is_small,
+    keep_keys,
     key_hash,
     lookup_small,
     spread_over,
@@ -70,6 +72,8 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Names) -> DataFrame:
 
 def cut_into_tiles(left: DataFrame, right: DataFrame, on: Names) -> Tiles:
     """Measure a join and split the keys that are too large for one task."""
+    if dwarfs(right, left):
+        right = keep_keys(right, left.select(on))
     sizes = _key_sizes(left, right, on)
     if not (is_small(left) or is_small(right)):
         sizes = materialize(sizes)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,15 +64,28 @@ class StreamJob(ABC):
     def apply(self, batch: DataFrame, version: int) -> None:
         """Fold one stored, non-empty batch into the tables as ``version``."""
 
-    def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start or resume the job; see :func:`triggered` for ``interval``."""
+    def start(
+        self, *streams: DataFrame, interval: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Start or resume the job.
+
+        Args:
+            interval: see :func:`triggered`.
+            state_partitions: partitions of Spark's state store, fixed at the first start. The
+                default is the session's number of shuffle partitions.
+        """
+        # No job here waits for a watermark to emit, so a batch without data has nothing to do.
+        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        if state_partitions is not None:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         writer = (
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self._path}/checkpoint")
             .foreachBatch(self._on_batch)
         )
-        return triggered(writer, interval).start()
+        with _overridden(self._spark, settings):
+            return triggered(writer, interval).start()
 
     def _table(self, name: str, schema: str, key: Sequence[str] = ()) -> VersionedTable:
         return VersionedTable(self._spark, f"{self._path}/{name}", schema, key)
@@ -81,3 +95,16 @@ class StreamJob(ABC):
             stored = materialize(batch, self._spark)
             if not stored.isEmpty():
                 self.apply(stored, batch_id + 1)
+
+
+@contextmanager
+def _overridden(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so they need to hold only that long."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

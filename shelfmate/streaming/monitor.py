@@ -31,8 +31,7 @@ class ErrorMonitor(StreamJob):
         return without_copies(events, "event_id")
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        scored = self._model.around(batch).transform(batch)
-        misses = scored.select(
+        misses = self._model.transform(batch).select(
             "day",
             F.lit(1).alias("n_events"),
             F.col("score").isNotNull().cast("int").alias("n_scored"),

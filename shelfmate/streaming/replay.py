@@ -7,6 +7,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmate.limits import shuffle_width
 from shelfmate.sources.scratch import scratch_path
 from shelfmate.sources.tables import read_table, stream_table
 from shelfmate.streaming.job import StreamJob
@@ -39,11 +40,12 @@ def replay(
     The rows land unchanged, slice by slice, in the folders that the job streams from. The job
     runs after each slice and resumes from its checkpoint for the next.
     """
+    stored = [read_table(spark, data_dir, table) for table in tables]
     folders = [scratch_path(spark, table) for table in tables]
-    arrivals = [by_arrival(read_table(spark, data_dir, table), table, slices) for table in tables]
-    for arrived in zip(*arrivals):
+    state_partitions = shuffle_width(spark, sum(rows.count() for rows in stored))
+    for arrived in zip(*(by_arrival(rows, table, slices) for rows, table in zip(stored, tables))):
         for rows, folder in zip(arrived, folders):
             rows.write.mode("append").parquet(folder)
         streams = (stream_table(spark, folder, table) for folder, table in zip(folders, tables))
-        job.start(*streams).awaitTermination()
+        job.start(*streams, state_partitions=state_partitions).awaitTermination()
     return job.result()

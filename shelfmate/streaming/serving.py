@@ -52,18 +52,16 @@ class RequestServer(StreamJob):
             F.array("user_id").alias("visitor"), F.col("item_id").alias("dst")
         )
 
-        def answer(asked: DataFrame, edges: DataFrame) -> DataFrame:
-            offers = tiled_join(asked, keep_keys(edges, asked.select("src")), "src")
+        def answer(offers: DataFrame) -> DataFrame:
             unrated = offers.join(rated, ["visitor", "dst"], "left_anti")
             return top_per_group(unrated, _QUESTION, nearest_first(), self._n)
 
-        answers = materialize(answer(questions, self._shortlists.drop("rank")))
+        answers = materialize(answer(tiled_join(questions, self._shortlists, "src")))
         cut_short = self._shortlists.where(F.col("rank") == self._depth).select("src")
         unfinished = questions.join(answers.where(F.col("rank") == self._n), _QUESTION, "left_anti")
         unfinished = materialize(unfinished.join(cut_short, "src", "left_semi").select(_QUESTION))
         if not unfinished.isEmpty():
-            answers = drop_keys(answers, unfinished).unionByName(
-                answer(unfinished, self._model.edges)
-            )
+            from_whole_lists = answer(tiled_join(unfinished, self._model.edges, "src"))
+            answers = drop_keys(answers, unfinished).unionByName(from_whole_lists)
         replies = lookup(batch, answers, _QUESTION).withColumnRenamed("dst", "item_id")
         self.answers.commit(version, replies)
