@@ -76,6 +76,7 @@ def _add_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--strict", action="store_true", help="fail on any bad line")
     command.add_argument("--train-percent", type=int, help="share of the ratings to train on")
     command.add_argument("--seed", type=int, help="seed of the split")
+    command.add_argument("--page-size", type=int, help="cut longer lists into several records")
     command.add_argument("--format", dest="file_format", choices=FORMATS, help="output format")
     command.set_defaults(**{field.name: field.default for field in fields(Options)})
 

@@ -21,7 +21,7 @@ class PurgeableStore:
 
     Both tables carry the same version when they agree. A purge first writes the ratings anew and
     then brings the similarities level, so one that stopped half-way is finished by the next.
-    Earlier versions stay on disk until their folders are dropped; see ``VersionedTable.superseded``.
+    Erasure is complete once the folders that ``VersionedTable.superseded`` lists are dropped.
     """
 
     def __init__(self, spark: SparkSession, path: str):

@@ -10,6 +10,7 @@ Both train on 80% of the ratings and write, under the output path:
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,14 +19,15 @@ from shelfmate.functions.ratings import SPLIT_SEED, TRAIN_PERCENT
 from shelfmate.jobs.ingest import parse_files
 from shelfmate.models.neighbors import NeighborModel, PairMode
 from shelfmate.operators.axis import ITEM, USER, Axis
-from shelfmate.operators.evaluation import evaluate_lists
+from shelfmate.operators.evaluation import ERROR_SCHEMA, evaluate_lists
+from shelfmate.operators.lists import lists_by_user
 from shelfmate.operators.records import REJECT_SCHEMA, ratings_of, rejects_of
 from shelfmate.operators.reshaping import unnest
 from shelfmate.operators.scoring import LIST_LENGTH
 from shelfmate.operators.splitting import split_ratings
 from shelfmate.sources.filesystem import require_absent
 from shelfmate.sources.scratch import scratch_scope
-from shelfmate.sources.sinks import write_error, write_table, write_user_lists
+from shelfmate.sources.sinks import write_table
 
 
 @dataclass(frozen=True)
@@ -40,6 +42,7 @@ class Options:
         strict: fail on a bad line instead of setting it aside.
         train_percent: share of the ratings to train on.
         seed: seed of the split.
+        page_size: if set, a longer list is written as several records, told apart by ``page``.
         file_format: format of the outputs.
     """
 
@@ -50,6 +53,7 @@ class Options:
     strict: bool = False
     train_percent: int = TRAIN_PERCENT
     seed: int = SPLIT_SEED
+    page_size: int | None = None
     file_format: str = "parquet"
 
 
@@ -86,7 +90,7 @@ def _run(
 ) -> Outputs:
     lists_path, rejects_path, error_path = (f"{output_path}/{name}" for name in Outputs._fields)
     require_absent(spark, lists_path, rejects_path, error_path)
-    file_format = options.file_format
+    write = partial(write_table, file_format=options.file_format)
     with scratch_scope(spark):
         parsed = parse_files(spark, ratings_path, options.strict, options.pairs == "first")
         train, test = split_ratings(ratings_of(parsed), options.train_percent, options.seed)
@@ -94,12 +98,10 @@ def _run(
         entries = model.recommend(options.n, options.exclude_seen)
 
         users = model.cells if axis == ITEM else None
-        lists = write_user_lists(entries, lists_path, users, file_format)
-        rejects = write_table(
-            rejects_of(parsed), rejects_path, REJECT_SCHEMA, file_format=file_format
-        )
+        lists = write(lists_by_user(entries, users, options.page_size), lists_path)
+        rejects = write(rejects_of(parsed), rejects_path, REJECT_SCHEMA)
         error = None
         if options.evaluate:
             measured = evaluate_lists(unnest(lists, "recommendations"), test)
-            error = write_error(measured, error_path, file_format)
+            error = write(measured, error_path, ERROR_SCHEMA)
         return Outputs(lists, rejects, error)

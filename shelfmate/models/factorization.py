@@ -6,40 +6,60 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmate.limits import task_count
+from shelfmate.limits import Limits, task_count
 from shelfmate.operators.axis import ITEM, USER, Axis
 from shelfmate.operators.ranking import rank_all
-from shelfmate.operators.skew import HotKeys
+from shelfmate.operators.skew import HotKeys, lookup, split_groups
 from shelfmate.sources.scratch import materialize
 
 
 class NumberedMatrix:
     """Distinct ``(user_id, item_id, value)`` entries with the dense integer ids that ALS needs.
 
-    The ids are numbered by a distributed sort. ``StringIndexer`` would gather them on one machine.
+    The ids are numbered by a distributed sort; ``StringIndexer`` would gather them on one machine.
+    ALS solves for each id in one task, so a hot id is cut into parts that are numbered and fitted
+    like ids of their own, and whose factors are merged afterwards.
     """
 
     def __init__(self, entries: DataFrame):
-        self._numbers = {axis: _number_ids(entries, axis) for axis in (USER, ITEM)}
-        numbered = with_both_sides(entries, self._numbers[USER], self._numbers[ITEM])
-        self._entries = materialize(numbered.select(USER.name, ITEM.name, "value"))
-        self._size = self._entries.count()
+        self._size = entries.count()
+        task_rows = Limits.of(entries.sparkSession).task_rows
+        self._is_split = self._size > task_rows
+        self._numbers = {}
+        for axis in (USER, ITEM):
+            key = [axis.column]
+            if self._is_split:
+                entries = split_groups(entries, axis.column, task_rows, "part")
+                key.append("part")
+            numbers = rank_all(entries.select(key).distinct(), key, axis.name)
+            self._numbers[axis] = numbers.withColumn(axis.name, F.col(axis.name).cast("int"))
+            entries = materialize(lookup(entries, self._numbers[axis], key).drop(*key))
+        self._entries = entries
 
     def factorize(self, **settings: float | bool) -> tuple[DataFrame, DataFrame]:
         """Fit ALS with ``settings``; return ``user_factors`` and ``item_factors`` by text id."""
+        blocks = task_count(self._entries.sparkSession, self._size)
+        als = ALS(ratingCol="value", numUserBlocks=blocks, numItemBlocks=blocks, seed=0, **settings)
         if self._size == 0:
-            nothing = F.lit(None).cast("array<float>")
-            users = books = self._entries.select(USER.name, nothing)
+            users = books = self._entries.select(USER.name, F.lit(None).cast("array<float>"))
         else:
-            blocks = task_count(self._entries.sparkSession, self._size)
-            als = ALS(ratingCol="value", numUserBlocks=blocks, numItemBlocks=blocks, seed=0)
-            model = als.setParams(**settings).fit(self._entries)
+            model = als.fit(self._entries)
             users, books = model.userFactors, model.itemFactors
-        return self._by_text_id(users, USER), self._by_text_id(books, ITEM)
-
-    def _by_text_id(self, factors: DataFrame, axis: Axis) -> DataFrame:
-        named = factors.toDF(axis.name, f"{axis.name}_factors")
-        return self._numbers[axis].join(named, axis.name).drop(axis.name)
+        implicit = als.getImplicitPrefs()
+        return self._by_text_id(users, USER, implicit), self._by_text_id(books, ITEM, implicit)
+
+    def _by_text_id(self, factors: DataFrame, axis: Axis, implicit: bool) -> DataFrame:
+        """Parts each predict the id's marks and are averaged, but share its interest and add up."""
+        name = f"{axis.name}_factors"
+        per_part = self._numbers[axis].join(factors.toDF(axis.name, name), axis.name)
+        if not self._is_split:
+            return per_part.drop(axis.name)
+        parts = F.collect_list(name)
+        total = F.reduce(
+            F.slice(parts, 2, F.size(parts)), parts[0], lambda x, y: F.zip_with(x, y, _add)
+        )
+        merged = total if implicit else F.transform(total, lambda x: x / F.size(parts))
+        return per_part.groupBy(axis.column).agg(merged.cast("array<float>").alias(name))
 
 
 def with_both_sides(
@@ -59,6 +79,5 @@ def factor_product(rank: int) -> Column:
     return F.expr(" + ".join(terms))
 
 
-def _number_ids(entries: DataFrame, axis: Axis) -> DataFrame:
-    numbered = rank_all(entries.select(axis.column).distinct(), [axis.column], axis.name)
-    return numbered.withColumn(axis.name, F.col(axis.name).cast("int"))
+def _add(x: Column, y: Column) -> Column:
+    return x + y

@@ -14,7 +14,6 @@ from shelfmate.models.biases import fit_biases
 from shelfmate.models.factorization import NumberedMatrix, factor_product, with_both_sides
 from shelfmate.operators.axis import CELL
 from shelfmate.operators.matrix import to_cells
-from shelfmate.operators.reshaping import rows_of
 from shelfmate.operators.splitting import split_ratings
 from shelfmate.sources.filesystem import require_absent
 from shelfmate.sources.scratch import materialize
@@ -24,6 +23,8 @@ _BIAS_DAMPING = 2
 _BIAS_ITERATIONS = 3
 _ALS_ITERATIONS = 5
 
+_SETTINGS = ("mean", "rank", "regularization")
+
 
 def mean_marks(ratings: DataFrame) -> DataFrame:
     """Per user and book the mean of the real marks, as ``rating``."""
@@ -65,8 +66,8 @@ class FactorModel:
         require_absent(spark, path)
         self.users.write.parquet(f"{path}/users")
         self.books.write.parquet(f"{path}/books")
-        settings = {name: F.lit(getattr(self, name)) for name in ("mean", "rank", "regularization")}
-        spark.range(1, numPartitions=1).select(rows_of([settings])).write.parquet(f"{path}/settings")
+        settings = (F.lit(getattr(self, name)).alias(name) for name in _SETTINGS)
+        spark.range(1, numPartitions=1).select(*settings).write.parquet(f"{path}/settings")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FactorModel:

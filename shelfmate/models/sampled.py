@@ -60,10 +60,8 @@ def _estimated_loss(entries: DataFrame, cells: DataFrame, n: int, tolerance: flo
     is_exact = F.col("share") >= 1
     at_bar = F.when(F.col("rank") >= F.floor(n * F.col("share")), F.col("score"))
     bar = F.max(at_bar).over(Window.partitionBy("user_id"))
-    n_exact, n_good = (
-        entries.withColumn("bar", bar)
-        .agg(F.count_if(is_exact), F.count_if(is_exact | (F.col("score") >= F.col("bar") - tolerance)))
-        .first()
-    )
+    is_good = is_exact | (F.col("score") >= F.col("bar") - tolerance)
+    counts = entries.withColumn("bar", bar).agg(F.count_if(is_exact), F.count_if(is_good))
+    n_exact, n_good = counts.first()
     n_wanted = n_exact + n * cells.where(~is_exact).select("user_id").distinct().count()
     return 1 - n_good / n_wanted if n_wanted else 0.0

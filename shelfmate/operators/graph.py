@@ -5,19 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmate.functions.numbers import rounded
 from shelfmate.operators.axis import CELL, ITEM, USER, Axis
-from shelfmate.operators.hubs import RankedProduct
 from shelfmate.operators.iteration import iterate, pinned
 from shelfmate.operators.matrix import filter_min_ratings
 from shelfmate.operators.pairs import PAIR, both_directions, overlaps
-from shelfmate.operators.product import sparse_product
-from shelfmate.operators.ranking import descending, top_per_group
-from shelfmate.operators.skew import HotKeys, lookup
+from shelfmate.operators.skew import HotKeys, lookup, lookup_small
 from shelfmate.sources.scratch import materialize
 
-# Probabilities are small, so they are compared at a finer precision than scores.
-_PROBABILITY_DECIMALS = 12
 # Keeping the lots for a second pass lets a node that has grown large absorb all its neighbours.
 _PASSES_PER_DRAW = 2
 
@@ -30,11 +24,10 @@ def k_core(links: DataFrame, k: int) -> DataFrame:
     """
     pairs = links.select(*CELL, _node(USER).alias("a"), _node(ITEM).alias("b"))
     arcs = both_directions(pairs.select(PAIR))
-    hot = HotKeys(arcs, "src")
     is_weak = F.col("degree") < k
     degrees = materialize(arcs.groupBy("src").agg(F.count("*").alias("degree")))
     while not degrees.where(is_weak).isEmpty():
-        cut = hot.join(arcs, degrees.where(is_weak), "left_semi")
+        cut = lookup_small(arcs, degrees.where(is_weak), "src", "left_semi")
         changes = degrees.where(~is_weak).select("src", "degree", F.lit(0).alias("lost"))
         changes = changes.union(cut.select("dst", F.lit(None), F.lit(1)))
         remaining = (F.sum("degree") - F.sum("lost")).alias("degree")
@@ -146,34 +139,6 @@ def book_communities(links: DataFrame, iterations: int = 10, min_shared: int = 2
     )
 
 
-def random_walk_lists(links: DataFrame, n: int = 10) -> DataFrame:
-    """Each user's ``n`` unrated books at which a walk user → book → user → book most often ends."""
-    chance = 1 / F.col("group_size")
-    to_book = materialize(filter_min_ratings(links, USER, 1).select(*CELL, chance.alias("p")))
-    to_user = materialize(filter_min_ratings(links, ITEM, 1).select(*CELL, chance.alias("q")))
-    book_to_book = sparse_product(
-        to_user.withColumnRenamed("item_id", "src"),
-        to_book,
-        "user_id",
-        row="src",
-        column="item_id",
-        aggregates=[F.sum(F.col("q") * F.col("p")).alias("q")],
-    )
-    walks = RankedProduct(
-        on="src",
-        row="user_id",
-        column="item_id",
-        terms={
-            "score": F.col("p") * F.col("q"),
-            "seen": (F.col("src") == F.col("item_id")).cast("int"),
-        },
-        solo_orders=[descending(rounded(F.col("q"), _PROBABILITY_DECIMALS), "item_id")],
-    )
-    ends = walks.sums(to_book.withColumnRenamed("item_id", "src"), materialize(book_to_book), n)
-    order = descending(rounded(F.col("score"), _PROBABILITY_DECIMALS), "item_id")
-    return top_per_group(ends.where(F.col("seen") == 0).drop("seen"), "user_id", order, n)
-
-
 def _node(axis: Axis) -> Column:
     """A node name that keeps a user and a book with the same id apart."""
     return F.concat(F.lit(f"{axis.name}:"), axis.column)

@@ -19,17 +19,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmate.limits import Limits
 from shelfmate.operators.product import aggregate_paths
 from shelfmate.operators.ranking import rank_all
 from shelfmate.operators.skew import keep_keys, lookup, lookup_small
 from shelfmate.operators.tiling import Tiles, cut_into_tiles
 from shelfmate.sources.scratch import materialize
 
-# The shortcut is taken if one key causes this share of all paths and this many tasks' worth.
-_HUB_SHARE = 0.5
-_HUB_TASKS = 16
-# It is applied to a row whose hub is this many times longer than the head it needs.
+# The shortcut is applied to a row whose hub is this many times longer than the head it needs.
 _MIN_SAVING = 2
 
 _HEAD = "_head"
@@ -58,9 +54,7 @@ class RankedProduct:
     def sums(self, left: DataFrame, right: DataFrame, n: int | None = None) -> DataFrame:
         """Complete sums for all entries or, given ``n``, for at least each row's best ``n``."""
         tiles = cut_into_tiles(left, right, self.on)
-        hot_key_rows = Limits.of(left.sparkSession).hot_key_rows
-        hub_from = max(_HUB_SHARE * tiles.output_rows, _HUB_TASKS * hot_key_rows)
-        if n is None or tiles.largest_output <= hub_from:
+        if n is None or not tiles.has_hub:
             return self._sum_paths(tiles)
 
         anchors = materialize(self._anchors(left, right, n))

@@ -11,6 +11,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmate.operators.axis import ITEM
+from shelfmate.operators.matrix import group_sizes
+from shelfmate.operators.pairs import overlaps
 from shelfmate.operators.skew import keep_keys, lookup
 from shelfmate.operators.tiling import tiled_join
 from shelfmate.sources.scratch import materialize
@@ -25,23 +28,20 @@ def frequent_sets(links: DataFrame, min_users: int) -> DataFrame:
     only by supporting two frequent sets that differ in their last book, so each level joins just
     the rows that survived the one before.
     """
-    no_books = F.array().cast("array<string>")
-    found = links.select("user_id", no_books.alias("prefix"), F.col("item_id").alias("last"))
-    levels = []
-    while True:
-        counts = found.groupBy(_SET).agg(F.count("*").alias("n_users"))
-        frequent = materialize(counts.where(F.col("n_users") >= min_users))
-        levels.append(frequent)
-        if frequent.isEmpty():
-            break
-        kept = materialize(keep_keys(found, frequent.select(_SET)))
-        found = (
-            tiled_join(kept.withColumnRenamed("last", "next"), kept, ["user_id", "prefix"])
-            .where(F.col("next") < F.col("last"))
-            .select("user_id", F.array_append("prefix", F.col("next")).alias("prefix"), "last")
+    singles = group_sizes(links, ITEM).where(F.col("group_size") >= min_users)
+    levels = [singles.select(F.array("item_id"), "group_size").toDF("books", "n_users")]
+    longer = F.array_append("prefix", F.col("last"))
+    held = materialize(_held_pairs(links, min_users))
+    while not held.isEmpty():
+        levels.append(held.groupBy(longer).count())
+        extended = materialize(
+            tiled_join(held, held.withColumnRenamed("last", "next"), ["user_id", "prefix"])
+            .where(F.col("last") < F.col("next"))
+            .select("user_id", longer.alias("prefix"), F.col("next").alias("last"))
         )
-    books = F.array_append("prefix", F.col("last")).alias("books")
-    return reduce(DataFrame.union, levels).select(books, "n_users")
+        frequent = extended.groupBy(_SET).count().where(F.col("count") >= min_users)
+        held = materialize(keep_keys(extended, frequent.select(_SET)))
+    return materialize(reduce(DataFrame.union, levels))
 
 
 def association_rules(
@@ -70,3 +70,15 @@ def association_rules(
         "confidence",
         (F.col("confidence") / F.col("share")).alias("lift"),
     )
+
+
+def _held_pairs(links: DataFrame, min_users: int) -> DataFrame:
+    """Each frequent pair with each of its users, found among the readers of its rarer book."""
+    from_rarer = F.struct("src_size", "src") < F.struct("dst_size", "dst")
+    pairs = materialize(overlaps(links, ITEM, min_users).where(from_rarer).select("src", "dst"))
+    return (
+        tiled_join(pairs, links.withColumnRenamed("item_id", "src"), "src")
+        .join(links.withColumnRenamed("item_id", "dst"), ["user_id", "dst"], "left_semi")
+        .select("user_id", F.array(F.least("src", "dst")), F.greatest("src", "dst"))
+        .toDF("user_id", *_SET)
+    )

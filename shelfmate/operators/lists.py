@@ -1,4 +1,4 @@
-"""Finishing lists of recommendations: filling, diversifying and labelling them."""
+"""Finishing lists of recommendations: nesting, labelling, filling and diversifying them."""
 
 from __future__ import annotations
 
@@ -12,10 +12,35 @@ from shelfmate.operators.axis import CELL, ITEM
 from shelfmate.operators.cleaning import distinct_books
 from shelfmate.operators.matrix import group_sizes, to_cells
 from shelfmate.operators.ranking import count_up, descending, rank_all, top_per_group
+from shelfmate.operators.reshaping import grouped_in_pages, sorted_list
 from shelfmate.operators.scoring import top_n
 from shelfmate.operators.skew import lookup, lookup_small
 from shelfmate.sources.scratch import materialize
 
+USER_LISTS_SCHEMA = "user_id string, recommendations array<struct<score: double, item_id: string>>"
+BOOK_LISTS_SCHEMA = "item_id string, readers array<struct<score: double, user_id: string>>"
+
+
+def lists_by_user(
+    entries: DataFrame, users: DataFrame | None = None, page_size: int | None = None
+) -> DataFrame:
+    """Regroup entries into a ``recommendations`` list per user, best first, whole or in pages.
+
+    Users in ``users`` who have no entry get an empty list.
+    """
+    best_first = sorted_list("score", "item_id", descending=True)
+    lists = grouped_in_pages(entries, "user_id", page_size).agg(best_first.alias("recommendations"))
+    if users is None:
+        return lists
+    everyone = users.select("user_id").distinct().join(lists, "user_id", "left").fillna(0)
+    return everyone.withColumn("recommendations", F.coalesce("recommendations", F.array()))
+
+
+def lists_by_book(entries: DataFrame) -> DataFrame:
+    """Regroup entries that were ranked per book into its list of ``readers``, best first."""
+    best_first = sorted_list("score", "user_id", descending=True)
+    return entries.groupBy("item_id").agg(best_first.alias("readers"))
+
 
 def with_book_details(entries: DataFrame, books: DataFrame) -> DataFrame:
     """Add ``title`` and ``author``, null for a book outside the catalogue."""

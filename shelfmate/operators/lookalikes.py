@@ -53,9 +53,8 @@ def similar_sets(members: DataFrame, min_size: int, min_jaccard: float) -> Simil
     )
     fingerprint = ["size", "print_0", "print_1"]
     standing_in = signatures.groupBy(fingerprint).agg(F.min("set_id").alias("twin"))
-    twins = materialize(
-        lookup(signatures.drop("winners"), standing_in, fingerprint).select("set_id", "size", "twin")
-    )
+    with_twin = lookup(signatures.drop("winners"), standing_in, fingerprint)
+    twins = materialize(with_twin.select("set_id", "size", "twin"))
 
     first, second = (F.col("winners")[2 * F.col("band") + offset] for offset in (0, 1))
     buckets = materialize(
@@ -132,5 +131,11 @@ def sampled_whole_cosine(
     )
     estimate = F.sum(F.col("value_a") * F.col("value_b") / F.least("chance_a", "chance_b"))
     similarity = F.least(estimate, F.lit(1.0)).alias("similarity")
-    estimates = aggregate_pairs(materialize(sketches), axis, [similarity])
+    estimates = aggregate_pairs(
+        materialize(sketches),
+        axis,
+        [similarity],
+        min_shared=2,
+        is_decisive=F.abs("value") >= min_similarity,
+    )
     return estimates.where(F.col("similarity") >= min_similarity)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfmate.functions.ratings import is_mark
 from shelfmate.operators.axis import CELL, Axis
 from shelfmate.operators.ranking import top_per_group
-from shelfmate.operators.reshaping import sorted_list
+from shelfmate.operators.reshaping import grouped_in_pages, sorted_list
 from shelfmate.operators.skew import lookup
 
 CELL_SCHEMA = "user_id string, item_id string, n bigint, total double, squares double"
@@ -81,18 +81,14 @@ def pairable_groups(ratings: DataFrame, axis: Axis) -> DataFrame:
     )
 
 
-def profiles(ratings: DataFrame, axis: Axis) -> DataFrame:
-    """Each user's or book's distinct ratings as one sorted list.
+def profiles(ratings: DataFrame, axis: Axis, page_size: int | None = None) -> DataFrame:
+    """Each user's or book's distinct ratings as a sorted list, whole or in pages.
 
-    This is a view for export, as wide as its longest profile. No computation goes through it.
+    This is a view for export. No computation goes through it.
     """
-    return (
-        to_tallies(ratings)
-        .groupBy(axis.column)
-        .agg(
-            F.sum("times").alias("n_ratings"),
-            sorted_list(axis.other, "rating", "times").alias("profile"),
-        )
+    return grouped_in_pages(to_tallies(ratings), axis.column, page_size).agg(
+        F.sum("times").alias("n_ratings"),
+        sorted_list(axis.other, "rating", "times").alias("profile"),
     )
 
 

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from shelfmate.functions.numbers import count_of_pairs
 from shelfmate.operators.axis import CELL, Axis
 from shelfmate.operators.matrix import filter_min_ratings, to_tallies
-from shelfmate.operators.product import sparse_product
+from shelfmate.operators.product import aggregate_paths
 from shelfmate.operators.ranking import top_per_group
 from shelfmate.operators.reshaping import rows_of, sorted_list
+from shelfmate.operators.skew import drop_keys, keep_keys, lookup_small
+from shelfmate.operators.tiling import cut_into_tiles, tiled_join
 from shelfmate.sources.scratch import materialize
 
 PAIR = ["a", "b"]
@@ -29,17 +31,30 @@ def as_side(entries: DataFrame, axis: Axis, side: str) -> DataFrame:
 
 
 def aggregate_pairs(
-    entries: DataFrame, axis: Axis, aggregates: Sequence[Column], by: Sequence[str] = ()
+    entries: DataFrame,
+    axis: Axis,
+    aggregates: Sequence[Column],
+    by: Sequence[str] = (),
+    min_shared: int = 1,
+    is_decisive: Column | None = None,
 ) -> DataFrame:
     """Aggregate over what each pair ``a < b`` has in common, without listing it.
 
     ``entries`` holds both ids and some values; a value ``v`` is ``v_a`` and ``v_b`` in
     ``aggregates`` and in the further grouping columns ``by``.
+
+    Args:
+        min_shared: pairs with fewer partners in common are of no interest and may be missing.
+            Every other pair also shares a partner outside the ``min_shared - 1`` largest, so
+            these hubs needn't be expanded. They are looked up for the pairs found without them.
+        is_decisive: marks entries of which two make their pair of interest on their own.
     """
-    return sparse_product(
-        as_side(entries, axis, "a"),
-        as_side(entries, axis, "b"),
-        axis.other,
+    tiles = cut_into_tiles(*(as_side(entries, axis, side) for side in PAIR), axis.other)
+    if min_shared > 1 and tiles.has_hub:
+        paths = _paths_around_hubs(entries, axis, min_shared - 1, is_decisive)
+        return paths.groupBy(*PAIR, *by).agg(*aggregates)
+    return aggregate_paths(
+        tiles,
         row="a",
         column=["b", *by],
         aggregates=aggregates,
@@ -93,9 +108,8 @@ def overlaps(links: DataFrame, axis: Axis, min_shared: int) -> DataFrame:
     ``n_shared``. Ids with too few partners to qualify are removed before pairing.
     """
     sized = materialize(filter_min_ratings(links, axis, min_shared))
-    pairs = aggregate_pairs(
-        sized, axis, [F.count("*").alias("n_shared")], by=["group_size_a", "group_size_b"]
-    )
+    sizes = [f"group_size_{side}" for side in PAIR]
+    pairs = aggregate_pairs(sized, axis, [F.count("*").alias("n_shared")], sizes, min_shared)
     directions = rows_of(
         {"src": src, "dst": dst, "src_size": f"group_size_{src}", "dst_size": f"group_size_{dst}"}
         for src, dst in (PAIR, PAIR[::-1])
@@ -112,3 +126,19 @@ def both_directions(pairs: DataFrame) -> DataFrame:
 def name_pair(pairs: DataFrame, axis: Axis) -> DataFrame:
     """Rename ``a`` and ``b`` for display, for example to ``item_a`` and ``item_b``."""
     return pairs.withColumnsRenamed({side: f"{axis.name}_{side}" for side in PAIR})
+
+
+def _paths_around_hubs(
+    entries: DataFrame, axis: Axis, n_hubs: int, is_decisive: Column | None
+) -> DataFrame:
+    """One row per pair and shared partner, for the pairs that don't rest on the hubs alone."""
+    sizes = entries.groupBy(axis.other).count()
+    hubs = materialize(sizes.orderBy(F.desc("count")).limit(n_hubs).select(axis.other))
+    in_hubs, expanded = materialize(keep_keys(entries, hubs)), drop_keys(entries, hubs)
+    if is_decisive is not None:
+        expanded = expanded.union(in_hubs.where(is_decisive))
+    sides = (as_side(expanded, axis, side) for side in PAIR)
+    paths = materialize(tiled_join(*sides, axis.other).where(F.col("a") < F.col("b")))
+    with_a = lookup_small(paths.select(PAIR).distinct(), as_side(in_hubs, axis, "a"), "a")
+    hub_paths = lookup_small(with_a, as_side(in_hubs, axis, "b"), ["b", axis.other])
+    return drop_keys(paths, hubs).unionByName(hub_paths)

@@ -5,9 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from shelfmate.operators.skew import split_groups
+from shelfmate.sources.scratch import materialize
+
 
 def stack(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     """All rows of several tables, with a first column ``label`` that names each row's table."""
@@ -31,6 +34,17 @@ def report(rows: DataFrame, lines: Sequence[Sequence[Column]]) -> DataFrame:
     return rows.agg(summary.alias("lines")).select(F.inline("lines"))
 
 
+def grouped_in_pages(rows: DataFrame, by: str, page_size: int | None) -> GroupedData:
+    """Group rows for nesting, into one record per key or, given a size, per key and ``page``.
+
+    A single record is as wide as its group. Pages hold about ``page_size`` rows each, in no order
+    among each other, and are the form to use where one key can outgrow a task.
+    """
+    if page_size is None:
+        return rows.groupBy(by)
+    return split_groups(materialize(rows), by, page_size, "page").groupBy(by, "page")
+
+
 def sorted_list(*fields: Column | str, descending: bool = False) -> Column:
     """Aggregate a group into an array of structs, sorted by the fields in turn."""
     return F.sort_array(F.collect_list(F.struct(*fields)), asc=not descending)

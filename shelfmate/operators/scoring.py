@@ -50,9 +50,13 @@ def score_sample(cells: DataFrame, edges: DataFrame, axis: Axis) -> DataFrame:
     ``cells`` has a column ``share``, the same in all cells of one list's owner, that sets the size
     of the part. All owners draw the same lots, so a chosen cell is reached from all its sources.
     """
+    rated = _rated(cells, axis, "share")
+    linked = _with_seen_markers(edges, cells, axis).withColumn("lot", unit_hash(axis.column))
+    thinned = rated.groupBy("src").agg(F.max("share").alias("needed")).where(F.col("needed") < 1)
+    in_use = lookup_small(linked, thinned, "src", "left").fillna({"needed": 1})
     sums = sparse_product(
-        _rated(cells, axis, "share"),
-        _with_seen_markers(edges, cells, axis).withColumn("lot", unit_hash(axis.column)),
+        rated,
+        in_use.where(F.col("lot") < F.col("needed")).drop("needed"),
         "src",
         row=axis.other,
         column=[axis.column, "share"],

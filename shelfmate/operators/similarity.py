@@ -10,7 +10,7 @@ from shelfmate.operators.axis import CELL, Axis
 from shelfmate.operators.matrix import filter_min_ratings
 from shelfmate.operators.pairs import PAIR, aggregate_pairs, both_directions, first_pairs
 from shelfmate.operators.ranking import descending, top_per_group
-from shelfmate.operators.reshaping import sorted_list
+from shelfmate.operators.reshaping import grouped_in_pages, sorted_list
 from shelfmate.operators.skew import lookup
 from shelfmate.sources.scratch import materialize
 
@@ -50,7 +50,7 @@ def cosine(cells: DataFrame, axis: Axis) -> DataFrame:
 
 
 def first_pair_cosine(ratings: DataFrame, axis: Axis) -> DataFrame:
-    """Cosine over first pairs only. ``(a, b)`` and ``(b, a)`` are separate, and ``a = b`` occurs."""
+    """Cosine over first pairs only. ``(a, b)`` and ``(b, a)`` stay apart, and ``a = b`` occurs."""
     x, y = F.col("rating_a"), F.col("rating_b")
     moments = (
         first_pairs(ratings, axis)
@@ -74,9 +74,9 @@ def adjusted_cosine(marks: DataFrame, axis: Axis, min_shared: int = 2) -> DataFr
     centred = lookup(marks, means, axis.other).select(
         *CELL, F.when(F.abs(offset) < _CENTRING_ERROR, 0.0).otherwise(offset).alias("offset")
     )
-    moments = _plain_moments(F.col("offset_a"), F.col("offset_b"))
+    sums = [*_plain_moments(F.col("offset_a"), F.col("offset_b")), F.count("*").alias("n_shared")]
     return (
-        aggregate_pairs(materialize(centred), axis, [*moments, F.count("*").alias("n_shared")])
+        aggregate_pairs(materialize(centred), axis, sums, min_shared=min_shared)
         .where(F.col("n_shared") >= min_shared)
         .select(*PAIR, "n_shared", rounded(cosine_of_moments()).alias("similarity"))
     )
@@ -87,8 +87,9 @@ def pearson(marks: DataFrame, axis: Axis, min_shared: int = 3) -> DataFrame:
     eligible = materialize(filter_min_ratings(marks, axis, min_shared).drop("group_size"))
     spread = F.sqrt(F.var_pop("mark_a") * F.var_pop("mark_b"))
     correlation = F.try_divide(F.covar_pop("mark_a", "mark_b"), spread).alias("correlation")
+    n_shared = F.count("*").alias("n_shared")
     return (
-        aggregate_pairs(eligible, axis, [F.count("*").alias("n_shared"), correlation])
+        aggregate_pairs(eligible, axis, [n_shared, correlation], min_shared=min_shared)
         .where(F.col("n_shared") >= min_shared)
         .withColumn("correlation", rounded(F.col("correlation")))
     )
@@ -124,14 +125,14 @@ def nearest_first() -> list[Column]:
     return descending(rounded(F.col("similarity")), "support", "dst")
 
 
-def neighbor_lists(pairs: DataFrame) -> DataFrame:
-    """Every id's ``neighbors`` as one list, most similar first.
+def neighbor_lists(pairs: DataFrame, page_size: int | None = None) -> DataFrame:
+    """Every id's ``neighbors`` as a list, most similar first, whole or in pages.
 
-    This is a view for export, as wide as its longest list. :func:`edges_of_lists` undoes it.
+    This is a view for export. :func:`edges_of_lists` undoes it.
     """
     fields = ["dst", "similarity", "support"]
     ordered = sorted_list(rounded(F.col("similarity")).alias("key"), *fields, descending=True)
-    lists = both_directions(pairs).groupBy("src").agg(ordered.alias("ordered"))
+    lists = grouped_in_pages(both_directions(pairs), "src", page_size).agg(ordered.alias("ordered"))
     return lists.select(
         "src",
         F.size("ordered").cast("long").alias("n_neighbors"),

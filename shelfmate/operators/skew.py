@@ -44,14 +44,9 @@ def spread_over(rows: DataFrame, parts: Column) -> Column:
     """Assign each row to one of ``parts`` parts.
 
     A retried task must send every row where its first attempt did, so the choice is a hash of
-    the row's exact columns. Sums of doubles and collected arrays can differ between attempts.
+    the row. Floating-point columns are left out, since sums can differ between attempts.
     """
-    exact = [
-        field.name
-        for field in rows.schema
-        if isinstance(field.dataType, T.AtomicType)
-        and not isinstance(field.dataType, T.FractionalType)
-    ]
+    exact = [name for name, kind in rows.dtypes if "double" not in kind and "float" not in kind]
     return F.pmod(F.xxhash64(*exact), parts).cast("int")
 
 
@@ -147,6 +142,14 @@ def drop_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup_small(rows, keys.distinct(), keys.columns, "left_anti").select(rows.columns)
 
 
+def split_groups(rows: DataFrame, by: str, size: int, name: str) -> DataFrame:
+    """Add a column ``name``, from 0, that cuts each group into parts of about ``size`` rows."""
+    n_parts = F.ceil(F.count("*") / size).cast("int").alias(name)
+    large = materialize(rows.groupBy(by).agg(n_parts).where(F.col(name) > 1))
+    sized = lookup_small(rows, large, by, "left").fillna({name: 1})
+    return sized.select(*rows.columns, spread_over(rows, F.col(name)).alias(name))
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 

@@ -30,13 +30,17 @@ _HASH = "_tiled_key"
 _LEFT_PART = "_left_part"
 _RIGHT_PART = "_right_part"
 
+# A key is a hub if it causes this share of a join's rows, and this many tiles' worth.
+_HUB_SHARE = 1 / 3
+_HUB_TILES = 16
+
 
 @dataclass(frozen=True)
 class Tiles:
     """Both sides of an inner join, with ``keys`` that single out one tile.
 
     Attributes:
-        output_rows: rows that the whole join yields.
+        total_rows: rows that the whole join reads and yields.
         largest_output: rows that its largest key yields.
         used_right: right-hand rows that find a partner.
         longest_right: most right-hand rows that one left-hand row meets.
@@ -45,15 +49,21 @@ class Tiles:
     left: DataFrame
     right: DataFrame
     keys: list[str]
-    output_rows: float
+    total_rows: float
     largest_output: float
     used_right: float
     longest_right: float
 
     @property
     def n_tasks(self) -> int:
-        """Tasks needed for the join's output."""
-        return task_count(self.left.sparkSession, self.output_rows)
+        """Tasks needed for the join."""
+        return task_count(self.left.sparkSession, self.total_rows)
+
+    @property
+    def has_hub(self) -> bool:
+        """Whether one key causes so much of the work that avoiding it beats spreading it."""
+        hot_key_rows = Limits.of(self.left.sparkSession).hot_key_rows
+        return self.largest_output > max(_HUB_SHARE * self.total_rows, _HUB_TILES * hot_key_rows)
 
     def place(self, side: DataFrame) -> DataFrame:
         """Partition one side by tile."""
@@ -81,7 +91,11 @@ def cut_into_tiles(left: DataFrame, right: DataFrame, on: Names) -> Tiles:
     output = F.col("left_rows") * F.col("right_rows")
     used_right = F.when(F.col("left_rows") > 0, F.col("right_rows"))
     any_split, *measures = sizes.agg(
-        F.bool_or(is_split), F.sum(output), F.max(output), F.sum(used_right), F.max(used_right)
+        F.bool_or(is_split),
+        F.sum(F.col("left_rows") + F.col("right_rows") + output),
+        F.max(output),
+        F.sum(used_right),
+        F.max(used_right),
     ).first()
     keys = as_list(on)
     if any_split:

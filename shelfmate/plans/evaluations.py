@@ -15,7 +15,7 @@ from shelfmate.operators.matrix import to_cells, to_links
 from shelfmate.operators.reshaping import stack
 from shelfmate.plans.inputs import load_ratings, load_split
 from shelfmate.sources.scratch import materialize, scratch_path
-from shelfmate.sources.sinks import write_error
+from shelfmate.sources.sinks import write_table
 
 # A held-out rating from which on the book would have been a good recommendation.
 _RELEVANT_RATING = 8
@@ -37,7 +37,7 @@ def evaluate_user_based(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of the user-based lists over the held-out ratings they hit, as saved."""
     train, test = load_split(spark, data_dir)
     error = evaluation.evaluate_lists(NeighborModel.fit(train, USER).recommend(), test)
-    return write_error(error, f"{scratch_path(spark, 'output')}/error")
+    return write_table(error, f"{scratch_path(spark, 'output')}/error", evaluation.ERROR_SCHEMA)
 
 
 def holdout_prediction_error(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,7 +79,8 @@ RATED_LINES = PARSED_LINES + ",\n" + valued("rated", "parsed WHERE status = 'rat
 
 EVENTS = valued(
     "feed_events",
-    "(SELECT DISTINCT * FROM rating_feed WHERE rated_at IS NOT NULL AND kind IN ('rate', 'remove'))",
+    """(SELECT DISTINCT * FROM rating_feed
+        WHERE rated_at IS NOT NULL AND kind IN ('rate', 'remove'))""",
 )
 
 RATE_EVENTS = f"""{EVENTS},

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmate.operators import graph, itemsets
+from shelfmate.operators import graph, itemsets, walks
 from shelfmate.plans.inputs import load_links
 
 
@@ -30,7 +30,7 @@ def book_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_random_walk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's ten unrated books at which a short random walk most likely ends."""
-    return graph.random_walk_lists(load_links(spark, data_dir))
+    return walks.random_walk_lists(load_links(spark, data_dir))
 
 
 def book_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:

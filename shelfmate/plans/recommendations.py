@@ -17,7 +17,7 @@ from shelfmate.operators.reshaping import unnest
 from shelfmate.operators.similarity import nearest_neighbors
 from shelfmate.plans.inputs import load_cells, load_ratings
 from shelfmate.sources.scratch import materialize, scratch_path
-from shelfmate.sources.sinks import lists_by_user, write_book_lists
+from shelfmate.sources.sinks import write_table
 from shelfmate.sources.tables import read_table
 
 # Entries in a list that is shown on one screen.
@@ -60,13 +60,13 @@ def top_users_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regroup_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """The books' lists of best users turned into one list of books per user."""
-    return lists_by_user(top_users_per_item(spark, data_dir))
+    return lists.lists_by_user(top_users_per_item(spark, data_dir))
 
 
 def flatten_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book's 50 most promising new readers, saved as lists and unnested for mailings."""
-    entries = _fit(spark, data_dir, USER).recommend(exclude_seen=True)
-    saved = write_book_lists(entries, scratch_path(spark, "new-readers"))
+    nested = lists.lists_by_book(_fit(spark, data_dir, USER).recommend(exclude_seen=True))
+    saved = write_table(nested, scratch_path(spark, "new-readers"), lists.BOOK_LISTS_SCHEMA)
     return unnest(saved, "readers").select(*CELL, "score", "rank")
 
 

@@ -12,6 +12,9 @@ from shelfmate.sources.scratch import scratch_path
 from shelfmate.sources.sinks import write_table
 from shelfmate.sources.tables import read_table
 
+# Entries per record that suit a key-value store.
+_PAGE_SIZE = 128
+
 
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's ratings as one list."""
@@ -23,6 +26,11 @@ def item_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix.profiles(load_ratings(spark, data_dir), ITEM)
 
 
+def paged_item_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each book's ratings in pages, so that no record grows with a best-seller's audience."""
+    return matrix.profiles(load_ratings(spark, data_dir), ITEM, _PAGE_SIZE)
+
+
 def pairable_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users and books that feed the similarities, and how many pairs each causes."""
     ratings = load_ratings(spark, data_dir)
@@ -83,9 +91,12 @@ def drop_self_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neighbor_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored neighbour index: every book's and every user's neighbours as one list."""
-    cells = load_cells(spark, data_dir)
-    index = on_both_axes(lambda axis: similarity.neighbor_lists(_neighbors(cells, axis)))
-    return write_table(index, scratch_path(spark, "neighbors"), partition_by=["axis"])
+    return _neighbor_index(spark, data_dir, page_size=None)
+
+
+def paged_neighbor_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored neighbour index in pages, so that no record grows with the catalogue."""
+    return _neighbor_index(spark, data_dir, _PAGE_SIZE)
 
 
 def item_adjusted_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,3 +131,9 @@ def approx_duplicate_readers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _neighbors(cells: DataFrame, axis: Axis) -> DataFrame:
     return similarity.filter_similarity(similarity.cosine(cells, axis))
+
+
+def _neighbor_index(spark: SparkSession, data_dir: str, page_size: int | None) -> DataFrame:
+    cells = load_cells(spark, data_dir)
+    index = on_both_axes(lambda axis: similarity.neighbor_lists(_neighbors(cells, axis), page_size))
+    return write_table(index, scratch_path(spark, "neighbors"), partition_by=["axis"])

@@ -63,8 +63,8 @@ STREAM_BOOK_MEANS = query(
 STREAM_TRENDING_BOOKS = query(
     RATE_EVENTS,
     """SELECT day, item_id, count(DISTINCT user_id) AS n_raters, count(*) AS n_events,
-        row_number() OVER (PARTITION BY day ORDER BY n_raters DESC, n_events DESC, item_id DESC)::INT
-            AS rank
+        row_number() OVER (
+            PARTITION BY day ORDER BY n_raters DESC, n_events DESC, item_id DESC)::INT AS rank
     FROM timely GROUP BY day, item_id QUALIFY rank <= 20""",
 )
 

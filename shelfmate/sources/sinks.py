@@ -1,19 +1,12 @@
-"""Writing results. No writer here replaces or removes anything that already exists."""
+"""Writing results. Nothing that already exists is replaced or removed."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfmate.operators.reshaping import sorted_list
-
-USER_LISTS_SCHEMA = "user_id string, recommendations array<struct<score: double, item_id: string>>"
-BOOK_LISTS_SCHEMA = "item_id string, readers array<struct<score: double, user_id: string>>"
-ERROR_SCHEMA = "mae double, n_matched bigint"
-
 FORMATS = ("parquet", "json", "orc")
 
 
@@ -31,36 +24,3 @@ def write_table(
     rows.write.format(file_format).mode("errorifexists").partitionBy(*partition_by).save(path)
     stored = rows.sparkSession.read.format(file_format).schema(rows.schema).load(path)
     return stored.select(rows.columns)
-
-
-def lists_by_user(entries: DataFrame, users: DataFrame | None = None) -> DataFrame:
-    """Regroup entries into one ``recommendations`` list per user, best first.
-
-    Users in ``users`` who have no entry get an empty list.
-    """
-    best_first = sorted_list("score", "item_id", descending=True)
-    lists = entries.groupBy("user_id").agg(best_first.alias("recommendations"))
-    if users is None:
-        return lists
-    everyone = users.select("user_id").distinct().join(lists, "user_id", "left")
-    return everyone.withColumn("recommendations", F.coalesce("recommendations", F.array()))
-
-
-def write_user_lists(
-    entries: DataFrame, path: str, users: DataFrame | None = None, file_format: str = "parquet"
-) -> DataFrame:
-    """Write one record per user with their ``(score, item_id)`` list, and return the table."""
-    lists = lists_by_user(entries, users)
-    return write_table(lists, path, USER_LISTS_SCHEMA, file_format=file_format)
-
-
-def write_book_lists(entries: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
-    """Write one record per book with its ``(score, user_id)`` list, and return the table."""
-    best_first = sorted_list("score", "user_id", descending=True)
-    lists = entries.groupBy("item_id").agg(best_first.alias("readers"))
-    return write_table(lists, path, BOOK_LISTS_SCHEMA, file_format=file_format)
-
-
-def write_error(error: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
-    """Write an evaluation's single record, and return it."""
-    return write_table(error, path, ERROR_SCHEMA, file_format=file_format)

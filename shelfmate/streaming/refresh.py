@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmate.models.neighbors import NeighborModel
 from shelfmate.operators.axis import CELL
 from shelfmate.operators.feed import rate_events
+from shelfmate.operators.lists import USER_LISTS_SCHEMA, lists_by_user
 from shelfmate.operators.matrix import CELL_SCHEMA, add_cells, to_cells
 from shelfmate.operators.reshaping import unnest
 from shelfmate.operators.skew import keep_keys
 from shelfmate.sources.scratch import materialize
-from shelfmate.sources.sinks import USER_LISTS_SCHEMA, lists_by_user
 from shelfmate.streaming.job import StreamJob, without_copies
 
 

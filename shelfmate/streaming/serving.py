@@ -11,6 +11,7 @@ from shelfmate.operators.similarity import nearest_first, nearest_neighbors
 from shelfmate.operators.skew import drop_keys, keep_keys, lookup
 from shelfmate.operators.tiling import tiled_join
 from shelfmate.sources.scratch import materialize
+from shelfmate.sources.versioned import VersionedTable
 from shelfmate.streaming.job import StreamJob, without_copies
 
 _ANSWER_SCHEMA = "request_id bigint, item_id string, similarity double, support bigint, rank int"
@@ -19,7 +20,7 @@ _QUESTION = ["visitor", "src"]
 
 
 class RequestServer(StreamJob):
-    """Appends, for each request, the ``n`` books most like the viewed one that its user hasn't rated.
+    """Answers each request with ``n`` books like the viewed one that its user hasn't rated.
 
     Each book's nearest neighbours are shortlisted once. A visitor who has rated too many of them
     is answered from the book's whole list, so answers are exact. Equal questions in a batch are
@@ -34,7 +35,7 @@ class RequestServer(StreamJob):
         self._n = n
         self._depth = max(n, shortlist)
         self._shortlists = materialize(nearest_neighbors(model.edges, self._depth))
-        self.answers = self._table("answers", _ANSWER_SCHEMA)
+        self.answers = VersionedTable(spark, f"{path}/answers", _ANSWER_SCHEMA, compact_after=None)
 
     def result(self) -> DataFrame:
         return self.answers.read()

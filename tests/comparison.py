@@ -67,7 +67,7 @@ def _assert_same_values(actual: pa.Array, expected: pa.Array, name: str) -> None
         assert actual.type == expected.type, f"{name}: {actual.type} != {expected.type}"
         if actual.equals(expected):
             return
-        got, wanted = (side.drop_null().to_numpy(zero_copy_only=False) for side in (actual, expected))
+        got, wanted = np.asarray(actual.drop_null()), np.asarray(expected.drop_null())
         if pa.types.is_floating(actual.type):
             np.testing.assert_allclose(got, wanted, rtol=1e-12, atol=_TOLERANCE, err_msg=name)
         else:

@@ -65,9 +65,8 @@ def test_identical_readers_are_paired_with_each_other_and_with_near_ones(spark):
 
 def test_whole_column_cosine_is_close(spark, medium_data):
     found = similarities.approx_book_cosine(spark, medium_data).toPandas()
-    both = found.merge(
-        truth(WHOLE_COLUMN_COSINE, medium_data), "outer", ["item_a", "item_b"], suffixes=("", "_true")
-    )
+    exact = truth(WHOLE_COLUMN_COSINE, medium_data)
+    both = found.merge(exact, "outer", ["item_a", "item_b"], suffixes=("", "_true"))
     assert found.similarity.min() >= 0.5
     assert ((both.similarity - both.similarity_true).abs() <= 0.1).sum() >= 0.9 * len(found)
     assert both.query("similarity_true >= 0.6").similarity.notna().mean() >= 0.9
@@ -82,7 +81,8 @@ def test_whole_column_cosine_of_best_sellers_comes_from_a_sample(spark):
 
 def test_publisher_reach_is_close(spark, medium_data):
     found = insights.approx_publisher_reach(spark, medium_data).toPandas()
-    both = found.merge(truth(EXACT_PUBLISHER_REACH, medium_data), "outer", ["publisher", "n_ratings"])
+    exact = truth(EXACT_PUBLISHER_REACH, medium_data)
+    both = found.merge(exact, "outer", ["publisher", "n_ratings"])
     assert len(both) == len(found)
     assert ((both.approx_users - both.n_users).abs() <= np.maximum(2, 0.05 * both.n_users)).all()
 

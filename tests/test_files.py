@@ -5,9 +5,10 @@ import json
 
 import pytest
 
-from shelfmate import BadRatingFiles, Options, ingest_files, run_item_based, validate_files
 from shelfmate.cli import main
+from shelfmate.jobs.ingest import BadRatingFiles, ingest_files, validate_files
 from shelfmate.jobs.rebuild import Rebuild
+from shelfmate.jobs.recommend import Options, run_item_based, run_user_based
 from tests.comparison import assert_rows
 
 GOOD = ['"User-ID;""ISBN"";""Book-Rating"""', '"7;""034545104X"";""5"""', '"7";"A";"0"', "08;A;n/a"]
@@ -74,6 +75,16 @@ def test_user_without_a_scored_book_gets_an_empty_list(spark, files, tmp_path):
     )
 
 
+def test_long_list_can_be_written_in_pages(spark, tmp_path):
+    lines = ["fan;0;5", *(f"critic;{book};7" for book in range(40))]
+    (tmp_path / "ratings.csv").write_text("\n".join(lines))
+    options = Options(page_size=10, **TRAIN_ON_ALL)
+    outputs = run_user_based(spark, str(tmp_path / "ratings.csv"), str(tmp_path / "out"), options)
+    pages = outputs.recommendations.where("user_id = 'fan'").collect()
+    assert sorted(page.page for page in pages) == [0, 1, 2, 3]
+    assert sorted(int(book) for page in pages for _, book in page.recommendations) == [*range(40)]
+
+
 def test_equally_named_files_are_reported_apart(spark, tmp_path):
     for day, text in (("monday", "1;A;5"), ("tuesday", "1;A;5\njunk")):
         (tmp_path / day).mkdir()
@@ -109,7 +120,7 @@ class TestFilesReadInSplits:
 @pytest.mark.usefixtures("spark")
 class TestCommandLine:
     def test_recommender_writes_its_folders_once(self, files, tmp_path, capsys):
-        command = ["user-based", str(files), str(tmp_path / "out"), "--format", "json", "--top", "1"]
+        command = ["user-based", str(files), str(tmp_path / "out"), "--format=json", "--top=1"]
         assert main(command) == 0
         assert "mean absolute error" in capsys.readouterr().out
         (record,) = (tmp_path / "out" / "error").glob("*.json")
@@ -119,8 +130,9 @@ class TestCommandLine:
 
     def test_ingested_table_feeds_the_rebuild(self, spark, files, tmp_path):
         assert main(["ingest", str(files), str(tmp_path)]) == 0
-        assert main(["rebuild", str(tmp_path / "ratings"), str(tmp_path / "site"), "--build=1"]) == 0
-        published = Rebuild(spark, str(tmp_path / "site")).published_lists()
+        site = str(tmp_path / "site")
+        assert main(["rebuild", str(tmp_path / "ratings"), site, "--build=1"]) == 0
+        published = Rebuild(spark, site).published_lists()
         assert_rows(published, [("08", "034545104X", 3.0, 1)])
 
     def test_validation_report(self, spark, files, tmp_path):

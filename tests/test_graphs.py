@@ -56,7 +56,10 @@ def test_planted_ring_is_found_among_honest_readers(spark, medium_data):
     marks = [(user, book, mark) for user in members for book, mark in targets.items()]
     cover = [(user, f"{user}-{mark}", mark) for user in members for mark in ("6", "9")]
     bystanders = [("fan", "own-1", "10"), ("fan", "rival-1", "8"), ("critic", "rival-1", "6")]
-    feed = [(n, *mark[:2], "rate", mark[2], at(minutes=n), at()) for n, mark in enumerate(marks[12:])]
+    feed = [
+        (n, user, book, "rate", mark, at(minutes=n), at())
+        for n, (user, book, mark) in enumerate(marks[12:])
+    ]
     feed.append((99, "shill-0", "own-2", "remove", None, at(), at()))
 
     history = ratings_frame(spark, marks[:12] + cover + bystanders)

@@ -10,7 +10,7 @@ from shelfmate.plans import learning
 from shelfmate.plans.fragments_sql import IS_MARK, LINKS, RATED, SHARED_READERS, SPLIT, query
 from shelfmate.plans.preparation_sql import TRAIN_TEST_SPLIT
 from tests.comparison import assert_rows, run_sql
-from tests.helpers import frame, ratings_frame
+from tests.helpers import frame, limits, ratings_frame
 
 CELL = ["user_id", "item_id"]
 
@@ -31,11 +31,13 @@ def test_factor_model_beats_the_mean_on_held_out_marks(spark, medium_data):
     assert rms(both.prediction - both.mark) <= 0.95 * rms(marks("train").mark.mean() - both.mark)
 
 
-def test_factors_learn_tastes_that_biases_cannot(spark, tmp_path):
+@pytest.mark.parametrize("task_rows", [pytest.param(10, id="ids in parts"), 500_000])
+def test_factors_learn_tastes_that_biases_cannot(spark, tmp_path, task_rows):
     cells = [(user, book) for user in range(20) for book in range(20)]
     rows = [(f"u{user}", f"b{book}", 9 if (user + book) % 2 else 3) for user, book in cells]
     held_out, train = rows[::7], [row for index, row in enumerate(rows) if index % 7]
-    trainer = FactorTrainer(mean_marks(ratings_frame(spark, train)))
+    with limits(spark, task_rows=task_rows):
+        trainer = FactorTrainer(mean_marks(ratings_frame(spark, train)))
     trainer.fit(rank=2, regularization=0.05).save(str(tmp_path / "model"))
 
     model = FactorModel.load(spark, str(tmp_path / "model"))

@@ -4,16 +4,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfmate import ITEM, USER, NeighborModel, evaluate_lists, split_ratings
+from shelfmate.operators.lists import lists_by_user
 from shelfmate.operators.matrix import to_cells
 from shelfmate.operators.scoring import ENTRY_SCHEMA, top_scores
 from shelfmate.operators.similarity import cosine, edges_of_lists, neighbor_lists
-from shelfmate.sources.sinks import lists_by_user
 from tests import brute_force
 from tests.comparison import assert_rows
 from tests.helpers import frame, plan_of, random_ratings, ratings_frame
 
 # A zero, junk, a reversed pair, ties, an isolated user and a user with one rating.
-TRAIN = "u1 A 8, u1 B 6, u1 C 0, u2 A 6, u2 B 8, u3 B 4, u3 A x, u3 D 10, u4 C 5, u4 D 5, u5 E 7, u6 A 9"
+TRAIN = """u1 A 8, u1 B 6, u1 C 0, u2 A 6, u2 B 8, u3 B 4, u3 A x, u3 D 10,
+    u4 C 5, u4 D 5, u5 E 7, u6 A 9"""
 TEST = "u1 D 9, u2 C 4, u4 A 0, u5 A 6, u6 B 7, u7 A 2"
 
 
@@ -24,7 +25,7 @@ def matrix(spark, text):
 def as_text(entries, axis):
     lists = {}
     for row in entries.orderBy("rank").collect():
-        lists.setdefault(row[axis.other], []).append(f"{row[axis.column]} {round(row.score, 6):.7g}")
+        lists.setdefault(row[axis.other], []).append(f"{row[axis.column]} {row.score:.7g}")
     return {owner: ", ".join(listed) for owner, listed in lists.items()}
 
 
@@ -113,7 +114,8 @@ def test_edge_case(spark, ratings, pairs, expected):
 
 
 def test_cosine_of_a_zero_vector_is_zero(spark):
-    raw = frame(spark, "user_id string, item_id string, rating double", [("u", "A", 0), ("u", "B", 5)])
+    schema = "user_id string, item_id string, rating double"
+    raw = frame(spark, schema, [("u", "A", 0), ("u", "B", 5)])
     assert_rows(cosine(to_cells(raw), ITEM), [("A", "B", 0.0, 1)])
 
 
@@ -143,12 +145,14 @@ class TestFittedModel:
 
     def test_similarities(self, model):
         pairs = brute_force.similarities(self.rows).items()
-        assert_rows(model.pairs, [(a, b, *sums) for (a, b), sums in pairs if a < b and sums[0] >= 0])
+        expected = [(a, b, weight, n) for (a, b), (weight, n) in pairs if a < b and weight >= 0]
+        assert_rows(model.pairs, expected)
 
     def test_targets_get_their_usual_lists(self, spark, model):
         targets = frame(spark, "user_id string", [("3",), ("3",), ("7",), ("nobody",), (None,)])
         everyone = brute_force.top(brute_force.scores(self.rows), 5)
-        assert_rows(model.recommend_for(targets, 5), [row for row in everyone if row[0] in ("3", "7")])
+        expected = [row for row in everyone if row[0] in ("3", "7")]
+        assert_rows(model.recommend_for(targets, 5), expected)
 
     def test_predictions_equal_the_scores_behind_the_lists(self, spark, model):
         cells = [(str(user), str(book)) for user in range(32) for book in range(27)]
@@ -169,7 +173,8 @@ class TestFittedModel:
 @pytest.mark.parametrize("method", ["hash", "random"])
 def test_split_is_disjoint_and_complete(spark, method):
     ratings = ratings_frame(spark, random_ratings(seed=3, n_users=200, n_books=500, n_rows=1000))
-    train, test = ([row.seq for row in side.collect()] for side in split_ratings(ratings, method=method))
+    sides = split_ratings(ratings, method=method)
+    train, test = ([row.seq for row in side.collect()] for side in sides)
     assert sorted(train + test) == list(range(1000))
     assert 740 < len(train) < 860
 

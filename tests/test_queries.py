@@ -3,6 +3,7 @@
 import importlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfmate.plans.catalogue import all_queries
 from tests.comparison import assert_same_table, run_sql
@@ -42,5 +43,15 @@ def test_result_is_the_same_when_keys_are_split(spark, odd_data, name):
     assert_same_table(result, run_sql(sql_of(name), odd_data))
 
 
+@pytest.mark.parametrize(
+    ("name", "key", "entries"),
+    [("item_profiles", ["item_id"], "profile"), ("neighbor_lists", ["axis", "src"], "neighbors")],
+)
+def test_pages_hold_the_entries_of_the_whole_lists(spark, odd_data, name, key, entries):
+    pages = QUERIES[f"paged_{name}"](spark, odd_data)
+    whole = f"SELECT {', '.join(key)}, unnest({entries}, recursive := true) FROM ({sql_of(name)})"
+    assert_same_table(pages.select(*key, F.inline(entries)).toArrow(), run_sql(whole, odd_data))
+
+
 def test_every_query_says_what_it_is_for():
     assert all(query.__doc__ for query in QUERIES.values())

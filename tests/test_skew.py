@@ -6,11 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfmate import ITEM, USER, NeighborModel
-from shelfmate.operators.graph import random_walk_lists
+from shelfmate.operators.lookalikes import sampled_whole_cosine
+from shelfmate.operators.matrix import latest_marks, profiles, to_cells, to_links, to_tallies
+from shelfmate.operators.pairs import overlaps
 from shelfmate.operators.product import sparse_product
 from shelfmate.operators.ranking import count_up, rank_all
+from shelfmate.operators.similarity import pearson
 from shelfmate.operators.skew import HotKeys, lookup, lookup_small
 from shelfmate.operators.tiling import cut_into_tiles, tiled_join
+from shelfmate.operators.walks import random_walk_lists
 from tests import brute_force
 from tests.comparison import assert_rows, assert_same_table
 from tests.helpers import frame, limits, links_frame, plan_of, ratings_frame
@@ -62,9 +66,9 @@ def test_tiled_join_equals_a_plain_join(spark, tight_limits):
 def test_no_tile_is_much_larger_than_the_limit(spark):
     with limits(spark, hot_key_rows=2500, pack_rows=50):
         tiles = cut_into_tiles(skewed(spark, "x", 1500), skewed(spark, "y", 1500), "key")
-    largest = tiles.left.join(tiles.right, tiles.keys).groupBy(tiles.keys).count().agg(F.max("count"))
+    per_tile = tiles.left.join(tiles.right, tiles.keys).groupBy(tiles.keys).count()
     assert tiles.largest_output == 450 * 450
-    assert largest.first()[0] <= 2 * 2500
+    assert per_tile.agg(F.max("count")).first()[0] <= 2 * 2500
 
 
 def test_product_with_heavy_rows_equals_join_and_aggregate(spark, tight_limits):
@@ -137,3 +141,42 @@ class TestHubShortcut:
         assert "_on_hub" in plan_of(shortened)
         with limits(spark, hot_key_rows=10**9):
             assert_same(shortened, random_walk_lists(links, 3))
+
+
+class TestHotUserWithManyBooks:
+    """One user rated every book, so pairing up their books would dwarf all other work."""
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def ratings(cls, spark):
+        draw = random.Random(6)
+        rows = [("hoarder", str(book), draw.randint(1, 10)) for book in range(150)]
+        for user in range(120):
+            shelf = range(user % 10 * 6, user % 10 * 6 + 6)
+            rows += [(str(user), str(book), draw.randint(1, 10)) for book in draw.sample(shelf, 3)]
+        # Two books that share only the hoarder, whose marks outweigh all their others.
+        rows += [(f"{book}-{n}", book, 1) for book in "XY" for n in range(4)]
+        return ratings_frame(spark, [*rows, ("hoarder", "X", 10), ("hoarder", "Y", 10)])
+
+    @pytest.mark.parametrize(
+        "compute",
+        [
+            pytest.param(lambda rated: overlaps(to_links(rated), ITEM, 2), id="overlaps"),
+            pytest.param(lambda rated: pearson(latest_marks(rated), ITEM), id="pearson"),
+            pytest.param(lambda rated: sampled_whole_cosine(to_cells(rated), ITEM), id="cosine"),
+            pytest.param(lambda rated: random_walk_lists(to_links(rated), 3), id="walks"),
+        ],
+    )
+    def test_going_around_the_hub_changes_nothing(self, spark, ratings, compute):
+        expanded = compute(ratings)
+        with limits(spark, hot_key_rows=200):
+            avoided = compute(ratings)
+        assert "_pack" in plan_of(expanded)
+        assert "_pack" not in plan_of(avoided)
+        assert_same(avoided, expanded)
+
+    def test_pages_are_bounded_and_lose_nothing(self, ratings):
+        pages = profiles(ratings, USER, page_size=30)
+        assert pages.agg(F.max(F.size("profile"))).first()[0] <= 45
+        assert pages.where("page > 0").select("user_id").distinct().count() == 1
+        assert_same(pages.select("user_id", F.inline("profile")), to_tallies(ratings))

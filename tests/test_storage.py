@@ -83,3 +83,8 @@ class TestVersionedTable:
         assert len(in_use) == 2
         assert len(table.superseded()) == 4
         assert in_use.isdisjoint(map(Path, table.superseded()))
+
+    def test_previous_version_is_kept_unless_waived(self, table, rows):
+        table.replace(1, rows(c=3))
+        assert table.superseded() == []
+        assert len(table.superseded(keep_previous=False)) == 1
