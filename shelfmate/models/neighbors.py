@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfmate.operators import scoring
 from shelfmate.operators.axis import ITEM, Axis

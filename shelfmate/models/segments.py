@@ -31,11 +31,10 @@ def reader_habits(ratings: DataFrame, min_books: int = 3) -> DataFrame:
     )
 
 
-def segment_readers(habits: DataFrame, k: int = 8, restarts: int = 3) -> DataFrame:
+def segment_readers(habits: DataFrame, k: int = 8, seed: int = 0) -> DataFrame:
     """Add each user's ``segment`` from k-means on their standardised habits.
 
-    Users with the same habits enter the fit as one weighted point. The best of ``restarts`` fits
-    is kept, since k-means can settle on a poor grouping.
+    Users with the same habits enter the fit as one weighted point.
     """
     features = array_to_vector(F.array(*_standardised(habits))).alias("features")
     points = materialize(habits.groupBy(_HABITS).agg(F.count("*").alias("weight")))
@@ -47,12 +46,9 @@ def segment_readers(habits: DataFrame, k: int = 8, restarts: int = 3) -> DataFra
         .sortWithinPartitions(_HABITS)
         .select(features, "weight")
     )
-    kmeans = KMeans(
-        k=k, weightCol="weight", predictionCol="segment", maxIter=_MAX_ITERATIONS, tol=_TOLERANCE
-    )
-    fits = (kmeans.fit(weighted, {kmeans.seed: seed}) for seed in range(restarts))
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    return best.transform(habits.select("*", features)).drop("features")
+    kmeans = KMeans(k=k, seed=seed, weightCol="weight", maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
+    model = kmeans.fit(weighted).setPredictionCol("segment")
+    return model.transform(habits.select("*", features)).drop("features")
 
 
 def _standardised(habits: DataFrame) -> list[Column]:

@@ -19,7 +19,7 @@ from shelfmate.operators.hubs import RankedProduct
 from shelfmate.operators.pairs import PAIR
 from shelfmate.operators.product import sparse_product
 from shelfmate.operators.ranking import descending, top_per_group
-from shelfmate.operators.skew import dwarfs, keep_keys
+from shelfmate.operators.skew import dwarfs, keep_keys, lookup_small
 from shelfmate.operators.tiling import tiled_join
 
 # Entries in a list of recommendations.

@@ -41,7 +41,7 @@ def small_data() -> str:
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
-    """Site tables that are large enough to judge an estimate or a model by."""
+    """Site tables that are large enough to measure an estimate or a model on."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

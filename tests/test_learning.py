@@ -1,4 +1,4 @@
-"""Learnt models, judged on held-out ratings or by what they are meant to achieve."""
+"""Learnt models, measured on held-out ratings or by what they are meant to achieve."""
 
 import numpy as np
 import pytest
