@@ -61,7 +61,7 @@ class PurgeableStore:
         touched = materialize(cosine(gone, ITEM).select(PAIR))
         remaining = materialize(to_cells(keep_keys(after, gone.select("item_id"))))
         old = self.similarity.read(matching=touched).toDF(*PAIR, "old_similarity", "old_support")
-        new = keep_keys(cosine(remaining, ITEM), touched)
+        new = cosine(remaining, ITEM).join(touched, PAIR, "left_semi")
         return old.join(new, PAIR, "left").select(
             *PAIR,
             F.when(F.col("support").isNull(), "delete").otherwise("update").alias("change"),

@@ -52,4 +52,5 @@ def slope_one(cells: DataFrame, wanted: DataFrame) -> DataFrame:
     lead = F.col("a_over_b") * F.when(F.col("item_id") == F.col("a"), 1).otherwise(-1)
     shifted = F.sum(F.col("support") * F.col("total") + lead * F.col("n"))
     score = rounded(shifted / F.sum(F.col("support") * F.col("n")))
-    return sources_of(wanted, cells, gaps, ITEM).groupBy(CELL).agg(score.alias("score"))
+    sources = sources_of(wanted, cells, materialize(gaps), ITEM)
+    return sources.groupBy(CELL).agg(score.alias("score"))

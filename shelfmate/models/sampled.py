@@ -10,12 +10,10 @@ from shelfmate.operators.scoring import score_sample, top_n
 from shelfmate.operators.skew import lookup
 from shelfmate.sources.scratch import materialize
 
-# Per list entry, a first sample holds at most this many neighbours of the user's favourite books,
+# Per list entry, a sample holds at most this many neighbours of the user's favourite books,
 # and at most this many neighbours of all their books.
 _FAVOURITE_NEIGHBORS = 6
 _ALL_NEIGHBORS = 50
-# A sample that loses too much is made this many times larger.
-_GROWTH = 4
 
 
 def sampled_lists(
@@ -27,20 +25,18 @@ def sampled_lists(
     it. Any of those will do, so each user scores only a random share of the books, and the work per
     user no longer grows with the catalogue.
 
-    An entry is lost if it is missing or more than ``tolerance`` below the exact list's last. The
-    samples grow until the estimated share of lost entries is at most ``max_loss``.
+    An entry is lost if it is missing or more than ``tolerance`` below the exact list's last. If
+    the estimated share of lost entries exceeds ``max_loss``, the ratings don't lend themselves to
+    sampling and the exact lists are returned.
     """
-    if max_loss < 0:
-        raise ValueError("max_loss must not be negative")
-    cells = materialize(lookup(model.cells, _first_shares(model, n), "user_id"))
-    while True:
-        entries = materialize(top_n(score_sample(cells, model.edges, model.axis), "user_id", n))
-        if _estimated_loss(entries, cells, n, tolerance) <= max_loss:
-            return entries.drop("share")
-        cells = cells.withColumn("share", _GROWTH * F.col("share"))
+    cells = materialize(lookup(model.cells, _shares(model, n), "user_id"))
+    entries = materialize(top_n(score_sample(cells, model.edges, model.axis), "user_id", n))
+    if _estimated_loss(entries, cells, n, tolerance) > max_loss:
+        return model.recommend(n, exclude_seen=True)
+    return entries.drop("share")
 
 
-def _first_shares(model: NeighborModel, n: int) -> DataFrame:
+def _shares(model: NeighborModel, n: int) -> DataFrame:
     """Per user: the ``share`` of the books to score; from 1 on that means all."""
     degrees = model.edges.groupBy(F.col("src").alias("item_id")).agg(F.count("*").alias("degree"))
     share = F.least(

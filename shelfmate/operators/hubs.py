@@ -1,4 +1,4 @@
-"""An exact shortcut for top-n lists when one hub dominates a sparse product.
+"""An exact shortcut for top-n lists when hubs dominate a sparse product.
 
 A book that a third of the users rated is a neighbour of nearly every book. Expanding it for
 each of its raters costs users times books, only to keep ``n`` entries per user. Yet the entries
@@ -25,7 +25,7 @@ from shelfmate.operators.skew import keep_keys, lookup, lookup_small
 from shelfmate.operators.tiling import Tiles, cut_into_tiles
 from shelfmate.sources.scratch import materialize
 
-# The shortcut is applied to a row whose hub is this many times longer than the head it needs.
+# The shortcut is taken, for a row and as a whole, only if it divides the paths by this much.
 _MIN_SAVING = 2
 
 _HEAD = "_head"
@@ -54,10 +54,14 @@ class RankedProduct:
     def sums(self, left: DataFrame, right: DataFrame, n: int | None = None) -> DataFrame:
         """Complete sums for all entries or, given ``n``, for at least each row's best ``n``."""
         tiles = cut_into_tiles(left, right, self.on)
-        if n is None or not tiles.has_hub:
-            return self._sum_paths(tiles)
-
-        anchors = materialize(self._anchors(left, right, n))
+        if n is not None and tiles.hubs_dominate:
+            anchors = materialize(self._anchors(left, right, n))
+            skipped = anchors.agg(F.sum((F.col("_length") - F.col(_HEAD)).cast("double"))).first()
+            if (skipped[0] or 0) > tiles.total_rows * (1 - 1 / _MIN_SAVING):
+                return self._sums_around_hubs(left, right, anchors)
+        return self._sum_paths(tiles)
+
+    def _sums_around_hubs(self, left: DataFrame, right: DataFrame, anchors: DataFrame) -> DataFrame:
         hub_lists = materialize(keep_keys(right, anchors.select(self.on)))
         links = lookup_small(
             left, anchors.select(self.row, self.on, _HEAD), [self.row, self.on], "left"

@@ -50,7 +50,7 @@ def aggregate_pairs(
         is_decisive: marks entries of which two make their pair of interest on their own.
     """
     tiles = cut_into_tiles(*(as_side(entries, axis, side) for side in PAIR), axis.other)
-    if min_shared > 1 and tiles.has_hub:
+    if min_shared > 1 and tiles.one_hub_dominates:
         paths = _paths_around_hubs(entries, axis, min_shared - 1, is_decisive)
         return paths.groupBy(*PAIR, *by).agg(*aggregates)
     return aggregate_paths(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -44,7 +45,7 @@ def rank_all(rows: DataFrame, order: Sequence[Column | str], name: str = "rank")
     in_range = F.shiftright(name, _ROW_BITS).cast("int")
     counts = dict(placed.groupBy(in_range).count().collect())
     sizes = (counts.get(index, 0) for index in range(max(counts, default=0)))
-    starts = F.array(*(F.lit(start).cast("long") for start in accumulate(sizes, initial=1)))
+    starts = F.from_json(F.lit(json.dumps(list(accumulate(sizes, initial=1)))), "array<bigint>")
     return placed.withColumn(name, starts[in_range] + F.col(name) % 2**_ROW_BITS)
 
 

@@ -30,9 +30,9 @@ _HASH = "_tiled_key"
 _LEFT_PART = "_left_part"
 _RIGHT_PART = "_right_part"
 
-# A key is a hub if it causes this share of a join's rows, and this many tiles' worth.
-_HUB_SHARE = 1 / 3
+# A key is a hub if it yields this many tiles' worth of rows.
 _HUB_TILES = 16
+_DOMINANT_SHARE = 1 / 3
 
 
 @dataclass(frozen=True)
@@ -42,6 +42,7 @@ class Tiles:
     Attributes:
         total_rows: rows that the whole join reads and yields.
         largest_output: rows that its largest key yields.
+        hub_output: rows that all its hubs yield.
         used_right: right-hand rows that find a partner.
         longest_right: most right-hand rows that one left-hand row meets.
     """
@@ -51,6 +52,7 @@ class Tiles:
     keys: list[str]
     total_rows: float
     largest_output: float
+    hub_output: float
     used_right: float
     longest_right: float
 
@@ -60,10 +62,14 @@ class Tiles:
         return task_count(self.left.sparkSession, self.total_rows)
 
     @property
-    def has_hub(self) -> bool:
-        """Whether one key causes so much of the work that avoiding it beats spreading it."""
-        hot_key_rows = Limits.of(self.left.sparkSession).hot_key_rows
-        return self.largest_output > max(_HUB_SHARE * self.total_rows, _HUB_TILES * hot_key_rows)
+    def hubs_dominate(self) -> bool:
+        """Whether hubs cause so much of the work that avoiding them may beat spreading them."""
+        return self.hub_output > _DOMINANT_SHARE * self.total_rows
+
+    @property
+    def one_hub_dominates(self) -> bool:
+        """Whether that holds for the largest hub alone."""
+        return self.hubs_dominate and self.largest_output > _DOMINANT_SHARE * self.total_rows
 
     def place(self, side: DataFrame) -> DataFrame:
         """Partition one side by tile."""
@@ -90,20 +96,23 @@ def cut_into_tiles(left: DataFrame, right: DataFrame, on: Names) -> Tiles:
     is_split = F.greatest(_LEFT_PART, _RIGHT_PART) > 1
     output = F.col("left_rows") * F.col("right_rows")
     used_right = F.when(F.col("left_rows") > 0, F.col("right_rows"))
-    any_split, *measures = sizes.agg(
-        F.bool_or(is_split),
-        F.sum(F.col("left_rows") + F.col("right_rows") + output),
-        F.max(output),
-        F.sum(used_right),
-        F.max(used_right),
-    ).first()
+    is_hub = output > _HUB_TILES * Limits.of(left.sparkSession).hot_key_rows
+    measures = {
+        "total_rows": F.sum(F.col("left_rows") + F.col("right_rows") + output),
+        "largest_output": F.max(output),
+        "hub_output": F.sum(F.when(is_hub, output)),
+        "used_right": F.sum(used_right),
+        "longest_right": F.max(used_right),
+    }
+    summary = sizes.agg(F.bool_or(is_split), *map(F.zeroifnull, measures.values()))
+    any_split, *values = summary.first()
     keys = as_list(on)
     if any_split:
         parts = materialize(sizes.where(is_split).select(_HASH, _LEFT_PART, _RIGHT_PART))
         left = _assign_tiles(left, on, parts, own=_LEFT_PART, opposite=_RIGHT_PART)
         right = _assign_tiles(right, on, parts, own=_RIGHT_PART, opposite=_LEFT_PART)
         keys += [_LEFT_PART, _RIGHT_PART]
-    return Tiles(left, right, keys, *(measure or 0.0 for measure in measures))
+    return Tiles(left, right, keys, **dict(zip(measures, values)))
 
 
 def _key_sizes(left: DataFrame, right: DataFrame, on: Names) -> DataFrame:

@@ -28,7 +28,7 @@ def random_walk_lists(links: DataFrame, n: int = 10) -> DataFrame:
     """
     to_book, to_user = _steps_from(links, USER), _steps_from(links, ITEM)
     book_to_book = _in_a_row(to_user, to_book)
-    if book_to_book.has_hub:
+    if book_to_book.one_hub_dominates:
         first, last, revisited = _as_one_step(_in_a_row(to_book, to_user)), to_book, "user_id"
     else:
         first, last, revisited = to_book, _as_one_step(book_to_book), "item_id"

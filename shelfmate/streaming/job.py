@@ -100,11 +100,14 @@ class StreamJob(ABC):
 @contextmanager
 def _overridden(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they need to hold only that long."""
-    before = {name: spark.conf.get(name) for name in settings}
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmate.limits import shuffle_width
@@ -16,22 +16,17 @@ from shelfmate.streaming.job import StreamJob
 _ARRIVED_AT = {"rating_feed": "received_at", "page_requests": "requested_at"}
 
 
-def in_slices(rows: DataFrame, order: Column | str, count: int) -> Iterator[DataFrame]:
-    """Cut a table into ``count`` consecutive slices of about equal size by a non-null value."""
-    value = F.col(order) if isinstance(order, str) else order
+def in_slices(rows: DataFrame, moment: str, count: int) -> Iterator[DataFrame]:
+    """Cut a table into ``count`` consecutive slices of about equal size by a non-null timestamp."""
     shares = [index / count for index in range(1, count + 1)]
-    ends = rows.agg(F.percentile_approx(value, shares)).first()[0] or [None] * count
+    ends = rows.agg(F.percentile_approx(F.unix_micros(moment), shares)).first()[0] or [0] * count
     for end in ends[:-1]:
-        yield rows.where(value <= end)
-        rows = rows.where(value > end)
+        has_arrived = F.col(moment) <= F.timestamp_micros(F.lit(end))
+        yield rows.where(has_arrived)
+        rows = rows.where(~has_arrived)
     yield rows
 
 
-def by_arrival(rows: DataFrame, table: str, count: int) -> Iterator[DataFrame]:
-    """Cut rows of the table ``table`` into slices in their order of arrival."""
-    return in_slices(rows, F.unix_micros(_ARRIVED_AT[table]), count)
-
-
 def replay(
     spark: SparkSession, job: StreamJob, data_dir: str, tables: Sequence[str], slices: int = 2
 ) -> DataFrame:
@@ -43,7 +38,8 @@ def replay(
     stored = [read_table(spark, data_dir, table) for table in tables]
     folders = [scratch_path(spark, table) for table in tables]
     state_partitions = shuffle_width(spark, sum(rows.count() for rows in stored))
-    for arrived in zip(*(by_arrival(rows, table, slices) for rows, table in zip(stored, tables))):
+    arrivals = (in_slices(rows, _ARRIVED_AT[table], slices) for rows, table in zip(stored, tables))
+    for arrived in zip(*arrivals):
         for rows, folder in zip(arrived, folders):
             rows.write.mode("append").parquet(folder)
         streams = (stream_table(spark, folder, table) for folder, table in zip(folders, tables))

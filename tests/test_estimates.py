@@ -42,9 +42,9 @@ def test_sampled_lists_lose_little(spark, medium_data):
     assert share_of_good_entries(entries, medium_data) >= 0.9
 
 
-def test_samples_grow_until_the_loss_is_small_enough(spark, odd_data):
+def test_exact_lists_stand_in_when_the_sample_loses_too_much(spark, odd_data):
     entries = sampled_lists(NeighborModel.fit(load_ratings(spark, odd_data)), max_loss=0.005)
-    assert share_of_good_entries(entries.toPandas(), odd_data) >= 0.99
+    assert share_of_good_entries(entries.toPandas(), odd_data) == 1
 
 
 def test_duplicate_readers_are_exact_and_nearly_complete(spark, medium_data):

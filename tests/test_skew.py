@@ -1,6 +1,7 @@
 """Hot keys are split, and splitting them changes no result."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -128,6 +129,14 @@ class TestHubShortcut:
         assert "_on_hub" in plan_of(entries)
         assert_rows(entries, brute_force.top(brute_force.scores(rows, exclude_seen), 3))
 
+    def test_several_hubs_without_any_broadcast(self, spark, rows):
+        rows = [(f"{k}{user}", f"{k}{book}", rating) for k in "abcd" for user, book, rating in rows]
+        model = NeighborModel.fit(ratings_frame(spark, rows), ITEM)
+        with limits(spark, task_rows=200, broadcast_bytes=1):
+            entries = model.recommend(3)
+        assert "_on_hub" in plan_of(entries)
+        assert_rows(entries, brute_force.top(brute_force.scores(rows), 3))
+
     def test_lists_per_neighbor(self, spark, rows):
         model = NeighborModel.fit(ratings_frame(spark, brute_force.transposed(rows)), USER)
         entries = model.recommend(3, exclude_seen=True, per="user_id")
@@ -164,7 +173,6 @@ class TestHotUserWithManyBooks:
             pytest.param(lambda rated: overlaps(to_links(rated), ITEM, 2), id="overlaps"),
             pytest.param(lambda rated: pearson(latest_marks(rated), ITEM), id="pearson"),
             pytest.param(lambda rated: sampled_whole_cosine(to_cells(rated), ITEM), id="cosine"),
-            pytest.param(lambda rated: random_walk_lists(to_links(rated), 3), id="walks"),
         ],
     )
     def test_going_around_the_hub_changes_nothing(self, spark, ratings, compute):
@@ -175,6 +183,14 @@ class TestHotUserWithManyBooks:
         assert "_pack" not in plan_of(avoided)
         assert_same(avoided, expanded)
 
+    def test_walks_pair_up_users_instead_of_books(self, spark, ratings):
+        over_books = random_walk_lists(to_links(ratings), 3)
+        with limits(spark, hot_key_rows=200):
+            over_users = random_walk_lists(to_links(ratings), 3)
+        assert re.search(r"via#\d+ = item_id", plan_of(over_books))
+        assert re.search(r"via#\d+ = user_id", plan_of(over_users))
+        assert_same(over_users, over_books)
+
     def test_pages_are_bounded_and_lose_nothing(self, ratings):
         pages = profiles(ratings, USER, page_size=30)
         assert pages.agg(F.max(F.size("profile"))).first()[0] <= 45
