@@ -4,27 +4,58 @@ from __future__ import annotations
 
 import argparse
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import fields
 
 from pyspark.sql import SparkSession
 
 from shelfmate.jobs.ingest import BadRatingFiles, ingest_files, validate_files
+from shelfmate.jobs.merge import CurrentRatings
+from shelfmate.jobs.purge import PurgeableStore
 from shelfmate.jobs.rebuild import Rebuild
 from shelfmate.jobs.recommend import Options, run_item_based, run_user_based
 from shelfmate.plans.catalogue import all_queries
+from shelfmate.plans.inputs import load_ratings
 from shelfmate.sources.filesystem import require_absent
+from shelfmate.sources.lines import stream_lines
 from shelfmate.sources.sinks import FORMATS, write_table
-
-_FILES_HELP = "a rating file, or a folder or glob of them"
+from shelfmate.sources.tables import read_table, stream_table
+from shelfmate.streaming.book_means import BookMeans
+from shelfmate.streaming.conversions import RequestConversions
+from shelfmate.streaming.ingest import StreamingIngest
+from shelfmate.streaming.item_cosine import LiveItemCosine
+from shelfmate.streaming.monitor import ErrorMonitor
+from shelfmate.streaming.refresh import ListRefresher
+from shelfmate.streaming.serving import RequestServer
+from shelfmate.streaming.sessions import RatingSessions
+from shelfmate.streaming.trending import TrendingBooks
+
+_FILES = "a rating file, or a folder or glob of them"
+_TABLES = "the folder that holds the site's tables"
+
+_PLAIN_STREAMS = {
+    "book-means": BookMeans,
+    "trending": TrendingBooks,
+    "sessions": RatingSessions,
+    "conversions": RequestConversions,
+}
+_MODEL_STREAMS = {
+    "item-cosine": lambda spark, path, model: LiveItemCosine(spark, path).start_from(model.cells),
+    "refresh": ListRefresher,
+    "serve": RequestServer,
+    "monitor": ErrorMonitor,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status. Spark's settings come from ``spark-submit``."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command == "stream" and args.name in _MODEL_STREAMS and args.model is None:
+        parser.error(f"the {args.name} stream needs --model")
     try:
         args.run(args)
-    except (FileExistsError, BadRatingFiles) as refusal:
+    except (FileExistsError, FileNotFoundError, BadRatingFiles) as refusal:
         print(f"shelfmate: {refusal}", file=sys.stderr)
         return 1
     return 0
@@ -34,40 +65,48 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfmate", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
+    def add(
+        name: str, run: Callable, purpose: str, source: str, choices: Sequence[str] = ()
+    ) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=purpose, description=purpose)
+        command.set_defaults(run=run)
+        if choices:
+            command.add_argument("name", choices=choices, metavar="name", help="%(choices)s")
+        command.add_argument("input", help=source)
+        command.add_argument("output", help="the folder to write to")
+        return command
+
     for name, job in (("item-based", run_item_based), ("user-based", run_user_based)):
-        command = commands.add_parser(name, help=f"{name} lists and their hold-out error")
-        command.set_defaults(run=_recommend, job=job)
-        _add_paths(command, _FILES_HELP)
+        command = add(name, _recommend, f"write {name} lists and their hold-out error", _FILES)
+        command.set_defaults(job=job)
         _add_options(command)
 
-    command = commands.add_parser("ingest", help="load rating files into a cleaned table")
-    command.set_defaults(run=_ingest)
-    _add_paths(command, _FILES_HELP)
+    add("validate", _validate, "report on the lines of each rating file", _FILES)
+    command = add("ingest", _ingest, "load rating files into a cleaned table", _FILES)
     command.add_argument("--strict", action="store_true", help="fail on any bad line")
 
-    command = commands.add_parser("validate", help="report on the lines of each rating file")
-    command.set_defaults(run=_validate)
-    _add_paths(command, _FILES_HELP)
-
-    command = commands.add_parser("rebuild", help="publish lists of unrated books; resumable")
-    command.set_defaults(run=_rebuild)
-    _add_paths(command, "a table of cleaned ratings, as written by ingest")
+    command = add("rebuild", _rebuild, "publish lists of unrated books", "a cleaned rating table")
     command.add_argument("--build", type=int, required=True, help="rising number, such as 20250303")
-
-    command = commands.add_parser("query", help="run a ready-made query over the site's tables")
-    command.set_defaults(run=_query)
-    command.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
-    _add_paths(command, "the folder that holds the tables")
-
+    add("merge", _merge, "merge rating_feed into the stored current ratings", _TABLES)
+    add("purge", _purge, "erase the users who aren't in readers from the stored model", _TABLES)
+
+    watch = add("watch", _watch, "load rating files as they land", "the folder where they land")
+    stream = add(
+        "stream",
+        _stream,
+        "run a streaming job",
+        "the folder in whose subfolders rating_feed and page_requests new files land",
+        [*_PLAIN_STREAMS, *_MODEL_STREAMS],
+    )
+    stream.add_argument("--model", help=f"output of rebuild, for {', '.join(_MODEL_STREAMS)}")
+    for command in (watch, stream):
+        command.add_argument("--interval", help="such as '5 minutes'; else catch up and stop")
+
+    add("query", _query, "run a ready-made query", _TABLES, list(all_queries()))
     commands.add_parser("list", help="list the ready-made queries").set_defaults(run=_list)
     return parser
 
 
-def _add_paths(command: argparse.ArgumentParser, input_help: str) -> None:
-    command.add_argument("input", help=input_help)
-    command.add_argument("output", help="the folder to write to")
-
-
 def _add_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--pairs", choices=("all", "first"), help="co-ratings that count")
     command.add_argument("--top", dest="n", type=int, help="entries per list")
@@ -93,12 +132,14 @@ def _recommend(args: argparse.Namespace) -> None:
         print(f"mean absolute error {mae:.6f} over {n_matched} held-out ratings")
 
 
-def _ingest(args: argparse.Namespace) -> None:
-    ingest_files(_session(args), args.input, args.output, args.strict)
+def _validate(args: argparse.Namespace) -> None:
+    spark = _session(args)
+    require_absent(spark, args.output)
+    write_table(validate_files(spark, args.input), args.output, file_format="json")
 
 
-def _validate(args: argparse.Namespace) -> None:
-    write_table(validate_files(_session(args), args.input), args.output, file_format="json")
+def _ingest(args: argparse.Namespace) -> None:
+    ingest_files(_session(args), args.input, args.output, args.strict)
 
 
 def _rebuild(args: argparse.Namespace) -> None:
@@ -106,6 +147,39 @@ def _rebuild(args: argparse.Namespace) -> None:
     Rebuild(spark, args.output).run(spark.read.parquet(args.input), args.build)
 
 
+def _merge(args: argparse.Namespace) -> None:
+    spark = _session(args)
+    table = CurrentRatings(spark, args.output)
+    table.start_from(load_ratings(spark, args.input))
+    table.merge(read_table(spark, args.input, "rating_feed"))
+
+
+def _purge(args: argparse.Namespace) -> None:
+    spark = _session(args)
+    store = PurgeableStore(spark, args.output)
+    store.start_from(load_ratings(spark, args.input))
+    changes = store.purge(read_table(spark, args.input, "readers"))
+    print(f"{changes.count()} book pairs changed")
+    for folder in store.ratings.superseded(keep_previous=False):
+        print(f"still holds erased ratings and can be dropped: {folder}")
+
+
+def _watch(args: argparse.Namespace) -> None:
+    spark = _session(args)
+    StreamingIngest(spark, args.output).run(stream_lines(spark, args.input), args.interval)
+
+
+def _stream(args: argparse.Namespace) -> None:
+    spark = _session(args)
+    if args.name in _PLAIN_STREAMS:
+        job = _PLAIN_STREAMS[args.name](spark, args.output)
+    else:
+        model = Rebuild(spark, args.model).published_model()
+        job = _MODEL_STREAMS[args.name](spark, args.output, model)
+    streams = (stream_table(spark, f"{args.input}/{table}", table) for table in job.inputs)
+    job.start(*streams, interval=args.interval).awaitTermination()
+
+
 def _query(args: argparse.Namespace) -> None:
     spark = _session(args)
     require_absent(spark, args.output)

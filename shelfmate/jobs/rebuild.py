@@ -22,6 +22,7 @@ class Rebuild:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
+        self._path = path
         self.cells = VersionedTable(spark, f"{path}/cells", CELL_SCHEMA)
         self.similarity = VersionedTable(spark, f"{path}/similarity", SIMILARITY_SCHEMA)
         self.lists = VersionedTable(spark, f"{path}/lists", ENTRY_SCHEMA)
@@ -46,7 +47,10 @@ class Rebuild:
 
     def published_model(self) -> NeighborModel:
         """The model behind the published lists, for the streaming jobs to serve from."""
-        return self._model(self.lists.version)
+        build = self.lists.version
+        if build < 0:
+            raise FileNotFoundError(f"no build has been published in {self._path}")
+        return self._model(build)
 
     def _model(self, build: int) -> NeighborModel:
         return NeighborModel(ITEM, self.cells.read(as_of=build), self.similarity.read(as_of=build))

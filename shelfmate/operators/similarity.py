@@ -85,11 +85,12 @@ def adjusted_cosine(marks: DataFrame, axis: Axis, min_shared: int = 2) -> DataFr
 def pearson(marks: DataFrame, axis: Axis, min_shared: int = 3) -> DataFrame:
     """Pearson correlation over shared partners; null if either side's marks are all equal."""
     eligible = materialize(filter_min_ratings(marks, axis, min_shared).drop("group_size"))
-    spread = F.sqrt(F.var_pop("mark_a") * F.var_pop("mark_b"))
-    correlation = F.try_divide(F.covar_pop("mark_a", "mark_b"), spread).alias("correlation")
-    n_shared = F.count("*").alias("n_shared")
+    x, y = "mark_a", "mark_b"
+    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    correlation = F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
+    figures = [F.count("*").alias("n_shared"), F.when(both_vary, correlation).alias("correlation")]
     return (
-        aggregate_pairs(eligible, axis, [n_shared, correlation], min_shared=min_shared)
+        aggregate_pairs(eligible, axis, figures, min_shared=min_shared)
         .where(F.col("n_shared") >= min_shared)
         .withColumn("correlation", rounded(F.col("correlation")))
     )

@@ -29,6 +29,8 @@ class RequestConversions(StreamJob):
     same answer, so copies need no filter.
     """
 
+    inputs = ("page_requests", "rating_feed")
+
     def __init__(self, spark: SparkSession, path: str, window: timedelta = timedelta(minutes=30)):
         super().__init__(spark, path)
         self._window = window

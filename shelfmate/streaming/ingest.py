@@ -35,6 +35,17 @@ class StreamingIngest:
             for name, rows in (("ratings", ratings_of(parsed)), ("rejects", rejects_of(parsed)))
         ]
 
+    def run(self, lines: DataFrame, interval: str | None = None) -> None:
+        """Start loading and wait. If one table's query fails, the other is stopped too."""
+        queries = self.start(lines, interval)
+        try:
+            running = queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
+        finally:
+            for query in queries:
+                query.stop()
+
     def ratings(self) -> DataFrame:
         """The ratings loaded so far."""
         return self._spark.read.schema(RATING_SCHEMA).parquet(f"{self._path}/ratings")

@@ -30,12 +30,13 @@ class LiveItemCosine(StreamJob):
         self.cells = self._table("cells", CELL_SCHEMA, CELL)
         self.moments = self._table("similarity", _MOMENTS_SCHEMA, PAIR)
 
-    def start_from(self, ratings: DataFrame) -> None:
-        """Write the starting tables from the cleaned history, unless they are there already."""
+    def start_from(self, cells: DataFrame) -> LiveItemCosine:
+        """Write the starting tables from the history's cells, unless they are there already."""
         with scratch_scope(self._spark):
-            self.cells.replace(0, to_cells(ratings))
+            self.cells.replace(0, cells)
             if self.moments.version < 0:
                 self.moments.replace(0, aggregate_pairs(self.cells.read(0), ITEM, moment_sums()))
+        return self
 
     def result(self) -> DataFrame:
         return to_similarity(self.moments.read())

@@ -46,6 +46,8 @@ class StreamJob(ABC):
     that already has its version ignores it. So every row counts exactly once.
     """
 
+    # The site tables that the job takes as streams, in the order of ``start``'s arguments.
+    inputs: tuple[str, ...] = ("rating_feed",)
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, path: str):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,14 +27,13 @@ def in_slices(rows: DataFrame, moment: str, count: int) -> Iterator[DataFrame]:
     yield rows
 
 
-def replay(
-    spark: SparkSession, job: StreamJob, data_dir: str, tables: Sequence[str], slices: int = 2
-) -> DataFrame:
+def replay(spark: SparkSession, job: StreamJob, data_dir: str, slices: int = 2) -> DataFrame:
     """Feed whole tables to a new job and return its result.
 
     The rows land unchanged, slice by slice, in the folders that the job streams from. The job
     runs after each slice and resumes from its checkpoint for the next.
     """
+    tables = job.inputs
     stored = [read_table(spark, data_dir, table) for table in tables]
     folders = [scratch_path(spark, table) for table in tables]
     state_partitions = shuffle_width(spark, sum(rows.count() for rows in stored))

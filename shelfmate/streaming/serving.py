@@ -27,6 +27,8 @@ class RequestServer(StreamJob):
     worked out once.
     """
 
+    inputs = ("page_requests",)
+
     def __init__(
         self, spark: SparkSession, path: str, model: NeighborModel, n: int = 5, shortlist: int = 16
     ):

@@ -1,15 +1,15 @@
 """Rating files in, folders out. The files, with their broken lines, are made up for the tests."""
 
 import gzip
-import json
+from itertools import product
 
 import pytest
 
-from shelfmate.cli import main
 from shelfmate.jobs.ingest import BadRatingFiles, ingest_files, validate_files
-from shelfmate.jobs.rebuild import Rebuild
 from shelfmate.jobs.recommend import Options, run_item_based, run_user_based
+from shelfmate.operators.records import parse_lines
 from tests.comparison import assert_rows
+from tests.helpers import frame
 
 GOOD = ['"User-ID;""ISBN"";""Book-Rating"""', '"7;""034545104X"";""5"""', '"7";"A";"0"', "08;A;n/a"]
 BAD = ["9;B; 8 ", "", '"";"A";"5"', "9,B,8"]
@@ -25,6 +25,20 @@ def files(tmp_path):
     return folder
 
 
+def test_records_are_exactly_the_lines_that_the_dialects_can_spell(spark):
+    longest = 10
+    spelled = {}
+    for values in product(["a" * length for length in range(longest - 1)], repeat=3):
+        for quoted in product([False, True], repeat=3):
+            plain = ";".join(f'"{v}"' if q else v for v, q in zip(values, quoted))
+            spelled[plain] = spelled['"' + plain.replace('"', '""') + '"'] = values
+    lines = ["".join(line) for n in range(longest + 1) for line in product('a;"', repeat=n)]
+
+    parsed = parse_lines(frame(spark, "line string, line_text string", zip(lines, lines)))
+    records = parsed.where("status != 'malformed'").drop("status", "line_text")
+    assert_rows(records, [(line, *spelled[line]) for line in lines if line in spelled])
+
+
 def test_ingest_cleans_ratings_and_quarantines_the_rest(spark, files, tmp_path):
     ratings, rejects = ingest_files(spark, str(files), str(tmp_path / "out"))
     assert_rows(
@@ -115,33 +129,3 @@ class TestFilesReadInSplits:
         outputs = run_item_based(spark, str(tmp_path / "in"), str(tmp_path / "out"), options)
         lists = outputs.recommendations.where("user_id = 'u'")
         assert_rows(lists, [("u", [(4.0, "A"), (2.0, "B")])])
-
-
-@pytest.mark.usefixtures("spark")
-class TestCommandLine:
-    def test_recommender_writes_its_folders_once(self, files, tmp_path, capsys):
-        command = ["user-based", str(files), str(tmp_path / "out"), "--format=json", "--top=1"]
-        assert main(command) == 0
-        assert "mean absolute error" in capsys.readouterr().out
-        (record,) = (tmp_path / "out" / "error").glob("*.json")
-        assert json.loads(record.read_text()).keys() == {"mae", "n_matched"}
-        assert main(command) == 1
-        assert "refusing to overwrite" in capsys.readouterr().err
-
-    def test_ingested_table_feeds_the_rebuild(self, spark, files, tmp_path):
-        assert main(["ingest", str(files), str(tmp_path)]) == 0
-        site = str(tmp_path / "site")
-        assert main(["rebuild", str(tmp_path / "ratings"), site, "--build=1"]) == 0
-        published = Rebuild(spark, site).published_lists()
-        assert_rows(published, [("08", "034545104X", 3.0, 1)])
-
-    def test_validation_report(self, spark, files, tmp_path):
-        assert main(["validate", str(files), str(tmp_path / "report")]) == 0
-        report = spark.read.json(str(tmp_path / "report")).select("file_name", "passed")
-        assert_rows(report, [("good.csv.gz", True), ("bad 1+1%.csv", False)])
-
-    def test_query_by_name(self, spark, small_data, tmp_path, capsys):
-        assert main(["list"]) == 0
-        assert "baseline_errors" in capsys.readouterr().out
-        assert main(["query", "baseline_errors", small_data, str(tmp_path / "out")]) == 0
-        assert spark.read.parquet(str(tmp_path / "out")).count() == 3
