@@ -2,6 +2,7 @@
 
 from shelfmate.jobs.ingest import BadRatingFiles, ingest_files, validate_files
 from shelfmate.jobs.recommend import Options, run_item_based, run_user_based
+from shelfmate.models.fitting import fit_recommender
 from shelfmate.models.neighbors import NeighborModel
 from shelfmate.operators.axis import ITEM, USER
 from shelfmate.operators.cleaning import clean_ratings
@@ -16,6 +17,7 @@ __all__ = [
     "Options",
     "clean_ratings",
     "evaluate_lists",
+    "fit_recommender",
     "ingest_files",
     "run_item_based",
     "run_user_based",

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmate.functions.ratings import SPLIT_SEED, TRAIN_PERCENT
 from shelfmate.jobs.ingest import parse_files
-from shelfmate.models.neighbors import NeighborModel, PairMode
+from shelfmate.models.fitting import fit_recommender
+from shelfmate.models.neighbors import PairMode
 from shelfmate.operators.axis import ITEM, USER, Axis
 from shelfmate.operators.evaluation import ERROR_SCHEMA, evaluate_lists
 from shelfmate.operators.lists import lists_by_user
@@ -94,7 +95,7 @@ def _run(
     with scratch_scope(spark):
         parsed = parse_files(spark, ratings_path, options.strict, options.pairs == "first")
         train, test = split_ratings(ratings_of(parsed), options.train_percent, options.seed)
-        model = NeighborModel.fit(train, axis, options.pairs)
+        model = fit_recommender(train, axis, options.pairs)
         entries = model.recommend(options.n, options.exclude_seen)
 
         users = model.cells if axis == ITEM else None

@@ -1,4 +1,4 @@
-"""The neighbourhood model: item-based and user-based collaborative filtering."""
+"""Item-based and user-based collaborative filtering from a table of all neighbours."""
 
 from __future__ import annotations
 
@@ -7,10 +7,10 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 
+from shelfmate.models.recommender import Recommender
 from shelfmate.operators import scoring
 from shelfmate.operators.axis import ITEM, Axis
-from shelfmate.operators.evaluation import with_scores
-from shelfmate.operators.matrix import to_cells, to_links
+from shelfmate.operators.matrix import to_cells
 from shelfmate.operators.pairs import both_directions
 from shelfmate.operators.similarity import (
     cosine,
@@ -19,24 +19,19 @@ from shelfmate.operators.similarity import (
     first_pair_cosine,
     merge_parallel_pairs,
 )
-from shelfmate.operators.skew import keep_keys
 from shelfmate.sources.scratch import materialize
 
 PairMode = Literal["all", "first"]
 
 
 @dataclass(frozen=True)
-class NeighborModel:
-    """Stored ratings and the similarities that link them along one axis.
+class NeighborModel(Recommender):
+    """A recommender that stores every pair of neighbours.
 
     Attributes:
-        axis: ``ITEM`` if books are compared, ``USER`` if users are.
-        cells: the ratings, folded per user and book.
         pairs: the neighbours ``a < b`` with their ``similarity`` (at least 0) and ``support``.
     """
 
-    axis: Axis
-    cells: DataFrame
     pairs: DataFrame
 
     @classmethod
@@ -65,32 +60,10 @@ class NeighborModel:
         """Every pair of neighbours in both directions."""
         return both_directions(self.pairs)
 
-    def recommend(
-        self, n: int = scoring.LIST_LENGTH, exclude_seen: bool = False, per: str | None = None
-    ) -> DataFrame:
-        """Everyone's lists; see :func:`shelfmate.operators.scoring.top_scores`."""
-        return scoring.top_scores(self.cells, self.edges, self.axis, n, per, exclude_seen)
-
-    def recommend_for(
-        self, targets: DataFrame, n: int = scoring.LIST_LENGTH, exclude_seen: bool = False
-    ) -> DataFrame:
-        """The lists of only the users (item axis) or books (user axis) in ``targets``.
-
-        They equal the targets' lists in :meth:`recommend`.
-        """
-        profiles = materialize(keep_keys(self.cells, targets.select(self.axis.other)))
-        return self.recommend_from(profiles, n, exclude_seen)
-
     def recommend_from(
-        self, cells: DataFrame, n: int = scoring.LIST_LENGTH, exclude_seen: bool = False
+        self, cells: DataFrame, n: int, exclude_seen: bool = False, per: str | None = None
     ) -> DataFrame:
-        """Lists from other stored cells than the model's, such as those of new users."""
-        return scoring.top_scores(cells, self.edges, self.axis, n, exclude_seen=exclude_seen)
+        return scoring.top_scores(cells, self.edges, self.axis, n, per, exclude_seen)
 
     def predict(self, wanted: DataFrame) -> DataFrame:
-        """The ``score`` of those of the distinct ``wanted`` cells that have one."""
         return scoring.predict(wanted, self.cells, self.pairs, self.axis)
-
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Add a ``score`` to each row by its user and book, null where no neighbour reaches."""
-        return with_scores(rows, self.predict(to_links(rows)))

@@ -75,17 +75,19 @@ class RankedProduct:
 
         # A head only brings its entries into play. The hub's terms are added to all entries alike.
         visited = materialize(self._sum_paths(tiles, counts=F.col(_HEAD) == _WHOLE_LIST))
+        so_far = visited.select(self.row, self.column, F.struct(*self.terms).alias("_sums"))
         with_hub = lookup_small(
-            lookup_small(visited, anchors, self.row, "left"),
+            lookup_small(so_far, anchors, self.row, "left"),
             hub_lists.withColumn("_on_hub", F.lit(True)),
             [self.on, self.column],
             "left",
         )
-        totals = (
-            (F.zeroifnull(name) + F.zeroifnull(F.when(F.col("_on_hub"), term))).alias(name)
-            for name, term in self.terms.items()
-        )
-        return with_hub.select(self.row, self.column, *totals)
+
+        def total(name: str) -> Column:
+            from_hub = F.when(F.col("_on_hub"), self.terms[name])
+            return (F.zeroifnull(f"_sums.{name}") + F.zeroifnull(from_hub)).alias(name)
+
+        return with_hub.select(self.row, self.column, *map(total, self.terms))
 
     def _sum_paths(self, tiles: Tiles, counts: Column | None = None) -> DataFrame:
         totals = [

@@ -18,7 +18,7 @@ from shelfmate.operators.product import aggregate_paths
 from shelfmate.operators.ranking import top_per_group
 from shelfmate.operators.reshaping import rows_of, sorted_list
 from shelfmate.operators.skew import drop_keys, keep_keys, lookup_small
-from shelfmate.operators.tiling import cut_into_tiles, tiled_join
+from shelfmate.operators.tiling import Tiles, cut_into_tiles, tiled_join
 from shelfmate.sources.scratch import materialize
 
 PAIR = ["a", "b"]
@@ -49,10 +49,22 @@ def aggregate_pairs(
             these hubs needn't be expanded. They are looked up for the pairs found without them.
         is_decisive: marks entries of which two make their pair of interest on their own.
     """
-    tiles = cut_into_tiles(*(as_side(entries, axis, side) for side in PAIR), axis.other)
+    tiles = pair_tiles(entries, axis)
     if min_shared > 1 and tiles.one_hub_dominates:
         paths = _paths_around_hubs(entries, axis, min_shared - 1, is_decisive)
         return paths.groupBy(*PAIR, *by).agg(*aggregates)
+    return aggregate_pair_tiles(tiles, aggregates, by)
+
+
+def pair_tiles(entries: DataFrame, axis: Axis) -> Tiles:
+    """Measure the join of the entries with themselves."""
+    return cut_into_tiles(*(as_side(entries, axis, side) for side in PAIR), axis.other)
+
+
+def aggregate_pair_tiles(
+    tiles: Tiles, aggregates: Sequence[Column], by: Sequence[str] = ()
+) -> DataFrame:
+    """:func:`aggregate_pairs` for all pairs of a join that has been measured already."""
     return aggregate_paths(
         tiles,
         row="a",
@@ -62,6 +74,12 @@ def aggregate_pairs(
     )
 
 
+def largest_groups(entries: DataFrame, axis: Axis, n: int) -> DataFrame:
+    """The ``n`` partners that cause the most pairs: users for book pairs, and the reverse."""
+    sizes = entries.groupBy(axis.other).count()
+    return materialize(sizes.orderBy(F.desc("count")).limit(n).select(axis.other))
+
+
 def coratings(ratings: DataFrame, axis: Axis) -> DataFrame:
     """Per pair and distinct ``(rating_a, rating_b)``: how many ``times`` it was co-rated so."""
     times = count_of_pairs(F.col("times_a"), F.col("times_b")).alias("times")
@@ -132,8 +150,7 @@ def _paths_around_hubs(
     entries: DataFrame, axis: Axis, n_hubs: int, is_decisive: Column | None
 ) -> DataFrame:
     """One row per pair and shared partner, for the pairs that don't rest on the hubs alone."""
-    sizes = entries.groupBy(axis.other).count()
-    hubs = materialize(sizes.orderBy(F.desc("count")).limit(n_hubs).select(axis.other))
+    hubs = largest_groups(entries, axis, n_hubs)
     in_hubs, expanded = materialize(keep_keys(entries, hubs)), drop_keys(entries, hubs)
     if is_decisive is not None:
         expanded = expanded.union(in_hubs.where(is_decisive))

@@ -10,6 +10,8 @@ and a ``similarity`` of at least 0; ``pairs`` are the same once per pair, with `
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +42,7 @@ def candidates(cells: DataFrame, edges: DataFrame, axis: Axis) -> DataFrame:
 
 def score_all(cells: DataFrame, edges: DataFrame, axis: Axis) -> DataFrame:
     """The rounded ``score`` of every cell that a neighbour reaches."""
-    sums = _product(axis, axis.other).sums(_rated(cells, axis), _linked(edges, axis))
+    sums = score_sums(_rated(cells, axis), _linked(edges, axis), axis, axis.other)
     return sums.select(*CELL, _score())
 
 
@@ -60,7 +62,7 @@ def score_sample(cells: DataFrame, edges: DataFrame, axis: Axis) -> DataFrame:
         "src",
         row=axis.other,
         column=[axis.column, "share"],
-        aggregates=[F.sum(term).alias(name) for name, term in _terms().items()],
+        aggregates=[F.sum(term).alias(name) for name, term in score_terms().items()],
         where=lambda neighbor: neighbor["lot"] < F.col("share"),
     )
     return sums.where(F.col("seen") == 0).select(*CELL, _score(), "share")
@@ -82,12 +84,8 @@ def top_scores(
         exclude_seen: leave out the cells that have a rating already.
     """
     per = per or axis.other
-    if per not in CELL:
-        raise ValueError(f"per must be one of {CELL}, not {per!r}")
-    rated = _rated(cells, axis)
     linked = _with_seen_markers(edges, cells, axis) if exclude_seen else _linked(edges, axis)
-    left, right = (rated, linked) if per == axis.other else (linked, rated)
-    sums = _product(axis, per).sums(left, right, n)
+    sums = score_sums(_rated(cells, axis), linked, axis, per, n)
     if exclude_seen:
         sums = sums.where(F.col("seen") == 0)
     return top_n(sums.select(*CELL, _score()), per, n)
@@ -99,6 +97,42 @@ def top_n(scores: DataFrame, per: str, n: int = LIST_LENGTH) -> DataFrame:
     return top_per_group(scores, per, descending("score", listed), n)
 
 
+def score_terms() -> dict[str, Column]:
+    """What a path from a rated cell over an edge adds to the sums behind a score."""
+    similarity = F.col("similarity")
+    return {
+        "weighted": similarity * F.col("total"),
+        "weight": similarity * F.col("n"),
+        "seen": similarity.isNull().cast("int"),
+    }
+
+
+def score_sums(
+    rated: DataFrame,
+    linked: DataFrame,
+    axis: Axis,
+    per: str,
+    n: int | None = None,
+    terms: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Sum the paths that join ``rated`` and ``linked`` on ``src``, for lists of ``n`` ``per`` id.
+
+    A score with a single source is that cell's mean rating, or 0 if the similarity is 0. The two
+    solo orders cover these two cases.
+    """
+    similarity = F.col("similarity")
+    if per == axis.other:
+        left, right, listed = rated, linked, axis.column
+        orders = [descending(similarity > 0, listed), descending(similarity == 0, listed)]
+    elif per == axis.column:
+        left, right, listed = linked, rated, axis.other
+        mean = rounded(F.try_divide("total", "n"))
+        orders = [descending(mean, listed), descending(listed)]
+    else:
+        raise ValueError(f"per must be one of {CELL}, not {per!r}")
+    return RankedProduct("src", per, listed, terms or score_terms(), orders).sums(left, right, n)
+
+
 def seen_markers(cells: DataFrame, axis: Axis) -> DataFrame:
     """A loop from each rated id to itself, to be given no similarity.
 
@@ -156,30 +190,5 @@ def _with_seen_markers(edges: DataFrame, cells: DataFrame, axis: Axis) -> DataFr
     return _linked(edges, axis).unionByName(seen_markers(cells, axis), allowMissingColumns=True)
 
 
-def _terms() -> dict[str, Column]:
-    similarity = F.col("similarity")
-    return {
-        "weighted": similarity * F.col("total"),
-        "weight": similarity * F.col("n"),
-        "seen": similarity.isNull().cast("int"),
-    }
-
-
 def _score() -> Column:
     return rounded(ratio_or_zero(F.col("weighted"), F.col("weight"))).alias("score")
-
-
-def _product(axis: Axis, per: str) -> RankedProduct:
-    """Scoring as a product whose rows are the owners of the lists.
-
-    A score with a single source is that cell's mean rating, or 0 if the similarity is 0. The two
-    solo orders cover these two cases.
-    """
-    similarity = F.col("similarity")
-    if per == axis.other:
-        listed = axis.column
-        orders = [descending(similarity > 0, listed), descending(similarity == 0, listed)]
-    else:
-        listed = axis.other
-        orders = [descending(rounded(F.col("total") / F.col("n")), listed), descending(listed)]
-    return RankedProduct(on="src", row=per, column=listed, terms=_terms(), solo_orders=orders)

@@ -20,18 +20,25 @@ SIMILARITY_SCHEMA = "a string, b string, similarity double, support bigint"
 _CENTRING_ERROR = 1e-12
 
 
+def moment_terms() -> dict[str, Column]:
+    """Σxy, Σx² and Σy² over the co-ratings (x, y) that a pair of cells stands for.
+
+    Cells with m and n ratings stand for m·n co-ratings, whose sums follow from the cells' own.
+    """
+    return {
+        "dot": F.col("total_a") * F.col("total_b"),
+        "norm_a": F.col("squares_a") * F.col("n_b"),
+        "norm_b": F.col("squares_b") * F.col("n_a"),
+    }
+
+
 def moment_sums() -> list[Column]:
-    """Σxy, Σx², Σy² and the count over a pair's co-ratings (x, y), from pairs of cells.
+    """Aggregate pairs of cells into their :func:`moment_terms` and ``support``, the count.
 
-    Two cells with m and n ratings stand for m·n co-ratings, whose sums follow from the cells'
-    own. The four moments add up over users, which also lets a stream keep them current.
+    All four add up over partners, which also lets a stream keep them current.
     """
-    return [
-        F.sum(F.col("total_a") * F.col("total_b")).alias("dot"),
-        F.sum(F.col("squares_a") * F.col("n_b")).alias("norm_a"),
-        F.sum(F.col("squares_b") * F.col("n_a")).alias("norm_b"),
-        count_of_pairs(F.col("n_a"), F.col("n_b")).alias("support"),
-    ]
+    support = count_of_pairs(F.col("n_a"), F.col("n_b")).alias("support")
+    return [*(F.sum(term).alias(name) for name, term in moment_terms().items()), support]
 
 
 def cosine_of_moments() -> Column:

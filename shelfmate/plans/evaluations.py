@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmate.functions.ratings import is_mark
 from shelfmate.models import baselines, validation
-from shelfmate.models.hybrid import HybridModel, fit_blend
+from shelfmate.models.fitting import fit_recommender, recommender_from_cells
+from shelfmate.models.hybrid import fit_blend, predict_both
 from shelfmate.models.neighbors import NeighborModel
 from shelfmate.operators import evaluation
 from shelfmate.operators.axis import CELL, ITEM, USER, Axis, on_both_axes
@@ -24,7 +25,7 @@ _RELEVANT_RATING = 8
 def match_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each held-out rating that an item-based list hit, beside its predicted score."""
     train, test = load_split(spark, data_dir)
-    matches = evaluation.match_holdout(NeighborModel.fit(train, ITEM).recommend(), test)
+    matches = evaluation.match_holdout(fit_recommender(train, ITEM).recommend(), test)
     return matches.select("seq", *CELL, "score", "rank", "rating")
 
 
@@ -36,7 +37,7 @@ def mean_absolute_error(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_user_based(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of the user-based lists over the held-out ratings they hit, as saved."""
     train, test = load_split(spark, data_dir)
-    error = evaluation.evaluate_lists(NeighborModel.fit(train, USER).recommend(), test)
+    error = evaluation.evaluate_lists(fit_recommender(train, USER).recommend(), test)
     return write_table(error, f"{scratch_path(spark, 'output')}/error", evaluation.ERROR_SCHEMA)
 
 
@@ -46,7 +47,7 @@ def holdout_prediction_error(spark: SparkSession, data_dir: str) -> DataFrame:
     cells, test = materialize(to_cells(train)), materialize(test)
 
     def errors(axis: Axis) -> DataFrame:
-        return summarize_errors(NeighborModel.from_cells(cells, axis).transform(test))
+        return summarize_errors(recommender_from_cells(cells, axis).transform(test))
 
     return on_both_axes(errors, label="method")
 
@@ -69,7 +70,7 @@ def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and nDCG of item-based lists of unrated books at lengths 5, 10 and 50."""
     train, test = load_split(spark, data_dir)
     relevant = materialize(to_links(test.where(test.rating >= _RELEVANT_RATING)))
-    entries = NeighborModel.fit(train, ITEM).recommend_for(relevant, exclude_seen=True)
+    entries = fit_recommender(train, ITEM).recommend_for(relevant, exclude_seen=True)
     return evaluation.ranking_quality(entries, relevant, cutoffs=(5, 10, 50))
 
 
@@ -87,14 +88,14 @@ def tune_neighbor_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_by_profile_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage and error of item-based scores, from new users to heavy raters."""
     train, test = load_split(spark, data_dir)
-    model = NeighborModel.fit(train, ITEM)
+    model = fit_recommender(train, ITEM)
     scored = materialize(model.transform(materialize(test)))
     return evaluation.errors_by_profile_size(scored, model.cells)
 
 
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How widely the item-based lists spread, and how often they repeat what a user has read."""
-    model = NeighborModel.fit(load_ratings(spark, data_dir), ITEM)
+    model = fit_recommender(load_ratings(spark, data_dir), ITEM)
     return evaluation.catalog_coverage(model.recommend(), model.cells)
 
 
@@ -104,7 +105,7 @@ def compare_zero_handling(spark: SparkSession, data_dir: str) -> DataFrame:
     marks = materialize(test.where(is_mark()))
     variants = {"filled": train, "marks_only": train.where(is_mark())}
     errors = {
-        name: summarize_errors(NeighborModel.fit(rows, ITEM).transform(marks))
+        name: summarize_errors(fit_recommender(rows, ITEM).transform(marks))
         for name, rows in variants.items()
     }
     return stack(errors, "variant")
@@ -114,5 +115,5 @@ def learn_score_blend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of item-based and user-based score that predict held-out ratings best."""
     train, test = load_split(spark, data_dir)
     test = materialize(test)
-    scores = HybridModel(materialize(to_cells(train))).predict(to_links(test))
+    scores = predict_both(materialize(to_cells(train)), to_links(test))
     return fit_blend(with_scores(test, scores))

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from shelfmate.functions.numbers import rounded
 from shelfmate.jobs.rebuild import Rebuild
-from shelfmate.models.hybrid import HybridModel
+from shelfmate.models.fitting import fit_recommender
+from shelfmate.models.hybrid import hybrid_lists, predict_both
 from shelfmate.models.neighbors import NeighborModel
+from shelfmate.models.recommender import Recommender
 from shelfmate.models.sampled import sampled_lists
 from shelfmate.operators import lists, scoring
 from shelfmate.operators.axis import CELL, ITEM, USER, Axis
@@ -26,25 +28,25 @@ _SHORT_LIST = 10
 
 def item_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's rating of a book, passed on to each of the book's neighbours."""
-    model = _fit(spark, data_dir, ITEM)
+    model = _with_all_pairs(spark, data_dir, ITEM)
     return scoring.candidates(model.cells, model.edges, ITEM)
 
 
 def user_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's rating of a book, passed on to each of the user's neighbours."""
-    model = _fit(spark, data_dir, USER)
+    model = _with_all_pairs(spark, data_dir, USER)
     return scoring.candidates(model.cells, model.edges, USER)
 
 
 def item_based_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item-based score of every user and book that has one."""
-    model = _fit(spark, data_dir, ITEM)
+    model = _with_all_pairs(spark, data_dir, ITEM)
     return scoring.score_all(model.cells, model.edges, ITEM)
 
 
 def user_based_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user-based score of every user and book that has one."""
-    model = _fit(spark, data_dir, USER)
+    model = _with_all_pairs(spark, data_dir, USER)
     return scoring.score_all(model.cells, model.edges, USER)
 
 
@@ -84,7 +86,7 @@ def recommend_by_similar_readers(spark: SparkSession, data_dir: str) -> DataFram
 
 def recommend_nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lists of unrated books from only each book's 20 nearest well-supported neighbours."""
-    model = _fit(spark, data_dir, ITEM)
+    model = _with_all_pairs(spark, data_dir, ITEM)
     trusted = model.edges.where((F.col("support") >= 2) & (F.col("similarity") > 0))
     edges = materialize(nearest_neighbors(trusted, k=20))
     return scoring.top_scores(model.cells, edges, ITEM, exclude_seen=True)
@@ -92,7 +94,7 @@ def recommend_nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame
 
 def recommend_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's 50 best unrated books by the mean of item-based and user-based score."""
-    return HybridModel(load_cells(spark, data_dir)).recommend()
+    return hybrid_lists(load_cells(spark, data_dir))
 
 
 def recommend_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,13 +117,13 @@ def recommend_for_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_requested_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both methods' scores for each book page that a known visitor opened."""
     viewed = materialize(to_links(read_table(spark, data_dir, "page_requests").dropna(subset=CELL)))
-    scores = HybridModel(load_cells(spark, data_dir)).predict(viewed)
+    scores = predict_both(load_cells(spark, data_dir), viewed)
     return scores.withColumns({name: rounded(F.col(name)) for name in ("item_score", "user_score")})
 
 
 def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's ten best unrated books, with the book of theirs that contributes most to each."""
-    model = _fit(spark, data_dir, ITEM)
+    model = _with_all_pairs(spark, data_dir, ITEM)
     entries = materialize(model.recommend(_SHORT_LIST, exclude_seen=True))
     return scoring.explain(entries, model.cells, model.pairs, ITEM)
 
@@ -140,8 +142,12 @@ def recommend_unrated_books(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unrated books per user from a fraction of the candidates, at a bounded loss."""
-    return sampled_lists(_fit(spark, data_dir, ITEM), _SHORT_LIST)
+    return sampled_lists(_with_all_pairs(spark, data_dir, ITEM), _SHORT_LIST)
 
 
-def _fit(spark: SparkSession, data_dir: str, axis: Axis) -> NeighborModel:
+def _fit(spark: SparkSession, data_dir: str, axis: Axis) -> Recommender:
+    return fit_recommender(load_ratings(spark, data_dir), axis)
+
+
+def _with_all_pairs(spark: SparkSession, data_dir: str, axis: Axis) -> NeighborModel:
     return NeighborModel.fit(load_ratings(spark, data_dir), axis)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmate.functions.times import utc_date
-from shelfmate.models.neighbors import NeighborModel
+from shelfmate.models.recommender import Recommender
 from shelfmate.operators.axis import CELL
 from shelfmate.operators.feed import rate_events
 from shelfmate.streaming.job import StreamJob, without_copies
@@ -17,7 +17,7 @@ _DAY_SCHEMA = "day date, n_events bigint, n_scored bigint, total_error double, m
 class ErrorMonitor(StreamJob):
     """Scores each new rating with a frozen model and adds the miss to its UTC day, however late."""
 
-    def __init__(self, spark: SparkSession, path: str, model: NeighborModel):
+    def __init__(self, spark: SparkSession, path: str, model: Recommender):
         super().__init__(spark, path)
         self._model = model
         self.days = self._table("days", _DAY_SCHEMA, ["day"])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmate.models.neighbors import NeighborModel
+from shelfmate.models.recommender import Recommender
 from shelfmate.operators.axis import CELL
 from shelfmate.operators.feed import rate_events
 from shelfmate.operators.lists import USER_LISTS_SCHEMA, lists_by_user
@@ -21,7 +21,7 @@ class ListRefresher(StreamJob):
     A list is stored as one row, so replacing it drops its stale entries, even down to none.
     """
 
-    def __init__(self, spark: SparkSession, path: str, model: NeighborModel, n: int = 10):
+    def __init__(self, spark: SparkSession, path: str, model: Recommender, n: int = 10):
         super().__init__(spark, path)
         self._model = model
         self._n = n
