@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from itertools import product
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmate.concurrency import for_each
 from shelfmate.functions.ratings import HIGHEST_MARK, LOWEST_MARK, SPLIT_SEED, is_mark
 from shelfmate.models.biases import fit_biases
 from shelfmate.models.factorization import NumberedMatrix, factor_product, with_both_sides
@@ -114,23 +113,15 @@ def tune(
     marks: DataFrame,
     ranks: Sequence[int] = (4, 16),
     regularizations: Sequence[float] = (0.2, 0.5, 1.0),
-    parallelism: int = 3,
 ) -> tuple[FactorModel, DataFrame]:
     """Search the grid on a validation share of ``marks``, then refit the best on all of them.
 
-    ``parallelism`` fits run side by side. Returns the model and one row per setting with its
-    ``validation_rmse`` and ``is_best``.
+    Returns the model and one row per setting with its ``validation_rmse`` and ``is_best``.
     """
     train, validation = split_ratings(marks, seed=SPLIT_SEED + 1)
     trainer, validation = FactorTrainer(train), materialize(validation)
-    grid = list(product(ranks, map(float, regularizations)))
-
-    @inheritable_thread_target(marks.sparkSession)
-    def validate(setting: tuple[int, float]) -> float | None:
-        return trainer.fit(*setting).rmse(validation)
-
-    with ThreadPoolExecutor(parallelism) as pool:
-        errors = dict(zip(grid, pool.map(validate, grid)))
+    grid = product(ranks, map(float, regularizations))
+    errors = for_each(marks.sparkSession, grid, lambda point: trainer.fit(*point).rmse(validation))
     best = min(errors, key=lambda setting: errors[setting] or 0.0)
     trials = marks.sparkSession.createDataFrame(
         [(*setting, error, setting == best) for setting, error in errors.items()],

@@ -74,13 +74,13 @@ class ImpliedNeighborModel(Recommender):
         if exclude_seen:
             markers = seen_markers(cells, self.axis).withColumn("src", _direct("src"))
             linked = linked.unionByName(markers, allowMissingColumns=True)
-        sums = score_sums(self._rated(cells), linked, self.axis, per, n, _terms())
+        sums = score_sums(self._rated(cells), materialize(linked), self.axis, per, n, _terms())
         scores = _scores(sums.where(F.col("seen") == 0))
         return top_n(scores.withColumn("score", rounded(F.col("score"))), per, n)
 
     def predict(self, wanted: DataFrame) -> DataFrame:
         """A cell's paths are found from its owner's profile, but the hub's from their other end."""
-        rated, linked = materialize(self._rated(self.cells)), self._linked()
+        rated, linked = self._rated(self.cells), materialize(self._linked())
         wanted, owner = wanted.select(CELL), self.hub.select(self.axis.other)
         from_profiles = tiled_join(drop_keys(wanted, owner), rated, self.axis.other)
         into_hub = lookup(linked, keep_keys(wanted, owner), self.axis.column)
@@ -100,7 +100,7 @@ class ImpliedNeighborModel(Recommender):
             .agg(F.sum(size * F.col("n")), F.sum(size * F.col("total")), F.count("*"))
         )
         direct = cells.select(owner, _direct(column), "n", "total", F.lit(1))
-        return direct.union(relayed).toDF(owner, "src", "n", "total", "sources")
+        return materialize(direct.union(relayed).toDF(owner, "src", "n", "total", "sources"))
 
     def _linked(self) -> DataFrame:
         """The corrections, the relays' links, and loops that cancel a relay's way back."""

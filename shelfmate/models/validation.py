@@ -1,4 +1,4 @@
-"""Cross-validation and threshold search for the item-based model."""
+"""Cross-validation and threshold search for the neighbourhood models."""
 
 from __future__ import annotations
 
@@ -8,34 +8,31 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmate.concurrency import for_each
 from shelfmate.functions.numbers import rounded
 from shelfmate.functions.ratings import split_bucket
+from shelfmate.models.fitting import recommender_from_cells
 from shelfmate.models.neighbors import NeighborModel
-from shelfmate.operators.axis import CELL, ITEM
-from shelfmate.operators.evaluation import list_error, match_holdout, prediction_errors, with_scores
+from shelfmate.operators.axis import CELL, ITEM, Axis
+from shelfmate.operators.evaluation import evaluate_lists, prediction_errors, with_scores
 from shelfmate.operators.matrix import to_cells, to_links
-from shelfmate.operators.reshaping import report
+from shelfmate.operators.reshaping import report, stack
 from shelfmate.operators.scoring import LIST_LENGTH, sources_of, weighted_mean
 from shelfmate.sources.scratch import materialize
 
 
-def cross_validate(ratings: DataFrame, folds: int = 5, n: int = LIST_LENGTH) -> DataFrame:
-    """The hold-out error of item-based lists with each fold in turn as the test set.
+def cross_validate(
+    ratings: DataFrame, axis: Axis = ITEM, folds: int = 5, n: int = LIST_LENGTH
+) -> DataFrame:
+    """The hold-out error of the lists with each fold in turn as the test set."""
+    own_fold = F.floor(split_bucket() * folds / 100)
+    cells = materialize(to_cells(ratings).withColumn("fold", own_fold))
 
-    Putting the fold's number before both ids makes the training sets islands of one matrix, so a
-    single model serves all folds in one run.
-    """
-    own_fold = F.floor(split_bucket() * folds / 100).cast("int")
-    on_island = {name: F.concat_ws(":", "fold", name) for name in CELL}
-    other_folds = F.explode(F.array_remove(F.lit(list(range(folds))), own_fold))
-    train = to_cells(ratings).withColumn("fold", other_folds).withColumns(on_island).drop("fold")
-    test = materialize(ratings.withColumn("fold", own_fold).withColumns(on_island))
-    entries = NeighborModel.from_cells(materialize(train), ITEM).recommend_for(test, n)
-    lines = [
-        [F.lit(fold).alias("fold"), *list_error(only=F.col("fold") == fold)]
-        for fold in range(folds)
-    ]
-    return report(match_holdout(entries, test), lines)
+    def error(fold: int) -> DataFrame:
+        model = recommender_from_cells(cells.where(cells.fold != fold).drop("fold"), axis)
+        return materialize(evaluate_lists(model.recommend(n), ratings.where(own_fold == fold)))
+
+    return stack(for_each(ratings.sparkSession, range(folds), error), "fold")
 
 
 def threshold_grid(

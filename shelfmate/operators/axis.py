@@ -21,11 +21,12 @@ class Axis:
 
 ITEM = Axis("item", column="item_id", other="user_id")
 USER = Axis("user", column="user_id", other="item_id")
+AXES = {axis.name: axis for axis in (ITEM, USER)}
 
 # The columns that address one cell of the matrix.
 CELL = ["user_id", "item_id"]
 
 
-def on_both_axes(build: Callable[[Axis], DataFrame], label: str = "axis") -> DataFrame:
-    """Stack the results of ``build`` for books and for users, told apart by a first column."""
-    return stack({axis.name: build(axis) for axis in (ITEM, USER)}, label)
+def on_both_axes(build: Callable[[Axis], DataFrame]) -> DataFrame:
+    """Stack the results of ``build`` for books and for users, told apart by a column ``axis``."""
+    return stack({name: build(axis) for name, axis in AXES.items()}, "axis")

@@ -32,20 +32,15 @@ def match_holdout(entries: DataFrame, test: DataFrame) -> DataFrame:
     return lookup(test, hits, key).drop("item_key")
 
 
-def list_error(only: Column | None = None) -> list[Column]:
-    """Aggregate matches, or ``only`` some of them, into ``mae`` and ``n_matched``.
+def evaluate_lists(entries: DataFrame, test: DataFrame) -> DataFrame:
+    """One row: the mean absolute error over the ``n_matched`` test rows that the lists hit.
 
     Without matches the error is 0, so it should never be read without the count.
     """
     miss = F.abs(F.col("score") - F.col("rating"))
-    if only is not None:
-        miss = F.when(only, miss)
-    return [F.coalesce(F.avg(miss), F.lit(0.0)).alias("mae"), F.count(miss).alias("n_matched")]
-
-
-def evaluate_lists(entries: DataFrame, test: DataFrame) -> DataFrame:
-    """One row: the mean absolute error over the test rows that the lists hit."""
-    return match_holdout(entries, test.select(*CELL, "rating")).agg(*list_error())
+    return match_holdout(entries, test.select(*CELL, "rating")).agg(
+        F.coalesce(F.avg(miss), F.lit(0.0)).alias("mae"), F.count("*").alias("n_matched")
+    )
 
 
 def with_scores(rows: DataFrame, scores: DataFrame) -> DataFrame:

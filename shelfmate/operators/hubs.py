@@ -62,16 +62,15 @@ class RankedProduct:
         return self._sum_paths(tiles)
 
     def _sums_around_hubs(self, left: DataFrame, right: DataFrame, anchors: DataFrame) -> DataFrame:
+        """An anchor meets only a head of its hub's list; every other link meets a whole list."""
         hub_lists = materialize(keep_keys(right, anchors.select(self.on)))
-        links = lookup_small(
-            left, anchors.select(self.row, self.on, _HEAD), [self.row, self.on], "left"
-        )
+        link_key = [self.row, self.on]
+        links = lookup_small(left, anchors.select(*link_key, _HEAD), link_key, "left")
+        links = materialize(links.fillna({_HEAD: _WHOLE_LIST}))
         lists = right.withColumn(_HEAD, F.lit(_WHOLE_LIST).cast("long"))
         for order in self.solo_orders:
-            lists = lists.unionByName(self._heads(anchors, hub_lists, order))
-        tiles = cut_into_tiles(
-            materialize(links.fillna({_HEAD: _WHOLE_LIST})), lists, [self.on, _HEAD]
-        )
+            lists = lists.unionByName(materialize(self._heads(anchors, hub_lists, order)))
+        tiles = cut_into_tiles(links, lists, [self.on, _HEAD])
 
         # A head only brings its entries into play. The hub's terms are added to all entries alike.
         visited = materialize(self._sum_paths(tiles, counts=F.col(_HEAD) == _WHOLE_LIST))

@@ -12,7 +12,7 @@ from shelfmate.operators.skew import split_groups
 from shelfmate.sources.scratch import materialize
 
 
-def stack(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
+def stack(tables: Mapping[str | int, DataFrame], label: str) -> DataFrame:
     """All rows of several tables, with a first column ``label`` that names each row's table."""
     labelled = (table.select(F.lit(name).alias(label), "*") for name, table in tables.items())
     return reduce(DataFrame.unionByName, labelled)

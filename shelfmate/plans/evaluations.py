@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfmate.concurrency import for_each
 from shelfmate.functions.ratings import is_mark
 from shelfmate.models import baselines, validation
 from shelfmate.models.fitting import fit_recommender, recommender_from_cells
 from shelfmate.models.hybrid import fit_blend, predict_both
 from shelfmate.models.neighbors import NeighborModel
 from shelfmate.operators import evaluation
-from shelfmate.operators.axis import CELL, ITEM, USER, Axis, on_both_axes
+from shelfmate.operators.axis import AXES, CELL, ITEM, USER
 from shelfmate.operators.evaluation import summarize_errors, with_scores
 from shelfmate.operators.matrix import to_cells, to_links
 from shelfmate.operators.reshaping import stack
@@ -31,7 +32,8 @@ def match_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mean_absolute_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of the item-based lists over the held-out ratings they hit."""
-    return match_holdout(spark, data_dir).agg(*evaluation.list_error())
+    train, test = load_split(spark, data_dir)
+    return evaluation.evaluate_lists(fit_recommender(train, ITEM).recommend(), test)
 
 
 def evaluate_user_based(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,10 +48,10 @@ def holdout_prediction_error(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = load_split(spark, data_dir)
     cells, test = materialize(to_cells(train)), materialize(test)
 
-    def errors(axis: Axis) -> DataFrame:
-        return summarize_errors(recommender_from_cells(cells, axis).transform(test))
+    def errors(method: str) -> DataFrame:
+        return summarize_errors(recommender_from_cells(cells, AXES[method]).transform(test))
 
-    return on_both_axes(errors, label="method")
+    return stack(for_each(spark, AXES, errors), "method")
 
 
 def baseline_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,11 +106,11 @@ def compare_zero_handling(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = load_split(spark, data_dir)
     marks = materialize(test.where(is_mark()))
     variants = {"filled": train, "marks_only": train.where(is_mark())}
-    errors = {
-        name: summarize_errors(fit_recommender(rows, ITEM).transform(marks))
-        for name, rows in variants.items()
-    }
-    return stack(errors, "variant")
+
+    def errors(variant: str) -> DataFrame:
+        return summarize_errors(fit_recommender(variants[variant], ITEM).transform(marks))
+
+    return stack(for_each(spark, variants, errors), "variant")
 
 
 def learn_score_blend(spark: SparkSession, data_dir: str) -> DataFrame:
