@@ -111,6 +111,7 @@ def _add_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--pairs", choices=("all", "first"), help="co-ratings that count")
     command.add_argument("--top", dest="n", type=int, help="entries per list")
     command.add_argument("--exclude-seen", action="store_true", help="leave out rated books")
+    command.add_argument("--min-ratings", type=int, help="ratings that a list's owner must have")
     command.add_argument("--no-error", dest="evaluate", action="store_false", help="lists only")
     command.add_argument("--strict", action="store_true", help="fail on any bad line")
     command.add_argument("--train-percent", type=int, help="share of the ratings to train on")

@@ -22,6 +22,7 @@ from shelfmate.models.neighbors import PairMode
 from shelfmate.operators.axis import ITEM, USER, Axis
 from shelfmate.operators.evaluation import ERROR_SCHEMA, evaluate_lists
 from shelfmate.operators.lists import lists_by_user
+from shelfmate.operators.matrix import filter_min_ratings
 from shelfmate.operators.records import REJECT_SCHEMA, ratings_of, rejects_of
 from shelfmate.operators.reshaping import unnest
 from shelfmate.operators.scoring import LIST_LENGTH
@@ -39,6 +40,7 @@ class Options:
         pairs: ``all`` co-ratings, or only each group's ``first`` one in input order.
         n: entries per list.
         exclude_seen: leave out what a user has rated in training.
+        min_ratings: training ratings that a user (item-based) or book (user-based) must have.
         evaluate: also write the hold-out error.
         strict: fail on a bad line instead of setting it aside.
         train_percent: share of the ratings to train on.
@@ -50,6 +52,7 @@ class Options:
     pairs: PairMode = "all"
     n: int = LIST_LENGTH
     exclude_seen: bool = False
+    min_ratings: int = 1
     evaluate: bool = True
     strict: bool = False
     train_percent: int = TRAIN_PERCENT
@@ -57,6 +60,12 @@ class Options:
     page_size: int | None = None
     file_format: str = "parquet"
 
+    def __post_init__(self) -> None:
+        if self.n < 1 or (self.page_size is not None and self.page_size < 1):
+            raise ValueError("a list, and a page of it, must hold at least one entry")
+        if not 0 < self.train_percent <= 100:
+            raise ValueError("train_percent must be from 1 to 100")
+
 
 class Outputs(NamedTuple):
     """The tables that a run wrote, named like their folders."""
@@ -95,6 +104,8 @@ def _run(
     with scratch_scope(spark):
         parsed = parse_files(spark, ratings_path, options.strict, options.pairs == "first")
         train, test = split_ratings(ratings_of(parsed), options.train_percent, options.seed)
+        if options.min_ratings > 1:
+            train = filter_min_ratings(train, USER if axis == ITEM else ITEM, options.min_ratings)
         model = fit_recommender(train, axis, options.pairs)
         entries = model.recommend(options.n, options.exclude_seen)
 

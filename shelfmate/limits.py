@@ -9,8 +9,10 @@ from pyspark.sql import SparkSession
 
 SETTING_PREFIX = "spark.shelfmate."
 
-# A stage gets at most this many tasks per core (or per configured shuffle partition).
+# A shuffle's bookkeeping grows with the square of its width. So a stage gets at most this many
+# tasks per core and in all, unless the session asks for more partitions; beyond that tasks spill.
 _MAX_WAVES = 32
+_MAX_TASKS = 32_768
 # A task is worth starting for this fraction of ``task_rows``.
 _SMALLEST_TASK = 0.04
 
@@ -53,7 +55,7 @@ def task_count(spark: SparkSession, rows: float) -> int:
     full_tasks = rows / Limits.of(spark).task_rows
     if full_tasks < cores * _SMALLEST_TASK:
         return max(1, math.ceil(full_tasks / _SMALLEST_TASK))
-    most = _MAX_WAVES * max(cores, _shuffle_partitions(spark))
+    most = max(min(_MAX_WAVES * cores, _MAX_TASKS), _shuffle_partitions(spark))
     return min(most, cores * math.ceil(full_tasks / cores))
 
 

@@ -56,13 +56,14 @@ class RequestConversions(StreamJob):
         events = batch.where(~is_request)
         self.events.commit(version, _first_per_moment(events))
 
-        waiting = self.matches.read(version - 1, matching=events.select(_PLACE))
+        waiting = self.matches.read(version - 1, matching=events.select(_PLACE), span="slot")
         requests = materialize(
             batch.where(is_request).select(_REQUEST).union(waiting.select(_REQUEST)).distinct()
         )
+        nearby = self.events.read(version, matching=requests.select(_PLACE), span="slot")
         # Devices report whole seconds, so a slot has at most one option per second it covers.
         options = (
-            _first_per_moment(self.events.read(version, matching=requests.select(_PLACE)))
+            _first_per_moment(nearby)
             .groupBy(_PLACE)
             .agg(F.collect_list(F.struct("rated_at", "event_id")).alias("options"))
         )

@@ -89,6 +89,18 @@ def test_user_without_a_scored_book_gets_an_empty_list(spark, files, tmp_path):
     )
 
 
+def test_users_with_too_few_ratings_can_be_left_out(spark, files, tmp_path):
+    options = Options(min_ratings=2, pairs="first", **TRAIN_ON_ALL)
+    outputs = run_item_based(spark, str(files), str(tmp_path / "out"), options)
+    assert_rows(outputs.recommendations, [("7", [(5.0, "A"), (1.0, "034545104X")])])
+
+
+@pytest.mark.parametrize("setting", [{"n": 0}, {"page_size": 0}, {"train_percent": 101}])
+def test_senseless_options_are_refused(setting):
+    with pytest.raises(ValueError):
+        Options(**setting)
+
+
 def test_long_list_can_be_written_in_pages(spark, tmp_path):
     lines = ["fan;0;5", *(f"critic;{book};7" for book in range(40))]
     (tmp_path / "ratings.csv").write_text("\n".join(lines))

@@ -35,6 +35,7 @@ def test_query_equals_its_sql(spark, odd_data, name):
         "merge_book_editions",
         "fit_rating_biases",
         "stream_rating_sessions",
+        "stream_request_conversions",
     ],
 )
 def test_result_is_the_same_when_keys_are_split(spark, odd_data, name):
