@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from shelfmate.jobs.ingest import BadRatingFiles, ingest_files, validate_files
 from shelfmate.jobs.merge import CurrentRatings
+from shelfmate.jobs.publish import ListPublisher
 from shelfmate.jobs.purge import PurgeableStore
 from shelfmate.jobs.rebuild import Rebuild
 from shelfmate.jobs.recommend import Options, run_item_based, run_user_based
@@ -88,6 +89,7 @@ def _parser() -> argparse.ArgumentParser:
     command = add("rebuild", _rebuild, "publish lists of unrated books", "a cleaned rating table")
     command.add_argument("--build", type=int, required=True, help="rising number, such as 20250303")
     add("merge", _merge, "merge rating_feed into the stored current ratings", _TABLES)
+    add("publish", _publish, "merge rating_feed and update the lists by their changes", _TABLES)
     add("purge", _purge, "erase the users who aren't in readers from the stored model", _TABLES)
 
     watch = add("watch", _watch, "load rating files as they land", "the folder where they land")
@@ -116,6 +118,7 @@ def _add_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--strict", action="store_true", help="fail on any bad line")
     command.add_argument("--train-percent", type=int, help="share of the ratings to train on")
     command.add_argument("--seed", type=int, help="seed of the split")
+    command.add_argument("--split", choices=("hash", "random"), help="by user and book, or by row")
     command.add_argument("--page-size", type=int, help="cut longer lists into several records")
     command.add_argument("--format", dest="file_format", choices=FORMATS, help="output format")
     command.set_defaults(**{field.name: field.default for field in fields(Options)})
@@ -155,14 +158,22 @@ def _merge(args: argparse.Namespace) -> None:
     table.merge(read_table(spark, args.input, "rating_feed"))
 
 
+def _publish(args: argparse.Namespace) -> None:
+    spark = _session(args)
+    publisher = ListPublisher(spark, args.output)
+    publisher.start_from(load_ratings(spark, args.input))
+    changes = publisher.update(read_table(spark, args.input, "rating_feed"))
+    print(f"{changes.count()} list entries changed")
+
+
 def _purge(args: argparse.Namespace) -> None:
     spark = _session(args)
     store = PurgeableStore(spark, args.output)
     store.start_from(load_ratings(spark, args.input))
     changes = store.purge(read_table(spark, args.input, "readers"))
     print(f"{changes.count()} book pairs changed")
-    for folder in store.ratings.superseded(keep_previous=False):
-        print(f"still holds erased ratings and can be dropped: {folder}")
+    for folder in store.obsolete_folders():
+        print(f"still holds erased data and can be dropped: {folder}")
 
 
 def _watch(args: argparse.Namespace) -> None:

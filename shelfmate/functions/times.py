@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 _DAY = timedelta(days=1)
 _MICROSECOND = timedelta(microseconds=1)
+# 1 January 1970 was a Thursday.
+_DAYS_AFTER_MONDAY = 3
 
 
 def time_slot(moment: Column, length: timedelta) -> Column:
@@ -26,6 +28,16 @@ def utc_midnight(moment: Column) -> Column:
     return F.timestamp_seconds(time_slot(moment, _DAY) * int(_DAY.total_seconds()))
 
 
+def utc_week(moment: Column) -> Column:
+    """Number of the week, from Monday to Sunday in UTC, that holds ``moment``."""
+    return F.floor((time_slot(moment, _DAY) + _DAYS_AFTER_MONDAY) / 7)
+
+
+def week_start(week: Column) -> Column:
+    """The Monday of a week numbered by :func:`utc_week`."""
+    return F.date_from_unix_date((7 * week - _DAYS_AFTER_MONDAY).cast("int"))
+
+
 def at_most_after(moment: Column, start: Column, delay: timedelta) -> Column:
     """True unless ``moment`` is more than ``delay`` after ``start``."""
     return F.unix_micros(moment) - F.unix_micros(start) <= delay // _MICROSECOND

@@ -10,7 +10,8 @@ from shelfmate.operators.matrix import to_cells
 from shelfmate.operators.pairs import PAIR
 from shelfmate.operators.similarity import SIMILARITY_SCHEMA, cosine
 from shelfmate.operators.skew import drop_keys, keep_keys
-from shelfmate.sources.scratch import materialize
+from shelfmate.sources.scratch import materialize, scratch_path, scratch_scope
+from shelfmate.sources.sinks import write_table
 from shelfmate.sources.versioned import VersionedTable
 
 _RATING_SCHEMA = "seq bigint, user_id string, item_id string, rating double"
@@ -21,10 +22,11 @@ class PurgeableStore:
 
     Both tables carry the same version when they agree. A purge first writes the ratings anew and
     then brings the similarities level, so one that stopped half-way is finished by the next.
-    Erasure is complete once the folders that ``VersionedTable.superseded`` lists are dropped.
+    Erasure is complete once the folders that :meth:`obsolete_folders` lists are dropped.
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self.ratings = VersionedTable(spark, f"{path}/ratings", _RATING_SCHEMA)
         self.similarity = VersionedTable(spark, f"{path}/similarity", SIMILARITY_SCHEMA, PAIR)
 
@@ -32,24 +34,34 @@ class PurgeableStore:
         """Write both tables for all users, unless they are there already."""
         self.ratings.replace(0, ratings)
         if self.similarity.version < 0:
-            cells = materialize(to_cells(self.ratings.read(as_of=0)))
-            self.similarity.replace(0, cosine(cells, ITEM))
+            with scratch_scope(self._spark):
+                cells = materialize(to_cells(self.ratings.read(as_of=0)))
+                self.similarity.replace(0, cosine(cells, ITEM))
 
     def purge(self, open_accounts: DataFrame) -> DataFrame:
         """Remove everyone but ``open_accounts`` and return the changes to the similarities."""
         accounts, stored = open_accounts.select("user_id"), self.ratings.read()
         if not drop_keys(stored, accounts).isEmpty():
             self.ratings.replace(self.ratings.version + 1, keep_keys(stored, accounts))
-        changes = materialize(self._pending_changes())
-        is_update = F.col("change") == "update"
-        updates = changes.where(is_update).select(*PAIR, "new_similarity", "new_support")
-        self.similarity.commit(
-            self.ratings.version,
-            updates.toDF(*PAIR, "similarity", "support"),
-            deleted=changes.where(~is_update),
-        )
+        path = scratch_path(self._spark, "changes")
+        with scratch_scope(self._spark):
+            changes = write_table(self._pending_changes(), path)
+        updated = changes.where(F.col("change") == "update")
+        untouched = self.similarity.read().join(changes, PAIR, "left_anti")
+        whole = untouched.union(updated.select(*PAIR, "new_similarity", "new_support"))
+        self.similarity.replace(self.ratings.version, whole)
         return changes
 
+    def obsolete_folders(self) -> list[str]:
+        """All folders that still hold erased ratings or similarities, for the owner to drop.
+
+        While a purge is unfinished there are none, since finishing it needs the old tables.
+        """
+        if self.similarity.version != self.ratings.version:
+            return []
+        tables = (self.ratings, self.similarity)
+        return [folder for table in tables for folder in table.superseded(keep_previous=False)]
+
     def _pending_changes(self) -> DataFrame:
         """Old and new values of each pair that a removed user rated.
 

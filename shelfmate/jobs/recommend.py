@@ -5,6 +5,7 @@ Both train on 80% of the ratings and write, under the output path:
 * ``recommendations``: one record per user with a list of ``(score, item_id)``, best first
 * ``rejects``: the lines that could not be used
 * ``error``: one record with the mean absolute error on the other 20%, if asked for
+* ``entries``: user-based only, one row per entry with its ``rank`` among the book's users
 """
 
 from __future__ import annotations
@@ -14,19 +15,20 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfmate.functions.ratings import SPLIT_SEED, TRAIN_PERCENT
 from shelfmate.jobs.ingest import parse_files
 from shelfmate.models.fitting import fit_recommender
 from shelfmate.models.neighbors import PairMode
-from shelfmate.operators.axis import ITEM, USER, Axis
+from shelfmate.operators.axis import CELL, ITEM, USER, Axis
 from shelfmate.operators.evaluation import ERROR_SCHEMA, evaluate_lists
 from shelfmate.operators.lists import lists_by_user
 from shelfmate.operators.matrix import filter_min_ratings
 from shelfmate.operators.records import REJECT_SCHEMA, ratings_of, rejects_of
 from shelfmate.operators.reshaping import unnest
-from shelfmate.operators.scoring import LIST_LENGTH
-from shelfmate.operators.splitting import split_ratings
+from shelfmate.operators.scoring import ENTRY_SCHEMA, LIST_LENGTH
+from shelfmate.operators.splitting import SplitMethod, split_ratings
 from shelfmate.sources.filesystem import require_absent
 from shelfmate.sources.scratch import scratch_scope
 from shelfmate.sources.sinks import write_table
@@ -45,7 +47,8 @@ class Options:
         strict: fail on a bad line instead of setting it aside.
         train_percent: share of the ratings to train on.
         seed: seed of the split.
-        page_size: if set, a longer list is written as several records, told apart by ``page``.
+        split: by a ``hash`` of user and book, or by a ``random`` draw for each row.
+        page_size: if set, a longer list is written as several records, numbered by ``page``.
         file_format: format of the outputs.
     """
 
@@ -57,6 +60,7 @@ class Options:
     strict: bool = False
     train_percent: int = TRAIN_PERCENT
     seed: int = SPLIT_SEED
+    split: SplitMethod = "hash"
     page_size: int | None = None
     file_format: str = "parquet"
 
@@ -68,11 +72,15 @@ class Options:
 
 
 class Outputs(NamedTuple):
-    """The tables that a run wrote, named like their folders."""
+    """The tables that a run wrote, named like their folders.
+
+    An item-based run's ``entries`` are read from its lists, which are short and in rank order.
+    """
 
     recommendations: DataFrame
     rejects: DataFrame
     error: DataFrame | None
+    entries: DataFrame
 
 
 def run_item_based(
@@ -98,22 +106,33 @@ def run_user_based(
 def _run(
     spark: SparkSession, ratings_path: str, output_path: str, axis: Axis, options: Options
 ) -> Outputs:
-    lists_path, rejects_path, error_path = (f"{output_path}/{name}" for name in Outputs._fields)
-    require_absent(spark, lists_path, rejects_path, error_path)
+    paths = Outputs(*(f"{output_path}/{name}" for name in Outputs._fields))
+    require_absent(spark, *paths)
     write = partial(write_table, file_format=options.file_format)
     with scratch_scope(spark):
         parsed = parse_files(spark, ratings_path, options.strict, options.pairs == "first")
-        train, test = split_ratings(ratings_of(parsed), options.train_percent, options.seed)
+        ratings = ratings_of(parsed)
+        train, test = split_ratings(ratings, options.train_percent, options.seed, options.split)
         if options.min_ratings > 1:
             train = filter_min_ratings(train, USER if axis == ITEM else ITEM, options.min_ratings)
         model = fit_recommender(train, axis, options.pairs)
         entries = model.recommend(options.n, options.exclude_seen)
 
-        users = model.cells if axis == ITEM else None
-        lists = write(lists_by_user(entries, users, options.page_size), lists_path)
-        rejects = write(rejects_of(parsed), rejects_path, REJECT_SCHEMA)
+        if axis == ITEM:
+            nested = lists_by_user(entries, model.cells, options.page_size)
+            lists = write(nested, paths.recommendations)
+            entries = _entries_of(lists, options.page_size)
+        else:
+            entries = write(entries, paths.entries, ENTRY_SCHEMA)
+            lists = write(lists_by_user(entries, None, options.page_size), paths.recommendations)
+        rejects = write(rejects_of(parsed), paths.rejects, REJECT_SCHEMA)
         error = None
         if options.evaluate:
-            measured = evaluate_lists(unnest(lists, "recommendations"), test)
-            error = write(measured, error_path, ERROR_SCHEMA)
-        return Outputs(lists, rejects, error)
+            error = write(evaluate_lists(entries, test), paths.error, ERROR_SCHEMA)
+        return Outputs(lists, rejects, error, entries)
+
+
+def _entries_of(lists: DataFrame, page_size: int | None) -> DataFrame:
+    earlier = 0 if page_size is None else page_size * F.col("page")
+    rank = (F.col("rank") + earlier).alias("rank")
+    return unnest(lists, "recommendations").select(*CELL, "score", rank)

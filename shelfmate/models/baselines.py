@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from shelfmate.functions.numbers import rounded
 from shelfmate.operators.axis import CELL, ITEM, USER
 from shelfmate.operators.evaluation import summarize_errors
-from shelfmate.operators.pairs import aggregate_pairs
+from shelfmate.operators.pairs import PAIR, aggregate_wanted_pairs
 from shelfmate.operators.reshaping import stack
-from shelfmate.operators.scoring import sources_of
+from shelfmate.operators.scoring import paths_to
 from shelfmate.operators.skew import lookup
 from shelfmate.sources.scratch import materialize
 
@@ -42,9 +42,11 @@ def slope_one(cells: DataFrame, wanted: DataFrame) -> DataFrame:
     by those who rated both, and weighs as much as that average has co-ratings.
     """
     n_a, n_b = F.col("n_a").cast("double"), F.col("n_b")
-    gaps = aggregate_pairs(
+    paths = materialize(paths_to(wanted, cells, ITEM))
+    gaps = aggregate_wanted_pairs(
         cells,
         ITEM,
+        paths,
         [
             F.sum(F.col("total_a") * n_b - F.col("total_b") * n_a).alias("a_over_b"),
             F.sum(n_a * n_b).alias("support"),
@@ -53,5 +55,4 @@ def slope_one(cells: DataFrame, wanted: DataFrame) -> DataFrame:
     lead = F.col("a_over_b") * F.when(F.col("item_id") == F.col("a"), 1).otherwise(-1)
     shifted = F.sum(F.col("support") * F.col("total") + lead * F.col("n"))
     score = rounded(shifted / F.sum(F.col("support") * F.col("n")))
-    sources = sources_of(wanted, cells, materialize(gaps), ITEM)
-    return sources.groupBy(CELL).agg(score.alias("score"))
+    return lookup(paths, gaps, PAIR).groupBy(CELL).agg(score.alias("score"))

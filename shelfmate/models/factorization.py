@@ -1,65 +1,113 @@
-"""MLlib's alternating least squares for a matrix with text ids."""
+"""Alternating least squares for a matrix with text ids, any of which may be hot.
+
+With one side's factors fixed, each id of the other side has a small linear system, the *normal
+equations*, whose coefficients are sums over its entries. An id with too many entries for one
+array is summed in parts, and the parts are added up before solving. So how the work is cut up
+doesn't change what is solved. MLlib's ALS would need 32-bit ids and one task for each whole id.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.recommendation import ALS
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmate.functions.numbers import unit_hash
+from shelfmate.functions.vectors import to_matrix, to_vectors
 from shelfmate.limits import Limits, task_count
 from shelfmate.operators.axis import ITEM, USER, Axis
-from shelfmate.operators.ranking import rank_all
-from shelfmate.operators.skew import HotKeys, lookup, split_groups
-from shelfmate.sources.scratch import materialize
+from shelfmate.operators.reshaping import sorted_list
+from shelfmate.operators.skew import HotKeys, split_groups
+from shelfmate.sources.scratch import discard, materialize
+from shelfmate.workers import export_package
 
+# Bounds the memory of the equations that a task holds at once.
+_IDS_AT_ONCE = 1024
 
-class NumberedMatrix:
-    """Distinct ``(user_id, item_id, value)`` entries with the dense integer ids that ALS needs.
 
-    The ids are numbered by a distributed sort; ``StringIndexer`` would gather them on one machine.
-    ALS solves for each id in one task, so a hot id is cut into parts that are numbered and fitted
-    like ids of their own, and whose factors are merged afterwards.
-    """
+@dataclass(frozen=True)
+class _Loss:
+    """What is minimised. ``gram`` sums ``y yᵀ`` over all fixed factors, for implicit feedback."""
+
+    regularization: float
+    confidence: float | None
+    gram: np.ndarray | None
+
+    def solve(self, sums: np.ndarray) -> np.ndarray:
+        """Factors from each id's sum of ``z zᵀ``, where ``z`` is fixed factors, value and 1."""
+        left, right, counts = sums[:, :-2, :-2], sums[:, :-2, -2:-1], sums[:, -1:, -1:]
+        if self.confidence is not None:
+            left, right = self.gram + self.confidence * left, (1 + self.confidence) * right
+        ridge = self.regularization * counts * np.eye(left.shape[1])
+        return np.linalg.solve(left + ridge, right).astype(np.float32)
+
+
+class SparseMatrix:
+    """Stored, distinct ``(user_id, item_id, value)`` entries, ready to be factorised."""
 
     def __init__(self, entries: DataFrame):
-        self._size = entries.count()
-        task_rows = Limits.of(entries.sparkSession).task_rows
-        self._is_split = self._size > task_rows
-        self._numbers = {}
+        spark = entries.sparkSession
+        export_package(spark)
+        self._n_tasks = task_count(spark, entries.count())
+        self._sides, self._has_parts, self._hot = {}, {}, {}
         for axis in (USER, ITEM):
-            key = [axis.column]
-            if self._is_split:
-                entries = split_groups(entries, axis.column, task_rows, "part")
-                key.append("part")
-            numbers = rank_all(entries.select(key).distinct(), key, axis.name)
-            self._numbers[axis] = numbers.withColumn(axis.name, F.col(axis.name).cast("int"))
-            entries = materialize(lookup(entries, self._numbers[axis], key).drop(*key))
-        self._entries = entries
-
-    def factorize(self, **settings: float | bool) -> tuple[DataFrame, DataFrame]:
-        """Fit ALS with ``settings``; return ``user_factors`` and ``item_factors`` by text id."""
-        blocks = task_count(self._entries.sparkSession, self._size)
-        als = ALS(ratingCol="value", numUserBlocks=blocks, numItemBlocks=blocks, seed=0, **settings)
-        if self._size == 0:
-            users = books = self._entries.select(USER.name, F.lit(None).cast("array<float>"))
-        else:
-            model = als.fit(self._entries)
-            users, books = model.userFactors, model.itemFactors
-        implicit = als.getImplicitPrefs()
-        return self._by_text_id(users, USER, implicit), self._by_text_id(books, ITEM, implicit)
-
-    def _by_text_id(self, factors: DataFrame, axis: Axis, implicit: bool) -> DataFrame:
-        """Parts each predict the id's marks and are averaged, but share its interest and add up."""
-        name = f"{axis.name}_factors"
-        per_part = self._numbers[axis].join(factors.toDF(axis.name, name), axis.name)
-        if not self._is_split:
-            return per_part.drop(axis.name)
-        parts = F.collect_list(name)
-        total = F.reduce(
-            F.slice(parts, 2, F.size(parts)), parts[0], lambda x, y: F.zip_with(x, y, _add)
+            side = materialize(split_groups(entries, axis.column, Limits.of(spark).pack_rows))
+            self._sides[axis] = side.withColumnRenamed(axis.column, "id")
+            self._has_parts[axis] = not side.where(F.col("n_parts") > 1).isEmpty()
+            self._hot[axis] = HotKeys(entries, axis.other)
+
+    def factorize(
+        self, rank: int, regularization: float, iterations: int, confidence: float | None = None
+    ) -> tuple[DataFrame, DataFrame]:
+        """Each user's ``user_factors`` and each book's ``item_factors``.
+
+        The penalty on an id's factors grows with its number of entries (Zhou et al., 2008). Given
+        a ``confidence``, missing entries count as 0 and present ones weigh that much more.
+        """
+        if regularization <= 0 or iterations < 1:
+            raise ValueError("regularization and iterations must be positive")
+        # Uniform draws, scaled so that a vector has about the length 1.
+        draws = ((unit_hash("id", F.lit(k)) - 0.5) * (12 / rank) ** 0.5 for k in range(rank))
+        start = F.array(*draws).cast("array<float>").alias("factors")
+        users = materialize(self._sides[USER].select("id").distinct().select("id", start))
+        for left_to_do in reversed(range(iterations)):
+            books = self._solve(ITEM, users, regularization, confidence)
+            discard(users)
+            users = self._solve(USER, books, regularization, confidence)
+            if left_to_do:
+                discard(books)
+        return users.toDF("user_id", "user_factors"), books.toDF("item_id", "item_factors")
+
+    def _solve(
+        self, axis: Axis, fixed: DataFrame, regularization: float, confidence: float | None
+    ) -> DataFrame:
+        """The stored best ``factors`` of each ``id`` on ``axis``, given the other side's."""
+        loss = _Loss(regularization, confidence, None if confidence is None else _gram(fixed))
+        point = F.concat("factors", F.array("value", F.lit(1)).cast("array<float>"))
+        solved = (
+            self._hot[axis]
+            .join(self._sides[axis], fixed.withColumnRenamed("id", axis.other))
+            .repartition(self._n_tasks, "id", "part")
+            .groupBy("id", "part", "n_parts")
+            .agg(F.collect_list(point).alias("points"))
+            .mapInArrow(
+                partial(_solve_whole, loss), "id string, factors array<float>, sums array<double>"
+            )
         )
-        merged = total if implicit else F.transform(total, lambda x: x / F.size(parts))
-        return per_part.groupBy(axis.column).agg(merged.cast("array<float>").alias(name))
+        if not self._has_parts[axis]:
+            return materialize(solved.drop("sums"))
+        solved = materialize(solved)
+        totals = _add_up(solved.where(F.isnull("factors")), "id")
+        from_parts = totals.mapInArrow(partial(_solve_sums, loss), solved.drop("sums").schema)
+        result = materialize(solved.drop("sums").dropna().union(from_parts))
+        discard(solved)
+        return result
 
 
 def with_both_sides(
@@ -79,5 +127,45 @@ def factor_product(rank: int) -> Column:
     return F.expr(" + ".join(terms))
 
 
-def _add(x: Column, y: Column) -> Column:
-    return x + y
+def _solve_whole(loss: _Loss, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Solve for the ids that are in one part, and pass on the sums of the others."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, _IDS_AT_ONCE):
+            rows = batch.slice(start, _IDS_AT_ONCE)
+            points, offsets = to_matrix(rows["points"].flatten()), rows["points"].offsets.to_numpy()
+            groups = (points[first:last] for first, last in pairwise(offsets - offsets[0]))
+            sums = np.stack([group.T @ group for group in groups])
+            is_whole = rows["n_parts"].to_numpy() == 1
+            factors, unsolved = to_vectors(loss.solve(sums[is_whole])), to_vectors(sums[~is_whole])
+            for columns in (
+                [rows["id"].filter(is_whole), factors, pa.nulls(len(factors), unsolved.type)],
+                [rows["id"].filter(~is_whole), pa.nulls(len(unsolved), factors.type), unsolved],
+            ):
+                yield pa.record_batch(columns, ["id", "factors", "sums"])
+
+
+def _solve_sums(loss: _Loss, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        factors = loss.solve(_as_squares(to_matrix(batch["sums"])))
+        yield pa.record_batch([batch["id"], to_vectors(factors)], ["id", "factors"])
+
+
+def _gram(fixed: DataFrame) -> np.ndarray:
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for factors in (to_matrix(batch["factors"]) for batch in batches):
+            yield pa.record_batch([to_vectors((factors.T @ factors)[None])], ["sums"])
+
+    total = _add_up(fixed.select("factors").mapInArrow(partial_sums, "sums array<double>"))
+    return _as_squares(np.array([total.first().sums]))[0]
+
+
+def _add_up(rows: DataFrame, *by: str) -> DataFrame:
+    """Add the arrays ``sums`` of each group place by place."""
+    places = rows.select(*by, F.posexplode("sums")).groupBy(*by, "pos")
+    totals = places.agg(F.sum("col").alias("total"))
+    return totals.groupBy(*by).agg(sorted_list("pos", "total")["total"].alias("sums"))
+
+
+def _as_squares(rows: np.ndarray) -> np.ndarray:
+    side = round(rows.shape[1] ** 0.5)
+    return rows.reshape(len(rows), side, side)

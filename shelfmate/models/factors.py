@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfmate.concurrency import for_each
 from shelfmate.functions.ratings import HIGHEST_MARK, LOWEST_MARK, SPLIT_SEED, is_mark
 from shelfmate.models.biases import fit_biases
-from shelfmate.models.factorization import NumberedMatrix, factor_product, with_both_sides
+from shelfmate.models.factorization import SparseMatrix, factor_product, with_both_sides
 from shelfmate.operators.axis import CELL
 from shelfmate.operators.matrix import to_cells
 from shelfmate.operators.splitting import split_ratings
@@ -89,7 +89,7 @@ class FactorTrainer:
         self._users = biases.users.select("user_id", F.col("bias").alias("user_bias"))
         self._books = biases.books.select("item_id", F.col("bias").alias("item_bias"))
         rest = F.col("total") / F.col("n") - self._mean - F.col("user_bias") - F.col("item_bias")
-        self._residuals = NumberedMatrix(
+        self._residuals = SparseMatrix(
             materialize(
                 with_both_sides(cells, self._users, self._books).select(*CELL, rest.alias("value"))
             )
@@ -97,9 +97,7 @@ class FactorTrainer:
 
     def fit(self, rank: int = 8, regularization: float = 0.6) -> FactorModel:
         """Learn factors for what the biases leave unexplained."""
-        users, books = self._residuals.factorize(
-            rank=rank, regParam=regularization, maxIter=_ALS_ITERATIONS
-        )
+        users, books = self._residuals.factorize(rank, regularization, _ALS_ITERATIONS)
         return FactorModel(
             self._mean,
             rank,

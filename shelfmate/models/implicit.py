@@ -7,14 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmate.models.factorization import NumberedMatrix, factor_product, with_both_sides
-from shelfmate.operators.axis import CELL, ITEM
-from shelfmate.operators.lists import popular_fillers
-from shelfmate.operators.pairs import overlaps
-from shelfmate.operators.product import sparse_product
-from shelfmate.operators.scoring import seen_markers, top_n
+from shelfmate.models.factorization import SparseMatrix, factor_product, with_both_sides
+from shelfmate.operators.axis import CELL
+from shelfmate.operators.top_products import top_products
 from shelfmate.sources.filesystem import require_absent
-from shelfmate.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -39,15 +35,8 @@ class InterestModel:
         iterations: int = 6,
     ) -> InterestModel:
         """Learn from who rated what; a link weighs ``confidence`` more than a missing one."""
-        matrix = NumberedMatrix(links.withColumn("value", F.lit(1.0)))
-        users, books = matrix.factorize(
-            implicitPrefs=True,
-            rank=rank,
-            regParam=regularization,
-            alpha=confidence,
-            maxIter=iterations,
-        )
-        return cls(users, books)
+        matrix = SparseMatrix(links.withColumn("value", F.lit(1.0)))
+        return cls(*matrix.factorize(rank, regularization, iterations, confidence))
 
     def save(self, path: str) -> None:
         """Write the model to a new folder."""
@@ -66,28 +55,6 @@ class InterestModel:
         scored = with_both_sides(wanted.select(CELL), self.users, self.books)
         return scored.select(*CELL, factor_product(rank).alias("score"))
 
-    def recommend(
-        self, links: DataFrame, n: int = 10, min_shared: int = 2, min_share: float = 0.02
-    ) -> DataFrame:
-        """Each user's ``n`` preferred books among those within their reach and new to them.
-
-        Scoring every book for every user would be a cross join. A book is within reach if at least
-        ``min_shared`` readers of one of the user's books, and ``min_share`` of them, read it too.
-        Popular books make up for a reach of fewer than ``n``.
-        """
-        companions = (
-            overlaps(links, ITEM, min_shared)
-            .where(F.col("n_shared") >= min_share * F.col("src_size"))
-            .select("src", F.col("dst").alias("item_id"))
-        )
-        reached = sparse_product(
-            links.withColumnRenamed("item_id", "src"),
-            materialize(companions.union(seen_markers(links, ITEM))),
-            "src",
-            row="user_id",
-            column="item_id",
-            aggregates=[F.bool_or(F.col("src") == F.col("item_id")).alias("seen")],
-        )
-        within_reach = materialize(reached.where(~F.col("seen")).select(CELL))
-        fillers = materialize(popular_fillers(within_reach, self.users, links, n).select(CELL))
-        return top_n(self.predict(within_reach.union(fillers)), "user_id", n)
+    def recommend(self, links: DataFrame, n: int = 10) -> DataFrame:
+        """Each user's ``n`` most preferred books among all those outside their ``links``."""
+        return top_products(self.users, self.books, links, n)

@@ -8,6 +8,9 @@ collects each book's ratings weighted by ``f(a)`` and passes the sum on weighted
 
 Only the pairs that share some other book are stored, each as the difference between its true link
 and the one that the relay supplies. On the item axis, users and books swap roles.
+
+Taking a huge term off again can wipe out the digits of the rest. So each score also sums the sizes
+of its terms, and the few scores that are small beside these are worked out again without a relay.
 """
 
 from __future__ import annotations
@@ -27,14 +30,30 @@ from shelfmate.operators.pairs import (
     both_directions,
     largest_groups,
 )
-from shelfmate.operators.scoring import score_sums, score_terms, seen_markers, top_n
-from shelfmate.operators.similarity import cosine_of_moments, moment_sums, moment_terms
+from shelfmate.operators.ranking import descending, top_per_group
+from shelfmate.operators.scoring import (
+    paths_to,
+    score_sums,
+    score_terms,
+    seen_markers,
+    top_n,
+    weighted_mean,
+)
+from shelfmate.operators.similarity import (
+    cosine_of_moments,
+    filter_similarity,
+    hub_factor,
+    moment_sums,
+    moment_terms,
+)
 from shelfmate.operators.skew import HotKeys, drop_keys, keep_keys, lookup
 from shelfmate.operators.tiling import tiled_join
 from shelfmate.sources.scratch import materialize
 
 # Factors of opposite sign give a negative cosine and so no link. Each sign has its own relay.
 _SIGNS = [-1.0, 0.0, 1.0]
+# A sum is trusted if its terms are at most this many times its size, which costs two digits.
+_MAX_CANCELLATION = 100
 
 
 @dataclass(frozen=True)
@@ -43,7 +62,8 @@ class ImpliedNeighborModel(Recommender):
 
     Attributes:
         hub: the cells of that profile.
-        corrections: per pair ``a < b`` that shares another partner, its link less the implied one.
+        corrections: per pair ``a < b`` that shares another partner, its link less the implied one,
+            and its true ``cosine``.
     """
 
     hub: DataFrame
@@ -62,9 +82,10 @@ class ImpliedNeighborModel(Recommender):
         complete = pairs.withColumns(
             {name: F.col(name) + F.zeroifnull(term) for name, term in moment_terms().items()}
         )
-        link = _link(cosine_of_moments(), less=_factor("_a") * _factor("_b"))
+        link = _link(cosine_of_moments(), less=hub_factor("_a") * hub_factor("_b"))
         has_effect = (F.col("similarity") != 0) | (F.col("links") != 0) | (F.col("weighty") != 0)
-        return cls(axis, cells, hub, materialize(complete.select(*PAIR, *link).where(has_effect)))
+        corrections = complete.select(*PAIR, *link, cosine_of_moments().alias("cosine"))
+        return cls(axis, cells, hub, materialize(corrections.where(has_effect)))
 
     def recommend_from(
         self, cells: DataFrame, n: int, exclude_seen: bool = False, per: str | None = None
@@ -75,27 +96,56 @@ class ImpliedNeighborModel(Recommender):
             markers = seen_markers(cells, self.axis).withColumn("src", _direct("src"))
             linked = linked.unionByName(markers, allowMissingColumns=True)
         sums = score_sums(self._rated(cells), materialize(linked), self.axis, per, n, _terms())
-        scores = _scores(sums.where(F.col("seen") == 0))
-        return top_n(scores.withColumn("score", rounded(F.col("score"))), per, n)
+        (listed,) = set(CELL) - {per}
+        score = rounded(F.col("score"))
+        # A doubtful score is ranked apart from all others, so it is kept and displaces none.
+        scores = _scores(sums.where(F.col("seen") == 0)).withColumns(
+            {"score": score, "apart": F.when(F.col("is_doubtful"), F.col(listed))}
+        )
+        finalists = top_per_group(scores, [per, "apart"], descending("score", listed), n)
+        return top_n(self._settled(finalists, cells).withColumn("score", score), per, n)
 
     def predict(self, wanted: DataFrame) -> DataFrame:
         """A cell's paths are found from its owner's profile, but the hub's from their other end."""
         rated, linked = self._rated(self.cells), materialize(self._linked())
         wanted, owner = wanted.select(CELL), self.hub.select(self.axis.other)
-        from_profiles = tiled_join(drop_keys(wanted, owner), rated, self.axis.other)
+        from_profiles = materialize(tiled_join(drop_keys(wanted, owner), rated, self.axis.other))
         into_hub = lookup(linked, keep_keys(wanted, owner), self.axis.column)
-        paths = from_profiles.join(linked.hint("merge"), ["src", self.axis.column]).unionByName(
+        paths = lookup(from_profiles, linked, ["src", self.axis.column]).unionByName(
             HotKeys(linked, "src").join(into_hub, keep_keys(rated, owner).drop(self.axis.other))
         )
         sums = (F.sum(term).alias(name) for name, term in _terms().items())
-        return _scores(paths.groupBy(CELL).agg(*sums))
+        return self._settled(_scores(paths.groupBy(CELL).agg(*sums)), self.cells)
+
+    def sources(self, wanted: DataFrame) -> DataFrame:
+        return self._sources_in(self.cells, wanted)
+
+    def _sources_in(self, cells: DataFrame, wanted: DataFrame) -> DataFrame:
+        """Each path with its pair's stored cosine, or else with the one that the hub implies."""
+        paths = materialize(paths_to(wanted, cells, self.axis))
+        linked = lookup(paths, self.corrections.select(*PAIR, "cosine"), PAIR, "left")
+        for side in PAIR:
+            factors = self.hub.select(self.axis.column, hub_factor()).toDF(side, f"factor_{side}")
+            linked = HotKeys(paths, side).join(linked, factors, "left")
+        similarity = F.coalesce("cosine", F.col("factor_a") * F.col("factor_b"))
+        return filter_similarity(linked.select(*paths.columns, similarity.alias("similarity")))
+
+    def _settled(self, scores: DataFrame, cells: DataFrame) -> DataFrame:
+        """The scores, with the doubtful ones summed again from their sources."""
+        scores = materialize(scores.select(*CELL, "score", "is_doubtful"))
+        sure = scores.where(~F.col("is_doubtful")).drop("is_doubtful")
+        doubtful = scores.where("is_doubtful").select(CELL)
+        if doubtful.isEmpty():
+            return sure
+        sources = self._sources_in(cells, doubtful)
+        return sure.union(sources.groupBy(CELL).agg(weighted_mean(F.col("similarity"))))
 
     def _rated(self, cells: DataFrame) -> DataFrame:
         """The cells, and what each relay collects of them from how many ``sources``."""
         owner, column = self.axis.other, self.axis.column
         size = F.abs("factor")
         relayed = (
-            lookup(cells, self.hub.select(column, _factor().alias("factor")), column)
+            lookup(cells, self.hub.select(column, hub_factor().alias("factor")), column)
             .groupBy(owner, _relay(F.signum("factor")).alias("src"))
             .agg(F.sum(size * F.col("n")), F.sum(size * F.col("total")), F.count("*"))
         )
@@ -105,19 +155,15 @@ class ImpliedNeighborModel(Recommender):
     def _linked(self) -> DataFrame:
         """The corrections, the relays' links, and loops that cancel a relay's way back."""
         column = self.axis.column
-        loops = self.hub.select(column, column, *_link(F.lit(None), less=_factor() * _factor()))
-        direct = both_directions(self.corrections).union(loops).withColumn("src", _direct("src"))
+        loops = self.hub.select(column, column, *_link(F.lit(None), less=hub_factor() * hub_factor()))
+        stored = both_directions(self.corrections.drop("cosine"))
+        direct = stored.union(loops).withColumn("src", _direct("src"))
         relayed = self.hub.withColumn("sign", F.explode(F.lit(_SIGNS))).select(
-            _relay(F.col("sign")), column, *_link(F.col("sign") * _factor(), less=F.lit(None))
+            _relay(F.col("sign")), column, *_link(F.col("sign") * hub_factor(), less=F.lit(None))
         )
         return direct.union(relayed.where(F.col("links") > 0)).withColumnRenamed("dst", column)
 
 
-def _factor(suffix: str = "") -> Column:
-    n, total, squares = (F.col(name + suffix) for name in ("n", "total", "squares"))
-    return ratio_or_zero(total, F.sqrt(n * squares))
-
-
 def _link(similarity: Column, less: Column) -> list[Column]:
     """The difference of two links, each absent if its similarity is null or negative.
 
@@ -136,12 +182,19 @@ def _link(similarity: Column, less: Column) -> list[Column]:
 
 def _terms() -> dict[str, Column]:
     counts = {name: F.col(name) * F.col("sources") for name in ("links", "weighty")}
-    return {**score_terms(), **counts}
+    sizes = {f"{name}_size": F.abs(score_terms()[name]) for name in ("weighted", "weight")}
+    return {**score_terms(), **counts, **sizes}
 
 
 def _scores(sums: DataFrame) -> DataFrame:
-    mean = F.when(F.col("weighty") > 0, ratio_or_zero(F.col("weighted"), F.col("weight")))
-    return sums.where(F.col("links") > 0).select(*CELL, mean.otherwise(0.0).alias("score"))
+    """Each ``score``, and whether it ``is_doubtful`` because most of its terms cancelled."""
+    weighted, weight, has_weight = F.col("weighted"), F.col("weight"), F.col("weighty") > 0
+    score = F.when(has_weight, ratio_or_zero(weighted, weight)).otherwise(0.0)
+    lost_digits = (F.col("weight_size") > _MAX_CANCELLATION * weight) | (
+        F.col("weighted_size") > _MAX_CANCELLATION * F.greatest(F.abs(weighted), weight)
+    )
+    is_doubtful = (has_weight & (lost_digits | F.isnan(score))).alias("is_doubtful")
+    return sums.where(F.col("links") > 0).select(*CELL, score.alias("score"), is_doubtful)
 
 
 def _direct(column: str) -> Column:

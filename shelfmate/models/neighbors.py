@@ -67,3 +67,6 @@ class NeighborModel(Recommender):
 
     def predict(self, wanted: DataFrame) -> DataFrame:
         return scoring.predict(wanted, self.cells, self.pairs, self.axis)
+
+    def sources(self, wanted: DataFrame) -> DataFrame:
+        return scoring.sources_of(wanted, self.cells, self.pairs, self.axis)

@@ -37,6 +37,10 @@ class Recommender(ABC):
     def predict(self, wanted: DataFrame) -> DataFrame:
         """The unrounded ``score`` of those of the distinct ``wanted`` cells that have one."""
 
+    @abstractmethod
+    def sources(self, wanted: DataFrame) -> DataFrame:
+        """Each ``wanted`` cell with every rated cell behind its score, and their ``similarity``."""
+
     def recommend(
         self, n: int = LIST_LENGTH, exclude_seen: bool = False, per: str | None = None
     ) -> DataFrame:

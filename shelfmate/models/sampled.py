@@ -10,14 +10,15 @@ from shelfmate.operators.scoring import score_sample, top_n
 from shelfmate.operators.skew import lookup
 from shelfmate.sources.scratch import materialize
 
-# Per list entry, a sample holds at most this many neighbours of the user's favourite books,
-# and at most this many neighbours of all their books.
-_FAVOURITE_NEIGHBORS = 6
-_ALL_NEIGHBORS = 50
-
 
 def sampled_lists(
-    model: NeighborModel, n: int = 10, tolerance: float = 0.25, max_loss: float = 0.07
+    model: NeighborModel,
+    n: int = 10,
+    tolerance: float = 0.25,
+    max_loss: float = 0.07,
+    favourite_neighbors: float = 6,
+    all_neighbors: float = 50,
+    growth: float = 4,
 ) -> DataFrame:
     """Up to ``n`` unrated books per user, with exact scores but not always the very best.
 
@@ -25,23 +26,40 @@ def sampled_lists(
     it. Any of those will do, so each user scores only a random share of the books, and the work per
     user no longer grows with the catalogue.
 
-    An entry is lost if it is missing or more than ``tolerance`` below the exact list's last. If
-    the estimated share of lost entries exceeds ``max_loss``, the ratings don't lend themselves to
-    sampling and the exact lists are returned.
+    Args:
+        tolerance: an entry is lost if it is missing or this far below the exact list's last.
+        max_loss: while more than this share of all entries is estimated to be lost, the users who
+            lose some are scored again from a wider sample, up to all books.
+        favourite_neighbors: per list entry, the first sample holds at most this many neighbours of
+            the user's favourite books,
+        all_neighbors: and at most this many neighbours of all their books.
+        growth: the factor by which a sample is widened.
     """
-    cells = materialize(lookup(model.cells, _shares(model, n), "user_id"))
-    entries = materialize(top_n(score_sample(cells, model.edges, model.axis), "user_id", n))
-    if _estimated_loss(entries, cells, n, tolerance) > max_loss:
-        return model.recommend(n, exclude_seen=True)
-    return entries.drop("share")
+    if growth <= 1 or min(favourite_neighbors, all_neighbors) <= 0 or max_loss < 0:
+        raise ValueError("samples must start above 0 and grow, and max_loss can't be negative")
+
+    def lists(shares: DataFrame) -> DataFrame:
+        cells = materialize(lookup(model.cells, shares, "user_id"))
+        return top_n(score_sample(cells, model.edges, model.axis), "user_id", n)
+
+    shares = materialize(_shares(model, favourite_neighbors * n, all_neighbors * n))
+    entries = materialize(lists(shares))
+    while True:
+        users = materialize(_estimated_losses(entries, shares, n, tolerance))
+        loss = users.agg(F.try_divide(F.sum("n_lost"), F.sum("n_wanted"))).first()[0]
+        if (loss or 0) <= max_loss:
+            return entries.drop("share")
+        loses = F.col("n_lost") > 0
+        users = users.withColumn("share", F.col("share") * F.when(loses, growth).otherwise(1))
+        shares, widened = (rows.select("user_id", "share") for rows in (users, users.where(loses)))
+        others = entries.join(widened, "user_id", "left_anti")
+        entries = materialize(others.unionByName(lists(widened)))
 
 
-def _shares(model: NeighborModel, n: int) -> DataFrame:
+def _shares(model: NeighborModel, from_favourites: float, from_all: float) -> DataFrame:
     """Per user: the ``share`` of the books to score; from 1 on that means all."""
     degrees = model.edges.groupBy(F.col("src").alias("item_id")).agg(F.count("*").alias("degree"))
-    share = F.least(
-        _FAVOURITE_NEIGHBORS * n / F.max_by("reach", "mean"), _ALL_NEIGHBORS * n / F.sum("reach")
-    )
+    share = F.least(from_favourites / F.max_by("reach", "mean"), from_all / F.sum("reach"))
     return (
         lookup(model.cells, degrees, "item_id")
         .groupBy("user_id", (F.col("total") / F.col("n")).alias("mean"))
@@ -51,13 +69,16 @@ def _shares(model: NeighborModel, n: int) -> DataFrame:
     )
 
 
-def _estimated_loss(entries: DataFrame, cells: DataFrame, n: int, tolerance: float) -> float:
+def _estimated_losses(entries: DataFrame, shares: DataFrame, n: int, tolerance: float) -> DataFrame:
     """The exact list's last score is about that at rank ``n * share`` of the sampled list."""
     is_exact = F.col("share") >= 1
     at_bar = F.when(F.col("rank") >= F.floor(n * F.col("share")), F.col("score"))
     bar = F.max(at_bar).over(Window.partitionBy("user_id"))
     is_good = is_exact | (F.col("score") >= F.col("bar") - tolerance)
-    counts = entries.withColumn("bar", bar).agg(F.count_if(is_exact), F.count_if(is_good))
-    n_exact, n_good = counts.first()
-    n_wanted = n_exact + n * cells.where(~is_exact).select("user_id").distinct().count()
-    return 1 - n_good / n_wanted if n_wanted else 0.0
+    per_user = entries.withColumn("bar", bar).groupBy("user_id")
+    counts = per_user.agg(F.count_if(is_good).alias("good"))
+    n_good = F.zeroifnull("good")
+    n_wanted = F.when(is_exact, n_good).otherwise(n)
+    return shares.join(counts, "user_id", "left").select(
+        "user_id", "share", n_wanted.alias("n_wanted"), (n_wanted - n_good).alias("n_lost")
+    )

@@ -12,12 +12,14 @@ from shelfmate.concurrency import for_each
 from shelfmate.functions.numbers import rounded
 from shelfmate.functions.ratings import split_bucket
 from shelfmate.models.fitting import recommender_from_cells
-from shelfmate.models.neighbors import NeighborModel
 from shelfmate.operators.axis import CELL, ITEM, Axis
 from shelfmate.operators.evaluation import evaluate_lists, prediction_errors, with_scores
 from shelfmate.operators.matrix import to_cells, to_links
+from shelfmate.operators.pairs import PAIR, aggregate_wanted_pairs
 from shelfmate.operators.reshaping import report, stack
-from shelfmate.operators.scoring import LIST_LENGTH, sources_of, weighted_mean
+from shelfmate.operators.scoring import LIST_LENGTH, paths_to, weighted_mean
+from shelfmate.operators.similarity import filter_similarity, moment_sums, to_similarity
+from shelfmate.operators.skew import lookup
 from shelfmate.sources.scratch import materialize
 
 
@@ -36,17 +38,20 @@ def cross_validate(
 
 
 def threshold_grid(
-    model: NeighborModel,
+    cells: DataFrame,
     test: DataFrame,
+    axis: Axis = ITEM,
     supports: Sequence[int] = (1, 2, 3),
     similarity_percents: Sequence[int] = (0, 90, 99),
 ) -> DataFrame:
     """Coverage and error on ``test`` for each minimum support and similarity of a neighbour.
 
-    The sources of the test cells are found once, and every setting sums its own share of them.
+    Only the pairs that the test cells need are computed, and every setting sums its share of them.
     """
     grid = {f"score_{s}_{p}": (s, p) for s, p in product(supports, similarity_percents)}
-    sources = sources_of(to_links(test), model.cells, model.pairs, model.axis)
+    paths = materialize(paths_to(to_links(test), cells, axis))
+    pairs = to_similarity(aggregate_wanted_pairs(cells, axis, paths, moment_sums()))
+    sources = lookup(paths, filter_similarity(pairs), PAIR)
     strength = F.col("strength")
     weights = {
         name: F.when((F.col("support") >= s) & (strength >= p / 100), F.col("similarity"))

@@ -35,11 +35,16 @@ def match_holdout(entries: DataFrame, test: DataFrame) -> DataFrame:
 def evaluate_lists(entries: DataFrame, test: DataFrame) -> DataFrame:
     """One row: the mean absolute error over the ``n_matched`` test rows that the lists hit.
 
-    Without matches the error is 0, so it should never be read without the count.
+    Without matches the error is 0, so it should never be read without the count. Books match as
+    in :func:`match_holdout`. Equal test rows are counted before the join, so a shared login's
+    repeats meet its entry as a few rows.
     """
-    miss = F.abs(F.col("score") - F.col("rating"))
-    return match_holdout(entries, test.select(*CELL, "rating")).agg(
-        F.coalesce(F.avg(miss), F.lit(0.0)).alias("mae"), F.count("*").alias("n_matched")
+    item_key = ascii_only(F.col("item_id")).alias("item_key")
+    tallies = test.groupBy("user_id", item_key, "rating").agg(F.count("*").alias("times"))
+    matches = entries.select("user_id", item_key, "score").join(tallies, ["user_id", "item_key"])
+    mae = F.sum(F.col("times") * F.abs(F.col("score") - F.col("rating"))) / F.sum("times")
+    return matches.agg(
+        F.coalesce(mae, F.lit(0.0)).alias("mae"), F.zeroifnull(F.sum("times")).alias("n_matched")
     )
 
 

@@ -10,7 +10,7 @@ from shelfmate.operators.iteration import iterate, pinned
 from shelfmate.operators.matrix import filter_min_ratings
 from shelfmate.operators.pairs import PAIR, both_directions, overlaps
 from shelfmate.operators.skew import HotKeys, lookup, lookup_small
-from shelfmate.sources.scratch import materialize
+from shelfmate.sources.scratch import discard, materialize
 
 # Keeping the lots for a second pass lets a node that has grown large absorb all its neighbours.
 _PASSES_PER_DRAW = 2
@@ -20,18 +20,26 @@ def k_core(links: DataFrame, k: int) -> DataFrame:
     """The largest set of links in which every user and book has at least ``k``, with degrees.
 
     Each pass removes the nodes that have fallen below ``k`` and lowers their neighbours' degrees.
-    Only the degrees are rewritten; the links are just scanned.
+    The links are rewritten whenever half of them have gone, so a pass scans few dead ones.
     """
     pairs = links.select(*CELL, _node(USER).alias("a"), _node(ITEM).alias("b"))
     arcs = both_directions(pairs.select(PAIR))
     is_weak = F.col("degree") < k
     degrees = materialize(arcs.groupBy("src").agg(F.count("*").alias("degree")))
-    while not degrees.where(is_weak).isEmpty():
+    n_weak, n_stored = degrees.agg(F.count_if(is_weak), F.sum("degree")).first()
+    while n_weak:
         cut = lookup_small(arcs, degrees.where(is_weak), "src", "left_semi")
         changes = degrees.where(~is_weak).select("src", "degree", F.lit(0).alias("lost"))
         changes = changes.union(cut.select("dst", F.lit(None), F.lit(1)))
         remaining = (F.sum("degree") - F.sum("lost")).alias("degree")
-        degrees = materialize(changes.groupBy("src").agg(remaining).dropna())
+        before, degrees = degrees, materialize(changes.groupBy("src").agg(remaining).dropna())
+        discard(before)
+        n_weak, n_live = degrees.agg(F.count_if(is_weak), F.sum("degree")).first()
+        if n_weak and 2 * n_live <= n_stored:
+            from_live = lookup(arcs, degrees, "src", "left_semi")
+            between_live = lookup(from_live, degrees.toDF("dst", "degree"), "dst", "left_semi")
+            before, arcs, n_stored = arcs, materialize(between_live), n_live
+            discard(before)
     with_users = HotKeys(pairs, "a").join(pairs, degrees.toDF("a", "user_degree"))
     with_both = HotKeys(pairs, "b").join(with_users, degrees.toDF("b", "item_degree"))
     return with_both.select(*CELL, "user_degree", "item_degree")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from shelfmate.limits import shuffle_width
 from shelfmate.operators.skew import HotKeys
-from shelfmate.sources.scratch import materialize
+from shelfmate.sources.scratch import discard, materialize
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -40,8 +40,12 @@ def pinned(links: DataFrame, on: str) -> Iterator[Step]:
 
 def iterate(state: DataFrame, step: Step, times: int) -> DataFrame:
     """Apply ``step`` a fixed number of times and return the stored result."""
-    for done in range(times):
-        if done and done % _STEPS_PER_STATE == 0:
-            state = materialize(state)
-        state = step(state)
-    return materialize(state)
+    stored = None
+    for done in range(0, max(times, 1), _STEPS_PER_STATE):
+        for _ in range(min(_STEPS_PER_STATE, times - done)):
+            state = step(state)
+        state = materialize(state)
+        if stored is not None:
+            discard(stored)
+        stored = state
+    return stored

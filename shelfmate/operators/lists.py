@@ -19,6 +19,7 @@ from shelfmate.sources.scratch import materialize
 
 USER_LISTS_SCHEMA = "user_id string, recommendations array<struct<score: double, item_id: string>>"
 BOOK_LISTS_SCHEMA = "item_id string, readers array<struct<score: double, user_id: string>>"
+CHANGE_SCHEMA = "user_id string, item_id string, change string, old_rank int, new_rank int"
 
 
 def lists_by_user(
@@ -29,7 +30,8 @@ def lists_by_user(
     Users in ``users`` who have no entry get an empty list.
     """
     best_first = sorted_list("score", "item_id", descending=True)
-    lists = grouped_in_pages(entries, "user_id", page_size).agg(best_first.alias("recommendations"))
+    pages = grouped_in_pages(entries, "user_id", descending("score", "item_id"), page_size)
+    lists = pages.agg(best_first.alias("recommendations"))
     if users is None:
         return lists
     everyone = users.select("user_id").distinct().join(lists, "user_id", "left").fillna(0)
@@ -42,6 +44,17 @@ def lists_by_book(entries: DataFrame) -> DataFrame:
     return entries.groupBy("item_id").agg(best_first.alias("readers"))
 
 
+def list_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The entries to ``insert``, ``delete`` and ``move`` to turn ranked lists into others."""
+    old_rank, new_rank = F.col("old_rank"), F.col("new_rank")
+    ranks = old.select(*CELL, F.col("rank").alias("old_rank")).join(
+        new.select(*CELL, F.col("rank").alias("new_rank")), CELL, "full"
+    )
+    change = F.when(old_rank.isNull(), "insert").when(new_rank.isNull(), "delete").otherwise("move")
+    changed = ranks.where(~old_rank.eqNullSafe(new_rank))
+    return changed.select(*CELL, change.alias("change"), old_rank, new_rank)
+
+
 def with_book_details(entries: DataFrame, books: DataFrame) -> DataFrame:
     """Add ``title`` and ``author``, null for a book outside the catalogue."""
     details = distinct_books(books, "title", "author")

@@ -86,9 +86,9 @@ def profiles(ratings: DataFrame, axis: Axis, page_size: int | None = None) -> Da
 
     This is a view for export. No computation goes through it.
     """
-    return grouped_in_pages(to_tallies(ratings), axis.column, page_size).agg(
-        F.sum("times").alias("n_ratings"),
-        sorted_list(axis.other, "rating", "times").alias("profile"),
+    order = [axis.other, "rating"]
+    return grouped_in_pages(to_tallies(ratings), axis.column, order, page_size).agg(
+        F.sum("times").alias("n_ratings"), sorted_list(*order, "times").alias("profile")
     )
 
 

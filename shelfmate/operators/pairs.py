@@ -18,7 +18,7 @@ from shelfmate.operators.product import aggregate_paths
 from shelfmate.operators.ranking import top_per_group
 from shelfmate.operators.reshaping import rows_of, sorted_list
 from shelfmate.operators.skew import drop_keys, keep_keys, lookup_small
-from shelfmate.operators.tiling import Tiles, cut_into_tiles, tiled_join
+from shelfmate.operators.tiling import Tiles, cut_into_tiles, hub_threshold, tiled_join
 from shelfmate.sources.scratch import materialize
 
 PAIR = ["a", "b"]
@@ -62,7 +62,7 @@ def pair_tiles(entries: DataFrame, axis: Axis) -> Tiles:
 
 
 def aggregate_pair_tiles(
-    tiles: Tiles, aggregates: Sequence[Column], by: Sequence[str] = ()
+    tiles: Tiles, aggregates: Sequence[Column], by: Sequence[str | Column] = ()
 ) -> DataFrame:
     """:func:`aggregate_pairs` for all pairs of a join that has been measured already."""
     return aggregate_paths(
@@ -74,6 +74,41 @@ def aggregate_pair_tiles(
     )
 
 
+def aggregate_wanted_pairs(
+    entries: DataFrame,
+    axis: Axis,
+    wanted: DataFrame,
+    aggregates: Sequence[Column],
+    by: Sequence[str | Column] = (),
+) -> DataFrame:
+    """:func:`aggregate_pairs` for only the pairs ``a < b`` that occur in the stored ``wanted``.
+
+    Hubs, however many, are never paired up. They are looked up for the wanted pairs.
+    """
+    wanted = wanted.select(PAIR).distinct()
+    tiles = pair_tiles(entries, axis)
+    if not tiles.hubs_dominate:
+        return aggregate_pair_tiles(tiles, aggregates, by).join(wanted, PAIR, "left_semi")
+    sizes = entries.groupBy(axis.other).agg(F.count("*").cast("double").alias("size"))
+    is_hub = F.col("size") * F.col("size") > hub_threshold(entries.sparkSession)
+    hubs, wanted = materialize(sizes.where(is_hub).select(axis.other)), materialize(wanted)
+    in_hubs = looked_up_paths(wanted, materialize(keep_keys(entries, hubs)), axis)
+    paths = all_paths(drop_keys(entries, hubs), axis).unionByName(in_hubs)
+    return paths.groupBy(*PAIR, *by).agg(*aggregates).join(wanted, PAIR, "left_semi")
+
+
+def all_paths(entries: DataFrame, axis: Axis) -> DataFrame:
+    """One row per pair ``a < b`` and partner that they share."""
+    sides = (as_side(entries, axis, side) for side in PAIR)
+    return tiled_join(*sides, axis.other).where(F.col("a") < F.col("b"))
+
+
+def looked_up_paths(pairs: DataFrame, in_hubs: DataFrame, axis: Axis) -> DataFrame:
+    """The rows of :func:`all_paths` for the distinct ``pairs``, from a few partners' entries."""
+    with_a = lookup_small(pairs, as_side(in_hubs, axis, "a"), "a")
+    return lookup_small(with_a, as_side(in_hubs, axis, "b"), ["b", axis.other])
+
+
 def largest_groups(entries: DataFrame, axis: Axis, n: int) -> DataFrame:
     """The ``n`` partners that cause the most pairs: users for book pairs, and the reverse."""
     sizes = entries.groupBy(axis.other).count()
@@ -154,8 +189,6 @@ def _paths_around_hubs(
     in_hubs, expanded = materialize(keep_keys(entries, hubs)), drop_keys(entries, hubs)
     if is_decisive is not None:
         expanded = expanded.union(in_hubs.where(is_decisive))
-    sides = (as_side(expanded, axis, side) for side in PAIR)
-    paths = materialize(tiled_join(*sides, axis.other).where(F.col("a") < F.col("b")))
-    with_a = lookup_small(paths.select(PAIR).distinct(), as_side(in_hubs, axis, "a"), "a")
-    hub_paths = lookup_small(with_a, as_side(in_hubs, axis, "b"), ["b", axis.other])
+    paths = materialize(all_paths(expanded, axis))
+    hub_paths = looked_up_paths(paths.select(PAIR).distinct(), in_hubs, axis)
     return drop_keys(paths, hubs).unionByName(hub_paths)

@@ -9,7 +9,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmate.operators.skew import Names, as_list
+from shelfmate.operators.skew import Names, as_list, lookup
 from shelfmate.sources.scratch import materialize
 
 # ``monotonically_increasing_id`` counts a partition's rows in its low 33 bits.
@@ -49,6 +49,16 @@ def rank_all(rows: DataFrame, order: Sequence[Column | str], name: str = "rank")
     return placed.withColumn(name, starts[in_range] + F.col(name) % 2**_ROW_BITS)
 
 
+def rank_in_groups(
+    rows: DataFrame, by: str, order: Sequence[Column | str], name: str = "rank"
+) -> DataFrame:
+    """Number each group's rows from 1 by ``order``, however many tasks a group takes."""
+    numbered = rank_all(rows, [by, *order], name)
+    starts = numbered.groupBy(by).agg(F.min(name).alias("_start"))
+    place = F.col(name) - F.col("_start") + 1
+    return lookup(numbered, starts, by).select(*rows.columns, place.alias(name))
+
+
 def count_up(rows: DataFrame, last: Column, name: str) -> DataFrame:
     """Repeat each row for the numbers from 1 to ``last``, which is at least 1.
 

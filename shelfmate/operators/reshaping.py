@@ -8,9 +8,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from shelfmate.operators.skew import split_groups
+from shelfmate.operators.ranking import rank_in_groups
 from shelfmate.sources.scratch import materialize
 
+# Entries per record that suit a key-value store.
+PAGE_SIZE = 128
+
 
 def stack(tables: Mapping[str | int, DataFrame], label: str) -> DataFrame:
     """All rows of several tables, with a first column ``label`` that names each row's table."""
@@ -34,15 +37,18 @@ def report(rows: DataFrame, lines: Sequence[Sequence[Column]]) -> DataFrame:
     return rows.agg(summary.alias("lines")).select(F.inline("lines"))
 
 
-def grouped_in_pages(rows: DataFrame, by: str, page_size: int | None) -> GroupedData:
+def grouped_in_pages(
+    rows: DataFrame, by: str, order: Sequence[Column | str], page_size: int | None
+) -> GroupedData:
     """Group rows for nesting, into one record per key or, given a size, per key and ``page``.
 
-    A single record is as wide as its group. Pages hold about ``page_size`` rows each, in no order
-    among each other, and are the form to use where one key can outgrow a task.
+    A single record is as wide as its group. Pages count from 0 along ``order``, and all but a key's
+    last hold exactly ``page_size`` rows. They are the form to use where a key can outgrow a task.
     """
     if page_size is None:
         return rows.groupBy(by)
-    return split_groups(materialize(rows), by, page_size, "page").groupBy(by, "page")
+    page = F.floor((F.col("_place") - 1) / page_size).cast("int").alias("page")
+    return rank_in_groups(materialize(rows), by, order, "_place").groupBy(by, page)
 
 
 def sorted_list(*fields: Column | str, descending: bool = False) -> Column:

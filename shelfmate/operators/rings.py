@@ -1,69 +1,96 @@
-"""Detecting groups of accounts that push the same books up or down."""
+"""Detecting groups of accounts that push the same books up or down at the same time."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmate.functions.ratings import is_mark
-from shelfmate.operators.axis import CELL
+from shelfmate.functions.times import time_slot
+from shelfmate.operators.axis import CELL, USER
 from shelfmate.operators.feed import history_decisions, latest_decisions
 from shelfmate.operators.graph import connected_components
-from shelfmate.operators.lookalikes import similar_sets
+from shelfmate.operators.matrix import filter_min_ratings
 from shelfmate.operators.pairs import PAIR
 from shelfmate.operators.skew import lookup
+from shelfmate.operators.tiling import tiled_join
 from shelfmate.sources.scratch import materialize
 
 # Marks from which on a book is pushed up, and up to which it is pushed down.
 PUSH_UP_MARK = 9
 PUSH_DOWN_MARK = 2
 
+_PUSH = ["item_id", "direction"]
+
+
+@dataclass(frozen=True)
+class RingCriteria:
+    """What tells a ring from the honest groups that look like one.
+
+    Attributes:
+        min_members: accounts in a ring. This spares households.
+        min_targets: books that each member pushes with others. This spares crowds around a book.
+        min_pushers: accounts that must make a push together.
+        burst_days: pushes are together if they are at most this many days apart,
+        calm_days: and are at least half of the book's like pushes within this many. This spares
+            fans, who love the same books but weeks apart.
+        min_push_share: of the members' marks on the books they share, the share that are joint
+            pushes. This spares book clubs, which read together but give honest marks.
+    """
 
-def standing_marks(ratings: DataFrame, events: DataFrame) -> DataFrame:
-    """The real marks that stand once the valid ``events`` are applied to the history."""
+    min_members: int = 4
+    min_targets: int = 3
+    min_pushers: int = 3
+    burst_days: int = 2
+    calm_days: int = 14
+    min_push_share: float = 0.75
+
+
+def standing_marks(ratings: DataFrame, *events: DataFrame) -> DataFrame:
+    """The real marks that stand once tables of cleaned ``events`` are applied to the history."""
     mark = F.when(is_mark(), F.col("rating"))
-    history = history_decisions(ratings.withColumn("rating", mark))
-    decisions = history.union(events.withColumn("rating", mark).select(history.columns))
+    decisions = history_decisions(ratings.withColumn("rating", mark))
+    for table in events:
+        decisions = decisions.union(table.withColumn("rating", mark).select(decisions.columns))
     return latest_decisions(decisions).where(F.col("rating").isNotNull())
 
 
-def rating_rings(
-    marks: DataFrame, min_members: int = 2, min_targets: int = 3, min_overlap: float = 0.5
-) -> DataFrame:
+def rating_rings(marks: DataFrame, criteria: RingCriteria = RingCriteria()) -> DataFrame:
     """The marks to withhold because they come from a ring, one row each, with the evidence.
 
-    An extreme mark is a *push*. Two accounts act together if they make at least ``min_targets``
-    of the same pushes and these are ``min_overlap`` of all pushes by either. That spares keen
-    readers who agree on a few favourites among many. A ring is a connected group of such
-    accounts, named by its smallest user id, and its targets are the pushes that at least half of
-    its members make, and two at least.
+    An extreme mark is a *push*, and like pushes of a book that come together are a *burst*.
+    Accounts are allies if they meet in two bursts, so groups that meet at one popular book stay
+    apart. A ring is a connected group of allies, which may take turns, and is named by its
+    smallest user id. All pushes that enough of its members make are withheld, timed or not.
 
-    ``outsider_mean`` is the book's mean mark without these pushes. ``span_hours`` is the time
-    between the first and last of them, where at least two have a time.
+    ``outsider_mean`` is the book's mean mark without these pushes, and ``span_hours`` the time
+    between the first and last of them.
     """
-    direction = F.when(F.col("rating") >= PUSH_UP_MARK, "up").when(
-        F.col("rating") <= PUSH_DOWN_MARK, "down"
-    )
-    pushes = marks.withColumn("direction", direction).dropna(subset="direction")
-    members = _ring_members(pushes, min_members, min_targets, min_overlap)
-    ring_pushes = materialize(lookup(pushes, members, "user_id"))
+    rating = F.col("rating")
+    direction = F.when(rating >= PUSH_UP_MARK, "up").when(rating <= PUSH_DOWN_MARK, "down")
+    marks = marks.withColumn("direction", direction)
+    members = _ring_members(_bursts(marks, criteria), criteria)
+    ring_marks = materialize(lookup(marks, members, "user_id"))
 
-    target = ["ring_id", "n_members", "item_id", "direction"]
+    target = ["ring_id", "n_members", *_PUSH]
     seconds = F.unix_seconds(F.max("rated_at")) - F.unix_seconds(F.min("rated_at"))
-    targets = (
-        ring_pushes.groupBy(target)
-        .agg(
+    tallies = materialize(
+        ring_marks.groupBy(target).agg(
             F.count("*").alias("n_pushers"),
             F.sum("rating").alias("pushed_total"),
             F.when(F.count("rated_at") > 1, seconds / 3600).alias("span_hours"),
         )
-        .where(F.col("n_pushers") >= F.greatest(F.lit(2), F.col("n_members") / 2))
     )
+    is_target = F.col("direction").isNotNull() & (F.col("n_pushers") >= criteria.min_pushers)
+    targets = lookup(tallies.where(is_target), _one_sided(tallies, is_target, criteria), "ring_id")
     per_book = marks.groupBy("item_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
     outsider_mean = F.try_divide(
         F.col("total") - F.col("pushed_total"), F.col("n") - F.col("n_pushers")
     )
-    return lookup(ring_pushes, lookup(targets, per_book, "item_id"), target).select(
+    return lookup(ring_marks, lookup(targets, per_book, "item_id"), target).select(
         "ring_id",
         *CELL,
         "rating",
@@ -75,17 +102,62 @@ def rating_rings(
     )
 
 
-def _ring_members(
-    pushes: DataFrame, min_members: int, min_targets: int, min_overlap: float
-) -> DataFrame:
-    push_sets = pushes.select(
-        F.col("user_id").alias("set_id"), F.concat_ws(":", "direction", "item_id").alias("member")
+def _bursts(marks: DataFrame, criteria: RingCriteria) -> DataFrame:
+    """Which ``user_id`` took part in which ``burst``. Only a book's days are put in order."""
+    pushes = marks.dropna(subset=["direction", "rated_at"]).withColumn(
+        "day", time_slot(F.col("rated_at"), timedelta(days=1))
+    )
+    by_day = Window.partitionBy(_PUSH).orderBy("day")
+    near, around = (
+        F.sum("count").over(by_day.rangeBetween(-days, days))
+        for days in (criteria.burst_days, criteria.calm_days)
+    )
+    continues = F.col("day") - F.lag("day").over(by_day) <= criteria.burst_days
+    days = (
+        pushes.groupBy(*_PUSH, "day")
+        .count()
+        .withColumn("is_burst", (near >= criteria.min_pushers) & (2 * near >= around))
+        .where("is_burst")
+        .withColumn("start", F.when(continues, None).otherwise(F.col("day")))
+        .withColumn("burst", F.struct(*_PUSH, F.max("start").over(by_day).alias("start")))
+    )
+    return materialize(lookup(pushes, days, [*_PUSH, "day"]).select("user_id", "burst"))
+
+
+def _ring_members(bursts: DataFrame, criteria: RingCriteria) -> DataFrame:
+    """Each account's bursts are paired up, never the accounts of a burst."""
+    active = materialize(filter_min_ratings(bursts, USER, criteria.min_targets).drop("group_size"))
+    sides = (active.withColumnRenamed("burst", side) for side in PAIR)
+    attended = materialize(tiled_join(*sides, "user_id").where(F.col("a") != F.col("b")))
+    meetings = (
+        attended.groupBy(PAIR)
+        .agg(F.min("user_id").alias("ally"), F.count("*").alias("size"))
+        .where(F.col("size") >= criteria.min_pushers)
+    )
+    allied = materialize(lookup(attended, meetings, PAIR))
+    regulars = (
+        allied.groupBy("user_id")
+        .agg(F.count_distinct("a").alias("n_targets"))
+        .where(F.col("n_targets") >= criteria.min_targets)
     )
-    twins, pairs = similar_sets(push_sets, min_targets, min_overlap)
-    allies = pairs.where(F.col("n_shared") >= min_targets).select(PAIR)
-    clones = twins.where(F.col("set_id") != F.col("twin")).select("twin", "set_id")
-    members = connected_components(allies.union(clones)).toDF("user_id", "label")
+    labels = connected_components(allied.select("user_id", "ally").distinct().toDF(*PAIR))
+    members = materialize(labels.toDF("user_id", "label").join(regulars, "user_id", "left_semi"))
     rings = members.groupBy("label").agg(
         F.min("user_id").alias("ring_id"), F.count("*").alias("n_members")
     )
-    return lookup(members, rings.where(F.col("n_members") >= min_members), "label").drop("label")
+    large_enough = rings.where(F.col("n_members") >= criteria.min_members)
+    return lookup(members, large_enough, "label").drop("label")
+
+
+def _one_sided(tallies: DataFrame, is_target: Column, criteria: RingCriteria) -> DataFrame:
+    """The groups whose marks on their shared books are nearly all joint pushes."""
+    books = tallies.groupBy("ring_id", "item_id").agg(
+        F.sum("n_pushers").alias("n_marks"),
+        F.sum(F.when(is_target, F.col("n_pushers"))).alias("n_pushes"),
+    )
+    return (
+        books.where(F.col("n_marks") >= criteria.min_pushers)
+        .groupBy("ring_id")
+        .agg((F.sum("n_pushes") / F.sum("n_marks")).alias("push_share"))
+        .where(F.col("push_share") >= criteria.min_push_share)
+    )

@@ -21,7 +21,7 @@ from shelfmate.operators.hubs import RankedProduct
 from shelfmate.operators.pairs import PAIR
 from shelfmate.operators.product import sparse_product
 from shelfmate.operators.ranking import descending, top_per_group
-from shelfmate.operators.skew import dwarfs, keep_keys, lookup_small
+from shelfmate.operators.skew import dwarfs, is_small, keep_keys, lookup, lookup_small
 from shelfmate.operators.tiling import tiled_join
 
 # Entries in a list of recommendations.
@@ -30,20 +30,13 @@ LIST_LENGTH = 50
 ENTRY_SCHEMA = "user_id string, item_id string, score double, rank int"
 
 
-def candidates(cells: DataFrame, edges: DataFrame, axis: Axis) -> DataFrame:
-    """Every cell passed on to every neighbour: the terms behind the scores, for inspection.
+def candidates(sources: DataFrame) -> DataFrame:
+    """The rows of :func:`sources_of` as the terms behind the scores, for inspection.
 
     ``src`` is the rated book (item axis) or the rater (user axis) that a term comes from.
     """
-    terms = tiled_join(_rated(cells, axis), _linked(edges, axis), "src")
     mean = (F.col("total") / F.col("n")).alias("mean_rating")
-    return terms.select(*CELL, "src", "similarity", F.col("n").alias("n_ratings"), mean)
-
-
-def score_all(cells: DataFrame, edges: DataFrame, axis: Axis) -> DataFrame:
-    """The rounded ``score`` of every cell that a neighbour reaches."""
-    sums = score_sums(_rated(cells, axis), _linked(edges, axis), axis, axis.other)
-    return sums.select(*CELL, _score())
+    return sources.select(*CELL, "src", "similarity", F.col("n").alias("n_ratings"), mean)
 
 
 def score_sample(cells: DataFrame, edges: DataFrame, axis: Axis) -> DataFrame:
@@ -142,18 +135,31 @@ def seen_markers(cells: DataFrame, axis: Axis) -> DataFrame:
     return cells.select(F.col(axis.column).alias("src"), axis.column).distinct()
 
 
-def sources_of(wanted: DataFrame, cells: DataFrame, pairs: DataFrame, axis: Axis) -> DataFrame:
-    """Each wanted cell with every rated cell (``src``, ``n``, ``total``) that a pair links to it.
+def paths_to(wanted: DataFrame, cells: DataFrame, axis: Axis, *extra: str) -> DataFrame:
+    """Each wanted cell with every other cell (``src``, ``n``, ``total``) of its own profile.
 
-    Only the wanted cells' own profiles are walked, never a list of neighbours.
+    ``a < b`` is the pair that would link the two. No list of neighbours is walked.
     """
     ends = (axis.column, "src")
-    paths = tiled_join(wanted, _rated(cells, axis), axis.other).withColumns(
-        {"a": F.least(*ends), "b": F.greatest(*ends)}
+    return (
+        tiled_join(wanted, _rated(cells, axis, *extra), axis.other)
+        .where(F.col(axis.column) != F.col("src"))
+        .withColumns({"a": F.least(*ends), "b": F.greatest(*ends)})
     )
-    if dwarfs(pairs, wanted):
+
+
+def sources_of(wanted: DataFrame, cells: DataFrame, pairs: DataFrame, axis: Axis) -> DataFrame:
+    """The rows of :func:`paths_to` that one of ``pairs`` links, with that pair's columns.
+
+    Two best-sellers are the pair of very many paths, so large inputs are stored and salted.
+    """
+    paths = paths_to(wanted, cells, axis)
+    if is_small(wanted) and is_small(cells):
+        return paths.join(pairs.hint("merge"), PAIR)
+    paths = materialize(paths)
+    if dwarfs(pairs, paths):
         pairs = keep_keys(pairs, paths.select(PAIR))
-    return paths.join(pairs.hint("merge"), PAIR)
+    return lookup(paths, pairs.hint("merge"), PAIR)
 
 
 def weighted_mean(weight: Column) -> Column:
@@ -167,14 +173,12 @@ def predict(wanted: DataFrame, cells: DataFrame, pairs: DataFrame, axis: Axis) -
     return sources.groupBy(CELL).agg(weighted_mean(F.col("similarity")).alias("score"))
 
 
-def explain(entries: DataFrame, cells: DataFrame, pairs: DataFrame, axis: Axis) -> DataFrame:
-    """Add to list entries their number of sources and the one that contributes most."""
+def explain(sources: DataFrame, axis: Axis) -> DataFrame:
+    """List entries from their sources, with the number of these and the strongest of them."""
     contribution = rounded(F.col("similarity") * F.col("total"))
     strongest = F.max(F.struct(contribution.alias("contribution"), "src"))["src"]
-    return (
-        sources_of(entries, cells, pairs, axis)
-        .groupBy(entries.columns)
-        .agg(F.count("*").alias("n_sources"), strongest.alias(f"because_{axis.column}"))
+    return sources.groupBy(*CELL, "score", "rank").agg(
+        F.count("*").alias("n_sources"), strongest.alias(f"because_{axis.column}")
     )
 
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from shelfmate.functions.numbers import rounded
 from shelfmate.operators.axis import ITEM
 from shelfmate.operators.cleaning import distinct_books
-from shelfmate.operators.pairs import both_directions, overlaps
+from shelfmate.operators.closest import closest_cosines
+from shelfmate.operators.pairs import PAIR, both_directions, overlaps
 from shelfmate.operators.ranking import descending, top_per_group
-from shelfmate.operators.similarity import shrunk_cosine
 from shelfmate.operators.skew import keep_keys, lookup
 from shelfmate.sources.scratch import materialize
 
@@ -18,10 +18,15 @@ from shelfmate.sources.scratch import materialize
 def similar_books(
     cells: DataFrame, books: DataFrame, n: int = 10, shrinkage: float = 10
 ) -> DataFrame:
-    """Each catalogue book's ``n`` most similarly rated catalogue books, with their titles."""
+    """Each catalogue book's ``n`` most similarly rated catalogue books, with their titles.
+
+    The ``score`` is the cosine, pulled towards 0 when few shared readers back it.
+    """
     listed = materialize(keep_keys(cells, books.select("item_id")))
+    score = F.col("similarity") * F.col("n_shared") / (F.col("n_shared") + shrinkage)
     pairs = (
-        shrunk_cosine(listed, ITEM, shrinkage)
+        closest_cosines(listed, ITEM, n)
+        .select(*PAIR, "n_shared", score.alias("score"))
         .where((F.col("score") > 0) & ~F.isnan("score"))
         .withColumn("score", rounded(F.col("score")))
     )

@@ -46,6 +46,12 @@ def cosine_of_moments() -> Column:
     return ratio_or_zero(F.col("dot"), F.sqrt(F.col("norm_a") * F.col("norm_b")))
 
 
+def hub_factor(suffix: str = "") -> Column:
+    """A number per cell such that two ids with one shared partner have their product as cosine."""
+    n, total, squares = (F.col(name + suffix) for name in ("n", "total", "squares"))
+    return ratio_or_zero(total, F.sqrt(n * squares))
+
+
 def to_similarity(moments: DataFrame) -> DataFrame:
     """A table of moments as ``a``, ``b``, ``similarity`` and ``support``."""
     return moments.select(*PAIR, cosine_of_moments().alias("similarity"), "support")
@@ -67,13 +73,6 @@ def first_pair_cosine(ratings: DataFrame, axis: Axis) -> DataFrame:
     return to_similarity(moments)
 
 
-def shrunk_cosine(cells: DataFrame, axis: Axis, shrinkage: float) -> DataFrame:
-    """Cosine as a ``score`` that is pulled towards 0 when few partners (``n_shared``) back it."""
-    moments = aggregate_pairs(cells, axis, [*moment_sums(), F.count("*").alias("n_shared")])
-    score = cosine_of_moments() * F.col("n_shared") / (F.col("n_shared") + shrinkage)
-    return moments.select(*PAIR, "n_shared", score.alias("score"))
-
-
 def adjusted_cosine(marks: DataFrame, axis: Axis, min_shared: int = 2) -> DataFrame:
     """Cosine of marks after taking off each partner's own mean, which evens out strict raters."""
     means = marks.groupBy(axis.other).agg(F.avg("mark").alias("mean"))
@@ -139,10 +138,12 @@ def neighbor_lists(pairs: DataFrame, page_size: int | None = None) -> DataFrame:
     This is a view for export. :func:`edges_of_lists` undoes it.
     """
     fields = ["dst", "similarity", "support"]
-    ordered = sorted_list(rounded(F.col("similarity")).alias("key"), *fields, descending=True)
-    lists = grouped_in_pages(both_directions(pairs), "src", page_size).agg(ordered.alias("ordered"))
+    closeness = rounded(F.col("similarity"))
+    ordered = sorted_list(closeness.alias("key"), *fields, descending=True).alias("ordered")
+    order = descending(closeness, "dst")
+    lists = grouped_in_pages(both_directions(pairs), "src", order, page_size).agg(ordered)
     return lists.select(
-        "src",
+        *lists.drop("ordered").columns,
         F.size("ordered").cast("long").alias("n_neighbors"),
         F.arrays_zip(*(F.col(f"ordered.{name}").alias(name) for name in fields)).alias("neighbors"),
     )

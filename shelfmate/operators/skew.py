@@ -6,7 +6,8 @@ on the same key, which is the usual shape here, so hot keys are salted explicitl
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ _MAX_HOT_KEYS = 100_000
 _PROBES_PER_TASK = 200
 _WORD_BYTES = 8
 _DWARF_RATIO = 50
+_INEXACT_TYPE = re.compile(r"\b(double|float|map|variant)\b")
 
 
 def as_list(names: Names) -> list[str]:
@@ -40,14 +42,20 @@ def key_hash(on: Names) -> Column:
     return F.xxhash64(*(F.col(name).cast("string") for name in as_list(on)))
 
 
-def spread_over(rows: DataFrame, parts: Column) -> Column:
+def spread_over(rows: DataFrame, parts: Column, key: Names = ()) -> Column:
     """Assign each row to one of ``parts`` parts.
 
     A retried task must send every row where its first attempt did, so the choice is a hash of
-    the row. Floating-point columns are left out, since sums can differ between attempts.
+    the row. Floating-point values are left out, since sums can differ between attempts.
+
+    Raises:
+        ValueError: if nothing but ``key`` is left to hash, so that its rows would stay together.
     """
-    exact = [name for name, kind in rows.dtypes if "double" not in kind and "float" not in kind]
-    return F.pmod(F.xxhash64(*exact), parts).cast("int")
+    exact = list(_exact_fields(rows.schema))
+    if all(path[0] in as_list(key) for path in exact):
+        raise ValueError(f"rows of one {key} can't be told apart; aggregate them or keep their id")
+    names = (".".join("`" + name.replace("`", "``") + "`" for name in path) for path in exact)
+    return F.pmod(F.xxhash64(*names), parts).cast("int")
 
 
 def every_part(parts: Column) -> Column:
@@ -95,7 +103,9 @@ class HotKeys:
 
     def salt(self, rows: DataFrame) -> DataFrame:
         """Give each row one of its key's salts."""
-        return self._with_salt(rows, spread_over(rows, F.col(_SALTS)))
+        if self._salts is None:
+            return rows
+        return self._with_salt(rows, spread_over(rows, F.col(_SALTS), self._on))
 
     def join_salted(self, salted: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """Join rows from :meth:`salt` with a table, which is repeated once per salt."""
@@ -142,12 +152,21 @@ def drop_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup_small(rows, keys.distinct(), keys.columns, "left_anti").select(rows.columns)
 
 
-def split_groups(rows: DataFrame, by: str, size: int, name: str) -> DataFrame:
-    """Add a column ``name``, from 0, that cuts each group into parts of about ``size`` rows."""
-    n_parts = F.ceil(F.count("*") / size).cast("int").alias(name)
-    large = materialize(rows.groupBy(by).agg(n_parts).where(F.col(name) > 1))
-    sized = lookup_small(rows, large, by, "left").fillna({name: 1})
-    return sized.select(*rows.columns, spread_over(rows, F.col(name)).alias(name))
+def split_groups(rows: DataFrame, by: str, size: int) -> DataFrame:
+    """Cut each group into ``n_parts`` of about ``size`` rows, and add each row's ``part``."""
+    n_parts = F.ceil(F.count("*") / size).cast("int").alias("n_parts")
+    large = materialize(rows.groupBy(by).agg(n_parts).where(F.col("n_parts") > 1))
+    sized = lookup_small(rows, large, by, "left").fillna({"n_parts": 1})
+    return sized.withColumn("part", spread_over(rows, F.col("n_parts"), by))
+
+
+def _exact_fields(schema: T.StructType) -> Iterator[tuple[str, ...]]:
+    """The paths of the fields, at any depth, that hash alike in every attempt."""
+    for field in schema:
+        if isinstance(field.dataType, T.StructType):
+            yield from ((field.name, *path) for path in _exact_fields(field.dataType))
+        elif not _INEXACT_TYPE.search(field.dataType.simpleString()):
+            yield (field.name,)
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

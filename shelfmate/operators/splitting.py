@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from shelfmate.functions.ratings import SPLIT_SEED, TRAIN_PERCENT, split_bucket
 from shelfmate.sources.scratch import materialize
 
+SplitMethod = Literal["hash", "random"]
+
 
 class Split(NamedTuple):
     """The two disjoint sides of a hold-out split."""
@@ -34,7 +36,7 @@ def split_ratings(
     ratings: DataFrame,
     train_percent: int = TRAIN_PERCENT,
     seed: int = SPLIT_SEED,
-    method: Literal["hash", "random"] = "hash",
+    method: SplitMethod = "hash",
 ) -> Split:
     """Split ratings into training and test rows.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmate.limits import Limits, task_count
@@ -81,6 +81,11 @@ class Tiles:
         return joined.drop(_LEFT_PART, _RIGHT_PART)
 
 
+def hub_threshold(spark: SparkSession) -> int:
+    """The join output of one key above which it is a hub."""
+    return _HUB_TILES * Limits.of(spark).hot_key_rows
+
+
 def tiled_join(left: DataFrame, right: DataFrame, on: Names) -> DataFrame:
     """Inner join in which a key may be hot on either side or on both."""
     return cut_into_tiles(left, right, on).join()
@@ -96,7 +101,7 @@ def cut_into_tiles(left: DataFrame, right: DataFrame, on: Names) -> Tiles:
     is_split = F.greatest(_LEFT_PART, _RIGHT_PART) > 1
     output = F.col("left_rows") * F.col("right_rows")
     used_right = F.when(F.col("left_rows") > 0, F.col("right_rows"))
-    is_hub = output > _HUB_TILES * Limits.of(left.sparkSession).hot_key_rows
+    is_hub = output > hub_threshold(left.sparkSession)
     measures = {
         "total_rows": F.sum(F.col("left_rows") + F.col("right_rows") + output),
         "largest_output": F.max(output),

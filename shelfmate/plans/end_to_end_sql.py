@@ -7,6 +7,7 @@ from shelfmate.plans.fragments_sql import (
     RATED_LINES,
     SPLIT,
     USER_LISTS,
+    USER_PAGES,
     lists,
     query,
 )
@@ -29,7 +30,7 @@ WRITE_ITEM_BASED = query(
     """SELECT user_id, coalesce(recommendations, []) AS recommendations
     FROM (SELECT DISTINCT user_id FROM train) LEFT JOIN user_lists USING (user_id)""",
 )
-WRITE_USER_BASED = query(*_USER_LISTS, USER_LISTS, "SELECT * FROM user_lists")
+WRITE_USER_BASED = query(*_USER_LISTS, USER_PAGES)
 WRITE_METRIC = query(*_USER_LISTS, MATCHES, ERROR_OF_MATCHES)
 
 COMPARE_PAIR_MODES = query(

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmate.concurrency import for_each
 from shelfmate.functions.ratings import is_mark
 from shelfmate.models import baselines, validation
+from shelfmate.models.backtest import weekly_backtest
 from shelfmate.models.fitting import fit_recommender, recommender_from_cells
 from shelfmate.models.hybrid import fit_blend, predict_both
-from shelfmate.models.neighbors import NeighborModel
 from shelfmate.operators import evaluation
 from shelfmate.operators.axis import AXES, CELL, ITEM, USER
 from shelfmate.operators.evaluation import summarize_errors, with_scores
@@ -18,6 +18,7 @@ from shelfmate.operators.reshaping import stack
 from shelfmate.plans.inputs import load_ratings, load_split
 from shelfmate.sources.scratch import materialize, scratch_path
 from shelfmate.sources.sinks import write_table
+from shelfmate.sources.tables import read_table
 
 # A held-out rating from which on the book would have been a good recommendation.
 _RELEVANT_RATING = 8
@@ -84,7 +85,7 @@ def cross_validate_item_based(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_neighbor_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error against coverage for a grid of minimum supports and similarities."""
     train, test = load_split(spark, data_dir)
-    return validation.threshold_grid(NeighborModel.fit(train, ITEM), materialize(test))
+    return validation.threshold_grid(materialize(to_cells(train)), materialize(test))
 
 
 def error_by_profile_size(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,3 +120,9 @@ def learn_score_blend(spark: SparkSession, data_dir: str) -> DataFrame:
     test = materialize(test)
     scores = predict_both(materialize(to_cells(train)), to_links(test))
     return fit_blend(with_scores(test, scores))
+
+
+def backtest_weekly_rebuilds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week of the feed: the error of a model rebuilt that Monday, and of one never rebuilt."""
+    feed = read_table(spark, data_dir, "rating_feed")
+    return weekly_backtest(load_ratings(spark, data_dir), feed)

@@ -3,6 +3,7 @@
 from shelfmate.plans.fragments_sql import (
     ERROR_OF_MATCHES,
     ERRORS,
+    EVENTS,
     IS_MARK,
     LIST_ERROR,
     MATCHES,
@@ -170,3 +171,40 @@ LEARN_SCORE_BLEND = query(
         stddev_pop(leftover) AS rmse
     FROM step_two""",
 )
+
+BACKTEST_WEEKLY_REBUILDS = query(
+    RATED,
+    EVENTS,
+    """dated AS MATERIALIZED (
+        SELECT *, date_trunc('week', make_timestamp(epoch_us(received_at)))::DATE AS week_start
+        FROM feed_events)""",
+    "tests AS (SELECT * FROM dated WHERE kind = 'rate')",
+    "builds AS (SELECT week_start AS built FROM tests UNION SELECT '-infinity'::DATE)",
+    """known AS MATERIALIZED (
+        SELECT built, user_id, item_id, rating FROM (
+            SELECT * FROM builds JOIN dated ON week_start < built
+            UNION ALL BY NAME
+            SELECT *, 'rate' AS kind FROM builds, rated)
+        QUALIFY kind = 'rate' AND 1 = row_number() OVER (
+            PARTITION BY built, user_id, item_id
+            ORDER BY rated_at DESC NULLS LAST, event_id DESC, seq DESC))""",
+    """similarities AS (
+        SELECT built, x.item_id AS src, y.item_id AS dst,
+            sum(x.rating * y.rating) / sqrt(sum(x.rating ** 2) * sum(y.rating ** 2)) AS similarity
+        FROM known x JOIN known y USING (built, user_id) WHERE x.item_id <> y.item_id
+        GROUP BY ALL HAVING similarity >= 0)""",
+    """built_scores AS MATERIALIZED (
+        SELECT k.built, k.user_id, dst AS item_id,
+            coalesce(sum(similarity * rating) / nullif(sum(similarity), 0), 0) AS score
+        FROM known k JOIN similarities s ON k.built = s.built AND k.item_id = src
+        GROUP BY k.built, k.user_id, dst)""",
+    """SELECT week_start, count(*) AS n_test,
+        count(fresh.score) AS n_scored, avg(abs(fresh.score - rating)) AS mae,
+        count(stale.score) AS n_scored_stale, avg(abs(stale.score - rating)) AS mae_stale
+    FROM tests t
+    LEFT JOIN built_scores fresh
+        ON fresh.built = week_start AND fresh.user_id = t.user_id AND fresh.item_id = t.item_id
+    LEFT JOIN built_scores stale
+        ON isinf(stale.built) AND stale.user_id = t.user_id AND stale.item_id = t.item_id
+    GROUP BY week_start""",
+)

@@ -173,5 +173,11 @@ USER_LISTS = """user_lists AS (
         AS recommendations
     FROM entries GROUP BY user_id)"""
 
+USER_PAGES = """SELECT user_id, ((place - 1) // 128)::INT AS page,
+        list({'score': score, 'item_id': item_id} ORDER BY place) AS recommendations
+    FROM (SELECT *, row_number() OVER (
+              PARTITION BY user_id ORDER BY score DESC, item_id DESC) AS place FROM entries)
+    GROUP BY user_id, page"""
+
 ALL_ENTRIES = "SELECT * FROM entries"
 ERROR_OF_MATCHES = f"SELECT {LIST_ERROR} FROM matches"

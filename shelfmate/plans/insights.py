@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmate.operators import catalog, rings, statistics
 from shelfmate.operators.axis import on_both_axes
-from shelfmate.operators.cleaning import clean_readers
+from shelfmate.operators.cleaning import clean_ratings, clean_readers
 from shelfmate.operators.feed import valid_events
 from shelfmate.plans.inputs import load_cells, load_marks, load_ratings
 from shelfmate.sources.scratch import materialize
@@ -50,5 +50,7 @@ def flag_outlier_raters(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_rating_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Marks to withhold because groups of accounts use them to push books up or down."""
     events = valid_events(read_table(spark, data_dir, "rating_feed"))
-    marks = rings.standing_marks(load_ratings(spark, data_dir), events)
+    widget = clean_ratings(read_table(spark, data_dir, "widget_ratings"))
+    entries = widget.withColumnRenamed("entry_id", "event_id")
+    marks = rings.standing_marks(load_ratings(spark, data_dir), events, entries)
     return rings.rating_rings(materialize(marks))

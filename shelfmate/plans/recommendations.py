@@ -14,9 +14,11 @@ from shelfmate.models.recommender import Recommender
 from shelfmate.models.sampled import sampled_lists
 from shelfmate.operators import lists, scoring
 from shelfmate.operators.axis import CELL, ITEM, USER, Axis
+from shelfmate.operators.closest import closest_cosines
 from shelfmate.operators.matrix import to_links
-from shelfmate.operators.reshaping import unnest
-from shelfmate.operators.similarity import nearest_neighbors
+from shelfmate.operators.pairs import both_directions
+from shelfmate.operators.reshaping import PAGE_SIZE, unnest
+from shelfmate.operators.similarity import filter_similarity, nearest_neighbors
 from shelfmate.plans.inputs import load_cells, load_ratings
 from shelfmate.sources.scratch import materialize, scratch_path
 from shelfmate.sources.sinks import write_table
@@ -24,30 +26,28 @@ from shelfmate.sources.tables import read_table
 
 # Entries in a list that is shown on one screen.
 _SHORT_LIST = 10
+# Neighbours per book in the pruned model.
+_NEIGHBORS = 20
 
 
 def item_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user's rating of a book, passed on to each of the book's neighbours."""
-    model = _with_all_pairs(spark, data_dir, ITEM)
-    return scoring.candidates(model.cells, model.edges, ITEM)
+    """For each book page that a visitor opened: their ratings of the book's neighbours."""
+    return scoring.candidates(_fit(spark, data_dir, ITEM).sources(_viewed(spark, data_dir)))
 
 
 def user_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user's rating of a book, passed on to each of the user's neighbours."""
-    model = _with_all_pairs(spark, data_dir, USER)
-    return scoring.candidates(model.cells, model.edges, USER)
+    """For each book page that a visitor opened: the book's ratings by their neighbours."""
+    return scoring.candidates(_fit(spark, data_dir, USER).sources(_viewed(spark, data_dir)))
 
 
 def item_based_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The item-based score of every user and book that has one."""
-    model = _with_all_pairs(spark, data_dir, ITEM)
-    return scoring.score_all(model.cells, model.edges, ITEM)
+    """The item-based score, where there is one, of each book page that a visitor opened."""
+    return _viewed_scores(spark, data_dir, ITEM)
 
 
 def user_based_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The user-based score of every user and book that has one."""
-    model = _with_all_pairs(spark, data_dir, USER)
-    return scoring.score_all(model.cells, model.edges, USER)
+    """The user-based score, where there is one, of each book page that a visitor opened."""
+    return _viewed_scores(spark, data_dir, USER)
 
 
 def top_items_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +61,8 @@ def top_users_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regroup_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The books' lists of best users turned into one list of books per user."""
-    return lists.lists_by_user(top_users_per_item(spark, data_dir))
+    """The books' lists of best users turned into each user's list of books, in pages."""
+    return lists.lists_by_user(top_users_per_item(spark, data_dir), page_size=PAGE_SIZE)
 
 
 def flatten_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,10 +86,11 @@ def recommend_by_similar_readers(spark: SparkSession, data_dir: str) -> DataFram
 
 def recommend_nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lists of unrated books from only each book's 20 nearest well-supported neighbours."""
-    model = _with_all_pairs(spark, data_dir, ITEM)
-    trusted = model.edges.where((F.col("support") >= 2) & (F.col("similarity") > 0))
-    edges = materialize(nearest_neighbors(trusted, k=20))
-    return scoring.top_scores(model.cells, edges, ITEM, exclude_seen=True)
+    cells = load_cells(spark, data_dir)
+    pairs = closest_cosines(cells, ITEM, _NEIGHBORS, by_support=True)
+    trusted = filter_similarity(pairs).where((F.col("support") >= 2) & (F.col("similarity") > 0))
+    edges = materialize(nearest_neighbors(both_directions(trusted), _NEIGHBORS))
+    return scoring.top_scores(cells, edges, ITEM, exclude_seen=True)
 
 
 def recommend_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,16 +117,15 @@ def recommend_for_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_requested_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both methods' scores for each book page that a known visitor opened."""
-    viewed = materialize(to_links(read_table(spark, data_dir, "page_requests").dropna(subset=CELL)))
-    scores = predict_both(load_cells(spark, data_dir), viewed)
+    scores = predict_both(load_cells(spark, data_dir), _viewed(spark, data_dir))
     return scores.withColumns({name: rounded(F.col(name)) for name in ("item_score", "user_score")})
 
 
 def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's ten best unrated books, with the book of theirs that contributes most to each."""
-    model = _with_all_pairs(spark, data_dir, ITEM)
+    model = _fit(spark, data_dir, ITEM)
     entries = materialize(model.recommend(_SHORT_LIST, exclude_seen=True))
-    return scoring.explain(entries, model.cells, model.pairs, ITEM)
+    return scoring.explain(model.sources(entries), ITEM)
 
 
 def diversify_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,12 +142,17 @@ def recommend_unrated_books(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unrated books per user from a fraction of the candidates, at a bounded loss."""
-    return sampled_lists(_with_all_pairs(spark, data_dir, ITEM), _SHORT_LIST)
+    return sampled_lists(NeighborModel.fit(load_ratings(spark, data_dir), ITEM), _SHORT_LIST)
 
 
 def _fit(spark: SparkSession, data_dir: str, axis: Axis) -> Recommender:
     return fit_recommender(load_ratings(spark, data_dir), axis)
 
 
-def _with_all_pairs(spark: SparkSession, data_dir: str, axis: Axis) -> NeighborModel:
-    return NeighborModel.fit(load_ratings(spark, data_dir), axis)
+def _viewed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(to_links(read_table(spark, data_dir, "page_requests").dropna(subset=CELL)))
+
+
+def _viewed_scores(spark: SparkSession, data_dir: str, axis: Axis) -> DataFrame:
+    scores = _fit(spark, data_dir, axis).predict(_viewed(spark, data_dir))
+    return scores.withColumn("score", rounded(F.col("score")))

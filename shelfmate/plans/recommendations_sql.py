@@ -4,7 +4,7 @@ from shelfmate.plans.fragments_sql import (
     ALL_ENTRIES,
     IS_MARK,
     RATED,
-    USER_LISTS,
+    USER_PAGES,
     best,
     cosine,
     lists,
@@ -16,6 +16,8 @@ from shelfmate.plans.fragments_sql import (
 
 _AUTHORS = f"authors AS (SELECT DISTINCT item_id, {name_key('author')} AS author FROM books)"
 
+_REQUESTED = "SEMI JOIN page_requests USING (user_id, item_id)"
+
 _BOTH_SCORES = (
     scores("item", "rated"),
     scores("user", "rated"),
@@ -31,22 +33,23 @@ def _candidates(axis: str) -> str:
         RATED,
         scores(axis, "rated"),
         f"""SELECT user_id, item_id, src, similarity, n AS n_ratings, total / n AS mean_rating
-        FROM {axis}_terms""",
+        FROM {axis}_terms {_REQUESTED}""",
     )
 
 
-def _scores(axis: str) -> str:
-    select = f"SELECT user_id, item_id, round(score, 9) AS score FROM {axis}_scores"
+def _scores(axis: str, which: str = _REQUESTED) -> str:
+    select = f"SELECT user_id, item_id, round(score, 9) AS score FROM {axis}_scores {which}"
     return query(RATED, scores(axis, "rated"), select)
 
 
 ITEM_CANDIDATES = _candidates("item")
 USER_CANDIDATES = _candidates("user")
+ALL_ITEM_BASED_SCORES = _scores("item", which="")
 ITEM_BASED_SCORES = _scores("item")
 USER_BASED_SCORES = _scores("user")
 TOP_ITEMS_PER_USER = query(RATED, lists("item", "rated"), ALL_ENTRIES)
 TOP_USERS_PER_ITEM = query(RATED, lists("user", "rated"), ALL_ENTRIES)
-REGROUP_BY_USER = query(RATED, lists("user", "rated"), USER_LISTS, "SELECT * FROM user_lists")
+REGROUP_BY_USER = query(RATED, lists("user", "rated"), USER_PAGES)
 FLATTEN_RECOMMENDATIONS = query(RATED, lists("user", "rated", unseen=True), ALL_ENTRIES)
 RECOMMEND_UNSEEN_BOOKS = query(RATED, lists("item", "rated", unseen=True), ALL_ENTRIES)
 

@@ -7,14 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmate.operators import lookalikes, matrix, pairs, shelves, similarity
 from shelfmate.operators.axis import ITEM, USER, Axis, on_both_axes
 from shelfmate.operators.pairs import both_directions, name_pair
+from shelfmate.operators.reshaping import PAGE_SIZE
 from shelfmate.plans.inputs import load_cells, load_links, load_marks, load_ratings
 from shelfmate.sources.scratch import scratch_path
 from shelfmate.sources.sinks import write_table
 from shelfmate.sources.tables import read_table
 
-# Entries per record that suit a key-value store.
-_PAGE_SIZE = 128
-
 
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's ratings as one list."""
@@ -28,7 +26,7 @@ def item_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def paged_item_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book's ratings in pages, so that no record grows with a best-seller's audience."""
-    return matrix.profiles(load_ratings(spark, data_dir), ITEM, _PAGE_SIZE)
+    return matrix.profiles(load_ratings(spark, data_dir), ITEM, PAGE_SIZE)
 
 
 def pairable_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +94,7 @@ def neighbor_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def paged_neighbor_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored neighbour index in pages, so that no record grows with the catalogue."""
-    return _neighbor_index(spark, data_dir, _PAGE_SIZE)
+    return _neighbor_index(spark, data_dir, PAGE_SIZE)
 
 
 def item_adjusted_cosine(spark: SparkSession, data_dir: str) -> DataFrame:

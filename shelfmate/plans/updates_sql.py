@@ -9,6 +9,7 @@ from shelfmate.plans.fragments_sql import (
     best,
     coratings,
     cosine,
+    lists,
     query,
     scores,
     weighted_means,
@@ -33,6 +34,24 @@ MERGE_RATING_FEED = query(
     FROM rated ANTI JOIN deciding USING (user_id, item_id) GROUP BY user_id, item_id""",
 )
 
+_LAST_RATINGS = query(
+    RATED, "SELECT user_id, item_id, arg_max(rating, seq) AS rating FROM rated GROUP BY ALL"
+)
+
+
+def _lists_of(ratings: str) -> str:
+    held = f"held AS MATERIALIZED ({ratings})"
+    return query(held, lists("item", "held", unseen=True), ALL_ENTRIES)
+
+
+PUBLISH_LIST_CHANGES = f"""SELECT user_id, item_id,
+        CASE WHEN was.rank IS NULL THEN 'insert' WHEN now.rank IS NULL THEN 'delete' ELSE 'move' END
+            AS change,
+        was.rank AS old_rank, now.rank AS new_rank
+    FROM ({_lists_of(_LAST_RATINGS)}) was
+    FULL JOIN ({_lists_of(MERGE_RATING_FEED)}) now USING (user_id, item_id)
+    WHERE was.rank IS DISTINCT FROM now.rank"""
+
 PURGE_CLOSED_ACCOUNTS = query(
     RATED,
     coratings("item", "rated"),

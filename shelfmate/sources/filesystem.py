@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` that serves ``path``, and the path in Hadoop's form."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -23,7 +23,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     filesystem, location = resolve(spark, folder)
     if not filesystem.exists(location):
         return []
-    return [entry.getPath().getName() for entry in filesystem.listStatus(location)]
+    # The names cross from the JVM as one text, so a large folder costs no more calls than a small.
+    entries = filesystem.listStatus(location)
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    listing = _java(spark, "org.apache.commons.lang3.StringUtils").joinWith("\n", paths)
+    return [path.rpartition("/")[2] for path in listing.split("\n") if path]
+
+
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in and below a folder."""
+    filesystem, location = resolve(spark, folder)
+    return filesystem.getContentSummary(location).getLength()
 
 
 def require_absent(spark: SparkSession, *paths: str) -> None:
@@ -31,3 +41,7 @@ def require_absent(spark: SparkSession, *paths: str) -> None:
     taken = [path for path in paths if exists(spark, path)]
     if taken:
         raise FileExistsError(f"refusing to overwrite {', '.join(taken)}")
+
+
+def _java(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)

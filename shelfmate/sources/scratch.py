@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,7 @@ from shelfmate.sources.filesystem import resolve
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], str] = {}
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -33,7 +35,19 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     spark = session or rows.sparkSession
     path = scratch_path(spark, "table")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _table_folders[stored] = path
+    return stored
+
+
+def discard(stored: DataFrame) -> None:
+    """Remove a table that :func:`materialize` returned, such as a loop's last state.
+
+    It must not be used again. Any other DataFrame is left alone.
+    """
+    if path := _table_folders.pop(stored, None):
+        filesystem, location = resolve(stored.sparkSession, path)
+        filesystem.delete(location, True)
 
 
 @contextmanager

@@ -1,4 +1,4 @@
-"""The site's six raw Parquet tables, read with declared schemas."""
+"""The site's raw Parquet tables, read with declared schemas."""
 
 from __future__ import annotations
 
@@ -17,6 +17,9 @@ SCHEMAS = {
         "cover_url string"
     ),
     "readers": "user_id string, location string, age_text string",
+    "widget_ratings": (
+        "entry_id bigint, user_id string, item_id string, rating_text string, rated_at timestamp"
+    ),
 }
 
 

@@ -28,8 +28,8 @@ class BookMeans(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.decisions = self._table("decisions", DECISION_SCHEMA, CELL)
-        self.figures = self._table("figures", _FIGURES_SCHEMA, ["item_id"])
+        self.decisions = self._table("decisions", DECISION_SCHEMA, CELL, bucket_by=CELL)
+        self.figures = self._table("figures", _FIGURES_SCHEMA, ["item_id"], bucket_by=["item_id"])
 
     def result(self) -> DataFrame:
         return self.figures.read().drop("tallies")

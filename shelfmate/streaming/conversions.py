@@ -34,8 +34,8 @@ class RequestConversions(StreamJob):
     def __init__(self, spark: SparkSession, path: str, window: timedelta = timedelta(minutes=30)):
         super().__init__(spark, path)
         self._window = window
-        self.events = self._table("events", _EVENT_SCHEMA)
-        self.matches = self._table("matches", _MATCH_SCHEMA, ["request_id"])
+        self.events = self._table("events", _EVENT_SCHEMA, bucket_by=["slot"])
+        self.matches = self._table("matches", _MATCH_SCHEMA, ["request_id"], bucket_by=["slot"])
 
     def result(self) -> DataFrame:
         return self.matches.read().select("request_id", *CELL, "event_id", "rated_at")
@@ -56,11 +56,11 @@ class RequestConversions(StreamJob):
         events = batch.where(~is_request)
         self.events.commit(version, _first_per_moment(events))
 
-        waiting = self.matches.read(version - 1, matching=events.select(_PLACE), span="slot")
+        waiting = self.matches.read(version - 1, matching=events.select(_PLACE))
         requests = materialize(
             batch.where(is_request).select(_REQUEST).union(waiting.select(_REQUEST)).distinct()
         )
-        nearby = self.events.read(version, matching=requests.select(_PLACE), span="slot")
+        nearby = self.events.read(version, matching=requests.select(_PLACE))
         # Devices report whole seconds, so a slot has at most one option per second it covers.
         options = (
             _first_per_moment(nearby)

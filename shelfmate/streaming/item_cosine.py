@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from shelfmate.functions.numbers import count_of_pairs
 from shelfmate.operators.axis import CELL, ITEM
-from shelfmate.operators.feed import rate_events
+from shelfmate.operators.feed import dated_ratings
 from shelfmate.operators.matrix import CELL_SCHEMA, add_cells, to_cells
 from shelfmate.operators.pairs import PAIR, aggregate_pairs, as_side
 from shelfmate.operators.product import sparse_product
 from shelfmate.operators.similarity import moment_sums, to_similarity
 from shelfmate.sources.scratch import materialize, scratch_scope
-from shelfmate.streaming.job import StreamJob, without_copies
+from shelfmate.streaming.job import StreamJob
 
 _MOMENTS_SCHEMA = "a string, b string, dot double, norm_a double, norm_b double, support bigint"
 
@@ -25,10 +25,12 @@ class LiveItemCosine(StreamJob):
     ratings form with each other and with their users' earlier ones, and writes only those pairs.
     """
 
+    row_id = "event_id"
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.cells = self._table("cells", CELL_SCHEMA, CELL)
-        self.moments = self._table("similarity", _MOMENTS_SCHEMA, PAIR)
+        self.cells = self._table("cells", CELL_SCHEMA, CELL, bucket_by=["user_id"])
+        self.moments = self._table("similarity", _MOMENTS_SCHEMA, PAIR, bucket_by=PAIR)
 
     def start_from(self, cells: DataFrame) -> LiveItemCosine:
         """Write the starting tables from the history's cells, unless they are there already."""
@@ -42,7 +44,7 @@ class LiveItemCosine(StreamJob):
         return to_similarity(self.moments.read())
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return without_copies(rate_events(feed).select("event_id", *CELL, "rating"), "event_id")
+        return dated_ratings(feed)
 
     def apply(self, batch: DataFrame, version: int) -> None:
         new = to_cells(batch)

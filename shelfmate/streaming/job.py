@@ -7,29 +7,11 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelfmate.sources.scratch import materialize, scratch_scope
 from shelfmate.sources.versioned import VersionedTable
 
-# How long an id is remembered in order to recognise a copy of its row.
-COPY_HORIZON = "30 days"
-
-
-def without_copies(stream: DataFrame, id_column: str, horizon: str = COPY_HORIZON) -> DataFrame:
-    """Let each id through once.
-
-    Ids expire by processing time. A watermark on the rows' own times would bound the state too,
-    but would drop late rows, which must count.
-    """
-    return (
-        stream.withColumn("_seen_at", F.current_timestamp())
-        .withWatermark("_seen_at", horizon)
-        .dropDuplicatesWithinWatermark([id_column])
-        .drop("_seen_at")
-    )
-
 
 def triggered(writer: DataStreamWriter, interval: str | None) -> DataStreamWriter:
     """Run every ``interval``, or, if it is None, over what has arrived so far and then stop."""
@@ -49,6 +31,9 @@ class StreamJob(ABC):
     # The site tables that the job takes as streams, in the order of ``start``'s arguments.
     inputs: tuple[str, ...] = ("rating_feed",)
     output_mode = "append"
+    # If set, prepared rows with the same value in this column are copies and are applied once.
+    # They then need a ``day`` that follows from the row alone.
+    row_id: str | None = None
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
@@ -89,14 +74,31 @@ class StreamJob(ABC):
         with _overridden(self._spark, settings):
             return triggered(writer, interval).start()
 
-    def _table(self, name: str, schema: str, key: Sequence[str] = ()) -> VersionedTable:
-        return VersionedTable(self._spark, f"{self._path}/{name}", schema, key)
+    def _table(
+        self, name: str, schema: str, key: Sequence[str] = (), bucket_by: Sequence[str] = ()
+    ) -> VersionedTable:
+        return VersionedTable(self._spark, f"{self._path}/{name}", schema, key, bucket_by)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        version = batch_id + 1
         with scratch_scope(self._spark):
             stored = materialize(batch, self._spark)
+            if self.row_id is not None:
+                stored = self._without_copies(stored, version)
             if not stored.isEmpty():
-                self.apply(stored, batch_id + 1)
+                self.apply(stored, version)
+
+    def _without_copies(self, batch: DataFrame, version: int) -> DataFrame:
+        """Let each id through once, however late a copy comes.
+
+        Copies are exact, so they share their ``day``, and only those days' ids are looked at.
+        """
+        identity = ["day", self.row_id]
+        seen = self._table("seen_ids", f"day date, {self.row_id} bigint", bucket_by=["day"])
+        known = seen.read(version - 1, matching=batch.select(identity))
+        fresh = materialize(batch.distinct().join(known, identity, "left_anti"))
+        seen.commit(version, fresh)
+        return fresh
 
 
 @contextmanager

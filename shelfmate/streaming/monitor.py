@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmate.functions.times import utc_date
 from shelfmate.models.recommender import Recommender
-from shelfmate.operators.axis import CELL
-from shelfmate.operators.feed import rate_events
-from shelfmate.streaming.job import StreamJob, without_copies
+from shelfmate.operators.feed import dated_ratings
+from shelfmate.streaming.job import StreamJob
 
 _DAY_SCHEMA = "day date, n_events bigint, n_scored bigint, total_error double, mae double"
 
@@ -17,6 +15,8 @@ _DAY_SCHEMA = "day date, n_events bigint, n_scored bigint, total_error double, m
 class ErrorMonitor(StreamJob):
     """Scores each new rating with a frozen model and adds the miss to its UTC day, however late."""
 
+    row_id = "event_id"
+
     def __init__(self, spark: SparkSession, path: str, model: Recommender):
         super().__init__(spark, path)
         self._model = model
@@ -26,9 +26,7 @@ class ErrorMonitor(StreamJob):
         return self.days.read().drop("total_error")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        day = utc_date(F.col("rated_at")).alias("day")
-        events = rate_events(feed).select("event_id", *CELL, "rating", day)
-        return without_copies(events, "event_id")
+        return dated_ratings(feed)
 
     def apply(self, batch: DataFrame, version: int) -> None:
         misses = self._model.transform(batch).select(

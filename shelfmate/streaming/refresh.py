@@ -6,37 +6,39 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmate.models.recommender import Recommender
 from shelfmate.operators.axis import CELL
-from shelfmate.operators.feed import rate_events
+from shelfmate.operators.feed import dated_ratings
 from shelfmate.operators.lists import USER_LISTS_SCHEMA, lists_by_user
 from shelfmate.operators.matrix import CELL_SCHEMA, add_cells, to_cells
 from shelfmate.operators.reshaping import unnest
-from shelfmate.operators.skew import keep_keys
 from shelfmate.sources.scratch import materialize
-from shelfmate.streaming.job import StreamJob, without_copies
+from shelfmate.streaming.job import StreamJob
 
 
 class ListRefresher(StreamJob):
     """Rescores the users who rate something, with the similarities of a built item-based model.
 
-    A list is stored as one row, so replacing it drops its stale entries, even down to none.
+    A list is stored as one row, so replacing it drops its stale entries, even down to none. The
+    model's ratings are copied into buckets once, so a batch reads only those of its own users.
     """
 
+    row_id = "event_id"
+
     def __init__(self, spark: SparkSession, path: str, model: Recommender, n: int = 10):
         super().__init__(spark, path)
         self._model = model
         self._n = n
-        self.added = self._table("added_cells", CELL_SCHEMA)
+        self.cells = self._table("cells", CELL_SCHEMA, bucket_by=["user_id"])
         self.lists = self._table("lists", USER_LISTS_SCHEMA, ["user_id"])
 
     def result(self) -> DataFrame:
         return unnest(self.lists.read(), "recommendations").select(*CELL, "score", "rank")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return without_copies(rate_events(feed).select("event_id", *CELL, "rating"), "event_id")
+        return dated_ratings(feed)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        self.added.commit(version, to_cells(batch))
-        everyone = self._model.cells.unionByName(self.added.read(version))
-        profiles = materialize(add_cells(keep_keys(everyone, batch.select("user_id"))))
+        self.cells.replace(0, self._model.cells)
+        self.cells.commit(version, to_cells(batch))
+        profiles = materialize(add_cells(self.cells.read(version, batch.select("user_id"))))
         entries = self._model.recommend_from(profiles, self._n, exclude_seen=True)
         self.lists.commit(version, lists_by_user(entries, users=batch))

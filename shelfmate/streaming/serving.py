@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmate.functions.times import utc_date
 from shelfmate.models.neighbors import NeighborModel
 from shelfmate.operators.ranking import top_per_group
 from shelfmate.operators.similarity import nearest_first, nearest_neighbors
 from shelfmate.operators.skew import drop_keys, keep_keys, lookup
 from shelfmate.operators.tiling import tiled_join
 from shelfmate.sources.scratch import materialize
-from shelfmate.sources.versioned import VersionedTable
-from shelfmate.streaming.job import StreamJob, without_copies
+from shelfmate.streaming.job import StreamJob
 
 _ANSWER_SCHEMA = "request_id bigint, item_id string, similarity double, support bigint, rank int"
 # Who asks about which book. The visitor is an array, so that unknown visitors join as equals.
@@ -28,6 +28,7 @@ class RequestServer(StreamJob):
     """
 
     inputs = ("page_requests",)
+    row_id = "request_id"
 
     def __init__(
         self, spark: SparkSession, path: str, model: NeighborModel, n: int = 5, shortlist: int = 16
@@ -37,16 +38,18 @@ class RequestServer(StreamJob):
         self._n = n
         self._depth = max(n, shortlist)
         self._shortlists = materialize(nearest_neighbors(model.edges, self._depth))
-        self.answers = VersionedTable(spark, f"{path}/answers", _ANSWER_SCHEMA, compact_after=None)
+        self.answers = self._table("answers", _ANSWER_SCHEMA)
 
     def result(self) -> DataFrame:
         return self.answers.read()
 
     def prepare(self, requests: DataFrame) -> DataFrame:
-        questions = requests.where(F.col("item_id").isNotNull()).select(
-            "request_id", F.array("user_id").alias("visitor"), F.col("item_id").alias("src")
+        return requests.where(F.col("item_id").isNotNull()).select(
+            "request_id",
+            utc_date(F.col("requested_at")).alias("day"),
+            F.array("user_id").alias("visitor"),
+            F.col("item_id").alias("src"),
         )
-        return without_copies(questions, "request_id")
 
     def apply(self, batch: DataFrame, version: int) -> None:
         questions = batch.select(_QUESTION).distinct()
@@ -56,7 +59,7 @@ class RequestServer(StreamJob):
         )
 
         def answer(offers: DataFrame) -> DataFrame:
-            unrated = offers.join(rated, ["visitor", "dst"], "left_anti")
+            unrated = lookup(materialize(offers), rated, ["visitor", "dst"], "left_anti")
             return top_per_group(unrated, _QUESTION, nearest_first(), self._n)
 
         answers = materialize(answer(tiled_join(questions, self._shortlists, "src")))

@@ -7,12 +7,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfmate.functions.times import at_most_after, time_slot
+from shelfmate.functions.times import at_most_after, time_slot, utc_date
 from shelfmate.operators.axis import CELL
 from shelfmate.operators.feed import on_time, rate_events
 from shelfmate.operators.skew import lookup, lookup_small
 from shelfmate.sources.scratch import materialize
-from shelfmate.streaming.job import StreamJob, without_copies
+from shelfmate.streaming.job import StreamJob
 
 _VISIT_SCHEMA = (
     "user_id string, item_id string, slot bigint, first_at timestamp, last_at timestamp, n bigint"
@@ -30,18 +30,22 @@ class RatingSessions(StreamJob):
     per book and time slot, and a batch redoes only the sessions that its events can touch.
     """
 
+    row_id = "event_id"
+
     def __init__(self, spark: SparkSession, path: str, gap: timedelta = timedelta(minutes=30)):
         super().__init__(spark, path)
         self._gap = gap
-        self.visits = self._table("visits", _VISIT_SCHEMA)
-        self.sessions = self._table("sessions", _SESSION_SCHEMA, ["user_id", "started_at"])
+        self.visits = self._table("visits", _VISIT_SCHEMA, bucket_by=["user_id"])
+        self.sessions = self._table(
+            "sessions", _SESSION_SCHEMA, ["user_id", "started_at"], bucket_by=["user_id"]
+        )
 
     def result(self) -> DataFrame:
         return self.sessions.read()
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        events = on_time(rate_events(feed)).select("event_id", *CELL, "rated_at")
-        return without_copies(events, "event_id")
+        day = utc_date(F.col("rated_at")).alias("day")
+        return on_time(rate_events(feed)).select("event_id", *CELL, "rated_at", day)
 
     def apply(self, batch: DataFrame, version: int) -> None:
         visits = batch.groupBy(*CELL, time_slot(F.col("rated_at"), self._gap).alias("slot")).agg(
@@ -59,9 +63,8 @@ class RatingSessions(StreamJob):
             .select("user_id", "started_at")
         )
         since = earliest.union(reopened).groupBy("user_id").agg(F.min("since").alias("since"))
-        affected = lookup_small(self.visits.read(version), since, "user_id").where(
-            F.col("last_at") >= F.col("since")
-        )
+        own = self.visits.read(version, matching=batch.select("user_id"))
+        affected = lookup_small(own, since, "user_id").where(F.col("last_at") >= F.col("since"))
         sessions = _sessions_of(materialize(affected), self._gap)
         self.sessions.commit(version, sessions, deleted=reopened)
 

@@ -7,9 +7,9 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
-from tests.helpers import limits
+from tests.helpers import limits, plan_of
 from tests.odd_rows import write_with_odd_rows
 
 
@@ -58,3 +58,16 @@ def tight_limits(spark: SparkSession) -> Iterator[None]:
     """Limits so low that a few dozen rows make a hot key and nothing fits a broadcast."""
     with limits(spark, task_rows=20, hot_key_rows=60, pack_rows=8, broadcast_bytes=1):
         yield
+
+
+@pytest.fixture
+def written_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The physical plan of everything that is written during a test, intermediate tables too."""
+    plans, start_writer = [], DataFrameWriter.__init__
+
+    def start_and_note(writer: DataFrameWriter, rows) -> None:
+        plans.append(plan_of(rows))
+        start_writer(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", start_and_note)
+    return plans

@@ -7,8 +7,10 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta, timezone
 from io import StringIO
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,8 +24,19 @@ from shelfmate.sources.versioned import VersionedTable
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     """A DataFrame from tuples. ``schema`` is DDL or the name of a site table."""
     struct = StructType.fromDDL(SCHEMAS.get(schema, schema))
+    return spark.createDataFrame(_arrow_table(struct, rows), struct)
+
+
+def write_site(folder: Path, **tables: Iterable[tuple]) -> None:
+    """Write site tables from tuples."""
+    for name, rows in tables.items():
+        table = _arrow_table(StructType.fromDDL(SCHEMAS[name]), rows)
+        pq.write_table(table, folder / f"{name}.parquet")
+
+
+def _arrow_table(struct: StructType, rows: Iterable[tuple]) -> pa.Table:
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return pa.Table.from_pylist(records, to_arrow_schema(struct))
 
 
 def ratings_frame(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:

@@ -122,6 +122,7 @@ def write_with_odd_rows(source: Path, target: Path) -> None:
         "page_requests": requests + requests[:3],
         "books": _BOOKS + _BOOKS[:2],
         "readers": _READERS,
+        "widget_ratings": [],
     }
     for name, rows in additions.items():
         table = pq.read_table(source / f"{name}.parquet")

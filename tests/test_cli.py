@@ -7,7 +7,7 @@ import pytest
 from shelfmate.cli import main
 from shelfmate.jobs.merge import CurrentRatings
 from shelfmate.jobs.rebuild import Rebuild
-from shelfmate.plans.updates_sql import MERGE_RATING_FEED, PURGE_CLOSED_ACCOUNTS
+from shelfmate.plans.updates_sql import MERGE_RATING_FEED, PUBLISH_LIST_CHANGES, PURGE_CLOSED_ACCOUNTS
 from shelfmate.streaming.item_cosine import LiveItemCosine
 from tests.comparison import assert_rows, assert_same_table, run_sql
 from tests.helpers import at, frame
@@ -68,11 +68,18 @@ def test_merge(spark, small_data, tmp_path):
     assert_same_table(current.toArrow(), run_sql(MERGE_RATING_FEED, small_data))
 
 
-def test_purge_names_the_folder_left_to_drop(small_data, tmp_path, capsys):
+def test_purge_names_the_folders_left_to_drop(small_data, tmp_path, capsys):
     assert run("purge", small_data, tmp_path) == 0
-    summary, leftover = capsys.readouterr().out.splitlines()
+    summary, ratings, similarity = capsys.readouterr().out.splitlines()
     assert summary == f"{run_sql(PURGE_CLOSED_ACCOUNTS, small_data).num_rows} book pairs changed"
-    assert f"{tmp_path}/ratings/0000000000-full" in leftover
+    assert f"{tmp_path}/ratings/0000000000-full" in ratings
+    assert f"{tmp_path}/similarity/0000000000-full" in similarity
+
+
+def test_publish(small_data, tmp_path, capsys):
+    assert run("publish", small_data, tmp_path) == 0
+    n_changes = run_sql(PUBLISH_LIST_CHANGES, small_data).num_rows
+    assert capsys.readouterr().out == f"{n_changes} list entries changed\n"
 
 
 def test_query_by_name(spark, small_data, tmp_path, capsys):

@@ -13,7 +13,7 @@ from shelfmate.plans import insights, preparation, recommendations, similarities
 from shelfmate.plans.inputs import load_ratings
 from shelfmate.plans.insights_sql import EXACT_PUBLISHER_REACH
 from shelfmate.plans.preparation_sql import TRAIN_TEST_SPLIT
-from shelfmate.plans.recommendations_sql import ITEM_BASED_SCORES, RECOMMEND_UNSEEN_BOOKS
+from shelfmate.plans.recommendations_sql import ALL_ITEM_BASED_SCORES, RECOMMEND_UNSEEN_BOOKS
 from shelfmate.plans.similarities_sql import ALL_DUPLICATE_READERS, WHOLE_COLUMN_COSINE
 from tests.comparison import assert_rows, run_sql
 from tests.helpers import links_frame, ratings_frame
@@ -28,7 +28,8 @@ def truth(sql, data_dir):
 def share_of_good_entries(entries, data_dir):
     """Checks what must hold for every entry, and returns the share that is nearly the best."""
     exact = truth(RECOMMEND_UNSEEN_BOOKS, data_dir).query("rank <= 10")
-    scored = entries.merge(truth(ITEM_BASED_SCORES, data_dir), "left", CELL, suffixes=("", "_true"))
+    true_scores = truth(ALL_ITEM_BASED_SCORES, data_dir)
+    scored = entries.merge(true_scores, "left", CELL, suffixes=("", "_true"))
     np.testing.assert_allclose(scored.score, scored.score_true, atol=2e-9)
     assert entries.merge(truth(TRAIN_TEST_SPLIT, data_dir), on=CELL).empty
     assert not entries.duplicated(CELL).any()
@@ -42,9 +43,14 @@ def test_sampled_lists_lose_little(spark, medium_data):
     assert share_of_good_entries(entries, medium_data) >= 0.9
 
 
-def test_exact_lists_stand_in_when_the_sample_loses_too_much(spark, odd_data):
-    entries = sampled_lists(NeighborModel.fit(load_ratings(spark, odd_data)), max_loss=0.005)
-    assert share_of_good_entries(entries.toPandas(), odd_data) == 1
+def test_samples_that_lose_too_much_are_widened(spark, odd_data):
+    model = NeighborModel.fit(load_ratings(spark, odd_data))
+    narrow, widened = (
+        sampled_lists(model, max_loss=max_loss, favourite_neighbors=1).toPandas()
+        for max_loss in (1, 0.005)
+    )
+    assert share_of_good_entries(narrow, odd_data) < 0.8
+    assert share_of_good_entries(widened, odd_data) >= 0.97
 
 
 def test_duplicate_readers_are_exact_and_nearly_complete(spark, medium_data):

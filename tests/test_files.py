@@ -62,11 +62,18 @@ def test_ingest_cleans_ratings_and_quarantines_the_rest(spark, files, tmp_path):
     ],
 )
 def test_strict_load_names_the_bad_file_and_writes_nothing(spark, files, tmp_path, load):
-    with pytest.raises(BadRatingFiles, match=r"^bad lines in bad 1\+1%\.csv$"):
+    with pytest.raises(BadRatingFiles, match=r"^bad lines in 1 of the files: bad 1\+1%\.csv$"):
         load(spark, str(files), str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
 
 
+def test_strict_load_counts_the_bad_files_that_it_does_not_name(spark, files, tmp_path):
+    for number in range(22):
+        (files / f"junk-{number}.csv").write_text("junk")
+    with pytest.raises(BadRatingFiles, match="^bad lines in 23 of the files: .* and 3 more$"):
+        ingest_files(spark, str(files), str(tmp_path / "out"), strict=True)
+
+
 def test_strict_load_takes_a_file_that_passed(spark, files, tmp_path):
     loaded = ingest_files(spark, str(files / "good*"), str(tmp_path / "out"), strict=True)
     assert loaded.ratings.count() == 3
@@ -106,9 +113,21 @@ def test_long_list_can_be_written_in_pages(spark, tmp_path):
     (tmp_path / "ratings.csv").write_text("\n".join(lines))
     options = Options(page_size=10, **TRAIN_ON_ALL)
     outputs = run_user_based(spark, str(tmp_path / "ratings.csv"), str(tmp_path / "out"), options)
-    pages = outputs.recommendations.where("user_id = 'fan'").collect()
-    assert sorted(page.page for page in pages) == [0, 1, 2, 3]
-    assert sorted(int(book) for page in pages for _, book in page.recommendations) == [*range(40)]
+    pages = outputs.recommendations.where("user_id = 'fan'").sort("page").collect()
+    assert [(page.page, len(page.recommendations)) for page in pages] == [(n, 10) for n in range(4)]
+    books = [book for page in pages for _, book in page.recommendations]
+    assert books == sorted(map(str, range(40)), reverse=True)
+
+    by_item = run_item_based(spark, str(tmp_path / "ratings.csv"), str(tmp_path / "item"), options)
+    assert_rows(by_item.entries.where("user_id = 'fan'").select("rank"), zip(range(1, 40)))
+
+
+def test_a_random_split_parts_the_repeats_of_one_cell(spark, tmp_path):
+    (tmp_path / "ratings.csv").write_text("u;A;5\nu;B;7\n" * 200)
+    options = Options(split="random")
+    outputs = run_item_based(spark, str(tmp_path / "ratings.csv"), str(tmp_path / "out"), options)
+    mae, n_matched = outputs.error.first()
+    assert mae == 2 and 50 < n_matched < 110
 
 
 def test_equally_named_files_are_reported_apart(spark, tmp_path):

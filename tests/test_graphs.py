@@ -1,16 +1,12 @@
-"""Graph algorithms on shapes that need many passes, and the detection of rating rings."""
+"""Graph algorithms on shapes that need many passes."""
 
 import random
 from itertools import combinations
 
-from shelfmate.operators.feed import valid_events
 from shelfmate.operators.graph import k_core, rating_components
 from shelfmate.operators.itemsets import frequent_sets
-from shelfmate.operators.rings import rating_rings, standing_marks
-from shelfmate.plans.inputs import load_ratings
-from shelfmate.sources.scratch import materialize
 from tests.comparison import assert_rows
-from tests.helpers import at, frame, links_frame, ratings_frame
+from tests.helpers import links_frame
 
 
 def chain(names):
@@ -29,7 +25,7 @@ def test_long_chain_is_one_component(spark):
 
 def test_core_unravels_a_tail_link_by_link(spark):
     square = [(user, book) for user in "uv" for book in "AB"]
-    core = k_core(links_frame(spark, square + chain("ACDEF")), k=2)
+    core = k_core(links_frame(spark, square + chain("ACDEFGH")), k=2)
     assert_rows(core, [(*link, 2, 2) for link in square])
 
 
@@ -47,33 +43,3 @@ def test_frequent_sets_equal_brute_force(spark):
         for books in combinations("ABCDEFG", size)
     ]
     assert_rows(frequent_sets(links, 3), [row for row in counted if row[1] >= 3])
-
-
-def test_planted_ring_is_found_among_honest_readers(spark, medium_data):
-    # The ring and its marks are made up for the test. Each member hides behind two other ratings.
-    targets = {"own-1": "10", "own-2": "10", "rival-1": "1", "rival-2": "2"}
-    members = [f"shill-{n}" for n in range(6)]
-    marks = [(user, book, mark) for user in members for book, mark in targets.items()]
-    cover = [(user, f"{user}-{mark}", mark) for user in members for mark in ("6", "9")]
-    bystanders = [("fan", "own-1", "10"), ("fan", "rival-1", "8"), ("critic", "rival-1", "6")]
-    feed = [
-        (n, user, book, "rate", mark, at(minutes=n), at())
-        for n, (user, book, mark) in enumerate(marks[12:])
-    ]
-    feed.append((99, "shill-0", "own-2", "remove", None, at(), at()))
-
-    history = ratings_frame(spark, marks[:12] + cover + bystanders)
-    standing = materialize(
-        standing_marks(
-            load_ratings(spark, medium_data).union(history),
-            valid_events(frame(spark, "rating_feed", feed)),
-        )
-    )
-    withheld = materialize(rating_rings(standing))
-
-    ring = withheld.where("ring_id = 'shill-0'")
-    expected = [(user, book, 6) for user, book, _ in marks if (user, book) != ("shill-0", "own-2")]
-    assert_rows(ring.select("user_id", "item_id", "n_members"), expected)
-    evidence = ring.where("item_id = 'rival-1'").select("direction", "outsider_mean", "span_hours")
-    assert_rows(evidence.distinct(), [("down", 7.0, 8 / 60)])
-    assert withheld.count() - ring.count() < 0.002 * standing.count()

@@ -6,6 +6,8 @@ import pytest
 
 from shelfmate import ITEM, USER, NeighborModel, fit_recommender
 from shelfmate.models.implied import ImpliedNeighborModel
+from shelfmate.operators.matrix import CELL_SCHEMA, to_cells
+from shelfmate.sources.scratch import materialize
 from tests import brute_force
 from tests.brute_force import transposed
 from tests.comparison import assert_rows
@@ -68,3 +70,23 @@ def test_predictions(spark, rows):
     with limits(spark, task_rows=150, broadcast_bytes=1):
         predicted = fit(spark, rows, ITEM).predict(wanted)
     assert_rows(predicted, [row for row in brute_force.scores(rows) if row[0] in users])
+
+
+@pytest.mark.parametrize(
+    ("times", "rating"),
+    [
+        pytest.param(10**9, 7.0, id="endless repeats"),
+        pytest.param(1, 9780345451040.0, id="pasted book number"),
+        pytest.param(1, 1e17, id="huge rating"),
+    ],
+)
+def test_a_cell_s_own_ratings_leave_no_trace_in_its_score(spark, rows, times, rating):
+    rows = rows + [("hoarder", "X", 5.0), ("hoarder", "Y", 2.0), ("hoarder", "Y", 9.0)]
+    own = ("guest", "X", times, times * rating, times * rating**2)
+    cells = to_cells(ratings_frame(spark, [*rows, ("guest", "Y", 7.3)]))
+    cells = materialize(cells.union(frame(spark, CELL_SCHEMA, [own])))
+    model = ImpliedNeighborModel.from_cells(cells, ITEM)
+    wanted = frame(spark, "user_id string, item_id string", [own[:2]])
+    assert model.predict(wanted).first().score == pytest.approx(7.3, abs=1e-12)
+    listed = model.recommend_for(wanted, 2 * N_BOOKS).where("item_id = 'X'")
+    assert [entry.score for entry in listed.collect()] == [7.3]

@@ -3,14 +3,16 @@
 import numpy as np
 import pytest
 
+from shelfmate.models.factorization import SparseMatrix
 from shelfmate.models.factors import FactorModel, FactorTrainer, mean_marks
 from shelfmate.models.hybrid import fit_blend
 from shelfmate.models.segments import reader_habits, segment_readers
+from shelfmate.operators.top_products import top_products
 from shelfmate.plans import learning
 from shelfmate.plans.fragments_sql import IS_MARK, LINKS, RATED, SHARED_READERS, SPLIT, query
 from shelfmate.plans.preparation_sql import TRAIN_TEST_SPLIT
 from tests.comparison import assert_rows, run_sql
-from tests.helpers import frame, limits, ratings_frame
+from tests.helpers import frame, limits, links_frame, ratings_frame
 
 CELL = ["user_id", "item_id"]
 
@@ -19,25 +21,72 @@ def rms(values):
     return np.sqrt(np.mean(np.square(values)))
 
 
-def test_factor_model_beats_the_mean_on_held_out_marks(spark, medium_data):
-    def marks(side):
-        select = f"SELECT user_id, item_id, avg(number) AS mark FROM {side} WHERE {IS_MARK}"
-        return run_sql(query(RATED, SPLIT, f"{select} GROUP BY ALL"), medium_data).to_pandas()
+def marks(side, data_dir):
+    select = f"SELECT user_id, item_id, avg(number) AS mark FROM {side} WHERE {IS_MARK}"
+    return run_sql(query(RATED, SPLIT, f"{select} GROUP BY ALL"), data_dir).to_pandas()
+
+
+def error_of_the_mean(data_dir):
+    return rms(marks("train", data_dir).mark.mean() - marks("test", data_dir).mark)
+
 
+def test_factor_model_beats_the_mean_on_held_out_marks(spark, medium_data):
     predicted = learning.factor_rating_predictions(spark, medium_data).toPandas()
-    both = predicted.merge(marks("test"), "outer", CELL, validate="1:1")
+    both = predicted.merge(marks("test", medium_data), "outer", CELL, validate="1:1")
     np.testing.assert_allclose(both.rating, both.mark)
     assert both.prediction.between(1, 10).all()
-    assert rms(both.prediction - both.mark) <= 0.95 * rms(marks("train").mark.mean() - both.mark)
-
-
-@pytest.mark.parametrize("task_rows", [pytest.param(10, id="ids in parts"), 500_000])
-def test_factors_learn_tastes_that_biases_cannot(spark, tmp_path, task_rows):
+    assert rms(both.prediction - both.mark) <= 0.95 * error_of_the_mean(medium_data)
+
+
+def as_matrix(factors):
+    return np.array([vector for _, vector in sorted(factors.collect())])
+
+
+@pytest.mark.parametrize("confidence", [None, 5.0])
+def test_hot_ids_get_the_factors_that_solve_their_whole_equations(spark, confidence):
+    draw = np.random.default_rng(1)
+    is_rated = (draw.random((40, 12)) < 0.3) | (np.arange(12) == 0) | (np.arange(40) == 0)[:, None]
+    values = np.where(is_rated, 1.0 if confidence else draw.integers(-4, 5, is_rated.shape), 0.0)
+    rows = [(f"{user:02}", f"{book:02}", values[user, book]) for user, book in np.argwhere(is_rated)]
+    entries = frame(spark, "user_id string, item_id string, value double", rows)
+    whole = list(map(as_matrix, SparseMatrix(entries).factorize(3, 0.2, 2, confidence)))
+    with limits(spark, task_rows=20, pack_rows=5):
+        users, books = map(as_matrix, SparseMatrix(entries).factorize(3, 0.2, 2, confidence))
+    np.testing.assert_allclose(np.vstack([users, books]), np.vstack(whole), atol=1e-5)
+
+    weights = 1 + confidence * is_rated if confidence else is_rated
+    slope = (weights * (users @ books.T - values)) @ books + 0.2 * is_rated.sum(1)[:, None] * users
+    np.testing.assert_allclose(slope, 0, atol=1e-4)
+
+
+def test_lists_are_the_largest_products_of_all(spark):
+    draw = np.random.default_rng(2)
+    users = draw.standard_normal((50, 4)).astype(np.float32)
+    books = (draw.standard_normal((90, 4)) * draw.lognormal(0, 1, (90, 1))).astype(np.float32)
+    is_seen = draw.random((50, 90)) < np.linspace(0, 0.97, 50)[:, None]
+    scores = np.where(is_seen, -np.inf, users.astype(float) @ books.astype(float).T)
+    expected = [
+        (str(user), str(book), own[book], rank)
+        for user, own in enumerate(scores)
+        for rank, book in enumerate(np.argsort(-own)[:10], 1)
+        if not is_seen[user, book]
+    ]
+
+    def side(name, factors):
+        schema = f"{name}_id string, {name}_factors array<float>"
+        return frame(spark, schema, [(str(at), row) for at, row in enumerate(factors.tolist())])
+
+    links = links_frame(spark, [(str(user), str(book)) for user, book in np.argwhere(is_seen)])
+    with limits(spark, pack_rows=20):
+        entries = top_products(side("user", users), side("item", books), links, 10, block_books=7)
+    assert_rows(entries, expected)
+
+
+def test_factors_learn_tastes_that_biases_cannot(spark, tmp_path):
     cells = [(user, book) for user in range(20) for book in range(20)]
     rows = [(f"u{user}", f"b{book}", 9 if (user + book) % 2 else 3) for user, book in cells]
     held_out, train = rows[::7], [row for index, row in enumerate(rows) if index % 7]
-    with limits(spark, task_rows=task_rows):
-        trainer = FactorTrainer(mean_marks(ratings_frame(spark, train)))
+    trainer = FactorTrainer(mean_marks(ratings_frame(spark, train)))
     trainer.fit(rank=2, regularization=0.05).save(str(tmp_path / "model"))
 
     model = FactorModel.load(spark, str(tmp_path / "model"))
@@ -46,12 +95,13 @@ def test_factors_learn_tastes_that_biases_cannot(spark, tmp_path, task_rows):
     assert unknown.first().prediction == pytest.approx(model.mean)
 
 
-def test_tuning_picks_the_lowest_validation_error(spark, small_data):
-    trials = learning.tune_factor_model(spark, small_data).toPandas()
+def test_tuning_picks_a_model_that_beats_the_mean(spark, medium_data):
+    trials = learning.tune_factor_model(spark, medium_data).toPandas()
     (best,) = trials[trials.is_best].itertuples()
     assert len(trials) == 6
     assert best.validation_rmse == trials.validation_rmse.min()
     assert trials.test_rmse.notna().equals(trials.is_best)
+    assert best.test_rmse <= 0.95 * error_of_the_mean(medium_data)
 
 
 def test_interest_model_beats_popularity(spark, odd_data):

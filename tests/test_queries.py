@@ -1,13 +1,18 @@
 """Every exactly defined query against the SQL that states its result."""
 
 import importlib
+import random
+import re
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
+from shelfmate.plans import similarities
 from shelfmate.plans.catalogue import all_queries
+from shelfmate.sources.tables import read_table
 from tests.comparison import assert_same_table, run_sql
-from tests.helpers import limits, plan_of
+from tests.helpers import limits, plan_of, write_site
 
 QUERIES = all_queries()
 
@@ -17,11 +22,27 @@ def sql_of(name):
     return getattr(statements, name.upper(), None)
 
 
+@pytest.fixture(scope="module")
+def hub_data(spark, odd_data, tmp_path_factory):
+    """The awkward tables with two made-up hoarders, who also rate twice and negatively."""
+    folder = shutil.copytree(odd_data, tmp_path_factory.mktemp("hubs"), dirs_exist_ok=True)
+    ratings, books = (read_table(spark, odd_data, name).collect() for name in ("ratings", "books"))
+    books += [(f"rare-{n}", "", "", "", "", "") for n in range(300)]
+    draw = random.Random(4)
+    habits = [["5"]] * 9 + [["7.3"] * 3, ["2", "9"], ["5", "5.00001"], ["-1"], ["2", "-2"]]
+    for user, shelf in (("hoarder", books), ("collector", books[::3])):
+        for book in shelf:
+            for text in draw.choice(habits):
+                ratings.append((-len(ratings), user, book[0], text))
+    write_site(folder, ratings=ratings, books=books)
+    return str(folder)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
-def test_query_equals_its_sql(spark, odd_data, name):
+def test_query_equals_its_sql(spark, odd_data, written_plans, name):
     result = QUERIES[name](spark, odd_data)
-    plan = plan_of(result)
-    assert not any(node in plan for node in ("Cartesian", "NestedLoop", "Python", "InPandas"))
+    for plan in (*written_plans, plan_of(result)):
+        assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas|InArrow", plan), plan
     assert_same_table(result.toArrow(), run_sql(sql_of(name), odd_data))
 
 
@@ -34,6 +55,9 @@ def test_query_equals_its_sql(spark, odd_data, name):
         "slope_one_predictions",
         "merge_book_editions",
         "fit_rating_biases",
+        "backtest_weekly_rebuilds",
+        "merge_rating_feed",
+        "stream_error_monitor",
         "stream_rating_sessions",
         "stream_request_conversions",
     ],
@@ -48,10 +72,35 @@ def test_result_is_the_same_when_keys_are_split(spark, odd_data, name):
     ("name", "key", "entries"),
     [("item_profiles", ["item_id"], "profile"), ("neighbor_lists", ["axis", "src"], "neighbors")],
 )
-def test_pages_hold_the_entries_of_the_whole_lists(spark, odd_data, name, key, entries):
+def test_pages_in_order_are_the_whole_lists(spark, odd_data, monkeypatch, name, key, entries):
+    monkeypatch.setattr(similarities, "PAGE_SIZE", 7)
     pages = QUERIES[f"paged_{name}"](spark, odd_data)
-    whole = f"SELECT {', '.join(key)}, unnest({entries}, recursive := true) FROM ({sql_of(name)})"
-    assert_same_table(pages.select(*key, F.inline(entries)).toArrow(), run_sql(whole, odd_data))
+    assert pages.groupBy(*key, "page").count().where("count > 1").isEmpty()
+    assert pages.agg(F.max(F.size(entries))).first()[0] == 7
+    placed = pages.select(*key, "page", F.posexplode(entries)).select(
+        *key, (7 * F.col("page") + F.col("pos") + 1).cast("long").alias("place"), "col.*"
+    )
+    whole = f"""SELECT {", ".join(key)}, generate_subscripts({entries}, 1) AS place,
+        unnest({entries}, recursive := true) FROM ({sql_of(name)})"""
+    assert_same_table(placed.toArrow(), run_sql(whole, odd_data))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "similar_books",
+        "recommend_nearest_neighbors",
+        "explain_recommendations",
+        "slope_one_predictions",
+        "tune_neighbor_thresholds",
+    ],
+)
+def test_result_is_the_same_when_hubs_are_not_paired_up(spark, hub_data, written_plans, name):
+    with limits(spark, hot_key_rows=1000):
+        result = QUERIES[name](spark, hub_data)
+    paired_up = re.compile(r"collect_list\(struct\(b,")
+    assert not any(map(paired_up.search, (*written_plans, plan_of(result))))
+    assert_same_table(result.toArrow(), run_sql(sql_of(name), hub_data))
 
 
 def test_every_query_says_what_it_is_for():

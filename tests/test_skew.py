@@ -2,11 +2,14 @@
 
 import random
 import re
+from contextlib import redirect_stdout
+from io import StringIO
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfmate import ITEM, USER, NeighborModel
+from shelfmate.operators.evaluation import evaluate_lists
 from shelfmate.operators.lookalikes import sampled_whole_cosine
 from shelfmate.operators.matrix import latest_marks, profiles, to_cells, to_links, to_tallies
 from shelfmate.operators.pairs import overlaps
@@ -46,6 +49,33 @@ def test_salts_spread_the_hot_key_and_leave_the_others(spark, tight_limits):
     assert sum(group.key == "4" for group in groups) == 1
 
 
+def test_rows_that_salt_cannot_tell_apart_are_refused(spark, tight_limits):
+    rows = frame(spark, "key string, rating double", [("hot", n / 7) for n in range(300)])
+    with pytest.raises(ValueError, match="can't be told apart"):
+        lookup(rows, frame(spark, "key string", [("hot",)]), "key")
+
+
+def test_salt_comes_from_the_exact_fields_of_a_struct(spark, tight_limits):
+    fields = F.col("id").alias("a.b"), F.lit(0.5), F.create_map(F.lit(1), F.lit(2))
+    rows = skewed(spark, "id", 300).select("key", F.struct(*fields).alias("row"))
+    hot = HotKeys(rows, "key")
+    assert hot.salt(rows).groupBy(hot.join_keys).count().agg(F.max("count")).first()[0] <= 35
+
+
+def test_a_hot_test_cell_reaches_the_join_as_a_few_rows(spark):
+    rows = [("guest", "A", n % 10 + 1) for n in range(3000)]
+    rows += [(str(n), "Aé", 4) for n in range(6000)]
+    listed = [("guest", "A", 1.0), ("7", "A", 6.0), ("7", "B", 9.0)]
+    entries = frame(spark, "user_id string, item_id string, score double", listed)
+    error = evaluate_lists(entries, ratings_frame(spark, rows))
+    assert error.collect() == [(pytest.approx((3000 * 4.5 + 2) / 3001), 3001)]
+    # Adaptive execution notes how many rows each shuffle really moved.
+    with redirect_stdout(StringIO()) as plan:
+        error.explain("formatted")
+    moved = [float(count) for count in re.findall(r"rowCount=([\d.E+]+)", plan.getvalue())]
+    assert 6000 <= max(moved) <= 6100
+
+
 def test_lookup_allows_keys_of_different_widths(spark, tight_limits):
     rows = frame(spark, "id bigint, key int", [(n, 7) for n in range(100)])
     assert lookup(rows, frame(spark, "key bigint", [(7,)]), "key").count() == 100
@@ -193,6 +223,6 @@ class TestHotUserWithManyBooks:
 
     def test_pages_are_bounded_and_lose_nothing(self, ratings):
         pages = profiles(ratings, USER, page_size=30)
-        assert pages.agg(F.max(F.size("profile"))).first()[0] <= 45
+        assert pages.agg(F.max(F.size("profile"))).first()[0] == 30
         assert pages.where("page > 0").select("user_id").distinct().count() == 1
         assert_same(pages.select("user_id", F.inline("profile")), to_tallies(ratings))

@@ -8,10 +8,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from shelfmate.sources.scratch import materialize, scratch_scope, shared_folder
+from shelfmate.sources.scratch import discard, materialize, scratch_scope, shared_folder
 from shelfmate.sources.versioned import VersionedTable
 from tests.comparison import assert_rows
-from tests.helpers import frame
+from tests.helpers import frame, limits
 
 SCHEMA = "key string, value int"
 
@@ -34,6 +34,15 @@ def test_scope_removes_only_its_own_tables(spark):
     assert outer.count() == 3
 
 
+def test_discard_removes_only_what_was_stored_as_an_intermediate_table(spark):
+    stored = materialize(spark.range(3))
+    file = local_path(stored.inputFiles()[0])
+    discard(spark.read.parquet(str(file.parent)))
+    assert file.exists()
+    discard(stored)
+    assert not file.exists()
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -88,3 +97,28 @@ class TestVersionedTable:
         table.replace(1, rows(c=3))
         assert table.superseded() == []
         assert len(table.superseded(keep_previous=False)) == 1
+
+
+class TestBucketedTable:
+    @pytest.fixture
+    def table(self, spark, tmp_path):
+        table = VersionedTable(spark, str(tmp_path), SCHEMA, ["key"], ["key"], compact_after=3)
+        table.replace(0, frame(spark, SCHEMA, [(str(n), n) for n in range(20_000)]))
+        return table
+
+    def test_one_key_is_read_from_one_bucket(self, spark, table):
+        table.commit(1, frame(spark, SCHEMA, [(str(n), -n) for n in range(50)]))
+        with limits(spark, task_rows=100):
+            found = table.read(matching=frame(spark, "key string", [("7",)]))
+        assert_rows(found, [("7", -7)])
+        assert len({local_path(uri).parent.name for uri in found.inputFiles()}) == 1
+        assert len({local_path(uri).parent.name for uri in table.read().inputFiles()}) == 4
+
+    def test_small_changes_are_merged_without_rewriting_the_table(self, spark, table, tmp_path):
+        for version in range(1, 7):
+            gone = frame(spark, "key string", [(str(version),)])
+            table.commit(version, frame(spark, SCHEMA, [("0", version)]), deleted=gone)
+        assert_rows(table.read().where("value < 8"), [("0", 6), ("7", 7)])
+        assert_rows(table.read(as_of=5).where("value < 7"), [("0", 5), ("6", 6)])
+        assert len(list(tmp_path.glob("*-full-*"))) == 1
+        assert len(list(tmp_path.iterdir())) - len(table.superseded(keep_previous=False)) <= 3
