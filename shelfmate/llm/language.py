@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmate.llm.columns import utf8
-from shelfmate.llm.workers import export_package, map_values
+from shelfmate.llm.workers import map_values, prepare_workers
 from shelfmate.operators.ranking import top_per_group
 from shelfmate.operators.skew import lookup_small
 from shelfmate.sources.scratch import materialize
@@ -134,7 +134,7 @@ def fit_languages(
     languages. ``cost`` weighs errors against the margin. The model is sent to every executor, so
     labels that would make it larger than 128 MiB are refused.
     """
-    export_package(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
     texts = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
         "lang", F.xxhash64("text").alias("lot"), utf8("text").alias("text")
     )

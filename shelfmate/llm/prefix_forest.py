@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmate.llm.workers import export_package
+from shelfmate.llm.workers import prepare_workers
 from shelfmate.operators.ranking import top_per_group
 from shelfmate.operators.skew import every_part
 
@@ -71,7 +71,7 @@ def nearest_neighbors(
     sorts first. If either table is empty, so is the result.
     """
     spark = vectors.sparkSession
-    export_package(spark)
+    prepare_workers(spark)
     queries, vectors = _usable(queries), _usable(vectors)
     n_queries, cores = queries.count(), spark.sparkContext.defaultParallelism
     n_shards = max(1, math.ceil(vectors.count() / options.shard_rows))

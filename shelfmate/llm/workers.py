@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
@@ -13,26 +11,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
-_PACKAGE_PARENT = str(Path(__file__).resolve().parents[2])
+from shelfmate.workers import export_package
+
+BATCH_BYTES = 1024 * 1024
+
 _BATCH_ROWS = 2048
-_BATCH_BYTES = 4 * 1024 * 1024
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def export_package(spark: SparkSession) -> None:
-    """Let Python workers import this package from a checkout that isn't installed.
+def prepare_workers(spark: SparkSession) -> None:
+    """Make the package importable in tasks, and bound batches unless the session already does.
 
-    This serves workers that see the same files as the application. Others need the package
-    installed or passed with ``--py-files``.
+    By default a batch of texts grows to many megabytes, of which a worker and its executor each
+    hold several copies outside the heap.
     """
-    environment = spark.sparkContext.environment
-    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    if _PACKAGE_PARENT not in paths:
-        environment["PYTHONPATH"] = os.pathsep.join([*paths, _PACKAGE_PARENT])
+    export_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
 def map_values(values: Column, function: Callable[[Any], Any], returns: str) -> Column:
     """A column of the type ``returns`` that holds ``function`` of each of ``values``."""
-    export_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
@@ -46,7 +46,7 @@ def map_rows(
     rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
 ) -> DataFrame:
     """Stream each partition through ``transform``, which takes and yields tuples."""
-    export_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
@@ -70,7 +70,7 @@ def _in_batches(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
     for row in rows:
         batch.append(row)
         size += sum(len(value) for value in row if isinstance(value, (str, bytes)))
-        if len(batch) >= _BATCH_ROWS or size >= _BATCH_BYTES:
+        if len(batch) >= _BATCH_ROWS or size >= BATCH_BYTES:
             yield batch
             batch, size = [], 0
     if batch:
