@@ -10,10 +10,11 @@ exactly that of one scan over the whole text.
 from __future__ import annotations
 
 import base64
+import hashlib
 import re
 import sys
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cache, lru_cache
 from itertools import accumulate, groupby, pairwise
 
@@ -35,6 +36,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 TOKEN_ID = np.dtype("<u4")
 
 _LENGTH = np.dtype("<u4")
+_ENCODED = "struct<ids: binary, decoded: binary>"
 # Where a text is cut, this many pieces before the cut may differ from those of the whole text.
 _UNSURE_PIECES = 2
 _MAX_VOCABULARY_BYTES = 32 * 1024 * 1024
@@ -49,7 +51,8 @@ class Vocabulary:
     The pattern must match every character, capture no groups and never look behind.
     """
 
-    ranks: Broadcast
+    ranks: Broadcast = field(compare=False)
+    checksum: str
     pattern: str
 
     @classmethod
@@ -59,23 +62,32 @@ class Vocabulary:
         file = files.where(F.col("length") <= _MAX_VOCABULARY_BYTES).first()
         if file is None:
             raise ValueError(f"{path} is empty or larger than {_MAX_VOCABULARY_BYTES} bytes")
-        return cls(spark.sparkContext.broadcast(bytes(file.content)), pattern)
+        ranks = bytes(file.content)
+        return cls(spark.sparkContext.broadcast(ranks), hashlib.sha256(ranks).hexdigest(), pattern)
 
     @property
     def tokenizer(self) -> Tokenizer:
         """This process's tokenizer for the vocabulary."""
-        return _tokenizer(self.ranks.value, self.pattern)
+        return _tokenizer(self)
 
 
 def encode(
-    documents: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 32_768, overlap: int = 256
+    documents: DataFrame,
+    vocabulary: Vocabulary,
+    chunk_chars: int = 32_768,
+    overlap: int = 256,
+    round_trip: bool = False,
 ) -> DataFrame:
     """``documents`` with ``token_ids``: the whole ``text`` as little-endian 32-bit integers.
 
-    There are no special tokens. A text that fits one chunk is encoded where it lies, and only longer
-    ones are shuffled; ``doc_id`` spreads their copies. Neither ``chunk_chars`` nor ``overlap`` has a
-    bearing on the result. Null and empty texts have no tokens, and bytes that aren't UTF-8 become
-    U+FFFD. Repeated rows each get a row, no rows give none, and a column ``token_ids`` is replaced.
+    ``round_trip`` also adds ``decoded``, which :func:`decode` would make of the ids, without the
+    second Python worker per task that a call of it costs.
+
+    There are no special tokens. A text that fits one chunk is encoded where it lies, and only
+    longer ones are shuffled; ``doc_id`` spreads their copies. Neither ``chunk_chars`` nor
+    ``overlap`` has a bearing on the result. Null and empty texts have no tokens, and bytes that
+    aren't UTF-8 become U+FFFD. Repeated rows each get a row, no rows give none, and input columns
+    named like the added ones are replaced.
     """
     if min(chunk_chars, overlap) < 1:
         raise ValueError("chunk_chars and overlap must be at least 1")
@@ -83,41 +95,31 @@ def encode(
     text = utf8("row.text")
     is_long = F.length(text) > chunk_chars + overlap
 
-    def encode_chunk(chunk: bytes) -> bytes:
-        tokenizer = vocabulary.tokenizer
-        return tokenizer.encode(tokenizer.split(_decoded(chunk)))
-
-    def cut(texts: Iterator[tuple]) -> Iterator[tuple]:
-        for key, data in texts:
-            whole = _decoded(data)
-            for start in range(0, len(whole), chunk_chars):
-                yield key, start, whole[start : start + chunk_chars + overlap]
+    def finish(ids: bytes) -> tuple[bytes, bytes | None]:
+        return ids, vocabulary.tokenizer.decode(ids) if round_trip else None
 
-    def scan(chunk: str) -> bytes:
-        return np.fromiter(map(len, vocabulary.tokenizer.split(chunk)), _LENGTH).tobytes()
+    def encode_chunk(chunk: bytes) -> tuple:
+        tokenizer = vocabulary.tokenizer
+        return finish(tokenizer.encode(tokenizer.split(_decoded(chunk))))
 
-    def encode_scanned(document: dict) -> bytes:
+    def encode_scanned(document: dict) -> tuple:
         tokenizer, whole = vocabulary.tokenizer, _decoded(document["text"])
         scans = ((at["start"], np.frombuffer(at["lengths"], _LENGTH)) for at in document["scans"])
         runs = stitch(whole, scans, tokenizer.split)
-        return b"".join(tokenizer.encode(_between(whole, run)) for run in runs)
+        return finish(b"".join(tokenizer.encode(_between(whole, run)) for run in runs))
 
     key = F.concat_ws(" ", "row.doc_id", F.sha2(text, 256)).alias("key")
     long_rows = materialize(rows.where(is_long).select(key, "row"))
-    chunks = map_rows(long_rows.select("key", text), cut, "key string, start long, chunk string")
-    scanned = F.struct("start", map_values(F.col("chunk"), scan, "binary").alias("lengths"))
-    scans = (
-        chunks.distinct()
-        .select("key", scanned.alias("scan"))
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_list("scan")).alias("scans"))
-    )
-    stitched = map_values(F.struct(text.alias("text"), "scans"), encode_scanned, "binary")
+    scans = _scan_chunks(long_rows.select("key", text), vocabulary, chunk_chars, overlap)
+    stitched = map_values(F.struct(text.alias("text"), "scans"), encode_scanned, _ENCODED)
+    result = F.col("row").withField("token_ids", F.col("encoded.ids"))
+    if round_trip:
+        result = result.withField("decoded", F.col("encoded.decoded"))
     return (
         rows.where(~is_long)
-        .select("row", map_values(text, encode_chunk, "binary").alias("ids"))
+        .select("row", map_values(text, encode_chunk, _ENCODED).alias("encoded"))
         .union(lookup(long_rows, scans, "key").select("row", stitched))
-        .select(F.col("row").withField("token_ids", F.col("ids")).alias("row"))
+        .select(result.alias("row"))
         .select("row.*")
     )
 
@@ -199,9 +201,33 @@ class _PieceCache(dict):
         return ids
 
 
+def _scan_chunks(
+    texts: DataFrame, vocabulary: Vocabulary, chunk_chars: int, overlap: int
+) -> DataFrame:
+    """For each ``key`` with its text, the ``scans``: every chunk's start and piece lengths."""
+
+    def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for key, data in rows:
+            whole = _decoded(data)
+            for start in range(0, len(whole), chunk_chars):
+                yield key, start, whole[start : start + chunk_chars + overlap]
+
+    def scan(chunk: str) -> bytes:
+        return np.fromiter(map(len, vocabulary.tokenizer.split(chunk)), _LENGTH).tobytes()
+
+    scanned = F.struct("start", map_values(F.col("chunk"), scan, "binary").alias("lengths"))
+    return (
+        map_rows(texts, cut, "key string, start long, chunk string")
+        .distinct()
+        .select("key", scanned.alias("scan"))
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_list("scan")).alias("scans"))
+    )
+
+
 @lru_cache(maxsize=2)
-def _tokenizer(rank_file: bytes, pattern: str) -> Tokenizer:
-    return Tokenizer(rank_file, pattern)
+def _tokenizer(vocabulary: Vocabulary) -> Tokenizer:
+    return Tokenizer(vocabulary.ranks.value, vocabulary.pattern)
 
 
 @cache

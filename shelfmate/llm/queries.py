@@ -106,18 +106,17 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, with digests of the ids and of the decoded bytes."""
-    vocabulary = settings.load_vocabulary(spark)
     documents = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
-    return bpe.encode(documents, vocabulary).select("doc_id", *token_digests(vocabulary))
+    encoded = bpe.encode(documents, settings.load_vocabulary(spark), round_trip=True)
+    return encoded.select("doc_id", *token_digests())
 
 
-def token_digests(vocabulary: bpe.Vocabulary) -> list[Column]:
-    """The count of ``token_ids``, their SHA-256, and the SHA-256 of what they decode to."""
-    ids = F.col("token_ids")
+def token_digests() -> list[Column]:
+    """The count of ``token_ids``, their SHA-256, and that of the bytes ``decoded`` from them."""
     return [
-        bpe.token_count(ids).alias("n_tokens"),
-        F.sha2(ids, 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(ids, vocabulary), 256).alias("decoded_sha256"),
+        bpe.token_count(F.col("token_ids")).alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     ]
 
 

@@ -60,15 +60,21 @@ def test_odd_texts_make_the_round_trip(spark, vocabulary, chunk_chars, overlap):
     texts = [None, "", " ", "<|endoftext|>", "I'll  say\n\n it's 漢字 🙂\x00\x1c " * 9, prose(1, 7000)]
     texts += ["x" * 70_000 + " tail", " " * 900 + "a", "é" * 12]
     rows = [*enumerate(texts), (5, texts[5]), (5, texts[6]), (None, texts[5])]
-    documents = with_clashing_columns(frame(spark, TEXTS, rows), "token_ids", "scans")
-    encoded = encode(documents, vocabulary, chunk_chars, overlap)
+    documents = with_clashing_columns(frame(spark, TEXTS, rows), "token_ids", "scans", "decoded")
+    encoded = encode(documents, vocabulary, chunk_chars, overlap, round_trip=True)
     assert encoded.columns == documents.columns
+    decoded_apart = decode(F.col("token_ids"), vocabulary).alias("apart")
     assert_rows(
-        encoded.select("doc_id", "token_ids", decode(F.col("token_ids"), vocabulary).alias("back")),
-        [(doc_id, plain_ids(text), (text or "").encode()) for doc_id, text in rows],
+        encoded.select("doc_id", "token_ids", "decoded", decoded_apart),
+        [(doc_id, plain_ids(text), *[(text or "").encode()] * 2) for doc_id, text in rows],
     )
 
 
+def test_only_the_ids_are_added_by_default(spark, vocabulary):
+    encoded = encode(frame(spark, TEXTS, [(1, "Two words")]), vocabulary)
+    assert_rows(encoded, [(1, "Two words", plain_ids("Two words"))])
+
+
 def test_the_query_equals_tiktoken(spark, odd_corpus):
     expected = []
     for row in corpus_sql("FROM documents", odd_corpus).to_pylist():
