@@ -58,9 +58,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     ``step`` is the row's place in the files that ``docs`` is read from, so that the training order
     survives; it is null if they aren't read from files. A null text has no tokens.
     """
-    vocabulary = settings.load_vocabulary(spark)
-    encoded = bpe.encode(_with_steps(docs), vocabulary)
-    return encoded.select("doc_id", *token_digests(vocabulary), "step", "token_ids")
+    encoded = bpe.encode(_with_steps(docs), settings.load_vocabulary(spark), round_trip=True)
+    return encoded.select("doc_id", *token_digests(), "step", "token_ids")
 
 
 STAGES = [
