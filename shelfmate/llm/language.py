@@ -12,7 +12,8 @@ import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache
-from itertools import combinations
+from itertools import combinations, groupby, islice
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -23,9 +24,6 @@ from pyspark.sql import functions as F
 
 from shelfmate.llm.columns import utf8
 from shelfmate.llm.workers import map_values, prepare_workers
-from shelfmate.operators.ranking import top_per_group
-from shelfmate.operators.skew import lookup_small
-from shelfmate.sources.scratch import materialize
 
 UNDETERMINED = "und"
 
@@ -53,6 +51,10 @@ _MAX_MODEL_BYTES = 128 * 1024 * 1024
 _MAX_LANGUAGES = 500
 _MAX_EPOCHS = 50
 _TOLERANCE = 0.05
+# The draw aims at this multiple of a quota and this many texts more, so that it is nearly sure to
+# fill the quota although a language's distinct texts are only estimated.
+_OVERDRAW = 1.25
+_SPARE_TEXTS = 32
 
 Features = tuple[np.ndarray, np.ndarray]
 
@@ -135,20 +137,19 @@ def fit_languages(
     labels that would make it larger than 128 MiB are refused.
     """
     prepare_workers(labelled.sparkSession)
+    lot = F.xxhash64("text") / 2.0**64 + 0.5
     texts = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
-        "lang", F.xxhash64("text").alias("lot"), utf8("text").alias("text")
+        "lang", lot.alias("lot"), utf8("text").alias("text")
     )
-    lots = texts.select("lang", "lot").distinct()
-    drawn = materialize(top_per_group(lots, "lang", [F.asc("lot")], sample_rows))
-    labels = [row.lang for row in drawn.where(F.col("rank") == 1).take(_MAX_LANGUAGES + 1)]
-    groups = _group(labels, families)
+    census = texts.groupBy("lang").agg(F.approx_count_distinct("lot"))
+    sizes = dict(census.take(_MAX_LANGUAGES + 1))
+    groups = _group(list(sizes), families)
     lineups = [groups, *([(language,) for language in group] for group in groups)]
     duels = [duel for lineup in lineups for duel in combinations(lineup, 2)]
-    if len(labels) > _MAX_LANGUAGES or 4 * _FEATURES * len(duels) > _MAX_MODEL_BYTES:
+    if len(sizes) > _MAX_LANGUAGES or 4 * _FEATURES * len(duels) > _MAX_MODEL_BYTES:
         raise ValueError("too many languages for one model; divide them into more families")
 
-    sample = lookup_small(texts, drawn, ["lang", "lot"]).dropDuplicates(["lang", "rank"])
-    machines = dict(zip(duels, _fit_machines(sample, duels, sample_rows, cost)))
+    machines = _fit_machines(_draw(texts, sizes, duels, sample_rows), duels, cost) if duels else {}
 
     def contest(rivals: Sequence, lineup: Sequence) -> Contest:
         rows = np.array([machines[duel] for duel in combinations(lineup, 2)], np.float32)
@@ -190,34 +191,38 @@ def _group(labels: Sequence[str], families: Mapping[str, Sequence[str]]) -> list
     return list(map(tuple, groups.values()))
 
 
-def _fit_machines(
-    sample: DataFrame, duels: Sequence[tuple], sample_rows: int, cost: float
-) -> list[np.ndarray]:
-    if not duels:
-        return []
+def _draw(
+    texts: DataFrame, sizes: Mapping[str, int], duels: Sequence[tuple], sample_rows: int
+) -> DataFrame:
+    """For each ``duel``, a little over each language's ``quota`` of distinct texts.
+
+    A text is drawn if its lot, a hash from 0 to 1, lies under a bar that follows from the size of
+    its language. That is decided at the scan, so only drawn texts are shuffled.
+    """
     seats = [
-        {"lang": language, "duel": number, "sign": sign, "quota": math.ceil(sample_rows / len(side))}
+        (language, number, sign, math.ceil(sample_rows / len(side)), sizes[language])
         for number, duel in enumerate(duels)
         for sign, side in zip((1, -1), duel)
         for language in side
     ]
-    seated = sample.join(
-        F.broadcast(sample.sparkSession.createDataFrame(pa.Table.from_pylist(seats))), "lang"
-    )
+    table = pa.table(list(map(list, zip(*seats))), ["lang", "duel", "sign", "quota", "size"])
+    seated = texts.join(F.broadcast(texts.sparkSession.createDataFrame(table)), "lang")
+    bar = (_OVERDRAW * F.col("quota") + _SPARE_TEXTS) / F.col("size")
+    return seated.where(F.col("lot") <= bar).drop("size").distinct()
 
+
+def _fit_machines(drawn: DataFrame, duels: Sequence[tuple], cost: float) -> dict[tuple, np.ndarray]:
     def fit(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("rank", "ascending"), ("lang", "ascending")])
-        examples = [_features(text.as_py().decode(errors="replace")) for text in rows["text"]]
-        weights = fit_svm(examples, rows["sign"].to_pylist(), cost)
+        ordered = sorted(rows.to_pylist(), key=itemgetter("lang", "lot"))
+        languages = groupby(ordered, itemgetter("lang", "quota"))
+        sample = [row for (_, quota), run in languages for row in islice(run, quota)]
+        examples = [_features(row["text"].decode(errors="replace")) for row in sample]
+        weights = fit_svm(examples, [row["sign"] for row in sample], cost)
         return pa.table({"duel": rows["duel"][:1], "weights": [weights.tobytes()]})
 
-    fitted = (
-        seated.where(F.col("rank") <= F.col("quota"))
-        .repartition(2 * len(duels), "duel")
-        .groupBy("duel")
-        .applyInArrow(fit, "duel long, weights binary")
-    )
-    return [np.frombuffer(row.weights, np.float32) for row in sorted(fitted.collect())]
+    by_duel = drawn.repartition(2 * len(duels), "duel").groupBy("duel")
+    fitted = by_duel.applyInArrow(fit, "duel long, weights binary").collect()
+    return {duels[row.duel]: np.frombuffer(row.weights, np.float32) for row in fitted}
 
 
 def _features(text: str) -> Features:

@@ -57,6 +57,12 @@ def test_texts_without_letters_are_undetermined(spark, model):
     assert model.keep_identified(documents, 0.1).collect() == documents.tail(2)
 
 
+def test_the_sample_depends_on_neither_copies_nor_partitioning(spark, model):
+    rows = samples(range(40)) + samples([5]) * 300
+    again = fit_languages(frame(spark, LABELLED, rows).repartition(5), 30, families=FAMILIES)
+    assert np.array_equal(again.families.weights, model.families.weights)
+
+
 def test_the_solver_reaches_the_optimum():
     examples = [(np.array([axis]), np.array([1.0], np.float32)) for axis in (1, 1, 2)]
     # Minimising w² / 2 + n (1 - w)² gives w = 2n / (2n + 1).
