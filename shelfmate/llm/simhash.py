@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from shelfmate.llm.columns import document_key, utf8
+from shelfmate.llm.components import label_components
 from shelfmate.llm.workers import map_rows, map_values
-from shelfmate.operators.graph import connected_components
 from shelfmate.operators.skew import lookup, lookup_small
 from shelfmate.sources.scratch import materialize
 
@@ -147,7 +147,7 @@ def _components(documents: DataFrame, options: SimHashOptions) -> DataFrame:
     classes = materialize(
         rows.groupBy("fingerprint").agg(_first_of("key").alias("key"), F.count("*").alias("rows"))
     )
-    labels = connected_components(spanning_links(classes.select("fingerprint"), options))
+    labels = label_components(spanning_links(classes.select("fingerprint"), options))
     labelled = materialize(
         classes.join(labels.toDF("fingerprint", "label"), "fingerprint", "left")
         .where(F.col("label").isNotNull() | (F.col("rows") > 1))
