@@ -122,7 +122,7 @@ def token_digests() -> list[Column]:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language, from a model that never saw a third of them."""
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
     documents = read_corpus(spark, data_dir, "documents").withColumn("held_out", held_out)
     model = fit_languages(documents.where(~F.col("held_out")))
     return model.identify(documents).select("doc_id", "held_out", "lang_pred", "score")

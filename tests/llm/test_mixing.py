@@ -1,10 +1,12 @@
 """Targets, draws and training order of the source mix."""
 
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.errors import PySparkException
 
+from shelfmate.llm.columns import word_count
 from shelfmate.llm.mixing import cycle_schedules, mix_sources
 from shelfmate.llm.queries import source_mix
 from tests.helpers import frame
@@ -32,6 +34,13 @@ def plain_targets(sizes):
         capped |= over
 
 
+def test_words_end_at_ascii_white_space_only(spark):
+    texts = [None, *map("".join, product(["", *" \t\n\v\f\r\x1c\x85\xa0é"], repeat=4))]
+    counted = frame(spark, "text string", [(text,) for text in texts])
+    counts = counted.select("text", word_count("text")).collect()
+    assert all(count == len(words_of(text)) for text, count in counts)
+
+
 def test_the_query_meets_every_source_s_target(spark, odd_corpus):
     documents = {row["doc_id"]: row for row in corpus_sql("FROM documents", odd_corpus).to_pylist()}
     rows = source_mix(spark, odd_corpus).collect()
