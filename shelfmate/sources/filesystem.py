@@ -26,8 +26,8 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     # The names cross from the JVM as one text, so a large folder costs no more calls than a small.
     entries = filesystem.listStatus(location)
     paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-    listing = _java(spark, "org.apache.commons.lang3.StringUtils").joinWith("\n", paths)
-    return [path.rpartition("/")[2] for path in listing.split("\n") if path]
+    listing = _java(spark, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+    return [path.rpartition("/")[2] for path in listing.mkString("\n").split("\n") if path]
 
 
 def size_of(spark: SparkSession, folder: str) -> int:
