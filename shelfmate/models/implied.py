@@ -155,7 +155,8 @@ class ImpliedNeighborModel(Recommender):
     def _linked(self) -> DataFrame:
         """The corrections, the relays' links, and loops that cancel a relay's way back."""
         column = self.axis.column
-        loops = self.hub.select(column, column, *_link(F.lit(None), less=hub_factor() * hub_factor()))
+        way_back = hub_factor() * hub_factor()
+        loops = self.hub.select(column, column, *_link(F.lit(None), less=way_back))
         stored = both_directions(self.corrections.drop("cosine"))
         direct = stored.union(loops).withColumn("src", _direct("src"))
         relayed = self.hub.withColumn("sign", F.explode(F.lit(_SIGNS))).select(

@@ -7,8 +7,6 @@ just the head of that order: enough to hold ``k`` besides the partners that it h
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
