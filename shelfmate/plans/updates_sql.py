@@ -41,16 +41,20 @@ _LAST_RATINGS = query(
 
 def _lists_of(ratings: str) -> str:
     held = f"held AS MATERIALIZED ({ratings})"
-    return query(held, lists("item", "held", unseen=True), ALL_ENTRIES)
+    ranks = "SELECT user_id, item_id, rank FROM entries"
+    return query(held, lists("item", "held", unseen=True), ranks)
 
 
-PUBLISH_LIST_CHANGES = f"""SELECT user_id, item_id,
-        CASE WHEN was.rank IS NULL THEN 'insert' WHEN now.rank IS NULL THEN 'delete' ELSE 'move' END
+PUBLISH_LIST_CHANGES = query(
+    f"old_lists(user_id, item_id, old_rank) AS ({_lists_of(_LAST_RATINGS)})",
+    f"new_lists(user_id, item_id, new_rank) AS ({_lists_of(MERGE_RATING_FEED)})",
+    """SELECT user_id, item_id,
+        CASE WHEN old_rank IS NULL THEN 'insert' WHEN new_rank IS NULL THEN 'delete' ELSE 'move' END
             AS change,
-        was.rank AS old_rank, now.rank AS new_rank
-    FROM ({_lists_of(_LAST_RATINGS)}) was
-    FULL JOIN ({_lists_of(MERGE_RATING_FEED)}) now USING (user_id, item_id)
-    WHERE was.rank IS DISTINCT FROM now.rank"""
+        old_rank, new_rank
+    FROM old_lists FULL JOIN new_lists USING (user_id, item_id)
+    WHERE old_rank IS DISTINCT FROM new_rank""",
+)
 
 PURGE_CLOSED_ACCOUNTS = query(
     RATED,

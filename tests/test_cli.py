@@ -7,7 +7,11 @@ import pytest
 from shelfmate.cli import main
 from shelfmate.jobs.merge import CurrentRatings
 from shelfmate.jobs.rebuild import Rebuild
-from shelfmate.plans.updates_sql import MERGE_RATING_FEED, PUBLISH_LIST_CHANGES, PURGE_CLOSED_ACCOUNTS
+from shelfmate.plans.updates_sql import (
+    MERGE_RATING_FEED,
+    PUBLISH_LIST_CHANGES,
+    PURGE_CLOSED_ACCOUNTS,
+)
 from shelfmate.streaming.item_cosine import LiveItemCosine
 from tests.comparison import assert_rows, assert_same_table, run_sql
 from tests.helpers import at, frame

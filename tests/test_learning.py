@@ -47,7 +47,8 @@ def test_hot_ids_get_the_factors_that_solve_their_whole_equations(spark, confide
     draw = np.random.default_rng(1)
     is_rated = (draw.random((40, 12)) < 0.3) | (np.arange(12) == 0) | (np.arange(40) == 0)[:, None]
     values = np.where(is_rated, 1.0 if confidence else draw.integers(-4, 5, is_rated.shape), 0.0)
-    rows = [(f"{user:02}", f"{book:02}", values[user, book]) for user, book in np.argwhere(is_rated)]
+    rated = np.argwhere(is_rated)
+    rows = [(f"{user:02}", f"{book:02}", values[user, book]) for user, book in rated]
     entries = frame(spark, "user_id string, item_id string, value double", rows)
     whole = list(map(as_matrix, SparseMatrix(entries).factorize(3, 0.2, 2, confidence)))
     with limits(spark, task_rows=20, pack_rows=5):
