@@ -11,7 +11,7 @@ from shelfmate.sources.scratch import materialize
 from tests import brute_force
 from tests.brute_force import transposed
 from tests.comparison import assert_rows
-from tests.helpers import frame, limits, plan_of, ratings_frame
+from tests.helpers import frame, limits, ratings_frame
 
 N_BOOKS = 220
 
@@ -52,9 +52,9 @@ def test_every_score_comes_from_a_small_table(spark, rows):
     assert_rows(model.recommend(N_BOOKS), brute_force.top(brute_force.scores(rows), N_BOOKS))
 
 
-def test_short_lists_skip_most_of_the_relay(spark, rows):
+def test_short_lists_skip_most_of_the_relay(spark, rows, written_plans):
     entries = fit(spark, transposed(rows), USER).recommend(3, exclude_seen=True)
-    assert "_on_hub" in plan_of(entries)
+    assert any("_on_hub" in plan for plan in written_plans)
     assert_rows(entries, transposed(brute_force.top(brute_force.scores(rows, True), 3)))
 
 

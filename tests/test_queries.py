@@ -90,7 +90,6 @@ def test_pages_in_order_are_the_whole_lists(spark, odd_data, monkeypatch, name,
     [
         "similar_books",
         "recommend_nearest_neighbors",
-        "explain_recommendations",
         "slope_one_predictions",
         "tune_neighbor_thresholds",
     ],
@@ -103,5 +102,12 @@ def test_result_is_the_same_when_hubs_are_not_paired_up(spark, hub_data, written
     assert_same_table(result.toArrow(), run_sql(sql_of(name), hub_data))
 
 
+def test_explanations_are_the_same_when_the_hub_s_pairs_are_implied(spark, hub_data, written_plans):
+    with limits(spark, hot_key_rows=1000):
+        result = QUERIES["explain_recommendations"](spark, hub_data)
+    assert any("relay:" in plan for plan in written_plans)
+    assert_same_table(result.toArrow(), run_sql(sql_of("explain_recommendations"), hub_data))
+
+
 def test_every_query_says_what_it_is_for():
     assert all(query.__doc__ for query in QUERIES.values())
