@@ -29,7 +29,7 @@ _PAGE_TAGS = ("html", "body")
 
 
 def extract_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
-    """``pages`` with the article in ``html`` as the column ``text``, which replaces any such column.
+    """``pages`` with the article in ``html`` as ``text``, which replaces any such column.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and readers'
     comments are left out. Character references are decoded, white space in a block becomes one

@@ -124,7 +124,7 @@ def _source_key() -> Column:
 
 
 def _integrate(schedules: DataFrame) -> DataFrame:
-    """Each schedule's ``knots``, the ``areas`` under it up to each knot, and its mean ``weight``."""
+    """Each schedule's ``knots``, the ``areas`` under it up to each, and its mean ``weight``."""
     weights = F.col("weights").cast("array<double>")
     is_valid = (F.size(weights) > 0) & F.forall(weights, lambda w: (w >= 0) & (w < float("inf")))
     checked = (

@@ -131,7 +131,7 @@ def _tokens() -> Column:
 
 
 def _frequent_sets(blocked: DataFrame, min_count: int, options: MiningOptions) -> DataFrame:
-    """Each ``rule`` of few enough tokens that ``min_count`` transactions hold, with its ``freq``."""
+    """Each ``rule`` of few enough tokens that ``min_count`` transactions hold, and its ``freq``."""
     width, stride = options.basket_tokens, max(1, options.basket_tokens // 2)
     last_start = F.greatest(F.size("tokens") - width + stride, F.lit(1))
     starts = blocked.withColumn("start", F.explode(F.sequence(F.lit(1), last_start, F.lit(stride))))

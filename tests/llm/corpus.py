@@ -82,7 +82,7 @@ def plain_near_copies(fingerprints: dict[int, int], radius: int = 3) -> dict[int
 def plain_encoding() -> tiktoken.Encoding:
     lines = (Path(os.environ["TOKENIZER_DIR"]) / RANK_FILE).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def corpus_sql(sql: str, data_dir: str) -> pa.Table:

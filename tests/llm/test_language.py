@@ -37,7 +37,8 @@ def model(spark):
 
 def test_related_languages_are_told_apart_within_their_family(model):
     assert model.languages == sorted(SYLLABLES)
-    assert [contest.weights.shape[1] for contest in (model.families, *model.members)] == [3, 0, 3, 1]
+    contests = (model.families, *model.members)
+    assert [contest.weights.shape[1] for contest in contests] == [3, 0, 3, 1]
     held_out = samples(range(100, 130))
     assert np.mean([model.predict(text)[0] == language for text, language in held_out]) >= 0.97
 

@@ -54,7 +54,8 @@ def test_the_query_meets_every_source_s_target(spark, odd_corpus):
         largest[row.source] = max(largest[row.source], row.size)
     targets = plain_targets(sizes)
     for row in rows:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert abs(taken[row.source] - row.target) <= largest[row.source] / 2
 
 

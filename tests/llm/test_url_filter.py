@@ -38,7 +38,7 @@ def test_rules_are_those_of_counting_every_combination(mined):
     urls, blocked = Counter(), Counter()
     for url, is_blocked in labelled_urls(1, 2000, noise=0.03):
         parts = zip(["host", "path"], url.removeprefix("https://").split("/", 1))
-        tokens = sorted(f"{tag}:{word}" for tag, part in parts for word in re.findall("[a-z]+", part))
+        tokens = sorted(f"{tag}:{run}" for tag, part in parts for run in re.findall("[a-z]+", part))
         rules = [rule for size in (1, 2, 3) for rule in combinations(tokens, size)]
         urls.update(rules)
         blocked.update(rules if is_blocked else [])

@@ -73,7 +73,8 @@ def test_the_files_can_be_read_from_start_to_end(site):
         with gzip.open(path) as archive:
             while version := archive.readline():
                 assert version == b"WARC/1.1\r\n"
-                headers = dict(line.strip().split(b": ") for line in iter(archive.readline, b"\r\n"))
+                fields = iter(archive.readline, b"\r\n")
+                headers = dict(field.strip().split(b": ") for field in fields)
                 assert headers[b"WARC-Date"] == b"2025-03-10T12:00:00Z"
                 assert archive.read(int(headers[b"Content-Length"])).startswith(b"HTTP/1.1 200")
                 assert archive.read(4) == b"\r\n\r\n"
