@@ -40,8 +40,9 @@ _ENCODED = "struct<ids: binary, decoded: binary>"
 # Where a text is cut, this many pieces before the cut may differ from those of the whole text.
 _UNSURE_PIECES = 2
 _MAX_VOCABULARY_BYTES = 32 * 1024 * 1024
-_CACHED_PIECES = 250_000
+_CACHED_PIECES = 40_000
 _CACHED_PIECE_CHARS = 32
+_CODE_POINTS_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -234,10 +235,12 @@ def _tokenizer(vocabulary: Vocabulary) -> Tokenizer:
 def _newer_characters() -> re.Pattern:
     """Letters and digits that ``regex`` knows from a later Unicode version than tiktoken does."""
     letters_and_digits = r"[\p{L}\p{N}]+"
-    every = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
-    known = "".join(regex.findall(letters_and_digits, every))
     probe = _encoding(letters_and_digits, {bytes([byte]): byte for byte in range(256)})
-    newer = sorted(set(known).difference(probe.decode(probe.encode_ordinary(known))))
+    newer = []
+    for start in range(0, sys.maxunicode, _CODE_POINTS_AT_ONCE):
+        points = np.arange(start, start + _CODE_POINTS_AT_ONCE, dtype="<u4").tobytes()
+        known = "".join(regex.findall(letters_and_digits, points.decode("utf-32-le", "ignore")))
+        newer += sorted(set(known).difference(probe.decode(probe.encode_ordinary(known))))
     if not newer:
         return re.compile("(?!)")
     runs = [list(run) for _, run in groupby(enumerate(newer), lambda at: ord(at[1]) - at[0])]
