@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache
 from itertools import combinations, groupby, islice
@@ -110,7 +110,7 @@ class LanguageModel:
         return documents.withColumns({name: guess[name] for name in ("lang_pred", "score")})
 
     def keep_identified(self, documents: DataFrame, min_score: float) -> DataFrame:
-        """The rows, unchanged, that :meth:`identify` gives a language with ``min_score`` or more."""
+        """The unchanged rows that :meth:`identify` gives a language with ``min_score`` or more."""
         guess = self._guess(documents)
         return documents.where((guess["lang_pred"] != UNDETERMINED) & (guess["score"] >= min_score))
 
@@ -212,13 +212,18 @@ def _draw(
 
 
 def _fit_machines(drawn: DataFrame, duels: Sequence[tuple], cost: float) -> dict[tuple, np.ndarray]:
-    def fit(rows: pa.Table) -> pa.Table:
-        ordered = sorted(rows.to_pylist(), key=itemgetter("lang", "lot"))
-        languages = groupby(ordered, itemgetter("lang", "quota"))
+    """Texts become features as they arrive, so a task's memory doesn't depend on their length."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = []
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            row["features"] = _features(row.pop("text").decode(errors="replace"))
+            rows.append(row)
+        rows.sort(key=itemgetter("lang", "lot"))
+        languages = groupby(rows, itemgetter("lang", "quota"))
         sample = [row for (_, quota), run in languages for row in islice(run, quota)]
-        examples = [_features(row["text"].decode(errors="replace")) for row in sample]
-        weights = fit_svm(examples, [row["sign"] for row in sample], cost)
-        return pa.table({"duel": rows["duel"][:1], "weights": [weights.tobytes()]})
+        weights = fit_svm(*zip(*map(itemgetter("features", "sign"), sample)), cost)
+        yield pa.record_batch({"duel": [sample[0]["duel"]], "weights": [weights.tobytes()]})
 
     by_duel = drawn.repartition(2 * len(duels), "duel").groupBy("duel")
     fitted = by_duel.applyInArrow(fit, "duel long, weights binary").collect()
