@@ -28,3 +28,8 @@ def for_each(
             for key in keys
         }
         return {key: future.result() for key, future in futures.items()}
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """The results of steps that may run in any order, such as writes to different tables."""
+    return list(for_each(spark, steps, lambda step: step()).values())

@@ -17,6 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmate.concurrency import side_by_side
 from shelfmate.functions.ratings import SPLIT_SEED, TRAIN_PERCENT
 from shelfmate.jobs.ingest import parse_files
 from shelfmate.models.fitting import fit_recommender
@@ -116,16 +117,18 @@ def _run(
         if options.min_ratings > 1:
             train = filter_min_ratings(train, USER if axis == ITEM else ITEM, options.min_ratings)
         model = fit_recommender(train, axis, options.pairs)
-        entries = model.recommend(options.n, options.exclude_seen)
-
-        if axis == ITEM:
-            nested = lists_by_user(entries, model.cells, options.page_size)
-            lists = write(nested, paths.recommendations)
-            entries = _entries_of(lists, options.page_size)
-        else:
-            entries = write(entries, paths.entries, ENTRY_SCHEMA)
-            lists = write(lists_by_user(entries, None, options.page_size), paths.recommendations)
-        rejects = write(rejects_of(parsed), paths.rejects, REJECT_SCHEMA)
+        ranked = model.recommend(options.n, options.exclude_seen)
+
+        def write_lists() -> tuple[DataFrame, DataFrame]:
+            if axis == ITEM:
+                nested = lists_by_user(ranked, model.cells, options.page_size)
+                lists = write(nested, paths.recommendations)
+                return lists, _entries_of(lists, options.page_size)
+            flat = write(ranked, paths.entries, ENTRY_SCHEMA)
+            return write(lists_by_user(flat, None, options.page_size), paths.recommendations), flat
+
+        write_rejects = partial(write, rejects_of(parsed), paths.rejects, REJECT_SCHEMA)
+        (lists, entries), rejects = side_by_side(spark, write_lists, write_rejects)
         error = None
         if options.evaluate:
             error = write(evaluate_lists(entries, test), paths.error, ERROR_SCHEMA)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmate.concurrency import side_by_side
 from shelfmate.operators.axis import CELL
 from shelfmate.operators.feed import DECISION_SCHEMA, overriding_decisions, valid_events
 from shelfmate.operators.reshaping import rows_of
@@ -57,5 +58,8 @@ class BookMeans(StreamJob):
             F.try_divide(F.sum(F.col("rating") * F.col("times")), n_raters).alias("mean_rating"),
             F.collect_list(F.when(is_held, F.struct("rating", "times"))).alias("tallies"),
         )
-        self.decisions.commit(version, changes)
-        self.figures.commit(version, figures)
+        side_by_side(
+            self._spark,
+            lambda: self.decisions.commit(version, changes),
+            lambda: self.figures.commit(version, figures),
+        )
