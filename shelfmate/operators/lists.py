@@ -34,8 +34,9 @@ def lists_by_user(
     lists = pages.agg(best_first.alias("recommendations"))
     if users is None:
         return lists
-    everyone = users.select("user_id").distinct().join(lists, "user_id", "left").fillna(0)
-    return everyone.withColumn("recommendations", F.coalesce("recommendations", F.array()))
+    # The planner sizes the lists by the far fewer ratings behind them, and would broadcast them.
+    everyone = users.select("user_id").distinct().join(lists.hint("merge"), "user_id", "left")
+    return everyone.fillna(0).withColumn("recommendations", F.coalesce("recommendations", F.array()))
 
 
 def lists_by_book(entries: DataFrame) -> DataFrame:
