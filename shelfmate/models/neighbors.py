@@ -19,7 +19,7 @@ from shelfmate.operators.similarity import (
     first_pair_cosine,
     merge_parallel_pairs,
 )
-from shelfmate.sources.scratch import materialize
+from shelfmate.sources.scratch import materialize, materialize_all
 
 PairMode = Literal["all", "first"]
 
@@ -44,11 +44,10 @@ class NeighborModel(Recommender):
         """
         if pairs not in ("all", "first"):
             raise ValueError(f"pairs must be 'all' or 'first', not {pairs!r}")
-        cells = materialize(to_cells(ratings))
         if pairs == "all":
-            return cls.from_cells(cells, axis)
+            return cls.from_cells(materialize(to_cells(ratings)), axis)
         links = filter_similarity(drop_self_pairs(first_pair_cosine(ratings, axis)))
-        return cls(axis, cells, materialize(merge_parallel_pairs(links)))
+        return cls(axis, *materialize_all(to_cells(ratings), merge_parallel_pairs(links)))
 
     @classmethod
     def from_cells(cls, cells: DataFrame, axis: Axis = ITEM) -> NeighborModel:

@@ -12,10 +12,12 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfmate.concurrency import side_by_side
 from shelfmate.sources.filesystem import resolve
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -40,6 +42,11 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     return stored
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """:func:`materialize` for tables that don't depend on each other, computed side by side."""
+    return side_by_side(tables[0].sparkSession, *(partial(materialize, rows) for rows in tables))
+
+
 def discard(stored: DataFrame) -> None:
     """Remove a table that :func:`materialize` returned, such as a loop's last state.
 
