@@ -79,13 +79,18 @@ def _payload(tiles: Tiles) -> Column:
 
 
 def _paths_by_row(tiles: Tiles, row: list[str], where: PathFilter | None) -> DataFrame:
-    """The joined rows, filtered before they are shuffled and partitioned by ``row``."""
-    pack = F.collect_list(_payload(tiles)).alias("_pack")
+    """The joined rows, filtered before they are shuffled and partitioned by ``row``.
+
+    Sorting the few packs makes the many paths arrive row by row, in runs of falling ids. The
+    aggregate then stays within the processor's cache, and a ranking finds its ties in order.
+    """
+    pack = F.sort_array(F.collect_list(_payload(tiles)), asc=False).alias("_pack")
     packs = tiles.place(tiles.right).groupBy(tiles.keys).agg(pack)
     packed = tiles.place(tiles.left).join(packs.hint("merge"), tiles.keys)
     if where is not None:
         packed = packed.withColumn("_pack", F.filter("_pack", where))
-    return packed.repartition(tiles.n_tasks, *row).select(*tiles.left.columns, F.inline("_pack"))
+    by_row = packed.repartition(tiles.n_tasks, *row).sortWithinPartitions(*row)
+    return by_row.select(*tiles.left.columns, F.inline("_pack"))
 
 
 def _heavy_rows(tiles: Tiles, row: list[str]) -> DataFrame | None:
