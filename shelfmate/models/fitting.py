@@ -9,7 +9,7 @@ from shelfmate.models.neighbors import NeighborModel, PairMode
 from shelfmate.models.recommender import Recommender
 from shelfmate.operators.axis import ITEM, Axis
 from shelfmate.operators.matrix import to_cells
-from shelfmate.operators.pairs import aggregate_pair_tiles, pair_tiles
+from shelfmate.operators.pairs import aggregate_pair_tiles, avoidable_hubs, pair_tiles
 from shelfmate.operators.similarity import filter_similarity, moment_sums, to_similarity
 from shelfmate.sources.scratch import materialize
 
@@ -25,9 +25,10 @@ def fit_recommender(ratings: DataFrame, axis: Axis = ITEM, pairs: PairMode = "al
 
 
 def recommender_from_cells(cells: DataFrame, axis: Axis = ITEM) -> Recommender:
-    """Store every pair of neighbours, unless a single profile would cause a large part of them."""
+    """Store every pair of neighbours, unless a few profiles would cause a large part of them."""
     tiles = pair_tiles(cells, axis)
-    if tiles.one_hub_dominates:
-        return ImpliedNeighborModel.from_cells(cells, axis)
+    hubs = avoidable_hubs(cells, axis, tiles)
+    if hubs is not None:
+        return ImpliedNeighborModel.from_cells(cells, axis, hubs)
     pairs = to_similarity(aggregate_pair_tiles(tiles, moment_sums()))
     return NeighborModel(axis, cells, materialize(filter_similarity(pairs)))

@@ -1,4 +1,4 @@
-"""Exact scores when one profile is too long to be paired up.
+"""Exact scores when a few profiles are too long to be paired up.
 
 Take the user axis and a best-seller with a million raters. All of them are each other's
 neighbours, which is half a trillion pairs. But two users who share *only* that book have the
@@ -6,8 +6,9 @@ cosine ``f(a) * f(b)``, where a user's *factor* ``f`` follows from their own rat
 implied pairs needn't be stored. All of them together act like one more user, a *relay*, who
 collects each book's ratings weighted by ``f(a)`` and passes the sum on weighted by ``f(b)``.
 
-Only the pairs that share some other book are stored, each as the difference between its true link
-and the one that the relay supplies. On the item axis, users and books swap roles.
+Each such book, a *hub*, has relays of its own. Only the pairs that share an ordinary book, or two
+hubs, are stored, each as the difference between its true link and those that the relays supply. On
+the item axis, users and books swap roles.
 
 Taking a huge term off again can wipe out the digits of the rest. So each score also sums the sizes
 of its terms, and the few scores that are small beside these are worked out again without a relay.
@@ -17,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmate.functions.numbers import ratio_or_zero, rounded
@@ -26,9 +27,10 @@ from shelfmate.operators.axis import CELL, Axis
 from shelfmate.operators.pairs import (
     PAIR,
     aggregate_pairs,
-    as_side,
     both_directions,
     largest_groups,
+    looked_up_paths,
+    pairs_in_two_hubs,
 )
 from shelfmate.operators.ranking import descending, top_per_group
 from shelfmate.operators.scoring import (
@@ -48,44 +50,56 @@ from shelfmate.operators.similarity import (
 )
 from shelfmate.operators.skew import HotKeys, drop_keys, keep_keys, lookup
 from shelfmate.operators.tiling import tiled_join
-from shelfmate.sources.scratch import materialize
+from shelfmate.sources.scratch import materialize, materialize_all
 
 # Factors of opposite sign give a negative cosine and so no link. Each sign has its own relay.
 _SIGNS = [-1.0, 0.0, 1.0]
+# A hub's members are served apart by whether it is their sole hub. The first kind's lists have no
+# entry in common with another hub's, so a short list needs only the head of each.
+_SOLE, _SHARED = "sole", "shared"
 # A sum is trusted if its terms are at most this many times its size, which costs two digits.
 _MAX_CANCELLATION = 100
 
 
 @dataclass(frozen=True)
 class ImpliedNeighborModel(Recommender):
-    """A recommender that leaves the pairs within the longest profile, the hub, implied.
+    """A recommender that leaves the pairs within the longest profiles, the hubs, implied.
 
     Attributes:
-        hub: the cells of that profile.
-        corrections: per pair ``a < b`` that shares another partner, its link less the implied one,
-            and its true ``cosine``.
+        hubs: the cells of these profiles.
+        corrections: per pair ``a < b`` that shares more than a single hub, its link less the
+            implied ones, and its true ``cosine``.
     """
 
-    hub: DataFrame
+    hubs: DataFrame
     corrections: DataFrame
 
     @classmethod
-    def from_cells(cls, cells: DataFrame, axis: Axis) -> ImpliedNeighborModel:
-        """Learn similarities from stored cells without pairing up the hub's."""
-        owner = largest_groups(cells, axis, 1)
-        hub = materialize(keep_keys(cells, owner))
-        moments = materialize(aggregate_pairs(drop_keys(cells, owner), axis, moment_sums()))
-        pairs = moments
-        for side in PAIR:
-            in_hub = as_side(hub, axis, side).drop(axis.other)
-            pairs = HotKeys(moments, side).join(pairs, in_hub, "left")
-        complete = pairs.withColumns(
-            {name: F.col(name) + F.zeroifnull(term) for name, term in moment_terms().items()}
+    def from_cells(
+        cls, cells: DataFrame, axis: Axis, owners: DataFrame | None = None
+    ) -> ImpliedNeighborModel:
+        """Learn similarities from stored cells without pairing up those of a few ``owners``.
+
+        By default that is the owner of the longest profile.
+        """
+        owners = largest_groups(cells, axis, 1) if owners is None else owners
+        hubs, elsewhere = materialize_all(
+            keep_keys(cells, owners), aggregate_pairs(drop_keys(cells, owners), axis, moment_sums())
+        )
+        pairs = materialize(elsewhere.select(PAIR).union(pairs_in_two_hubs(hubs, axis)).distinct())
+        terms = {**moment_terms(), **_link(hub_factor("_a") * hub_factor("_b")), "n_hubs": F.lit(1)}
+        sums = (
+            looked_up_paths(pairs, hubs, axis)
+            .select(*PAIR, *(term.alias(name) for name, term in terms.items()))
+            .unionByName(elsewhere, allowMissingColumns=True)
+            .groupBy(PAIR)
+            .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in terms))
+            .withColumn("cosine", cosine_of_moments())
         )
-        link = _link(cosine_of_moments(), less=hub_factor("_a") * hub_factor("_b"))
+        gaps = {name: part - F.col(name) for name, part in _link(F.col("cosine")).items()}
         has_effect = (F.col("similarity") != 0) | (F.col("links") != 0) | (F.col("weighty") != 0)
-        corrections = complete.select(*PAIR, *link, cosine_of_moments().alias("cosine"))
-        return cls(axis, cells, hub, materialize(corrections.where(has_effect)))
+        corrections = sums.withColumns(gaps).where(has_effect | (F.col("n_hubs") > 1))
+        return cls(axis, cells, hubs, materialize(corrections.select(*PAIR, *gaps, "cosine")))
 
     def recommend_from(
         self, cells: DataFrame, n: int, exclude_seen: bool = False, per: str | None = None
@@ -95,7 +109,8 @@ class ImpliedNeighborModel(Recommender):
         if exclude_seen:
             markers = seen_markers(cells, self.axis).withColumn("src", _direct("src"))
             linked = linked.unionByName(markers, allowMissingColumns=True)
-        sums = score_sums(self._rated(cells), materialize(linked), self.axis, per, n, _terms())
+        rated, linked = materialize_all(self._rated(cells), linked)
+        sums = score_sums(rated, linked, self.axis, per, n, _terms(), family=_sole_hub())
         (listed,) = set(CELL) - {per}
         score = rounded(F.col("score"))
         # A doubtful score is ranked apart from all others, so it is kept and displaces none.
@@ -106,13 +121,16 @@ class ImpliedNeighborModel(Recommender):
         return top_n(self._settled(finalists, cells).withColumn("score", score), per, n)
 
     def predict(self, wanted: DataFrame) -> DataFrame:
-        """A cell's paths are found from its owner's profile, but the hub's from their other end."""
-        rated, linked = self._rated(self.cells), materialize(self._linked())
-        wanted, owner = wanted.select(CELL), self.hub.select(self.axis.other)
-        from_profiles = materialize(tiled_join(drop_keys(wanted, owner), rated, self.axis.other))
-        into_hub = lookup(linked, keep_keys(wanted, owner), self.axis.column)
+        """A cell's paths are found from its owner's profile, but a hub's from their other end."""
+        rated, linked = materialize_all(self._rated(self.cells), self._linked())
+        owner = self.axis.other
+        wanted, hubs = wanted.select(CELL), self.hubs.select(owner)
+        from_profiles = materialize(tiled_join(drop_keys(wanted, hubs), rated, owner))
+        into_hubs = lookup(linked, keep_keys(wanted, hubs), self.axis.column)
+        by_hubs = keep_keys(rated, hubs).withColumnRenamed(owner, "hub")
+        from_hubs = HotKeys(linked, "src").join(into_hubs, by_hubs)
         paths = lookup(from_profiles, linked, ["src", self.axis.column]).unionByName(
-            HotKeys(linked, "src").join(into_hub, keep_keys(rated, owner).drop(self.axis.other))
+            from_hubs.where(F.col("hub") == F.col(owner)).drop("hub")
         )
         sums = (F.sum(term).alias(name) for name, term in _terms().items())
         return self._settled(_scores(paths.groupBy(CELL).agg(*sums)), self.cells)
@@ -121,13 +139,15 @@ class ImpliedNeighborModel(Recommender):
         return self._sources_in(self.cells, wanted)
 
     def _sources_in(self, cells: DataFrame, wanted: DataFrame) -> DataFrame:
-        """Each path with its pair's stored cosine, or else with the one that the hub implies."""
+        """Each path with its pair's stored cosine, or else with the one that its hub implies."""
         paths = materialize(paths_to(wanted, cells, self.axis))
         linked = lookup(paths, self.corrections.select(*PAIR, "cosine"), PAIR, "left")
+        by_hub = F.map_from_entries(F.collect_list(F.struct(self.axis.other, hub_factor())))
+        factors = self.hubs.groupBy(self.axis.column).agg(by_hub)
         for side in PAIR:
-            factors = self.hub.select(self.axis.column, hub_factor()).toDF(side, f"factor_{side}")
-            linked = HotKeys(paths, side).join(linked, factors, "left")
-        similarity = F.coalesce("cosine", F.col("factor_a") * F.col("factor_b"))
+            linked = HotKeys(paths, side).join(linked, factors.toDF(side, f"hubs_{side}"), "left")
+        hub = F.get(F.array_intersect(F.map_keys("hubs_a"), F.map_keys("hubs_b")), 0)
+        similarity = F.coalesce("cosine", F.col("hubs_a")[hub] * F.col("hubs_b")[hub])
         return filter_similarity(linked.select(*paths.columns, similarity.alias("similarity")))
 
     def _settled(self, scores: DataFrame, cells: DataFrame) -> DataFrame:
@@ -144,41 +164,47 @@ class ImpliedNeighborModel(Recommender):
         """The cells, and what each relay collects of them from how many ``sources``."""
         owner, column = self.axis.other, self.axis.column
         size = F.abs("factor")
+        members = self.hubs.select(column, F.col(owner).alias("hub"), hub_factor().alias("factor"))
+        collected = [F.sum(size * F.col(name)).alias(name) for name in ("n", "total")]
         relayed = (
-            lookup(cells, self.hub.select(column, hub_factor().alias("factor")), column)
-            .groupBy(owner, _relay(F.signum("factor")).alias("src"))
-            .agg(F.sum(size * F.col("n")), F.sum(size * F.col("total")), F.count("*"))
+            lookup(cells, members, column)
+            .groupBy(owner, "hub", F.signum("factor").alias("sign"))
+            .agg(*collected, F.count("*").alias("sources"))
+            .withColumn("kind", F.explode(F.lit([_SOLE, _SHARED])))
+            .select(owner, _relay("hub"), "n", "total", "sources")
         )
-        direct = cells.select(owner, _direct(column), "n", "total", F.lit(1))
-        return materialize(direct.union(relayed).toDF(owner, "src", "n", "total", "sources"))
+        return relayed.union(cells.select(owner, _direct(column), "n", "total", F.lit(1)))
 
     def _linked(self) -> DataFrame:
-        """The corrections, the relays' links, and loops that cancel a relay's way back."""
-        column = self.axis.column
-        way_back = hub_factor() * hub_factor()
-        loops = self.hub.select(column, column, *_link(F.lit(None), less=way_back))
+        """The corrections, the relays' links, and loops that cancel the relays' ways back."""
+        owner, column = self.axis.other, self.axis.column
+        ways_back = (-F.sum(part) for part in _link(hub_factor() * hub_factor()).values())
+        loops = self.hubs.groupBy(F.col(column).alias("src"), column).agg(*ways_back)
         stored = both_directions(self.corrections.drop("cosine"))
         direct = stored.union(loops).withColumn("src", _direct("src"))
-        relayed = self.hub.withColumn("sign", F.explode(F.lit(_SIGNS))).select(
-            _relay(F.col("sign")), column, *_link(F.col("sign") * hub_factor(), less=F.lit(None))
+        is_sole = F.count("*").over(Window.partitionBy(column)) == 1
+        link = _link(F.col("sign") * hub_factor())
+        relayed = (
+            self.hubs.withColumn("kind", F.when(is_sole, _SOLE).otherwise(_SHARED))
+            .withColumn("sign", F.explode(F.lit(_SIGNS)))
+            .withColumns(link)
+            .select(_relay(owner), column, *link)
         )
         return direct.union(relayed.where(F.col("links") > 0)).withColumnRenamed("dst", column)
 
 
-def _link(similarity: Column, less: Column) -> list[Column]:
-    """The difference of two links, each absent if its similarity is null or negative.
+def _link(similarity: Column) -> dict[str, Column]:
+    """The parts of a link, which are all 0 if its similarity is null or negative.
 
     Weights that cancel leave floating-point dust, so links are counted as well: all of them, and
     the ``weighty`` ones above 0.
     """
-
-    def parts(value: Column) -> list[Column]:
-        weight = F.when((value >= 0) & ~F.isnan(value), value).cast("double")
-        counts = [(weight >= 0).cast("int"), (weight > 0).cast("int")]
-        return [F.zeroifnull(part) for part in (weight, *counts)]
-
-    names = ("similarity", "links", "weighty")
-    return [(x - y).alias(name) for name, x, y in zip(names, parts(similarity), parts(less))]
+    weight = F.when((similarity >= 0) & ~F.isnan(similarity), similarity)
+    return {
+        "similarity": F.zeroifnull(weight),
+        "links": F.zeroifnull((weight >= 0).cast("int")),
+        "weighty": F.zeroifnull((weight > 0).cast("int")),
+    }
 
 
 def _terms() -> dict[str, Column]:
@@ -202,5 +228,13 @@ def _direct(column: str) -> Column:
     return F.concat(F.lit("id:"), column)
 
 
-def _relay(sign: Column) -> Column:
-    return F.concat(F.lit("relay:"), sign.try_cast("int"))
+def _relay(hub: str) -> Column:
+    """The ``src`` of a hub's relay for one ``kind`` of members and one ``sign``."""
+    colon = F.lit(":")
+    return F.concat("kind", colon, F.col("sign").try_cast("int"), colon, hub).alias("src")
+
+
+def _sole_hub() -> Column:
+    """The hub whose sole members the relay ``src`` serves, and null for any other ``src``."""
+    parts = F.split("src", ":", 3)
+    return F.when(F.get(parts, 0) == _SOLE, F.get(parts, 2))

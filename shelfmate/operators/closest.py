@@ -1,6 +1,6 @@
-"""Each id's closest pairs, exactly, without pairing up a dominant profile.
+"""Each id's closest pairs, exactly, without pairing up the dominant profiles.
 
-Two ids that share only that profile, the hub, have a cosine that is the product of one *factor*
+Two ids that share only one such profile, a hub, have a cosine that is the product of one *factor*
 for each. So all the hub's members rank their hub-only partners in the same order, and each needs
 just the head of that order: enough to hold ``k`` besides the partners that it has elsewhere.
 """
@@ -16,10 +16,11 @@ from shelfmate.operators.pairs import (
     PAIR,
     aggregate_pair_tiles,
     all_paths,
+    avoidable_hubs,
     both_directions,
-    largest_groups,
     looked_up_paths,
     pair_tiles,
+    pairs_in_two_hubs,
 )
 from shelfmate.operators.ranking import descending, rank_in_groups
 from shelfmate.operators.similarity import cosine_of_moments, hub_factor, moment_sums
@@ -40,36 +41,39 @@ def closest_cosines(cells: DataFrame, axis: Axis, k: int, by_support: bool = Fal
     """
     sums = [*moment_sums(), F.count("*").alias("n_shared")]
     tiles = pair_tiles(cells, axis)
-    if tiles.one_hub_dominates:
-        owner = largest_groups(cells, axis, 1)
-        hub = materialize(keep_keys(cells, owner))
-        paths = materialize(all_paths(drop_keys(cells, owner), axis))
-        elsewhere = materialize(paths.select(PAIR).distinct())
+    owners = avoidable_hubs(cells, axis, tiles)
+    if owners is not None:
+        hubs = materialize(keep_keys(cells, owners))
+        paths = materialize(all_paths(drop_keys(cells, owners), axis))
+        elsewhere = materialize(paths.select(PAIR).union(pairs_in_two_hubs(hubs, axis)).distinct())
         tie = F.struct(*(["n"] if by_support else []), axis.column)
-        pairs = elsewhere.union(_head_pairs(hub, axis, elsewhere, k, tie)).distinct()
-        paths = paths.unionByName(looked_up_paths(materialize(pairs), hub, axis))
+        pairs = elsewhere.union(_head_pairs(hubs, axis, elsewhere, k, tie)).distinct()
+        paths = paths.unionByName(looked_up_paths(materialize(pairs), hubs, axis))
         moments = paths.groupBy(PAIR).agg(*sums)
     else:
         moments = aggregate_pair_tiles(tiles, sums)
     return moments.select(*PAIR, cosine_of_moments().alias("similarity"), "support", "n_shared")
 
 
-def _head_pairs(hub: DataFrame, axis: Axis, elsewhere: DataFrame, k: int, tie: Column) -> DataFrame:
-    """Pair each member with a head of each kind of member, by sign of factor and by repeats.
+def _head_pairs(
+    hubs: DataFrame, axis: Axis, elsewhere: DataFrame, k: int, tie: Column
+) -> DataFrame:
+    """Pair each member with a head of each kind in its hub, by sign of factor and by repeats.
 
     Lengths are rounded up to powers of two, so that many members share a few heads. A head also
     takes the members behind it who would win a tie, as rounding can make unequal cosines tie.
     """
     degrees = both_directions(elsewhere).groupBy("src").count()
     length = F.pow(2, F.floor(F.log2(F.zeroifnull("count") + k + 1)) + 1).cast("long")
-    members = hub.select(F.col(axis.column).alias("src"))
-    askers = materialize(members.join(degrees, "src", "left").select("src", length.alias("length")))
+    members = hubs.select(F.col(axis.column).alias("src"), axis.other).join(degrees, "src", "left")
+    askers = materialize(members.select("src", axis.other, length.alias("length")))
     lengths = F.lit(askers.agg(F.collect_set("length")).first()[0]).cast("array<long>")
 
     factor = hub_factor()
-    offers = hub.select(
+    offers = hubs.select(
+        axis.other,
         F.col(axis.column).alias("dst"),
-        F.concat_ws(" ", F.signum(factor), F.col("n") > 1).alias("kind"),
+        F.concat_ws(" ", F.signum(factor), F.col("n") > 1, axis.other).alias("kind"),
         rounded(F.abs(factor), _FACTOR_DECIMALS).alias("size"),
         tie.alias("tie"),
     )
@@ -79,6 +83,6 @@ def _head_pairs(hub: DataFrame, axis: Axis, elsewhere: DataFrame, k: int, tie: C
     in_head = placed.where(F.col("rank") <= F.col("length"))
     bars = materialize(in_head.groupBy(head).agg(F.min("tie").alias("bar")))
     heads = materialize(lookup_small(placed, bars, head).where(F.col("tie") >= F.col("bar")))
-    met = tiled_join(askers, heads.select("length", "dst"), "length")
+    met = tiled_join(askers, heads.select(axis.other, "length", "dst"), [axis.other, "length"])
     ends = ("src", "dst")
     return met.where(F.col("src") != F.col("dst")).select(F.least(*ends), F.greatest(*ends))

@@ -9,6 +9,7 @@ hub's list it is enough to visit
 * the head of the list, taken long enough to hold ``n`` entries besides those.
 
 Whatever is skipped ranks behind those ``n``, so the lists are the same as without the shortcut.
+The argument holds for several hubs of one user at once if their lists have no entry in common.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmate.operators.product import aggregate_paths
@@ -43,6 +44,8 @@ class RankedProduct:
         terms: what to sum over an entry's paths, by result column.
         solo_orders: the orders of right-hand rows in which the entries that have a single path
             through a common key can rank. Each ends with ``column`` to break ties.
+        family: a function of ``on`` with few values, such that the lists of two different values
+            never share an entry. It is null for a list of which that isn't known.
     """
 
     on: str
@@ -50,6 +53,7 @@ class RankedProduct:
     column: str
     terms: Mapping[str, Column]
     solo_orders: Sequence[Sequence[Column]]
+    family: Column | None = None
 
     def sums(self, left: DataFrame, right: DataFrame, n: int | None = None) -> DataFrame:
         """Complete sums for all entries or, given ``n``, for at least each row's best ``n``."""
@@ -74,19 +78,12 @@ class RankedProduct:
 
         # A head only brings its entries into play. The hub's terms are added to all entries alike.
         visited = materialize(self._sum_paths(tiles, counts=F.col(_HEAD) == _WHOLE_LIST))
-        so_far = visited.select(self.row, self.column, F.struct(*self.terms).alias("_sums"))
-        with_hub = lookup_small(
-            lookup_small(so_far, anchors, self.row, "left"),
-            hub_lists.withColumn("_on_hub", F.lit(True)),
-            [self.on, self.column],
-            "left",
-        )
-
-        def total(name: str) -> Column:
-            from_hub = F.when(F.col("_on_hub"), self.terms[name])
-            return (F.zeroifnull(f"_sums.{name}") + F.zeroifnull(from_hub)).alias(name)
-
-        return with_hub.select(self.row, self.column, *map(total, self.terms))
+        anchored = lookup_small(visited.select(self.row, self.column), anchors, self.row)
+        hub_terms = (term.alias(f"{name}_on_hub") for name, term in self.terms.items())
+        on_hubs = lookup_small(anchored, hub_lists, [self.on, self.column])
+        parts = visited.union(on_hubs.select(self.row, self.column, *hub_terms))
+        totals = (F.zeroifnull(F.sum(name)).alias(name) for name in self.terms)
+        return parts.groupBy(self.row, self.column).agg(*totals)
 
     def _sum_paths(self, tiles: Tiles, counts: Column | None = None) -> DataFrame:
         totals = [
@@ -96,19 +93,26 @@ class RankedProduct:
         return aggregate_paths(tiles, row=self.row, column=self.column, aggregates=totals)
 
     def _anchors(self, left: DataFrame, right: DataFrame, n: int) -> DataFrame:
-        """Each row's link to its longest list, where skipping pays, with the head's length.
+        """Each row's links to its longest lists, where skipping pays, with the head's length.
 
-        Lengths are rounded up to powers of two, so that many rows share a few heads.
+        If a row's longest list is of a family, it gets one anchor per family, and else only that
+        one. Lengths are rounded up to powers of two, so that many rows share a few heads.
         """
         lengths = right.groupBy(self.on).agg(F.count("*").alias("_length"))
         longest = F.max(F.struct("_length", self.on, *left.drop(self.on).columns))
-        needed = F.sum("_length") - F.max("_length") + n
-        head = F.pow(2, F.floor(F.log2(needed)) + 1).cast("long")
+        family = F.lit(None).cast("string") if self.family is None else self.family
+        length, has_family = F.col("link._length"), F.col("_family").isNotNull()
+        in_row = Window.partitionBy(self.row)
+        leader = F.max(F.struct(length, has_family.alias("has_family"))).over(in_row)
+        other_paths = F.col("_paths") - F.when(F.col("_is_anchor"), length).otherwise(0)
+        needed = F.sum(other_paths).over(in_row) + n
         return (
             lookup(left, lengths, self.on)
-            .groupBy(self.row)
-            .agg(longest.alias("link"), head.alias(_HEAD))
-            .where(F.col("link._length") > _MIN_SAVING * F.col(_HEAD))
+            .groupBy(self.row, family.alias("_family"))
+            .agg(longest.alias("link"), F.sum("_length").alias("_paths"))
+            .withColumn("_is_anchor", has_family == leader["has_family"])
+            .withColumn(_HEAD, F.pow(2, F.floor(F.log2(needed)) + 1).cast("long"))
+            .where(F.col("_is_anchor") & (length > _MIN_SAVING * F.col(_HEAD)))
             .select("link.*", _HEAD)
         )
 

@@ -19,10 +19,15 @@ from shelfmate.operators.ranking import top_per_group
 from shelfmate.operators.reshaping import rows_of, sorted_list
 from shelfmate.operators.skew import drop_keys, keep_keys, lookup_small
 from shelfmate.operators.tiling import Tiles, cut_into_tiles, hub_threshold, tiled_join
-from shelfmate.sources.scratch import materialize
+from shelfmate.sources.scratch import materialize, materialize_all
 
 PAIR = ["a", "b"]
 
+# At most this many hubs are left unpaired. Any further ones are paired up in tiles.
+_MAX_AVOIDED_HUBS = 16
+# A pair within two hubs is found, stored and looked up, which costs about this many plain ones.
+_OVERLAP_COST = 8
+
 
 def as_side(entries: DataFrame, axis: Axis, side: str) -> DataFrame:
     """Entries of the matrix with their id named ``side`` and their values suffixed with it."""
@@ -89,9 +94,7 @@ def aggregate_wanted_pairs(
     tiles = pair_tiles(entries, axis)
     if not tiles.hubs_dominate:
         return aggregate_pair_tiles(tiles, aggregates, by).join(wanted, PAIR, "left_semi")
-    sizes = entries.groupBy(axis.other).agg(F.count("*").cast("double").alias("size"))
-    is_hub = F.col("size") * F.col("size") > hub_threshold(entries.sparkSession)
-    hubs, wanted = materialize(sizes.where(is_hub).select(axis.other)), materialize(wanted)
+    hubs, wanted = materialize_all(_hubs(entries, axis).select(axis.other), wanted)
     in_hubs = looked_up_paths(wanted, materialize(keep_keys(entries, hubs)), axis)
     paths = all_paths(drop_keys(entries, hubs), axis).unionByName(in_hubs)
     return paths.groupBy(*PAIR, *by).agg(*aggregates).join(wanted, PAIR, "left_semi")
@@ -115,6 +118,28 @@ def largest_groups(entries: DataFrame, axis: Axis, n: int) -> DataFrame:
     return materialize(sizes.orderBy(F.desc("count")).limit(n).select(axis.other))
 
 
+def avoidable_hubs(entries: DataFrame, axis: Axis, tiles: Tiles) -> DataFrame | None:
+    """The few partners that are best left unpaired, or None if there are none.
+
+    ``tiles`` come from :func:`pair_tiles`. The pairs that lie within two of the hubs must still be
+    built, so of hubs that largely overlap only a dominant one is chosen.
+    """
+    if tiles.hubs_dominate and tiles.hub_output > tiles.largest_output:
+        largest = _hubs(entries, axis).orderBy(F.desc("output")).limit(_MAX_AVOIDED_HUBS)
+        hubs = materialize(largest.select(axis.other))
+        in_hubs = materialize(keep_keys(entries.select(CELL), hubs))
+        overlap = _total_output(_in_two_hubs(in_hubs, axis), axis)
+        saved = _total_output(in_hubs, axis) - _OVERLAP_COST * overlap
+        if saved > tiles.largest_output and tiles.is_dominant(saved):
+            return hubs
+    return largest_groups(entries, axis, 1) if tiles.one_hub_dominates else None
+
+
+def pairs_in_two_hubs(in_hubs: DataFrame, axis: Axis) -> DataFrame:
+    """The distinct pairs ``a < b`` that share two or more of a few partners, from their entries."""
+    return all_paths(materialize(_in_two_hubs(in_hubs, axis)), axis).select(PAIR).distinct()
+
+
 def coratings(ratings: DataFrame, axis: Axis) -> DataFrame:
     """Per pair and distinct ``(rating_a, rating_b)``: how many ``times`` it was co-rated so."""
     times = count_of_pairs(F.col("times_a"), F.col("times_b")).alias("times")
@@ -181,6 +206,26 @@ def name_pair(pairs: DataFrame, axis: Axis) -> DataFrame:
     return pairs.withColumnsRenamed({side: f"{axis.name}_{side}" for side in PAIR})
 
 
+def _outputs(entries: DataFrame, axis: Axis) -> DataFrame:
+    """Each partner with the ``output`` of joining its entries with themselves."""
+    return entries.groupBy(axis.other).agg(F.pow(F.count("*"), 2).alias("output"))
+
+
+def _total_output(entries: DataFrame, axis: Axis) -> float:
+    return _outputs(entries, axis).agg(F.sum("output")).first()[0] or 0.0
+
+
+def _hubs(entries: DataFrame, axis: Axis) -> DataFrame:
+    return _outputs(entries, axis).where(F.col("output") > hub_threshold(entries.sparkSession))
+
+
+def _in_two_hubs(in_hubs: DataFrame, axis: Axis) -> DataFrame:
+    """Entries in which every two hubs of an id count as one partner."""
+    one, other = (in_hubs.select(axis.column, F.col(axis.other).alias(side)) for side in PAIR)
+    both = one.join(other, axis.column).where(F.col("a") < F.col("b"))
+    return both.select(axis.column, F.to_json(F.array(*PAIR)).alias(axis.other))
+
+
 def _paths_around_hubs(
     entries: DataFrame, axis: Axis, n_hubs: int, is_decisive: Column | None
 ) -> DataFrame:

@@ -108,23 +108,25 @@ def score_sums(
     per: str,
     n: int | None = None,
     terms: Mapping[str, Column] | None = None,
+    family: Column | None = None,
 ) -> DataFrame:
     """Sum the paths that join ``rated`` and ``linked`` on ``src``, for lists of ``n`` ``per`` id.
 
     A score with a single source is that cell's mean rating, or 0 if the similarity is 0. The two
-    solo orders cover these two cases.
+    solo orders cover these two cases. ``family`` is as in :class:`RankedProduct`, for ``linked``.
     """
     similarity = F.col("similarity")
     if per == axis.other:
         left, right, listed = rated, linked, axis.column
         orders = [descending(similarity > 0, listed), descending(similarity == 0, listed)]
     elif per == axis.column:
-        left, right, listed = linked, rated, axis.other
+        left, right, listed, family = linked, rated, axis.other, None
         mean = rounded(F.try_divide("total", "n"))
         orders = [descending(mean, listed), descending(listed)]
     else:
         raise ValueError(f"per must be one of {CELL}, not {per!r}")
-    return RankedProduct("src", per, listed, terms or score_terms(), orders).sums(left, right, n)
+    product = RankedProduct("src", per, listed, terms or score_terms(), orders, family)
+    return product.sums(left, right, n)
 
 
 def seen_markers(cells: DataFrame, axis: Axis) -> DataFrame:

@@ -64,12 +64,16 @@ class Tiles:
     @property
     def hubs_dominate(self) -> bool:
         """Whether hubs cause so much of the work that avoiding them may beat spreading them."""
-        return self.hub_output > _DOMINANT_SHARE * self.total_rows
+        return self.is_dominant(self.hub_output)
 
     @property
     def one_hub_dominates(self) -> bool:
         """Whether that holds for the largest hub alone."""
-        return self.hubs_dominate and self.largest_output > _DOMINANT_SHARE * self.total_rows
+        return self.hubs_dominate and self.is_dominant(self.largest_output)
+
+    def is_dominant(self, rows: float) -> bool:
+        """Whether so many rows are a large part of the join."""
+        return rows > _DOMINANT_SHARE * self.total_rows
 
     def place(self, side: DataFrame) -> DataFrame:
         """Partition one side by tile."""

@@ -1,12 +1,14 @@
-"""Leaving the longest profile's pairs implied gives the scores of the brute-force definition."""
+"""Leaving the longest profiles' pairs implied gives the scores of the brute-force definition."""
 
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfmate import ITEM, USER, NeighborModel, fit_recommender
 from shelfmate.models.implied import ImpliedNeighborModel
 from shelfmate.operators.matrix import CELL_SCHEMA, to_cells
+from shelfmate.operators.scoring import weighted_mean
 from shelfmate.sources.scratch import materialize
 from tests import brute_force
 from tests.brute_force import transposed
@@ -14,14 +16,14 @@ from tests.comparison import assert_rows
 from tests.helpers import frame, limits, ratings_frame
 
 N_BOOKS = 220
+HABITS = [[5.0]] * 12 + [[1.0]] * 6 + [[2.0, 7.3], [-1.0], [2.0, -2.0]]
 
 
 @pytest.fixture(scope="module")
 def rows():
     """A hoarder rated most books: some twice, some negatively, and some so that it cancels out."""
     draw = random.Random(7)
-    habits = [[5.0]] * 12 + [[1.0]] * 6 + [[2.0, 7.3], [-1.0], [2.0, -2.0]]
-    rows = [("hoarder", str(book), r) for book in range(20, N_BOOKS) for r in draw.choice(habits)]
+    rows = [("hoarder", str(book), r) for book in range(20, N_BOOKS) for r in draw.choice(HABITS)]
     for user in range(150):
         shelf = range(user % 25 * 4, user % 25 * 4 + 5)
         books = draw.choices(shelf, k=draw.randint(1, 3))
@@ -29,6 +31,23 @@ def rows():
     return rows
 
 
+@pytest.fixture(scope="module")
+def three_hoards():
+    """Three hoarders with a few books in common, and users who each read from several hoards."""
+    draw = random.Random(3)
+    hoards = {f"hoarder:{n}": {*range(190 * n, 190 * n + 193), 100} for n in range(3)}
+    rows = [
+        (hoarder, str(book), rating)
+        for hoarder, books in hoards.items()
+        for book in sorted(books)
+        for rating in draw.choice(HABITS)
+    ]
+    for user in range(200):
+        books = draw.sample(range(600), 3)
+        rows += [(str(user), str(book), draw.choice([1.0, 1.0, 4.0, 6.5])) for book in books]
+    return rows + [("0", "100", -1.0), ("0", "190", 2.0), ("1", "191", 3.0), ("1", "192", 9.0)]
+
+
 @pytest.fixture(autouse=True)
 def low_threshold(spark):
     with limits(spark, hot_key_rows=500):
@@ -72,6 +91,36 @@ def test_predictions(spark, rows):
     assert_rows(predicted, [row for row in brute_force.scores(rows) if row[0] in users])
 
 
+@pytest.mark.parametrize("exclude_seen", [False, True])
+def test_short_lists_skip_most_of_three_hubs(spark, three_hoards, written_plans, exclude_seen):
+    model = fit(spark, three_hoards, ITEM)
+    assert model.corrections.count() < 1000
+    entries = model.recommend(3, exclude_seen)
+    assert any("_on_hub" in plan for plan in written_plans)
+    assert_rows(entries, brute_force.top(brute_force.scores(three_hoards, exclude_seen), 3))
+
+
+def test_lists_per_neighbor_with_three_hubs(spark, three_hoards):
+    entries = fit(spark, transposed(three_hoards), USER).recommend(3, per="user_id")
+    assert_rows(entries, brute_force.top(transposed(brute_force.scores(three_hoards)), 3))
+
+
+def test_predictions_and_their_sources_with_three_hubs(spark, three_hoards):
+    users = ["hoarder:0", "hoarder:1", *map(str, range(10))]
+    cells = [(user, str(book)) for user in users for book in range(600)]
+    wanted = frame(spark, "user_id string, item_id string", cells)
+    expected = [row for row in brute_force.scores(three_hoards) if row[0] in users]
+    model = fit(spark, three_hoards, ITEM)
+    assert_rows(model.predict(wanted), expected)
+    sources = model.sources(wanted).groupBy("user_id", "item_id")
+    assert_rows(sources.agg(weighted_mean(F.col("similarity")).alias("score")), expected)
+
+
+def test_hubs_with_the_same_books_are_paired_up(spark):
+    rows = [(hoarder, str(book), 5.0) for hoarder in "ABC" for book in range(100)]
+    assert isinstance(fit_recommender(ratings_frame(spark, rows)), NeighborModel)
+
+
 @pytest.mark.parametrize(
     ("times", "rating"),
     [

@@ -22,15 +22,14 @@ def sql_of(name):
     return getattr(statements, name.upper(), None)
 
 
-@pytest.fixture(scope="module")
-def hub_data(spark, odd_data, tmp_path_factory):
-    """The awkward tables with two made-up hoarders, who also rate twice and negatively."""
-    folder = shutil.copytree(odd_data, tmp_path_factory.mktemp("hubs"), dirs_exist_ok=True)
-    ratings, books = (read_table(spark, odd_data, name).collect() for name in ("ratings", "books"))
+def with_hoarders(spark, data_dir, folder, shelves):
+    """A copy of the tables with made-up hoarders, who also rate twice and negatively."""
+    folder = shutil.copytree(data_dir, folder, dirs_exist_ok=True)
+    ratings, books = (read_table(spark, data_dir, name).collect() for name in ("ratings", "books"))
     books += [(f"rare-{n}", "", "", "", "", "") for n in range(300)]
     draw = random.Random(4)
     habits = [["5"]] * 9 + [["7.3"] * 3, ["2", "9"], ["5", "5.00001"], ["-1"], ["2", "-2"]]
-    for user, shelf in (("hoarder", books), ("collector", books[::3])):
+    for user, shelf in shelves(books).items():
         for book in shelf:
             for text in draw.choice(habits):
                 ratings.append((-len(ratings), user, book[0], text))
@@ -38,6 +37,26 @@ def hub_data(spark, odd_data, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def hub_data(spark, odd_data, tmp_path_factory):
+    """One hoarder has every book, and another a third of them."""
+
+    def shelves(books):
+        return {"hoarder": books, "collector": books[::3]}
+
+    return with_hoarders(spark, odd_data, tmp_path_factory.mktemp("hubs"), shelves)
+
+
+@pytest.fixture(scope="module")
+def equal_hub_data(spark, odd_data, tmp_path_factory):
+    """Three hoarders have a third of the books each, and a few in common."""
+
+    def shelves(books):
+        return {f"hoarder {n}": books[n::3] + books[::100] for n in range(3)}
+
+    return with_hoarders(spark, odd_data, tmp_path_factory.mktemp("equal-hubs"), shelves)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
 def test_query_equals_its_sql(spark, odd_data, written_plans, name):
     result = QUERIES[name](spark, odd_data)
@@ -109,5 +128,13 @@ def test_explanations_are_the_same_when_the_hub_s_pairs_are_implied(spark, hub_d
     assert_same_table(result.toArrow(), run_sql(sql_of("explain_recommendations"), hub_data))
 
 
+@pytest.mark.parametrize("name", ["similar_books", "recommend_nearest_neighbors"])
+def test_result_is_the_same_around_three_equal_hubs(spark, equal_hub_data, written_plans, name):
+    with limits(spark, hot_key_rows=1000):
+        result = QUERIES[name](spark, equal_hub_data)
+    assert not any("collect_list(struct(b," in plan for plan in (*written_plans, plan_of(result)))
+    assert_same_table(result.toArrow(), run_sql(sql_of(name), equal_hub_data))
+
+
 def test_every_query_says_what_it_is_for():
     assert all(query.__doc__ for query in QUERIES.values())
