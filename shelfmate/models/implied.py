@@ -230,11 +230,10 @@ def _direct(column: str) -> Column:
 
 def _relay(hub: str) -> Column:
     """The ``src`` of a hub's relay for one ``kind`` of members and one ``sign``."""
-    colon = F.lit(":")
-    return F.concat("kind", colon, F.col("sign").try_cast("int"), colon, hub).alias("src")
+    sign = F.col("sign").try_cast("int")
+    return F.concat(F.lit("relay:"), "kind", F.lit(":"), sign, F.lit(":"), hub).alias("src")
 
 
 def _sole_hub() -> Column:
     """The hub whose sole members the relay ``src`` serves, and null for any other ``src``."""
-    parts = F.split("src", ":", 3)
-    return F.when(F.get(parts, 0) == _SOLE, F.get(parts, 2))
+    return F.when(F.col("src").startswith(f"relay:{_SOLE}:"), F.get(F.split("src", ":", 4), 3))
