@@ -20,12 +20,14 @@ _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Make the package importable in tasks, and bound batches unless the session already does.
+    """Make the package importable in tasks, and keep the workers' memory low.
 
     By default a batch of texts grows to many megabytes, of which a worker and its executor each
-    hold several copies outside the heap.
+    hold several copies outside the heap. And Arrow's own allocator holds on to what a worker has
+    freed, even while it idles. A session that sets either is left as it is.
     """
     export_package(spark)
+    spark.sparkContext.environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
 

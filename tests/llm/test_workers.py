@@ -3,7 +3,7 @@
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from shelfmate.llm.workers import BATCH_BYTES, prepare_workers
+from shelfmate.llm.workers import BATCH_BYTES, map_values, prepare_workers
 
 
 def test_long_texts_arrive_in_small_batches(spark):
@@ -14,3 +14,8 @@ def test_long_texts_arrive_in_small_batches(spark):
     text = F.lpad(F.col("id").cast("string"), 100_000, "x")
     sizes = spark.range(0, 100, 1, 1).select(F.arrow_udf(batch_bytes, "long")(text))
     assert max(size for (size,) in sizes.collect()) < 2 * BATCH_BYTES
+
+
+def test_workers_use_the_system_allocator(spark):
+    allocator = map_values(F.col("id"), lambda _: pa.default_memory_pool().backend_name, "string")
+    assert spark.range(1).select(allocator).first()[0] == "system"
