@@ -16,15 +16,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfmate.concurrency import side_by_side
 from shelfmate.operators.product import aggregate_paths
 from shelfmate.operators.ranking import rank_all
 from shelfmate.operators.skew import keep_keys, lookup, lookup_small
 from shelfmate.operators.tiling import Tiles, cut_into_tiles
-from shelfmate.sources.scratch import materialize
+from shelfmate.sources.scratch import materialize, materialize_all
 
 # The shortcut is taken, for a row and as a whole, only if it divides the paths by this much.
 _MIN_SAVING = 2
@@ -67,23 +69,48 @@ class RankedProduct:
 
     def _sums_around_hubs(self, left: DataFrame, right: DataFrame, anchors: DataFrame) -> DataFrame:
         """An anchor meets only a head of its hub's list; every other link meets a whole list."""
-        hub_lists = materialize(keep_keys(right, anchors.select(self.on)))
         link_key = [self.row, self.on]
         links = lookup_small(left, anchors.select(*link_key, _HEAD), link_key, "left")
-        links = materialize(links.fillna({_HEAD: _WHOLE_LIST}))
-        lists = right.withColumn(_HEAD, F.lit(_WHOLE_LIST).cast("long"))
-        for order in self.solo_orders:
-            lists = lists.unionByName(materialize(self._heads(anchors, hub_lists, order)))
+        links, hub_lists = materialize_all(
+            links.fillna({_HEAD: _WHOLE_LIST}), keep_keys(right, anchors.select(self.on))
+        )
+        heads = (partial(self._heads, anchors, hub_lists, order) for order in self.solo_orders)
+        whole_lists = right.withColumn(_HEAD, F.lit(_WHOLE_LIST).cast("long"))
+        lists = reduce(DataFrame.unionByName, side_by_side(left.sparkSession, *heads), whole_lists)
         tiles = cut_into_tiles(links, lists, [self.on, _HEAD])
 
         # A head only brings its entries into play. The hub's terms are added to all entries alike.
         visited = materialize(self._sum_paths(tiles, counts=F.col(_HEAD) == _WHOLE_LIST))
-        anchored = lookup_small(visited.select(self.row, self.column), anchors, self.row)
-        hub_terms = (term.alias(f"{name}_on_hub") for name, term in self.terms.items())
-        on_hubs = lookup_small(anchored, hub_lists, [self.on, self.column])
-        parts = visited.union(on_hubs.select(self.row, self.column, *hub_terms))
-        totals = (F.zeroifnull(F.sum(name)).alias(name) for name in self.terms)
-        return parts.groupBy(self.row, self.column).agg(*totals)
+        entries = visited.select(self.row, self.column, F.struct(*self.terms).alias("_sums"))
+        anchored = self._with_anchor(entries, anchors.select(left.columns), hub_lists)
+        marked = hub_lists.withColumn("_on_hub", F.lit(True))
+        on_hubs = lookup_small(anchored, marked, [self.on, self.column], "left")
+
+        def total(name: str) -> Column:
+            on_hub = F.when(F.col("_on_hub"), self.terms[name])
+            return (F.zeroifnull(F.col("_sums")[name]) + F.zeroifnull(on_hub)).alias(name)
+
+        return on_hubs.select(self.row, self.column, *map(total, self.terms))
+
+    def _with_anchor(self, entries: DataFrame, anchors: DataFrame, lists: DataFrame) -> DataFrame:
+        """Give each entry the only anchor of its row whose list can hold it, or else nulls.
+
+        Several anchors of a row differ in family, and an entry is listed by one family at most. So
+        no entry is repeated, and none has to be summed again.
+        """
+        if self.family is None:
+            return lookup_small(entries, anchors, self.row, "left")
+        family = F.concat(F.lit("="), self.family).alias("_family")
+        link = F.struct(*anchors.drop(self.row).columns)
+        by_family = F.map_from_entries(F.collect_list(F.struct(F.ifnull(family, F.lit("")), link)))
+        families, choices = materialize_all(
+            lists.select(self.column, family).dropna().distinct(),
+            anchors.groupBy(self.row).agg(by_family.alias("_links")),
+        )
+        placed = lookup_small(entries, families, self.column, "left")
+        chosen = F.coalesce(F.col("_links")[F.col("_family")], F.col("_links")[""])
+        offered = lookup_small(placed, choices, self.row, "left")
+        return offered.withColumn("_link", chosen).select(*entries.columns, "_link.*")
 
     def _sum_paths(self, tiles: Tiles, counts: Column | None = None) -> DataFrame:
         totals = [
@@ -123,7 +150,7 @@ class RankedProduct:
         numbered = rank_all(hub_lists, [self.on, *order], "_place")
         starts = numbered.groupBy(self.on).agg(F.min("_place").alias("_start"))
         asked = materialize(anchors.select(self.on, _HEAD).distinct().join(starts, self.on))
-        return (
+        return materialize(
             lookup_small(numbered, asked, self.on)
             .where(F.col("_place") < F.col("_start") + F.col(_HEAD))
             .select(*hub_lists.columns, _HEAD)

@@ -100,6 +100,14 @@ def test_short_lists_skip_most_of_three_hubs(spark, three_hoards, written_plans,
     assert_rows(entries, brute_force.top(brute_force.scores(three_hoards, exclude_seen), 3))
 
 
+def test_the_route_around_three_hubs_needs_no_broadcast(spark, three_hoards, written_plans):
+    model = fit(spark, three_hoards, ITEM)
+    with limits(spark, task_rows=2000, broadcast_bytes=1):
+        entries = model.recommend(3)
+    assert any("_on_hub" in plan for plan in written_plans)
+    assert_rows(entries, brute_force.top(brute_force.scores(three_hoards), 3))
+
+
 def test_lists_per_neighbor_with_three_hubs(spark, three_hoards):
     entries = fit(spark, transposed(three_hoards), USER).recommend(3, per="user_id")
     assert_rows(entries, brute_force.top(transposed(brute_force.scores(three_hoards)), 3))
