@@ -23,13 +23,15 @@ def random_walk_lists(links: DataFrame, n: int = 10) -> DataFrame:
     """Each user's ``n`` unrated books where a walk user → book → user → book most often ends.
 
     Two of the three steps are joined first: the last two, which pairs up each user's books, or,
-    if one user has too many for that, the first two, which pairs up each book's users. Either way
-    a walk that returns to where it just was shows that its last book is one of the user's own.
+    if some users have so many that it is cheaper, the first two, which pairs up each book's users.
+    Either way a walk that returns to where it just was shows that its last book is one of the
+    user's own.
     """
     to_book, to_user = _steps_from(links, USER), _steps_from(links, ITEM)
     book_to_book = _in_a_row(to_user, to_book)
-    if book_to_book.one_hub_dominates:
-        first, last, revisited = _as_one_step(_in_a_row(to_book, to_user)), to_book, "user_id"
+    user_to_user = _in_a_row(to_book, to_user) if book_to_book.hubs_dominate else None
+    if user_to_user is not None and user_to_user.total_rows < book_to_book.total_rows:
+        first, last, revisited = _as_one_step(user_to_user), to_book, "user_id"
     else:
         first, last, revisited = to_book, _as_one_step(book_to_book), "item_id"
     walks = RankedProduct(
