@@ -82,12 +82,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _with_steps(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` and a number from 1 by file name, then by place in the file."""
+    """``doc_id``, ``text`` and a number from 1 by file, then by place in the file.
+
+    Files go by their part numbers, which outgrow five digits and then no longer sort as text.
+    """
     try:
         placed = docs.select("doc_id", "text", "_metadata.file_path", "_metadata.row_index")
     except AnalysisException:
         return docs.select("doc_id", "text", F.lit(None).cast("long").alias("step"))
-    rows_before = F.sum("count").over(Window.orderBy("file_path")) - F.col("count")
+    part = F.regexp_extract("file_path", r"/part-(\d+)[^/]*$", 1).try_cast("long")
+    rows_before = F.sum("count").over(Window.orderBy(part, "file_path")) - F.col("count")
     files = placed.groupBy("file_path").count().select("file_path", rows_before.alias("before"))
     step = (F.col("before") + F.col("row_index") + 1).alias("step")
     return lookup_small(placed, materialize(files), "file_path").select("doc_id", "text", step)
