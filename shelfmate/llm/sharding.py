@@ -48,7 +48,7 @@ def assign_shards(
 def write_shards(sharded: DataFrame, path: str) -> DataFrame:
     """Write the result of :func:`assign_shards` as one folder per shard, in slot order.
 
-    A large shard is written by several tasks, whose file names sort like their slots.
+    A large shard is written by several tasks, whose files' part numbers rise with their slots.
     """
     return write_table(sharded.orderBy("shard", "slot"), path, partition_by=["shard"])
 

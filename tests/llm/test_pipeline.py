@@ -3,6 +3,8 @@
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -61,6 +63,15 @@ def test_a_run_ends_in_distinct_texts_that_decode(spark, odd_corpus):
     assert len({digests[doc_id] for doc_id in kept}) == len(kept) > len(documents) / 2
 
 
+def test_steps_follow_part_numbers_beyond_five_digits(spark, tmp_path):
+    parts = [2, 10_001, 99_999, 100_000]
+    for part in parts:
+        rows = pa.table({"doc_id": [part], "text": ["a word"]})
+        pq.write_table(rows, tmp_path / f"part-{part:05d}-c000.parquet")
+    tokens = corpus_pipeline.tokenize(spark, spark.read.parquet(str(tmp_path)), "")
+    assert sorted(tokens.select("step", "doc_id").collect()) == list(enumerate(parts, 1))
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_no_rows(spark, name):
     assert dict(corpus_pipeline.STAGES)[name](spark, frame(spark, DOCUMENTS, []), "").isEmpty()
