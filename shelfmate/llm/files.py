@@ -18,12 +18,20 @@ ReadRange = Callable[[str, int, int], bytes]
 
 _BUFFER_BYTES = 1024 * 1024
 _OPEN_FILES = 32
+# Hadoop's names for stores that Arrow knows by another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 def folder_uri(spark: SparkSession, folder: str) -> str:
     """The full address of a folder, so that tasks find the same place as Spark does."""
     filesystem, location = resolve(spark, folder)
-    return filesystem.makeQualified(location).toUri().toString()
+    return arrow_uri(filesystem.makeQualified(location).toUri().toASCIIString())
+
+
+def arrow_uri(hadoop_uri: str) -> str:
+    """The same address under the scheme by which Arrow knows its store."""
+    scheme, colon, rest = hadoop_uri.partition(":")
+    return _ARROW_SCHEMES.get(scheme, scheme) + colon + rest
 
 
 def create_folder(spark: SparkSession, folder: str) -> str:
