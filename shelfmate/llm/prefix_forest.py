@@ -2,7 +2,7 @@
 
 Each tree is a sorted array of long hash strings, one bit per random hyperplane (LSH Forest; Bawa,
 Condie and Ganesan, 2005). A query descends to its longest matching prefix, then all trees ascend
-together, a bit at a time, and the rows that come into reach are scored exactly. The ascent ends
+together, a bit at a time, and the rows that come into reach are scored. The ascent ends
 when a row as near as the k-th best would most likely have been met, so recall holds whatever the
 size and shape of the data (Aumüller, Christiani, Pagh and Vesterli, 2019).
 """
@@ -28,8 +28,10 @@ _TILE = ("dimensions", "shard", "block")
 # Fewer queries than this aren't worth building a shard's forest once more.
 _SMALLEST_BLOCK = 256
 _MAX_WAVES = 32
-# Bounds the rounding error of an inner product, relative to the lengths of the two vectors.
-_ROUNDING = 1e-10
+# Per dimension, this bounds how far rounding can move two single-precision cosines apart.
+_ROUNDING = 4 * float(np.finfo(np.float32).eps)
+# Candidates are gathered and scored in runs that stay within the processor's cache.
+_ROWS_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -115,8 +117,9 @@ class PrefixForest:
         self._planes = np.random.default_rng(options.seed).standard_normal(shape, np.float32)
         lengths = np.hypot.reduce(vectors, axis=1, initial=0)
         self._radius = lengths.max()
+        self._points = (vectors / self._radius).astype(np.float32)
         height = np.sqrt(1 - (lengths / self._radius) ** 2)
-        self._keys = self._hash(np.column_stack([vectors / self._radius, height])).ravel()
+        self._keys = self._hash(np.column_stack([self._points, height])).ravel()
         self._rows = np.argsort(self._keys).astype(np.int32) % len(ids)
         self._keys.sort()
 
@@ -128,11 +131,11 @@ class PrefixForest:
     def candidates(
         self, query_id: int, query: np.ndarray, keys: np.ndarray, k: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The rows that the ascent reaches, with their inner products up to rounding."""
+        """The rows that the ascent reaches, with their cosines on the sphere up to rounding."""
         low = high = np.searchsorted(self._keys, keys)
         beside = self._keys.take([low - 1, low], mode="clip")
         deepest = _HASH_BITS - int((beside ^ keys).min()).bit_length()
-        highest_score = self._radius * math.hypot(*query)
+        unit = (query / math.hypot(*query)).astype(np.float32)
         unseen = self._ids != query_id
         rows, scores = np.empty(0, np.intp), np.empty(0)
         for depth in range(deepest, -1, -1):
@@ -146,8 +149,9 @@ class PrefixForest:
             fresh = np.flatnonzero(reached & unseen)
             unseen[fresh] = False
             rows = np.concatenate([rows, fresh])
-            scores = np.concatenate([scores, self._vectors.take(fresh, axis=0) @ query])
-            if len(rows) >= k and self._is_enough(_kth_best(scores, k) / highest_score, depth):
+            runs = (fresh[at : at + _ROWS_AT_ONCE] for at in range(0, len(fresh), _ROWS_AT_ONCE))
+            scores = np.concatenate([scores, *(self._points.take(run, 0) @ unit for run in runs)])
+            if len(rows) >= k and self._is_enough(_kth_best(scores, k), depth):
                 break
         return rows, scores
 
@@ -156,12 +160,12 @@ class PrefixForest:
     ) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the best ``k`` candidates.
 
-        The finalists' products are summed again from left to right, so that equal vectors tie.
+        All that come within rounding of the k-th are scored again on their original vectors, in
+        double precision and from left to right, so that equal vectors tie.
         """
         rows, scores = self.candidates(query_id, query, keys, k)
         if len(rows) > k:
-            slack = _ROUNDING * self._radius * math.hypot(*query)
-            rows = rows[scores >= _kth_best(scores, k) - slack]
+            rows = rows[scores >= _kth_best(scores, k) - _ROUNDING * len(query)]
         scores = np.cumsum(self._vectors[rows] * query, axis=1)[:, -1]
         best = np.lexsort((self._ids[rows], -scores))[:k]
         return self._ids[rows[best]], scores[best]

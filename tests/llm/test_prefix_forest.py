@@ -55,6 +55,15 @@ def test_the_ascent_stops_long_before_it_reaches_every_row():
     assert len(set(rows) & set(np.argsort(-(points @ points[0]))[1:11])) >= 9
 
 
+def test_rows_that_single_precision_confuses_are_ranked_in_double():
+    draw = np.random.default_rng(8)
+    query = draw.standard_normal(32)
+    points = query + 1e-7 * draw.standard_normal((2000, 32))
+    forest = PrefixForest(np.arange(len(points)), points, ForestOptions())
+    ids, _ = forest.nearest(-1, query, forest.hash_queries(query[None])[0], 10)
+    assert ids.tolist() == np.argsort(-(points @ query))[:10].tolist()
+
+
 def test_ties_repeats_and_unusable_rows(spark):
     rows = [
         (1, [1.0, 0.0]),
