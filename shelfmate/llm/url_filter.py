@@ -3,13 +3,18 @@
 FP-growth finds the combinations of tokens that are frequent among blocked URLs. Each is filed in
 an inverted index under its rarest token, so a URL is checked only against the few rules that one
 of its tokens leads to. The same index counts every candidate's support and confidence.
+
+FP-growth's work can double with each token of a URL. So tokens that can't be part of a longer rule
+are set aside first, and the combinations in URLs that are still long are grown a token at a time,
+which can stop at a rule. Both ways count over all labelled URLs and give the same rules.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -18,7 +23,7 @@ from pyspark.sql import functions as F
 
 from shelfmate.limits import shuffle_width
 from shelfmate.llm.columns import url_host, url_path, url_query
-from shelfmate.operators.skew import lookup_small
+from shelfmate.operators.skew import keep_keys, lookup_small
 from shelfmate.sources.scratch import materialize
 
 ALLOW = "allow"
@@ -42,8 +47,8 @@ class MiningOptions:
         min_urls: number of blocked URLs that it must fit.
         min_confidence: share of blocked ones among the labelled URLs that it fits.
         max_tokens: most tokens in a rule.
-        basket_tokens: most tokens in one FP-growth transaction, whose work can double with each.
-            A longer URL gives several transactions that overlap by half.
+        basket_tokens: most tokens in one FP-growth transaction. A URL with more is searched a
+            token at a time instead, so this affects speed and memory, never the rules.
     """
 
     min_support: float = 0.005
@@ -100,19 +105,29 @@ def mine_rules(labelled: DataFrame, options: MiningOptions = MiningOptions()) ->
     its ``support`` in blocked URLs and its ``confidence``. A rule that only adds tokens to another
     is left out. Without blocked URLs there are no rules.
     """
-    examples = materialize(labelled.select(_tokens(), "blocked").dropna(subset="blocked"))
-    blocked = examples.where("blocked")
-    min_count = max(options.min_urls, math.ceil(options.min_support * blocked.count()))
-    candidates = _index(_frequent_sets(blocked, min_count, options))
-    tallies = examples.groupBy("tokens").agg(
-        F.count("*").alias("urls"), F.count_if("blocked").alias("blocked")
+    numbered = labelled.select(_tokens(), "blocked", F.monotonically_increasing_id().alias("id"))
+    examples = materialize(numbered.dropna(subset="blocked"))
+    n_blocked = examples.where("blocked").count()
+    min_count = max(options.min_urls, math.ceil(options.min_support * n_blocked))
+    postings = _tally(examples).withColumn("token", F.explode("tokens"))
+    singles = materialize(
+        _measure(postings.withColumn("rule", F.array("token"))).where(F.col("support") >= min_count)
     )
-    support = F.sum("blocked")
+    seeds = singles.where(_may_grow(options))
+    baskets = _keep_tokens(examples, seeds)
+    tallies = materialize(_tally(baskets))
+    short = baskets.where(F.col("blocked") & ~_is_long(options))
+    candidates = _index(_frequent_sets(short, min_count, options), seeds)
+    measured = [
+        singles,
+        _measure(_matches(tallies, candidates)),
+        *_grown_sets(tallies, seeds, min_count, options),
+    ]
     rules = materialize(
-        _matches(tallies, candidates)
-        .groupBy("token", "rule")
-        .agg(support.alias("support"), (support / F.sum("urls")).alias("confidence"))
-        .where((F.col("support") >= min_count) & (F.col("confidence") >= options.min_confidence))
+        reduce(DataFrame.unionByName, measured)
+        .where(F.col("confidence") >= options.min_confidence)
+        .select("token", "rule", "support", "confidence")
+        .distinct()
     )
     within = _matches(rules.select(F.col("rule").alias("tokens")), rules)
     longer = within.where(F.size("tokens") > F.size("rule")).select(F.col("tokens").alias("rule"))
@@ -130,26 +145,107 @@ def _tokens() -> Column:
     return F.array_distinct(F.concat(*(tagged(*part) for part in parts.items()))).alias("tokens")
 
 
-def _frequent_sets(blocked: DataFrame, min_count: int, options: MiningOptions) -> DataFrame:
-    """Each ``rule`` of few enough tokens that ``min_count`` transactions hold, and its ``freq``."""
-    width, stride = options.basket_tokens, max(1, options.basket_tokens // 2)
-    last_start = F.greatest(F.size("tokens") - width + stride, F.lit(1))
-    starts = blocked.withColumn("start", F.explode(F.sequence(F.lit(1), last_start, F.lit(stride))))
-    baskets = starts.select(F.slice("tokens", F.col("start"), width).alias("items"))
+def _tally(examples: DataFrame) -> DataFrame:
+    """How many ``urls`` have the same ``tokens``, and how many of them are ``blocked``."""
+    return examples.groupBy("tokens").agg(
+        F.count("*").alias("urls"), F.count_if("blocked").alias("blocked")
+    )
+
+
+def _measure(matches: DataFrame) -> DataFrame:
+    """Sum up the tallies that each rule fits.
+
+    A longer rule fits some of the same tallies, so its confidence can't exceed the ``ceiling``.
+    """
+    support, urls = F.sum("blocked"), F.sum("urls")
+    return matches.groupBy("token", "rule").agg(
+        support.alias("support"),
+        (urls - support).alias("allowed"),
+        (support / urls).alias("confidence"),
+        F.max(F.col("blocked") / F.col("urls")).alias("ceiling"),
+    )
+
+
+def _may_grow(options: MiningOptions) -> Column:
+    """Whether a measured set is no rule yet, but could become one with more tokens."""
+    needed = options.min_confidence
+    return (F.col("confidence") < needed) & (F.col("ceiling") >= needed)
+
+
+def _is_long(options: MiningOptions) -> Column:
+    return F.size("tokens") > options.basket_tokens
+
+
+def _keep_tokens(examples: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Each example's tokens that are among ``seeds``, sorted, if it has any."""
+    postings = examples.select("id", "blocked", F.explode("tokens").alias("token"))
+    kept = keep_keys(postings, seeds.select("token"))
+    tokens = F.sort_array(F.collect_list("token")).alias("tokens")
+    return materialize(kept.groupBy("id", "blocked").agg(tokens).drop("id"))
+
+
+def _frequent_sets(baskets: DataFrame, min_count: int, options: MiningOptions) -> DataFrame:
+    """Each ``rule`` of few enough tokens that ``min_count`` of the baskets hold."""
     n_baskets = baskets.count()
     miner = FPGrowth(
+        itemsCol="tokens",
         minSupport=min(1.0, (min_count - 0.5) / max(n_baskets, 1)),
-        numPartitions=shuffle_width(blocked.sparkSession, n_baskets),
+        numPartitions=shuffle_width(baskets.sparkSession, n_baskets),
+    )
+    sets = miner.fit(baskets).freqItemsets.where(F.col("freq") >= min_count)
+    sets = sets.where(F.size("items") <= options.max_tokens)
+    return materialize(sets.select(F.array_sort("items").alias("rule")))
+
+
+def _grown_sets(
+    tallies: DataFrame, seeds: DataFrame, min_count: int, options: MiningOptions
+) -> Iterator[DataFrame]:
+    """Measured sets, size by size, among which is every shortest rule that fits a long blocked URL.
+
+    A set is given up if it fits as many allowed URLs without one of its tokens: any rule that
+    grew from it would be at least as confident without that token.
+    """
+    blocked = tallies.where(F.col("blocked") > 0).withColumn("is_long", _is_long(options))
+    if blocked.where("is_long").isEmpty():
+        return
+    stems = seeds
+    for _ in range(options.max_tokens - 1):
+        grown = _grow(stems, blocked, min_count)
+        measured = _measure(_matches(tallies, _index(grown, seeds))).join(grown, "rule")
+        sets = materialize(measured.where("allowed < stem_allowed").drop("stem_allowed"))
+        yield sets
+        stems = sets.where(_may_grow(options))
+
+
+def _grow(stems: DataFrame, blocked: DataFrame, min_count: int) -> DataFrame:
+    """Each frequent ``rule`` in a long URL that is one of ``stems`` without any one of its tokens.
+
+    ``stem_allowed`` is the fewest allowed URLs that one of these stems fits.
+    """
+    later = F.filter("tokens", lambda token: token > F.element_at("rule", -1))
+    frequent = materialize(
+        _matches(blocked, stems.select("token", "rule"))
+        .select("rule", "blocked", "is_long", F.explode(later).alias("added"))
+        .groupBy(F.concat("rule", F.array("added")).alias("rule"))
+        .agg(((F.sum("blocked") >= min_count) & F.bool_or("is_long")).alias("is_wanted"))
+        .where("is_wanted")
+    )
+    shorter = F.transform("rule", lambda token: F.array_remove("rule", token))
+    parts = frequent.select("rule", F.explode(shorter).alias("stem"))
+    return materialize(
+        lookup_small(parts, stems.select(F.col("rule").alias("stem"), "allowed"), "stem")
+        .groupBy("rule")
+        .agg(F.count("*").alias("n_stems"), F.min("allowed").alias("stem_allowed"))
+        .where(F.col("n_stems") == F.size("rule"))
+        .drop("n_stems")
     )
-    sets = miner.fit(baskets).freqItemsets.where(F.size("items") <= options.max_tokens)
-    return materialize(sets.select(F.array_sort("items").alias("rule"), "freq"))
 
 
-def _index(sets: DataFrame) -> DataFrame:
+def _index(sets: DataFrame, singles: DataFrame) -> DataFrame:
     """File each rule under its rarest token."""
-    singles = sets.where(F.size("rule") == 1).select(F.get("rule", 0).alias("token"), "freq")
-    postings = lookup_small(sets.select("rule", F.explode("rule").alias("token")), singles, "token")
-    rarest = F.min(F.struct("freq", "token"))["token"]
+    tokens = sets.select("rule", F.explode("rule").alias("token"))
+    postings = lookup_small(tokens, singles.select("token", "support"), "token")
+    rarest = F.min(F.struct("support", "token"))["token"]
     return materialize(postings.groupBy("rule").agg(rarest.alias("token")))
 
 

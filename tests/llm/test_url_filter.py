@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfmate.llm.queries import url_verdicts
 from shelfmate.llm.queries_sql import SITE_RULE_VERDICTS
-from shelfmate.llm.url_filter import ALLOW, BLOCK, SiteRule, judge_urls, mine_rules
+from shelfmate.llm.url_filter import ALLOW, BLOCK, MiningOptions, SiteRule, judge_urls, mine_rules
 from tests.comparison import assert_rows, assert_same_table
 from tests.helpers import frame
 from tests.llm.corpus import corpus_sql, prose, with_clashing_columns
@@ -29,6 +29,20 @@ def labelled_urls(seed, count, noise):
         yield url, is_bad != (draw.random() < noise)
 
 
+def rules_by_counting(rows, sizes):
+    """The shortest rules with their support and confidence, from every combination of tokens."""
+    urls, blocked = Counter(), Counter()
+    for url, is_blocked in rows:
+        parts = zip(["host", "path"], url.removeprefix("https://").split("/", 1))
+        tokens = sorted(f"{tag}:{run}" for tag, part in parts for run in re.findall("[a-z]+", part))
+        rules = [rule for size in sizes for rule in combinations(tokens, size)]
+        urls.update(rules)
+        blocked.update(rules if is_blocked else [])
+    passed = [rule for rule, count in blocked.items() if count >= 10 and count / urls[rule] >= 0.8]
+    shortest = [rule for rule in passed if not any(set(other) < set(rule) for other in passed)]
+    return [(list(rule), blocked[rule], blocked[rule] / urls[rule]) for rule in shortest]
+
+
 @pytest.fixture(scope="module")
 def mined(spark):
     return mine_rules(frame(spark, LABELLED, labelled_urls(1, 2000, noise=0.03)))
@@ -81,6 +95,32 @@ def test_a_long_common_url_does_not_blow_up_the_mining(spark):
     assert sorted(row.rule for row in rules.collect()) == [[f"path:{word}"] for word in words]
 
 
+@pytest.mark.parametrize("n_slugs", [1, 20])
+def test_tokens_far_apart_make_a_rule(spark, n_slugs):
+    slugs = [prose(n % n_slugs, 30).replace(" ", "-") for n in range(20)]
+    rows = [
+        (f"https://{host}.test/{slug}/{page}", (host, page) == ("free", "prize"))
+        for slug in slugs
+        for host, page in [("free", "prize"), ("free", "help"), ("news", "prize")]
+    ]
+    labelled = frame(spark, LABELLED, rows)
+    rules = mine_rules(labelled)
+    assert_rows(rules.select("rule", "support"), [(["host:free", "path:prize"], 20)])
+    judged = judge_urls(labelled, [], rules)
+    assert_rows(judged.select("url", F.col("verdict") == BLOCK), rows)
+
+
+@pytest.mark.parametrize("basket_tokens", [1, 7, 12])
+def test_long_and_short_urls_are_counted_together(spark, basket_tokens):
+    draw, rows = random.Random(3), []
+    for _ in range(400):
+        path = draw.sample("abcdefghi", draw.randint(1, 8))
+        is_bad = set("ab") <= set(path) or set("cdef") <= set(path)
+        rows.append((f"https://site.test/{'/'.join(path)}", is_bad != (draw.random() < 0.05)))
+    rules = mine_rules(frame(spark, LABELLED, rows), MiningOptions(basket_tokens=basket_tokens))
+    assert_rows(rules.select("rule", "support", "confidence"), rules_by_counting(rows, (1, 2, 3)))
+
+
 def test_the_query_follows_the_site_rules(spark, odd_corpus):
     judged = url_verdicts(spark, odd_corpus)
     ruled = F.when(F.col("rule").isNotNull(), F.col("verdict")).alias("verdict")
