@@ -46,7 +46,6 @@ class MiningOptions:
         min_support: share of the blocked URLs that a rule must fit.
         min_urls: number of blocked URLs that it must fit.
         min_confidence: share of blocked ones among the labelled URLs that it fits.
-        max_tokens: most tokens in a rule.
         basket_tokens: most tokens in one FP-growth transaction. A URL with more is searched a
             token at a time instead, so this affects speed and memory, never the rules.
     """
@@ -54,7 +53,6 @@ class MiningOptions:
     min_support: float = 0.005
     min_urls: int = 10
     min_confidence: float = 0.8
-    max_tokens: int = 3
     basket_tokens: int = 12
 
 
@@ -102,8 +100,8 @@ def mine_rules(labelled: DataFrame, options: MiningOptions = MiningOptions()) ->
     """Learn blocking rules from all rows of ``(url, blocked)`` whose label isn't null.
 
     The result is the inverted index: each ``rule`` (its sorted tokens) under one ``token``, with
-    its ``support`` in blocked URLs and its ``confidence``. A rule that only adds tokens to another
-    is left out. Without blocked URLs there are no rules.
+    its ``support`` in blocked URLs and its ``confidence``. A rule may have any number of tokens,
+    but one that only adds tokens to another is left out. Without blocked URLs there are no rules.
     """
     numbered = labelled.select(_tokens(), "blocked", F.monotonically_increasing_id().alias("id"))
     examples = materialize(numbered.dropna(subset="blocked"))
@@ -117,7 +115,7 @@ def mine_rules(labelled: DataFrame, options: MiningOptions = MiningOptions()) ->
     baskets = _keep_tokens(examples, seeds)
     tallies = materialize(_tally(baskets))
     short = baskets.where(F.col("blocked") & ~_is_long(options))
-    candidates = _index(_frequent_sets(short, min_count, options), seeds)
+    candidates = _index(_frequent_sets(short, min_count), seeds)
     measured = [
         singles,
         _measure(_matches(tallies, candidates)),
@@ -184,8 +182,8 @@ def _keep_tokens(examples: DataFrame, seeds: DataFrame) -> DataFrame:
     return materialize(kept.groupBy("id", "blocked").agg(tokens).drop("id"))
 
 
-def _frequent_sets(baskets: DataFrame, min_count: int, options: MiningOptions) -> DataFrame:
-    """Each ``rule`` of few enough tokens that ``min_count`` of the baskets hold."""
+def _frequent_sets(baskets: DataFrame, min_count: int) -> DataFrame:
+    """Each ``rule`` that ``min_count`` of the baskets hold."""
     n_baskets = baskets.count()
     miner = FPGrowth(
         itemsCol="tokens",
@@ -193,7 +191,6 @@ def _frequent_sets(baskets: DataFrame, min_count: int, options: MiningOptions) -
         numPartitions=shuffle_width(baskets.sparkSession, n_baskets),
     )
     sets = miner.fit(baskets).freqItemsets.where(F.col("freq") >= min_count)
-    sets = sets.where(F.size("items") <= options.max_tokens)
     return materialize(sets.select(F.array_sort("items").alias("rule")))
 
 
@@ -209,7 +206,7 @@ def _grown_sets(
     if blocked.where("is_long").isEmpty():
         return
     stems = seeds
-    for _ in range(options.max_tokens - 1):
+    while not stems.isEmpty():
         grown = _grow(stems, blocked, min_count)
         measured = _measure(_matches(tallies, _index(grown, seeds))).join(grown, "rule")
         sets = materialize(measured.where("allowed < stem_allowed").drop("stem_allowed"))

@@ -29,13 +29,13 @@ def labelled_urls(seed, count, noise):
         yield url, is_bad != (draw.random() < noise)
 
 
-def rules_by_counting(rows, sizes):
+def rules_by_counting(rows):
     """The shortest rules with their support and confidence, from every combination of tokens."""
     urls, blocked = Counter(), Counter()
     for url, is_blocked in rows:
         parts = zip(["host", "path"], url.removeprefix("https://").split("/", 1))
         tokens = sorted(f"{tag}:{run}" for tag, part in parts for run in re.findall("[a-z]+", part))
-        rules = [rule for size in sizes for rule in combinations(tokens, size)]
+        rules = [rule for size in range(len(tokens)) for rule in combinations(tokens, size + 1)]
         urls.update(rules)
         blocked.update(rules if is_blocked else [])
     passed = [rule for rule, count in blocked.items() if count >= 10 and count / urls[rule] >= 0.8]
@@ -118,7 +118,16 @@ def test_long_and_short_urls_are_counted_together(spark, basket_tokens):
         is_bad = set("ab") <= set(path) or set("cdef") <= set(path)
         rows.append((f"https://site.test/{'/'.join(path)}", is_bad != (draw.random() < 0.05)))
     rules = mine_rules(frame(spark, LABELLED, rows), MiningOptions(basket_tokens=basket_tokens))
-    assert_rows(rules.select("rule", "support", "confidence"), rules_by_counting(rows, (1, 2, 3)))
+    assert_rows(rules.select("rule", "support", "confidence"), rules_by_counting(rows))
+
+
+@pytest.mark.parametrize("basket_tokens", [2, 12])
+def test_a_rule_takes_as_many_tokens_as_it_needs(spark, basket_tokens, tight_limits):
+    words = ["claim", "free", "now", "prize", "your"]
+    paths = [(words, True)] + [(others, False) for others in combinations(words, 4)]
+    rows = [(f"https://site.test/{'/'.join(path)}", is_bad) for path, is_bad in paths] * 10
+    rules = mine_rules(frame(spark, LABELLED, rows), MiningOptions(basket_tokens=basket_tokens))
+    assert_rows(rules.select("rule", "support"), [([f"path:{word}" for word in words], 10)])
 
 
 def test_the_query_follows_the_site_rules(spark, odd_corpus):
