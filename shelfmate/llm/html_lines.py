@@ -40,6 +40,11 @@ _FURNITURE_WORDS = frozenset(
     "recommended related replies reply search share sharing side sidebar signup social sponsor "
     "sponsored subscribe toolbar topbar widget".split()
 )
+# Those of the words that name a part which may stand in the middle of an article.
+_INSERT_WORDS = frozenset(
+    "ad ads adsbygoogle advert advertisement advertising adverts aside newsletter promo "
+    "recommended related share sharing signup social sponsor sponsored subscribe".split()
+)
 # A name that starts with one of these tells a state or a topic, as in ``has-sidebar``.
 _QUALIFIERS = frozenset("category has is no tag with without".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -81,12 +86,16 @@ class _Open(NamedTuple):
 
 
 class LineSplitter(HTMLParser):
-    """Gathers ``lines``, and in ``flagged`` the blocks whose tag or name says "not the article"."""
+    """Gathers ``lines``, and in ``flagged`` the blocks whose tag or name says "not the article".
+
+    Those of them that interrupt an article without ending it, such as adverts, are ``inserts``.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
         self.flagged: list[Block] = []
+        self.inserts: list[Block] = []
         self._stack = [_Open("", Block("html", None, 0, 0), False, False)]
         self._n_open: Counter[str] = Counter()
         self._parts: list[str] = []
@@ -139,6 +148,8 @@ class LineSplitter(HTMLParser):
             is_headline = cues == {"header"} and block.article is not None
             if cues and not is_headline:
                 self.flagged.append(block)
+                if cues & _INSERT_WORDS:
+                    self.inserts.append(block)
         elif cues and not (self._n_open["pre"] or self._n_open["code"]):
             is_unread = True
         if tag == "a" and "href" in attrs:

@@ -3,7 +3,8 @@
 Each line's ratio is smoothed with a Gaussian kernel, so that a short line among long ones counts
 as content and a lone long line among links does not. Clustering the smoothed values gives each
 page its own threshold (content extraction via tag ratios; Weninger, Hsu and Han, 2010). The
-regions above it are then trimmed or grown to the element that holds most of their text.
+regions above it are then trimmed or grown to the element that holds most of their text. Unless the
+page marks that element as its article, the regions that adjoin it are kept as well.
 """
 
 from __future__ import annotations
@@ -68,8 +69,14 @@ def main_text(html: str, sigma: float = 1.0) -> str:
         is_prose = block.tag in PARAGRAPHS or block.article is not None
         return not is_furniture[index] and bool(is_dense[index] or is_prose)
 
-    start = _headline(lines, box)
-    regions = [list(run) for joins, run in groupby(range(start, box.stop), may_join) if joins]
+    start, stop = box.start, box.stop
+    if box.article is None:
+        is_insert = np.zeros(len(lines), bool)
+        for block in page.inserts:
+            is_insert[block.start : block.stop] = is_furniture[block.start : block.stop]
+        start, stop = _with_adjoining(lines, box, is_dense, is_furniture, is_insert)
+    start = min(_headline(lines, start), _headline(lines, box.start))
+    regions = [list(run) for joins, run in groupby(range(start, stop), may_join) if joins]
     if box.tag in _PAGE_TAGS:
         regions = [region for region in regions if is_dense[region].any()]
     return "\n".join(lines[index].text for region in regions for index in region)
@@ -121,9 +128,7 @@ def _article_box(dense: list[Line]) -> Block:
     """The element around the heaviest group of dense lines and the groups styled like it."""
     weights: Counter[Block] = Counter()
     for line in dense:
-        box = line.block
-        while box.parent and box is not box.article and _is_part_of_text(box):
-            box = box.parent
+        box = _box_of(line)
         weights[box] += len(line.text) * (_MARKED_WEIGHT if box.article else 1)
     box = max(weights, key=weights.__getitem__)
     alike = [other for other in weights if other.style == box.style]
@@ -133,15 +138,60 @@ def _article_box(dense: list[Line]) -> Block:
     return box.article or box
 
 
+def _with_adjoining(
+    lines: list[Line],
+    box: Block,
+    is_dense: np.ndarray,
+    is_furniture: np.ndarray,
+    is_insert: np.ndarray,
+) -> tuple[int, int]:
+    """The start and stop of ``box`` together with the dense regions that continue it either way.
+
+    A region brings along the rest of its own element. Headings, short lines and inserts may lie
+    between two parts. Any other furniture ends the article, and nothing precedes its headline.
+    """
+
+    def extent(index: int) -> tuple[int, int]:
+        own = _box_of(lines[index])
+        is_apart = own.stop <= box.start or own.start >= box.stop
+        return (own.start, own.stop) if is_apart else (index, index + 1)
+
+    def is_text(index: int) -> bool:
+        return bool(is_dense[index]) and lines[index].block.tag not in HEADINGS
+
+    is_end = is_furniture & ~is_insert
+    headlines = (n for n in range(box.stop) if lines[n].block.tag == "h1" and not is_furniture[n])
+    start, stop = box.start, box.stop
+    for index in reversed(range(max(headlines, default=0), box.start)):
+        if index < start and is_end[index]:
+            break
+        if index < start and is_text(index):
+            start = extent(index)[0]
+    for index in range(box.stop, len(lines)):
+        if index >= stop and is_end[index]:
+            break
+        if index >= stop and is_text(index):
+            stop = extent(index)[1]
+    return start, stop
+
+
+def _box_of(line: Line) -> Block:
+    """The nearest element around a line that is more than a piece of running text."""
+    box = line.block
+    while box.parent and box is not box.article and _is_part_of_text(box):
+        box = box.parent
+    return box
+
+
 def _is_part_of_text(block: Block) -> bool:
     is_layout_cell = block.tag == "td"
     is_text = (block.tag in PARAGRAPHS or block.tag in GROUPS) and not is_layout_cell
     return is_text or block.stop - block.start == 1
 
 
-def _headline(lines: list[Line], box: Block) -> int:
+def _headline(lines: list[Line], start: int) -> int:
     """Where the article starts: at a headline just above its body, if the body has none."""
-    if lines[box.start].block.tag in HEADINGS:
-        return box.start
-    above = range(max(0, box.start - _HEADLINE_LINES), box.start)
-    return max((index for index in above if lines[index].block.tag == "h1"), default=box.start)
+    if lines[start].block.tag in HEADINGS:
+        return start
+    above = range(max(0, start - _HEADLINE_LINES), start)
+    return max((index for index in above if lines[index].block.tag == "h1"), default=start)

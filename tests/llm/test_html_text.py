@@ -52,6 +52,39 @@ def test_an_article_in_sections_keeps_them_all_and_its_headline():
     assert main_text(page).split("\n") == ["Title", BLOCKS[1], "Short.", BLOCKS[4], "Short."]
 
 
+def part(name, paragraphs):
+    return f"<div class='{name}'>" + "".join(f"<p>{text}</p>" for text in paragraphs) + "</div>"
+
+
+@pytest.mark.parametrize("sizes", [(5, 3), (3, 5), (2, 5, 1), (5, 2, 2)])
+@pytest.mark.parametrize("gap", ["", "<div class='ad'>Buy now</div>"])
+def test_an_article_split_over_unlike_siblings_is_kept_whole(sizes, gap):
+    parts = [[prose(9 * n + k, 50) for k in range(size)] + ["End."] for n, size in enumerate(sizes)]
+    story = gap.join(map(part, ["body", "more", "rest"], parts))
+    page = f"<body>{LINKS}<h1>Title</h1>{story}<h3>More</h3>{LINKS}</body>"
+    assert main_text(page).split("\n") == ["Title", *(text for texts in parts for text in texts)]
+
+
+def test_a_subheading_between_two_parts_is_kept():
+    first, second = [prose(n, 50) for n in range(5)], [prose(n, 50) for n in range(5, 8)]
+    page = f"<body>{LINKS}{part('body', first)}<h2>Later</h2>{part('more', second)}{LINKS}</body>"
+    assert main_text(page).split("\n") == [*first, "Later", *second]
+
+
+def test_a_lead_with_a_subheading_does_not_displace_the_headline():
+    lead = f"<div class='lead'><h2>Subtitle</h2><p>{BLOCKS[1]}</p></div>"
+    body = [prose(n, 50) for n in range(5)]
+    page = f"<body>{LINKS}<h1>Title</h1>{lead}{part('body', body)}{LINKS}</body>"
+    assert main_text(page).split("\n") == ["Title", "Subtitle", BLOCKS[1], *body]
+
+
+@pytest.mark.parametrize("border", [LINKS, "<div class='footer'>Imprint</div>"])
+def test_dense_text_above_the_headline_or_past_the_end_is_left_out(border):
+    other = part("other", [prose(n, 40) for n in range(2)])
+    page = f"<body>{other}<div class='story'>{BODY}</div>{border}{other}</body>"
+    assert main_text(page).split("\n") == BLOCKS
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
