@@ -113,7 +113,9 @@ def mine_rules(labelled: DataFrame, options: MiningOptions = MiningOptions()) ->
     )
     seeds = singles.where(_may_grow(options))
     baskets = _keep_tokens(examples, seeds)
-    tallies = materialize(_tally(baskets))
+    # Each tally meets many candidates, so its few bytes understate the tasks that it needs.
+    n_tasks = shuffle_width(labelled.sparkSession, baskets.count())
+    tallies = materialize(_tally(baskets).repartition(n_tasks))
     short = baskets.where(F.col("blocked") & ~_is_long(options))
     candidates = _index(_frequent_sets(short, min_count), seeds)
     measured = [
