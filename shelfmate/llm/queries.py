@@ -2,12 +2,13 @@
 
 Each is a function of ``(spark, data_dir)``, where ``data_dir`` holds these Parquet tables:
 ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic), ``pages`` (page_id,
-url, html) and ``embeddings`` (vec_id, embedding).
+url, html) and ``embeddings`` (vec_id, embedding, label).
 """
 
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +21,14 @@ from shelfmate.llm.html_text import extract_text
 from shelfmate.llm.language import fit_languages
 from shelfmate.llm.mixing import cycle_schedules, mix_sources
 from shelfmate.llm.prefix_forest import nearest_neighbors
+from shelfmate.llm.quality import judge_quality
 from shelfmate.llm.sharding import assign_shards
 from shelfmate.llm.simhash import near_duplicates
 from shelfmate.llm.url_filter import BLOCK, apply_site_rules, judge_urls, mine_rules
+from shelfmate.llm.vector_codes import compress_vectors
+from shelfmate.llm.vectors import is_finite
 from shelfmate.llm.warc import read_records, write_archives
+from shelfmate.llm.whitening import Moments, fit_whitening, identity_error
 from shelfmate.operators.skew import lookup_small
 from shelfmate.sources.scratch import materialize, scratch_path
 
@@ -131,3 +136,74 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of identical texts, and which of them stays."""
     return exact_duplicates(read_corpus(spark, data_dir, "documents"))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's code of eight bytes, its error, its label's, and a digest of the codebooks."""
+    vectors = read_corpus(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    compression = compress_vectors(vectors)
+    coded = materialize(compression.rows.withColumn("label", F.array("label")))
+    by_label = materialize(coded.groupBy("label").agg(F.try_sum("error").alias("label_error")))
+    digest = sha256(",".join(map(str, compression.codebooks.flat)).encode()).hexdigest()
+    return lookup_small(coded, by_label, "label").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(digest).alias("codebooks_sha256"),
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's main counts, the rules that it breaks, and whether it stays."""
+    documents = read_corpus(spark, data_dir, "documents")
+    judged = judge_quality(documents, settings.QUALITY).select("doc_id", "quality.*")
+    base_rules = F.lit([rule.name for rule in settings.BASE_QUALITY])
+    return judged.select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        F.arrays_overlap("failed_rules", base_rules).alias("base_failed"),
+        "kept",
+        "failed_rules",
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to 32 whitened components of every vector, one row each, with figures of the fit.
+
+    The vectors are taken in fixed point, in steps of 1/64 from an offset of a million.
+    """
+    vectors = read_corpus(spark, data_dir, "embeddings")
+    steps = F.transform("embedding", lambda value: F.floor(64 * value.cast("double")) + 1_000_000)
+    fixed = materialize(vectors.select("vec_id", F.when(is_finite(), steps).alias("embedding")))
+    model = fit_whitening(fixed, components=32)
+    deviation = _deviation(model.moments).alias("deviation")
+    rows = materialize(model.transform(fixed).select("vec_id", deviation, "whitened"))
+    explained = F.lit(model.explained.tolist()).cast("array<double>")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.moments.count).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        explained[F.col("pos")].alias("explained"),
+        F.lit(identity_error(rows)).alias("identity_error"),
+    )
+
+
+def _deviation(moments: Moments) -> Column:
+    """The exact square of ``n`` times a vector's distance from the mean; null beyond a bigint."""
+    sums = F.lit(list(map(int, moments.sums))).cast("array<long>")
+
+    def offset(value: Column, total: Column) -> Column:
+        return F.try_subtract(F.try_multiply(value, F.lit(moments.count)), total)
+
+    return F.aggregate(
+        F.zip_with("embedding", sums, offset),
+        F.lit(0).cast("long"),
+        lambda total, term: F.try_add(total, F.try_multiply(term, term)),
+    )

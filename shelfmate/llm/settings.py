@@ -8,6 +8,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from shelfmate.llm.bpe import Vocabulary
+from shelfmate.llm.quality import Threshold
 from shelfmate.llm.simhash import SimHashOptions
 from shelfmate.llm.url_filter import ALLOW, BLOCK, SiteRule
 
@@ -28,6 +29,22 @@ SITE_RULES = (
     SiteRule(BLOCK, "net", "/fr/"),
 )
 
+# A text that breaks one of these is of no use whatever its language or kind.
+BASE_QUALITY = (
+    Threshold("too_short", "n_words", low=10),
+    Threshold("repetitive", "n_repeat_words", "n_words", high=0.2),
+)
+QUALITY = (
+    *BASE_QUALITY,
+    Threshold("word_length", "word_chars", "n_words", low=2.5, high=12),
+    Threshold("symbols", "n_symbols", "n_words", high=0.1),
+    Threshold("few_letters", "n_letterless_words", "n_words", high=0.3, from_words=25),
+    Threshold("few_stop_words", "n_stop_words", "n_words", low=0.02, from_words=50),
+    Threshold("duplicate_lines", "n_dup_lines", "n_lines", high=0.5),
+    Threshold("bullet_lines", "n_bullet_lines", "n_lines", high=0.9),
+    Threshold("ellipsis_lines", "n_ellipsis_lines", "n_lines", high=0.3),
+)
+
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 

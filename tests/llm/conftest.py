@@ -56,3 +56,13 @@ def odd_corpus(medium_data: str, tmp_path_factory: pytest.TempPathFactory) -> st
         added = pa.Table.from_pylist([dict(zip(table.column_names, r)) for r in rows], table.schema)
         pq.write_table(pa.concat_tables([table, added]), folder / f"{name}.parquet")
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_corpus(medium_data: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The corpus tables without any rows."""
+    folder = tmp_path_factory.mktemp("empty-corpus")
+    for name in _ODD_ROWS:
+        schema = pq.read_schema(Path(medium_data) / f"{name}.parquet")
+        pq.write_table(schema.empty_table(), folder / f"{name}.parquet")
+    return str(folder)

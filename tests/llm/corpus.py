@@ -23,6 +23,7 @@ from shelfmate.llm.settings import RANK_FILE
 from tests.helpers import frame
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
+VECTORS = "vec_id long, embedding array<float>"
 
 # Names that the operators use for their own working columns.
 WORKING_NAMES = (
@@ -91,3 +92,9 @@ def corpus_sql(sql: str, data_dir: str) -> pa.Table:
         for name in ("documents", "pages", "embeddings"):
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         return connection.sql(sql).to_arrow_table()
+
+
+def finite_embeddings(data_dir: str) -> list[dict]:
+    """The rows whose vector holds only finite values, by id."""
+    is_finite = "len([value FOR value IN embedding IF isfinite(value)]) = len(embedding)"
+    return corpus_sql(f"FROM embeddings WHERE {is_finite} ORDER BY vec_id", data_dir).to_pylist()
