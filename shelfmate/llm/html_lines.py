@@ -31,14 +31,24 @@ _ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
-# Words in a class, id or role by which sites name the parts around an article.
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog aside banner "
-    "breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie "
-    "cookies copyright dialog discussion disqus foot footer gdpr header login masthead menu "
-    "menubar modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "recommended related replies reply search share sharing side sidebar signup social sponsor "
-    "sponsored subscribe toolbar topbar widget".split()
+# Words in a class, id or role by which sites name the parts around an article. Those of the second
+# kind are everyday words, which may as well name what a part of the article is about.
+_JARGON = frozenset(
+    "ad ads adsbygoogle advert advertisement adverts alertdialog breadcrumb breadcrumbs comment "
+    "commentlist comments complementary consent contentinfo cookie cookies copyright disqus footer "
+    "gdpr login masthead menu menubar modal nav navbar newsletter pager pagination popup promo "
+    "replies reply share sharing sidebar signup sponsor sponsored subscribe toolbar topbar "
+    "widget".split()
+)
+_FURNITURE_WORDS = _JARGON | frozenset(
+    "advertising alert aside banner dialog discussion foot header navigation notice recommended "
+    "related search side social".split()
+)
+# A name made of only these has no other reading: the words above, and words for layout.
+_PLAIN_WORDS = (_FURNITURE_WORDS - {"discussion"}) | frozenset(
+    "area articles bar block bottom box col column container global inner items left link links "
+    "list main outer page panel posts primary reader readers right row secondary section site slot "
+    "stories top unit user wrap wrapper".split()
 )
 # Those of the words that name a part which may stand in the middle of an article.
 _INSERT_WORDS = frozenset(
@@ -48,7 +58,24 @@ _INSERT_WORDS = frozenset(
 # A name that starts with one of these tells a state or a topic, as in ``has-sidebar``.
 _QUALIFIERS = frozenset("category has is no tag with without".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_SENTENCE_END = re.compile(r"[.!?…。！？][\"'”’»)\]]*\Z")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Markup before a line counts against it up to this many tags. The rest is no part of the line.
+_LEADING_TAGS = 6
+
+
+class Cue(NamedTuple):
+    """What a block's tag and names say against its being part of the article.
+
+    Attributes:
+        is_plain: they say nothing else, as ``<nav>`` or ``comment-list``, unlike ``related-work``.
+        is_jargon: they use a word that names no topic.
+        is_insert: they name what interrupts an article without ending it, such as an advert.
+    """
+
+    is_plain: bool
+    is_jargon: bool
+    is_insert: bool
 
 
 @dataclass(slots=True, eq=False)
@@ -66,15 +93,32 @@ class Block:
     start: int
     stop: int = 0
     article: Block | None = None
+    cue: Cue | None = None
+
+    @property
+    def span(self) -> slice:
+        """The places of its lines."""
+        return slice(self.start, self.stop)
+
+    def holds(self, other: Block) -> bool:
+        """Whether all the lines of ``other`` are its own."""
+        return self.start <= other.start and other.stop <= self.stop
 
 
 class Line(NamedTuple):
-    """The text between two block boundaries, with the markup since the line before."""
+    """The text between two block boundaries.
+
+    Attributes:
+        tags: the markup that leads up to it, and that within it unless it is running text.
+        own_chars: its characters outside links.
+        is_sentence: it ends like one and has a word outside links.
+    """
 
     text: str
     tags: int
     links: int
-    linked_chars: int
+    own_chars: int
+    is_sentence: bool
     block: Block
 
 
@@ -86,20 +130,18 @@ class _Open(NamedTuple):
 
 
 class LineSplitter(HTMLParser):
-    """Gathers ``lines``, and in ``flagged`` the blocks whose tag or name says "not the article".
-
-    Those of them that interrupt an article without ending it, such as adverts, are ``inserts``.
-    """
+    """Gathers ``lines``, the blocks with a cue as ``flagged``, and the ``marked`` articles."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
         self.flagged: list[Block] = []
-        self.inserts: list[Block] = []
+        self.marked: list[Block] = []
         self._stack = [_Open("", Block("html", None, 0, 0), False, False)]
         self._n_open: Counter[str] = Counter()
         self._parts: list[str] = []
-        self._tags = self._links = self._linked_chars = 0
+        self._leading_tags = self._inner_tags = self._links = self._linked_chars = 0
+        self._has_own_word = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
@@ -108,12 +150,12 @@ class LineSplitter(HTMLParser):
                 self._close_up_to("p")
             while self._stack[-1].block.tag in _ENDS.get(tag, ()):
                 self._close_up_to(self._stack[-1].block.tag)
-        self._tags += 1
+        self._count(tag)
         if tag not in _VOID:
             self._open(tag, {name: value or "" for name, value in attrs})
 
     def handle_endtag(self, tag: str) -> None:
-        self._tags += 1
+        self._count(tag)
         if self._n_open[tag]:
             self._close_up_to(tag)
         elif tag in ("p", "br"):
@@ -125,6 +167,8 @@ class LineSplitter(HTMLParser):
             self._parts.append(data)
             if inside.in_link:
                 self._linked_chars += len(" ".join(data.split()))
+            elif not self._has_own_word:
+                self._has_own_word = any(map(str.isalpha, data))
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Skip ``<![...>`` as browsers do, where some versions of the base class raise."""
@@ -137,21 +181,29 @@ class LineSplitter(HTMLParser):
         self._end_line()
         self._stack[0].block.stop = len(self.lines)
 
+    def _count(self, tag: str) -> None:
+        inside = self._stack[-1]
+        if tag in _BLOCKS:
+            self._leading_tags += 1
+        elif not inside.is_unread and inside.block.tag not in PARAGRAPHS:
+            self._inner_tags += 1
+
     def _open(self, tag: str, attrs: dict[str, str]) -> None:
+        """An inline element's name never removes its text, which then just counts as linked."""
         _, block, is_unread, in_link = self._stack[-1]
-        cues = self._cues(tag, attrs)
+        names = (attrs.get("class", ""), attrs.get("role", ""), attrs.get("id", ""))
+        cue = _cue(tag, *names, in_article=block.article is not None)
         if tag in _BLOCKS:
+            part = attrs["role"] if attrs.get("role") in ("article", "main") else tag
             style = hash((block.style, tag, attrs.get("class")))
-            block = Block(tag, block, style, len(self.lines), article=block.article)
-            if tag in ("article", "main") or attrs.get("role") in ("article", "main"):
+            block = Block(part, block, style, len(self.lines), article=block.article, cue=cue)
+            if part in ("article", "main"):
                 block.article = block
-            is_headline = cues == {"header"} and block.article is not None
-            if cues and not is_headline:
+                self.marked.append(block)
+            if cue:
                 self.flagged.append(block)
-                if cues & _INSERT_WORDS:
-                    self.inserts.append(block)
-        elif cues and not (self._n_open["pre"] or self._n_open["code"]):
-            is_unread = True
+        elif cue and not (self._n_open["pre"] or self._n_open["code"]):
+            in_link = True
         if tag == "a" and "href" in attrs:
             in_link = True
             self._links += 1
@@ -160,14 +212,6 @@ class LineSplitter(HTMLParser):
         self._stack.append(_Open(tag, block, is_unread, in_link))
         self._n_open[tag] += 1
 
-    @staticmethod
-    def _cues(tag: str, attrs: dict[str, str]) -> frozenset[str]:
-        cues = _FURNITURE.intersection([tag])
-        if attrs and tag not in ("html", "body", "main"):
-            anchor = "" if tag in HEADINGS else attrs.get("id", "")
-            cues |= _furniture_words(f"{attrs.get('class', '')} {attrs.get('role', '')} {anchor}")
-        return cues
-
     def _close_up_to(self, tag: str) -> None:
         closed = None
         while closed != tag:
@@ -181,10 +225,14 @@ class LineSplitter(HTMLParser):
     def _end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             block = self._stack[-1].block
-            self.lines.append(Line(text, self._tags, self._links, self._linked_chars, block))
-            self._tags = 0
+            tags = min(self._leading_tags, _LEADING_TAGS) + self._inner_tags
+            own_chars = len(text) - self._linked_chars
+            is_sentence = self._has_own_word and bool(_SENTENCE_END.search(text[-8:]))
+            self.lines.append(Line(text, tags, self._links, own_chars, is_sentence, block))
+            self._leading_tags = 0
         self._parts.clear()
-        self._links = self._linked_chars = 0
+        self._inner_tags = self._links = self._linked_chars = 0
+        self._has_own_word = False
 
 
 def _is_hidden(attrs: dict[str, str]) -> bool:
@@ -192,10 +240,17 @@ def _is_hidden(attrs: dict[str, str]) -> bool:
 
 
 @lru_cache(maxsize=4096)
-def _furniture_words(names: str) -> frozenset[str]:
-    found: frozenset[str] = frozenset()
-    for name in names.split():
+def _cue(tag: str, classes: str, role: str, anchor: str, in_article: bool) -> Cue | None:
+    """The id of a heading or a section is made from its title, so it can hold any word."""
+    found = set(_FURNITURE.intersection([tag]))
+    is_plain, is_jargon = bool(found), False
+    for name in f"{classes} {role} {'' if tag in HEADINGS else anchor}".split():
         words = [word.lower() for word in _NAME_WORD.findall(name)]
-        if words and words[0] not in _QUALIFIERS:
+        if not _FURNITURE_WORDS.isdisjoint(words) and words[0] not in _QUALIFIERS:
             found |= _FURNITURE_WORDS.intersection(words)
-    return found
+            is_plain |= _PLAIN_WORDS.issuperset(words)
+            is_jargon |= not _JARGON.isdisjoint(words) and (tag, name) != ("section", anchor)
+    is_headline = in_article and found == {"header"}
+    if not found or is_headline or tag in ("html", "body", "main"):
+        return None
+    return Cue(is_plain, is_jargon, not _INSERT_WORDS.isdisjoint(found))

@@ -3,12 +3,14 @@
 Each line's ratio is smoothed with a Gaussian kernel, so that a short line among long ones counts
 as content and a lone long line among links does not. Clustering the smoothed values gives each
 page its own threshold (content extraction via tag ratios; Weninger, Hsu and Han, 2010). The
-regions above it are then trimmed or grown to the element that holds most of their text. Unless the
-page marks that element as its article, the regions that adjoin it are kept as well.
+regions above it are the content, inside ``<article>`` and ``<main>`` as anywhere else. The article
+is the heaviest of them with those that share its element or adjoin it. The ratio of a short line
+says little, so such a line also stays if it is written like the regions' own text.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from itertools import groupby
 
@@ -16,17 +18,19 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 
 from shelfmate.llm.columns import utf8
+from shelfmate.llm.html_furniture import find_furniture
 from shelfmate.llm.html_lines import GROUPS, HEADINGS, PARAGRAPHS, Block, Line, LineSplitter
 from shelfmate.llm.workers import map_values
 
-# This many links in a row are a menu, if at least this share of each line's text is linked.
-_MENU_LINKS = 3
-_MENU_SHARE = 0.6
 # Text that the page itself marks as its article outweighs this much other text.
 _MARKED_WEIGHT = 4
 # A headline may stand this many lines above the element that holds the body.
 _HEADLINE_LINES = 3
-_PAGE_TAGS = ("html", "body")
+# A line is short up to this length, or up to half that of the dense lines.
+_SHORT_CHARS = 80
+# Elements that hold a page's odds and ends beside its article.
+_PAGE_TAGS = ("html", "body", "main")
+_COPYRIGHT = re.compile(r"\A(©|\(c\) |copyright (©|\(c\)|\d))|all rights reserved\W*\Z", re.I)
 
 
 def extract_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
@@ -55,31 +59,27 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     page.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
     page.close()
     lines = page.lines
-    is_furniture = _furniture(lines, page.flagged)
-    ratios = np.array([(len(line.text) - line.linked_chars) / max(line.tags, 1) for line in lines])
+    is_furniture = find_furniture(page)
+    ratios = np.log1p([line.own_chars / max(line.tags, 1) for line in lines])
     ratios[is_furniture] = 0
     if not ratios.any():
         return ""
-    smoothed = smooth(np.log1p(ratios), sigma)
-    is_dense = (smoothed >= threshold(smoothed[ratios > 0])) & (ratios > 0)
+    smoothed = smooth(ratios, sigma)
+    border = threshold(smoothed[ratios > 0])
+    is_dense = (smoothed >= border) & (ratios > 0)
+    if not is_dense.any():
+        return ""
     box = _article_box([line for line, dense in zip(lines, is_dense) if dense])
 
-    def may_join(index: int) -> bool:
-        block = lines[index].block
-        is_prose = block.tag in PARAGRAPHS or block.article is not None
-        return not is_furniture[index] and bool(is_dense[index] or is_prose)
-
     start, stop = box.start, box.stop
     if box.article is None:
         is_insert = np.zeros(len(lines), bool)
-        for block in page.inserts:
-            is_insert[block.start : block.stop] = is_furniture[block.start : block.stop]
+        for block in page.flagged:
+            is_insert[block.span] |= block.cue.is_insert & is_furniture[block.span]
         start, stop = _with_adjoining(lines, box, is_dense, is_furniture, is_insert)
-    start = min(_headline(lines, start), _headline(lines, box.start))
-    regions = [list(run) for joins, run in groupby(range(start, stop), may_join) if joins]
-    if box.tag in _PAGE_TAGS:
-        regions = [region for region in regions if is_dense[region].any()]
-    return "\n".join(lines[index].text for region in regions for index in region)
+    scope = range(min(_headline(lines, start), _headline(lines, box.start)), stop)
+    regions = _Regions(lines, scope, is_dense, (ratios >= border) & (ratios > 0), is_furniture)
+    return "\n".join(lines[index].text for index in regions.lines_within(box))
 
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -100,28 +100,63 @@ def threshold(values: np.ndarray) -> float:
     return border
 
 
-def _furniture(lines: list[Line], flagged: list[Block]) -> np.ndarray:
-    """Which lines count as markup only: those of flagged blocks and of runs of links."""
-    is_furniture = np.zeros(len(lines), bool)
-    chars = np.cumsum([0] + [len(line.text) - line.linked_chars for line in lines])
-    headlines = np.cumsum([0] + [line.block.tag == "h1" for line in lines])
-    for block in flagged:
-        wraps_page = (
-            block.tag in ("article", "div", "form")
-            and headlines[block.stop] > headlines[block.start]
-            and 2 * (chars[block.stop] - chars[block.start]) > chars[-1]
-        )
-        if not wraps_page:
-            is_furniture[block.start : block.stop] = True
-
-    def is_link(index: int) -> bool:
-        line = lines[index]
-        is_linked = line.linked_chars >= _MENU_SHARE * len(line.text)
-        return is_linked and line.block.tag != "h1" and not is_furniture[index]
-
-    for run in [list(run) for linked, run in groupby(range(len(lines)), is_link) if linked]:
-        is_furniture[run] = sum(lines[index].links for index in run) >= _MENU_LINKS
-    return is_furniture
+class _Regions:
+    """The dense regions among the lines in ``scope``, and what belongs to them.
+
+    A line ``is_solid`` if its own ratio reaches the threshold, without help from its neighbours.
+    """
+
+    def __init__(
+        self,
+        lines: list[Line],
+        scope: range,
+        is_dense: np.ndarray,
+        is_solid: np.ndarray,
+        is_furniture: np.ndarray,
+    ):
+        self._lines, self._scope = lines, scope
+        self._is_dense, self._is_solid, self._is_furniture = is_dense, is_solid, is_furniture
+        dense = [index for index in scope if is_dense[index]]
+        core = [lines[index] for index in [n for n in dense if is_solid[n]] or dense]
+        self._styles = {line.block.style for line in core}
+        self._boxes = set(map(_box_of, core))
+        self._body_style = max(core, key=lambda line: len(line.text)).block.style
+        self._short_chars = max(_SHORT_CHARS, sum(len(line.text) for line in core) / len(core) / 2)
+
+    def lines_within(self, box: Block) -> list[int]:
+        """The article's lines, given the element that holds its heaviest region."""
+        runs = [list(run) for belongs, run in groupby(self._scope, self._belongs) if belongs]
+        if box.tag in _PAGE_TAGS:
+            runs = [run for run in runs if self._is_dense[run].any()]
+        kept = [index for run in runs for index in run]
+        first = next(filter(self._may_be_outermost, kept), 0)
+        last = next(filter(self._may_be_outermost, reversed(kept)), -1)
+        return [index for index in kept if first <= index <= last]
+
+    def _belongs(self, index: int) -> bool:
+        line = self._lines[index]
+        if self._is_solid[index] or self._is_dense[max(index - 1, 0) : index + 2].all():
+            return True
+        is_short = line.own_chars <= self._short_chars and not self._is_furniture[index]
+        return bool(is_short or self._is_dense[index]) and self._is_running_text(line.block)
+
+    def _is_running_text(self, block: Block) -> bool:
+        return block.tag in PARAGRAPHS or block.style in self._styles or block in self._boxes
+
+    def _may_be_outermost(self, index: int) -> bool:
+        """Smoothing spills over a region's ends, so a line there has to stand on its own."""
+        line = self._lines[index]
+        block, box = line.block, _box_of(line)
+        if block.article and block.article.tag == "article":
+            return self._is_solid[index] or self._is_running_text(block)
+        is_loose = box.tag in _PAGE_TAGS
+        if (is_loose or block.style != self._body_style) and len(line.text) <= self._short_chars:
+            if _COPYRIGHT.search(line.text):
+                return False
+        if self._is_solid[index] or block.tag in HEADINGS:
+            return True
+        is_label = is_loose and not line.is_sentence and block.tag in ("p", "div", *_PAGE_TAGS)
+        return not is_label and box in self._boxes and self._is_running_text(block)
 
 
 def _article_box(dense: list[Line]) -> Block:

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from shelfmate.llm import html_text
 from shelfmate.llm.html_text import extract_text, main_text, smooth, threshold
 from shelfmate.llm.queries import page_texts
 from tests.helpers import frame
@@ -36,6 +37,23 @@ LAYOUTS = {
     ),
     "flat": f"<div><b>Site</b></div>{LINKS}{BODY}{LINKS}<p><i>©</i> <b>Site</b></p>",
     "table": f"<table><tr><td>{LINKS}<td class='c'>{BODY}<tr><td><small>© Site</small></table>",
+    "article with a state": f"{LINKS}<article class='post comments-open'>{BODY}</article>",
+    "plainly misnamed article": f"<h3>Site</h3><article class='post sidebar'>{BODY}</article>",
+    "headline above a wrapper": "<h1>{}</h1><div class='content-sidebar-wrap'><main><article>{}"
+    "</article></main></div>".format(BLOCKS[0], BODY.partition("</h1>")[2]),
+    "loose ends in main": (
+        f"<main><div>Log in</div><p><a href='/p'>Print</a></p>{BODY}<p>Print</p>"
+        "<p>© 2025 The Daily Example and its partners. All rights reserved.</p></main>"
+    ),
+    "boxed ends in main": (
+        f"<main><p>Log in</p><div>{BODY}</div><div>Print</div>"
+        "<div>Copyright 2025 The Daily Example and its partners</div></main>"
+    ),
+    "discussion by readers": (
+        f"<article>{BODY}<section id='discussion'><h2>Your say</h2>{COMMENTS}</section></article>"
+    ),
+    "unnamed comments": f"<article>{BODY}<h3>9 Comments</h3>{COMMENTS}</article>",
+    "related links": f"<article>{BODY}<div class='related-reading'>More{LINKS}</div></article>",
     "one form": f"<form><div class='menu'>{LINKS}</div><div>{BODY}</div></form>",
 }
 
@@ -46,6 +64,47 @@ def test_only_the_article_is_kept(layout):
     assert main_text(f"<html>{head}<body>{LAYOUTS[layout]}</body></html>").split("\n") == BLOCKS
 
 
+def test_an_article_with_a_state_and_no_top_headline_is_kept():
+    body = BODY.replace("h1>", "h2>")
+    page = f"<header><h1>Site</h1></header><article class='post comments-open'>{body}</article>"
+    assert main_text(f"{page}<div id='comments'>{COMMENTS}</div>").split("\n") == BLOCKS
+
+
+@pytest.mark.parametrize("name", ["discussion", "related-work", "social-history", "cookie-recipes"])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_a_section_that_is_named_after_its_topic_is_kept(name, tag):
+    section = f"<section id='{name}'><h2>Title</h2><p>{BLOCKS[1]}.</p></section>"
+    lines = main_text(f"{LINKS}<{tag}>{BODY}{section}</{tag}>").split("\n")
+    assert lines == [*BLOCKS, "Title", f"{BLOCKS[1]}."]
+
+
+@pytest.mark.parametrize(
+    "markup",
+    [
+        "It has a <span class='side-effect'>serious risk of bleeding</span> in adults",
+        "By <a href=1>Ann Arbor</a>, <a href=2>Bo Bergen</a> and <a href=3>Cy Clark</a>.",
+        "<div></div>" * 200 + "<p>" + " ".join(f"<i>{word}</i>" for word in BLOCKS[1].split()),
+    ],
+    ids=["named span", "linked names", "heavy markup"],
+)
+def test_running_text_is_kept_whatever_its_markup(markup):
+    lines = main_text(f"<article>{BODY}<p>{markup}</p></article>").split("\n")
+    assert lines == [*BLOCKS, re.sub("<[^>]*>", "", markup)]
+
+
+def test_the_threshold_decides_the_query_s_text(spark, tmp_path, monkeypatch):
+    ticker = "<div>" + "".join(f"<span><b>{word}</b></span> " for word in ASIDE.split()) + "</div>"
+    page = f"<main>{BODY}<p>Also.</p>{ticker * 4}<p>Lastly.</p><p>{BLOCKS[1]}</p></main>"
+    pages = frame(spark, "page_id long, url string, html string", [(1, None, page)])
+    pages.write.parquet(str(tmp_path / "pages.parquet"))
+    text = page_texts(spark, str(tmp_path)).first().text
+    assert text.split("\n") == [*BLOCKS, "Also.", "Lastly.", BLOCKS[1]]
+    monkeypatch.setattr(html_text, "threshold", min)
+    assert ASIDE in main_text(page)
+    monkeypatch.setattr(html_text, "threshold", max)
+    assert len(main_text(page)) < len(text)
+
+
 def test_an_article_in_sections_keeps_them_all_and_its_headline():
     sections = "".join(f"<div class='part'><p>{BLOCKS[n]}</p><p>Short.</p></div>" for n in (1, 4))
     page = f"<body>{LINKS}<div><h1>Title</h1><div class='text'>{sections}</div></div>{LINKS}"
