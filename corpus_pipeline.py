@@ -1,8 +1,8 @@
 """From raw documents to the token ids of a deduplicated, mixed training corpus.
 
 Each stage is a function of ``(spark, docs, sf_dir)`` that works on all that the stage before it
-kept. All but the last return the columns that they were given, extra ones included, and every
-stage gives no rows for no rows.
+kept. All but the last return the columns that they were given, extra ones included. Every stage
+reads the whole of each text however long it is, and gives no rows for no rows.
 """
 
 from __future__ import annotations
@@ -25,21 +25,27 @@ from shelfmate.sources.sinks import write_table
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose language can't be told, by a model learned from their labels.
 
-    Null texts and texts without a letter go, and so do all if no document has a label. A document
-    without a label of its own is judged like any other, and ``lang`` is left as it was.
+    Null texts and texts without a letter go, and so does a text on which two languages tie. A
+    document without a label is judged like any other and gets the predicted ``lang``. If none has
+    a label there is nothing to learn from, and all texts with a letter stay. Repeated rows share
+    their fate.
     """
     return fit_languages(docs).keep_identified(docs, settings.MIN_LANGUAGE_SCORE)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each text, that with the largest id. Null counts as the empty text."""
+    """Keep one row of each text, that with the largest id. Null counts as the empty text.
+
+    Of repeated rows, and of rows that tie in id and text, one stays. A null id is the smallest.
+    """
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near copies, that with the smallest id.
 
-    Texts without words form one group.
+    Null texts and texts without words form one group. Of repeated rows, and of a group's rows that
+    tie in id, one stays.
     """
     return drop_near_duplicates(docs, settings.NEAR_COPY)
 
@@ -47,7 +53,9 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents to meet the sources' weights, and sort them for training.
 
-    Texts without words are left out, and null is a source like any other.
+    Null texts and texts without words are left out, and null is a source like any other. Repeated
+    rows are drawn together, and a seeded lot settles ties in the order. A very long text is taken
+    whole or not at all.
     """
     return mix_sources(docs, cycle_schedules(docs, settings.CURRICULUM)).arrange(docs)
 
@@ -56,7 +64,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every row, repeats included, and decode it again as a check.
 
     ``step`` is the row's place in the files that ``docs`` is read from, so that the training order
-    survives; it is null if they aren't read from files. A null text has no tokens.
+    survives; it is null if they aren't read from files. A null or empty text has no tokens. Of two
+    merges that tie in rank, the left one is made first.
     """
     encoded = bpe.encode(_with_steps(docs), settings.load_vocabulary(spark), round_trip=True)
     return encoded.select("doc_id", *token_digests(), "step", "token_ids")

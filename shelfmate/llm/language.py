@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 from itertools import combinations, groupby, islice
 from operator import itemgetter
 from typing import NamedTuple
@@ -27,7 +27,7 @@ from shelfmate.llm.workers import map_values, prepare_workers
 
 UNDETERMINED = "und"
 
-# ISO 639 codes of closely related languages. All languages not listed form one more family.
+# ISO 639 codes of closely related languages. Other labels get their families by clustering.
 FAMILIES = {
     "baltic": ("lt", "lv"),
     "celtic": ("br", "cy", "ga", "gd"),
@@ -42,13 +42,16 @@ FAMILIES = {
 }
 
 _FEATURE_BITS = 15
-_FEATURES = 2**_FEATURE_BITS
+_CENTROID_BITS = 12
+_CENTROID_TEXTS = 100
 _LONGEST_GRAM = 4
 # 2**32 divided by the golden ratio, for multiplicative hashing.
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _CHARS_AT_ONCE = 2**20
 _MAX_MODEL_BYTES = 128 * 1024 * 1024
-_MAX_LANGUAGES = 500
+# More labels than ISO 639-3 has languages mean that the column holds something else.
+_MAX_LABELS = 8192
+_MAX_WAVES = 4
 _MAX_EPOCHS = 50
 _TOLERANCE = 0.05
 # The draw aims at this multiple of a quota and this many texts more, so that it is nearly sure to
@@ -93,7 +96,7 @@ class LanguageModel:
         """The language and a score that falls to 0 as the narrowest deciding margin does."""
         if not self.members or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
-        features = _features(text)
+        features = _features(text, len(self.families.weights).bit_length() - 1)
         family, family_margin = self.families.winner(features)
         member, margin = self.members[family].winner(features)
         score = math.tanh(2 * max(0.0, min(family_margin, margin)))
@@ -104,15 +107,27 @@ class LanguageModel:
 
         A text that is null or has no letter gets ``und`` and 0, as does every text if nothing was
         learned. Ties go to the label that sorts first. Rows are judged on their own, without a
-        shuffle, and input columns of the two names are replaced.
+        shuffle, so repeated rows each get a row and no rows give none. Input columns of the two
+        names are replaced.
         """
         guess = self._guess(documents)
         return documents.withColumns({name: guess[name] for name in ("lang_pred", "score")})
 
     def keep_identified(self, documents: DataFrame, min_score: float) -> DataFrame:
-        """The unchanged rows that :meth:`identify` gives a language with ``min_score`` or more."""
-        guess = self._guess(documents)
-        return documents.where((guess["lang_pred"] != UNDETERMINED) & (guess["score"] >= min_score))
+        """The rows that :meth:`identify` gives a language with ``min_score`` or more.
+
+        That language fills a null ``lang``, and nothing else changes. A model that has learned
+        nothing has no ground to reject a text, so it keeps all that have a letter.
+        """
+        if not self.members:
+            return documents.where(_has_letter())
+        guess = F.inline(F.array(self._guess(documents)))
+        judged = documents.select(F.struct("*").alias("row"), guess)
+        kept = judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
+        row = F.col("row")
+        if "lang" in documents.columns:
+            row = row.withField("lang", F.coalesce(row["lang"], "lang_pred"))
+        return kept.select(row.alias("row")).select("row.*")
 
     def _guess(self, documents: DataFrame) -> Column:
         model = documents.sparkSession.sparkContext.broadcast(self)
@@ -133,38 +148,46 @@ def fit_languages(
 
     Each machine is fitted in a task of its own on at most about ``sample_rows`` distinct whole
     texts per side, those with the lowest hash; a family's share is split evenly among its
-    languages. ``cost`` weighs errors against the margin. The model is sent to every executor, so
-    labels that would make it larger than 128 MiB are refused.
+    languages. ``cost`` weighs errors against the margin.
+
+    Labels that ``families`` doesn't list are divided into families by the likeness of their
+    n-grams. The model is sent to every executor, so with very many languages the n-grams are
+    hashed into fewer features, which keeps it within 128 MiB. A column with more than 8192 values,
+    and so more than there are languages, is refused.
     """
     prepare_workers(labelled.sparkSession)
     lot = F.xxhash64("text") / 2.0**64 + 0.5
-    texts = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
+    texts = labelled.where(F.col("lang").isNotNull() & _has_letter()).select(
         "lang", lot.alias("lot"), utf8("text").alias("text")
     )
     census = texts.groupBy("lang").agg(F.approx_count_distinct("lot"))
-    sizes = dict(census.take(_MAX_LANGUAGES + 1))
-    groups = _group(list(sizes), families)
+    sizes = dict(census.take(_MAX_LABELS + 1))
+    if len(sizes) > _MAX_LABELS:
+        raise ValueError(f"lang holds more than {_MAX_LABELS} values, which can't all be languages")
+    groups, unlisted = _listed_families(list(sizes), families)
+    groups = sorted(groups + _learned_families(texts, sizes, unlisted))
     lineups = [groups, *([(language,) for language in group] for group in groups)]
     duels = [duel for lineup in lineups for duel in combinations(lineup, 2)]
-    if len(sizes) > _MAX_LANGUAGES or 4 * _FEATURES * len(duels) > _MAX_MODEL_BYTES:
-        raise ValueError("too many languages for one model; divide them into more families")
-
-    machines = _fit_machines(_draw(texts, sizes, duels, sample_rows), duels, cost) if duels else {}
+    bits = min(_FEATURE_BITS, (_MAX_MODEL_BYTES // (4 * len(duels) or 1)).bit_length() - 1)
+    learn = partial(fit_svm, cost=cost, bits=bits)
+    machines = _fit_each(texts, sizes, duels, sample_rows, bits, learn)
 
     def contest(rivals: Sequence, lineup: Sequence) -> Contest:
         rows = np.array([machines[duel] for duel in combinations(lineup, 2)], np.float32)
-        return Contest(rivals, rows.reshape(-1, _FEATURES).T.copy())
+        return Contest(rivals, rows.reshape(-1, 2**bits).T.copy())
 
     return LanguageModel(contest(groups, groups), list(map(contest, groups, lineups[1:])))
 
 
-def fit_svm(examples: Sequence[Features], signs: Sequence[int], cost: float) -> np.ndarray:
+def fit_svm(
+    examples: Sequence[Features], signs: Sequence[int], cost: float, bits: int = _FEATURE_BITS
+) -> np.ndarray:
     """Weights that minimise the squared hinge loss with L2 regularisation.
 
     The solver is dual coordinate descent (Hsieh, Chang, Lin, Keerthi and Sundararajan, 2008) for
     examples of length 1.
     """
-    weights, duals = np.zeros(_FEATURES, np.float32), [0.0] * len(examples)
+    weights, duals = np.zeros(2**bits, np.float32), [0.0] * len(examples)
     ridge = 0.5 / cost
     shuffler = np.random.default_rng(0)
     for _ in range(_MAX_EPOCHS):
@@ -181,14 +204,53 @@ def fit_svm(examples: Sequence[Features], signs: Sequence[int], cost: float) ->
     return weights
 
 
-def _group(labels: Sequence[str], families: Mapping[str, Sequence[str]]) -> list[tuple[str, ...]]:
-    """The labels by family. A region or script after the code, as in ``pt-BR``, doesn't matter."""
+def cluster_centroids(centroids: np.ndarray, most: int) -> list[list[int]]:
+    """Groups of at most ``most`` rows, by single linkage on their cosines, nearest first."""
+    units = centroids / np.linalg.norm(centroids, axis=1, keepdims=True)
+    ones, others = np.triu_indices(len(units), 1)
+    order = np.argsort(-(units @ units.T)[ones, others], kind="stable")
+    groups = [[row] for row in range(len(units))]
+    for one, other in zip(ones[order], others[order]):
+        if groups[one] is not groups[other] and len(groups[one]) + len(groups[other]) <= most:
+            merged = sorted(groups[one] + groups[other])
+            for row in merged:
+                groups[row] = merged
+    return [group for row, group in enumerate(groups) if group[0] == row]
+
+
+def _has_letter() -> Column:
+    return F.col("text").rlike(r"\p{L}")
+
+
+def _listed_families(
+    labels: Sequence[str], families: Mapping[str, Sequence[str]]
+) -> tuple[list[tuple[str, ...]], list[str]]:
+    """The listed labels by family, and the others. A suffix, as in ``pt-BR``, doesn't matter."""
     family_of = {code: family for family, codes in families.items() for code in codes}
     groups: dict[str | None, list[str]] = {}
     for label in sorted(labels):
         code = regex.split("[-_]", label.lower())[0]
         groups.setdefault(family_of.get(label, family_of.get(code)), []).append(label)
-    return list(map(tuple, groups.values()))
+    unlisted = groups.pop(None, [])
+    return list(map(tuple, groups.values())), unlisted
+
+
+def _learned_families(
+    texts: DataFrame, sizes: Mapping[str, int], labels: Sequence[str]
+) -> list[tuple[str, ...]]:
+    """Cluster labels by their n-gram centroids, into families of the size with fewest machines."""
+    most = math.ceil((2 * len(labels)) ** (1 / 3))
+    if len(labels) <= most:
+        return [tuple(labels)] if labels else []
+    alone = [((label,),) for label in labels]
+    centroids = _fit_each(texts, sizes, alone, _CENTROID_TEXTS, _CENTROID_BITS, _centroid)
+    groups = cluster_centroids(np.array([centroids[side] for side in alone]), most)
+    return [tuple(labels[row] for row in group) for group in groups]
+
+
+def _centroid(examples: Sequence[Features], signs: Sequence[int]) -> np.ndarray:
+    indices, values = map(np.concatenate, zip(*examples))
+    return (np.bincount(indices, values, 2**_CENTROID_BITS) / len(signs)).astype(np.float32)
 
 
 def _draw(
@@ -211,32 +273,45 @@ def _draw(
     return seated.where(F.col("lot") <= bar).drop("size").distinct()
 
 
-def _fit_machines(drawn: DataFrame, duels: Sequence[tuple], cost: float) -> dict[tuple, np.ndarray]:
-    """Texts become features as they arrive, so a task's memory doesn't depend on their length."""
+def _fit_each(
+    texts: DataFrame,
+    sizes: Mapping[str, int],
+    duels: Sequence[tuple],
+    sample_rows: int,
+    bits: int,
+    learn: Callable[[Sequence[Features], Sequence[int]], np.ndarray],
+) -> dict[tuple, np.ndarray]:
+    """What ``learn`` makes of each duel's sample.
+
+    Texts become features as they arrive, so a task's memory doesn't depend on their length.
+    """
+    if not duels:
+        return {}
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for row in (row for batch in batches for row in batch.to_pylist()):
-            row["features"] = _features(row.pop("text").decode(errors="replace"))
+            row["features"] = _features(row.pop("text").decode(errors="replace"), bits)
             rows.append(row)
         rows.sort(key=itemgetter("lang", "lot"))
         languages = groupby(rows, itemgetter("lang", "quota"))
         sample = [row for (_, quota), run in languages for row in islice(run, quota)]
-        weights = fit_svm(*zip(*map(itemgetter("features", "sign"), sample)), cost)
+        weights = learn(*zip(*map(itemgetter("features", "sign"), sample)))
         yield pa.record_batch({"duel": [sample[0]["duel"]], "weights": [weights.tobytes()]})
 
-    by_duel = drawn.repartition(2 * len(duels), "duel").groupBy("duel")
+    n_tasks = min(2 * len(duels), _MAX_WAVES * texts.sparkSession.sparkContext.defaultParallelism)
+    by_duel = _draw(texts, sizes, duels, sample_rows).repartition(n_tasks, "duel").groupBy("duel")
     fitted = by_duel.applyInArrow(fit, "duel long, weights binary").collect()
     return {duels[row.duel]: np.frombuffer(row.weights, np.float32) for row in fitted}
 
 
-def _features(text: str) -> Features:
+def _features(text: str, bits: int) -> Features:
     """The roots of the n-grams' shares, which make a vector of length 1."""
     padded = f" {text.lower()} "
-    counts = np.zeros(_FEATURES, np.intp)
+    counts = np.zeros(2**bits, np.intp)
     for start in range(0, len(padded), _CHARS_AT_ONCE):
         window = padded[start : start + _CHARS_AT_ONCE + _LONGEST_GRAM - 1]
-        counts += np.bincount(_gram_hashes(window), minlength=_FEATURES)
+        counts += np.bincount(_gram_hashes(window) >> (32 - bits), minlength=2**bits)
     # This is where the n-grams without any letter fall.
     counts[0] = 0
     indices = np.flatnonzero(counts > 0)
@@ -245,14 +320,14 @@ def _features(text: str) -> Features:
 
 
 def _gram_hashes(window: str) -> np.ndarray:
-    """The features of the n-grams that start in the window's first ``_CHARS_AT_ONCE`` places."""
+    """The hashes of the n-grams that start in the window's first ``_CHARS_AT_ONCE`` places."""
     letters = _letter_codes().take(np.frombuffer(window.encode("utf-32-le"), "<u4"))
     grams = [letters * _MULTIPLIER]
     for extra in range(1, _LONGEST_GRAM):
         grams.append((grams[-1][:-1] + letters[extra:]) * _MULTIPLIER)
     # An odd factor per length keeps an n-gram that starts a word apart from its own tail.
     tagged = [gram[:_CHARS_AT_ONCE] * np.uint32(2 * n + 1) for n, gram in enumerate(grams)]
-    return np.concatenate(tagged) >> (32 - _FEATURE_BITS)
+    return np.concatenate(tagged)
 
 
 @cache

@@ -1,6 +1,10 @@
 """Language identification by held-out accuracy."""
 
+import math
+import random
 import zlib
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -43,6 +47,55 @@ def test_related_languages_are_told_apart_within_their_family(model):
     assert np.mean([model.predict(text)[0] == language for text, language in held_out]) >= 0.97
 
 
+def plain_features(text):
+    letters = [ord(character) * character.isalpha() for character in f" {text.lower()} "]
+    counts = Counter()
+    for start in range(len(letters)):
+        value = 0
+        for extra, letter in enumerate(letters[start : start + 4]):
+            value = (value + letter) * 0x9E3779B1
+            counts[value * (2 * extra + 1) % 2**32 >> 17] += 1
+    del counts[0]
+    return {feature: math.sqrt(count / counts.total()) for feature, count in counts.items()}
+
+
+def plain_vote(contest, features):
+    """The rival that wins most duels, and its narrowest margin."""
+    margins = [[] for _ in contest.rivals]
+    for weights, (one, other) in zip(contest.weights.T, combinations(margins, 2)):
+        one.append(sum(float(weights[feature]) * value for feature, value in features.items()))
+        other.append(-one[-1])
+    standings = [(sum(m > 0 for m in own), min(own, default=math.inf)) for own in margins]
+    return standings.index(max(standings)), max(standings)[1]
+
+
+def test_a_prediction_is_a_vote_among_families_and_then_within_one(model):
+    mixtures = [f"{one} {other}" for (one, _), (other, _) in combinations(samples([200]), 2)]
+    for text in mixtures + [text[:12] for text, _ in samples(range(5))]:
+        features = plain_features(text)
+        family, family_margin = plain_vote(model.families, features)
+        member, margin = plain_vote(model.members[family], features)
+        score = pytest.approx(math.tanh(2 * max(0, min(family_margin, margin))), abs=1e-5)
+        assert model.predict(text) == (model.families.rivals[family][member], score)
+
+
+def test_200_unlisted_languages_get_families_by_their_likeness(spark):
+    draw, languages = random.Random(1), {}
+    syllables = [first + vowel + last for first in "bdgklmnrst" for vowel in "aeiou" for last in "nrs"]
+    for family in range(25):
+        common = draw.sample(syllables, 6)
+        for member in range(8):
+            languages[f"{member}x{family}"] = " ".join(common + draw.sample(syllables, 3))
+    rows = [(prose(seed, 60, parts), name) for name, parts in languages.items() for seed in range(5)]
+    model = fit_languages(frame(spark, LABELLED, rows))
+    assert model.languages == sorted(languages)
+    assert sum(contest.weights.nbytes for contest in (model.families, *model.members)) <= 2**27
+    origins = [{name.partition("x")[2] for name in family} for family in model.families.rivals]
+    assert sum(len(origin) == 1 for origin in origins) >= 20
+    is_right = [model.predict(prose(9, 60, parts))[0] == name for name, parts in languages.items()]
+    assert np.mean(is_right) >= 0.95
+
+
 def test_the_whole_text_decides(model):
     text = f"{prose(1, 3000, SYLLABLES['isolate'])} {prose(2, 300_000, SYLLABLES['south-b'])}"
     assert model.predict(text)[0] == "south-b"

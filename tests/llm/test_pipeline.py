@@ -1,5 +1,6 @@
 """The stages on their own and from end to end."""
 
+from collections import Counter
 from hashlib import sha256
 
 import numpy as np
@@ -72,6 +73,60 @@ def test_steps_follow_part_numbers_beyond_five_digits(spark, tmp_path):
     assert sorted(tokens.select("step", "doc_id").collect()) == list(enumerate(parts, 1))
 
 
+class TestOddRowsGivenToOneStage:
+    """Nulls, empty and very long texts, two texts under one id, and repeated rows."""
+
+    long_text = prose(1, 150_000, SYLLABLES["en"])
+    rows = [
+        (1, None, None, None),
+        (2, "", "en", "a"),
+        (3, " \n", "en", "a"),
+        (4, long_text, "en", "a"),
+        (5, long_text, None, "a"),
+        *[(6, prose(6, 50, SYLLABLES["es"]), "es", None)] * 2,
+        (7, prose(7, 50, SYLLABLES["en"]), "en", None),
+        (7, prose(8, 50, SYLLABLES["es"]), "es", None),
+        (None, prose(9, 50, SYLLABLES["es"]), None, None),
+    ]
+
+    @pytest.fixture
+    def run(self, spark):
+        def run_stage(name, rows=self.rows):
+            docs = with_clashing_columns(frame(spark, DOCUMENTS, rows), "lang_pred", "score")
+            return dict(corpus_pipeline.STAGES)[name](spark, materialize(docs), "").collect()
+
+        return run_stage
+
+    def picked(self, *places):
+        return Counter(self.rows[place] for place in places)
+
+    def test_language_id_drops_texts_without_letters_and_fills_in_labels(self, run):
+        filled = Counter([(5, self.long_text, "en", "a"), (*self.rows[9][:2], "es", None)])
+        assert Counter(row[:4] for row in run("language_id")) == self.picked(3, 5, 6, 7, 8) + filled
+
+    def test_language_id_without_any_label_passes_the_texts_on(self, run):
+        unlabelled = [(doc_id, text, None, source) for doc_id, text, _, source in self.rows]
+        assert Counter(row[:4] for row in run("language_id", unlabelled)) == Counter(unlabelled[3:])
+
+    def test_exact_dedup(self, run):
+        assert Counter(row[:4] for row in run("exact_dedup")) == self.picked(1, 2, 4, 5, 7, 8, 9)
+
+    def test_near_dedup(self, run):
+        kept = Counter(row[:4] for row in run("simhash_near_dedup"))
+        assert kept == self.picked(0, 3, 5, 7, 8, 9)
+
+    def test_mix_repeats_the_small_source_and_takes_the_long_texts_whole(self, run):
+        mixed = Counter(row[:4] for row in run("mix_sources"))
+        assert mixed == self.picked(3, 4, *3 * [5, 6, 7, 8, 9])
+
+    def test_byte_bpe(self, run):
+        def ids(text):
+            return np.array(plain_encoding().encode_ordinary(text or ""), TOKEN_ID).tobytes()
+
+        encoded = Counter((row.doc_id, bytes(row.token_ids)) for row in run("byte_bpe"))
+        assert encoded == Counter((doc_id, ids(text)) for doc_id, text, *_ in self.rows)
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_no_rows(spark, name):
     assert dict(corpus_pipeline.STAGES)[name](spark, frame(spark, DOCUMENTS, []), "").isEmpty()
