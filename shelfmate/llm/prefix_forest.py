@@ -1,37 +1,47 @@
 """Approximate search for the largest inner products with a forest of hash prefixes.
 
-Each tree is a sorted array of long hash strings, one bit per random hyperplane (LSH Forest; Bawa,
-Condie and Ganesan, 2005). A query descends to its longest matching prefix, then all trees ascend
-together, a bit at a time, and the rows that come into reach are scored. The ascent ends
-when a row as near as the k-th best would most likely have been met, so recall holds whatever the
-size and shape of the data (Aumüller, Christiani, Pagh and Vesterli, 2019).
+Each tree is a sorted array of long hash strings (LSH Forest; Bawa, Condie and Ganesan, 2005), cut
+into ranges of about equally many rows. A query is sent only to the ranges that its prefix reaches.
+
+In the first round it descends, in each tree, to the longest prefix that enough rows share with it.
+Then all its trees ascend together, round by round, and the rows that come into reach are scored.
+The ascent ends when a row as near as its k-th best over all ranges would most likely have been
+met, so recall holds whatever the size and shape of the data (Aumüller, Christiani, Pagh and
+Vesterli, 2019).
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmate.functions.numbers import unit_hash
+from shelfmate.llm.prefix_trees import (
+    HASH_BITS,
+    Hasher,
+    Rows,
+    Shortlist,
+    longest_prefixes,
+    prefix_bounds,
+)
+from shelfmate.llm.vectors import as_matrix, is_finite
 from shelfmate.llm.workers import prepare_workers
 from shelfmate.operators.ranking import top_per_group
 from shelfmate.operators.skew import every_part
+from shelfmate.sources.scratch import materialize, materialize_all
 
-# A key holds the tree's number above its hash string, so one sorted array holds all the trees.
-_HASH_BITS = 56
-_MAX_TREES = 2 ** (64 - _HASH_BITS)
-_TILE = ("dimensions", "shard", "block")
-# Fewer queries than this aren't worth building a shard's forest once more.
-_SMALLEST_BLOCK = 256
-_MAX_WAVES = 32
-# Per dimension, this bounds how far rounding can move two single-precision cosines apart.
-_ROUNDING = 4 * float(np.finfo(np.float32).eps)
-# Candidates are gathered and scored in runs that stay within the processor's cache.
-_ROWS_AT_ONCE = 512
+# This bounds the broadcast borders, at 8 bytes per tree and range. Beyond it the ranges grow.
+_MAX_RANGES = 30_000
+# The borders are fitted on a sample of this many rows per range.
+_SAMPLE_PER_RANGE = 32
 
 
 @dataclass(frozen=True)
@@ -39,22 +49,27 @@ class ForestOptions:
     """The shape of the index.
 
     Attributes:
-        trees: hash strings per row. More trees reach the same recall with fewer candidates.
+        trees: hash strings per row. More trees reach the same recall with fewer candidates, but a
+            round shuffles a row up to once for each.
         miss_chance: the accepted chance of missing any one true neighbour.
-        shard_rows: rows per forest. A task needs about ``30 * trees`` bytes for each.
-        block_rows: queries that one task answers from one forest.
+        range_keys: keys of all trees together in one range, and so the most vectors in a task.
+        block_rows: queries that one task answers from one range.
+        stride: the most bits by which a round ascends.
         seed: fixes the hyperplanes.
     """
 
-    trees: int = 128
+    trees: int = 32
     miss_chance: float = 0.05
-    shard_rows: int = 32_768
-    block_rows: int = 16_384
+    range_keys: int = 2**19
+    block_rows: int = 32_768
+    stride: int = 6
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if not 1 <= self.trees <= _MAX_TREES:
-            raise ValueError(f"trees must be from 1 to {_MAX_TREES}")
+        if min(self.trees, self.block_rows, self.stride) < 1 or self.range_keys < self.trees:
+            raise ValueError("sizes must be at least 1, and a range must hold a key of each tree")
+        if not 0 < self.miss_chance < 1:
+            raise ValueError("miss_chance must lie between 0 and 1")
 
 
 def nearest_neighbors(
@@ -63,159 +78,238 @@ def nearest_neighbors(
     """Each query's ``k`` nearest rows found, as ``(query_id, rank, vec_id, score)``.
 
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. ``score`` is the exact
-    inner product in double precision, and ties go to the smaller ``vec_id``. Every row is indexed
-    in one shard of bounded size, chosen by its id so that equal vectors spread out, and every
-    block of queries visits every shard.
+    inner product in double precision, and ties go to the smaller ``vec_id``. So equal vectors are
+    represented by their ``k + 1`` smallest ids, which loses no result.
 
     A query never finds its own id or a vector of another length, and gets all candidates if there
     are fewer than ``k``. Rows take no part if their id is null or their vector is null, empty, zero
     or holds a null or non-finite value. An id that occurs twice counts once, with the vector that
     sorts first. If either table is empty, so is the result.
     """
-    spark = vectors.sparkSession
-    prepare_workers(spark)
-    queries, vectors = _usable(queries), _usable(vectors)
-    n_queries, cores = queries.count(), spark.sparkContext.defaultParallelism
-    n_shards = max(1, math.ceil(vectors.count() / options.shard_rows))
-    to_fill_cores = min(cores // n_shards, n_queries // _SMALLEST_BLOCK)
-    n_blocks = max(1, math.ceil(n_queries / options.block_rows), to_fill_cores)
-    parts = {"shard": F.lit(n_shards), "block": F.lit(n_blocks)}
-    n_tasks = min(2 * n_shards * n_blocks, _MAX_WAVES * cores)
-
-    def tiles(side: DataFrame, own: str, opposite: str):
-        placed = side.select(
-            F.col("vec_id").alias("id"),
-            F.col("embedding").alias("vector"),
-            F.size("embedding").alias("dimensions"),
-            F.pmod(F.xxhash64("vec_id"), parts[own]).cast("int").alias(own),
-            every_part(parts[opposite]).alias(opposite),
-        )
-        return placed.repartition(n_tasks, *_TILE).groupBy(*_TILE)
+    found = search_forest(queries, vectors, k, options).select("query_id", F.posexplode("nearest"))
+    rank, score = F.col("pos") + 1, 0 - F.col("col.distance")
+    return found.select("query_id", rank.alias("rank"), "col.vec_id", score.alias("score"))
 
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return _search_tile(block, shard, k, options)
 
-    found = (
-        tiles(queries, "block", "shard")
-        .cogroup(tiles(vectors, "shard", "block"))
-        .applyInArrow(search, "query_id long, vec_id long, score double")
-    )
-    best = top_per_group(found, "query_id", [F.desc("score"), F.asc("vec_id")], k)
-    return best.select("query_id", "rank", "vec_id", "score")
+def search_forest(
+    queries: DataFrame, vectors: DataFrame, k: int, options: ForestOptions = ForestOptions()
+) -> DataFrame:
+    """:func:`nearest_neighbors` as one row per ``query_id``, with what its search cost.
+
+    ``nearest`` lists ``distance``, the negated score, and ``vec_id``. ``n_visits`` counts the
+    query's trips to a range and ``n_scored`` the rows that it met there, repeats included.
+    """
+    prepare_workers(vectors.sparkSession)
+    rows = materialize(top_per_group(_usable(vectors), "vector", [F.col("id")], k + 1))
+    count, radius = rows.agg(F.count("*"), F.max(_length())).first()
+    hasher = Hasher(options.trees, options.seed, radius or 1.0)
+    borders = vectors.sparkSession.sparkContext.broadcast(_borders(rows, count, hasher, options))
+    forest = _Forest(hasher, borders, k, options)
+
+    index, state = materialize_all(forest.place(rows), forest.start(_usable(queries)))
+    is_done, finished = F.size("ranges") == 0, [state.limit(0)]
+    while visits := _visits(state):
+        found = forest.search(state, index, visits, descend=len(finished) == 1)
+        state = materialize(forest.ascend(state.where(~is_done), found, len(finished) > 1))
+        finished.append(state.where(is_done))
+    done = reduce(DataFrame.unionByName, finished)
+    return done.select(F.col("id").alias("query_id"), "nearest", "n_visits", "n_scored")
 
 
-class PrefixForest:
-    """The sorted hash strings of one shard.
+@dataclass(frozen=True)
+class _Forest:
+    """The steps of a search. ``borders`` holds per tree the lowest key of each range but the first.
 
-    Vectors are scaled into the unit ball and lifted onto the sphere by one more coordinate, where
-    a larger inner product is a smaller angle (Neyshabur and Srebro, 2015).
+    A query's state says what its next round is to cover: the rows that share ``depth`` bits with
+    it in its first ``n_trees`` trees, which lie in its ``ranges``. It is done if it has none.
     """
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, options: ForestOptions):
-        self._ids, self._vectors, self._options = ids, vectors, options
-        shape = (options.trees, vectors.shape[1] + 1, 64)
-        self._planes = np.random.default_rng(options.seed).standard_normal(shape, np.float32)
-        lengths = np.hypot.reduce(vectors, axis=1, initial=0)
-        self._radius = lengths.max()
-        self._points = (vectors / self._radius).astype(np.float32)
-        height = np.sqrt(1 - (lengths / self._radius) ** 2)
-        self._keys = self._hash(np.column_stack([self._points, height])).ravel()
-        self._rows = np.argsort(self._keys).astype(np.int32) % len(ids)
-        self._keys.sort()
-
-    def hash_queries(self, queries: np.ndarray) -> np.ndarray:
-        """One row per query with its key in each tree."""
-        units = queries / np.abs(queries).max(axis=1, keepdims=True)
-        return self._hash(np.column_stack([units, np.zeros(len(units))])).T.copy()
-
-    def candidates(
-        self, query_id: int, query: np.ndarray, keys: np.ndarray, k: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The rows that the ascent reaches, with their cosines on the sphere up to rounding."""
-        low = high = np.searchsorted(self._keys, keys)
-        beside = self._keys.take([low - 1, low], mode="clip")
-        deepest = _HASH_BITS - int((beside ^ keys).min()).bit_length()
-        unit = (query / math.hypot(*query)).astype(np.float32)
-        unseen = self._ids != query_id
-        rows, scores = np.empty(0, np.intp), np.empty(0)
-        for depth in range(deepest, -1, -1):
-            suffix = np.uint64(2 ** (_HASH_BITS - depth) - 1)
-            start = np.searchsorted(self._keys, keys & ~suffix)
-            stop = np.searchsorted(self._keys, keys | suffix, "right")
-            gained = _ranges(np.concatenate([start, high]), np.concatenate([low, stop]))
-            low, high = start, stop
-            reached = np.zeros_like(unseen)
-            reached[self._rows[gained]] = True
-            fresh = np.flatnonzero(reached & unseen)
-            unseen[fresh] = False
-            rows = np.concatenate([rows, fresh])
-            runs = (fresh[at : at + _ROWS_AT_ONCE] for at in range(0, len(fresh), _ROWS_AT_ONCE))
-            scores = np.concatenate([scores, *(self._points.take(run, 0) @ unit for run in runs)])
-            if len(rows) >= k and self._is_enough(_kth_best(scores, k), depth):
-                break
-        return rows, scores
-
-    def nearest(
-        self, query_id: int, query: np.ndarray, keys: np.ndarray, k: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the best ``k`` candidates.
-
-        All that come within rounding of the k-th are scored again on their original vectors, in
-        double precision and from left to right, so that equal vectors tie.
-        """
-        rows, scores = self.candidates(query_id, query, keys, k)
-        if len(rows) > k:
-            rows = rows[scores >= _kth_best(scores, k) - _ROUNDING * len(query)]
-        scores = np.cumsum(self._vectors[rows] * query, axis=1)[:, -1]
-        best = np.lexsort((self._ids[rows], -scores))[:k]
-        return self._ids[rows[best]], scores[best]
-
-    def _is_enough(self, cosine: float, depth: int) -> bool:
-        """Whether a row at this angle most likely shares ``depth`` bits in at least one tree."""
-        same_bit = 1 - math.acos(min(1.0, max(-1.0, cosine))) / math.pi
-        return (1 - same_bit**depth) ** self._options.trees <= self._options.miss_chance
-
-    def _hash(self, points: np.ndarray) -> np.ndarray:
-        points = points.astype(np.float32)
-        keys = np.empty((len(self._planes), len(points)), np.uint64)
-        for tree, planes in enumerate(self._planes):
-            strings = np.packbits(points @ planes > 0).view(">u8") >> (64 - _HASH_BITS)
-            keys[tree] = strings | np.uint64(tree << _HASH_BITS)
-        return keys
+    hasher: Hasher
+    borders: Broadcast
+    k: int
+    options: ForestOptions
+
+    def place(self, rows: DataFrame) -> DataFrame:
+        """Each row with the ``ranges`` that hold it, tree by tree."""
+
+        def homes(some: Rows) -> np.ndarray:
+            return self._ranges_of(self.hasher.row_keys(some)).astype(np.int16)
+
+        return rows.select("id", "vector", _per_tree(homes, "smallint").alias("ranges"))
+
+    def start(self, queries: DataFrame) -> DataFrame:
+        """The state before the descent."""
+        return queries.withColumns(
+            {
+                "keys": _per_tree(self.hasher.query_keys, "long"),
+                "depth": F.lit(HASH_BITS),
+                "n_trees": F.lit(self.options.trees),
+                "nearest": F.array().cast("array<struct<distance: double, vec_id: long>>"),
+                "n_visits": F.lit(0),
+                "n_scored": F.lit(0),
+            }
+        ).withColumn("ranges", self._reach())
+
+    def search(
+        self, state: DataFrame, index: DataFrame, visits: dict[int, int], descend: bool
+    ) -> DataFrame:
+        """One round. A task takes one block of a range's queries, and unvisited ranges stay put."""
+        n_blocks = -(-np.array(list(visits.values())) // self.options.block_rows)
+        plan = {"range": list(visits), "blocks": n_blocks, "first": n_blocks.cumsum() - n_blocks}
+        tiles = F.broadcast(state.sparkSession.createDataFrame(pa.table(plan)))
+
+        def sent(side: DataFrame, block: Column, *columns: Column | str) -> DataFrame:
+            visiting = side.withColumn("range", F.explode(F.array_distinct("ranges")))
+            placed = visiting.join(tiles, "range").withColumn("block", block)
+            tile = (F.col("first") + F.col("block")).cast("int").alias("tile")
+            width = F.size("vector").alias("width")
+            return placed.select(tile, width, "range", "id", "vector", *columns)
+
+        floor = F.coalesce(self._kth_score(), F.lit(-math.inf)).alias("floor")
+        own_block = F.pmod(F.xxhash64("id"), F.col("blocks"))
+        both = sent(state, own_block, "keys", "depth", "n_trees", floor).unionByName(
+            sent(index, every_part(F.col("blocks")), "ranges"), allowMissingColumns=True
+        )
+
+        def search_tile(tile: pa.Table) -> pa.Table:
+            return self._search_tile(tile, descend)
+
+        by_tile = both.repartitionById(int(n_blocks.sum()), "tile").groupBy("tile", "width")
+        schema = "id long, vec_id long, score double, matched long, scored long"
+        return by_tile.applyInArrow(search_tile, schema)
+
+    def ascend(self, state: DataFrame, found: DataFrame, is_covered: bool) -> DataFrame:
+        """The state after a round. The descent stops at a range's ends, so it covers no prefix."""
+        hit = F.struct((-F.col("score")).alias("distance"), "vec_id")
+        news = found.groupBy("id").agg(
+            F.collect_set(F.when(F.isnotnull("vec_id"), hit)).alias("hits"),
+            F.min("matched").alias("matched"),
+            F.count("scored").alias("visits"),
+            F.sum("scored").alias("scored"),
+        )
+        hits = F.slice(F.sort_array("hits"), 1, self.k)
+        state = state.join(news, "id").withColumns(
+            {
+                "nearest": F.slice(F.sort_array(F.array_union("nearest", hits)), 1, self.k),
+                "n_visits": F.col("n_visits") + F.col("visits"),
+                "n_scored": F.col("n_scored") + F.col("scored"),
+            }
+        )
+        cosine = F.coalesce(self._kth_score() / _length() / self.hasher.radius, F.lit(-1))
+        angle = F.acos(F.greatest(F.least(cosine, F.lit(1 - 1e-9)), F.lit(1e-9 - 1)))
+        trees, miss_chance = self.options.trees, self.options.miss_chance
+        deepest = F.floor(math.log(1 - miss_chance ** (1 / trees)) / F.log("same_bit"))
+        depth = F.least(F.greatest(deepest, F.col("matched") - self.options.stride), "depth")
+        enough_trees = F.when(F.col("depth") == 0, 1).otherwise(
+            F.ceil(math.log(miss_chance) / F.log1p(-F.pow("same_bit", "depth")))
+        )
+        n_trees = F.when(F.col("is_done"), 0).otherwise(F.least(enough_trees, F.lit(trees)))
+        return (
+            state.withColumn("same_bit", 1 - angle / math.pi)
+            .withColumn("is_done", F.lit(is_covered) & (enough_trees <= F.col("n_trees")))
+            .withColumn("depth", depth)
+            .withColumn("n_trees", n_trees)
+            .withColumn("ranges", self._reach())
+            .drop("same_bit", "is_done", *news.drop("id").columns)
+        )
+
+    def _kth_score(self) -> Column:
+        return -F.get("nearest", self.k - 1)["distance"]
+
+    def _ranges_of(self, keys: np.ndarray) -> np.ndarray:
+        locate = partial(np.searchsorted, side="right")
+        return np.column_stack(list(map(locate, self.borders.value, keys.T)))
+
+    def _reach(self) -> Column:
+        def reached(keys: pa.Array, depths: pa.Array, n_trees: pa.Array) -> pa.Array:
+            bounds = prefix_bounds(as_matrix(keys), depths.to_numpy()[:, None])
+            firsts, lasts = map(self._ranges_of, bounds)
+            spans = zip(firsts.tolist(), (lasts + 1).tolist(), n_trees.to_pylist())
+            ranges = [list(set().union(*map(range, low[:n], high))) for low, high, n in spans]
+            return pa.array(ranges, pa.list_(pa.int16()))
+
+        return F.arrow_udf(reached, "array<smallint>")("keys", "depth", "n_trees")
+
+    def _search_tile(self, tile: pa.Table, descend: bool) -> pa.Table:
+        """Each query's hits in one range, and one more row with its depth and its work."""
+        here = tile["range"][0].as_py()
+        asked, held = (tile.filter(tile[name].is_valid()) for name in ("keys", "ranges"))
+        ids, matched = asked["id"].to_numpy(), asked["depth"].to_numpy().astype(np.int64)
+        hits, n_scored = [ids[:0], ids[:0], np.empty(0)], np.zeros_like(ids)
+        if held.num_rows:
+            queries, rows = (_as_rows(side["id"], side["vector"]) for side in (asked, held))
+            floors = asked["floor"].to_numpy()
+            shortlist = Shortlist(queries, rows, self.k, floors, self.hasher.radius)
+            keys, depths, homes = as_matrix(asked["keys"]), matched.copy(), as_matrix(held["ranges"])
+            first, last = map(self._ranges_of, prefix_bounds(keys, depths[:, None]))
+            in_use = np.arange(self.options.trees) < asked["n_trees"].to_numpy()[:, None]
+            for tree, is_asking in enumerate((in_use & (first <= here) & (here <= last)).T):
+                asking, members = np.flatnonzero(is_asking), np.flatnonzero(homes[:, tree] == here)
+                if not (len(asking) and len(members)):
+                    continue
+                points = self.hasher.lift(rows.vectors[members])
+                strings = self.hasher.tree_keys(tree, rows.ids[members], points)
+                order, strings = members[strings.argsort()], np.sort(strings)
+                if descend:
+                    depths[asking] = longest_prefixes(strings, keys[asking, tree], self.k + 1)
+                    matched = np.minimum(matched, depths)
+                low, high = prefix_bounds(keys[asking, tree], depths[asking])
+                stretches = strings.searchsorted(low), strings.searchsorted(high, "right")
+                shortlist.show(order, asking, *stretches)
+            askers, finds, scores = shortlist.best()
+            hits, n_scored = [ids[askers], rows.ids[finds], scores], shortlist.n_scored
+        reports = pa.table({"id": ids, "matched": matched, "scored": n_scored})
+        found = pa.table(hits, ["id", "vec_id", "score"])
+        return pa.concat_tables([found, reports], promote_options="default")
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     is_nonzero = F.exists("embedding", lambda value: value != 0)
     return (
-        vectors.where(F.col("vec_id").isNotNull() & is_finite & is_nonzero)
-        .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-        .agg(F.min("embedding").alias("embedding"))
+        vectors.where(F.col("vec_id").isNotNull() & is_finite() & is_nonzero)
+        .groupBy(F.col("vec_id").cast("long").alias("id"))
+        .agg(F.min("embedding").alias("vector"))
     )
 
 
-def _search_tile(block: pa.Table, shard: pa.Table, k: int, options: ForestOptions) -> pa.Table:
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if block.num_rows and shard.num_rows:
-        forest = PrefixForest(*_as_arrays(shard), options)
-        query_ids, queries = _as_arrays(block)
-        for query_id, query, keys in zip(query_ids, queries, forest.hash_queries(queries)):
-            ids, scores = forest.nearest(query_id, query, keys, k)
-            found.append((np.full(len(ids), query_id), ids, scores))
-    return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
+def _length() -> Column:
+    return F.aggregate("vector", F.lit(0.0), lambda length, value: F.hypot(length, value))
+
+
+def _borders(rows: DataFrame, count: int, hasher: Hasher, options: ForestOptions) -> np.ndarray:
+    """Cut each tree at even steps through the sorted keys of a sample."""
+    n_ranges = min(math.ceil(count * options.trees / options.range_keys), _MAX_RANGES)
+    sample = rows.where(unit_hash("id") < _SAMPLE_PER_RANGE * n_ranges / max(count, 1))
+    keys = sample.select(F.posexplode(_per_tree(hasher.row_keys, "long")).alias("tree", "key"))
+    step = F.size("keys") / max(n_ranges, 1)
+
+    def starts_range(_: Column, place: Column) -> Column:
+        return (place > 0) & (F.floor(place / step) > F.floor((place - 1) / step))
+
+    trees = keys.groupBy("tree").agg(F.sort_array(F.collect_list("key")).alias("keys"))
+    cuts = trees.select("tree", F.filter("keys", starts_range).alias("cuts")).toArrow()
+    if not cuts.num_rows:
+        return np.empty((options.trees, 0), np.int64)
+    return as_matrix(cuts.sort_by("tree")["cuts"])
+
+
+def _visits(state: DataFrame) -> dict[int, int]:
+    """How many queries go to each range."""
+    return dict(state.select(F.explode("ranges")).groupBy("col").count().collect())
 
 
-def _as_arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    values = rows["vector"].combine_chunks().flatten().to_numpy()
-    return rows["id"].to_numpy(), values.astype(np.float64).reshape(rows.num_rows, -1)
+def _per_tree(compute: Callable[[Rows], np.ndarray], element: str) -> Column:
+    """An array column of what ``compute`` makes of each row, given rows of one length at a time."""
 
+    def apply(ids: pa.Array, vectors: pa.Array) -> pa.Array:
+        widths = vectors.value_lengths().to_numpy()
+        groups = [np.flatnonzero(widths == width) for width in np.unique(widths)]
+        values = np.concatenate([compute(_as_rows(ids.take(n), vectors.take(n))) for n in groups])
+        offsets = np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]
+        return pa.ListArray.from_arrays(offsets, values[np.concatenate(groups).argsort()].ravel())
 
-def _kth_best(scores: np.ndarray, k: int) -> float:
-    return np.partition(scores, -k)[-k]
+    return F.arrow_udf(apply, f"array<{element}>")("id", "vector")
 
 
-def _ranges(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """The numbers of all the half-open ranges, one after another."""
-    lengths = stops - starts
-    ends = np.cumsum(lengths)
-    return np.arange(ends[-1]) + np.repeat(stops - ends, lengths)
+def _as_rows(ids: pa.Array | pa.ChunkedArray, vectors: pa.Array | pa.ChunkedArray) -> Rows:
+    return Rows(ids.to_numpy(), as_matrix(vectors))

@@ -3,13 +3,12 @@
 import numpy as np
 import pytest
 
-from shelfmate.llm.prefix_forest import ForestOptions, PrefixForest, nearest_neighbors
+from shelfmate.llm.prefix_forest import ForestOptions, nearest_neighbors, search_forest
+from shelfmate.llm.prefix_trees import HASH_BITS, Hasher, Rows, longest_prefixes, prefix_bounds
 from shelfmate.llm.queries import nearest_embeddings
 from tests.comparison import assert_rows
 from tests.helpers import frame
-from tests.llm.corpus import corpus_sql, with_clashing_columns
-
-VECTORS = "vec_id long, embedding array<float>"
+from tests.llm.corpus import VECTORS, corpus_sql, with_clashing_columns
 
 
 def recall(rows, vectors, query_ids, k):
@@ -34,34 +33,50 @@ def test_the_query_recalls_the_true_neighbours(spark, odd_corpus):
     assert recall(rows, vectors, [vec_id for vec_id in vectors if vec_id % 20 == 0], 20) >= 0.9
 
 
-def test_recall_holds_over_shards_blocks_and_unequal_lengths(spark):
+def test_recall_holds_over_ranges_blocks_and_unequal_lengths(spark):
     draw = np.random.default_rng(3)
     points = (draw.standard_normal((900, 16)) * draw.lognormal(0, 1, (900, 1))).astype(np.float32)
     points[::3] = points[0]
     table = frame(spark, VECTORS, enumerate(points.tolist()))
-    options = ForestOptions(trees=32, shard_rows=250, block_rows=25)
+    options = ForestOptions(trees=32, range_keys=2000, block_rows=25)
     rows = nearest_neighbors(table.where("vec_id < 60"), table, 10, options).collect()
     assert recall(rows, dict(enumerate(points.astype(float))), range(60), 10) >= 0.9
 
 
-def test_the_ascent_stops_long_before_it_reaches_every_row():
+def test_a_query_visits_few_ranges_and_stops_long_before_it_reaches_every_row(spark):
     draw = np.random.default_rng(5)
-    points = np.repeat(draw.standard_normal((200, 32)), 25, axis=0)
-    points += 0.3 * draw.standard_normal(points.shape)
-    points /= np.linalg.norm(points, axis=1, keepdims=True)
-    forest = PrefixForest(np.arange(len(points)), points, ForestOptions())
-    rows, _ = forest.candidates(0, points[0], forest.hash_queries(points[:1])[0], 10)
-    assert len(rows) < len(points) / 20
-    assert len(set(rows) & set(np.argsort(-(points @ points[0]))[1:11])) >= 9
+    points = np.repeat(draw.standard_normal((800, 32)), 25, axis=0)
+    points += 0.2 * draw.standard_normal(points.shape)
+    points = (points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.float32)
+    table = frame(spark, VECTORS, enumerate(points.tolist()))
+    in_40_ranges = ForestOptions(trees=8, range_keys=4000)
+    hits = 0
+    for row in search_forest(table.where("vec_id % 2500 = 0"), table, 10, in_40_ranges).collect():
+        assert row.n_visits < 20 and row.n_scored < len(points) / 20
+        nearest = np.argsort(-(points @ points[row.query_id]))[1:11]
+        hits += len({entry.vec_id for entry in row.nearest} & set(nearest))
+    assert hits >= 0.9 * 8 * 10
+
+
+def test_the_descent_ends_at_the_longest_prefix_that_enough_rows_share():
+    rows = Rows(np.arange(300), np.random.default_rng(1).standard_normal((300, 4)))
+    hasher = Hasher(trees=1, seed=0, radius=np.linalg.norm(rows.vectors, axis=1).max())
+    tree, keys = np.sort(hasher.row_keys(rows)[:, 0]), hasher.query_keys(rows)[:, 0]
+    low, high = prefix_bounds(keys[:, None, None], np.arange(1, HASH_BITS + 1)[:, None])
+    sharing = ((low <= tree) & (tree <= high)).sum(axis=2)
+    for count in (1, 7, 301):
+        assert longest_prefixes(tree, keys, count).tolist() == (sharing >= count).sum(1).tolist()
 
 
-def test_rows_that_single_precision_confuses_are_ranked_in_double():
+def test_rows_that_single_precision_confuses_are_ranked_in_double(spark):
     draw = np.random.default_rng(8)
     query = draw.standard_normal(32)
     points = query + 1e-7 * draw.standard_normal((2000, 32))
-    forest = PrefixForest(np.arange(len(points)), points, ForestOptions())
-    ids, _ = forest.nearest(-1, query, forest.hash_queries(query[None])[0], 10)
-    assert ids.tolist() == np.argsort(-(points @ query))[:10].tolist()
+    schema = "vec_id long, embedding array<double>"
+    asking = frame(spark, schema, [(-1, query.tolist())])
+    table = frame(spark, schema, enumerate(points.tolist()))
+    found = nearest_neighbors(asking, table, 10, ForestOptions(range_keys=16_000)).sort("rank")
+    assert [row.vec_id for row in found.collect()] == np.argsort(-(points @ query))[:10].tolist()
 
 
 def test_ties_repeats_and_unusable_rows(spark):
