@@ -1,14 +1,17 @@
 """Targets, draws and training order of the source mix."""
 
+import struct
 from collections import Counter
 from itertools import product
 
 import pytest
+import xxhash
 from pyspark.errors import PySparkException
 
 from shelfmate.llm.columns import word_count
 from shelfmate.llm.mixing import cycle_schedules, mix_sources
-from shelfmate.llm.queries import source_mix
+from shelfmate.llm.queries import read_corpus, source_mix
+from shelfmate.llm.settings import CURRICULUM
 from tests.helpers import frame
 from tests.llm.corpus import DOCUMENTS, corpus_sql, with_clashing_columns, words_of
 
@@ -34,6 +37,54 @@ def plain_targets(sizes):
         capped |= over
 
 
+def plain_lot(row):
+    source = "" if row["source"] is None else f"={row['source']}"
+    digest = 42
+    for field in (struct.pack("<q", row["doc_id"]), source.encode(), row["text"].encode(), bytes(4)):
+        digest = xxhash.xxh64_intdigest(field, digest)
+    return digest - (digest >> 63 << 64)
+
+
+def plain_time(share, first, last):
+    """When a weight that runs straight from ``first`` to ``last`` has asked for ``share``."""
+    low, high = 0.0, 1.0
+    for _ in range(60):
+        time = (low + high) / 2
+        asked = (2 * first + (last - first) * time) * time / (first + last)
+        low, high = (time, high) if asked < share else (low, time)
+    return low
+
+
+def plain_draws(documents):
+    """``(position, doc_id, size)`` in training order, by walking through each source."""
+    sizes = Counter()
+    for row in documents:
+        sizes[row["source"]] += len(words_of(row["text"]))
+    targets, draws = plain_targets(sizes), []
+    for turn, source in enumerate(sorted(sizes, key=lambda source: (source is None, source))):
+        own = [row for row in documents if row["source"] == source and words_of(row["text"])]
+        before = 0
+        for row in 3 * sorted(own, key=plain_lot):
+            size = len(words_of(row["text"]))
+            if (share := (before + size / 2) / targets[source]) < 1:
+                draws.append((plain_time(share, *CURRICULUM[turn % 3]), row["doc_id"], size))
+            before += size
+    return sorted(draws)
+
+
+def test_the_order_and_the_words_taken_are_those_of_a_plain_walk(spark, odd_corpus):
+    expected = plain_draws(corpus_sql("FROM documents", odd_corpus).to_pylist())
+    documents = read_corpus(spark, odd_corpus, "documents")
+    mix = mix_sources(documents, cycle_schedules(documents, CURRICULUM))
+    draws = mix.sequence.sort("step").collect()
+    assert [draw.doc_id for draw in draws] == [doc_id for _, doc_id, _ in expected]
+    assert [draw.position for draw in draws] == pytest.approx([draw[0] for draw in expected])
+    taken = Counter()
+    for _, doc_id, size in expected:
+        taken[doc_id] += size
+    assert all(row.taken == taken[row.doc_id] for row in mix.usage().collect())
+
+
 def test_words_end_at_ascii_white_space_only(spark):
     texts = [None, *map("".join, product(["", *" \t\n\v\f\r\x1c\x85\xa0é"], repeat=4))]
     counted = frame(spark, "text string", [(text,) for text in texts])

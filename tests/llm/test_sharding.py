@@ -1,11 +1,14 @@
 """The permutation, and the shards that it deals."""
 
+import math
+import struct
 import zlib
 from collections import defaultdict
 from functools import reduce
 
 import numpy as np
 import pyarrow.parquet as pq
+import xxhash
 from pyspark.sql import functions as F
 
 from shelfmate.llm.queries import document_shards
@@ -23,6 +26,26 @@ def assert_even_and_gapless(rows, n_shards):
     assert all(sorted(taken) == list(range(len(taken))) for taken in slots.values())
 
 
+def plain_place(number, size):
+    """Six Feistel steps over a square, again and again until the result is in range."""
+    side = math.ceil(math.sqrt(size))
+    while True:
+        left, right = divmod(number, side)
+        for step in range(6):
+            digest = 42
+            for field in (struct.pack("<i", 0), struct.pack("<i", step), struct.pack("<q", right)):
+                digest = xxhash.xxh64_intdigest(field, digest)
+            left, right = right, (left + digest - (digest >> 63 << 64)) % side
+        if (number := left * side + right) < size:
+            return number
+
+
+def test_the_query_deals_the_rows_by_a_plain_feistel_walk(spark, odd_corpus):
+    rows = document_shards(spark, odd_corpus).sort("doc_id").collect()
+    expected = [divmod(plain_place(number, len(rows)), 40) for number in range(len(rows))]
+    assert [(row.slot, row.shard) for row in rows] == expected
+
+
 def test_every_size_is_permuted(spark):
     sizes = [1, 2, 3, 5, 16, 17, 1025]
     tables = [spark.range(size).select(F.lit(size), permuted(F.col("id"), size)) for size in sizes]
