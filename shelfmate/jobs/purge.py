@@ -28,7 +28,7 @@ class PurgeableStore:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self.ratings = VersionedTable(spark, f"{path}/ratings", _RATING_SCHEMA)
-        self.similarity = VersionedTable(spark, f"{path}/similarity", SIMILARITY_SCHEMA, PAIR)
+        self.similarity = VersionedTable(spark, f"{path}/similarity", SIMILARITY_SCHEMA)
 
     def start_from(self, ratings: DataFrame) -> None:
         """Write both tables for all users, unless they are there already."""
@@ -72,7 +72,8 @@ class PurgeableStore:
         gone = materialize(to_cells(drop_keys(before, after.select("user_id"))))
         touched = materialize(cosine(gone, ITEM).select(PAIR))
         remaining = materialize(to_cells(keep_keys(after, gone.select("item_id"))))
-        old = self.similarity.read(matching=touched).toDF(*PAIR, "old_similarity", "old_support")
+        stored = self.similarity.read().join(touched, PAIR, "left_semi")
+        old = stored.toDF(*PAIR, "old_similarity", "old_support")
         new = cosine(remaining, ITEM).join(touched, PAIR, "left_semi")
         return old.join(new, PAIR, "left").select(
             *PAIR,

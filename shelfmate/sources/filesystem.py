@@ -30,10 +30,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [path.rpartition("/")[2] for path in listing.mkString("\n").split("\n") if path]
 
 
-def size_of(spark: SparkSession, folder: str) -> int:
-    """The bytes of all files in and below a folder."""
-    filesystem, location = resolve(spark, folder)
-    return filesystem.getContentSummary(location).getLength()
+def settle_number(spark: SparkSession, folder: str, proposal: int) -> int:
+    """The first number that was ever proposed for ``folder``, which keeps it as an entry's name."""
+    if settled := list_names(spark, folder):
+        return int(settled[0])
+    filesystem, location = resolve(spark, f"{folder}/{proposal}")
+    filesystem.mkdirs(location)
+    return proposal
 
 
 def require_absent(spark: SparkSession, *paths: str) -> None:

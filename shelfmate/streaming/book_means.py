@@ -2,64 +2,92 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from shelfmate.concurrency import side_by_side
 from shelfmate.operators.axis import CELL
-from shelfmate.operators.feed import DECISION_SCHEMA, overriding_decisions, valid_events
-from shelfmate.operators.reshaping import rows_of
-from shelfmate.sources.scratch import materialize
+from shelfmate.operators.feed import valid_events
+from shelfmate.sources.filesystem import settle_number
 from shelfmate.streaming.job import StreamJob
+from shelfmate.workers import export_package
 
-_FIGURES_SCHEMA = (
-    "item_id string, n_raters bigint, mean_rating double, "
-    "tallies array<struct<rating: double, times: bigint>>"
+_TALLY_SCHEMA = "item_id string, rating double, times bigint"
+_FIGURES_SCHEMA = "item_id string, n_raters bigint, mean_rating double"
+_DECISION = [*CELL, "moment", "event_id", "rating"]
+_STATE_SCHEMA = (
+    "user_id array<string>, item_id array<string>, moment array<bigint>, event_id array<bigint>, "
+    "rating array<double>"
 )
+# A call into Python costs as much as this many events, so about as many decisions share a state row.
+_GROUP_SIZE = 128
 
 
 class BookMeans(StreamJob):
     """Follows the rating feed as users give, change and remove ratings.
 
-    An event that overrides a user's standing decision takes the old rating out of the book's
-    figures and puts the new one in, so a best-seller's raters are never recounted. The figures
-    hold a count per rating value, which unlike a running sum can't drift. Copies and stale events
-    override nothing and so need no other filter.
+    Each user's standing decision on a book lives in Spark's state store, so a batch touches only
+    those near its own events. An event that overrides one takes the old rating out of the book's
+    tallies and puts the new one in, which a built-in aggregate can't, since it never shows the value
+    that it replaces. Unlike a running sum, a count per rating value can't drift. Copies and stale
+    events override nothing and so need no other filter.
+
+    Args:
+        expected_events: sizes the state's rows at the first start. It never affects the result.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, expected_events: int = 10**9):
         super().__init__(spark, path)
-        self.decisions = self._table("decisions", DECISION_SCHEMA, CELL, bucket_by=CELL)
-        self.figures = self._table("figures", _FIGURES_SCHEMA, ["item_id"], bucket_by=["item_id"])
+        self._n_groups = expected_events // _GROUP_SIZE + 1
+        self.tallies = self._table("tallies", _TALLY_SCHEMA, ["item_id"])
+        self.figures = self._table("figures", _FIGURES_SCHEMA)
 
     def result(self) -> DataFrame:
-        return self.figures.read().drop("tallies")
+        return self.figures.read()
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return valid_events(feed).select(*CELL, "rating", "event_id", "rated_at")
+        export_package(self._spark)
+        n_groups = settle_number(self._spark, f"{self._path}/state-groups", self._n_groups)
+        events = valid_events(feed).withColumn("moment", F.unix_micros("rated_at"))
+        group = F.pmod(F.xxhash64(*CELL), F.lit(n_groups)).alias("group")
+        return (
+            events.select(group, *_DECISION)
+            .groupBy("group")
+            .applyInPandasWithState(
+                _override, _TALLY_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+            )
+        )
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        standing = self.decisions.read(version - 1, matching=batch.select(CELL))
-        changes = materialize(overriding_decisions(batch, standing))
-        moves = rows_of(
-            [{"rating": "rating", "times": F.lit(1)}, {"rating": "old_rating", "times": F.lit(-1)}]
-        )
-        before = self.figures.read(version - 1, matching=changes.select("item_id"))
-        tallies = (
-            before.select("item_id", F.inline("tallies"))
-            .union(changes.select("item_id", moves))
-            .groupBy("item_id", "rating")
-            .agg(F.sum("times").alias("times"))
-        )
-        is_held = F.col("rating").isNotNull() & (F.col("times") > 0)
-        n_raters = F.sum(F.when(is_held, F.col("times")).otherwise(0))
-        figures = tallies.groupBy("item_id").agg(
-            n_raters.alias("n_raters"),
-            F.try_divide(F.sum(F.col("rating") * F.col("times")), n_raters).alias("mean_rating"),
-            F.collect_list(F.when(is_held, F.struct("rating", "times"))).alias("tallies"),
-        )
-        side_by_side(
-            self._spark,
-            lambda: self.decisions.commit(version, changes),
-            lambda: self.figures.commit(version, figures),
-        )
+        self.tallies.fold_in(version, batch, _added_up)
+        n_raters = F.sum(F.when(F.isnull("rating"), 0).otherwise(F.col("times")))
+        mean = F.try_divide(F.sum(F.col("rating") * F.col("times")), n_raters)
+        by_book = self.tallies.read(version).groupBy("item_id")
+        figures = by_book.agg(n_raters.alias("n_raters"), mean.alias("mean_rating"))
+        self.figures.replace(version, figures)
+
+
+def _override(
+    _: tuple, batches: Iterable[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Apply a group's events to its decisions, and yield the changes to the tallies."""
+    standing = {row[:2]: row for row in zip(*state.getOption or ())}
+    moves = []
+    for events in batches:
+        for event in zip(*(events[name].tolist() for name in _DECISION)):
+            old = standing.get(event[:2])
+            if old is None or event[:-1] > old[:-1]:
+                standing[event[:2]] = event
+                moves += [(row[1], row[-1], times) for row, times in ((event, 1), (old, -1)) if row]
+    if moves:
+        state.update(tuple(map(list, zip(*standing.values()))))
+        yield pd.DataFrame(moves, columns=["item_id", "rating", "times"])
+
+
+def _added_up(tallies: DataFrame) -> DataFrame:
+    """A removal is tallied without a rating, so a book stays listed when all have removed it."""
+    summed = tallies.groupBy("item_id", "rating").agg(F.sum("times").alias("times"))
+    return summed.where(F.col("times") > 0)

@@ -7,10 +7,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmate.functions.times import at_most_after, time_slot
+from shelfmate.functions.times import at_most_after, time_slot, utc_date
 from shelfmate.operators.axis import CELL
 from shelfmate.operators.feed import on_time, rate_events
-from shelfmate.operators.skew import lookup
+from shelfmate.operators.skew import keep_keys, lookup
 from shelfmate.sources.scratch import materialize
 from shelfmate.streaming.job import StreamJob
 
@@ -24,9 +24,9 @@ class RequestConversions(StreamJob):
     """Matches each request with its user's first on-time rating of the book within ``window``.
 
     A stream-stream join would need a bound on how late a request can be, and would pair every
-    view of a shared login with every one of its ratings. Here both sides are stored by time slot,
-    and a request is matched again whenever an event arrives for its slot. Matching twice gives the
-    same answer, so copies need no filter.
+    view of a shared login with every one of its ratings. Here both sides are filed by time slot,
+    and a request is matched again whenever an event arrives for its slot. Only the events of the
+    days concerned are read. Matching twice gives the same answer, so copies need no filter.
     """
 
     inputs = ("page_requests", "rating_feed")
@@ -34,8 +34,8 @@ class RequestConversions(StreamJob):
     def __init__(self, spark: SparkSession, path: str, window: timedelta = timedelta(minutes=30)):
         super().__init__(spark, path)
         self._window = window
-        self.events = self._table("events", _EVENT_SCHEMA, bucket_by=["slot"])
-        self.matches = self._table("matches", _MATCH_SCHEMA, ["request_id"], bucket_by=["slot"])
+        self.events = self._log("events", f"{_EVENT_SCHEMA}, day date")
+        self.matches = self._table("matches", _MATCH_SCHEMA, ["request_id"])
 
     def result(self) -> DataFrame:
         return self.matches.read().select("request_id", *CELL, "event_id", "rated_at")
@@ -54,13 +54,17 @@ class RequestConversions(StreamJob):
     def apply(self, batch: DataFrame, version: int) -> None:
         is_request = F.col("request_id").isNotNull()
         events = batch.where(~is_request)
-        self.events.commit(version, _first_per_moment(events))
+        day = utc_date(F.col("rated_at"))
+        self.events.append(version, _first_per_moment(events).withColumn("day", day))
 
-        waiting = self.matches.read(version - 1, matching=events.select(_PLACE))
+        waiting = keep_keys(self.matches.read(version - 1), events.select(_PLACE))
         requests = materialize(
             batch.where(is_request).select(_REQUEST).union(waiting.select(_REQUEST)).distinct()
         )
-        nearby = self.events.read(version, matching=requests.select(_PLACE))
+        start = F.col("requested_at")
+        days = requests.agg(utc_date(F.min(start)), utc_date(F.max(start) + self._window)).first()
+        on_those_days = self.events.read(version).where(F.col("day").between(*days))
+        nearby = keep_keys(on_those_days, requests.select(_PLACE))
         # Devices report whole seconds, so a slot has at most one option per second it covers.
         options = (
             _first_per_moment(nearby)
@@ -69,13 +73,13 @@ class RequestConversions(StreamJob):
         )
 
         def in_window(event: Column) -> Column:
-            moment, start = event["rated_at"], F.col("requested_at")
+            moment = event["rated_at"]
             return (moment >= start) & at_most_after(moment, start, self._window)
 
         matches = lookup(requests, options, _PLACE, "left").withColumn(
             "match", F.array_min(F.filter("options", in_window))
         )
-        self.matches.commit(version, matches.select(*_REQUEST, "match.*"))
+        self.matches.upsert(version, matches.select(*_REQUEST, "match.*"))
 
 
 def _first_per_moment(events: DataFrame) -> DataFrame:

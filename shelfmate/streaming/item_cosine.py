@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmate.functions.numbers import count_of_pairs
-from shelfmate.operators.axis import CELL, ITEM
+from shelfmate.operators.axis import ITEM
 from shelfmate.operators.feed import dated_ratings
 from shelfmate.operators.matrix import CELL_SCHEMA, add_cells, to_cells
 from shelfmate.operators.pairs import PAIR, aggregate_pairs, as_side
 from shelfmate.operators.product import sparse_product
 from shelfmate.operators.similarity import moment_sums, to_similarity
+from shelfmate.operators.skew import keep_keys
 from shelfmate.sources.scratch import materialize, scratch_scope
 from shelfmate.streaming.job import StreamJob
 
@@ -22,20 +23,20 @@ class LiveItemCosine(StreamJob):
     """Adds every rating from the feed to the book similarities.
 
     The table holds each pair's sums rather than its cosine. A batch adds the co-ratings that its
-    ratings form with each other and with their users' earlier ones, and writes only those pairs.
+    ratings form with each other and with their users' earlier ones. No other pair is summed again.
     """
 
     row_id = "event_id"
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.cells = self._table("cells", CELL_SCHEMA, CELL, bucket_by=["user_id"])
-        self.moments = self._table("similarity", _MOMENTS_SCHEMA, PAIR, bucket_by=PAIR)
+        self.cells = self._log("cells", CELL_SCHEMA)
+        self.moments = self._table("similarity", _MOMENTS_SCHEMA, PAIR)
 
     def start_from(self, cells: DataFrame) -> LiveItemCosine:
         """Write the starting tables from the history's cells, unless they are there already."""
         with scratch_scope(self._spark):
-            self.cells.replace(0, cells)
+            self.cells.append(0, cells)
             if self.moments.version < 0:
                 self.moments.replace(0, aggregate_pairs(self.cells.read(0), ITEM, moment_sums()))
         return self
@@ -48,19 +49,17 @@ class LiveItemCosine(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         new = to_cells(batch)
-        old = materialize(self.cells.read(version - 1, matching=batch.select("user_id")))
-        gains = materialize(_gained_moments(new, old))
-        before = self.moments.read(version - 1, matching=gains.select(PAIR))
-        moments = (
-            before.unionByName(gains)
-            .groupBy(PAIR)
-            .agg(
-                *(F.sum(name).alias(name) for name in ("dot", "norm_a", "norm_b")),
-                count_of_pairs(F.col("support"), F.lit(1)).alias("support"),
-            )
-        )
-        self.cells.commit(version, add_cells(new.unionByName(old.join(new, CELL, "left_semi"))))
-        self.moments.commit(version, moments)
+        own = keep_keys(self.cells.read(version - 1), batch.select("user_id"))
+        gains = materialize(_gained_moments(new, materialize(add_cells(own))))
+        self.cells.append(version, new)
+        self.moments.fold_in(version, gains, _added_up)
+
+
+def _added_up(moments: DataFrame) -> DataFrame:
+    return moments.groupBy(PAIR).agg(
+        *(F.sum(name).alias(name) for name in ("dot", "norm_a", "norm_b")),
+        count_of_pairs(F.col("support"), F.lit(1)).alias("support"),
+    )
 
 
 def _gained_moments(new: DataFrame, old: DataFrame) -> DataFrame:

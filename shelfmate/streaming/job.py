@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelfmate.sources.scratch import materialize, scratch_scope
-from shelfmate.sources.versioned import VersionedTable
+from shelfmate.sources.versioned import AppendTable, VersionedTable
+
+# A run keeps this many of its own versions of a table: for readers, and to repeat a batch.
+_RETAINED_VERSIONS = 4
 
 
 def triggered(writer: DataStreamWriter, interval: str | None) -> DataStreamWriter:
@@ -31,8 +34,8 @@ class StreamJob(ABC):
     # The site tables that the job takes as streams, in the order of ``start``'s arguments.
     inputs: tuple[str, ...] = ("rating_feed",)
     output_mode = "append"
-    # If set, prepared rows with the same value in this column are copies and are applied once.
-    # They then need a ``day`` that follows from the row alone.
+    # If set, prepared rows with the same value in this column are copies and are applied once,
+    # however late they come. Spark's state store holds the values seen.
     row_id: str | None = None
 
     def __init__(self, spark: SparkSession, path: str):
@@ -65,44 +68,32 @@ class StreamJob(ABC):
         settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
         if state_partitions is not None:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        prepared = self.prepare(*streams)
+        if self.row_id is not None:
+            prepared = prepared.dropDuplicates([self.row_id])
         writer = (
-            self.prepare(*streams)
-            .writeStream.outputMode(self.output_mode)
+            prepared.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self._path}/checkpoint")
             .foreachBatch(self._on_batch)
         )
-        with _overridden(self._spark, settings):
+        with overridden(self._spark, settings):
             return triggered(writer, interval).start()
 
-    def _table(
-        self, name: str, schema: str, key: Sequence[str] = (), bucket_by: Sequence[str] = ()
-    ) -> VersionedTable:
-        return VersionedTable(self._spark, f"{self._path}/{name}", schema, key, bucket_by)
+    def _table(self, name: str, schema: str, key: Sequence[str] = ()) -> VersionedTable:
+        return VersionedTable(self._spark, f"{self._path}/{name}", schema, key, _RETAINED_VERSIONS)
+
+    def _log(self, name: str, schema: str) -> AppendTable:
+        return AppendTable(self._spark, f"{self._path}/{name}", schema)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
         with scratch_scope(self._spark):
             stored = materialize(batch, self._spark)
-            if self.row_id is not None:
-                stored = self._without_copies(stored, version)
             if not stored.isEmpty():
-                self.apply(stored, version)
-
-    def _without_copies(self, batch: DataFrame, version: int) -> DataFrame:
-        """Let each id through once, however late a copy comes.
-
-        Copies are exact, so they share their ``day``, and only those days' ids are looked at.
-        """
-        identity = ["day", self.row_id]
-        seen = self._table("seen_ids", f"day date, {self.row_id} bigint", bucket_by=["day"])
-        known = seen.read(version - 1, matching=batch.select(identity))
-        fresh = materialize(batch.distinct().join(known, identity, "left_anti"))
-        seen.commit(version, fresh)
-        return fresh
+                self.apply(stored, batch_id + 1)
 
 
 @contextmanager
-def _overridden(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+def overridden(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they need to hold only that long."""
     before = {name: spark.conf.get(name, None) for name in settings}
     try:

@@ -35,12 +35,9 @@ class ErrorMonitor(StreamJob):
             F.col("score").isNotNull().cast("int").alias("n_scored"),
             F.abs(F.col("score") - F.col("rating")).alias("total_error"),
         )
-        days = (
-            self.days.read(version - 1, matching=batch.select("day"))
-            .select(misses.columns)
-            .union(misses)
-            .groupBy("day")
-            .agg(*(F.sum(name).alias(name) for name in misses.drop("day").columns))
-            .withColumn("mae", F.try_divide("total_error", "n_scored"))
-        )
-        self.days.commit(version, days)
+        self.days.fold_in(version, _added_up(misses), _added_up)
+
+
+def _added_up(days: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("n_events", "n_scored", "total_error"))
+    return days.groupBy("day").agg(*sums).withColumn("mae", F.try_divide("total_error", "n_scored"))

@@ -10,6 +10,7 @@ from shelfmate.operators.feed import dated_ratings
 from shelfmate.operators.lists import USER_LISTS_SCHEMA, lists_by_user
 from shelfmate.operators.matrix import CELL_SCHEMA, add_cells, to_cells
 from shelfmate.operators.reshaping import unnest
+from shelfmate.operators.skew import keep_keys
 from shelfmate.sources.scratch import materialize
 from shelfmate.streaming.job import StreamJob
 
@@ -18,7 +19,7 @@ class ListRefresher(StreamJob):
     """Rescores the users who rate something, with the similarities of a built item-based model.
 
     A list is stored as one row, so replacing it drops its stale entries, even down to none. The
-    model's ratings are copied into buckets once, so a batch reads only those of its own users.
+    feed's ratings are kept apart from the model's, which stays as it was built.
     """
 
     row_id = "event_id"
@@ -27,7 +28,7 @@ class ListRefresher(StreamJob):
         super().__init__(spark, path)
         self._model = model
         self._n = n
-        self.cells = self._table("cells", CELL_SCHEMA, bucket_by=["user_id"])
+        self.cells = self._log("cells", CELL_SCHEMA)
         self.lists = self._table("lists", USER_LISTS_SCHEMA, ["user_id"])
 
     def result(self) -> DataFrame:
@@ -37,8 +38,8 @@ class ListRefresher(StreamJob):
         return dated_ratings(feed)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        self.cells.replace(0, self._model.cells)
-        self.cells.commit(version, to_cells(batch))
-        profiles = materialize(add_cells(self.cells.read(version, batch.select("user_id"))))
+        self.cells.append(version, to_cells(batch))
+        cells = self._model.cells.unionByName(self.cells.read(version))
+        profiles = materialize(add_cells(keep_keys(cells, batch.select("user_id"))))
         entries = self._model.recommend_from(profiles, self._n, exclude_seen=True)
-        self.lists.commit(version, lists_by_user(entries, users=batch))
+        self.lists.upsert(version, lists_by_user(entries, users=batch))

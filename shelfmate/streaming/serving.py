@@ -5,11 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmate.functions.times import utc_date
-from shelfmate.models.neighbors import NeighborModel
+from shelfmate.operators.axis import ITEM
+from shelfmate.operators.closest import closest_cosines
+from shelfmate.operators.pairs import as_side, both_directions
+from shelfmate.operators.product import sparse_product
 from shelfmate.operators.ranking import top_per_group
-from shelfmate.operators.similarity import nearest_first, nearest_neighbors
-from shelfmate.operators.skew import drop_keys, keep_keys, lookup
+from shelfmate.operators.similarity import (
+    filter_similarity,
+    moment_sums,
+    nearest_first,
+    nearest_neighbors,
+    to_similarity,
+)
+from shelfmate.operators.skew import drop_keys, keep_keys, lookup, lookup_small
 from shelfmate.operators.tiling import tiled_join
 from shelfmate.sources.scratch import materialize
 from shelfmate.streaming.job import StreamJob
@@ -22,23 +30,25 @@ _QUESTION = ["visitor", "src"]
 class RequestServer(StreamJob):
     """Answers each request with ``n`` books like the viewed one that its user hasn't rated.
 
-    Each book's nearest neighbours are shortlisted once. A visitor who has rated too many of them
-    is answered from the book's whole list, so answers are exact. Equal questions in a batch are
-    worked out once.
+    Each book's nearest neighbours are shortlisted once from the stored ``cells``, without pairing
+    up any hub. If a visitor has rated too many of them, all neighbours of just that book are worked
+    out, so answers are exact. Equal questions in a batch are answered once.
     """
 
     inputs = ("page_requests",)
     row_id = "request_id"
 
     def __init__(
-        self, spark: SparkSession, path: str, model: NeighborModel, n: int = 5, shortlist: int = 16
+        self, spark: SparkSession, path: str, cells: DataFrame, n: int = 5, shortlist: int = 16
     ):
         super().__init__(spark, path)
-        self._model = model
+        self._cells = cells
         self._n = n
         self._depth = max(n, shortlist)
-        self._shortlists = materialize(nearest_neighbors(model.edges, self._depth))
-        self.answers = self._table("answers", _ANSWER_SCHEMA)
+        pairs = closest_cosines(cells, ITEM, self._depth, by_support=True).drop("n_shared")
+        edges = both_directions(filter_similarity(pairs))
+        self._shortlists = materialize(nearest_neighbors(edges, self._depth))
+        self.answers = self._log("answers", _ANSWER_SCHEMA)
 
     def result(self) -> DataFrame:
         return self.answers.read()
@@ -46,7 +56,6 @@ class RequestServer(StreamJob):
     def prepare(self, requests: DataFrame) -> DataFrame:
         return requests.where(F.col("item_id").isNotNull()).select(
             "request_id",
-            utc_date(F.col("requested_at")).alias("day"),
             F.array("user_id").alias("visitor"),
             F.col("item_id").alias("src"),
         )
@@ -54,7 +63,7 @@ class RequestServer(StreamJob):
     def apply(self, batch: DataFrame, version: int) -> None:
         questions = batch.select(_QUESTION).distinct()
         visitors = batch.select(F.get("visitor", 0).alias("user_id"))
-        rated = keep_keys(self._model.cells, visitors).select(
+        rated = keep_keys(self._cells, visitors).select(
             F.array("user_id").alias("visitor"), F.col("item_id").alias("dst")
         )
 
@@ -67,7 +76,28 @@ class RequestServer(StreamJob):
         unfinished = questions.join(answers.where(F.col("rank") == self._n), _QUESTION, "left_anti")
         unfinished = materialize(unfinished.join(cut_short, "src", "left_semi").select(_QUESTION))
         if not unfinished.isEmpty():
-            from_whole_lists = answer(tiled_join(unfinished, self._model.edges, "src"))
+            from_whole_lists = answer(tiled_join(unfinished, self._edges_for(unfinished), "src"))
             answers = drop_keys(answers, unfinished).unionByName(from_whole_lists)
         replies = lookup(batch, answers, _QUESTION).withColumnRenamed("dst", "item_id")
-        self.answers.commit(version, replies)
+        self.answers.append(version, replies)
+
+    def _edges_for(self, questions: DataFrame) -> DataFrame:
+        """The edges out of the questions' books, right for every book that an asker hasn't rated.
+
+        So the profile of a book's only asker, which may be a hub, needn't be walked.
+        """
+        only_asker = F.when(F.count("*") == 1, F.max(F.get("visitor", 0))).alias("asker")
+        books = materialize(questions.groupBy(F.col("src").alias("item_id")).agg(only_asker))
+        raters = lookup_small(self._cells, books, "item_id")
+        others = materialize(raters.where(~F.equal_null("user_id", "asker")).drop("asker"))
+        moments = sparse_product(
+            as_side(others, ITEM, "a"),
+            as_side(self._cells, ITEM, "b"),
+            "user_id",
+            row="a",
+            column="b",
+            aggregates=moment_sums(),
+            where=lambda right: right["b"] != F.col("a"),
+        )
+        edges = filter_similarity(to_similarity(moments))
+        return materialize(edges.withColumnsRenamed({"a": "src", "b": "dst"}))

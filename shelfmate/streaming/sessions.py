@@ -15,7 +15,8 @@ from shelfmate.sources.scratch import materialize
 from shelfmate.streaming.job import StreamJob
 
 _VISIT_SCHEMA = (
-    "user_id string, item_id string, slot bigint, first_at timestamp, last_at timestamp, n bigint"
+    "user_id string, item_id string, slot bigint, first_at timestamp, last_at timestamp, "
+    "n bigint, day date"
 )
 _SESSION_SCHEMA = (
     "user_id string, started_at timestamp, ended_at timestamp, n_events bigint, n_books bigint"
@@ -27,7 +28,8 @@ class RatingSessions(StreamJob):
 
     Spark's ``session_window`` shows a session only once it has closed, and sends all of a user's
     events to one task; a shared login never pauses. Here events are first folded into *visits*
-    per book and time slot, and a batch redoes only the sessions that its events can touch.
+    per book and time slot. A batch redoes only the sessions that its events can touch, and reads
+    only the days since the first of them began.
     """
 
     row_id = "event_id"
@@ -35,17 +37,14 @@ class RatingSessions(StreamJob):
     def __init__(self, spark: SparkSession, path: str, gap: timedelta = timedelta(minutes=30)):
         super().__init__(spark, path)
         self._gap = gap
-        self.visits = self._table("visits", _VISIT_SCHEMA, bucket_by=["user_id"])
-        self.sessions = self._table(
-            "sessions", _SESSION_SCHEMA, ["user_id", "started_at"], bucket_by=["user_id"]
-        )
+        self.visits = self._log("visits", _VISIT_SCHEMA)
+        self.sessions = self._table("sessions", _SESSION_SCHEMA, ["user_id", "started_at"])
 
     def result(self) -> DataFrame:
         return self.sessions.read()
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        day = utc_date(F.col("rated_at")).alias("day")
-        return on_time(rate_events(feed)).select("event_id", *CELL, "rated_at", day)
+        return on_time(rate_events(feed)).select("event_id", *CELL, "rated_at")
 
     def apply(self, batch: DataFrame, version: int) -> None:
         visits = batch.groupBy(*CELL, time_slot(F.col("rated_at"), self._gap).alias("slot")).agg(
@@ -53,20 +52,20 @@ class RatingSessions(StreamJob):
             F.max("rated_at").alias("last_at"),
             F.count("*").alias("n"),
         )
-        self.visits.commit(version, visits)
+        self.visits.append(version, visits.withColumn("day", utc_date(F.col("last_at"))))
 
         earliest = batch.groupBy("user_id").agg(F.min("rated_at").alias("since"))
         reopened = materialize(
-            self.sessions.read(version - 1, matching=batch.select("user_id"))
-            .join(earliest, "user_id")
+            lookup_small(self.sessions.read(version - 1), earliest, "user_id")
             .where(at_most_after(F.col("since"), F.col("ended_at"), self._gap))
             .select("user_id", "started_at")
         )
         since = earliest.union(reopened).groupBy("user_id").agg(F.min("since").alias("since"))
-        own = self.visits.read(version, matching=batch.select("user_id"))
-        affected = lookup_small(own, since, "user_id").where(F.col("last_at") >= F.col("since"))
+        (first_day,) = since.agg(utc_date(F.min("since"))).first()
+        recent = self.visits.read(version).where(F.col("day") >= first_day)
+        affected = lookup_small(recent, since, "user_id").where(F.col("last_at") >= F.col("since"))
         sessions = _sessions_of(materialize(affected), self._gap)
-        self.sessions.commit(version, sessions, deleted=reopened)
+        self.sessions.upsert(version, sessions, deleted=reopened)
 
 
 def _sessions_of(visits: DataFrame, gap: timedelta) -> DataFrame:

@@ -30,7 +30,7 @@ class TrendingBooks(StreamJob):
         super().__init__(spark, path)
         self._n = n
         self._open_for = timedelta(days=1) + MAX_DELAY + disorder
-        self.charts = self._table("charts", _CHART_SCHEMA, ["day", "rank"])
+        self.charts = self._table("charts", _CHART_SCHEMA, ["day"])
 
     def result(self) -> DataFrame:
         return self.charts.read()
@@ -61,12 +61,11 @@ class TrendingBooks(StreamJob):
     def apply(self, batch: DataFrame, version: int) -> None:
         """Counts only grow, so a new chart needs just the old one and the books that changed."""
         changed = batch.withColumn("day", utc_date(F.col("midnight"))).drop("midnight")
-        contenders = (
-            self.charts.read(version - 1, matching=changed.select("day"))
-            .drop("rank")
-            .unionByName(changed)
-            .groupBy("day", "item_id")
-            .agg(F.max("n_raters").alias("n_raters"), F.max("n_events").alias("n_events"))
+        self.charts.fold_in(version, changed, self._charts_of)
+
+    def _charts_of(self, counts: DataFrame) -> DataFrame:
+        contenders = counts.groupBy("day", "item_id").agg(
+            F.max("n_raters").alias("n_raters"), F.max("n_events").alias("n_events")
         )
         order = descending("n_raters", "n_events", "item_id")
-        self.charts.commit(version, top_per_group(contenders, "day", order, self._n))
+        return top_per_group(contenders, "day", order, self._n)

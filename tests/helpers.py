@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from shelfmate.limits import SETTING_PREFIX
 from shelfmate.operators.cleaning import clean_ratings
 from shelfmate.sources.tables import SCHEMAS
-from shelfmate.sources.versioned import VersionedTable
+from shelfmate.sources.versioned import AppendTable, VersionedTable
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
@@ -91,10 +91,10 @@ class Stopped(Exception):
     """Stands for a job being killed."""
 
 
-def stop_before_writing(table: VersionedTable) -> None:
+def stop_before_writing(table: VersionedTable | AppendTable) -> None:
     """Make every write to ``table`` stop the job."""
 
     def stop(*args: object, **kwargs: object) -> None:
         raise Stopped
 
-    table.commit = table.replace = stop
+    table.append = table.replace = stop

@@ -76,8 +76,8 @@ def test_purge_names_the_folders_left_to_drop(small_data, tmp_path, capsys):
     assert run("purge", small_data, tmp_path) == 0
     summary, ratings, similarity = capsys.readouterr().out.splitlines()
     assert summary == f"{run_sql(PURGE_CLOSED_ACCOUNTS, small_data).num_rows} book pairs changed"
-    assert f"{tmp_path}/ratings/0000000000-full" in ratings
-    assert f"{tmp_path}/similarity/0000000000-full" in similarity
+    assert f"{tmp_path}/ratings/version=0000000000-" in ratings
+    assert f"{tmp_path}/similarity/version=0000000000-" in similarity
 
 
 def test_publish(small_data, tmp_path, capsys):

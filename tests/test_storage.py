@@ -1,5 +1,6 @@
 """Intermediate tables and versioned tables."""
 
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -9,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from shelfmate.sources.scratch import discard, materialize, scratch_scope, shared_folder
-from shelfmate.sources.versioned import VersionedTable
+from shelfmate.sources.versioned import AppendTable, VersionedTable
 from tests.comparison import assert_rows
 from tests.helpers import frame, limits
 
@@ -20,6 +21,10 @@ def local_path(uri):
     return Path(urlparse(uri).path)
 
 
+def added_up(rows):
+    return rows.groupBy("key").agg(F.sum("value").cast("int").alias("value"))
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     stored = local_path(materialize(spark.range(3)).inputFiles()[0])
     assert stored.is_relative_to(local_path(shared_folder(spark)))
@@ -56,42 +61,58 @@ class TestVersionedTable:
 
     @pytest.fixture
     def table(self, spark, tmp_path, rows):
-        table = VersionedTable(spark, str(tmp_path / "table"), SCHEMA, ["key"], compact_after=3)
+        table = VersionedTable(spark, str(tmp_path / "table"), SCHEMA, ["key"])
         table.replace(0, rows(a=1, b=2))
         return table
 
-    def test_new_table_is_empty(self, spark, tmp_path, rows):
-        table = VersionedTable(spark, str(tmp_path / "new"), SCHEMA, ["key"])
-        assert table.version == -1
-        assert_rows(table.read(matching=rows(a=1)), [])
+    def test_new_tables_are_empty(self, spark, tmp_path):
+        for kind in (VersionedTable, AppendTable):
+            table = kind(spark, str(tmp_path / "new"), SCHEMA)
+            assert table.version == -1
+            assert_rows(table.read(), [])
 
     def test_upserts_and_deletes(self, table, rows):
-        table.commit(1, rows(a=10, c=3), deleted=rows(a=0, b=0))
+        table.upsert(1, rows(a=10, c=3), deleted=rows(a=0, b=0))
         assert_rows(table.read(), [("a", 10), ("c", 3)])
-        assert_rows(table.read(matching=rows(a=0, b=0).select("key")), [("a", 10)])
         assert_rows(table.read(as_of=0), [("a", 1), ("b", 2)])
 
-    def test_version_counts_once(self, spark, tmp_path, rows):
-        log = VersionedTable(spark, str(tmp_path / "log"), SCHEMA)
+    def test_a_version_is_one_folder_of_plain_parquet(self, spark, table, rows):
+        table.upsert(1, rows(c=3), deleted=rows(a=0))
+        (folder,) = {local_path(uri).parent for uri in table.read().inputFiles()}
+        assert_rows(spark.read.parquet(str(folder)), [("b", 2), ("c", 3)])
+
+    def test_version_counts_once(self, spark, tmp_path, table, rows):
+        log = AppendTable(spark, str(tmp_path / "log"), SCHEMA)
         for version in (1, 1, 2, 2, 1):
-            log.commit(version, rows(a=version))
+            log.append(version, rows(a=version))
+            table.fold_in(version, rows(a=10, c=version), added_up)
         assert_rows(log.read(), [("a", 1), ("a", 2)])
+        assert_rows(table.read(), [("a", 21), ("b", 2), ("c", 3)])
 
     def test_failed_write_is_invisible_and_can_be_redone(self, table, rows):
         with pytest.raises(PySparkException):
-            table.commit(1, rows(a=10).repartition(2).withColumn("value", F.raise_error("stop")))
+            table.replace(1, rows(a=10).repartition(2).withColumn("value", F.raise_error("stop")))
         assert table.version == 0
-        table.commit(1, rows(b=20))
+        table.upsert(1, rows(b=20))
         assert_rows(table.read(), [("a", 1), ("b", 20)])
 
-    def test_compaction_keeps_the_rows_and_frees_old_folders(self, table, rows):
+    @pytest.mark.parametrize(("broadcast_bytes", "is_copied"), [(1000, True), (1, False)])
+    def test_untouched_rows_skip_the_shuffle_if_the_keys_fit_a_broadcast(
+        self, spark, table, rows, written_plans, broadcast_bytes, is_copied
+    ):
+        with limits(spark, task_rows=1, broadcast_bytes=broadcast_bytes):
+            table.fold_in(1, rows(a=10), added_up)
+        (plan,) = written_plans
+        assert ("LeftAnti, BuildRight" in plan) == is_copied
+        assert_rows(table.read(), [("a", 11), ("b", 2)])
+
+    def test_a_writer_drops_only_old_versions_of_its_own(self, spark, tmp_path, table, rows):
+        later = VersionedTable(spark, str(tmp_path / "table"), SCHEMA, ["key"], retain=2)
         for version in range(1, 5):
-            table.commit(version, rows(a=version), deleted=rows(b=0))
-        assert_rows(table.read(), [("a", 4)])
-        in_use = {local_path(uri).parent for uri in table.read().inputFiles()}
-        assert len(in_use) == 2
-        assert len(table.superseded()) == 4
-        assert in_use.isdisjoint(map(Path, table.superseded()))
+            later.upsert(version, rows(a=version))
+        numbers = (int(folder.name[8:18]) for folder in (tmp_path / "table").iterdir())
+        assert sorted(numbers) == [0, 3, 4]
+        assert_rows(table.read(), [("a", 4), ("b", 2)])
 
     def test_previous_version_is_kept_unless_waived(self, table, rows):
         table.replace(1, rows(c=3))
@@ -99,26 +120,13 @@ class TestVersionedTable:
         assert len(table.superseded(keep_previous=False)) == 1
 
 
-class TestBucketedTable:
-    @pytest.fixture
-    def table(self, spark, tmp_path):
-        table = VersionedTable(spark, str(tmp_path), SCHEMA, ["key"], ["key"], compact_after=3)
-        table.replace(0, frame(spark, SCHEMA, [(str(n), n) for n in range(20_000)]))
-        return table
-
-    def test_one_key_is_read_from_one_bucket(self, spark, table):
-        table.commit(1, frame(spark, SCHEMA, [(str(n), -n) for n in range(50)]))
-        with limits(spark, task_rows=100):
-            found = table.read(matching=frame(spark, "key string", [("7",)]))
-        assert_rows(found, [("7", -7)])
-        assert len({local_path(uri).parent.name for uri in found.inputFiles()}) == 1
-        assert len({local_path(uri).parent.name for uri in table.read().inputFiles()}) == 4
-
-    def test_small_changes_are_merged_without_rewriting_the_table(self, spark, table, tmp_path):
-        for version in range(1, 7):
-            gone = frame(spark, "key string", [(str(version),)])
-            table.commit(version, frame(spark, SCHEMA, [("0", version)]), deleted=gone)
-        assert_rows(table.read().where("value < 8"), [("0", 6), ("7", 7)])
-        assert_rows(table.read(as_of=5).where("value < 7"), [("0", 5), ("6", 6)])
-        assert len(list(tmp_path.glob("*-full-*"))) == 1
-        assert len(list(tmp_path.iterdir())) - len(table.superseded(keep_previous=False)) <= 3
+def test_a_filter_on_the_day_reads_only_those_days(spark, tmp_path):
+    schema = "value int, day date"
+    log = AppendTable(spark, str(tmp_path), schema)
+    for version in range(1, 6):
+        days = [date(2025, 3, version + n % 2) for n in range(200)]
+        log.append(version, frame(spark, schema, enumerate(days)))
+    recent = log.read(as_of=4).where(F.col("day") >= date(2025, 3, 4))
+    assert len(recent.collect()) == 300
+    scan = recent._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 300
