@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfmate.llm import bpe, settings
 from shelfmate.llm.capture_index import find_captures, write_index
-from shelfmate.llm.columns import utf8
+from shelfmate.llm.columns import url_path, utf8
 from shelfmate.llm.exact_dedup import exact_duplicates
 from shelfmate.llm.html_text import extract_text
 from shelfmate.llm.language import fit_languages
@@ -24,7 +24,7 @@ from shelfmate.llm.prefix_forest import nearest_neighbors
 from shelfmate.llm.quality import judge_quality
 from shelfmate.llm.sharding import assign_shards
 from shelfmate.llm.simhash import near_duplicates
-from shelfmate.llm.url_filter import BLOCK, apply_site_rules, judge_urls, mine_rules
+from shelfmate.llm.url_filter import judge_urls, mine_rules
 from shelfmate.llm.vector_codes import compress_vectors
 from shelfmate.llm.vectors import is_finite
 from shelfmate.llm.warc import read_records, write_archives
@@ -92,23 +92,24 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page's URL, by the site rules or else by rules mined from labels.
-
-    A URL is labelled by its site rule. Failing that, it takes the label of the document whose
-    number is the last in its path: blocked if that is toxic or of low quality.
-    """
+    """Allow or block every page's URL, by the site rules or else by rules mined from labels."""
     pages = read_corpus(spark, data_dir, "pages").select("page_id", "url")
-    is_bad = F.bool_or((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("is_bad")
-    labels = materialize(read_corpus(spark, data_dir, "labels").groupBy("doc_id").agg(is_bad))
-    numbers = F.regexp_extract_all("path", F.lit("[0-9]+"), 0)
-    ruled = apply_site_rules(pages, settings.SITE_RULES).select(
-        "url", "verdict", F.try_element_at(numbers, F.lit(-1)).try_cast("long").alias("doc_id")
-    )
-    blocked = F.coalesce(F.col("verdict") == BLOCK, "is_bad").alias("blocked")
-    mined = mine_rules(lookup_small(ruled, labels, "doc_id", "left").select("url", blocked))
+    mined = mine_rules(labelled_pages(pages, read_corpus(spark, data_dir, "labels")))
     return judge_urls(pages, settings.SITE_RULES, mined).drop("url")
 
 
+def labelled_pages(pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """The pages that show a labelled document, ``blocked`` if that is toxic or of low quality.
+
+    A page shows the document whose number is the last in its path.
+    """
+    blocked = F.bool_or((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("blocked")
+    numbers = F.regexp_extract_all(url_path("url"), F.lit("[0-9]+"), 0)
+    doc_id = F.try_element_at(numbers, F.lit(-1)).try_cast("long").alias("doc_id")
+    by_document = materialize(labels.groupBy("doc_id").agg(blocked))
+    return lookup_small(pages.select("page_id", "url", doc_id), by_document, "doc_id")
+
+
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, with digests of the ids and of the decoded bytes."""
     documents = read_corpus(spark, data_dir, "documents").select("doc_id", "text")

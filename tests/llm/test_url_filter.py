@@ -8,11 +8,12 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from shelfmate.llm.queries import url_verdicts
+from shelfmate.llm.queries import labelled_pages, url_verdicts
 from shelfmate.llm.queries_sql import SITE_RULE_VERDICTS
 from shelfmate.llm.url_filter import ALLOW, BLOCK, MiningOptions, SiteRule, judge_urls, mine_rules
+from shelfmate.streaming.job import overridden
 from tests.comparison import assert_rows, assert_same_table
-from tests.helpers import frame
+from tests.helpers import frame, limits
 from tests.llm.corpus import corpus_sql, prose, with_clashing_columns
 
 LABELLED = "url string, blocked boolean"
@@ -29,12 +30,16 @@ def labelled_urls(seed, count, noise):
         yield url, is_bad != (draw.random() < noise)
 
 
+def tokens_of(url):
+    parts = zip(["host", "path"], url.removeprefix("https://").split("/", 1))
+    return sorted(f"{tag}:{run}" for tag, part in parts for run in re.findall("[a-z]+", part))
+
+
 def rules_by_counting(rows):
     """The shortest rules with their support and confidence, from every combination of tokens."""
     urls, blocked = Counter(), Counter()
     for url, is_blocked in rows:
-        parts = zip(["host", "path"], url.removeprefix("https://").split("/", 1))
-        tokens = sorted(f"{tag}:{run}" for tag, part in parts for run in re.findall("[a-z]+", part))
+        tokens = tokens_of(url)
         rules = [rule for size in range(len(tokens)) for rule in combinations(tokens, size + 1)]
         urls.update(rules)
         blocked.update(rules if is_blocked else [])
@@ -49,17 +54,8 @@ def mined(spark):
 
 
 def test_rules_are_those_of_counting_every_combination(mined):
-    urls, blocked = Counter(), Counter()
-    for url, is_blocked in labelled_urls(1, 2000, noise=0.03):
-        parts = zip(["host", "path"], url.removeprefix("https://").split("/", 1))
-        tokens = sorted(f"{tag}:{run}" for tag, part in parts for run in re.findall("[a-z]+", part))
-        rules = [rule for size in (1, 2, 3) for rule in combinations(tokens, size)]
-        urls.update(rules)
-        blocked.update(rules if is_blocked else [])
-    passed = [rule for rule, count in blocked.items() if count >= 10 and count / urls[rule] >= 0.8]
-    shortest = [rule for rule in passed if not any(set(other) < set(rule) for other in passed)]
-    assert ("host:free", "path:prize") in shortest
-    expected = [(list(rule), blocked[rule], blocked[rule] / urls[rule]) for rule in shortest]
+    expected = rules_by_counting(labelled_urls(1, 2000, noise=0.03))
+    assert ["host:free", "path:prize"] in [rule for rule, *_ in expected]
     assert_rows(mined.select("rule", "support", "confidence"), expected)
 
 
@@ -139,6 +135,40 @@ def test_the_query_follows_the_site_rules(spark, odd_corpus):
     assert all(row.verdict == (BLOCK if row.mined_rule else ALLOW) for row in others)
 
 
+def test_the_query_learns_from_the_labels_and_not_from_the_site_rules(spark, tmp_path):
+    planted = [*labelled_urls(4, 600, noise=0.03), *[("https://wiki.net/fr/home/1", False)] * 50]
+    labelled = [(f"{url}/{number}", is_bad) for number, (url, is_bad) in enumerate(planted)]
+    unlabelled = [f"{url}/9999" for url, _ in labelled_urls(5, 100, noise=0)]
+    urls = [*(url for url, _ in labelled), *unlabelled, "https://wiki.test/fr/"]
+    pages = frame(spark, "page_id long, url string", enumerate(urls))
+    marks = [(number, int(not is_bad), 0) for number, (_, is_bad) in enumerate(labelled)]
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    labels = frame(spark, "doc_id long, quality int, toxic int", marks)
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+
+    rules = sorted((-confidence, rule) for rule, _, confidence in rules_by_counting(labelled))
+    expected = []
+    for page_id, url in enumerate(urls):
+        fitting = (" ".join(rule) for _, rule in rules if set(rule) <= set(tokens_of(url)))
+        rule = next(fitting, None)
+        expected.append((page_id, rule, BLOCK if rule or ".net/fr/" in url else ALLOW))
+    judged = url_verdicts(spark, str(tmp_path))
+    assert_rows(judged.select("page_id", "mined_rule", "verdict"), expected)
+
+
+def test_the_pages_of_a_hot_url_meet_their_label_in_many_tasks(spark):
+    pages = spark.range(3000).selectExpr("id AS page_id", "'https://a.test/7' AS url")
+    labels = frame(spark, "doc_id long, quality int, toxic int", [(7, 0, 0)])
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": "10",
+    }
+    with limits(spark, task_rows=30, broadcast_bytes=1), overridden(spark, settings):
+        loads = labelled_pages(pages, labels).select(F.spark_partition_id()).collect()
+    assert len(loads) == 3000 and max(Counter(loads).values()) < 750
+
+
 def test_no_rows(spark):
     empty = frame(spark, LABELLED, [])
     rules = mine_rules(empty)
