@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmate.functions.numbers import ratio_or_zero, rounded
+from shelfmate.models.neighbors import NeighborModel
 from shelfmate.models.recommender import Recommender
 from shelfmate.operators.axis import CELL, Axis
 from shelfmate.operators.pairs import (
@@ -34,6 +35,7 @@ from shelfmate.operators.pairs import (
 )
 from shelfmate.operators.ranking import descending, top_per_group
 from shelfmate.operators.scoring import (
+    coded_operands,
     paths_to,
     score_sums,
     score_terms,
@@ -101,16 +103,27 @@ class ImpliedNeighborModel(Recommender):
         corrections = sums.withColumns(gaps).where(has_effect | (F.col("n_hubs") > 1))
         return cls(axis, cells, hubs, materialize(corrections.select(*PAIR, *gaps, "cosine")))
 
+    @classmethod
+    def without_hubs(cls, model: NeighborModel) -> ImpliedNeighborModel:
+        """A model with all its pairs stored, in this form."""
+        links = (part.alias(name) for name, part in _link(F.col("similarity")).items())
+        corrections = model.pairs.select(*PAIR, *links, F.col("similarity").alias("cosine"))
+        return cls(model.axis, model.cells, model.cells.limit(0), corrections)
+
+    def operands(self, cells: DataFrame, mark_seen: bool = False) -> list[DataFrame]:
+        """The stored ratings and links whose paths, joined on ``src``, sum up to the scores."""
+        linked = self._linked()
+        if mark_seen:
+            markers = seen_markers(cells, self.axis).withColumn("src", direct("src"))
+            linked = linked.unionByName(markers, allowMissingColumns=True)
+        return materialize_all(self._rated(cells), linked)
+
     def recommend_from(
         self, cells: DataFrame, n: int, exclude_seen: bool = False, per: str | None = None
     ) -> DataFrame:
         per = per or self.axis.other
-        linked = self._linked()
-        if exclude_seen:
-            markers = seen_markers(cells, self.axis).withColumn("src", _direct("src"))
-            linked = linked.unionByName(markers, allowMissingColumns=True)
-        rated, linked = materialize_all(self._rated(cells), linked)
-        sums = score_sums(rated, linked, self.axis, per, n, _terms(), family=_sole_hub())
+        codes, rated, linked = coded_operands(*self.operands(cells, exclude_seen), self.axis)
+        sums = score_sums(rated, linked, self.axis, per, n, path_terms(), family=_sole_hub())
         (listed,) = set(CELL) - {per}
         score = rounded(F.col("score"))
         # A doubtful score is ranked apart from all others, so it is kept and displaces none.
@@ -118,11 +131,12 @@ class ImpliedNeighborModel(Recommender):
             {"score": score, "apart": F.when(F.col("is_doubtful"), F.col(listed))}
         )
         finalists = top_per_group(scores, [per, "apart"], descending("score", listed), n)
-        return top_n(self._settled(finalists, cells).withColumn("score", score), per, n)
+        settled = self.settled(codes.decode(finalists.drop("apart")), cells)
+        return top_n(settled.withColumn("score", score), per, n)
 
     def predict(self, wanted: DataFrame) -> DataFrame:
         """A cell's paths are found from its owner's profile, but a hub's from their other end."""
-        rated, linked = materialize_all(self._rated(self.cells), self._linked())
+        rated, linked = self.operands(self.cells)
         owner = self.axis.other
         wanted, hubs = wanted.select(CELL), self.hubs.select(owner)
         from_profiles = materialize(tiled_join(drop_keys(wanted, hubs), rated, owner))
@@ -132,8 +146,8 @@ class ImpliedNeighborModel(Recommender):
         paths = lookup(from_profiles, linked, ["src", self.axis.column]).unionByName(
             from_hubs.where(F.col("hub") == F.col(owner)).drop("hub")
         )
-        sums = (F.sum(term).alias(name) for name, term in _terms().items())
-        return self._settled(_scores(paths.groupBy(CELL).agg(*sums)), self.cells)
+        sums = (F.sum(term).alias(name) for name, term in path_terms().items())
+        return self.settled(_scores(paths.groupBy(CELL).agg(*sums)), self.cells)
 
     def sources(self, wanted: DataFrame) -> DataFrame:
         return self._sources_in(self.cells, wanted)
@@ -150,7 +164,7 @@ class ImpliedNeighborModel(Recommender):
         similarity = F.coalesce("cosine", F.col("hubs_a")[hub] * F.col("hubs_b")[hub])
         return filter_similarity(linked.select(*paths.columns, similarity.alias("similarity")))
 
-    def _settled(self, scores: DataFrame, cells: DataFrame) -> DataFrame:
+    def settled(self, scores: DataFrame, cells: DataFrame) -> DataFrame:
         """The scores, with the doubtful ones summed again from their sources."""
         scores = materialize(scores.select(*CELL, "score", "is_doubtful"))
         sure = scores.where(~F.col("is_doubtful")).drop("is_doubtful")
@@ -173,7 +187,7 @@ class ImpliedNeighborModel(Recommender):
             .withColumn("kind", F.explode(F.lit([_SOLE, _SHARED])))
             .select(owner, _relay("hub"), "n", "total", "sources")
         )
-        return relayed.union(cells.select(owner, _direct(column), "n", "total", F.lit(1)))
+        return relayed.union(cells.select(owner, direct(column), "n", "total", F.lit(1)))
 
     def _linked(self) -> DataFrame:
         """The corrections, the relays' links, and loops that cancel the relays' ways back."""
@@ -181,7 +195,7 @@ class ImpliedNeighborModel(Recommender):
         ways_back = (-F.sum(part) for part in _link(hub_factor() * hub_factor()).values())
         loops = self.hubs.groupBy(F.col(column).alias("src"), column).agg(*ways_back)
         stored = both_directions(self.corrections.drop("cosine"))
-        direct = stored.union(loops).withColumn("src", _direct("src"))
+        own = stored.union(loops).withColumn("src", direct("src"))
         is_sole = F.count("*").over(Window.partitionBy(column)) == 1
         link = _link(F.col("sign") * hub_factor())
         relayed = (
@@ -190,7 +204,7 @@ class ImpliedNeighborModel(Recommender):
             .withColumns(link)
             .select(_relay(owner), column, *link)
         )
-        return direct.union(relayed.where(F.col("links") > 0)).withColumnRenamed("dst", column)
+        return own.union(relayed.where(F.col("links") > 0)).withColumnRenamed("dst", column)
 
 
 def _link(similarity: Column) -> dict[str, Column]:
@@ -207,31 +221,48 @@ def _link(similarity: Column) -> dict[str, Column]:
     }
 
 
-def _terms() -> dict[str, Column]:
-    counts = {name: F.col(name) * F.col("sources") for name in ("links", "weighty")}
-    sizes = {f"{name}_size": F.abs(score_terms()[name]) for name in ("weighted", "weight")}
-    return {**score_terms(), **counts, **sizes}
+def path_terms(suffix: str = "") -> dict[str, Column]:
+    """What a path adds to the sums behind a score. ``suffix`` ends all column names, in and out."""
+    terms, sources = score_terms(suffix), F.col(f"sources{suffix}")
+    terms |= {name: F.col(name + suffix) * sources for name in ("links", "weighty")}
+    terms |= {f"{name}_size": F.abs(terms[name]) for name in ("weighted", "weight")}
+    return {name + suffix: term for name, term in terms.items()}
 
 
-def _scores(sums: DataFrame) -> DataFrame:
-    """Each ``score``, and whether it ``is_doubtful`` because most of its terms cancelled."""
-    weighted, weight, has_weight = F.col("weighted"), F.col("weight"), F.col("weighty") > 0
-    score = F.when(has_weight, ratio_or_zero(weighted, weight)).otherwise(0.0)
-    lost_digits = (F.col("weight_size") > _MAX_CANCELLATION * weight) | (
-        F.col("weighted_size") > _MAX_CANCELLATION * F.greatest(F.abs(weighted), weight)
+def score_of_sums(suffix: str = "") -> tuple[Column, Column]:
+    """The score, null without a link, and whether it is doubtful as most of its terms cancelled."""
+    sums = {name: F.col(name + suffix) for name in path_terms()}
+    weighted, weight, has_weight = sums["weighted"], sums["weight"], sums["weighty"] > 0
+    score = F.when(has_weight, ratio_or_zero(weighted, weight)).when(sums["links"] > 0, 0.0)
+    lost_digits = (sums["weight_size"] > _MAX_CANCELLATION * weight) | (
+        sums["weighted_size"] > _MAX_CANCELLATION * F.greatest(F.abs(weighted), weight)
     )
-    is_doubtful = (has_weight & (lost_digits | F.isnan(score))).alias("is_doubtful")
-    return sums.where(F.col("links") > 0).select(*CELL, score.alias("score"), is_doubtful)
+    return score, has_weight.eqNullSafe(True) & (lost_digits | F.isnan(score))
 
 
-def _direct(column: str) -> Column:
+def direct(column: str) -> Column:
+    """The ``src`` that stands for an id itself."""
     return F.concat(F.lit("id:"), column)
 
 
+def main_relay(hub: str) -> Column:
+    """The ``src`` of the relay for nearly all of a hub's members: those with no other hub or sign."""
+    return _relay_name(F.lit(_SOLE), F.lit(1), hub)
+
+
+def _scores(sums: DataFrame) -> DataFrame:
+    score, is_doubtful = score_of_sums()
+    linked = sums.where(F.col("links") > 0)
+    return linked.select(*CELL, score.alias("score"), is_doubtful.alias("is_doubtful"))
+
+
 def _relay(hub: str) -> Column:
     """The ``src`` of a hub's relay for one ``kind`` of members and one ``sign``."""
-    sign = F.col("sign").try_cast("int")
-    return F.concat(F.lit("relay:"), "kind", F.lit(":"), sign, F.lit(":"), hub).alias("src")
+    return _relay_name(F.col("kind"), F.col("sign").try_cast("int"), hub).alias("src")
+
+
+def _relay_name(kind: Column, sign: Column, hub: str) -> Column:
+    return F.concat(F.lit("relay:"), kind, F.lit(":"), sign, F.lit(":"), hub)
 
 
 def _sole_hub() -> Column:

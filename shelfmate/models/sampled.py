@@ -5,14 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmate.models.neighbors import NeighborModel
-from shelfmate.operators.scoring import score_sample, top_n
+from shelfmate.functions.numbers import unit_hash
+from shelfmate.operators.axis import ITEM, USER
+from shelfmate.operators.matrix import filter_min_ratings
+from shelfmate.operators.pairs import as_side
+from shelfmate.operators.product import sparse_product
+from shelfmate.operators.scoring import top_of_sample
+from shelfmate.operators.similarity import filter_similarity, moment_sums, to_similarity
 from shelfmate.operators.skew import lookup
 from shelfmate.sources.scratch import materialize
 
 
 def sampled_lists(
-    model: NeighborModel,
+    cells: DataFrame,
     n: int = 10,
     tolerance: float = 0.25,
     max_loss: float = 0.07,
@@ -20,11 +25,12 @@ def sampled_lists(
     all_neighbors: float = 50,
     growth: float = 4,
 ) -> DataFrame:
-    """Up to ``n`` unrated books per user, with exact scores but not always the very best.
+    """Up to ``n`` unrated books per user of stored cells: exact scores, but not always the best.
 
     No score exceeds the user's highest rating, and usually far more than ``n`` books come close to
     it. Any of those will do, so each user scores only a random share of the books, and the work per
-    user no longer grows with the catalogue.
+    user no longer grows with the catalogue. The shares are fixed before any books are paired, and
+    only the pairs that lead into a sample are built.
 
     Args:
         tolerance: an entry is lost if it is missing or this far below the exact list's last.
@@ -39,10 +45,11 @@ def sampled_lists(
         raise ValueError("samples must start above 0 and grow, and max_loss can't be negative")
 
     def lists(shares: DataFrame) -> DataFrame:
-        cells = materialize(lookup(model.cells, shares, "user_id"))
-        return top_n(score_sample(cells, model.edges, model.axis), "user_id", n)
+        rated = materialize(lookup(cells, shares, "user_id"))
+        needs = rated.groupBy("item_id").agg(F.max("share").alias("share"))
+        return top_of_sample(rated, materialize(sampled_edges(cells, needs)), ITEM, n)
 
-    shares = materialize(_shares(model, favourite_neighbors * n, all_neighbors * n))
+    shares = materialize(_shares(cells, favourite_neighbors * n, all_neighbors * n))
     entries = materialize(lists(shares))
     while True:
         users = materialize(_estimated_losses(entries, shares, n, tolerance))
@@ -56,12 +63,37 @@ def sampled_lists(
         entries = materialize(others.unionByName(lists(widened)))
 
 
-def _shares(model: NeighborModel, from_favourites: float, from_all: float) -> DataFrame:
-    """Per user: the ``share`` of the books to score; from 1 on that means all."""
-    degrees = model.edges.groupBy(F.col("src").alias("item_id")).agg(F.count("*").alias("degree"))
+def sampled_edges(cells: DataFrame, needs: DataFrame) -> DataFrame:
+    """The edges from each ``item_id`` in ``needs`` to the books whose lot is under its ``share``.
+
+    A profile is cut down to the widest share of any of its books before it is paired.
+    """
+    sources = materialize(lookup(cells, needs, "item_id"))
+    widest = sources.groupBy("user_id").agg(F.max("share").alias("widest"))
+    drawn = lookup(cells, widest, "user_id").withColumn("lot", unit_hash("item_id"))
+    targets = materialize(drawn.where(F.col("lot") < F.col("widest")).drop("widest"))
+    moments = sparse_product(
+        as_side(sources, ITEM, "a"),
+        as_side(targets, ITEM, "b"),
+        "user_id",
+        row="a",
+        column="b",
+        aggregates=moment_sums(),
+        where=lambda target: (target["lot_b"] < F.col("share_a")) & (target["b"] != F.col("a")),
+    )
+    return filter_similarity(to_similarity(moments)).withColumnsRenamed({"a": "src", "b": "dst"})
+
+
+def _shares(cells: DataFrame, from_favourites: float, from_all: float) -> DataFrame:
+    """Per user: the ``share`` of the books to score; from 1 on that means all.
+
+    A book's degree is taken to be the number of its raters' other books, repeats included.
+    """
+    by_book = filter_min_ratings(cells, USER, 2).groupBy("item_id")
+    degrees = by_book.agg(F.sum(F.col("group_size") - 1).alias("degree"))
     share = F.least(from_favourites / F.max_by("reach", "mean"), from_all / F.sum("reach"))
     return (
-        lookup(model.cells, degrees, "item_id")
+        lookup(cells, degrees, "item_id")
         .groupBy("user_id", (F.col("total") / F.col("n")).alias("mean"))
         .agg(F.sum("degree").alias("reach"))
         .groupBy("user_id")

@@ -12,14 +12,12 @@ from shelfmate.concurrency import for_each
 from shelfmate.functions.numbers import rounded
 from shelfmate.functions.ratings import split_bucket
 from shelfmate.models.fitting import recommender_from_cells
+from shelfmate.models.requested import requested_sources
 from shelfmate.operators.axis import CELL, ITEM, Axis
 from shelfmate.operators.evaluation import evaluate_lists, prediction_errors, with_scores
 from shelfmate.operators.matrix import to_cells, to_links
-from shelfmate.operators.pairs import PAIR, aggregate_wanted_pairs
 from shelfmate.operators.reshaping import report, stack
-from shelfmate.operators.scoring import LIST_LENGTH, paths_to, weighted_mean
-from shelfmate.operators.similarity import filter_similarity, moment_sums, to_similarity
-from shelfmate.operators.skew import lookup
+from shelfmate.operators.scoring import LIST_LENGTH, weighted_mean
 from shelfmate.sources.scratch import materialize
 
 
@@ -49,9 +47,7 @@ def threshold_grid(
     Only the pairs that the test cells need are computed, and every setting sums its share of them.
     """
     grid = {f"score_{s}_{p}": (s, p) for s, p in product(supports, similarity_percents)}
-    paths = materialize(paths_to(to_links(test), cells, axis))
-    pairs = to_similarity(aggregate_wanted_pairs(cells, axis, paths, moment_sums()))
-    sources = lookup(paths, filter_similarity(pairs), PAIR)
+    sources = requested_sources(to_links(test), cells, axis)
     strength = F.col("strength")
     weights = {
         name: F.when((F.col("support") >= s) & (strength >= p / 100), F.col("similarity"))

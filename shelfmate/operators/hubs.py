@@ -48,6 +48,8 @@ class RankedProduct:
             through a common key can rank. Each ends with ``column`` to break ties.
         family: a function of ``on`` with few values, such that the lists of two different values
             never share an entry. It is null for a list of which that isn't known.
+        kind: a function of a right-hand row with few values, if the solo orders hold only among
+            rows of one kind. Each kind then has heads of its own.
     """
 
     on: str
@@ -56,6 +58,7 @@ class RankedProduct:
     terms: Mapping[str, Column]
     solo_orders: Sequence[Sequence[Column]]
     family: Column | None = None
+    kind: Column | None = None
 
     def sums(self, left: DataFrame, right: DataFrame, n: int | None = None) -> DataFrame:
         """Complete sums for all entries or, given ``n``, for at least each row's best ``n``."""
@@ -147,11 +150,13 @@ class RankedProduct:
         self, anchors: DataFrame, hub_lists: DataFrame, order: Sequence[Column]
     ) -> DataFrame:
         """The first rows in ``order`` of each hub's list, once for every length asked for."""
-        numbered = rank_all(hub_lists, [self.on, *order], "_place")
-        starts = numbered.groupBy(self.on).agg(F.min("_place").alias("_start"))
+        part = [self.on, "_kind"]
+        kinds = hub_lists.withColumn("_kind", F.lit(0) if self.kind is None else self.kind)
+        numbered = rank_all(kinds, [*part, *order], "_place")
+        starts = numbered.groupBy(part).agg(F.min("_place").alias("_start"))
         asked = materialize(anchors.select(self.on, _HEAD).distinct().join(starts, self.on))
         return materialize(
-            lookup_small(numbered, asked, self.on)
+            lookup_small(numbered, asked, part)
             .where(F.col("_place") < F.col("_start") + F.col(_HEAD))
             .select(*hub_lists.columns, _HEAD)
         )

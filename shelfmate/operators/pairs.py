@@ -17,7 +17,7 @@ from shelfmate.operators.matrix import filter_min_ratings, to_tallies
 from shelfmate.operators.product import aggregate_paths
 from shelfmate.operators.ranking import top_per_group
 from shelfmate.operators.reshaping import rows_of, sorted_list
-from shelfmate.operators.skew import drop_keys, keep_keys, lookup_small
+from shelfmate.operators.skew import HotKeys, drop_keys, fits_broadcast, keep_keys, lookup_small
 from shelfmate.operators.tiling import Tiles, cut_into_tiles, hub_threshold, tiled_join
 from shelfmate.sources.scratch import materialize, materialize_all
 
@@ -88,16 +88,23 @@ def aggregate_wanted_pairs(
 ) -> DataFrame:
     """:func:`aggregate_pairs` for only the pairs ``a < b`` that occur in the stored ``wanted``.
 
-    Hubs, however many, are never paired up. They are looked up for the wanted pairs.
+    Each side is first reduced to the ids that are wanted on it, so a partner with nothing left on
+    one side causes no pair. The paths of other pairs go before the aggregate. Hubs, however many,
+    are never paired up. They are looked up for the wanted pairs.
     """
-    wanted = wanted.select(PAIR).distinct()
-    tiles = pair_tiles(entries, axis)
-    if not tiles.hubs_dominate:
-        return aggregate_pair_tiles(tiles, aggregates, by).join(wanted, PAIR, "left_semi")
-    hubs, wanted = materialize_all(_hubs(entries, axis).select(axis.other), wanted)
-    in_hubs = looked_up_paths(wanted, materialize(keep_keys(entries, hubs)), axis)
-    paths = all_paths(drop_keys(entries, hubs), axis).unionByName(in_hubs)
-    return paths.groupBy(*PAIR, *by).agg(*aggregates).join(wanted, PAIR, "left_semi")
+    wanted = wanted.select(PAIR)
+    sides = materialize_all(
+        *(keep_keys(as_side(entries, axis, side), wanted.select(side)) for side in PAIR)
+    )
+    tiles = cut_into_tiles(*sides, axis.other)
+    if tiles.hubs_dominate:
+        hubs, wanted = materialize_all(_hubs(entries, axis).select(axis.other), wanted.distinct())
+        elsewhere = tiled_join(*(drop_keys(side, hubs) for side in sides), axis.other)
+        in_hubs = looked_up_paths(wanted, materialize(keep_keys(entries, hubs)), axis)
+        paths = _of_wanted_pairs(elsewhere, wanted, sides[0]).unionByName(in_hubs)
+    else:
+        paths = _of_wanted_pairs(tiles.join(), wanted, sides[0])
+    return paths.groupBy(*PAIR, *by).agg(*aggregates)
 
 
 def all_paths(entries: DataFrame, axis: Axis) -> DataFrame:
@@ -206,6 +213,16 @@ def name_pair(pairs: DataFrame, axis: Axis) -> DataFrame:
     return pairs.withColumnsRenamed({side: f"{axis.name}_{side}" for side in PAIR})
 
 
+def _of_wanted_pairs(paths: DataFrame, wanted: DataFrame, first_side: DataFrame) -> DataFrame:
+    """A pair has no more paths than its first id has partners, so only hot ids call for salts."""
+    paths = paths.where(F.col("a") < F.col("b"))
+    if fits_broadcast(wanted):
+        return paths.join(F.broadcast(wanted), PAIR, "left_semi")
+    if HotKeys(first_side, "a"):
+        return keep_keys(paths, wanted)
+    return paths.join(wanted.distinct().hint("merge"), PAIR, "left_semi")
+
+
 def _outputs(entries: DataFrame, axis: Axis) -> DataFrame:
     """Each partner with the ``output`` of joining its entries with themselves."""
     return entries.groupBy(axis.other).agg(F.pow(F.count("*"), 2).alias("output"))

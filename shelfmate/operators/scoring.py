@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from shelfmate.functions.numbers import ratio_or_zero, rounded, unit_hash
 from shelfmate.operators.axis import CELL, Axis
+from shelfmate.operators.dictionary import IdCodes
 from shelfmate.operators.hubs import RankedProduct
 from shelfmate.operators.pairs import PAIR
 from shelfmate.operators.product import sparse_product
 from shelfmate.operators.ranking import descending, top_per_group
 from shelfmate.operators.skew import dwarfs, is_small, keep_keys, lookup, lookup_small
-from shelfmate.operators.tiling import tiled_join
+from shelfmate.operators.tiling import Tiles, cut_into_tiles
 from shelfmate.sources.scratch import materialize
 
 # Entries in a list of recommendations.
@@ -40,26 +41,25 @@ def candidates(sources: DataFrame) -> DataFrame:
     return sources.select(*CELL, "src", "similarity", F.col("n").alias("n_ratings"), mean)
 
 
-def score_sample(cells: DataFrame, edges: DataFrame, axis: Axis) -> DataFrame:
-    """Exact scores of a random part of the unrated cells that neighbours reach.
+def top_of_sample(cells: DataFrame, edges: DataFrame, axis: Axis, n: int) -> DataFrame:
+    """The ``n`` best exact scores in a random part of the unrated cells that neighbours reach.
 
     ``cells`` has a column ``share``, the same in all cells of one list's owner, that sets the size
     of the part. All owners draw the same lots, so a chosen cell is reached from all its sources.
     """
-    rated = _rated(cells, axis, "share")
     linked = _with_seen_markers(edges, cells, axis).withColumn("lot", unit_hash(axis.column))
-    thinned = rated.groupBy("src").agg(F.max("share").alias("needed")).where(F.col("needed") < 1)
-    in_use = lookup_small(linked, thinned, "src", "left").fillna({"needed": 1})
+    codes, rated, linked = coded_operands(_rated(cells, axis, "share"), linked, axis)
     sums = sparse_product(
         rated,
-        in_use.where(F.col("lot") < F.col("needed")).drop("needed"),
+        linked,
         "src",
         row=axis.other,
         column=[axis.column, "share"],
         aggregates=[F.sum(term).alias(name) for name, term in score_terms().items()],
         where=lambda neighbor: neighbor["lot"] < F.col("share"),
     )
-    return sums.where(F.col("seen") == 0).select(*CELL, _score(), "share")
+    scores = sums.where(F.col("seen") == 0).select(*CELL, _score(), "share")
+    return codes.decode(top_n(scores, axis.other, n))
 
 
 def top_scores(
@@ -79,10 +79,24 @@ def top_scores(
     """
     per = per or axis.other
     linked = _with_seen_markers(edges, cells, axis) if exclude_seen else _linked(edges, axis)
-    sums = score_sums(_rated(cells, axis), linked, axis, per, n)
+    codes, rated, linked = coded_operands(_rated(cells, axis), linked, axis)
+    sums = score_sums(rated, linked, axis, per, n)
     if exclude_seen:
         sums = sums.where(F.col("seen") == 0)
-    return top_n(sums.select(*CELL, _score()), per, n)
+    return codes.decode(top_n(sums.select(*CELL, _score()), per, n))
+
+
+def coded_operands(
+    rated: DataFrame, linked: DataFrame, axis: Axis
+) -> tuple[IdCodes, DataFrame, DataFrame]:
+    """Both sides of a scoring product, with codes for the two ids that its paths carry.
+
+    ``src`` stays as it is, since it only brings whole packs together.
+    """
+    if dwarfs(linked, rated):
+        linked = materialize(keep_keys(linked, rated.select("src")))
+    codes = IdCodes.of({axis.other: rated, axis.column: linked})
+    return codes, codes.encode(rated), codes.encode(linked)
 
 
 def top_n(scores: DataFrame, per: str, n: int = LIST_LENGTH) -> DataFrame:
@@ -91,12 +105,12 @@ def top_n(scores: DataFrame, per: str, n: int = LIST_LENGTH) -> DataFrame:
     return top_per_group(scores, per, descending("score", listed), n)
 
 
-def score_terms() -> dict[str, Column]:
+def score_terms(suffix: str = "") -> dict[str, Column]:
     """What a path from a rated cell over an edge adds to the sums behind a score."""
-    similarity = F.col("similarity")
+    similarity, total, n = (F.col(name + suffix) for name in ("similarity", "total", "n"))
     return {
-        "weighted": similarity * F.col("total"),
-        "weight": similarity * F.col("n"),
+        "weighted": similarity * total,
+        "weight": similarity * n,
         "seen": similarity.isNull().cast("int"),
     }
 
@@ -143,9 +157,19 @@ def paths_to(wanted: DataFrame, cells: DataFrame, axis: Axis, *extra: str) -> Da
 
     ``a < b`` is the pair that would link the two. No list of neighbours is walked.
     """
+    return paths_in(path_tiles(wanted, cells, axis, *extra), axis)
+
+
+def path_tiles(wanted: DataFrame, cells: DataFrame, axis: Axis, *extra: str) -> Tiles:
+    """Measure the join behind :func:`paths_to`."""
+    return cut_into_tiles(wanted, _rated(cells, axis, *extra), axis.other)
+
+
+def paths_in(tiles: Tiles, axis: Axis) -> DataFrame:
+    """:func:`paths_to` for a join that has been measured already."""
     ends = (axis.column, "src")
     return (
-        tiled_join(wanted, _rated(cells, axis, *extra), axis.other)
+        tiles.join()
         .where(F.col(axis.column) != F.col("src"))
         .withColumns({"a": F.least(*ends), "b": F.greatest(*ends)})
     )

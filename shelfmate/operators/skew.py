@@ -96,6 +96,9 @@ class HotKeys:
         self._on = as_list(on)
         self._salts = None if is_small(rows) else _salts_of_hot_keys(rows, self._on)
 
+    def __bool__(self) -> bool:
+        return self._salts is not None
+
     @property
     def join_keys(self) -> list[str]:
         """The columns on which salted rows meet a replicated table."""

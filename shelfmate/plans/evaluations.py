@@ -8,15 +8,16 @@ from shelfmate.concurrency import for_each
 from shelfmate.functions.ratings import is_mark
 from shelfmate.models import baselines, validation
 from shelfmate.models.backtest import weekly_backtest
-from shelfmate.models.fitting import fit_recommender, recommender_from_cells
+from shelfmate.models.fitting import fit_recommender
 from shelfmate.models.hybrid import fit_blend, predict_both
+from shelfmate.models.requested import score_rows
 from shelfmate.operators import evaluation
 from shelfmate.operators.axis import AXES, CELL, ITEM, USER
 from shelfmate.operators.evaluation import summarize_errors, with_scores
 from shelfmate.operators.matrix import to_cells, to_links
 from shelfmate.operators.reshaping import stack
 from shelfmate.plans.inputs import load_ratings, load_split
-from shelfmate.sources.scratch import materialize, scratch_path
+from shelfmate.sources.scratch import materialize, materialize_all, scratch_path
 from shelfmate.sources.sinks import write_table
 from shelfmate.sources.tables import read_table
 
@@ -47,10 +48,10 @@ def evaluate_user_based(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_prediction_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage and error of both methods on all held-out ratings, with no cut to a list."""
     train, test = load_split(spark, data_dir)
-    cells, test = materialize(to_cells(train)), materialize(test)
+    cells, test = materialize_all(to_cells(train), test)
 
     def errors(method: str) -> DataFrame:
-        return summarize_errors(recommender_from_cells(cells, AXES[method]).transform(test))
+        return summarize_errors(score_rows(test, cells, AXES[method]))
 
     return stack(for_each(spark, AXES, errors), "method")
 
@@ -91,9 +92,8 @@ def tune_neighbor_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_by_profile_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage and error of item-based scores, from new users to heavy raters."""
     train, test = load_split(spark, data_dir)
-    model = fit_recommender(train, ITEM)
-    scored = materialize(model.transform(materialize(test)))
-    return evaluation.errors_by_profile_size(scored, model.cells)
+    cells, test = materialize_all(to_cells(train), test)
+    return evaluation.errors_by_profile_size(materialize(score_rows(test, cells, ITEM)), cells)
 
 
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +109,7 @@ def compare_zero_handling(spark: SparkSession, data_dir: str) -> DataFrame:
     variants = {"filled": train, "marks_only": train.where(is_mark())}
 
     def errors(variant: str) -> DataFrame:
-        return summarize_errors(fit_recommender(variants[variant], ITEM).transform(marks))
+        return summarize_errors(score_rows(marks, materialize(to_cells(variants[variant])), ITEM))
 
     return stack(for_each(spark, variants, errors), "variant")
 

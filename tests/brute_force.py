@@ -30,7 +30,7 @@ def similarities(rows: list[tuple]) -> dict[tuple[str, str], tuple[float, int]]:
     }
 
 
-def scores(rows: list[tuple], exclude_seen: bool = False) -> list[tuple]:
+def scores(rows: list[tuple], exclude_seen: bool = False, decimals: int = 9) -> list[tuple]:
     """``(user, book, score)`` for every cell that has a score."""
     weight = {pair: cosine for pair, (cosine, _) in similarities(rows).items() if cosine >= 0}
     books = {book for _, book, _ in rows}
@@ -42,7 +42,7 @@ def scores(rows: list[tuple], exclude_seen: bool = False) -> list[tuple]:
             if terms:
                 total = sum(w for w, _ in terms)
                 mean = sum(w * r for w, r in terms) / total if total else 0.0
-                scored.append((user, target, round(mean, 9)))
+                scored.append((user, target, round(mean, decimals)))
     return scored
 
 
@@ -52,3 +52,17 @@ def top(scored: list[tuple], n: int) -> list[tuple]:
     for row in sorted(scored, key=lambda row: (row[2], row[1]), reverse=True):
         lists.setdefault(row[0], []).append(row)
     return [(*row, rank) for rows in lists.values() for rank, row in enumerate(rows[:n], 1)]
+
+
+def hybrid(rows: list[tuple], n: int) -> list[tuple]:
+    """Each user's ``n`` best unrated books by the mean of both scores, with these and the rank."""
+    both = scores(rows, True, 15), transposed(scores(transposed(rows), True, 15))
+    by_axis = [{(user, book): score for user, book, score in scored} for scored in both]
+    blends = []
+    for cell in by_axis[0] | by_axis[1]:
+        known = [scored[cell] for scored in by_axis if cell in scored]
+        blends.append((*cell, round(sum(known) / len(known), 9)))
+    return [
+        (user, book, *(scored.get((user, book)) for scored in by_axis), blend, rank)
+        for user, book, blend, rank in top(blends, n)
+    ]

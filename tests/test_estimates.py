@@ -5,12 +5,12 @@ import math
 import numpy as np
 import pytest
 
-from shelfmate import ITEM, USER, NeighborModel
+from shelfmate import ITEM, USER
 from shelfmate.models.sampled import sampled_lists
 from shelfmate.operators.lookalikes import near_duplicates, sampled_whole_cosine
 from shelfmate.operators.matrix import sample_profiles, to_cells
 from shelfmate.plans import insights, preparation, recommendations, similarities
-from shelfmate.plans.inputs import load_ratings
+from shelfmate.plans.inputs import load_cells
 from shelfmate.plans.insights_sql import EXACT_PUBLISHER_REACH
 from shelfmate.plans.preparation_sql import TRAIN_TEST_SPLIT
 from shelfmate.plans.recommendations_sql import ALL_ITEM_BASED_SCORES, RECOMMEND_UNSEEN_BOOKS
@@ -44,9 +44,9 @@ def test_sampled_lists_lose_little(spark, medium_data):
 
 
 def test_samples_that_lose_too_much_are_widened(spark, odd_data):
-    model = NeighborModel.fit(load_ratings(spark, odd_data))
+    cells = load_cells(spark, odd_data)
     narrow, widened = (
-        sampled_lists(model, max_loss=max_loss, favourite_neighbors=1).toPandas()
+        sampled_lists(cells, max_loss=max_loss, favourite_neighbors=1).toPandas()
         for max_loss in (1, 0.005)
     )
     assert share_of_good_entries(narrow, odd_data) < 0.8

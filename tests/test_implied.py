@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfmate import ITEM, USER, NeighborModel, fit_recommender
+from shelfmate.models.hybrid import hybrid_lists
 from shelfmate.models.implied import ImpliedNeighborModel
 from shelfmate.operators.matrix import CELL_SCHEMA, to_cells
 from shelfmate.operators.scoring import weighted_mean
@@ -124,6 +125,18 @@ def test_predictions_and_their_sources_with_three_hubs(spark, three_hoards):
     assert_rows(sources.agg(weighted_mean(F.col("similarity")).alias("score")), expected)
 
 
+@pytest.mark.parametrize("hub", ["user", "book"])
+def test_hybrid_lists_skip_the_hub_s_pairs_and_most_of_its_books(spark, rows, written_plans, hub):
+    if hub == "book":
+        draw = random.Random(5)
+        own = [(str(user), f"own {user}", draw.choice([1.0, 8.0, 9.0, -1.0])) for user in range(220)]
+        rows = transposed(rows) + own
+    entries = hybrid_lists(materialize(to_cells(ratings_frame(spark, rows))), 3)
+    assert any("relay:" in plan for plan in written_plans)
+    assert any("_on_hub" in plan for plan in written_plans)
+    assert_rows(entries, brute_force.hybrid(rows, 3))
+
+
 def test_hubs_with_the_same_books_are_paired_up(spark):
     rows = [(hoarder, str(book), 5.0) for hoarder in "ABC" for book in range(100)]
     assert isinstance(fit_recommender(ratings_frame(spark, rows)), NeighborModel)
