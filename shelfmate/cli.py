@@ -9,6 +9,7 @@ from dataclasses import fields
 
 from pyspark.sql import SparkSession
 
+from shelfmate.jobs.consolidate import consolidate
 from shelfmate.jobs.ingest import BadRatingFiles, ingest_files, validate_files
 from shelfmate.jobs.merge import CurrentRatings
 from shelfmate.jobs.publish import ListPublisher
@@ -43,7 +44,7 @@ _PLAIN_STREAMS = {
 _MODEL_STREAMS = {
     "item-cosine": lambda spark, path, model: LiveItemCosine(spark, path).start_from(model.cells),
     "refresh": ListRefresher,
-    "serve": RequestServer,
+    "serve": lambda spark, path, model: RequestServer(spark, path, model.cells),
     "monitor": ErrorMonitor,
 }
 
@@ -85,6 +86,7 @@ def _parser() -> argparse.ArgumentParser:
     add("validate", _validate, "report on the lines of each rating file", _FILES)
     command = add("ingest", _ingest, "load rating files into a cleaned table", _FILES)
     command.add_argument("--strict", action="store_true", help="fail on any bad line")
+    add("consolidate", _consolidate, "keep one trusted rating per account and work", _TABLES)
 
     command = add("rebuild", _rebuild, "publish lists of unrated books", "a cleaned rating table")
     command.add_argument("--build", type=int, required=True, help="rising number, such as 20250303")
@@ -146,6 +148,12 @@ def _ingest(args: argparse.Namespace) -> None:
     ingest_files(_session(args), args.input, args.output, args.strict)
 
 
+def _consolidate(args: argparse.Namespace) -> None:
+    ledger = consolidate(_session(args), args.input, args.output).ledger
+    for fate, count in sorted(ledger.groupBy("fate").count().collect()):
+        print(f"{count} rows {fate}")
+
+
 def _rebuild(args: argparse.Namespace) -> None:
     spark = _session(args)
     Rebuild(spark, args.output).run(spark.read.parquet(args.input), args.build)

@@ -50,7 +50,11 @@ def is_mark() -> Column:
     return (F.col("origin") == "given") & F.col("rating").between(LOWEST_MARK, HIGHEST_MARK)
 
 
+def cell_digest(seed: int = SPLIT_SEED) -> Column:
+    """A lot in hexadecimal digits that depends only on the seed, ``user_id`` and ``item_id``."""
+    return F.md5(F.concat_ws("|", F.lit(str(seed)), "user_id", "item_id"))
+
+
 def split_bucket(seed: int = SPLIT_SEED) -> Column:
-    """A number from 0 to 99 that depends only on the seed, ``user_id`` and ``item_id``."""
-    digest = F.md5(F.concat_ws("|", F.lit(str(seed)), "user_id", "item_id"))
-    return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") % 100).cast("int")
+    """A number from 0 to 99 that follows from :func:`cell_digest`."""
+    return (F.conv(F.substring(cell_digest(seed), 1, 8), 16, 10).cast("long") % 100).cast("int")

@@ -1,21 +1,31 @@
-"""Detecting groups of accounts that push the same books up or down at the same time."""
+"""Detecting groups of accounts that push the same books up or down at the same time.
+
+An extreme mark is a *push*. Two accounts' pushes *match* if they share book and direction and lie
+close in time. Accounts that match on several books are linked, and a ring is a large enough group
+that chains of links hold together, so its members may take turns.
+
+Time is cut into slots as long as the window, and an account's like pushes of a book in one slot are
+folded into a *span*. Matches are decided between spans, so repeats cost nothing.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmate.functions.ratings import is_mark
-from shelfmate.functions.times import time_slot
-from shelfmate.operators.axis import CELL, USER
-from shelfmate.operators.feed import history_decisions, latest_decisions
+from shelfmate.functions.times import at_most_after, time_slot
+from shelfmate.operators.axis import CELL
+from shelfmate.operators.cleaning import clean_ratings
+from shelfmate.operators.feed import rate_events
 from shelfmate.operators.graph import connected_components
-from shelfmate.operators.matrix import filter_min_ratings
 from shelfmate.operators.pairs import PAIR
-from shelfmate.operators.skew import lookup
+from shelfmate.operators.ranking import descending, top_per_group
+from shelfmate.operators.reshaping import stack
+from shelfmate.operators.skew import drop_keys, lookup
 from shelfmate.operators.tiling import tiled_join
 from shelfmate.sources.scratch import materialize
 
@@ -23,7 +33,12 @@ from shelfmate.sources.scratch import materialize
 PUSH_UP_MARK = 9
 PUSH_DOWN_MARK = 2
 
-_PUSH = ["item_id", "direction"]
+WITHHELD_SCHEMA = (
+    "source string, row_id bigint, user_id string, item_id string, mark double, ring_id string, "
+    "ring_size bigint, history_mean double"
+)
+
+_PLACE = ["item_id", "is_up", "slot"]
 
 
 @dataclass(frozen=True)
@@ -31,133 +46,116 @@ class RingCriteria:
     """What tells a ring from the honest groups that look like one.
 
     Attributes:
+        window: how far apart matching pushes may be. This spares fans who rate weeks apart.
+        min_books: books on which linked accounts match. This spares crowds around a book or two.
         min_members: accounts in a ring. This spares households.
-        min_targets: books that each member pushes with others. This spares crowds around a book.
-        min_pushers: accounts that must make a push together.
-        burst_days: pushes are together if they are at most this many days apart,
-        calm_days: and are at least half of the book's like pushes within this many. This spares
-            fans, who love the same books but weeks apart.
-        min_push_share: of the members' marks on the books they share, the share that are joint
-            pushes. This spares book clubs, which read together but give honest marks.
     """
 
+    window: timedelta = timedelta(hours=48)
+    min_books: int = 3
     min_members: int = 4
-    min_targets: int = 3
-    min_pushers: int = 3
-    burst_days: int = 2
-    calm_days: int = 14
-    min_push_share: float = 0.75
 
 
-def standing_marks(ratings: DataFrame, *events: DataFrame) -> DataFrame:
-    """The real marks that stand once tables of cleaned ``events`` are applied to the history."""
-    mark = F.when(is_mark(), F.col("rating"))
-    decisions = history_decisions(ratings.withColumn("rating", mark))
-    for table in events:
-        decisions = decisions.union(table.withColumn("rating", mark).select(decisions.columns))
-    return latest_decisions(decisions).where(F.col("rating").isNotNull())
-
+def find_pushes(widget: DataFrame, feed: DataFrame) -> DataFrame:
+    """The distinct timed pushes in both raw tables, each named by its ``source`` and ``row_id``."""
+    sources = {
+        "widget": clean_ratings(widget).withColumnRenamed("entry_id", "row_id"),
+        "feed": rate_events(feed).withColumnRenamed("event_id", "row_id"),
+    }
+    mark = F.col("rating")
+    is_up = mark >= PUSH_UP_MARK
+    is_push = is_mark() & (is_up | (mark <= PUSH_DOWN_MARK)) & F.isnotnull("rated_at")
+    columns = ["row_id", *CELL, mark.alias("mark"), is_up.alias("is_up"), "rated_at"]
+    pushes = {name: rows.where(is_push).select(columns) for name, rows in sources.items()}
+    return stack(pushes, "source").distinct()
+
+
+def ring_members(pushes: DataFrame, criteria: RingCriteria = RingCriteria()) -> DataFrame:
+    """Each ``user_id`` in a ring, with the ring's smallest one as ``ring_id`` and ``ring_size``."""
+    links = _links(materialize(_spans(pushes, criteria.window)), criteria)
+    members = materialize(connected_components(links).toDF("user_id", "label"))
+    rings = members.groupBy("label").agg(
+        F.min("user_id").alias("ring_id"), F.count("*").alias("ring_size")
+    )
+    large_enough = rings.where(F.col("ring_size") >= criteria.min_members)
+    return materialize(lookup(members, large_enough, "label").drop("label"))
 
-def rating_rings(marks: DataFrame, criteria: RingCriteria = RingCriteria()) -> DataFrame:
-    """The marks to withhold because they come from a ring, one row each, with the evidence.
 
-    An extreme mark is a *push*, and like pushes of a book that come together are a *burst*.
-    Accounts are allies if they meet in two bursts, so groups that meet at one popular book stay
-    apart. A ring is a connected group of allies, which may take turns, and is named by its
-    smallest user id. All pushes that enough of its members make are withheld, timed or not.
+def ring_pushes(
+    pushes: DataFrame, members: DataFrame, criteria: RingCriteria = RingCriteria()
+) -> DataFrame:
+    """The pushes that match one by another member of their ring, with the ring's columns.
 
-    ``outsider_mean`` is the book's mean mark without these pushes, and ``span_hours`` the time
-    between the first and last of them.
+    If any other member matches from a slot, then so does one of the two who push first in it or of
+    the two who push last. So a push meets a dozen spans at most, however large its ring.
     """
-    rating = F.col("rating")
-    direction = F.when(rating >= PUSH_UP_MARK, "up").when(rating <= PUSH_DOWN_MARK, "down")
-    marks = marks.withColumn("direction", direction)
-    members = _ring_members(_bursts(marks, criteria), criteria)
-    ring_marks = materialize(lookup(marks, members, "user_id"))
-
-    target = ["ring_id", "n_members", *_PUSH]
-    seconds = F.unix_seconds(F.max("rated_at")) - F.unix_seconds(F.min("rated_at"))
-    tallies = materialize(
-        ring_marks.groupBy(target).agg(
-            F.count("*").alias("n_pushers"),
-            F.sum("rating").alias("pushed_total"),
-            F.when(F.count("rated_at") > 1, seconds / 3600).alias("span_hours"),
-        )
+    window, place = criteria.window, ["ring_id", *_PLACE]
+    suspects = materialize(lookup(pushes, members, "user_id"))
+    spans = _spans(suspects, window, "ring_id").withColumnRenamed("user_id", "ally")
+    earliest, latest = (
+        top_per_group(spans, place, [end, F.col("ally")], 2).drop("rank")
+        for end in (F.asc("first"), F.desc("last"))
     )
-    is_target = F.col("direction").isNotNull() & (F.col("n_pushers") >= criteria.min_pushers)
-    targets = lookup(tallies.where(is_target), _one_sided(tallies, is_target, criteria), "ring_id")
-    per_book = marks.groupBy("item_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
-    outsider_mean = F.try_divide(
-        F.col("total") - F.col("pushed_total"), F.col("n") - F.col("n_pushers")
-    )
-    return lookup(ring_marks, lookup(targets, per_book, "item_id"), target).select(
-        "ring_id",
-        *CELL,
-        "rating",
-        "direction",
-        "n_members",
-        "n_pushers",
-        outsider_mean.alias("outsider_mean"),
-        "span_hours",
+    moment = F.col("rated_at")
+    slotted = suspects.withColumn("slot", time_slot(moment, window))
+    return (
+        lookup(slotted, _with_adjacent_slots(earliest.union(latest)), place)
+        .where(F.col("ally") != F.col("user_id"))
+        .where(at_most_after(F.col("first"), moment, window))
+        .where(at_most_after(moment, F.col("last"), window))
+        .select(suspects.columns)
+        .distinct()
     )
 
 
-def _bursts(marks: DataFrame, criteria: RingCriteria) -> DataFrame:
-    """Which ``user_id`` took part in which ``burst``. Only a book's days are put in order."""
-    pushes = marks.dropna(subset=["direction", "rated_at"]).withColumn(
-        "day", time_slot(F.col("rated_at"), timedelta(days=1))
-    )
-    by_day = Window.partitionBy(_PUSH).orderBy("day")
-    near, around = (
-        F.sum("count").over(by_day.rangeBetween(-days, days))
-        for days in (criteria.burst_days, criteria.calm_days)
-    )
-    continues = F.col("day") - F.lag("day").over(by_day) <= criteria.burst_days
-    days = (
-        pushes.groupBy(*_PUSH, "day")
-        .count()
-        .withColumn("is_burst", (near >= criteria.min_pushers) & (2 * near >= around))
-        .where("is_burst")
-        .withColumn("start", F.when(continues, None).otherwise(F.col("day")))
-        .withColumn("burst", F.struct(*_PUSH, F.max("start").over(by_day).alias("start")))
-    )
-    return materialize(lookup(pushes, days, [*_PUSH, "day"]).select("user_id", "burst"))
-
-
-def _ring_members(bursts: DataFrame, criteria: RingCriteria) -> DataFrame:
-    """Each account's bursts are paired up, never the accounts of a burst."""
-    active = materialize(filter_min_ratings(bursts, USER, criteria.min_targets).drop("group_size"))
-    sides = (active.withColumnRenamed("burst", side) for side in PAIR)
-    attended = materialize(tiled_join(*sides, "user_id").where(F.col("a") != F.col("b")))
-    meetings = (
-        attended.groupBy(PAIR)
-        .agg(F.min("user_id").alias("ally"), F.count("*").alias("size"))
-        .where(F.col("size") >= criteria.min_pushers)
-    )
-    allied = materialize(lookup(attended, meetings, PAIR))
-    regulars = (
-        allied.groupBy("user_id")
-        .agg(F.count_distinct("a").alias("n_targets"))
-        .where(F.col("n_targets") >= criteria.min_targets)
-    )
-    labels = connected_components(allied.select("user_id", "ally").distinct().toDF(*PAIR))
-    members = materialize(labels.toDF("user_id", "label").join(regulars, "user_id", "left_semi"))
-    rings = members.groupBy("label").agg(
-        F.min("user_id").alias("ring_id"), F.count("*").alias("n_members")
-    )
-    large_enough = rings.where(F.col("n_members") >= criteria.min_members)
-    return lookup(members, large_enough, "label").drop("label")
+def with_history_mean(rows: DataFrame, history: DataFrame, members: DataFrame) -> DataFrame:
+    """Add the mean of the book's marks in the cleaned ``history`` by users outside all rings."""
+    marks = history.where(is_mark()).groupBy(CELL)
+    cells = materialize(marks.agg(F.count("*").alias("n"), F.sum("rating").alias("total")))
+    by_book = drop_keys(cells, members.select("user_id")).groupBy("item_id")
+    means = by_book.agg((F.sum("total") / F.sum("n")).alias("history_mean"))
+    return lookup(materialize(rows), means, "item_id", "left")
 
 
-def _one_sided(tallies: DataFrame, is_target: Column, criteria: RingCriteria) -> DataFrame:
-    """The groups whose marks on their shared books are nearly all joint pushes."""
-    books = tallies.groupBy("ring_id", "item_id").agg(
-        F.sum("n_pushers").alias("n_marks"),
-        F.sum(F.when(is_target, F.col("n_pushers"))).alias("n_pushes"),
-    )
-    return (
-        books.where(F.col("n_marks") >= criteria.min_pushers)
-        .groupBy("ring_id")
-        .agg((F.sum("n_pushes") / F.sum("n_marks")).alias("push_share"))
-        .where(F.col("push_share") >= criteria.min_push_share)
+def _spans(pushes: DataFrame, window: timedelta, *by: str) -> DataFrame:
+    slotted = pushes.withColumn("slot", time_slot(F.col("rated_at"), window))
+    return slotted.groupBy("user_id", *_PLACE, *by).agg(
+        F.min("rated_at").alias("first"), F.max("rated_at").alias("last")
     )
+
+
+def _with_adjacent_slots(spans: DataFrame) -> DataFrame:
+    return spans.withColumn("slot", F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)))
+
+
+def _links(spans: DataFrame, criteria: RingCriteria) -> DataFrame:
+    """The linked accounts ``a < b``, without pairing up the crowd around a book.
+
+    The least crowded of the books on which two accounts match is among neither one's
+    ``min_books - 1`` most crowded. So accounts are paired on their other books only, and the
+    crowded ones are looked up for the pairs found (prefix filtering; Chaudhuri et al., 2006).
+    """
+    crowds = spans.groupBy("item_id").agg(F.count("*").alias("crowd"))
+    books = lookup(spans, crowds, "item_id").select(*CELL, "crowd").distinct()
+    most = top_per_group(books, "user_id", descending("crowd", "item_id"), criteria.min_books - 1)
+    crowded = materialize(most.select(CELL))
+    quiet = materialize(spans.join(crowded, CELL, "left_anti"))
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        ends = {end: f"{end}_{name}" for end in ("first", "last")}
+        return rows.withColumnsRenamed({"user_id": name, **ends})
+
+    def matching(both: DataFrame) -> DataFrame:
+        gap = F.greatest("first_a", "first_b"), F.least("last_a", "last_b")
+        is_match = (F.col("a") < F.col("b")) & at_most_after(*gap, criteria.window)
+        return both.where(is_match).select(*PAIR, "item_id")
+
+    met = tiled_join(side(quiet, "a"), _with_adjacent_slots(side(quiet, "b")), _PLACE)
+    found = materialize(matching(met).distinct())
+    pairs = materialize(found.select(PAIR).distinct())
+    by_a, by_b = (lookup(pairs, side(crowded, name), name) for name in PAIR)
+    asked = lookup(materialize(by_a.unionByName(by_b)), side(spans, "a"), ["a", "item_id"])
+    answered = lookup(materialize(asked), _with_adjacent_slots(side(spans, "b")), ["b", *_PLACE])
+    n_books = F.count_distinct("item_id").alias("n_books")
+    shared = found.union(matching(answered)).groupBy(PAIR).agg(n_books)
+    return shared.where(F.col("n_books") >= criteria.min_books)

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmate.operators import catalog, rings, statistics
 from shelfmate.operators.axis import on_both_axes
-from shelfmate.operators.cleaning import clean_ratings, clean_readers
-from shelfmate.operators.feed import valid_events
+from shelfmate.operators.cleaning import clean_readers
+from shelfmate.operators.snapshots import snapshot_views
 from shelfmate.plans.inputs import load_cells, load_marks, load_ratings
-from shelfmate.sources.scratch import materialize
+from shelfmate.sources.scratch import materialize, scratch_path
+from shelfmate.sources.sinks import write_table
 from shelfmate.sources.tables import read_table
 
 
@@ -49,8 +50,15 @@ def flag_outlier_raters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_rating_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Marks to withhold because groups of accounts use them to push books up or down."""
-    events = valid_events(read_table(spark, data_dir, "rating_feed"))
-    widget = clean_ratings(read_table(spark, data_dir, "widget_ratings"))
-    entries = widget.withColumnRenamed("entry_id", "event_id")
-    marks = rings.standing_marks(load_ratings(spark, data_dir), events, entries)
-    return rings.rating_rings(materialize(marks))
+    tables = (read_table(spark, data_dir, name) for name in ("widget_ratings", "rating_feed"))
+    pushes = materialize(rings.find_pushes(*tables))
+    members, history = rings.ring_members(pushes), load_ratings(spark, data_dir)
+    withheld = rings.with_history_mean(rings.ring_pushes(pushes, members), history, members)
+    return write_table(withheld, scratch_path(spark, "withheld"), rings.WITHHELD_SCHEMA)
+
+
+def snapshot_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was known of the visitor's and the book's ratings at each page view, without hindsight."""
+    requests = read_table(spark, data_dir, "page_requests")
+    feed = read_table(spark, data_dir, "rating_feed")
+    return snapshot_views(requests, load_ratings(spark, data_dir), feed)

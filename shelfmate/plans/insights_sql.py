@@ -1,6 +1,6 @@
 """The results of :mod:`shelfmate.plans.insights`, stated in DuckDB SQL."""
 
-from shelfmate.plans.fragments_sql import IS_MARK, MARKS, RATED, name_key, query
+from shelfmate.plans.fragments_sql import EVENTS, IS_MARK, MARKS, RATED, name_key, query, valued
 from shelfmate.plans.preparation_sql import CLEAN_READERS
 
 _PUBLISHER = name_key("replace(publisher, '&amp;', '&')")
@@ -72,3 +72,71 @@ EXACT_PUBLISHER_REACH = query(
         count(DISTINCT user_id) AS n_users
     FROM rated JOIN (SELECT DISTINCT item_id, publisher FROM books) USING (item_id) GROUP BY ALL""",
 )
+
+_TIMED_RATINGS = """(
+    SELECT 'widget' AS source, entry_id AS row_id, user_id, item_id, rating_text, rated_at
+    FROM widget_ratings
+    UNION
+    SELECT 'feed', event_id, user_id, item_id, rating_text, rated_at
+    FROM rating_feed WHERE kind = 'rate')"""
+
+DETECT_RATING_RINGS = query(
+    RATED,
+    valued("timed", _TIMED_RATINGS),
+    "pushes AS (FROM timed WHERE number BETWEEN 9 AND 10 OR number BETWEEN 1 AND 2)",
+    """matched AS MATERIALIZED (
+        SELECT x.source, x.row_id, x.user_id, x.item_id, x.number AS mark, y.user_id AS ally
+        FROM pushes x JOIN pushes y ON x.item_id = y.item_id AND (x.number > 2) = (y.number > 2)
+        WHERE x.user_id <> y.user_id
+            AND abs(epoch_us(x.rated_at) - epoch_us(y.rated_at)) <= 48 * 3600000000)""",
+    """linked AS MATERIALIZED (
+        SELECT user_id, ally FROM matched GROUP BY ALL HAVING count(DISTINCT item_id) >= 3)""",
+    """reached(user_id, member) AS (
+        SELECT user_id, user_id FROM linked
+        UNION
+        SELECT r.user_id, l.ally FROM reached r JOIN linked l ON r.member = l.user_id)""",
+    """members AS MATERIALIZED (
+        SELECT user_id, min(member) AS ring_id, count(*) AS ring_size
+        FROM reached GROUP BY user_id HAVING ring_size >= 4)""",
+    f"""means AS (
+        SELECT item_id, avg(number) AS history_mean
+        FROM rated ANTI JOIN members USING (user_id) WHERE {IS_MARK} GROUP BY item_id)""",
+    """SELECT DISTINCT source, row_id, m.user_id, item_id, mark, own.ring_id, own.ring_size,
+        history_mean
+    FROM matched m JOIN members own ON own.user_id = m.user_id
+    JOIN members other ON other.user_id = m.ally AND other.ring_id = own.ring_id
+    LEFT JOIN means USING (item_id)""",
+)
+
+
+def _known(side: str) -> str:
+    """Per request, the deciding row of every cell that shares its user or its book."""
+    return f"""known_of_{side} AS (
+        SELECT request_id, rating, d.item_id = v.item_id AS is_own
+        FROM views v JOIN decisions d ON d.{side}_id = v.{side}_id
+        WHERE received_at IS NULL OR received_at < requested_at
+        QUALIFY 1 = row_number() OVER (
+            PARTITION BY request_id, d.user_id, d.item_id
+            ORDER BY rated_at DESC NULLS LAST, turn DESC)),
+    of_{side} AS (
+        SELECT request_id, count(rating) AS n, avg(rating) AS mean,
+            max(rating) FILTER (is_own) AS own_rating
+        FROM known_of_{side} GROUP BY request_id)"""
+
+
+SNAPSHOT_PAGE_VIEWS = query(
+    RATED,
+    EVENTS,
+    "views AS MATERIALIZED (SELECT DISTINCT * FROM page_requests)",
+    """decisions AS MATERIALIZED (
+        SELECT user_id, item_id, if(kind = 'rate', rating, NULL) AS rating, event_id AS turn,
+            rated_at, received_at
+        FROM feed_events
+        UNION ALL
+        SELECT user_id, item_id, rating, seq, NULL, NULL FROM rated)""",
+    _known("user"),
+    _known("item"),
+    """SELECT request_id, user_id, item_id, coalesce(u.n, 0) AS n_user_ratings, u.mean AS user_mean,
+        coalesce(i.n, 0) AS n_item_ratings, i.mean AS item_mean, u.own_rating
+    FROM views LEFT JOIN of_user u USING (request_id) LEFT JOIN of_item i USING (request_id)""",
+)

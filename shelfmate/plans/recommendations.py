@@ -6,19 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmate.functions.numbers import rounded
+from shelfmate.functions.ratings import cell_digest
 from shelfmate.jobs.rebuild import Rebuild
 from shelfmate.models.fitting import fit_recommender
 from shelfmate.models.hybrid import hybrid_lists, predict_both
-from shelfmate.models.neighbors import NeighborModel
 from shelfmate.models.recommender import Recommender
+from shelfmate.models.requested import requested_scores, requested_sources
 from shelfmate.models.sampled import sampled_lists
 from shelfmate.operators import lists, scoring
+from shelfmate.operators.allocation import allocate
 from shelfmate.operators.axis import CELL, ITEM, USER, Axis
 from shelfmate.operators.closest import closest_cosines
 from shelfmate.operators.matrix import to_links
 from shelfmate.operators.pairs import both_directions
 from shelfmate.operators.reshaping import PAGE_SIZE, unnest
 from shelfmate.operators.similarity import filter_similarity, nearest_neighbors
+from shelfmate.operators.skew import keep_keys
 from shelfmate.plans.inputs import load_cells, load_ratings
 from shelfmate.sources.scratch import materialize, scratch_path
 from shelfmate.sources.sinks import write_table
@@ -28,16 +31,19 @@ from shelfmate.sources.tables import read_table
 _SHORT_LIST = 10
 # Neighbours per book in the pruned model.
 _NEIGHBORS = 20
+# Review copies of each book, and the most that one reader gets.
+_COPIES = 5
+_COPIES_PER_USER = 3
 
 
 def item_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each book page that a visitor opened: their ratings of the book's neighbours."""
-    return scoring.candidates(_fit(spark, data_dir, ITEM).sources(_viewed(spark, data_dir)))
+    return _viewed_terms(spark, data_dir, ITEM)
 
 
 def user_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each book page that a visitor opened: the book's ratings by their neighbours."""
-    return scoring.candidates(_fit(spark, data_dir, USER).sources(_viewed(spark, data_dir)))
+    return _viewed_terms(spark, data_dir, USER)
 
 
 def item_based_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +148,19 @@ def recommend_unrated_books(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unrated books per user from a fraction of the candidates, at a bounded loss."""
-    return sampled_lists(NeighborModel.fit(load_ratings(spark, data_dir), ITEM), _SHORT_LIST)
+    return sampled_lists(load_cells(spark, data_dir), _SHORT_LIST)
+
+
+def allocate_review_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five copies of each listed book, handed out along the open accounts' lists, three at most each.
+
+    Higher scores are served first, and equal ones by lot.
+    """
+    readers, books = (read_table(spark, data_dir, name) for name in ("readers", "books"))
+    entries = materialize(_fit(spark, data_dir, ITEM).recommend_for(readers, exclude_seen=True))
+    offers = keep_keys(entries, books.select("item_id")).withColumn("lot", cell_digest())
+    grants = allocate(offers, [F.desc("score"), F.asc("lot")], _COPIES, _COPIES_PER_USER)
+    return write_table(grants.select(*CELL, "score", "copy_number"), scratch_path(spark, "grants"))
 
 
 def _fit(spark: SparkSession, data_dir: str, axis: Axis) -> Recommender:
@@ -153,6 +171,11 @@ def _viewed(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(to_links(read_table(spark, data_dir, "page_requests").dropna(subset=CELL)))
 
 
+def _viewed_terms(spark: SparkSession, data_dir: str, axis: Axis) -> DataFrame:
+    cells = load_cells(spark, data_dir)
+    return scoring.candidates(requested_sources(_viewed(spark, data_dir), cells, axis))
+
+
 def _viewed_scores(spark: SparkSession, data_dir: str, axis: Axis) -> DataFrame:
-    scores = _fit(spark, data_dir, axis).predict(_viewed(spark, data_dir))
+    scores = requested_scores(_viewed(spark, data_dir), load_cells(spark, data_dir), axis)
     return scores.withColumn("score", rounded(F.col("score")))

@@ -10,10 +10,13 @@ from shelfmate.plans.fragments_sql import (
     coratings,
     cosine,
     lists,
+    number_of,
     query,
     scores,
     weighted_means,
 )
+from shelfmate.plans.insights_sql import DETECT_RATING_RINGS
+from shelfmate.plans.preparation_sql import MERGE_BOOK_EDITIONS
 
 _HISTORY_AND_FEED = """together AS MATERIALIZED (
     SELECT user_id, item_id, rating FROM rated
@@ -34,6 +37,47 @@ MERGE_RATING_FEED = query(
     FROM rated ANTI JOIN deciding USING (user_id, item_id) GROUP BY user_id, item_id""",
 )
 
+CONSOLIDATE_RATINGS = query(
+    f"withheld AS MATERIALIZED ({DETECT_RATING_RINGS})",
+    f"catalogue AS MATERIALIZED ({MERGE_BOOK_EDITIONS})",
+    """raw_rows AS (
+        SELECT 'feed' AS source, event_id AS row_id, user_id, item_id, kind, rating_text, rated_at
+        FROM rating_feed
+        UNION
+        SELECT 'widget', entry_id, user_id, item_id, 'rate', rating_text, rated_at
+        FROM widget_ratings
+        UNION
+        SELECT 'history', seq, user_id, item_id, 'rate', rating_text, NULL FROM ratings)""",
+    f"""normalised AS (
+        SELECT *, {number_of("rating_text")} AS number,
+            regexp_replace(replace(item_id, 'x', 'X'), '[^0-9X]', '', 'g') AS digits,
+            if(length(digits) BETWEEN 7 AND 9, lpad(digits, 10, '0'), digits) AS normal
+        FROM raw_rows)""",
+    """screened AS (
+        SELECT r.*, coalesce(typed.work_id, repaired.work_id) AS work, CASE
+            WHEN r.user_id IS NULL OR r.item_id IS NULL
+                OR (rated_at IS NULL AND r.source <> 'history')
+                OR coalesce(kind, '') NOT IN ('rate', 'remove') THEN 'invalid'
+            WHEN w.ring_id IS NOT NULL THEN 'ring'
+            WHEN r.user_id NOT IN (SELECT user_id FROM readers) THEN 'closed'
+            WHEN work IS NULL THEN 'unlisted' END AS reason
+        FROM normalised r
+        LEFT JOIN withheld w ON w.source = r.source AND w.row_id = r.row_id
+        LEFT JOIN catalogue typed ON typed.item_id = r.item_id
+        LEFT JOIN catalogue repaired ON repaired.item_id = r.normal)""",
+    """placed AS (
+        SELECT *, row_number() OVER (
+            PARTITION BY user_id, work, reason
+            ORDER BY rated_at DESC NULLS LAST, source = 'feed' DESC, row_id DESC) AS age
+        FROM screened)""",
+    """SELECT source, row_id, user_id, work AS work_id,
+        CASE WHEN reason IS NOT NULL THEN reason WHEN age > 1 THEN 'superseded'
+             WHEN kind = 'remove' THEN 'removal' ELSE 'kept' END AS fate,
+        CASE WHEN fate <> 'kept' THEN NULL WHEN number IS NULL THEN 3 WHEN number = 0 THEN 1
+             ELSE number END AS rating
+    FROM placed""",
+)
+
 _LAST_RATINGS = query(
     RATED, "SELECT user_id, item_id, arg_max(rating, seq) AS rating FROM rated GROUP BY ALL"
 )

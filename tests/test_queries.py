@@ -76,6 +76,8 @@ def test_query_equals_its_sql(spark, odd_data, written_plans, name):
         "fit_rating_biases",
         "backtest_weekly_rebuilds",
         "merge_rating_feed",
+        "user_based_scores",
+        "snapshot_page_views",
         "stream_error_monitor",
         "stream_rating_sessions",
         "stream_request_conversions",
@@ -111,6 +113,7 @@ def test_pages_in_order_are_the_whole_lists(spark, odd_data, monkeypatch, name,
         "recommend_nearest_neighbors",
         "slope_one_predictions",
         "tune_neighbor_thresholds",
+        "item_candidates",
     ],
 )
 def test_result_is_the_same_when_hubs_are_not_paired_up(spark, hub_data, written_plans, name):

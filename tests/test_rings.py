@@ -1,10 +1,11 @@
 """Rating rings among groups that only look like them. All groups are made up for the test."""
 
-import shutil
-from pathlib import Path
+import random
 
 from shelfmate.plans.insights import detect_rating_rings
-from tests.comparison import assert_rows
+from shelfmate.plans.insights_sql import DETECT_RATING_RINGS
+from shelfmate.sources.tables import SCHEMAS
+from tests.comparison import assert_rows, assert_same_table, run_sql
 from tests.helpers import at, write_site
 
 
@@ -17,9 +18,10 @@ def group(name, size, marks, hours_apart=1):
     ]
 
 
-def test_rings_are_found_and_honest_groups_are_spared(spark, small_data, tmp_path):
+def test_rings_are_found_and_honest_groups_are_spared(spark, tmp_path):
     shills = group("shill", 6, {"own-1": "10", "own-2": "9 10", "rival": "1 2", "hit": "10"})
     haters = group("hater", 4, {"foe-1": "1", "foe-2": "1", "foe-3": "2", "hit": "10"})
+    relay = group("relay", 4, dict.fromkeys(["slow-1", "slow-2", "slow-3"], "9"), 48)
     in_turns = [
         (f"turn{(book + n) % 9}", f"paid-{book}", "10", at(days=3 * book, hours=5 * n))
         for book in range(9)
@@ -28,22 +30,38 @@ def test_rings_are_found_and_honest_groups_are_spared(spark, small_data, tmp_pat
     honest = [
         *group("bystander", 1, dict.fromkeys(["own-1", "hit", "classic-1"], "10")),
         *group("friend", 2, dict.fromkeys(["classic-1", "classic-2", "classic-3"], "10")),
-        *group("fan", 8, dict.fromkeys(["saga-1", "saga-2", "saga-3", "saga-4"], "10"), 160),
+        *group("fan", 8, dict.fromkeys(["saga-1", "saga-2", "saga-3", "saga-4"], "10"), 48.001),
         *group("home", 3, dict.fromkeys(["cook-1", "cook-2", "cook-3", "cook-4"], "1")),
         *group("crowd", 30, dict.fromkeys(["hit", "sequel"], "10")),
-        *group("club", 6, {f"read-{n}": "9 10" if n < 3 else "4 6 7" for n in range(7)}),
-        *group("shill", 1, {"cover": "9"}),
-        *group("critic", 2, {"rival": "6 8"}),
+        *group("club", 6, {f"read-{n}": "9 10" if n < 2 else "4 6 7" for n in range(7)}),
+        *group("logger", 5, dict.fromkeys(["log-1", "log-2", "log-3"], "0")),
+        *group("shill", 1, {"cover": "9"}) * 2,
     ]
-    entries = [(n, *row) for n, row in enumerate(shills + haters + in_turns + honest)]
-    write_site(tmp_path, widget_ratings=entries + entries[:5])
-    for name in ("ratings", "rating_feed"):
-        shutil.copy(Path(small_data) / f"{name}.parquet", tmp_path)
+    entries = [(n, *row) for n, row in enumerate(shills + haters + relay + in_turns + honest)]
+    history = [("critic", "6"), ("critic", "8"), ("critic", "0"), ("hater0", "1"), (None, "1")]
+    ratings = [(n, user, "rival", mark) for n, (user, mark) in enumerate(history)]
+    write_site(tmp_path, widget_ratings=entries + entries[:5], rating_feed=[], ratings=ratings)
 
-    withheld = detect_rating_rings(spark, str(tmp_path)).cache()
-    rings = {("shill0", 6): shills, ("hater0", 4): haters, ("turn0", 9): in_turns}
+    withheld = detect_rating_rings(spark, str(tmp_path))
+    rings = {("shill0", 6): shills, ("hater0", 4): haters, ("relay0", 4): relay}
+    rings[("turn0", 9)] = in_turns
     expected = [(*ring, user, book) for ring, rows in rings.items() for user, book, *_ in rows]
-    assert_rows(withheld.select("ring_id", "n_members", "user_id", "item_id"), expected)
-    evidence = withheld.where("item_id = 'rival'")["direction", "outsider_mean", "span_hours"]
-    assert_rows(evidence.distinct(), [("down", 7.0, 5.0)])
-    withheld.unpersist()
+    assert_rows(withheld.select("ring_id", "ring_size", "user_id", "item_id"), expected)
+    assert_rows(withheld.select("item_id", "history_mean").dropna().distinct(), [("rival", 7.0)])
+
+
+def test_rings_are_those_of_comparing_every_two_pushes(spark, tmp_path, tight_limits):
+    """A third of the rows are by one account, and a third are of one book."""
+    draw, rows = random.Random(2), []
+    for number in range(900):
+        shelf = draw.randrange(6)
+        user = "guest" if number % 3 == 0 else f"{shelf}-{draw.randrange(8)}"
+        book = "hit" if number % 9 < 3 else f"{shelf * (user != 'guest')}-{draw.randrange(4)}"
+        moment = at(hours=12 * draw.randrange(20))
+        rows.append((number // 2, user, book, draw.choice(["10", "9", "9.5", "1", "5"]), moment))
+    feed = [(n, user, book, "rate", mark, when, at()) for n, user, book, mark, when in rows[::2]]
+    tables = {"widget_ratings": rows[1::2], "rating_feed": feed + feed[:9]}
+    write_site(tmp_path, **dict.fromkeys(SCHEMAS, []) | tables)
+    expected = run_sql(DETECT_RATING_RINGS, tmp_path)
+    assert len(expected["ring_id"].unique()) > 1
+    assert_same_table(detect_rating_rings(spark, str(tmp_path)).toArrow(), expected)
