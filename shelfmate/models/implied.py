@@ -35,7 +35,6 @@ from shelfmate.operators.pairs import (
 )
 from shelfmate.operators.ranking import descending, top_per_group
 from shelfmate.operators.scoring import (
-    coded_operands,
     paths_to,
     score_sums,
     score_terms,
@@ -122,8 +121,8 @@ class ImpliedNeighborModel(Recommender):
         self, cells: DataFrame, n: int, exclude_seen: bool = False, per: str | None = None
     ) -> DataFrame:
         per = per or self.axis.other
-        codes, rated, linked = coded_operands(*self.operands(cells, exclude_seen), self.axis)
-        sums = score_sums(rated, linked, self.axis, per, n, path_terms(), family=_sole_hub())
+        rated, linked = self.operands(cells, exclude_seen)
+        sums, codes = score_sums(rated, linked, self.axis, per, n, path_terms(), family=_sole_hub())
         (listed,) = set(CELL) - {per}
         score = rounded(F.col("score"))
         # A doubtful score is ranked apart from all others, so it is kept and displaces none.

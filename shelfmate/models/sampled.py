@@ -21,8 +21,8 @@ def sampled_lists(
     n: int = 10,
     tolerance: float = 0.25,
     max_loss: float = 0.07,
-    favourite_neighbors: float = 6,
-    all_neighbors: float = 50,
+    favourite_neighbors: float = 8,
+    all_neighbors: float = 65,
     growth: float = 4,
 ) -> DataFrame:
     """Up to ``n`` unrated books per user of stored cells: exact scores, but not always the best.
@@ -44,34 +44,38 @@ def sampled_lists(
     if growth <= 1 or min(favourite_neighbors, all_neighbors) <= 0 or max_loss < 0:
         raise ValueError("samples must start above 0 and grow, and max_loss can't be negative")
 
-    def lists(shares: DataFrame) -> DataFrame:
+    sized = materialize(filter_min_ratings(cells, USER, 2))
+
+    def lists(shares: DataFrame, most_neighbors: float) -> DataFrame:
         rated = materialize(lookup(cells, shares, "user_id"))
         needs = rated.groupBy("item_id").agg(F.max("share").alias("share"))
-        return top_of_sample(rated, materialize(sampled_edges(cells, needs)), ITEM, n)
+        return top_of_sample(rated, materialize(_edges(sized, needs, most_neighbors)), ITEM, n)
 
-    shares = materialize(_shares(cells, favourite_neighbors * n, all_neighbors * n))
-    entries = materialize(lists(shares))
+    most_neighbors = all_neighbors * n
+    shares = materialize(_shares(cells, sized, favourite_neighbors * n, most_neighbors))
+    entries = materialize(lists(shares, most_neighbors))
     while True:
-        users = materialize(_estimated_losses(entries, shares, n, tolerance))
+        users = _estimated_losses(entries, shares, n, tolerance)
         loss = users.agg(F.try_divide(F.sum("n_lost"), F.sum("n_wanted"))).first()[0]
         if (loss or 0) <= max_loss:
             return entries.drop("share")
+        users, most_neighbors = materialize(users), most_neighbors * growth
         loses = F.col("n_lost") > 0
         users = users.withColumn("share", F.col("share") * F.when(loses, growth).otherwise(1))
         shares, widened = (rows.select("user_id", "share") for rows in (users, users.where(loses)))
         others = entries.join(widened, "user_id", "left_anti")
-        entries = materialize(others.unionByName(lists(widened)))
+        entries = materialize(others.unionByName(lists(widened, most_neighbors)))
 
 
-def sampled_edges(cells: DataFrame, needs: DataFrame) -> DataFrame:
+def _edges(sized: DataFrame, needs: DataFrame, most_neighbors: float) -> DataFrame:
     """The edges from each ``item_id`` in ``needs`` to the books whose lot is under its ``share``.
 
-    A profile is cut down to the widest share of any of its books before it is paired.
+    Every book of a long profile has the rest of it for neighbours, which bounds its share. So a
+    profile is cut down to about ``most_neighbors`` targets before it is paired, with none missed.
     """
-    sources = materialize(lookup(cells, needs, "item_id"))
-    widest = sources.groupBy("user_id").agg(F.max("share").alias("widest"))
-    drawn = lookup(cells, widest, "user_id").withColumn("lot", unit_hash("item_id"))
-    targets = materialize(drawn.where(F.col("lot") < F.col("widest")).drop("widest"))
+    sources = materialize(lookup(sized, needs, "item_id").drop("group_size"))
+    is_drawn = F.col("lot") * (F.col("group_size") - 1) < most_neighbors + 1
+    targets = sized.withColumn("lot", unit_hash("item_id")).where(is_drawn).drop("group_size")
     moments = sparse_product(
         as_side(sources, ITEM, "a"),
         as_side(targets, ITEM, "b"),
@@ -84,13 +88,14 @@ def sampled_edges(cells: DataFrame, needs: DataFrame) -> DataFrame:
     return filter_similarity(to_similarity(moments)).withColumnsRenamed({"a": "src", "b": "dst"})
 
 
-def _shares(cells: DataFrame, from_favourites: float, from_all: float) -> DataFrame:
+def _shares(
+    cells: DataFrame, sized: DataFrame, from_favourites: float, from_all: float
+) -> DataFrame:
     """Per user: the ``share`` of the books to score; from 1 on that means all.
 
     A book's degree is taken to be the number of its raters' other books, repeats included.
     """
-    by_book = filter_min_ratings(cells, USER, 2).groupBy("item_id")
-    degrees = by_book.agg(F.sum(F.col("group_size") - 1).alias("degree"))
+    degrees = sized.groupBy("item_id").agg(F.sum(F.col("group_size") - 1).alias("degree"))
     share = F.least(from_favourites / F.max_by("reach", "mean"), from_all / F.sum("reach"))
     return (
         lookup(cells, degrees, "item_id")

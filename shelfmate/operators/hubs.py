@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmate.concurrency import side_by_side
-from shelfmate.operators.product import aggregate_paths
+from shelfmate.operators.dictionary import IdCodes
+from shelfmate.operators.product import CodedJoin, aggregate_paths
 from shelfmate.operators.ranking import rank_all
 from shelfmate.operators.skew import keep_keys, lookup, lookup_small
 from shelfmate.operators.tiling import Tiles, cut_into_tiles
@@ -60,15 +61,16 @@ class RankedProduct:
     family: Column | None = None
     kind: Column | None = None
 
-    def sums(self, left: DataFrame, right: DataFrame, n: int | None = None) -> DataFrame:
-        """Complete sums for all entries or, given ``n``, for at least each row's best ``n``."""
-        tiles = cut_into_tiles(left, right, self.on)
-        if n is not None and tiles.hubs_dominate:
+    def sums(self, left: DataFrame, right: DataFrame, n: int) -> tuple[DataFrame, IdCodes]:
+        """Complete sums for at least each row's best ``n`` entries, and the codes for their ids."""
+        join = CodedJoin.of(left, right, self.on, self.row, self.column)
+        if join.measured.hubs_dominate:
             anchors = materialize(self._anchors(left, right, n))
             skipped = anchors.agg(F.sum((F.col("_length") - F.col(_HEAD)).cast("double"))).first()
-            if (skipped[0] or 0) > tiles.total_rows * (1 - 1 / _MIN_SAVING):
-                return self._sums_around_hubs(left, right, anchors)
-        return self._sum_paths(tiles)
+            if (skipped[0] or 0) > join.measured.total_rows * (1 - 1 / _MIN_SAVING):
+                coded = map(join.codes.encode, (left, right, anchors))
+                return self._sums_around_hubs(*coded), join.codes
+        return self._sum_paths(join.tiles()), join.codes
 
     def _sums_around_hubs(self, left: DataFrame, right: DataFrame, anchors: DataFrame) -> DataFrame:
         """An anchor meets only a head of its hub's list; every other link meets a whole list."""

@@ -14,13 +14,15 @@ A result row with too many paths for one task is instead aggregated across the w
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmate.concurrency import side_by_side
 from shelfmate.limits import Limits
-from shelfmate.operators.skew import Names, as_list, drop_keys, keep_keys
+from shelfmate.operators.dictionary import IdCodes
+from shelfmate.operators.skew import Names, as_list, drop_keys, dwarfs, keep_keys
 from shelfmate.operators.tiling import Tiles, cut_into_tiles
 from shelfmate.sources.scratch import materialize
 
@@ -29,6 +31,34 @@ from shelfmate.sources.scratch import materialize
 PathFilter = Callable[[Column], Column]
 
 
+@dataclass(frozen=True)
+class CodedJoin:
+    """The measured join of a product, with ``codes`` for the two ids that its paths carry.
+
+    The join key stays as it is, since it only brings whole packs together.
+    """
+
+    measured: Tiles
+    codes: IdCodes
+
+    @classmethod
+    def of(cls, left: DataFrame, right: DataFrame, on: Names, row: str, column: str) -> CodedJoin:
+        """Measure the join while the ids in ``row`` of ``left`` and ``column`` of ``right`` are coded."""
+        if dwarfs(right, left):
+            right = materialize(keep_keys(right, left.select(on)))
+        parts = side_by_side(
+            left.sparkSession,
+            lambda: cut_into_tiles(left, right, on),
+            lambda: IdCodes.of({row: left, column: right}),
+        )
+        return cls(*parts)
+
+    def tiles(self) -> Tiles:
+        """The tiles with codes for ids. The caller decodes the little that it keeps of the result."""
+        left, right = map(self.codes.encode, (self.measured.left, self.measured.right))
+        return replace(self.measured, left=left, right=right)
+
+
 def sparse_product(
     left: DataFrame,
     right: DataFrame,

@@ -20,7 +20,7 @@ from shelfmate.operators.axis import CELL, Axis
 from shelfmate.operators.dictionary import IdCodes
 from shelfmate.operators.hubs import RankedProduct
 from shelfmate.operators.pairs import PAIR
-from shelfmate.operators.product import sparse_product
+from shelfmate.operators.product import CodedJoin, aggregate_paths
 from shelfmate.operators.ranking import descending, top_per_group
 from shelfmate.operators.skew import dwarfs, is_small, keep_keys, lookup, lookup_small
 from shelfmate.operators.tiling import Tiles, cut_into_tiles
@@ -48,18 +48,16 @@ def top_of_sample(cells: DataFrame, edges: DataFrame, axis: Axis, n: int) -> Dat
     of the part. All owners draw the same lots, so a chosen cell is reached from all its sources.
     """
     linked = _with_seen_markers(edges, cells, axis).withColumn("lot", unit_hash(axis.column))
-    codes, rated, linked = coded_operands(_rated(cells, axis, "share"), linked, axis)
-    sums = sparse_product(
-        rated,
-        linked,
-        "src",
+    join = CodedJoin.of(_rated(cells, axis, "share"), linked, "src", axis.other, axis.column)
+    sums = aggregate_paths(
+        join.tiles(),
         row=axis.other,
         column=[axis.column, "share"],
         aggregates=[F.sum(term).alias(name) for name, term in score_terms().items()],
         where=lambda neighbor: neighbor["lot"] < F.col("share"),
     )
     scores = sums.where(F.col("seen") == 0).select(*CELL, _score(), "share")
-    return codes.decode(top_n(scores, axis.other, n))
+    return join.codes.decode(top_n(scores, axis.other, n))
 
 
 def top_scores(
@@ -79,26 +77,12 @@ def top_scores(
     """
     per = per or axis.other
     linked = _with_seen_markers(edges, cells, axis) if exclude_seen else _linked(edges, axis)
-    codes, rated, linked = coded_operands(_rated(cells, axis), linked, axis)
-    sums = score_sums(rated, linked, axis, per, n)
+    sums, codes = score_sums(_rated(cells, axis), linked, axis, per, n)
     if exclude_seen:
         sums = sums.where(F.col("seen") == 0)
     return codes.decode(top_n(sums.select(*CELL, _score()), per, n))
 
 
-def coded_operands(
-    rated: DataFrame, linked: DataFrame, axis: Axis
-) -> tuple[IdCodes, DataFrame, DataFrame]:
-    """Both sides of a scoring product, with codes for the two ids that its paths carry.
-
-    ``src`` stays as it is, since it only brings whole packs together.
-    """
-    if dwarfs(linked, rated):
-        linked = materialize(keep_keys(linked, rated.select("src")))
-    codes = IdCodes.of({axis.other: rated, axis.column: linked})
-    return codes, codes.encode(rated), codes.encode(linked)
-
-
 def top_n(scores: DataFrame, per: str, n: int = LIST_LENGTH) -> DataFrame:
     """The ``n`` highest scores per user or book; ties go to the greater id of the other side."""
     (listed,) = set(CELL) - {per}
@@ -120,10 +104,10 @@ def score_sums(
     linked: DataFrame,
     axis: Axis,
     per: str,
-    n: int | None = None,
+    n: int,
     terms: Mapping[str, Column] | None = None,
     family: Column | None = None,
-) -> DataFrame:
+) -> tuple[DataFrame, IdCodes]:
     """Sum the paths that join ``rated`` and ``linked`` on ``src``, for lists of ``n`` ``per`` id.
 
     A score with a single source is that cell's mean rating, or 0 if the similarity is 0. The two

@@ -31,22 +31,22 @@ def random_walk_lists(links: DataFrame, n: int = 10) -> DataFrame:
     book_to_book = _in_a_row(to_user, to_book)
     user_to_user = _in_a_row(to_book, to_user) if book_to_book.hubs_dominate else None
     if user_to_user is not None and user_to_user.total_rows < book_to_book.total_rows:
-        first, last, revisited = _as_one_step(user_to_user), to_book, "user_id"
+        first = _as_one_step(user_to_user).toDF("user_id", "via", "p", "is_loop")
+        last = to_book.toDF("via", "item_id", "q")
     else:
-        first, last, revisited = to_book, _as_one_step(book_to_book), "item_id"
+        first = to_book.toDF("user_id", "via", "p")
+        last = _as_one_step(book_to_book).toDF("via", "item_id", "q", "is_loop")
     walks = RankedProduct(
         on="via",
         row="user_id",
         column="item_id",
-        terms={
-            "score": F.col("p") * F.col("q"),
-            "seen": (F.col("via") == F.col(revisited)).cast("int"),
-        },
+        terms={"score": F.col("p") * F.col("q"), "seen": F.col("is_loop").cast("int")},
         solo_orders=[descending(rounded(F.col("q"), _DECIMALS), "item_id")],
     )
-    ends = walks.sums(first.toDF("user_id", "via", "p"), last.toDF("via", "item_id", "q"), n)
+    ends, codes = walks.sums(first, last, n)
     order = descending(rounded(F.col("score"), _DECIMALS), "item_id")
-    return top_per_group(ends.where(F.col("seen") == 0).drop("seen"), "user_id", order, n)
+    unrated = ends.where(F.col("seen") == 0).drop("seen")
+    return codes.decode(top_per_group(unrated, "user_id", order, n))
 
 
 def _steps_from(links: DataFrame, axis: Axis) -> DataFrame:
@@ -61,4 +61,5 @@ def _in_a_row(first: DataFrame, second: DataFrame) -> Tiles:
 
 def _as_one_step(two_steps: Tiles) -> DataFrame:
     chance = F.sum(F.col("p") * F.col("q")).alias("p")
-    return materialize(aggregate_paths(two_steps, row="start", column="end", aggregates=[chance]))
+    steps = aggregate_paths(two_steps, row="start", column="end", aggregates=[chance])
+    return materialize(steps.withColumn("is_loop", F.col("start") == F.col("end")))
