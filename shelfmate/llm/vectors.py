@@ -14,18 +14,22 @@ from shelfmate.llm.workers import prepare_workers
 
 
 def is_finite(name: str = "embedding") -> Column:
-    """True for a vector that isn't null and holds no null or non-finite value."""
-    return F.forall(name, lambda value: F.abs(value) < math.inf)
+    """True for a vector that isn't null or empty and holds no null or non-finite value.
+
+    NaN is greater than any number, and a search gives null if it meets a null and finds nothing.
+    """
+    is_bounded = (F.array_min(name) > -math.inf) & (F.array_max(name) < math.inf)
+    return is_bounded & ~F.array_contains(name, math.inf)
 
 
 def is_complete(width: int, name: str = "embedding") -> Column:
-    """True for a finite vector of ``width`` values, if that is at least 1."""
-    return F.lit(width > 0) & (F.size(name) == width) & is_finite(name)
+    """True for a finite vector of ``width`` values."""
+    return (F.size(name) == width) & is_finite(name)
 
 
 def common_width(vectors: DataFrame, name: str = "embedding") -> int:
     """The length that most finite, non-empty vectors have, the greater on a tie; 0 without any."""
-    widths = vectors.where(is_finite(name)).select(F.size(name).alias("width")).where("width > 0")
+    widths = vectors.where(is_finite(name)).select(F.size(name).alias("width"))
     commonest = widths.groupBy("width").count().agg(F.max(F.struct("count", "width"))["width"])
     return commonest.first()[0] or 0
 
