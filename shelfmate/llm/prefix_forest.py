@@ -240,7 +240,8 @@ class _Forest:
             queries, rows = (_as_rows(side["id"], side["vector"]) for side in (asked, held))
             floors = asked["floor"].to_numpy()
             shortlist = Shortlist(queries, rows, self.k, floors, self.hasher.radius)
-            keys, depths, homes = as_matrix(asked["keys"]), matched.copy(), as_matrix(held["ranges"])
+            keys, homes = as_matrix(asked["keys"]), as_matrix(held["ranges"])
+            depths = matched.copy()
             first, last = map(self._ranges_of, prefix_bounds(keys, depths[:, None]))
             in_use = np.arange(self.options.trees) < asked["n_trees"].to_numpy()[:, None]
             for tree, is_asking in enumerate((in_use & (first <= here) & (here <= last)).T):

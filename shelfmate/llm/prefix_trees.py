@@ -74,7 +74,7 @@ def prefix_bounds(keys: np.ndarray, depths: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def longest_prefixes(tree: np.ndarray, keys: np.ndarray, count: int) -> np.ndarray:
-    """Per key, the most leading bits that ``count`` of the sorted keys in ``tree`` share with it."""
+    """Per key, the most bits that it shares with ``count`` keys of the sorted ``tree``."""
     places = np.searchsorted(tree, keys)[:, None] + np.arange(-count, count)
     differences = (tree.take(places, mode="clip") ^ keys[:, None]) >> _TIE_BITS
     differences[(places < 0) | (places >= len(tree))] = 2**HASH_BITS - 1

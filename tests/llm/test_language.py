@@ -4,7 +4,7 @@ import math
 import random
 import zlib
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -81,12 +81,12 @@ def test_a_prediction_is_a_vote_among_families_and_then_within_one(model):
 
 def test_200_unlisted_languages_get_families_by_their_likeness(spark):
     draw, languages = random.Random(1), {}
-    syllables = [first + vowel + last for first in "bdgklmnrst" for vowel in "aeiou" for last in "nrs"]
+    syllables = list(map("".join, product("bdgklmnrst", "aeiou", "nrs")))
     for family in range(25):
         common = draw.sample(syllables, 6)
         for member in range(8):
             languages[f"{member}x{family}"] = " ".join(common + draw.sample(syllables, 3))
-    rows = [(prose(seed, 60, parts), name) for name, parts in languages.items() for seed in range(5)]
+    rows = [(prose(n, 60, parts), name) for name, parts in languages.items() for n in range(5)]
     model = fit_languages(frame(spark, LABELLED, rows))
     assert model.languages == sorted(languages)
     assert sum(contest.weights.nbytes for contest in (model.families, *model.members)) <= 2**27

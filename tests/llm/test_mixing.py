@@ -39,8 +39,8 @@ def plain_targets(sizes):
 
 def plain_lot(row):
     source = "" if row["source"] is None else f"={row['source']}"
-    digest = 42
-    for field in (struct.pack("<q", row["doc_id"]), source.encode(), row["text"].encode(), bytes(4)):
+    doc_id, digest = struct.pack("<q", row["doc_id"]), 42
+    for field in (doc_id, source.encode(), row["text"].encode(), bytes(4)):
         digest = xxhash.xxh64_intdigest(field, digest)
     return digest - (digest >> 63 << 64)
 
