@@ -37,18 +37,17 @@ _JARGON = frozenset(
     "ad ads adsbygoogle advert advertisement adverts alertdialog breadcrumb breadcrumbs comment "
     "commentlist comments complementary consent contentinfo cookie cookies copyright disqus footer "
     "gdpr login masthead menu menubar modal nav navbar newsletter pager pagination popup promo "
-    "replies reply share sharing sidebar signup sponsor sponsored subscribe toolbar topbar "
-    "widget".split()
+    "replies reply sidebar signup sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _FURNITURE_WORDS = _JARGON | frozenset(
     "advertising alert aside banner dialog discussion foot header navigation notice recommended "
-    "related search side social".split()
+    "related search share sharing side social".split()
 )
 # A name made of only these has no other reading: the words above, and words for layout.
 _PLAIN_WORDS = (_FURNITURE_WORDS - {"discussion"}) | frozenset(
-    "area articles bar block bottom box col column container global inner items left link links "
-    "list main outer page panel posts primary reader readers right row secondary section site slot "
-    "stories top unit user wrap wrapper".split()
+    "area articles bar block bottom box buttons col column container global icons inner items left "
+    "link links list main outer page panel post posts primary reader readers right row secondary "
+    "section site slot stories this tools top unit user wrap wrapper".split()
 )
 # Those of the words that name a part which may stand in the middle of an article.
 _INSERT_WORDS = frozenset(
@@ -248,9 +247,11 @@ def _cue(tag: str, classes: str, role: str, anchor: str, in_article: bool) -> Cu
         words = [word.lower() for word in _NAME_WORD.findall(name)]
         if not _FURNITURE_WORDS.isdisjoint(words) and words[0] not in _QUALIFIERS:
             found |= _FURNITURE_WORDS.intersection(words)
-            is_plain |= _PLAIN_WORDS.issuperset(words)
-            is_jargon |= not _JARGON.isdisjoint(words) and (tag, name) != ("section", anchor)
-    is_headline = in_article and found == {"header"}
+            is_title = (tag, name) == ("section", anchor)
+            has_jargon, has_no_other = not _JARGON.isdisjoint(words), _PLAIN_WORDS.issuperset(words)
+            is_plain |= has_no_other and (has_jargon or not (is_title and in_article))
+            is_jargon |= has_jargon and not is_title
+    is_headline = found == {"header"} and (in_article or tag in PARAGRAPHS or tag in GROUPS)
     if not found or is_headline or tag in ("html", "body", "main"):
         return None
     return Cue(is_plain, is_jargon, not _INSERT_WORDS.isdisjoint(found))

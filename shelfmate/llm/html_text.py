@@ -28,6 +28,8 @@ _MARKED_WEIGHT = 4
 _HEADLINE_LINES = 3
 # A line is short up to this length, or up to half that of the dense lines.
 _SHORT_CHARS = 80
+# A label, such as that of a button, has at most this many words.
+_LABEL_WORDS = 4
 # Elements that hold a page's odds and ends beside its article.
 _PAGE_TAGS = ("html", "body", "main")
 _COPYRIGHT = re.compile(r"\A(©|\(c\) |copyright (©|\(c\)|\d))|all rights reserved\W*\Z", re.I)
@@ -155,7 +157,8 @@ class _Regions:
                 return False
         if self._is_solid[index] or block.tag in HEADINGS:
             return True
-        is_label = is_loose and not line.is_sentence and block.tag in ("p", "div", *_PAGE_TAGS)
+        is_phrase = not line.is_sentence and line.text.count(" ") < _LABEL_WORDS
+        is_label = is_loose and is_phrase and block.tag in ("p", "div", *_PAGE_TAGS)
         return not is_label and box in self._boxes and self._is_running_text(block)
 
 

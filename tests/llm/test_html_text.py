@@ -2,6 +2,7 @@
 
 import html
 import re
+from itertools import product
 
 import numpy as np
 import pytest
@@ -70,8 +71,12 @@ def test_an_article_with_a_state_and_no_top_headline_is_kept():
     assert main_text(f"{page}<div id='comments'>{COMMENTS}</div>").split("\n") == BLOCKS
 
 
-@pytest.mark.parametrize("name", ["discussion", "related-work", "social-history", "cookie-recipes"])
-@pytest.mark.parametrize("tag", ["article", "div"])
+TOPICS = ["discussion", "related-work", "social-history", "cookie-recipes", "market-share"]
+
+
+@pytest.mark.parametrize(
+    ("name", "tag"), [*product(TOPICS, ["article", "div"]), ("advertising", "article")]
+)
 def test_a_section_that_is_named_after_its_topic_is_kept(name, tag):
     section = f"<section id='{name}'><h2>Title</h2><p>{BLOCKS[1]}.</p></section>"
     lines = main_text(f"{LINKS}<{tag}>{BODY}{section}</{tag}>").split("\n")
