@@ -53,8 +53,8 @@ def consolidate(spark: SparkSession, data_dir: str, output_path: str) -> Consoli
 
     A row's fate is the first that fits of ``invalid``, ``ring``, ``closed`` (no open account) and
     ``unlisted`` (no book in the catalogue, even after repair). Of the other rows of a user and work
-    the last is ``kept``, unless it is a ``removal``, and the earlier ones are ``superseded``. History
-    comes first, then rows by ``rated_at``, with the widget before the feed and then by id.
+    the last is ``kept``, unless it is a ``removal``, and the earlier ones are ``superseded``.
+    History comes first, then rows by ``rated_at``, with the widget before the feed and then by id.
     """
     paths = Consolidated(*(f"{output_path}/{name}" for name in Consolidated._fields))
     require_absent(spark, *paths)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfmate.concurrency import side_by_side
 from shelfmate.models.neighbors import NeighborModel
 from shelfmate.operators.axis import ITEM
+from shelfmate.operators.dictionary import IdCodes
 from shelfmate.operators.matrix import CELL_SCHEMA, to_cells
 from shelfmate.operators.scoring import ENTRY_SCHEMA, LIST_LENGTH
 from shelfmate.operators.similarity import SIMILARITY_SCHEMA, cosine, filter_similarity
@@ -32,14 +34,18 @@ class Rebuild:
 
         Running the same number again after a stop redoes only the unfinished stages.
         """
-        with scratch_scope(self._spark):
-            if self.cells.version < build:
-                self.cells.replace(build, to_cells(ratings))
+        if self.lists.version >= build:
+            return
+        self.cells.replace(build, to_cells(ratings))
+        cells = self.cells.read(as_of=build)
+
+        def save_similarities() -> None:
             if self.similarity.version < build:
-                pairs = cosine(self.cells.read(as_of=build), ITEM)
-                self.similarity.replace(build, filter_similarity(pairs))
-            if self.lists.version < build:
-                self.lists.replace(build, self._model(build).recommend(n, exclude_seen=True))
+                self.similarity.replace(build, filter_similarity(cosine(cells, ITEM)))
+
+        with scratch_scope(self._spark):
+            _, codes = side_by_side(self._spark, save_similarities, lambda: IdCodes.of_cells(cells))
+            self.lists.replace(build, self._model(build, codes).recommend(n, exclude_seen=True))
 
     def published_lists(self) -> DataFrame:
         """The lists of the last finished build."""
@@ -52,5 +58,5 @@ class Rebuild:
             raise FileNotFoundError(f"no build has been published in {self._path}")
         return self._model(build)
 
-    def _model(self, build: int) -> NeighborModel:
-        return NeighborModel(ITEM, self.cells.read(as_of=build), self.similarity.read(as_of=build))
+    def _model(self, build: int, codes: IdCodes | None = None) -> NeighborModel:
+        return NeighborModel(ITEM, self.cells.read(build), self.similarity.read(build), codes=codes)

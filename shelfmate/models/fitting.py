@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
+from shelfmate.concurrency import side_by_side
 from shelfmate.models.implied import ImpliedNeighborModel
 from shelfmate.models.neighbors import NeighborModel, PairMode
 from shelfmate.models.recommender import Recommender
 from shelfmate.operators.axis import ITEM, Axis
+from shelfmate.operators.dictionary import IdCodes
 from shelfmate.operators.matrix import to_cells
 from shelfmate.operators.pairs import aggregate_pair_tiles, avoidable_hubs, pair_tiles
 from shelfmate.operators.similarity import filter_similarity, moment_sums, to_similarity
@@ -26,6 +30,13 @@ def fit_recommender(ratings: DataFrame, axis: Axis = ITEM, pairs: PairMode = "al
 
 def recommender_from_cells(cells: DataFrame, axis: Axis = ITEM) -> Recommender:
     """Store every pair of neighbours, unless a few profiles would cause a large part of them."""
+    model, codes = side_by_side(
+        cells.sparkSession, lambda: _similarities(cells, axis), lambda: IdCodes.of_cells(cells)
+    )
+    return replace(model, codes=codes)
+
+
+def _similarities(cells: DataFrame, axis: Axis) -> Recommender:
     tiles = pair_tiles(cells, axis)
     hubs = avoidable_hubs(cells, axis, tiles)
     if hubs is not None:

@@ -107,7 +107,7 @@ class ImpliedNeighborModel(Recommender):
         """A model with all its pairs stored, in this form."""
         links = (part.alias(name) for name, part in _link(F.col("similarity")).items())
         corrections = model.pairs.select(*PAIR, *links, F.col("similarity").alias("cosine"))
-        return cls(model.axis, model.cells, model.cells.limit(0), corrections)
+        return cls(model.axis, model.cells, model.cells.limit(0), corrections, codes=model.codes)
 
     def operands(self, cells: DataFrame, mark_seen: bool = False) -> list[DataFrame]:
         """The stored ratings and links whose paths, joined on ``src``, sum up to the scores."""
@@ -122,7 +122,9 @@ class ImpliedNeighborModel(Recommender):
     ) -> DataFrame:
         per = per or self.axis.other
         rated, linked = self.operands(cells, exclude_seen)
-        sums, codes = score_sums(rated, linked, self.axis, per, n, path_terms(), family=_sole_hub())
+        sums, codes = score_sums(
+            rated, linked, self.axis, per, n, path_terms(), _sole_hub(), self._codes_for(cells)
+        )
         (listed,) = set(CELL) - {per}
         score = rounded(F.col("score"))
         # A doubtful score is ranked apart from all others, so it is kept and displaces none.
@@ -245,7 +247,7 @@ def direct(column: str) -> Column:
 
 
 def main_relay(hub: str) -> Column:
-    """The ``src`` of the relay for nearly all of a hub's members: those with no other hub or sign."""
+    """The ``src`` of the relay for most of a hub's members: those with no other hub or sign."""
     return _relay_name(F.lit(_SOLE), F.lit(1), hub)
 
 

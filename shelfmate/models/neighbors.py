@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from shelfmate.models.recommender import Recommender
 from shelfmate.operators import scoring
 from shelfmate.operators.axis import ITEM, Axis
+from shelfmate.operators.dictionary import IdCodes
 from shelfmate.operators.matrix import to_cells
 from shelfmate.operators.pairs import both_directions
 from shelfmate.operators.similarity import (
@@ -40,14 +41,15 @@ class NeighborModel(Recommender):
 
         With ``pairs="all"`` every co-rating counts. With ``"first"`` only the first two ratings
         by ``seq`` of each user (item axis) or book (user axis) do: a much sparser model whose
-        cost is linear in the ratings.
+        cost is linear in the ratings. Its paths are too few for coded ids to pay.
         """
         if pairs not in ("all", "first"):
             raise ValueError(f"pairs must be 'all' or 'first', not {pairs!r}")
         if pairs == "all":
             return cls.from_cells(materialize(to_cells(ratings)), axis)
         links = filter_similarity(drop_self_pairs(first_pair_cosine(ratings, axis)))
-        return cls(axis, *materialize_all(to_cells(ratings), merge_parallel_pairs(links)))
+        stored = materialize_all(to_cells(ratings), merge_parallel_pairs(links))
+        return cls(axis, *stored, codes=IdCodes({}))
 
     @classmethod
     def from_cells(cls, cells: DataFrame, axis: Axis = ITEM) -> NeighborModel:
@@ -62,7 +64,8 @@ class NeighborModel(Recommender):
     def recommend_from(
         self, cells: DataFrame, n: int, exclude_seen: bool = False, per: str | None = None
     ) -> DataFrame:
-        return scoring.top_scores(cells, self.edges, self.axis, n, per, exclude_seen)
+        codes = self._codes_for(cells)
+        return scoring.top_scores(cells, self.edges, self.axis, n, per, exclude_seen, codes)
 
     def predict(self, wanted: DataFrame) -> DataFrame:
         return scoring.predict(wanted, self.cells, self.pairs, self.axis)

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
 from shelfmate.operators.axis import Axis
+from shelfmate.operators.dictionary import IdCodes
 from shelfmate.operators.evaluation import with_scores
 from shelfmate.operators.matrix import to_links
 from shelfmate.operators.scoring import LIST_LENGTH
@@ -22,10 +23,12 @@ class Recommender(ABC):
     Attributes:
         axis: ``ITEM`` if books are compared, ``USER`` if users are.
         cells: the ratings, folded per user and book.
+        codes: longs for the ids of these cells. Without them, each scoring makes its own.
     """
 
     axis: Axis
     cells: DataFrame
+    codes: IdCodes | None = field(default=None, kw_only=True)
 
     @abstractmethod
     def recommend_from(
@@ -63,3 +66,7 @@ class Recommender(ABC):
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add a ``score`` to each row by its user and book, null where no neighbour reaches."""
         return with_scores(rows, self.predict(to_links(rows)))
+
+    def _codes_for(self, cells: DataFrame) -> IdCodes | None:
+        """Other cells than the model's own may bring new ids."""
+        return self.codes if cells is self.cells else None

@@ -40,7 +40,7 @@ def requested_scores(wanted: DataFrame, cells: DataFrame, axis: Axis) -> DataFra
 
 
 def requested_sources(wanted: DataFrame, cells: DataFrame, axis: Axis) -> DataFrame:
-    """Each ``wanted`` cell with every rated cell behind its score, and the figures of their pair."""
+    """Each ``wanted`` cell with every rated cell behind its score, and their pair's figures."""
     return _linked(materialize(paths_to(wanted, cells, axis)), cells, axis)
 
 

@@ -61,7 +61,7 @@ def works_of_editions(books: DataFrame) -> DataFrame:
 
 
 def works_of_typed_ids(rows: DataFrame, books: DataFrame) -> DataFrame:
-    """Map each ``item_id`` in ``rows`` that names a listed book, as typed or repaired, to its work."""
+    """The work of each ``item_id`` in ``rows`` that names a listed book, as typed or repaired."""
     in_catalogue = repair_book_ids(rows, books).where(F.col("status").isin("listed", "repaired"))
     works = works_of_editions(books).withColumnRenamed("item_id", "isbn")
     return lookup(materialize(in_catalogue), works, "isbn").select("item_id", "work_id")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmate.concurrency import for_each
+from shelfmate.operators.axis import CELL
 from shelfmate.operators.skew import fits_broadcast, lookup
 from shelfmate.sources.scratch import materialize
 
@@ -39,7 +40,7 @@ class Dictionary:
         return cls(table, fits_broadcast(table))
 
     def encode(self, rows: DataFrame, column: str) -> DataFrame:
-        """Replace the ids in ``column`` by their codes. Rows with another id or none are dropped."""
+        """Replace the ids in ``column`` by their codes, dropping rows with another id or none."""
         coded = self._swap(rows, column, self.table.select("id", "code"))
         return coded if self.fits else materialize(coded)
 
@@ -66,6 +67,11 @@ class IdCodes:
         spark = next(iter(tables.values())).sparkSession
         return cls(for_each(spark, tables, lambda name: Dictionary.of(tables[name].select(name))))
 
+    @classmethod
+    def of_cells(cls, cells: DataFrame) -> IdCodes:
+        """Code the users and the books of a rating matrix."""
+        return cls.of(dict.fromkeys(CELL, cells))
+
     def encode(self, rows: DataFrame) -> DataFrame:
         """``rows`` with codes for ids."""
         for name in filter(self.dictionaries.__contains__, rows.columns):

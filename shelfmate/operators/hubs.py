@@ -61,9 +61,11 @@ class RankedProduct:
     family: Column | None = None
     kind: Column | None = None
 
-    def sums(self, left: DataFrame, right: DataFrame, n: int) -> tuple[DataFrame, IdCodes]:
+    def sums(
+        self, left: DataFrame, right: DataFrame, n: int, codes: IdCodes | None = None
+    ) -> tuple[DataFrame, IdCodes]:
         """Complete sums for at least each row's best ``n`` entries, and the codes for their ids."""
-        join = CodedJoin.of(left, right, self.on, self.row, self.column)
+        join = CodedJoin.of(left, right, self.on, self.row, self.column, codes)
         if join.measured.hubs_dominate:
             anchors = materialize(self._anchors(left, right, n))
             skipped = anchors.agg(F.sum((F.col("_length") - F.col(_HEAD)).cast("double"))).first()

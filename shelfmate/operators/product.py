@@ -42,8 +42,18 @@ class CodedJoin:
     codes: IdCodes
 
     @classmethod
-    def of(cls, left: DataFrame, right: DataFrame, on: Names, row: str, column: str) -> CodedJoin:
-        """Measure the join while the ids in ``row`` of ``left`` and ``column`` of ``right`` are coded."""
+    def of(
+        cls,
+        left: DataFrame,
+        right: DataFrame,
+        on: Names,
+        row: str,
+        column: str,
+        codes: IdCodes | None = None,
+    ) -> CodedJoin:
+        """Measure the join, and meanwhile code ``row`` and ``column`` unless given ``codes``."""
+        if codes is not None:
+            return cls(cut_into_tiles(left, right, on), codes)
         if dwarfs(right, left):
             right = materialize(keep_keys(right, left.select(on)))
         parts = side_by_side(
@@ -54,7 +64,7 @@ class CodedJoin:
         return cls(*parts)
 
     def tiles(self) -> Tiles:
-        """The tiles with codes for ids. The caller decodes the little that it keeps of the result."""
+        """The tiles with codes for ids. The caller decodes what it keeps of the result."""
         left, right = map(self.codes.encode, (self.measured.left, self.measured.right))
         return replace(self.measured, left=left, right=right)
 

@@ -22,7 +22,7 @@ from shelfmate.operators.hubs import RankedProduct
 from shelfmate.operators.pairs import PAIR
 from shelfmate.operators.product import CodedJoin, aggregate_paths
 from shelfmate.operators.ranking import descending, top_per_group
-from shelfmate.operators.skew import dwarfs, is_small, keep_keys, lookup, lookup_small
+from shelfmate.operators.skew import dwarfs, is_small, keep_keys, lookup
 from shelfmate.operators.tiling import Tiles, cut_into_tiles
 from shelfmate.sources.scratch import materialize
 
@@ -52,11 +52,11 @@ def top_of_sample(cells: DataFrame, edges: DataFrame, axis: Axis, n: int) -> Dat
     sums = aggregate_paths(
         join.tiles(),
         row=axis.other,
-        column=[axis.column, "share"],
+        column=[axis.column, "share", "lot"],
         aggregates=[F.sum(term).alias(name) for name, term in score_terms().items()],
-        where=lambda neighbor: neighbor["lot"] < F.col("share"),
     )
-    scores = sums.where(F.col("seen") == 0).select(*CELL, _score(), "share")
+    drawn = sums.where(F.col("lot") < F.col("share"))
+    scores = drawn.where(F.col("seen") == 0).select(*CELL, _score(), "share")
     return join.codes.decode(top_n(scores, axis.other, n))
 
 
@@ -67,6 +67,7 @@ def top_scores(
     n: int = LIST_LENGTH,
     per: str | None = None,
     exclude_seen: bool = False,
+    codes: IdCodes | None = None,
 ) -> DataFrame:
     """The ``n`` best scores of each user or book, as ``user_id, item_id, score, rank``.
 
@@ -74,10 +75,11 @@ def top_scores(
         per: the id column that owns a list. By default the item axis lists books per user and
             the user axis lists users per book.
         exclude_seen: leave out the cells that have a rating already.
+        codes: those of all ids in ``cells`` and ``edges``, if they are at hand.
     """
     per = per or axis.other
     linked = _with_seen_markers(edges, cells, axis) if exclude_seen else _linked(edges, axis)
-    sums, codes = score_sums(_rated(cells, axis), linked, axis, per, n)
+    sums, codes = score_sums(_rated(cells, axis), linked, axis, per, n, codes=codes)
     if exclude_seen:
         sums = sums.where(F.col("seen") == 0)
     return codes.decode(top_n(sums.select(*CELL, _score()), per, n))
@@ -107,6 +109,7 @@ def score_sums(
     n: int,
     terms: Mapping[str, Column] | None = None,
     family: Column | None = None,
+    codes: IdCodes | None = None,
 ) -> tuple[DataFrame, IdCodes]:
     """Sum the paths that join ``rated`` and ``linked`` on ``src``, for lists of ``n`` ``per`` id.
 
@@ -124,7 +127,7 @@ def score_sums(
     else:
         raise ValueError(f"per must be one of {CELL}, not {per!r}")
     product = RankedProduct("src", per, listed, terms or score_terms(), orders, family)
-    return product.sums(left, right, n)
+    return product.sums(left, right, n, codes)
 
 
 def seen_markers(cells: DataFrame, axis: Axis) -> DataFrame:

@@ -58,7 +58,7 @@ def detect_rating_rings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What was known of the visitor's and the book's ratings at each page view, without hindsight."""
+    """What was known of the visitor's and the book's ratings at the moment of each page view."""
     requests = read_table(spark, data_dir, "page_requests")
     feed = read_table(spark, data_dir, "rating_feed")
     return snapshot_views(requests, load_ratings(spark, data_dir), feed)

@@ -152,9 +152,9 @@ def approx_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def allocate_review_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five copies of each listed book, handed out along the open accounts' lists, three at most each.
+    """Five copies of each listed book, handed out along the lists of the open accounts.
 
-    Higher scores are served first, and equal ones by lot.
+    Nobody gets more than three. Higher scores are served first, and equal ones by lot.
     """
     readers, books = (read_table(spark, data_dir, name) for name in ("readers", "books"))
     entries = materialize(_fit(spark, data_dir, ITEM).recommend_for(readers, exclude_seen=True))

@@ -22,7 +22,7 @@ _STATE_SCHEMA = (
     "user_id array<string>, item_id array<string>, moment array<bigint>, event_id array<bigint>, "
     "rating array<double>"
 )
-# A call into Python costs as much as this many events, so about as many decisions share a state row.
+# A call into Python costs as much as this many events, so as many decisions share a state row.
 _GROUP_SIZE = 128
 
 
@@ -31,9 +31,9 @@ class BookMeans(StreamJob):
 
     Each user's standing decision on a book lives in Spark's state store, so a batch touches only
     those near its own events. An event that overrides one takes the old rating out of the book's
-    tallies and puts the new one in, which a built-in aggregate can't, since it never shows the value
-    that it replaces. Unlike a running sum, a count per rating value can't drift. Copies and stale
-    events override nothing and so need no other filter.
+    tallies and puts the new one in, which a built-in aggregate can't, since it never shows the
+    value that it replaces. Unlike a running sum, a count per rating value can't drift. Copies and
+    stale events override nothing and so need no other filter.
 
     Args:
         expected_events: sizes the state's rows at the first start. It never affects the result.

@@ -26,7 +26,8 @@ def test_every_row_is_accounted_for_and_the_kept_ones_can_be_fitted(spark, tmp_p
     report = [f"{count} rows {fate}" for fate, count in (counts | {"unlisted": 1}).items()]
     assert capsys.readouterr().out.splitlines() == report
 
-    kept, quarantine = (spark.read.parquet(f"{tmp_path}/out/{n}") for n in ("ratings", "quarantine"))
+    kept = spark.read.parquet(f"{tmp_path}/out/ratings")
+    quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine")
     assert_rows(kept, [(1, "u", "B", 6.0), (2, "v", "B", 1.0), (3, "u", "0000000019", 8.0)])
     reasons = [("invalid", 3), ("ring", 12), ("unlisted", 1)]
     assert_rows(quarantine.groupBy("reason").count(), reasons)

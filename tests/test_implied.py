@@ -129,7 +129,7 @@ def test_predictions_and_their_sources_with_three_hubs(spark, three_hoards):
 def test_hybrid_lists_skip_the_hub_s_pairs_and_most_of_its_books(spark, rows, written_plans, hub):
     if hub == "book":
         draw = random.Random(5)
-        own = [(str(user), f"own {user}", draw.choice([1.0, 8.0, 9.0, -1.0])) for user in range(220)]
+        own = [(str(n), f"own {n}", draw.choice([1.0, 8.0, 9.0, -1.0])) for n in range(220)]
         rows = transposed(rows) + own
     entries = hybrid_lists(materialize(to_cells(ratings_frame(spark, rows))), 3)
     assert any("relay:" in plan for plan in written_plans)

@@ -36,7 +36,8 @@ def test_only_the_pairs_that_a_request_reaches_are_built(spark, monkeypatch):
 
     reached = {tuple(sorted((own, book))) for u, book in WANTED for v, own, _ in ROWS if u == v}
     similar = brute_force.similarities(ROWS).items()
-    assert_rows(found, [(*pair, *sums) for pair, sums in similar if pair in reached and sums[0] >= 0])
+    expected = [(*pair, *sums) for pair, sums in similar if pair in reached and sums[0] >= 0]
+    assert_rows(found, expected)
     assert measured[0].total_rows < everything.total_rows / 10
     plan = plan_of(found)
     assert plan.index("partial_sum") < plan.index("LeftSemi")

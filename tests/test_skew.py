@@ -159,12 +159,12 @@ class TestHubShortcut:
         assert "_on_hub" in plan_of(entries)
         assert_rows(entries, brute_force.top(brute_force.scores(rows, exclude_seen), 3))
 
-    def test_several_hubs_without_any_broadcast(self, spark, rows):
+    def test_several_hubs_without_any_broadcast(self, spark, rows, written_plans):
         rows = [(f"{k}{user}", f"{k}{book}", rating) for k in "abcd" for user, book, rating in rows]
         model = NeighborModel.fit(ratings_frame(spark, rows), ITEM)
         with limits(spark, task_rows=200, broadcast_bytes=1):
             entries = model.recommend(3)
-        assert "_on_hub" in plan_of(entries)
+        assert any("_on_hub" in plan for plan in written_plans)
         assert_rows(entries, brute_force.top(brute_force.scores(rows), 3))
 
     def test_lists_per_neighbor(self, spark, rows):
@@ -213,12 +213,17 @@ class TestHotUserWithManyBooks:
         assert "_pack" not in plan_of(avoided)
         assert_same(avoided, expanded)
 
-    def test_walks_pair_up_users_instead_of_books(self, spark, ratings):
+    def test_walks_pair_up_users_instead_of_books(self, spark, ratings, written_plans):
+        def paired_ids():
+            (plan,) = [plan for plan in written_plans if re.search(r"start#\d+ = end#", plan)]
+            written_plans.clear()
+            return re.search(r"(\w+)#\d+ AS start#", plan)[1]
+
         over_books = random_walk_lists(to_links(ratings), 3)
+        assert paired_ids() == "item_id"
         with limits(spark, hot_key_rows=200):
             over_users = random_walk_lists(to_links(ratings), 3)
-        assert re.search(r"via#\d+ = item_id", plan_of(over_books))
-        assert re.search(r"via#\d+ = user_id", plan_of(over_users))
+        assert paired_ids() == "user_id"
         assert_same(over_users, over_books)
 
     def test_pages_are_bounded_and_lose_nothing(self, ratings):
