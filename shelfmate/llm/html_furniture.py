@@ -62,27 +62,30 @@ class _Evidence:
         self._heaviest = {block.tag: block for block in by_weight}
 
     def holds_article(self, block: Block, is_furniture: np.ndarray) -> bool:
-        """Whether it wraps the marked article, or a headline with most of the page's text."""
+        """Whether it wraps the marked article, or else the bulk of the page's text."""
         held = {tag for tag, marked in self._heaviest.items() if block.holds(marked)}
         if "main" in held or block.tag not in _WRAPPERS:
             return "main" in held
         has_most = 2 * self._own_chars(block) > self._page_chars
-        if has_most and self._headlines(block):
-            return True
-        if not held:
-            return has_most and self._reads_as_prose(block)
+        if not (held or has_most) or (has_most and self._headlines(block)):
+            return has_most
         earlier = zip(self._lines, ~is_furniture[: block.start])
         before = sum(line.own_chars for line, counts in earlier if counts and line.is_sentence)
-        return (has_most and not before) if block.cue.is_plain else before < self._prose(block)
+        if block.cue.is_plain:
+            return bool(held) and has_most and not before
+        if held:
+            return before < self._prose(block)
+        has_rival = before > 0 or not self._heaviest.get("article", block).holds(block)
+        is_only_story = not has_rival and self._sentences(block) > 1
+        return self._reads_as_prose(block) and (is_only_story or not block.cue.is_jargon)
 
     def is_passage(self, block: Block) -> bool:
         """Whether it is a piece of the article that is just named after its topic."""
         is_in_place = block.article or block.tag == "section" or block.tag in PARAGRAPHS
-        return bool(is_in_place) and self._reads_as_prose(block)
+        is_topic = not (block.cue.is_plain or block.cue.is_jargon)
+        return bool(is_in_place) and is_topic and self._reads_as_prose(block)
 
     def _reads_as_prose(self, block: Block) -> bool:
-        if block.cue.is_plain or block.cue.is_jargon:
-            return False
         is_running_text = block.tag in PARAGRAPHS or self._sentences(block) > 0
         return is_running_text and 2 * self._prose(block) > self._chars(block)
 

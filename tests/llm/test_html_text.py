@@ -71,6 +71,13 @@ def test_an_article_with_a_state_and_no_top_headline_is_kept():
     assert main_text(f"{page}<div id='comments'>{COMMENTS}</div>").split("\n") == BLOCKS
 
 
+def test_a_wrapper_that_is_named_after_its_sidebar_keeps_an_unmarked_story():
+    texts = ["Title", f"{BLOCKS[1]}.", f"{BLOCKS[4]}."]
+    story = "<div><h2>{}</h2><p>{}</p><p>{}</p></div>".format(*texts)
+    page = f"<div class='content-sidebar-wrap'>{story}<div class='sidebar'>{ASIDE}.</div></div>"
+    assert main_text(page).split("\n") == texts
+
+
 TOPICS = ["discussion", "related-work", "social-history", "cookie-recipes", "market-share"]
 
 
