@@ -25,9 +25,9 @@ from shelfmate.operators.graph import connected_components
 from shelfmate.operators.pairs import PAIR
 from shelfmate.operators.ranking import descending, top_per_group
 from shelfmate.operators.reshaping import stack
-from shelfmate.operators.skew import drop_keys, lookup
-from shelfmate.operators.tiling import tiled_join
-from shelfmate.sources.scratch import materialize
+from shelfmate.operators.skew import drop_keys, keep_keys, lookup
+from shelfmate.operators.tiling import Tiles, cut_into_tiles
+from shelfmate.sources.scratch import materialize, materialize_all
 
 # Marks from which on a book is pushed up, and up to which it is pushed down.
 PUSH_UP_MARK = 9
@@ -39,6 +39,8 @@ WITHHELD_SCHEMA = (
 )
 
 _PLACE = ["item_id", "is_up", "slot"]
+# So many accounts per book and slot meet all the others in the search for a huge ring.
+_SCOUTS = 3
 
 
 @dataclass(frozen=True)
@@ -141,21 +143,47 @@ def _links(spans: DataFrame, criteria: RingCriteria) -> DataFrame:
     crowded = materialize(most.select(CELL))
     quiet = materialize(spans.join(crowded, CELL, "left_anti"))
 
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        ends = {end: f"{end}_{name}" for end in ("first", "last")}
-        return rows.withColumnsRenamed({"user_id": name, **ends})
-
-    def matching(both: DataFrame) -> DataFrame:
-        gap = F.greatest("first_a", "first_b"), F.least("last_a", "last_b")
-        is_match = (F.col("a") < F.col("b")) & at_most_after(*gap, criteria.window)
-        return both.where(is_match).select(*PAIR, "item_id")
-
-    met = tiled_join(side(quiet, "a"), _with_adjacent_slots(side(quiet, "b")), _PLACE)
-    found = materialize(matching(met).distinct())
-    pairs = materialize(found.select(PAIR).distinct())
-    by_a, by_b = (lookup(pairs, side(crowded, name), name) for name in PAIR)
-    asked = lookup(materialize(by_a.unionByName(by_b)), side(spans, "a"), ["a", "item_id"])
-    answered = lookup(materialize(asked), _with_adjacent_slots(side(spans, "b")), ["b", *_PLACE])
-    n_books = F.count_distinct("item_id").alias("n_books")
-    shared = found.union(matching(answered)).groupBy(PAIR).agg(n_books)
-    return shared.where(F.col("n_books") >= criteria.min_books)
+    def linked(met: DataFrame) -> DataFrame:
+        found = materialize(_matching(met, criteria.window).distinct())
+        pairs = materialize(found.select(PAIR).distinct())
+        by_a, by_b = (lookup(pairs, _side(crowded, name), name) for name in PAIR)
+        asked = lookup(materialize(by_a.unionByName(by_b)), _side(spans, "a"), ["a", "item_id"])
+        both = lookup(materialize(asked), _with_adjacent_slots(_side(spans, "b")), ["b", *_PLACE])
+        n_books = F.count_distinct("item_id").alias("n_books")
+        shared = found.union(_matching(both, criteria.window)).groupBy(PAIR).agg(n_books)
+        return shared.where(F.col("n_books") >= criteria.min_books)
+
+    meetings = _meetings(quiet, quiet)
+    if not meetings.hubs_dominate:
+        return linked(meetings.join())
+
+    # A huge ring is found around a few of its members, whose fellows then needn't meet each other.
+    scouts = top_per_group(quiet, _PLACE, [F.xxhash64("user_id")], _SCOUTS).drop("rank")
+    known = materialize(linked(_meet_both_ways(materialize(scouts), quiet)))
+    groups = connected_components(known).toDF("user_id", "group")
+    grouped = materialize(lookup(quiet, groups, "user_id", "left"))
+    sizes = grouped.dropna(subset="group").groupBy("item_id", "group").count()
+    largest = materialize(sizes.groupBy("item_id").agg(F.max_by("group", "count").alias("group")))
+    fellows, others = materialize_all(
+        *(select(grouped, largest).drop("group") for select in (keep_keys, drop_keys))
+    )
+    met = _meet_both_ways(others, fellows).unionByName(_meetings(others, others).join())
+    return known.union(linked(met))
+
+
+def _side(spans: DataFrame, name: str) -> DataFrame:
+    ends = {end: f"{end}_{name}" for end in ("first", "last")}
+    return spans.withColumnsRenamed({"user_id": name, **ends})
+
+
+def _meetings(some: DataFrame, others: DataFrame) -> Tiles:
+    return cut_into_tiles(_side(some, "a"), _with_adjacent_slots(_side(others, "b")), _PLACE)
+
+
+def _meet_both_ways(some: DataFrame, others: DataFrame) -> DataFrame:
+    return _meetings(some, others).join().unionByName(_meetings(others, some).join())
+
+
+def _matching(met: DataFrame, window: timedelta) -> DataFrame:
+    is_close = at_most_after(F.greatest("first_a", "first_b"), F.least("last_a", "last_b"), window)
+    return met.where((F.col("a") < F.col("b")) & is_close).select(*PAIR, "item_id")

@@ -2,11 +2,12 @@
 
 import random
 
+from shelfmate.operators import rings as ring_search
 from shelfmate.plans.insights import detect_rating_rings
 from shelfmate.plans.insights_sql import DETECT_RATING_RINGS
 from shelfmate.sources.tables import SCHEMAS
 from tests.comparison import assert_rows, assert_same_table, run_sql
-from tests.helpers import at, write_site
+from tests.helpers import at, limits, write_site
 
 
 def group(name, size, marks, hours_apart=1):
@@ -65,3 +66,24 @@ def test_rings_are_those_of_comparing_every_two_pushes(spark, tmp_path, tight_li
     expected = run_sql(DETECT_RATING_RINGS, tmp_path)
     assert len(expected["ring_id"].unique()) > 1
     assert_same_table(detect_rating_rings(spark, str(tmp_path)).toArrow(), expected)
+
+
+def test_a_huge_ring_is_not_paired_up(spark, tmp_path, monkeypatch):
+    """A small ring hangs on the huge one by a single link, and another stands apart."""
+    huge = group("bot", 400, dict.fromkeys(["A", "B", "C", "D"], "10"), 0.01)
+    tail = [(f"bot{n}", book, "1", at()) for n in (7, 900, 901) for book in "XYZ"]
+    apart = group("club", 5, {"D": "10", "P": "9", "Q": "9", "R": "9"})
+    entries = [(n, *row) for n, row in enumerate(huge + tail + apart)]
+    write_site(tmp_path, **dict.fromkeys(SCHEMAS, []) | {"widget_ratings": entries})
+    n_links, connect = [], ring_search.connected_components
+
+    def count_and_connect(links):
+        n_links.append(links.count())
+        return connect(links)
+
+    monkeypatch.setattr(ring_search, "connected_components", count_and_connect)
+    with limits(spark, hot_key_rows=2000):
+        withheld = detect_rating_rings(spark, str(tmp_path))
+    assert max(n_links) < 10 * 400
+    assert_rows(withheld.select("ring_size").distinct(), [(402,), (5,)])
+    assert_same_table(withheld.toArrow(), run_sql(DETECT_RATING_RINGS, tmp_path))
