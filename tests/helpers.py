@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import random
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
-from io import StringIO
 from pathlib import Path
 
 import pyarrow as pa
@@ -81,10 +80,8 @@ def limits(spark: SparkSession, **values: int) -> Iterator[None]:
 
 
 def plan_of(rows: DataFrame) -> str:
-    """The physical plan as text."""
-    with redirect_stdout(StringIO()) as text:
-        rows.explain()
-    return text.getvalue()
+    """The physical plan as text. It isn't printed, since several threads may ask at once."""
+    return rows._jdf.queryExecution().simpleString()
 
 
 class Stopped(Exception):

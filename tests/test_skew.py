@@ -215,7 +215,7 @@ class TestHotUserWithManyBooks:
 
     def test_walks_pair_up_users_instead_of_books(self, spark, ratings, written_plans):
         def paired_ids():
-            (plan,) = [plan for plan in written_plans if re.search(r"start#\d+ = end#", plan)]
+            *_, plan = (plan for plan in written_plans if "HashAggregate(keys=[start#" in plan)
             written_plans.clear()
             return re.search(r"(\w+)#\d+ AS start#", plan)[1]
 
