@@ -7,10 +7,12 @@ user, and likewise for two users. In a table of pairs the two ids are ``a`` and
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfmate.concurrency import side_by_side
 from shelfmate.functions.numbers import count_of_pairs
 from shelfmate.operators.axis import CELL, Axis
 from shelfmate.operators.matrix import filter_min_ratings, to_tallies
@@ -93,17 +95,30 @@ def aggregate_wanted_pairs(
     are never paired up. They are looked up for the wanted pairs.
     """
     wanted = wanted.select(PAIR)
-    sides = materialize_all(
-        *(keep_keys(as_side(entries, axis, side), wanted.select(side)) for side in PAIR)
-    )
+
+    def reduced(side: str) -> DataFrame:
+        return materialize(keep_keys(as_side(entries, axis, side), wanted.select(side)))
+
+    steps = [partial(fits_broadcast, wanted), *(partial(reduced, side) for side in PAIR)]
+    are_few, *sides = side_by_side(entries.sparkSession, *steps)
+
+    def of_wanted_pairs(paths: DataFrame) -> DataFrame:
+        """A pair has no more paths than its first id has partners, so only hot ids need salts."""
+        paths = paths.where(F.col("a") < F.col("b"))
+        if are_few:
+            return paths.join(F.broadcast(wanted), PAIR, "left_semi")
+        if HotKeys(sides[0], "a"):
+            return keep_keys(paths, wanted)
+        return paths.join(wanted.distinct().hint("merge"), PAIR, "left_semi")
+
     tiles = cut_into_tiles(*sides, axis.other)
     if tiles.hubs_dominate:
         hubs, wanted = materialize_all(_hubs(entries, axis).select(axis.other), wanted.distinct())
         elsewhere = tiled_join(*(drop_keys(side, hubs) for side in sides), axis.other)
         in_hubs = looked_up_paths(wanted, materialize(keep_keys(entries, hubs)), axis)
-        paths = _of_wanted_pairs(elsewhere, wanted, sides[0]).unionByName(in_hubs)
+        paths = of_wanted_pairs(elsewhere).unionByName(in_hubs)
     else:
-        paths = _of_wanted_pairs(tiles.join(), wanted, sides[0])
+        paths = of_wanted_pairs(tiles.join())
     return paths.groupBy(*PAIR, *by).agg(*aggregates)
 
 
@@ -213,16 +228,6 @@ def name_pair(pairs: DataFrame, axis: Axis) -> DataFrame:
     return pairs.withColumnsRenamed({side: f"{axis.name}_{side}" for side in PAIR})
 
 
-def _of_wanted_pairs(paths: DataFrame, wanted: DataFrame, first_side: DataFrame) -> DataFrame:
-    """A pair has no more paths than its first id has partners, so only hot ids call for salts."""
-    paths = paths.where(F.col("a") < F.col("b"))
-    if fits_broadcast(wanted):
-        return paths.join(F.broadcast(wanted), PAIR, "left_semi")
-    if HotKeys(first_side, "a"):
-        return keep_keys(paths, wanted)
-    return paths.join(wanted.distinct().hint("merge"), PAIR, "left_semi")
-
-
 def _outputs(entries: DataFrame, axis: Axis) -> DataFrame:
     """Each partner with the ``output`` of joining its entries with themselves."""
     return entries.groupBy(axis.other).agg(F.pow(F.count("*"), 2).alias("output"))

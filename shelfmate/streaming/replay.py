@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmate.limits import shuffle_width
+from shelfmate.limits import shuffle_width, task_count
 from shelfmate.sources.scratch import scratch_path
 from shelfmate.sources.tables import read_table, stream_table
 from shelfmate.streaming.job import StreamJob
@@ -36,7 +36,8 @@ def replay(spark: SparkSession, job: StreamJob, data_dir: str, slices: int = 2)
     tables = job.inputs
     stored = [read_table(spark, data_dir, table) for table in tables]
     folders = [scratch_path(spark, table) for table in tables]
-    state_partitions = shuffle_width(spark, sum(rows.count() for rows in stored))
+    n_rows = sum(rows.count() for rows in stored)
+    state_partitions = min(task_count(spark, n_rows), shuffle_width(spark, n_rows))
     arrivals = (in_slices(rows, _ARRIVED_AT[table], slices) for rows, table in zip(stored, tables))
     for arrived in zip(*arrivals):
         for rows, folder in zip(arrived, folders):
