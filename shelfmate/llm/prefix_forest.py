@@ -100,7 +100,7 @@ def search_forest(
     query's trips to a range and ``n_scored`` the rows that it met there, repeats included.
     """
     prepare_workers(vectors.sparkSession)
-    rows = materialize(top_per_group(_usable(vectors), "vector", [F.col("id")], k + 1))
+    rows = materialize(_first_copies(_usable(vectors), k + 1))
     count, radius = rows.agg(F.count("*"), F.max(_length())).first()
     hasher = Hasher(options.trees, options.seed, radius or 1.0)
     borders = vectors.sparkSession.sparkContext.broadcast(_borders(rows, count, hasher, options))
@@ -273,6 +273,13 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
 
 
+def _first_copies(rows: DataFrame, count: int) -> DataFrame:
+    """Of equal vectors, those with the smallest ids. They are told by a digest of 128 bits."""
+    digest = {f"digest_{seed}": F.xxhash64(F.lit(seed), "vector") for seed in range(2)}
+    firsts = top_per_group(rows.withColumns(digest), list(digest), [F.col("id")], count)
+    return firsts.select(rows.columns)
+
+
 def _length() -> Column:
     return F.aggregate("vector", F.lit(0.0), lambda length, value: F.hypot(length, value))
 
