@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfmate.concurrency import side_by_side
 from shelfmate.functions.numbers import unit_hash
 from shelfmate.operators.axis import ITEM, USER
+from shelfmate.operators.dictionary import IdCodes
 from shelfmate.operators.matrix import filter_min_ratings
 from shelfmate.operators.pairs import as_side
 from shelfmate.operators.product import sparse_product
 from shelfmate.operators.scoring import top_of_sample
-from shelfmate.operators.similarity import filter_similarity, moment_sums, to_similarity
+from shelfmate.operators.similarity import cosine_of_moments, filter_similarity, moment_sums
 from shelfmate.operators.skew import lookup
 from shelfmate.sources.scratch import materialize
 
@@ -44,15 +46,19 @@ def sampled_lists(
     if growth <= 1 or min(favourite_neighbors, all_neighbors) <= 0 or max_loss < 0:
         raise ValueError("samples must start above 0 and grow, and max_loss can't be negative")
 
-    sized = materialize(filter_min_ratings(cells, USER, 2))
+    sized, most_neighbors = materialize(filter_min_ratings(cells, USER, 2)), all_neighbors * n
+    shares, codes = side_by_side(
+        cells.sparkSession,
+        lambda: materialize(_shares(cells, sized, favourite_neighbors * n, most_neighbors)),
+        lambda: IdCodes.of_cells(cells),
+    )
 
     def lists(shares: DataFrame, most_neighbors: float) -> DataFrame:
         rated = materialize(lookup(cells, shares, "user_id"))
         needs = rated.groupBy("item_id").agg(F.max("share").alias("share"))
-        return top_of_sample(rated, materialize(_edges(sized, needs, most_neighbors)), ITEM, n)
+        edges = materialize(_edges(sized, needs, most_neighbors))
+        return top_of_sample(rated, edges, ITEM, n, codes)
 
-    most_neighbors = all_neighbors * n
-    shares = materialize(_shares(cells, sized, favourite_neighbors * n, most_neighbors))
     entries = materialize(lists(shares, most_neighbors))
     while True:
         users = _estimated_losses(entries, shares, n, tolerance)
@@ -81,11 +87,12 @@ def _edges(sized: DataFrame, needs: DataFrame, most_neighbors: float) -> DataFra
         as_side(targets, ITEM, "b"),
         "user_id",
         row="a",
-        column="b",
+        column=["b", "share_a"],
         aggregates=moment_sums(),
         where=lambda target: (target["lot_b"] < F.col("share_a")) & (target["b"] != F.col("a")),
     )
-    return filter_similarity(to_similarity(moments)).withColumnsRenamed({"a": "src", "b": "dst"})
+    edges = moments.select("a", "b", cosine_of_moments(), "share_a")
+    return filter_similarity(edges.toDF("src", "dst", "similarity", "widest"))
 
 
 def _shares(

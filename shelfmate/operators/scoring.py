@@ -31,6 +31,8 @@ LIST_LENGTH = 50
 
 ENTRY_SCHEMA = "user_id string, item_id string, score double, rank int"
 
+_SMALLEST_LOT = 2.0**-54
+
 
 def candidates(sources: DataFrame) -> DataFrame:
     """The rows of :func:`sources_of` as the terms behind the scores, for inspection.
@@ -41,14 +43,29 @@ def candidates(sources: DataFrame) -> DataFrame:
     return sources.select(*CELL, "src", "similarity", F.col("n").alias("n_ratings"), mean)
 
 
-def top_of_sample(cells: DataFrame, edges: DataFrame, axis: Axis, n: int) -> DataFrame:
+def top_of_sample(
+    cells: DataFrame, edges: DataFrame, axis: Axis, n: int, codes: IdCodes | None = None
+) -> DataFrame:
     """The ``n`` best exact scores in a random part of the unrated cells that neighbours reach.
 
     ``cells`` has a column ``share``, the same in all cells of one list's owner, that sets the size
     of the part. All owners draw the same lots, so a chosen cell is reached from all its sources.
+    ``edges`` has the ``widest`` share of each ``src``. They are packed once for every power of four
+    below it, so that a cell meets little more than its own share of them.
     """
-    linked = _with_seen_markers(edges, cells, axis).withColumn("lot", unit_hash(axis.column))
-    join = CodedJoin.of(_rated(cells, axis, "share"), linked, "src", axis.other, axis.column)
+
+    def level(share: str) -> Column:
+        return F.greatest(F.floor(-F.log(4.0, F.col(share) + _SMALLEST_LOT)), F.lit(0))
+
+    rated = _rated(cells, axis, "share").withColumn("level", level("share"))
+    linked = (
+        _linked(edges, axis, "widest")
+        .unionByName(seen_markers(cells, axis), allowMissingColumns=True)
+        .withColumn("lot", unit_hash(axis.column))
+        .withColumn("level", F.explode(F.sequence(level("widest"), level("lot"))))
+        .drop("widest")
+    )
+    join = CodedJoin.of(rated, linked, ["src", "level"], axis.other, axis.column, codes)
     sums = aggregate_paths(
         join.tiles(),
         row=axis.other,
@@ -200,8 +217,8 @@ def _rated(cells: DataFrame, axis: Axis, *extra: str) -> DataFrame:
     return cells.select(axis.other, F.col(axis.column).alias("src"), "n", "total", *extra)
 
 
-def _linked(edges: DataFrame, axis: Axis) -> DataFrame:
-    return edges.select("src", F.col("dst").alias(axis.column), "similarity")
+def _linked(edges: DataFrame, axis: Axis, *extra: str) -> DataFrame:
+    return edges.select("src", F.col("dst").alias(axis.column), "similarity", *extra)
 
 
 def _with_seen_markers(edges: DataFrame, cells: DataFrame, axis: Axis) -> DataFrame:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from shelfmate import ITEM, USER
+from shelfmate.models import sampled
 from shelfmate.models.sampled import sampled_lists
 from shelfmate.operators.lookalikes import near_duplicates, sampled_whole_cosine
 from shelfmate.operators.matrix import sample_profiles, to_cells
@@ -15,6 +16,7 @@ from shelfmate.plans.insights_sql import EXACT_PUBLISHER_REACH
 from shelfmate.plans.preparation_sql import TRAIN_TEST_SPLIT
 from shelfmate.plans.recommendations_sql import ALL_ITEM_BASED_SCORES, RECOMMEND_UNSEEN_BOOKS
 from shelfmate.plans.similarities_sql import ALL_DUPLICATE_READERS, WHOLE_COLUMN_COSINE
+from tests import brute_force
 from tests.comparison import assert_rows, run_sql
 from tests.helpers import links_frame, ratings_frame
 
@@ -53,6 +55,23 @@ def test_samples_that_lose_too_much_are_widened(spark, odd_data):
     assert share_of_good_entries(widened, odd_data) >= 0.97
 
 
+def test_a_long_profile_is_sampled_before_it_is_paired(spark, monkeypatch):
+    rows = [("hoarder", str(book), 1.0 + book % 3) for book in range(300)]
+    rows += [(str(user), str(7 * user + n), 9.0 - n) for user in range(30) for n in range(2)]
+    n_edges, score = [], sampled.top_of_sample
+
+    def count_and_score(cells, edges, *settings):
+        n_edges.append(edges.count())
+        return score(cells, edges, *settings)
+
+    monkeypatch.setattr(sampled, "top_of_sample", count_and_score)
+    entries = sampled_lists(to_cells(ratings_frame(spark, rows)), n=1, max_loss=1).collect()
+    assert n_edges[0] < 300 * 299 / 10
+    exact = {(user, book): value for user, book, value in brute_force.scores(rows, True)}
+    assert len(entries) == 30
+    assert all(entry.score == pytest.approx(exact[entry[:2]]) for entry in entries)
+
+
 def test_duplicate_readers_are_exact_and_nearly_complete(spark, medium_data):
     found = set(map(tuple, similarities.approx_duplicate_readers(spark, medium_data).collect()))
     wanted = set(truth(ALL_DUPLICATE_READERS, medium_data).itertuples(index=False, name=None))
