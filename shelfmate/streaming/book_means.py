@@ -51,10 +51,10 @@ class BookMeans(StreamJob):
     def prepare(self, feed: DataFrame) -> DataFrame:
         export_package(self._spark)
         n_groups = settle_number(self._spark, f"{self._path}/state-groups", self._n_groups)
-        events = valid_events(feed).withColumn("moment", F.unix_micros("rated_at"))
-        group = F.pmod(F.xxhash64(*CELL), F.lit(n_groups)).alias("group")
+        events = valid_events(feed).withColumn("moment", F.unix_micros("rated_at"))[_DECISION]
         return (
-            events.select(group, *_DECISION)
+            events.mapInPandas(_latest_of_each_cell, events.schema)
+            .withColumn("group", F.pmod(F.xxhash64(*CELL), F.lit(n_groups)))
             .groupBy("group")
             .applyInPandasWithState(
                 _override, _TALLY_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
@@ -70,6 +70,15 @@ class BookMeans(StreamJob):
         self.figures.replace(version, figures)
 
 
+def _latest_of_each_cell(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Thin the events out before the shuffle, so that a shared login's repeats swamp no task."""
+    for events in batches:
+        in_order = events.sort_values(["moment", "event_id"])
+        # Pandas would take two ids for equal if they differ only behind a NUL character.
+        cells = zip(*(in_order[name] for name in CELL))
+        yield in_order.iloc[list({cell: place for place, cell in enumerate(cells)}.values())]
+
+
 def _override(
     _: tuple, batches: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
