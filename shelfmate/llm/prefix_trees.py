@@ -17,7 +17,7 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _ROUNDING = 4 * float(np.finfo(float).eps)
 _QUERIES_AT_ONCE = 48
 _ROWS_AT_ONCE = 4096
-_PENDING_PAIRS = 500_000
+_SPARE_PAIRS = 500_000
 
 
 class Rows(NamedTuple):
@@ -95,7 +95,7 @@ class Shortlist:
         self._vectors = queries.vectors.astype(float)
         lengths = np.hypot.reduce(self._vectors, axis=1, initial=0)
         self._slack = _ROUNDING * self._vectors.shape[1] * radius * lengths
-        self._pairs, self._n_pending = [np.empty(0, np.int64)], 0
+        self._hits, self._n_pending = [(np.empty(0, np.int64), np.empty(0))], 0
         self.n_scored = np.zeros(len(floors), np.int64)
 
     def show(self, order: np.ndarray, asking: np.ndarray, starts: np.ndarray, stops: np.ndarray):
@@ -112,10 +112,12 @@ class Shortlist:
                 places = covered[first : first + _ROWS_AT_ONCE]
                 is_reached = (starts[run, None] <= places) & (places < stops[run, None])
                 self._score(asking[run], order[places], is_reached)
+        if self._n_pending > 1.5 * self._k * len(self._floors):
+            self._raise_floors()
 
     def best(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Queries, rows and scores. These are summed from left to right, so equal vectors tie."""
-        pairs = np.unique(np.concatenate(self._pairs))
+        pairs = self._raise_floors()
         queries, rows = np.divmod(pairs, len(self._rows.ids))
         scores = np.empty(len(pairs))
         for first in range(0, len(pairs), _ROWS_AT_ONCE):
@@ -124,9 +126,21 @@ class Shortlist:
             scores[part] = terms.cumsum(axis=1)[:, -1]
         order = np.lexsort((self._rows.ids[rows], -scores, queries))
         kept = order[np.arange(len(pairs)) - np.searchsorted(queries, queries) < self._k]
-        self._pairs, self._n_pending = [pairs[kept]], 0
+        self._hits, self._n_pending = [(pairs[kept], scores[kept])], len(kept)
         return queries[kept], rows[kept], scores[kept]
 
+    def _raise_floors(self) -> np.ndarray:
+        """Pool the hits of all trees so far, and return the sorted pairs that stay in the race."""
+        pairs, scores = map(np.concatenate, zip(*self._hits))
+        pairs, firsts = np.unique(pairs, return_index=True)
+        queries, scores = pairs // len(self._rows.ids), scores[firsts]
+        places = np.arange(len(pairs)) - np.searchsorted(queries, queries)
+        kth = np.lexsort((-scores, queries))[places == self._k - 1]
+        self._floors[queries[kth]] = np.maximum(self._floors[queries[kth]], scores[kth])
+        stays = scores >= self._bars(queries)[:, 0]
+        self._hits, self._n_pending = [(pairs[stays], scores[stays])], stays.sum()
+        return pairs[stays]
+
     def _score(self, queries: np.ndarray, rows: np.ndarray, is_reached: np.ndarray) -> None:
         scores = self._vectors[queries] @ self._rows.vectors.take(rows, axis=0).astype(float).T
         is_hit = is_reached & (self._queries.ids[queries, None] != self._rows.ids[rows])
@@ -137,9 +151,10 @@ class Shortlist:
             self._floors[queries[crowded]] = np.partition(hits, -self._k)[:, -self._k]
             is_hit[crowded] = hits >= self._bars(queries[crowded])
         hit_queries, hit_rows = np.divmod(np.flatnonzero(is_hit), len(rows))
-        self._pairs.append(queries[hit_queries] * len(self._rows.ids) + rows[hit_rows])
+        pairs = queries[hit_queries] * len(self._rows.ids) + rows[hit_rows]
+        self._hits.append((pairs, scores[hit_queries, hit_rows]))
         self._n_pending += len(hit_rows)
-        if self._n_pending > _PENDING_PAIRS:
+        if self._n_pending > self._k * len(self._floors) + _SPARE_PAIRS:
             self.best()
 
     def _bars(self, queries: np.ndarray) -> np.ndarray:
