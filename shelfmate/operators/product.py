@@ -123,14 +123,26 @@ def _paths_by_row(tiles: Tiles, row: list[str], where: PathFilter | None) -> Dat
 
     Sorting the few packs makes the many paths arrive row by row, in runs of falling ids. The
     aggregate then stays within the processor's cache, and a ranking finds its ties in order.
+
+    A pack that travels whole is first turned into one plain array per value, which takes about half
+    the bytes of an array of structs. A filtered one differs for every row, so that wouldn't pay.
     """
+
+    def by_row(packs: DataFrame) -> DataFrame:
+        packed = tiles.place(tiles.left).join(packs.hint("merge"), tiles.keys)
+        if where is not None:
+            packed = packed.withColumn("_pack", F.filter("_pack", where))
+        return packed.repartition(tiles.n_tasks, *row).sortWithinPartitions(*row)
+
     pack = F.sort_array(F.collect_list(_payload(tiles)), asc=False).alias("_pack")
     packs = tiles.place(tiles.right).groupBy(tiles.keys).agg(pack)
-    packed = tiles.place(tiles.left).join(packs.hint("merge"), tiles.keys)
     if where is not None:
-        packed = packed.withColumn("_pack", F.filter("_pack", where))
-    by_row = packed.repartition(tiles.n_tasks, *row).sortWithinPartitions(*row)
-    return by_row.select(*tiles.left.columns, F.inline("_pack"))
+        return by_row(packs).select(*tiles.left.columns, F.inline("_pack"))
+    values = tiles.right.drop(*tiles.keys).columns
+    arrays = packs.select(*tiles.keys, *(F.col("_pack")[name].alias(name) for name in values))
+    places = by_row(arrays).select("*", F.posexplode(values[0]).alias("_place", "_first"))
+    unpacked = (F.col(name)[F.col("_place")].alias(name) for name in values)
+    return places.select(*tiles.left.columns, *unpacked)
 
 
 def _heavy_rows(tiles: Tiles, row: list[str]) -> DataFrame | None:
