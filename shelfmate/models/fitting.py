@@ -7,14 +7,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from shelfmate.concurrency import side_by_side
+from shelfmate.models.coded import CodedNeighborModel
 from shelfmate.models.implied import ImpliedNeighborModel
 from shelfmate.models.neighbors import NeighborModel, PairMode
 from shelfmate.models.recommender import Recommender
 from shelfmate.operators.axis import ITEM, Axis
 from shelfmate.operators.dictionary import IdCodes
 from shelfmate.operators.matrix import to_cells
-from shelfmate.operators.pairs import aggregate_pair_tiles, avoidable_hubs, pair_tiles
-from shelfmate.operators.similarity import filter_similarity, moment_sums, to_similarity
+from shelfmate.operators.pairs import avoidable_hubs, pair_tiles
 from shelfmate.sources.scratch import materialize
 
 
@@ -28,18 +28,19 @@ def fit_recommender(ratings: DataFrame, axis: Axis = ITEM, pairs: PairMode = "al
     return recommender_from_cells(materialize(to_cells(ratings)), axis)
 
 
-def recommender_from_cells(cells: DataFrame, axis: Axis = ITEM) -> Recommender:
-    """Store every pair of neighbours, unless a few profiles would cause a large part of them."""
-    model, codes = side_by_side(
-        cells.sparkSession, lambda: _similarities(cells, axis), lambda: IdCodes.of_cells(cells)
-    )
-    return replace(model, codes=codes)
-
+def recommender_from_cells(
+    cells: DataFrame, axis: Axis = ITEM, codes: IdCodes | None = None
+) -> Recommender:
+    """Store every pair of neighbours, unless a few profiles would cause a large part of them.
 
-def _similarities(cells: DataFrame, axis: Axis) -> Recommender:
-    tiles = pair_tiles(cells, axis)
+    Models that are to be combined must be given the same ``codes`` for the ids of ``cells``.
+    """
+    tiles, codes = side_by_side(
+        cells.sparkSession,
+        lambda: pair_tiles(cells, axis),
+        lambda: codes or IdCodes.of_cells(cells),
+    )
     hubs = avoidable_hubs(cells, axis, tiles)
     if hubs is not None:
-        return ImpliedNeighborModel.from_cells(cells, axis, hubs)
-    pairs = to_similarity(aggregate_pair_tiles(tiles, moment_sums()))
-    return NeighborModel(axis, cells, materialize(filter_similarity(pairs)))
+        return replace(ImpliedNeighborModel.from_cells(cells, axis, hubs), codes=codes)
+    return CodedNeighborModel.from_tiles(cells, axis, tiles, codes)

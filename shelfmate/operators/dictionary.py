@@ -7,7 +7,7 @@ codes keep the order of the texts, and so every tie falls as it would between th
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -72,6 +72,20 @@ class IdCodes:
         """Code the users and the books of a rating matrix."""
         return cls.of(dict.fromkeys(CELL, cells))
 
+    def only(self, name: str) -> IdCodes:
+        """The codes of one column alone."""
+        return IdCodes({name: self.dictionaries[name]})
+
+    def also_for(self, columns: Iterable[str], name: str) -> IdCodes:
+        """These codes, with those of ``name`` applied to further ``columns`` of such ids."""
+        return IdCodes({**self.dictionaries, **dict.fromkeys(columns, self.dictionaries[name])})
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """:meth:`encode` as a stored table, which a dictionary too large to broadcast leaves."""
+        fits = [codes.fits for name in rows.columns if (codes := self.dictionaries.get(name))]
+        coded = self.encode(rows)
+        return coded if fits and not fits[-1] else materialize(coded)
+
     def encode(self, rows: DataFrame) -> DataFrame:
         """``rows`` with codes for ids."""
         for name in filter(self.dictionaries.__contains__, rows.columns):

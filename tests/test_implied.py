@@ -5,7 +5,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from shelfmate import ITEM, USER, NeighborModel, fit_recommender
+from shelfmate import ITEM, USER, fit_recommender
+from shelfmate.models.coded import CodedNeighborModel
 from shelfmate.models.hybrid import hybrid_lists
 from shelfmate.models.implied import ImpliedNeighborModel
 from shelfmate.operators.matrix import CELL_SCHEMA, to_cells
@@ -63,7 +64,7 @@ def fit(spark, rows, axis):
 
 def test_ordinary_ratings_get_a_table_of_all_pairs(spark, rows):
     ordinary = [row for row in rows if row[0] != "hoarder"]
-    assert isinstance(fit_recommender(ratings_frame(spark, ordinary)), NeighborModel)
+    assert isinstance(fit_recommender(ratings_frame(spark, ordinary)), CodedNeighborModel)
 
 
 def test_every_score_comes_from_a_small_table(spark, rows):
@@ -139,7 +140,7 @@ def test_hybrid_lists_skip_the_hub_s_pairs_and_most_of_its_books(spark, rows, wr
 
 def test_hubs_with_the_same_books_are_paired_up(spark):
     rows = [(hoarder, str(book), 5.0) for hoarder in "ABC" for book in range(100)]
-    assert isinstance(fit_recommender(ratings_frame(spark, rows)), NeighborModel)
+    assert isinstance(fit_recommender(ratings_frame(spark, rows)), CodedNeighborModel)
 
 
 @pytest.mark.parametrize(
