@@ -10,6 +10,8 @@ from __future__ import annotations
 from datetime import datetime, timezone
 from hashlib import sha256
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ from shelfmate.llm.sharding import assign_shards
 from shelfmate.llm.simhash import near_duplicates
 from shelfmate.llm.url_filter import judge_urls, mine_rules
 from shelfmate.llm.vector_codes import compress_vectors
-from shelfmate.llm.vectors import is_finite
+from shelfmate.llm.vectors import as_matrix, is_finite
 from shelfmate.llm.warc import read_records, write_archives
 from shelfmate.llm.whitening import Moments, fit_whitening, identity_error
 from shelfmate.operators.skew import lookup_small
@@ -176,11 +178,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to 32 whitened components of every vector, one row each, with figures of the fit.
 
-    The vectors are taken in fixed point, in steps of 1/64 from an offset of a million.
+    The vectors are taken in fixed point, in steps of 1/64 from an offset of a million. One with
+    a value of 2**56 or more in size, which nears the end of a bigint in that form, takes no part.
     """
     vectors = read_corpus(spark, data_dir, "embeddings")
     steps = F.transform("embedding", lambda value: F.floor(64 * value.cast("double")) + 1_000_000)
-    fixed = materialize(vectors.select("vec_id", F.when(is_finite(), steps).alias("embedding")))
+    in_range = is_finite(bound=2.0**56)
+    fixed = materialize(vectors.select("vec_id", F.when(in_range, steps).alias("embedding")))
     model = fit_whitening(fixed, components=32)
     deviation = _deviation(model.moments).alias("deviation")
     rows = materialize(model.transform(fixed).select("vec_id", deviation, "whitened"))
@@ -192,19 +196,24 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
         "deviation",
         F.col("col").alias("whitened"),
         explained[F.col("pos")].alias("explained"),
-        F.lit(identity_error(rows)).alias("identity_error"),
+        F.lit(identity_error(rows, len(model.variances))).alias("identity_error"),
     )
 
 
 def _deviation(moments: Moments) -> Column:
-    """The exact square of ``n`` times a vector's distance from the mean; null beyond a bigint."""
-    sums = F.lit(list(map(int, moments.sums))).cast("array<long>")
+    """The exact square of ``n`` times a vector's distance from the mean.
 
-    def offset(value: Column, total: Column) -> Column:
-        return F.try_subtract(F.try_multiply(value, F.lit(moments.count)), total)
-
-    return F.aggregate(
-        F.zip_with("embedding", sums, offset),
-        F.lit(0).cast("long"),
-        lambda total, term: F.try_add(total, F.try_multiply(term, term)),
-    )
+    It is null beyond a bigint, or if the sums are too large to have been added up exactly.
+    """
+    count, sums, _ = moments
+    if np.abs(sums).max(initial=0) >= 2**53:
+        return F.lit(None).cast("long")
+
+    def squares(lists: pa.Array) -> pa.Array:
+        """Whole numbers wrap around, first into the negative; doubles show how far they went."""
+        points = as_matrix(lists)
+        exact = np.square(count * points - sums.astype(np.int64)).sum(axis=1)
+        rough = np.square(float(count) * points - sums).sum(axis=1)
+        return pa.array(exact, mask=(exact < 0) | (rough > 1.5 * 2**63))
+
+    return F.arrow_udf(squares, "long")("embedding")

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from shelfmate.llm.workers import prepare_workers
 
 
-def is_finite(name: str = "embedding") -> Column:
-    """True for a vector that isn't null or empty and holds no null or non-finite value.
+def is_finite(name: str = "embedding", bound: float = math.inf) -> Column:
+    """True for a vector that isn't null or empty and holds only numbers below ``bound`` in size.
 
     NaN is greater than any number, and a search gives null if it meets a null and finds nothing.
     """
-    is_bounded = (F.array_min(name) > -math.inf) & (F.array_max(name) < math.inf)
+    is_bounded = (F.array_min(name) > -bound) & (F.array_max(name) < bound)
     return is_bounded & ~F.array_contains(name, math.inf)
 
 

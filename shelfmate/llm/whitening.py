@@ -84,13 +84,13 @@ def fit_whitening(vectors: DataFrame, components: int) -> Whitening:
     return Whitening(fitted, variances[varies], axes[:, varies])
 
 
-def moments(vectors: DataFrame, name: str = "embedding") -> Moments:
-    """The moments of the usable vectors in the column ``name``, in two passes.
+def moments(vectors: DataFrame, name: str = "embedding", width: int | None = None) -> Moments:
+    """The moments of the usable vectors in ``name``: two passes, and a third to find ``width``.
 
     Vectors are centred before they are multiplied, so a large common offset costs no digits. The
     little that rounding leaves of it is measured in the same pass and taken off too.
     """
-    width = common_width(vectors, name)
+    width = common_width(vectors, name) if width is None else width
     if not width:
         return Moments(0, np.empty(0), np.empty((0, 0)))
     usable = vectors.where(is_complete(width, name)).select(name)
@@ -106,9 +106,9 @@ def moments(vectors: DataFrame, name: str = "embedding") -> Moments:
     return Moments(int(count), sums, products[:-1, :-1] - np.outer(residue, residue))
 
 
-def identity_error(whitened: DataFrame) -> float:
+def identity_error(whitened: DataFrame, width: int | None = None) -> float:
     """The largest entry by which the covariance of ``whitened`` differs from the identity."""
-    covariance = moments(whitened, "whitened").covariance
+    covariance = moments(whitened, "whitened", width).covariance
     return float(np.abs(covariance - np.eye(len(covariance))).max(initial=0))
 
 

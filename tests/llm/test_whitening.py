@@ -85,5 +85,15 @@ def test_odd_rows_extra_columns_and_axes_without_variance(spark):
     assert [row.whitened for row in fit_whitening(equal, 32).transform(equal).collect()] == [[], []]
 
 
+@pytest.mark.parametrize("far", [2**24, 2**25 + 2**24, 2**26, 2**40, 2**55])
+def test_huge_values_give_an_exact_deviation_or_none(spark, tmp_path, far):
+    rows = [(1, [0.0, 0.0]), (2, [float(far), 0.0]), (3, [1e30, 0.0]), (4, [0.0, -1e30])]
+    frame(spark, VECTORS, rows).write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = whitened_embeddings(spark, str(tmp_path)).sort("vec_id").collect()
+    deviation = (64 * far) ** 2 if (64 * far) ** 2 < 2**63 else None
+    assert [row[:4] for row in found] == [(1, 1, 2, deviation), (2, 1, 2, deviation)]
+    np.testing.assert_allclose([abs(row.whitened) for row in found], 1)
+
+
 def test_no_rows(spark, empty_corpus):
     assert whitened_embeddings(spark, empty_corpus).isEmpty()
