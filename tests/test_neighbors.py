@@ -165,7 +165,7 @@ class TestFittedModel:
         assert_rows(top_scores(model.cells, edges, ITEM, 5), expected)
 
     def test_scores_are_aggregated_and_ranked_without_a_shuffle(self, model):
-        after_unpacking = plan_of(model.recommend()).split("Generate inline(_pack")[0]
+        after_unpacking = plan_of(model.recommend()).split("Generate posexplode(item_id")[0]
         assert "WindowGroupLimit" in after_unpacking
         assert "Exchange" not in after_unpacking
 
