@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmate.concurrency import side_by_side
+from shelfmate.operators.cutoffs import Cutoff
 from shelfmate.operators.dictionary import IdCodes
 from shelfmate.operators.product import CodedJoin, aggregate_paths
 from shelfmate.operators.ranking import rank_all
@@ -51,6 +52,7 @@ class RankedProduct:
             never share an entry. It is null for a list of which that isn't known.
         kind: a function of a right-hand row with few values, if the solo orders hold only among
             rows of one kind. Each kind then has heads of its own.
+        cutoff: thins out the paths of weighted means where no hub dominates.
     """
 
     on: str
@@ -60,6 +62,7 @@ class RankedProduct:
     solo_orders: Sequence[Sequence[Column]]
     family: Column | None = None
     kind: Column | None = None
+    cutoff: Cutoff | None = None
 
     def sums(
         self, left: DataFrame, right: DataFrame, n: int, codes: IdCodes | None = None
@@ -72,7 +75,7 @@ class RankedProduct:
             if (skipped[0] or 0) > join.measured.total_rows * (1 - 1 / _MIN_SAVING):
                 coded = map(join.codes.encode, (left, right, anchors))
                 return self._sums_around_hubs(*coded), join.codes
-        return self._sum_paths(join.tiles()), join.codes
+        return self._sum_paths(join.tiles(), cutoff=self.cutoff), join.codes
 
     def _sums_around_hubs(self, left: DataFrame, right: DataFrame, anchors: DataFrame) -> DataFrame:
         """An anchor meets only a head of its hub's list; every other link meets a whole list."""
@@ -119,12 +122,16 @@ class RankedProduct:
         offered = lookup_small(placed, choices, self.row, "left")
         return offered.withColumn("_link", chosen).select(*entries.columns, "_link.*")
 
-    def _sum_paths(self, tiles: Tiles, counts: Column | None = None) -> DataFrame:
+    def _sum_paths(
+        self, tiles: Tiles, counts: Column | None = None, cutoff: Cutoff | None = None
+    ) -> DataFrame:
         totals = [
             F.sum(term if counts is None else F.when(counts, term)).alias(name)
             for name, term in self.terms.items()
         ]
-        return aggregate_paths(tiles, row=self.row, column=self.column, aggregates=totals)
+        return aggregate_paths(
+            tiles, row=self.row, column=self.column, aggregates=totals, cutoff=cutoff
+        )
 
     def _anchors(self, left: DataFrame, right: DataFrame, n: int) -> DataFrame:
         """Each row's links to its longest lists, where skipping pays, with the head's length.

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfmate.concurrency import side_by_side
 from shelfmate.limits import Limits
+from shelfmate.operators.cutoffs import Cutoff
 from shelfmate.operators.dictionary import IdCodes
 from shelfmate.operators.skew import Names, as_list, drop_keys, dwarfs, keep_keys
 from shelfmate.operators.tiling import Tiles, cut_into_tiles
@@ -95,8 +96,12 @@ def aggregate_paths(
     column: Names,
     aggregates: Sequence[Column],
     where: PathFilter | None = None,
+    cutoff: Cutoff | None = None,
 ) -> DataFrame:
-    """:func:`sparse_product` for a join that has been measured already."""
+    """:func:`sparse_product` for a join that has been measured already.
+
+    A ``cutoff`` lets an unfiltered product leave out entries that can't be on their row's list.
+    """
     row = as_list(row)
 
     def aggregate(paths: DataFrame) -> DataFrame:
@@ -104,8 +109,9 @@ def aggregate_paths(
 
     heavy = _heavy_rows(tiles, row)
     if heavy is None:
-        return aggregate(_paths_by_row(tiles, row, where))
-    light_paths = _paths_by_row(replace(tiles, left=drop_keys(tiles.left, heavy)), row, where)
+        return aggregate(_paths_by_row(tiles, row, where, cutoff))
+    light = replace(tiles, left=drop_keys(tiles.left, heavy))
+    light_paths = _paths_by_row(light, row, where, cutoff)
     heavy_left = keep_keys(tiles.left, heavy)
     heavy_right = keep_keys(tiles.right, heavy_left.select(tiles.keys))
     heavy_paths = replace(tiles, left=heavy_left, right=heavy_right).join()
@@ -118,7 +124,9 @@ def _payload(tiles: Tiles) -> Column:
     return F.struct(*(name for name in tiles.right.columns if name not in tiles.keys))
 
 
-def _paths_by_row(tiles: Tiles, row: list[str], where: PathFilter | None) -> DataFrame:
+def _paths_by_row(
+    tiles: Tiles, row: list[str], where: PathFilter | None, cutoff: Cutoff | None
+) -> DataFrame:
     """The joined rows, filtered before they are shuffled and partitioned by ``row``.
 
     Sorting the few packs makes the many paths arrive row by row, in runs of falling ids. The
@@ -135,14 +143,25 @@ def _paths_by_row(tiles: Tiles, row: list[str], where: PathFilter | None) -> Dat
         return packed.repartition(tiles.n_tasks, *row).sortWithinPartitions(*row)
 
     pack = F.sort_array(F.collect_list(_payload(tiles)), asc=False).alias("_pack")
-    packs = tiles.place(tiles.right).groupBy(tiles.keys).agg(pack)
+    by_key = tiles.place(tiles.right).groupBy(tiles.keys)
     if where is not None:
-        return by_row(packs).select(*tiles.left.columns, F.inline("_pack"))
+        return by_row(by_key.agg(pack)).select(*tiles.left.columns, F.inline("_pack"))
     values = tiles.right.drop(*tiles.keys).columns
-    arrays = packs.select(*tiles.keys, *(F.col("_pack")[name].alias(name) for name in values))
-    places = by_row(arrays).select("*", F.posexplode(values[0]).alias("_place", "_first"))
-    unpacked = (F.col(name)[F.col("_place")].alias(name) for name in values)
-    return places.select(*tiles.left.columns, *unpacked)
+
+    def arrays(*figures: Column) -> DataFrame:
+        split = {name: F.col("_pack")[name] for name in values}
+        return by_row(by_key.agg(pack, *figures).withColumns(split).drop("_pack"))
+
+    def unpacked(packs: DataFrame) -> DataFrame:
+        places = packs.select("*", F.posexplode(values[0]).alias("_place", "_first"))
+        return places.withColumns({name: F.col(name)[F.col("_place")] for name in values})
+
+    if cutoff is not None and cutoff.pays(tiles):
+        marked = cutoff.mark(arrays(cutoff.pack_figure()), row, tiles.keys)
+        paths = unpacked(marked).where(cutoff.admits())
+    else:
+        paths = unpacked(arrays())
+    return paths.select(*tiles.left.columns, *values)
 
 
 def _heavy_rows(tiles: Tiles, row: list[str]) -> DataFrame | None:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfmate.functions.numbers import ratio_or_zero, rounded, unit_hash
 from shelfmate.operators.axis import CELL, Axis
+from shelfmate.operators.cutoffs import Cutoff
 from shelfmate.operators.dictionary import IdCodes
 from shelfmate.operators.hubs import RankedProduct
 from shelfmate.operators.pairs import PAIR
@@ -132,18 +133,20 @@ def score_sums(
 
     A score with a single source is that cell's mean rating, or 0 if the similarity is 0. The two
     solo orders cover these two cases. ``family`` is as in :class:`RankedProduct`, for ``linked``.
+    Other ``terms`` needn't make a weighted mean of the ratings, so they get no cutoff.
     """
-    similarity = F.col("similarity")
+    similarity, mean, cutoff = F.col("similarity"), F.try_divide("total", "n"), None
     if per == axis.other:
         left, right, listed = rated, linked, axis.column
         orders = [descending(similarity > 0, listed), descending(similarity == 0, listed)]
+        cutoff = None if terms else Cutoff(n, listed, mean, similarity > 0)
     elif per == axis.column:
         left, right, listed, family = linked, rated, axis.other, None
-        mean = rounded(F.try_divide("total", "n"))
-        orders = [descending(mean, listed), descending(listed)]
+        orders = [descending(rounded(mean), listed), descending(listed)]
     else:
         raise ValueError(f"per must be one of {CELL}, not {per!r}")
-    product = RankedProduct("src", per, listed, terms or score_terms(), orders, family)
+    terms = terms or score_terms()
+    product = RankedProduct("src", per, listed, terms, orders, family, cutoff=cutoff)
     return product.sums(left, right, n, codes)
 
 

@@ -43,6 +43,7 @@ class Tiles:
         total_rows: rows that the whole join reads and yields.
         largest_output: rows that its largest key yields.
         hub_output: rows that all its hubs yield.
+        left_rows: rows on the left.
         used_right: right-hand rows that find a partner.
         longest_right: most right-hand rows that one left-hand row meets.
     """
@@ -53,6 +54,7 @@ class Tiles:
     total_rows: float
     largest_output: float
     hub_output: float
+    left_rows: float
     used_right: float
     longest_right: float
 
@@ -110,6 +112,7 @@ def cut_into_tiles(left: DataFrame, right: DataFrame, on: Names) -> Tiles:
         "total_rows": F.sum(F.col("left_rows") + F.col("right_rows") + output),
         "largest_output": F.max(output),
         "hub_output": F.sum(F.when(is_hub, output)),
+        "left_rows": F.sum("left_rows"),
         "used_right": F.sum(used_right),
         "longest_right": F.max(used_right),
     }
