@@ -48,7 +48,7 @@ def _sorted(table: pa.Table) -> pa.Table:
         if not pa.types.is_nested(field.type):
             keys[field.name] = table[field.name]
         elif pa.types.is_list(field.type) and pa.types.is_string(field.type.value_type):
-            keys[field.name] = pc.binary_join(table[field.name], "|")
+            keys[field.name] = pc.binary_join(table[field.name].cast(pa.list_(pa.string())), "|")
     return table.take(pc.sort_indices(pa.table(keys), [(name, "ascending") for name in keys]))
 
 
