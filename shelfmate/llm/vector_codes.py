@@ -8,6 +8,7 @@ no vector is ever shuffled. Whole numbers make the result the same under any par
 
 from __future__ import annotations
 
+import json
 import math
 import pickle
 from collections.abc import Iterable, Iterator
@@ -15,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -59,10 +60,41 @@ class CodeOptions:
 
 @dataclass(frozen=True)
 class Compression:
-    """The ``codebooks`` by part, entry and place, and the ``rows`` that are coded by them."""
+    """The ``codebooks`` by part, entry and place, and the ``rows`` that are coded by them.
+
+    They were fitted with ``options`` to vectors of ``width`` values.
+    """
 
     codebooks: np.ndarray
     rows: DataFrame
+    width: int
+    options: CodeOptions
+
+    def encode(self, vectors: DataFrame) -> DataFrame:
+        """Code further vectors by these codebooks, so that stored codes stay valid.
+
+        Odd rows and extra columns fare as in :func:`compress_vectors`, with the fitted length.
+        """
+        usable = vectors.where(is_complete(self.width))
+        if not self.width:
+            return _without_codes(usable)
+        return _encode(_plant_trees(usable, self.options), self.codebooks)
+
+    def decode(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the ``embedding`` that each ``code`` stands for, in one projection.
+
+        It is null for a code that is null, has another length or names an entry that doesn't
+        exist. Every row stays, a column ``embedding`` is replaced, and all others pass through.
+        """
+        entries = json.dumps((self.codebooks / self.options.scale).tolist())
+        codebooks = F.from_json(F.lit(entries), "array<array<array<double>>>")
+
+        def chosen(codebook: Column, part: Column) -> Column:
+            index = F.conv(F.hex(F.substring("code", part + 1, 1)), 16, 10)
+            return F.get(codebook, index.cast("int"))
+
+        vector = F.slice(F.flatten(F.transform(codebooks, chosen)), 1, self.width)
+        return rows.withColumn("embedding", F.when(F.length("code") == self.options.parts, vector))
 
 
 def compress_vectors(vectors: DataFrame, options: CodeOptions = CodeOptions()) -> Compression:
@@ -81,16 +113,20 @@ def compress_vectors(vectors: DataFrame, options: CodeOptions = CodeOptions()) -
     width = common_width(vectors)
     usable = vectors.where(is_complete(width))
     if not width:
-        nothing = {"code": F.lit(None).cast("binary"), "error": F.lit(None).cast("long")}
-        no_rows = usable.drop("embedding").withColumns(nothing)
-        return Compression(np.empty((options.parts, 0, 0), np.int64), no_rows)
+        no_entries = np.empty((options.parts, 0, 0), np.int64)
+        return Compression(no_entries, _without_codes(usable), width, options)
 
     seeds = usable.orderBy(F.asc_nulls_last("vec_id"), "embedding").limit(options.entries)
     codebooks = _parts_of(seeds.select("embedding").toArrow()[0], options).astype(np.int64)
     blocks = _plant_trees(usable, options)
     for _ in range(options.rounds):
         codebooks = _improved(codebooks, blocks)
-    return Compression(codebooks, _encode(blocks, codebooks))
+    return Compression(codebooks, _encode(blocks, codebooks), width, options)
+
+
+def _without_codes(no_rows: DataFrame) -> DataFrame:
+    nothing = {"code": F.lit(None).cast("binary"), "error": F.lit(None).cast("long")}
+    return no_rows.drop("embedding").withColumns(nothing)
 
 
 def _parts_of(lists: pa.ChunkedArray, options: CodeOptions) -> np.ndarray:

@@ -8,8 +8,9 @@ import pytest
 
 from shelfmate.llm.quality import Threshold, judge_quality, keep_quality
 from shelfmate.llm.queries import document_quality
+from shelfmate.llm.queries_sql import DOCUMENT_QUALITY
 from shelfmate.llm.settings import QUALITY
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, assert_same_table
 from tests.helpers import plan_of
 from tests.llm.corpus import corpus_sql, documents_frame, prose, with_clashing_columns, words_of
 
@@ -44,6 +45,11 @@ def test_the_query_equals_plain_counting(spark, odd_corpus):
     assert not verdicts[True, True] and verdicts[False, True] > 10 * verdicts[False, False]
 
 
+def test_every_verdict_and_its_reasons_equal_the_sql(spark, odd_corpus):
+    judged = document_quality(spark, odd_corpus).toArrow()
+    assert_same_table(judged, corpus_sql(DOCUMENT_QUALITY, odd_corpus))
+
+
 def test_the_texts_are_split_once_in_one_projection(spark, odd_corpus):
     plan = plan_of(document_quality(spark, odd_corpus))
     assert not re.search("Exchange|Generate|Python|Arrow", plan)

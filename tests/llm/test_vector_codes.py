@@ -11,10 +11,11 @@ from hypothesis.extra.numpy import arrays
 
 from shelfmate.llm.anchor_tree import AnchorTree
 from shelfmate.llm.queries import embedding_codes
+from shelfmate.llm.queries_sql import EMBEDDING_CODES
 from shelfmate.llm.vector_codes import CodeOptions, compress_vectors
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, assert_same_table
 from tests.helpers import frame
-from tests.llm.corpus import VECTORS, finite_embeddings, with_clashing_columns
+from tests.llm.corpus import VECTORS, corpus_sql, finite_embeddings, with_clashing_columns
 
 
 def plain_distances(points, entries):
@@ -61,7 +62,7 @@ def test_clustered_points_are_assigned_by_whole_balls():
     assert np.count_nonzero(n_candidates) <= 32
 
 
-def test_the_query_equals_plain_k_means(spark, odd_corpus, tight_limits):
+def test_the_query_equals_plain_k_means_and_its_sql(spark, odd_corpus, tight_limits):
     rows = finite_embeddings(odd_corpus)
     codebooks, codes, errors = plain_codes([row["embedding"] for row in rows])
     by_label = Counter()
@@ -72,7 +73,32 @@ def test_the_query_equals_plain_k_means(spark, odd_corpus, tight_limits):
         (row["vec_id"], code.hex(), error, by_label[row["label"]], digest)
         for row, code, error in zip(rows, codes, errors)
     ]
-    assert_rows(embedding_codes(spark, odd_corpus), expected)
+    coded = embedding_codes(spark, odd_corpus)
+    assert_rows(coded, expected)
+    assert_same_table(coded.toArrow(), corpus_sql(EMBEDDING_CODES, odd_corpus))
+
+
+def test_later_vectors_get_their_nearest_entries_and_decode_to_within_their_error(spark):
+    points = np.random.default_rng(3).standard_normal((300, 5)).astype(np.float32)
+    table = frame(spark, VECTORS, [*enumerate(points.tolist()), (300, None), (301, [1.0])])
+    fitted = compress_vectors(table.where("vec_id < 200"), CodeOptions(2, entries=200, rounds=1))
+    later = with_clashing_columns(table.where("vec_id >= 200"))
+    found = fitted.decode(fitted.encode(later)).sort("vec_id").collect()
+    whole = np.floor(4096 * points[200:].astype(float))
+    halves = np.split(np.pad(whole, [(0, 0), (0, 1)]), 2, axis=1)
+    nearest = np.argmin(list(map(plain_distances, halves, fitted.codebooks)), axis=2).T
+    assert [list(row.code) for row in found] == nearest.tolist()
+    misses = whole - 4096 * np.array([row.embedding for row in found])
+    assert [row.error for row in found] == np.square(misses).sum(axis=1).tolist()
+
+
+def test_a_code_that_means_nothing_decodes_to_null(spark):
+    table = frame(spark, VECTORS, [(1, [0.5, -2.0])])
+    fitted, empty = (compress_vectors(table.limit(n), CodeOptions(2, rounds=0)) for n in (1, 0))
+    codes = frame(spark, "code binary", zip([b"\0\0", None, b"", b"\0\0\0", b"\0\1"]))
+    assert [row.embedding for row in fitted.decode(codes).collect()] == [[0.5, -2.0], *[None] * 4]
+    assert [row.embedding for row in empty.decode(codes).collect()] == [None] * 5
+    assert empty.encode(table).isEmpty() and fitted.encode(table.limit(0)).isEmpty()
 
 
 def test_blocks_partitions_and_a_hot_vector_change_nothing(spark):
