@@ -46,18 +46,24 @@ def sampled_lists(
     if growth <= 1 or min(favourite_neighbors, all_neighbors) <= 0 or max_loss < 0:
         raise ValueError("samples must start above 0 and grow, and max_loss can't be negative")
 
-    sized, most_neighbors = materialize(filter_min_ratings(cells, USER, 2)), all_neighbors * n
-    shares, codes = side_by_side(
+    # Lots are drawn from the texts, since codes differ with the partitioning.
+    cells, most_neighbors = cells.withColumn("lot", unit_hash("item_id")), all_neighbors * n
+    sized, codes = side_by_side(
         cells.sparkSession,
-        lambda: materialize(_shares(cells, sized, favourite_neighbors * n, most_neighbors)),
+        lambda: materialize(filter_min_ratings(cells, USER, 2)),
         lambda: IdCodes.of_cells(cells),
     )
+    shares, coded = side_by_side(
+        cells.sparkSession,
+        lambda: materialize(_shares(cells, sized, favourite_neighbors * n, most_neighbors)),
+        lambda: codes.store(sized),
+    )
 
     def lists(shares: DataFrame, most_neighbors: float) -> DataFrame:
-        rated = materialize(lookup(cells, shares, "user_id"))
+        rated = codes.store(lookup(cells, shares, "user_id"))
         needs = rated.groupBy("item_id").agg(F.max("share").alias("share"))
-        edges = materialize(_edges(sized, needs, most_neighbors))
-        return top_of_sample(rated, edges, ITEM, n, codes)
+        edges = materialize(_edges(coded, needs, most_neighbors))
+        return codes.decode(top_of_sample(rated, edges, ITEM, n))
 
     entries = materialize(lists(shares, most_neighbors))
     while True:
@@ -79,20 +85,20 @@ def _edges(sized: DataFrame, needs: DataFrame, most_neighbors: float) -> DataFra
     Every book of a long profile has the rest of it for neighbours, which bounds its share. So a
     profile is cut down to about ``most_neighbors`` targets before it is paired, with none missed.
     """
-    sources = materialize(lookup(sized, needs, "item_id").drop("group_size"))
+    sources = materialize(lookup(sized, needs, "item_id").drop("group_size", "lot"))
     is_drawn = F.col("lot") * (F.col("group_size") - 1) < most_neighbors + 1
-    targets = sized.withColumn("lot", unit_hash("item_id")).where(is_drawn).drop("group_size")
+    targets = sized.where(is_drawn).drop("group_size")
     moments = sparse_product(
         as_side(sources, ITEM, "a"),
         as_side(targets, ITEM, "b"),
         "user_id",
         row="a",
-        column=["b", "share_a"],
+        column=["b", "share_a", "lot_b"],
         aggregates=moment_sums(),
         where=lambda target: (target["lot_b"] < F.col("share_a")) & (target["b"] != F.col("a")),
     )
-    edges = moments.select("a", "b", cosine_of_moments(), "share_a")
-    return filter_similarity(edges.toDF("src", "dst", "similarity", "widest"))
+    edges = moments.select("a", "b", cosine_of_moments(), "share_a", "lot_b")
+    return filter_similarity(edges.toDF("src", "dst", "similarity", "widest", "lot"))
 
 
 def _shares(

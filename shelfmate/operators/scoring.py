@@ -15,13 +15,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmate.functions.numbers import ratio_or_zero, rounded, unit_hash
+from shelfmate.functions.numbers import ratio_or_zero, rounded
 from shelfmate.operators.axis import CELL, Axis
 from shelfmate.operators.cutoffs import Cutoff
 from shelfmate.operators.dictionary import IdCodes
 from shelfmate.operators.hubs import RankedProduct
 from shelfmate.operators.pairs import PAIR
-from shelfmate.operators.product import CodedJoin, aggregate_paths
+from shelfmate.operators.product import sparse_product
 from shelfmate.operators.ranking import descending, top_per_group
 from shelfmate.operators.skew import dwarfs, is_small, keep_keys, lookup
 from shelfmate.operators.tiling import Tiles, cut_into_tiles
@@ -44,15 +44,14 @@ def candidates(sources: DataFrame) -> DataFrame:
     return sources.select(*CELL, "src", "similarity", F.col("n").alias("n_ratings"), mean)
 
 
-def top_of_sample(
-    cells: DataFrame, edges: DataFrame, axis: Axis, n: int, codes: IdCodes | None = None
-) -> DataFrame:
+def top_of_sample(cells: DataFrame, edges: DataFrame, axis: Axis, n: int) -> DataFrame:
     """The ``n`` best exact scores in a random part of the unrated cells that neighbours reach.
 
     ``cells`` has a column ``share``, the same in all cells of one list's owner, that sets the size
     of the part. All owners draw the same lots, so a chosen cell is reached from all its sources.
-    ``edges`` has the ``widest`` share of each ``src``. They are packed once for every power of four
-    below it, so that a cell meets little more than its own share of them.
+    Both tables have the ``lot`` of the id that they lead to, and ``edges`` has the ``widest`` share
+    of each ``src``. They are packed once for every power of four below it, so that a cell meets
+    little more than its own share of them.
     """
 
     def level(share: str) -> Column:
@@ -60,22 +59,22 @@ def top_of_sample(
 
     rated = _rated(cells, axis, "share").withColumn("level", level("share"))
     linked = (
-        _linked(edges, axis, "widest")
-        .unionByName(seen_markers(cells, axis), allowMissingColumns=True)
-        .withColumn("lot", unit_hash(axis.column))
+        _linked(edges, axis, "widest", "lot")
+        .unionByName(seen_markers(cells, axis, "lot"), allowMissingColumns=True)
         .withColumn("level", F.explode(F.sequence(level("widest"), level("lot"))))
         .drop("widest")
     )
-    join = CodedJoin.of(rated, linked, ["src", "level"], axis.other, axis.column, codes)
-    sums = aggregate_paths(
-        join.tiles(),
+    sums = sparse_product(
+        rated,
+        linked,
+        ["src", "level"],
         row=axis.other,
         column=[axis.column, "share", "lot"],
         aggregates=[F.sum(term).alias(name) for name, term in score_terms().items()],
     )
     drawn = sums.where(F.col("lot") < F.col("share"))
     scores = drawn.where(F.col("seen") == 0).select(*CELL, _score(), "share")
-    return join.codes.decode(top_n(scores, axis.other, n))
+    return top_n(scores, axis.other, n)
 
 
 def top_scores(
@@ -150,13 +149,13 @@ def score_sums(
     return product.sums(left, right, n, codes)
 
 
-def seen_markers(cells: DataFrame, axis: Axis) -> DataFrame:
+def seen_markers(cells: DataFrame, axis: Axis, *extra: str) -> DataFrame:
     """A loop from each rated id to itself, to be given no similarity.
 
     A path over such a loop ends on a cell that has a rating. It flags the cell inside the scoring
     aggregate, which saves an anti-join over all scores.
     """
-    return cells.select(F.col(axis.column).alias("src"), axis.column).distinct()
+    return cells.select(F.col(axis.column).alias("src"), axis.column, *extra).distinct()
 
 
 def paths_to(wanted: DataFrame, cells: DataFrame, axis: Axis, *extra: str) -> DataFrame:
