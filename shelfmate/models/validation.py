@@ -8,31 +8,50 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmate.concurrency import for_each
 from shelfmate.functions.numbers import rounded
 from shelfmate.functions.ratings import split_bucket
 from shelfmate.models.fitting import recommender_from_cells
 from shelfmate.models.requested import requested_sources
 from shelfmate.operators.axis import CELL, ITEM, Axis
-from shelfmate.operators.evaluation import evaluate_lists, prediction_errors, with_scores
+from shelfmate.operators.evaluation import (
+    ERROR_SCHEMA,
+    evaluate_lists,
+    prediction_errors,
+    with_scores,
+)
 from shelfmate.operators.matrix import to_cells, to_links
 from shelfmate.operators.reshaping import report, stack
 from shelfmate.operators.scoring import LIST_LENGTH, weighted_mean
-from shelfmate.sources.scratch import materialize
+from shelfmate.sources.scratch import (
+    materialize,
+    scratch_path,
+    scratch_scope,
+    short_lived_shuffles,
+)
 
 
 def cross_validate(
     ratings: DataFrame, axis: Axis = ITEM, folds: int = 5, n: int = LIST_LENGTH
 ) -> DataFrame:
-    """The hold-out error of the lists with each fold in turn as the test set."""
+    """The hold-out error of the lists with each fold in turn as the test set.
+
+    A fold's model and shuffles are removed before the next fold starts, so all folds need the disk
+    of one. Only the users with a test row get a list, since no other list can match one.
+    """
+    spark = ratings.sparkSession
     own_fold = F.floor(split_bucket() * folds / 100)
     cells = materialize(to_cells(ratings).withColumn("fold", own_fold))
 
     def error(fold: int) -> DataFrame:
-        model = recommender_from_cells(cells.where(cells.fold != fold).drop("fold"), axis)
-        return materialize(evaluate_lists(model.recommend(n), ratings.where(own_fold == fold)))
+        path, test = scratch_path(spark, "error"), ratings.where(own_fold == fold)
+        with scratch_scope(spark), short_lived_shuffles(spark):
+            model = recommender_from_cells(cells.where(cells.fold != fold).drop("fold"), axis)
+            tested = cells.where(cells.fold == fold)
+            entries = model.recommend_for(tested, n) if axis == ITEM else model.recommend(n)
+            evaluate_lists(entries, test).write.parquet(path)
+        return spark.read.schema(ERROR_SCHEMA).parquet(path)
 
-    return stack(for_each(ratings.sparkSession, range(folds), error), "fold")
+    return stack({fold: error(fold) for fold in range(folds)}, "fold")
 
 
 def threshold_grid(

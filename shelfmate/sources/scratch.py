@@ -21,6 +21,7 @@ from shelfmate.concurrency import side_by_side
 from shelfmate.sources.filesystem import resolve
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _application_folders: dict[tuple[str, str], str] = {}
 _table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -36,7 +37,7 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     """Compute ``rows`` now and return the stored copy, read through ``session`` if given."""
     spark = session or rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd")
     stored = spark.read.schema(rows.schema).parquet(path)
     _table_folders[stored] = path
     return stored
@@ -75,6 +76,21 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         filesystem.delete(location, True)
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each query in the block as soon as it has finished.
+
+    Otherwise they stay until a garbage collection finds them, so a job of many large steps needs
+    the disk of all its steps together.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING, "false")
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
