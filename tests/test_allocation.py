@@ -42,3 +42,11 @@ def test_a_chain_of_refusals_and_a_book_that_everyone_is_offered(spark, tight_li
 
 def test_no_offers(spark):
     assert_rows(allocate(frame(spark, OFFERS, []), [F.col("turn")], 5, 3), [])
+
+
+def test_stock_and_room_carry_over_so_grants_are_numbered_only_once(spark, written_plans):
+    cells = [("a", "x"), ("a", "y"), ("a", "z"), ("b", "z"), ("c", "z"), ("d", "z"), ("c", "x")]
+    offers = [(*cell, turn) for turn, cell in enumerate(cells)]
+    grants = allocate(frame(spark, OFFERS, offers), [F.col("turn")], copies=2, per_user=2)
+    assert_rows(grants, one_by_one(offers, 2, 2))
+    assert sum("copy_number" in plan for plan in written_plans) == 1
