@@ -14,8 +14,8 @@ The argument holds for several hubs of one user at once if their lists have no e
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,6 +26,7 @@ from shelfmate.operators.cutoffs import Cutoff
 from shelfmate.operators.dictionary import IdCodes
 from shelfmate.operators.product import CodedJoin, aggregate_paths
 from shelfmate.operators.ranking import rank_all
+from shelfmate.operators.shortlists import Shortlist, is_large
 from shelfmate.operators.skew import keep_keys, lookup, lookup_small
 from shelfmate.operators.tiling import Tiles, cut_into_tiles
 from shelfmate.sources.scratch import materialize, materialize_all
@@ -69,13 +70,41 @@ class RankedProduct:
     ) -> tuple[DataFrame, IdCodes]:
         """Complete sums for at least each row's best ``n`` entries, and the codes for their ids."""
         join = CodedJoin.of(left, right, self.on, self.row, self.column, codes)
+        sums = self._shortcut(join, left, right, n)
+        if sums is None:
+            sums = self._sum_paths(join.tiles(), cutoff=self.cutoff)
+        return sums, join.codes
+
+    def lists(
+        self,
+        left: DataFrame,
+        right: DataFrame,
+        shortlist: Shortlist,
+        rank: Callable[[DataFrame], DataFrame],
+        codes: IdCodes | None = None,
+    ) -> DataFrame:
+        """The lists that ``rank`` makes of the sums. A large product leaves them to ``shortlist``."""
+        join = CodedJoin.of(left, right, self.on, self.row, self.column, codes)
+        sums = self._shortcut(join, left, right, shortlist.n)
+        if sums is not None:
+            return join.codes.decode(rank(sums))
+        has_codes = self.column in join.codes.dictionaries
+        if is_large(join.measured) and (has_codes or dict(right.dtypes)[self.column] == "bigint"):
+            # Owners are compared once per pack, so coding them would cost more than it saves.
+            listed = join.codes.only(self.column) if has_codes else IdCodes({})
+            return listed.decode(shortlist.of(replace(join, codes=listed).tiles()))
+        return join.codes.decode(rank(self._sum_paths(join.tiles(), cutoff=self.cutoff)))
+
+    def _shortcut(
+        self, join: CodedJoin, left: DataFrame, right: DataFrame, n: int
+    ) -> DataFrame | None:
+        """The sums without most of the hubs' paths, or None if too few could be skipped."""
         if join.measured.hubs_dominate:
             anchors = materialize(self._anchors(left, right, n))
             skipped = anchors.agg(F.sum((F.col("_length") - F.col(_HEAD)).cast("double"))).first()
             if (skipped[0] or 0) > join.measured.total_rows * (1 - 1 / _MIN_SAVING):
-                coded = map(join.codes.encode, (left, right, anchors))
-                return self._sums_around_hubs(*coded), join.codes
-        return self._sum_paths(join.tiles(), cutoff=self.cutoff), join.codes
+                return self._sums_around_hubs(*map(join.codes.encode, (left, right, anchors)))
+        return None
 
     def _sums_around_hubs(self, left: DataFrame, right: DataFrame, anchors: DataFrame) -> DataFrame:
         """An anchor meets only a head of its hub's list; every other link meets a whole list."""

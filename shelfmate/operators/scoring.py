@@ -23,6 +23,7 @@ from shelfmate.operators.hubs import RankedProduct
 from shelfmate.operators.pairs import PAIR
 from shelfmate.operators.product import sparse_product
 from shelfmate.operators.ranking import descending, top_per_group
+from shelfmate.operators.shortlists import Shortlist
 from shelfmate.operators.skew import dwarfs, is_small, keep_keys, lookup
 from shelfmate.operators.tiling import Tiles, cut_into_tiles
 from shelfmate.sources.scratch import materialize
@@ -96,10 +97,16 @@ def top_scores(
     """
     per = per or axis.other
     linked = _with_seen_markers(edges, cells, axis) if exclude_seen else _linked(edges, axis)
-    sums, codes = score_sums(_rated(cells, axis), linked, axis, per, n, codes=codes)
-    if exclude_seen:
-        sums = sums.where(F.col("seen") == 0)
-    return codes.decode(top_n(sums.select(*CELL, _score()), per, n))
+    product, left, right = _score_product(_rated(cells, axis), linked, axis, per, n)
+    step = 1 if per == axis.other else -1
+    values, weights = (("total", "similarity")[::step], ("n", "similarity")[::step])
+
+    def rank(sums: DataFrame) -> DataFrame:
+        unseen = sums.where(F.col("seen") == 0) if exclude_seen else sums
+        return top_n(unseen.select(*CELL, _score()), per, n)
+
+    shortlist = Shortlist(per, product.column, n, values, weights)
+    return product.lists(left, right, shortlist, rank, codes).select(*CELL, "score", "rank")
 
 
 def top_n(scores: DataFrame, per: str, n: int = LIST_LENGTH) -> DataFrame:
@@ -134,6 +141,20 @@ def score_sums(
     solo orders cover these two cases. ``family`` is as in :class:`RankedProduct`, for ``linked``.
     Other ``terms`` needn't make a weighted mean of the ratings, so they get no cutoff.
     """
+    product, left, right = _score_product(rated, linked, axis, per, n, terms, family)
+    return product.sums(left, right, n, codes)
+
+
+def _score_product(
+    rated: DataFrame,
+    linked: DataFrame,
+    axis: Axis,
+    per: str,
+    n: int,
+    terms: Mapping[str, Column] | None = None,
+    family: Column | None = None,
+) -> tuple[RankedProduct, DataFrame, DataFrame]:
+    """The product of :func:`score_sums`, with its left and right operand."""
     similarity, mean, cutoff = F.col("similarity"), F.try_divide("total", "n"), None
     if per == axis.other:
         left, right, listed = rated, linked, axis.column
@@ -145,8 +166,7 @@ def score_sums(
     else:
         raise ValueError(f"per must be one of {CELL}, not {per!r}")
     terms = terms or score_terms()
-    product = RankedProduct("src", per, listed, terms, orders, family, cutoff=cutoff)
-    return product.sums(left, right, n, codes)
+    return RankedProduct("src", per, listed, terms, orders, family, cutoff=cutoff), left, right
 
 
 def seen_markers(cells: DataFrame, axis: Axis, *extra: str) -> DataFrame:
