@@ -11,6 +11,7 @@ from shelfmate.operators.hubs import RankedProduct
 from shelfmate.operators.matrix import group_sizes
 from shelfmate.operators.product import aggregate_paths
 from shelfmate.operators.ranking import descending, top_per_group
+from shelfmate.operators.shortlists import Shortlist
 from shelfmate.operators.skew import lookup
 from shelfmate.operators.tiling import Tiles, cut_into_tiles
 from shelfmate.sources.scratch import materialize
@@ -31,22 +32,26 @@ def random_walk_lists(links: DataFrame, n: int = 10) -> DataFrame:
     book_to_book = _in_a_row(to_user, to_book)
     user_to_user = _in_a_row(to_book, to_user) if book_to_book.hubs_dominate else None
     if user_to_user is not None and user_to_user.total_rows < book_to_book.total_rows:
-        first = _as_one_step(user_to_user).toDF("user_id", "via", "p", "is_loop")
+        first = _as_one_step(user_to_user).toDF("user_id", "via", "p")
         last = to_book.toDF("via", "item_id", "q")
     else:
         first = to_book.toDF("user_id", "via", "p")
-        last = _as_one_step(book_to_book).toDF("via", "item_id", "q", "is_loop")
+        last = _as_one_step(book_to_book).toDF("via", "item_id", "q")
+    chance = F.col("p") * F.col("q")
     walks = RankedProduct(
         on="via",
         row="user_id",
         column="item_id",
-        terms={"score": F.col("p") * F.col("q"), "seen": F.col("is_loop").cast("int")},
+        terms={"score": chance, "seen": chance.isNull().cast("int")},
         solo_orders=[descending(rounded(F.col("q"), _DECIMALS), "item_id")],
     )
-    ends, codes = walks.sums(first, last, n)
     order = descending(rounded(F.col("score"), _DECIMALS), "item_id")
-    unrated = ends.where(F.col("seen") == 0).drop("seen")
-    return codes.decode(top_per_group(unrated, "user_id", order, n))
+
+    def rank(ends: DataFrame) -> DataFrame:
+        return top_per_group(ends.where(F.col("seen") == 0).drop("seen"), "user_id", order, n)
+
+    shortlist = Shortlist("user_id", "item_id", n, ("p", "q"), decimals=_DECIMALS)
+    return walks.lists(first, last, shortlist, rank)
 
 
 def _steps_from(links: DataFrame, axis: Axis) -> DataFrame:
@@ -60,6 +65,7 @@ def _in_a_row(first: DataFrame, second: DataFrame) -> Tiles:
 
 
 def _as_one_step(two_steps: Tiles) -> DataFrame:
+    """A step back to its start gets no chance, which marks the walks that end on a rated book."""
     chance = F.sum(F.col("p") * F.col("q")).alias("p")
     steps = aggregate_paths(two_steps, row="start", column="end", aggregates=[chance])
-    return materialize(steps.withColumn("is_loop", F.col("start") == F.col("end")))
+    return materialize(steps.withColumn("p", F.when(F.col("start") != F.col("end"), F.col("p"))))
