@@ -9,13 +9,16 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfmate.concurrency import side_by_side
 from shelfmate.models.neighbors import NeighborModel
 from shelfmate.models.recommender import Recommender
 from shelfmate.operators.axis import CELL, Axis
+from shelfmate.operators.block_product import is_large
 from shelfmate.operators.dictionary import IdCodes
-from shelfmate.operators.pairs import PAIR, aggregate_pair_tiles
+from shelfmate.operators.packed_cosine import packed_cosine
+from shelfmate.operators.pairs import PAIR, aggregate_pair_tiles, recoded_pair_tiles
 from shelfmate.operators.product import CodedJoin
 from shelfmate.operators.scoring import LIST_LENGTH, top_scores
 from shelfmate.operators.similarity import filter_similarity, moment_sums, to_similarity
@@ -24,6 +27,17 @@ from shelfmate.operators.tiling import Tiles
 from shelfmate.sources.scratch import materialize
 
 
+@dataclass(frozen=True)
+class _BothWays(NeighborModel):
+    """A model whose ``pairs`` are one half of a stored table ``both_ways``."""
+
+    both_ways: DataFrame
+
+    @property
+    def edges(self) -> DataFrame:
+        return self.both_ways.withColumnsRenamed({"a": "src", "b": "dst"})
+
+
 @dataclass(frozen=True)
 class CodedNeighborModel(Recommender):
     """A recommender that takes and gives text ids, and works on their ``codes``.
@@ -38,7 +52,17 @@ class CodedNeighborModel(Recommender):
     def from_tiles(
         cls, cells: DataFrame, axis: Axis, tiles: Tiles, codes: IdCodes
     ) -> CodedNeighborModel:
-        """Learn similarities from stored cells, their measured self-join and their ids' codes."""
+        """Learn similarities from stored cells, their measured self-join and their ids' codes.
+
+        Very many pairs are stored in both directions. Each id's edges then lie together, so they
+        can be counted in place and shuffled in few bytes.
+        """
+        if is_large(tiles):
+            coded = codes.store(cells)
+            cosines = packed_cosine(recoded_pair_tiles(tiles, coded, axis), both_ways=True)
+            edges = materialize(filter_similarity(cosines))
+            model = _BothWays(axis, coded, edges.where(F.col("a") < F.col("b")), edges)
+            return cls(axis, cells, model, codes=codes)
 
         def neighbors() -> DataFrame:
             join = CodedJoin(tiles, codes.only(axis.column).also_for(PAIR, axis.column))
@@ -48,6 +72,16 @@ class CodedNeighborModel(Recommender):
         stored = side_by_side(cells.sparkSession, lambda: codes.store(cells), neighbors)
         return cls(axis, cells, NeighborModel(axis, *stored), codes=codes)
 
+    @classmethod
+    def encoded(cls, model: NeighborModel, codes: IdCodes) -> CodedNeighborModel:
+        """Undo :meth:`decoded`, given the codes of the ids in the model's cells."""
+        stored = side_by_side(
+            model.cells.sparkSession,
+            lambda: codes.store(model.cells),
+            lambda: codes.also_for(PAIR, model.axis.column).store(model.pairs),
+        )
+        return cls(model.axis, model.cells, NeighborModel(model.axis, *stored), codes=codes)
+
     def decoded(self) -> NeighborModel:
         """The same model with text ids in its table of pairs."""
         pairs = self.codes.also_for(PAIR, self.axis.column).decode(self.coded.pairs)
@@ -79,4 +113,4 @@ class CodedNeighborModel(Recommender):
         self, cells: DataFrame, codes: IdCodes, n: int, exclude_seen: bool, per: str | None
     ) -> DataFrame:
         entries = top_scores(cells, self.coded.edges, self.axis, n, per, exclude_seen, IdCodes({}))
-        return codes.decode(entries)
+        return codes.decode(entries, codes.most_entries(per or self.axis.other, n))

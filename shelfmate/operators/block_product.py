@@ -45,8 +45,12 @@ _BLOCK_TASKS = 16
 # and their rows can be numbered in 16 bits.
 PATHS_AT_ONCE = 32_768
 
+# A left-hand row with this column meets only the right-hand ids from that one on.
+FLOOR = "_floor"
+
 _HOME = "_home"
 _SIZE = "_size"
+_SKIPPED = "_skipped"
 
 
 def is_large(tiles: Tiles) -> bool:
@@ -82,6 +86,7 @@ def map_packs(
     n_homes, left = _home_count(tiles), tiles.left
     if _HOME not in left.columns:
         left = left.withColumn(_HOME, block_of([row], n_homes))
+    values = {*values, FLOOR}
     sides = [
         side.select(*tiles.keys, *ids, *(name for name in side.columns if name in values))
         for side, ids in ((left, [row, _HOME]), (tiles.right, [column]))
@@ -135,38 +140,71 @@ def _home_count(tiles: Tiles) -> int:
 def _route(
     keys: list[str], column: str, left: pa.Table | None, right: pa.Table | None
 ) -> Iterator[pa.RecordBatch]:
-    """Send each block its left-hand rows and their packs. A pack's first row notes its size."""
+    """Send each block its left-hand rows and the ends of their packs that these need.
+
+    A pack's first row notes the size sent, and each row how many of those ids it skips.
+    """
     if left is None or right is None:
         return
     left_keys, right_keys, n_keys = _key_numbers(left, right, keys)
     sizes = np.bincount(right_keys, minlength=n_keys)
     right = right.drop_columns(keys).take(_sorted_by(right_keys, right[column].to_numpy()))
-    packs = _as_arrays(right, sizes)
+    right, ends, used = right.combine_chunks(), np.cumsum(sizes)[left_keys], sizes[left_keys]
+    if FLOOR in left.column_names:
+        floors = left[FLOOR].fill_null(np.iinfo(np.int64).min).to_numpy()
+        used = ends - _first_from(right[column].to_numpy(), ends - used, ends, floors)
+        left = left.drop_columns(FLOOR)
     homes = left[_HOME].to_numpy()
     order = np.lexsort((left_keys, homes))
-    order = order[sizes[left_keys[order]] > 0]
-    left, left_keys, homes = left.drop_columns([*keys, _HOME]).take(order), left_keys[order], homes[order]
+    order = order[used[order] > 0]
+    left = left.drop_columns([*keys, _HOME]).take(order)
+    left_keys, homes, ends, used = (each[order] for each in (left_keys, homes, ends, used))
     for first, last in pairwise([*run_starts(homes), len(homes)]):
-        met = left_keys[first:last]
-        is_new = np.diff(met, prepend=-1) != 0
-        noted = pa.array(np.where(is_new, sizes[met], 0), pa.int32())
-        needed = pa.table({name: each.take(met[is_new]).flatten() for name, each in packs.items()})
-        yield bundle_row(homes[first], left.slice(first, len(met)).append_column(_SIZE, noted), needed)
+        is_new = np.diff(left_keys[first:last], prepend=-1) != 0
+        sent = np.maximum.reduceat(used[first:last], np.flatnonzero(is_new))
+        offered = sent[np.cumsum(is_new) - 1]
+        rows = left.slice(first, last - first)
+        rows = rows.append_column(_SIZE, pa.array(offered * is_new, pa.int32()))
+        rows = rows.append_column(_SKIPPED, pa.array(offered - used[first:last], pa.int32()))
+        yield bundle_row(homes[first], rows, right.take(_places(ends[first:last][is_new], sent)))
 
 
 def _packs(row: str, left: pa.Table, right: pa.Table) -> Iterator[pa.RecordBatch]:
-    """A block's left-hand rows with their packs, a few whole result rows at a time."""
-    noted = left[_SIZE].to_numpy()
-    sizes = noted[noted > 0].astype(np.int64)
-    packs, order = _as_arrays(right, sizes), pc.sort_indices(left[row]).to_numpy()
-    met = (np.cumsum(noted > 0) - 1)[order]
-    (left,) = left.drop_columns(_SIZE).take(order).combine_chunks().to_batches()
+    """A block's left-hand rows with their packs, a few whole result rows at a time.
+
+    Result rows with the same longest pack follow each other, since their entries compress together.
+    """
+    noted = left[_SIZE].to_numpy().astype(np.int64)
+    met = np.cumsum(noted > 0) - 1
+    sizes = noted[noted > 0][met] - left[_SKIPPED].to_numpy()
+    owners = pc.rank(left[row], tiebreaker="dense").to_numpy().astype(np.int64)
+    longest = np.zeros(owners.max() + 1, np.int64)
+    np.maximum.at(longest, owners, sizes * len(met) + met)
+    order = np.lexsort((owners, longest[owners]))
+    sizes, ends = sizes[order], np.cumsum(noted)[order]
+    (left,) = left.drop_columns([_SIZE, _SKIPPED]).take(order).combine_chunks().to_batches()
     starts = row_starts(left[row])
-    paths_before = (np.cumsum(sizes[met]) - sizes[met])[starts]
+    paths_before = (np.cumsum(sizes) - sizes)[starts]
     for first, last in pairwise([*starts[run_starts(paths_before // PATHS_AT_ONCE)], len(left)]):
-        rows = left.slice(first, last - first)
-        arrays = [each.take(met[first:last]) for each in packs.values()]
-        yield pa.record_batch([*rows.columns, *arrays], [*rows.column_names, *packs])
+        rows, met = left.slice(first, last - first), sizes[first:last]
+        packs = _as_arrays(right.take(_places(ends[first:last], met)), met)
+        yield pa.record_batch([*rows.columns, *packs.values()], [*rows.column_names, *packs])
+
+
+def _places(ends: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places in runs of these sizes that stop before these ends, one run after the other."""
+    return np.repeat(ends - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+
+
+def _first_from(
+    ids: np.ndarray, lows: np.ndarray, highs: np.ndarray, floors: np.ndarray
+) -> np.ndarray:
+    """In each sorted range of ``ids``, the first place that reaches its floor, or else its end."""
+    while (is_open := lows < highs).any():
+        middles = (lows + highs) // 2
+        is_under = is_open & (ids.take(middles, mode="clip") < floors)
+        lows, highs = np.where(is_under, middles + 1, lows), np.where(is_under, highs, middles)
+    return lows
 
 
 def _as_arrays(rows: pa.Table, sizes: np.ndarray) -> dict[str, pa.ListArray]:

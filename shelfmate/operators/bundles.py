@@ -31,6 +31,8 @@ BlockWork = Callable[..., Iterable[pa.RecordBatch]]
 
 # A block, and the rows that a task gathers before it bundles them, are this many tasks' worth.
 _BLOCK_TASKS = 4
+# Longer bundles compress no better, so a task needn't gather more than this per block.
+_BUNDLE_ROWS = 16_384
 # Marks a column that is stored as the differences between its values.
 _STEPS = " in steps"
 _JOIN_TYPES = {"inner": "inner", "left": "left outer", "left_semi": "left semi"}
@@ -51,7 +53,12 @@ def block_of(keys: Sequence[Column | str], n_blocks: int) -> Column:
 
 def pays_to_bundle(rows: DataFrame) -> bool:
     """Whether a table is large, and has only columns of plain values."""
-    return all(isinstance(each.dataType, _PLAIN_TYPES) for each in rows.schema) and not is_small(rows)
+    return is_plain(rows) and not is_small(rows)
+
+
+def is_plain(rows: DataFrame) -> bool:
+    """Whether all columns are of types that come out of a bundle as they went in."""
+    return all(isinstance(each.dataType, _PLAIN_TYPES) for each in rows.schema)
 
 
 def in_blocks(
@@ -60,7 +67,7 @@ def in_blocks(
     """Bring the rows with equal ``keys`` together, and let ``work`` turn each block into rows."""
     spark = sides[0].sparkSession
     export_package(spark)
-    at_once = _BLOCK_TASKS * Limits.of(spark).task_rows
+    at_once = min(_BLOCK_TASKS * Limits.of(spark).task_rows, _BUNDLE_ROWS * n_blocks)
     bundles = (
         rows.withColumn(BLOCK, block_of(as_list(keys), n_blocks)).mapInArrow(
             partial(_bundles, side, len(sides), at_once), BUNDLE_SCHEMA
@@ -134,7 +141,7 @@ def _bundles(
     side: int, n_sides: int, at_once: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Rows keep their order within a bundle, since neighbouring rows compress best."""
-    for rows in _gathered(batches, at_once):
+    for rows in map(pa.Table.combine_chunks, gathered(batches, at_once)):
         blocks = rows[BLOCK].to_numpy()
         order = np.argsort(blocks.astype(np.min_scalar_type(blocks.max())), kind="stable")
         rows, blocks = rows.drop_columns(BLOCK).take(order), blocks[order]
@@ -143,7 +150,8 @@ def _bundles(
             yield bundle_row(blocks[first], *(part if at == side else None for at in range(n_sides)))
 
 
-def _gathered(batches: Iterator[pa.RecordBatch], at_once: int) -> Iterator[pa.Table]:
+def gathered(batches: Iterator[pa.RecordBatch], at_once: int) -> Iterator[pa.Table]:
+    """The batches as tables of about ``at_once`` rows."""
     waiting, n_rows = [], 0
     for batch in batches:
         waiting.append(batch)
@@ -184,7 +192,7 @@ def _to_bytes(rows: pa.Table) -> bytes:
         sink,
         compression="zstd",
         column_encoding=encodings,
-        use_dictionary=False,
+        use_dictionary=[name for name in columns if name not in encodings],
         write_statistics=False,
         store_schema=False,
     )

@@ -7,15 +7,19 @@ codes keep the order of the texts, and so every tie falls as it would between th
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Container, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmate.concurrency import for_each
+from shelfmate.limits import Limits
 from shelfmate.operators.axis import CELL
+from shelfmate.operators.bundles import is_plain
+from shelfmate.operators.ranking import rank_all
 from shelfmate.operators.skew import HotKeys, fits_broadcast, lookup
+from shelfmate.operators.swaps import swap_values
 from shelfmate.sources.scratch import materialize
 
 _SWAPPED = "_swapped"
@@ -23,24 +27,30 @@ _SWAPPED = "_swapped"
 
 @dataclass(frozen=True)
 class Dictionary:
-    """A stored ``table`` of distinct ids and their codes, and whether it ``fits`` a broadcast."""
+    """A stored ``table`` of distinct ids and their codes, and whether it ``fits`` a broadcast.
+
+    If it doesn't, and ``is_long`` as well, rows are swapped in bundles instead of being joined.
+    """
 
     table: DataFrame
     fits: bool
+    is_long: bool = False
 
     @classmethod
     def of(cls, ids: DataFrame) -> Dictionary:
         """Code the values of the only column of ``ids``.
 
-        They are sorted into ranges, and a code is the number of the range followed by the place in
-        it. Codes needn't be gapless, so no range waits for another's count.
+        Codes are gapless, so that the steps between sorted ones are small and compress well.
         """
-        in_order = ids.toDF("id").dropna().distinct().orderBy("id")
-        table = materialize(in_order.withColumn("code", F.monotonically_increasing_id()))
-        return cls(table, fits_broadcast(table))
+        table = rank_all(ids.toDF("id").dropna().distinct(), ["id"], "code")
+        if fits_broadcast(table):
+            return cls(table, True)
+        return cls(table, False, 2 * table.count() > Limits.of(ids.sparkSession).task_rows)
 
     def encode(self, rows: DataFrame, column: str) -> DataFrame:
         """Replace the ids in ``column`` by their codes, dropping rows with another id or none."""
+        if self.is_long and is_plain(rows):
+            return IdCodes({column: self}).encode(rows)
         coded = self._swap(rows, column, self.table.select("id", "code"))
         return coded if self.fits else materialize(coded)
 
@@ -83,16 +93,27 @@ class IdCodes:
         """:meth:`encode` as a stored table, which a dictionary too large to broadcast leaves."""
         fits = [codes.fits for name in rows.columns if (codes := self.dictionaries.get(name))]
         coded = self.encode(rows)
-        return coded if fits and not fits[-1] else materialize(coded)
+        is_stored = self._long(rows, "id", "code") or (fits and not fits[-1])
+        return coded if is_stored else materialize(coded)
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """``rows`` with codes for ids."""
+        if long := self._long(rows, "id", "code"):
+            return materialize(swap_values(self._without(long).encode(rows), long, rows.count()))
         for name in filter(self.dictionaries.__contains__, rows.columns):
             rows = self.dictionaries[name].encode(rows, name)
         return rows
 
-    def decode(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with ids for codes. However many columns are joined, they are stored once."""
+    def decode(self, rows: DataFrame, n_rows: float | None = None) -> DataFrame:
+        """``rows`` with ids for codes. However many columns are joined, they are stored once.
+
+        Given an estimate ``n_rows``, they needn't be stored just to be counted.
+        """
+        if long := self._long(rows, "code", "id"):
+            if n_rows is None:
+                rows = materialize(rows)
+                n_rows = rows.count()
+            return self._without(long).decode(swap_values(rows, long, n_rows))
         coded = {name: self.dictionaries[name] for name in rows.columns if name in self.dictionaries}
         stored = rows if all(each.fits for each in coded.values()) else materialize(rows)
         decoded = stored
@@ -104,3 +125,18 @@ class IdCodes:
                 joined = HotKeys(stored, name).join(decoded, ids)
             decoded = joined.withColumn(name, F.col(_SWAPPED)).select(rows.columns)
         return decoded
+
+    def most_entries(self, owner: str, n: int) -> int | None:
+        """A bound on the entries in lists of ``n`` per ``owner``, where :meth:`decode` needs one."""
+        owners = self.dictionaries.get(owner)
+        is_needed = owners and any(each.is_long for each in self.dictionaries.values())
+        return n * owners.table.count() if is_needed else None
+
+    def _long(self, rows: DataFrame, old: str, new: str) -> dict[str, DataFrame]:
+        """The tables of those columns that are to be swapped in bundles."""
+        names = filter(self.dictionaries.__contains__, rows.columns if is_plain(rows) else [])
+        long = (name for name in names if self.dictionaries[name].is_long)
+        return {name: self.dictionaries[name].table.select(old, new) for name in long}
+
+    def _without(self, names: Container[str]) -> IdCodes:
+        return IdCodes({name: each for name, each in self.dictionaries.items() if name not in names})

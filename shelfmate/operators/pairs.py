@@ -7,6 +7,7 @@ user, and likewise for two users. In a table of pairs the two ids are ``a`` and
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -68,6 +69,14 @@ def pair_tiles(entries: DataFrame, axis: Axis) -> Tiles:
     return cut_into_tiles(*(as_side(entries, axis, side) for side in PAIR), axis.other)
 
 
+def recoded_pair_tiles(tiles: Tiles, entries: DataFrame, axis: Axis) -> Tiles:
+    """:func:`pair_tiles` for the entries of ``tiles`` under other ids, measured only if need be."""
+    if tiles.keys != [axis.other]:
+        return pair_tiles(entries, axis)
+    left, right = (as_side(entries, axis, side) for side in PAIR)
+    return replace(tiles, left=left, right=right)
+
+
 def aggregate_pair_tiles(
     tiles: Tiles, aggregates: Sequence[Column], by: Sequence[str | Column] = ()
 ) -> DataFrame:
