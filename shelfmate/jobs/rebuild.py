@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmate.concurrency import side_by_side
+from shelfmate.models.coded import CodedNeighborModel
 from shelfmate.models.neighbors import NeighborModel
 from shelfmate.operators.axis import ITEM
 from shelfmate.operators.dictionary import IdCodes
 from shelfmate.operators.matrix import CELL_SCHEMA, to_cells
+from shelfmate.operators.packed_cosine import cosine_by_codes
 from shelfmate.operators.scoring import ENTRY_SCHEMA, LIST_LENGTH
-from shelfmate.operators.similarity import SIMILARITY_SCHEMA, cosine, filter_similarity
+from shelfmate.operators.similarity import SIMILARITY_SCHEMA, filter_similarity
 from shelfmate.sources.scratch import scratch_scope
 from shelfmate.sources.versioned import VersionedTable
 
@@ -38,14 +39,13 @@ class Rebuild:
             return
         self.cells.replace(build, to_cells(ratings))
         cells = self.cells.read(as_of=build)
-
-        def save_similarities() -> None:
-            if self.similarity.version < build:
-                self.similarity.replace(build, filter_similarity(cosine(cells, ITEM)))
-
         with scratch_scope(self._spark):
-            _, codes = side_by_side(self._spark, save_similarities, lambda: IdCodes.of_cells(cells))
-            self.lists.replace(build, self._model(build, codes).recommend(n, exclude_seen=True))
+            codes = IdCodes.of_cells(cells)
+            if self.similarity.version < build:
+                cosines = cosine_by_codes(cells, ITEM, codes)
+                self.similarity.replace(build, filter_similarity(cosines))
+            model = CodedNeighborModel.encoded(self._model(build), codes)
+            self.lists.replace(build, model.recommend(n, exclude_seen=True))
 
     def published_lists(self) -> DataFrame:
         """The lists of the last finished build."""
@@ -58,5 +58,5 @@ class Rebuild:
             raise FileNotFoundError(f"no build has been published in {self._path}")
         return self._model(build)
 
-    def _model(self, build: int, codes: IdCodes | None = None) -> NeighborModel:
-        return NeighborModel(ITEM, self.cells.read(build), self.similarity.read(build), codes=codes)
+    def _model(self, build: int) -> NeighborModel:
+        return NeighborModel(ITEM, self.cells.read(build), self.similarity.read(build))
