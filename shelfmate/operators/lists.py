@@ -14,7 +14,8 @@ from shelfmate.operators.matrix import group_sizes, to_cells
 from shelfmate.operators.ranking import count_up, descending, rank_all, top_per_group
 from shelfmate.operators.reshaping import grouped_in_pages, sorted_list
 from shelfmate.operators.scoring import top_n
-from shelfmate.operators.skew import lookup, lookup_small
+from shelfmate.operators.skew import is_small, lookup, lookup_small
+from shelfmate.operators.variety import varied_picks
 from shelfmate.sources.scratch import materialize
 
 USER_LISTS_SCHEMA = "user_id string, recommendations array<struct<score: double, item_id: string>>"
@@ -99,11 +100,14 @@ def diversify(entries: DataFrame, books: DataFrame, n: int = 10, penalty: float
     Picking greedily takes an author's books in order of score, so the penalty of each book is
     known in advance and the picks are simply the best by penalised score.
     """
+    entries = entries.select(*CELL, "score")
+    if _are_many_whole_entries(entries):
+        return varied_picks(entries, _authors(books), n, penalty)
     best_first = descending("score", "item_id")
     earlier = F.row_number().over(Window.partitionBy("user_id", "author").orderBy(*best_first)) - 1
     repeats = F.when(F.col("author").isNotNull(), earlier).otherwise(0)
     valued = (
-        lookup(entries.select(*CELL, "score"), _authors(books), "item_id", "left")
+        lookup(entries, _authors(books), "item_id", "left")
         .repartition("user_id")
         .withColumn("repeats", repeats)
         .withColumn("value", rounded(F.col("score") - penalty * F.col("repeats")))
@@ -134,5 +138,11 @@ def unrated_by_liked_authors(
     return top_n(scores, "user_id", n).select(*CELL, "score", "rank", "n_marks")
 
 
+def _are_many_whole_entries(entries: DataFrame) -> bool:
+    if is_small(entries) or [kind for _, kind in entries.dtypes] != ["string", "string", "double"]:
+        return False
+    return entries.where(F.isnull("user_id") | F.isnull("item_id") | F.isnull("score")).isEmpty()
+
+
 def _authors(books: DataFrame) -> DataFrame:
     return books.select("item_id", match_key(F.col("author")).alias("author")).dropna().distinct()

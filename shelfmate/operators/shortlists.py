@@ -120,7 +120,7 @@ class Shortlist:
             weights = sums(self.weights)
             parts = np.where(weights == 0, 0.0, parts / weights)
         unrounded = parts.sum(axis=1) / is_reached.sum(axis=1)
-        scores = _rounded(unrounded, self.decimals)
+        scores = rounded_array(unrounded, self.decimals)
 
         is_open = np.ones(len(ids), bool)
         is_open[entry[np.repeat(_is_null(packs[self.values[0]]), paths.sizes)]] = False
@@ -130,8 +130,9 @@ class Shortlist:
         firsts = run_starts(owners[kept])
         ranks = np.arange(len(kept)) - np.repeat(firsts, np.diff(np.r_[firsts, len(kept)])) + 1
         kept, ranks = kept[ranks <= self.n], ranks[ranks <= self.n]
+        shown = rounded_array(parts[kept], self.decimals)
         figures = {
-            name: pa.array(_rounded(parts[kept, at], self.decimals), mask=~is_reached[kept, at])
+            name: pa.array(shown[:, at], mask=~is_reached[kept, at])
             for at, name in enumerate(self.parts)
         }
         listed = {self.row: packs[self.row].take(paths.starts[owners[kept]]), self.column: ids[kept]}
@@ -143,7 +144,7 @@ def _is_null(values: pa.Array) -> np.ndarray:
     return values.is_null().to_numpy(zero_copy_only=False)
 
 
-def _rounded(values: np.ndarray, decimals: int) -> np.ndarray:
+def rounded_array(values: np.ndarray, decimals: int) -> np.ndarray:
     """As :func:`shelfmate.functions.numbers.rounded`."""
     scale = 10.0**decimals
     scaled = values * scale
