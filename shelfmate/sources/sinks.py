@@ -21,6 +21,7 @@ def write_table(
     if schema is not None:
         declared = StructType.fromDDL(schema)
         rows = rows.select(declared.names).to(declared)
-    rows.write.format(file_format).mode("errorifexists").partitionBy(*partition_by).save(path)
+    writer = rows.write.format(file_format).mode("errorifexists").partitionBy(*partition_by)
+    writer.save(path, **({"compression": "zstd"} if file_format == "parquet" else {}))
     stored = rows.sparkSession.read.format(file_format).schema(rows.schema).load(path)
     return stored.select(rows.columns)
