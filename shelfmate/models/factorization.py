@@ -1,51 +1,84 @@
 """Alternating least squares for a matrix with text ids, any of which may be hot.
 
 With one side's factors fixed, each id of the other side has a small linear system, the *normal
-equations*, whose coefficients are sums over its entries. An id with too many entries for one
-array is summed in parts, and the parts are added up before solving. So how the work is cut up
-doesn't change what is solved. MLlib's ALS would need 32-bit ids and one task for each whole id.
+equations*, whose coefficients are sums over its entries. Users and books are dealt into blocks
+once. A half-step is then one shuffle: each block solves its ids, and sends every block of the other
+side a single copy of the factors that it needs, in an agreed order and so without ids.
+
+An id with too many entries for one block is summed in parts, and the parts are added up before
+solving. So how the work is cut up doesn't change what is solved. MLlib's ALS would need 32-bit ids
+and one task for each whole id.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmate.functions.numbers import unit_hash
 from shelfmate.functions.vectors import to_matrix, to_vectors
-from shelfmate.limits import Limits, task_count
-from shelfmate.operators.axis import ITEM, USER, Axis
-from shelfmate.operators.reshaping import sorted_list
-from shelfmate.operators.skew import HotKeys, split_groups
-from shelfmate.sources.scratch import discard, materialize
-from shelfmate.workers import export_package
-
-# Bounds the memory of the equations that a task holds at once.
-_IDS_AT_ONCE = 1024
-
-
-@dataclass(frozen=True)
-class _Loss:
-    """What is minimised. ``gram`` sums ``y yᵀ`` over all fixed factors, for implicit feedback."""
-
-    regularization: float
-    confidence: float | None
-    gram: np.ndarray | None
+from shelfmate.limits import Limits
+from shelfmate.models.least_squares import Loss, first_factors
+from shelfmate.operators.axis import CELL, ITEM, USER, Axis
+from shelfmate.operators.bundles import (
+    BLOCK,
+    BUNDLE_SCHEMA,
+    block_count,
+    block_of,
+    bundle_row,
+    in_numbered_blocks,
+    map_blocks,
+    run_starts,
+)
+from shelfmate.operators.skew import HotKeys, lookup_small
+from shelfmate.sources.scratch import materialize
+
+# A block holds this many tasks' worth of entries, and at most a vector for each of them.
+_BLOCK_TASKS = 2
+# Half-steps after which their lineage is cut.
+_STEPS_AT_ONCE = 16
+_BATCH_ROWS = 16_384
+_SOLVED_SCHEMA = "is_user boolean, id string, factors array<float>, sums array<double>"
+
+
+class _Block(NamedTuple):
+    """What a block is given. The first seven tables are stored, and the rest is sent to it.
+
+    Attributes:
+        entries: each entry's ``owner`` among the ids, the ``place`` of its partner, and ``value``.
+        routes: the ``target`` blocks that need each ``owner``.
+        hot: the ``owner`` and ``id`` of those ids that have further parts elsewhere.
+        hot_partners: the ``id`` of each hot partner. These take the last places.
+        seeds: each partner's ``seed``.
+        ids: each owner's ``id``.
+        home: the block's own number.
+        letters: per ``source`` block the ``size`` of what it sent, and its ``gram`` matrices.
+        factors: the components of the partners' vectors, letter by letter.
+        parts: the ``sums`` of every part of each hot ``id`` of the other side, and whether this
+            block ``is_first`` among all that get them.
+        book_ids: the books whose final factors pass through this block.
+        book_factors: the components of these.
+    """
 
-    def solve(self, sums: np.ndarray) -> np.ndarray:
-        """Factors from each id's sum of ``z zᵀ``, where ``z`` is fixed factors, value and 1."""
-        left, right, counts = sums[:, :-2, :-2], sums[:, :-2, -2:-1], sums[:, -1:, -1:]
-        if self.confidence is not None:
-            left, right = self.gram + self.confidence * left, (1 + self.confidence) * right
-        ridge = self.regularization * counts * np.eye(left.shape[1])
-        return np.linalg.solve(left + ridge, right).astype(np.float32)
+    entries: pa.Table | None = None
+    routes: pa.Table | None = None
+    hot: pa.Table | None = None
+    hot_partners: pa.Table | None = None
+    seeds: pa.Table | None = None
+    ids: pa.Table | None = None
+    home: pa.Table | None = None
+    letters: pa.Table | None = None
+    factors: pa.Table | None = None
+    parts: pa.Table | None = None
+    book_ids: pa.Table | None = None
+    book_factors: pa.Table | None = None
 
 
 class SparseMatrix:
@@ -53,14 +86,21 @@ class SparseMatrix:
 
     def __init__(self, entries: DataFrame):
         spark = entries.sparkSession
-        export_package(spark)
-        self._n_tasks = task_count(spark, entries.count())
-        self._sides, self._has_parts, self._hot = {}, {}, {}
+        self._entries = entries = entries.select(*CELL, "value").dropna(subset=CELL)
+        self._n_blocks = n_blocks = block_count(spark, entries.count(), _BLOCK_TASKS)
+        placed, self._has_parts = entries, {}
         for axis in (USER, ITEM):
-            side = materialize(split_groups(entries, axis.column, Limits.of(spark).pack_rows))
-            self._sides[axis] = side.withColumnRenamed(axis.column, "id")
-            self._has_parts[axis] = not side.where(F.col("n_parts") > 1).isEmpty()
-            self._hot[axis] = HotKeys(entries, axis.other)
+            n_parts = F.ceil(F.count("*") / Limits.of(spark).task_rows).alias("n_parts")
+            hot = materialize(entries.groupBy(axis.column).agg(n_parts).where("n_parts > 1"))
+            self._has_parts[axis] = not hot.isEmpty()
+            part = F.lit(None).cast("long")
+            if self._has_parts[axis]:
+                placed = lookup_small(placed, hot, axis.column, "left")
+                part = F.pmod(F.xxhash64(axis.other), "n_parts")
+            block = block_of([axis.column, part], n_blocks)
+            marks = {f"{axis.column}_block": block, f"{axis.column}_is_hot": part.isNotNull()}
+            placed = placed.withColumns(marks).drop("n_parts")
+        self._layouts = {axis: _layout(placed, axis, n_blocks) for axis in (USER, ITEM)}
 
     def factorize(
         self, rank: int, regularization: float, iterations: int, confidence: float | None = None
@@ -70,44 +110,66 @@ class SparseMatrix:
         The penalty on an id's factors grows with its number of entries (Zhou et al., 2008). Given
         a ``confidence``, missing entries count as 0 and present ones weigh that much more.
         """
-        if regularization <= 0 or iterations < 1:
+        return self.factorize_all([(rank, regularization)], iterations, confidence)
+
+    def factorize_all(
+        self,
+        settings: Sequence[tuple[int, float]],
+        iterations: int,
+        confidence: float | None = None,
+    ) -> tuple[DataFrame, DataFrame]:
+        """:meth:`factorize` for several ranks and regularizations in the same shuffles.
+
+        An id's vector holds its factors for one setting after the other.
+        """
+        if min(regularization for _, regularization in settings) <= 0 or iterations < 1:
             raise ValueError("regularization and iterations must be positive")
-        # Uniform draws, scaled so that a vector has about the length 1.
-        draws = ((unit_hash("id", F.lit(k)) - 0.5) * (12 / rank) ** 0.5 for k in range(rank))
-        start = F.array(*draws).cast("array<float>").alias("factors")
-        users = materialize(self._sides[USER].select("id").distinct().select("id", start))
-        for left_to_do in reversed(range(iterations)):
-            books = self._solve(ITEM, users, regularization, confidence)
-            discard(users)
-            users = self._solve(USER, books, regularization, confidence)
-            if left_to_do:
-                discard(books)
+        loss, n_blocks = Loss(tuple(settings), confidence), self._n_blocks
+        gram, sent = self._first_gram(loss), None
+        for step in range(2 * iterations - 1):
+            is_last = step == 2 * iterations - 2
+            blocks = self._stored((ITEM, USER)[step % 2], seeds=step == 0, ids=is_last)
+            blocks = blocks if sent is None else blocks.union(sent)
+            work = partial(_half_step, loss, n_blocks, gram if step == 0 else None)
+            sent = map_blocks(blocks, n_blocks, work, BUNDLE_SCHEMA)
+            sent = sent if (step + 1) % _STEPS_AT_ONCE else materialize(sent)
+        blocks = self._stored(USER, seeds=False, ids=True).union(sent)
+        work = partial(_last_step, loss)
+        solved = materialize(map_blocks(blocks, n_blocks, work, _SOLVED_SCHEMA))
+        users = solved.where("is_user AND factors IS NOT NULL").select("id", "factors")
+        if self._has_parts[USER]:
+
+            def from_parts(parts: pa.Table) -> pa.Table:
+                ids, factors = loss.solve_parts(parts)
+                return pa.table({"id": ids, "factors": to_vectors(factors)})
+
+            parts = solved.where(F.isnull("factors")).select("id", "sums").groupBy("id")
+            users = users.union(materialize(parts.applyInArrow(from_parts, users.schema)))
+        books = solved.where("NOT is_user").select("id", "factors")
         return users.toDF("user_id", "user_factors"), books.toDF("item_id", "item_factors")
 
-    def _solve(
-        self, axis: Axis, fixed: DataFrame, regularization: float, confidence: float | None
-    ) -> DataFrame:
-        """The stored best ``factors`` of each ``id`` on ``axis``, given the other side's."""
-        loss = _Loss(regularization, confidence, None if confidence is None else _gram(fixed))
-        point = F.concat("factors", F.array("value", F.lit(1)).cast("array<float>"))
-        solved = (
-            self._hot[axis]
-            .join(self._sides[axis], fixed.withColumnRenamed("id", axis.other))
-            .repartition(self._n_tasks, "id", "part")
-            .groupBy("id", "part", "n_parts")
-            .agg(F.collect_list(point).alias("points"))
-            .mapInArrow(
-                partial(_solve_whole, loss), "id string, factors array<float>, sums array<double>"
-            )
+    def _stored(self, axis: Axis, **is_needed: bool) -> DataFrame:
+        """The blocks of one side, without the tables that a half-step doesn't need."""
+        sides = (
+            F.col("sides")[at] if is_needed.get(name, True) else F.lit(None)
+            for at, name in enumerate(_Block._fields)
         )
-        if not self._has_parts[axis]:
-            return materialize(solved.drop("sums"))
-        solved = materialize(solved)
-        totals = _add_up(solved.where(F.isnull("factors")), "id")
-        from_parts = totals.mapInArrow(partial(_solve_sums, loss), solved.drop("sums").schema)
-        result = materialize(solved.drop("sums").dropna().union(from_parts))
-        discard(solved)
-        return result
+        return self._layouts[axis].select(BLOCK, F.array(*sides).alias("sides"))
+
+    def _first_gram(self, loss: Loss) -> np.ndarray:
+        """:meth:`Loss.gram` of all users' first factors."""
+        if loss.confidence is None:
+            return loss.gram(np.zeros((0, loss.width)))
+
+        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                gram = loss.gram(first_factors(batch["seed"].to_numpy(), loss.ranks))
+                yield pa.record_batch({"place": np.arange(len(gram)), "term": gram})
+
+        seeds = self._entries.select("user_id").distinct().select(_seed("user_id"))
+        terms = seeds.mapInArrow(partial_sums, "place bigint, term double")
+        totals = terms.groupBy("place").sum("term").collect()
+        return np.array([total for _, total in sorted(totals)])
 
 
 def with_both_sides(
@@ -118,54 +180,150 @@ def with_both_sides(
     return HotKeys(cells, "item_id").join(with_users, books, how)
 
 
-def factor_product(rank: int) -> Column:
-    """The dot product of ``user_factors`` and ``item_factors``.
+def factor_product(rank: int, first: int = 0) -> Column:
+    """The dot product of ``rank`` of the ``user_factors`` and ``item_factors``, from ``first`` on.
 
     Spelled out with ``get``, it is several times faster than ``zip_with`` or checked indexing.
     """
-    terms = (f"double(get(user_factors, {k})) * get(item_factors, {k})" for k in range(rank))
+    places = range(first, first + rank)
+    terms = (f"double(get(user_factors, {k})) * get(item_factors, {k})" for k in places)
     return F.expr(" + ".join(terms))
 
 
-def _solve_whole(loss: _Loss, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Solve for the ids that are in one part, and pass on the sums of the others."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, _IDS_AT_ONCE):
-            rows = batch.slice(start, _IDS_AT_ONCE)
-            points, offsets = to_matrix(rows["points"].flatten()), rows["points"].offsets.to_numpy()
-            groups = (points[first:last] for first, last in pairwise(offsets - offsets[0]))
-            sums = np.stack([group.T @ group for group in groups])
-            is_whole = rows["n_parts"].to_numpy() == 1
-            factors, unsolved = to_vectors(loss.solve(sums[is_whole])), to_vectors(sums[~is_whole])
-            for columns in (
-                [rows["id"].filter(is_whole), factors, pa.nulls(len(factors), unsolved.type)],
-                [rows["id"].filter(~is_whole), pa.nulls(len(unsolved), factors.type), unsolved],
-            ):
-                yield pa.record_batch(columns, ["id", "factors", "sums"])
-
-
-def _solve_sums(loss: _Loss, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        factors = loss.solve(_as_squares(to_matrix(batch["sums"])))
-        yield pa.record_batch([batch["id"], to_vectors(factors)], ["id", "factors"])
-
-
-def _gram(fixed: DataFrame) -> np.ndarray:
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for factors in (to_matrix(batch["factors"]) for batch in batches):
-            yield pa.record_batch([to_vectors((factors.T @ factors)[None])], ["sums"])
-
-    total = _add_up(fixed.select("factors").mapInArrow(partial_sums, "sums array<double>"))
-    return _as_squares(np.array([total.first().sums]))[0]
-
-
-def _add_up(rows: DataFrame, *by: str) -> DataFrame:
-    """Add the arrays ``sums`` of each group place by place."""
-    places = rows.select(*by, F.posexplode("sums")).groupBy(*by, "pos")
-    totals = places.agg(F.sum("col").alias("total"))
-    return totals.groupBy(*by).agg(sorted_list("pos", "total")["total"].alias("sums"))
-
-
-def _as_squares(rows: np.ndarray) -> np.ndarray:
-    side = round(rows.shape[1] ** 0.5)
-    return rows.reshape(len(rows), side, side)
+def _seed(column: str) -> Column:
+    return F.xxhash64(column).alias("seed")
+
+
+def _layout(placed: DataFrame, axis: Axis, n_blocks: int) -> DataFrame:
+    """The stored blocks of one side. Only the books need their partners' first factors."""
+    rows = placed.select(
+        F.col(f"{axis.column}_block").alias(BLOCK),
+        F.col(f"{axis.column}_block").alias("home"),
+        F.col(axis.column).alias("id"),
+        F.col(f"{axis.column}_is_hot").alias("is_hot"),
+        F.col(axis.other).alias("partner"),
+        F.col(f"{axis.other}_block").alias("target"),
+        F.col(f"{axis.other}_is_hot").alias("is_partner_hot"),
+        F.col("value").cast("float"),
+        *([_seed(axis.other)] if axis == ITEM else []),
+    )
+    return materialize(in_numbered_blocks([rows], n_blocks, _lay_out, BUNDLE_SCHEMA))
+
+
+def _lay_out(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Number a block's ids, and its partners in the order in which they will arrive."""
+    owners, partners = (
+        pc.rank(rows[name], tiebreaker="dense").to_numpy().astype(np.int64) - 1
+        for name in ("id", "partner")
+    )
+    is_hot, is_partner_hot = rows["is_hot"].to_numpy(), rows["is_partner_hot"].to_numpy()
+    targets, n_rows = rows["target"].to_numpy().astype(np.int64), len(rows)
+    arrivals = np.where(is_partner_hot, targets.max() + 1, targets) * n_rows + partners
+    _, of_partners, places = np.unique(arrivals, return_index=True, return_inverse=True)
+    _, of_owners = np.unique(owners, return_index=True)
+    order = np.lexsort((places, owners))
+    routes = np.unique((targets * n_rows + owners)[~is_hot])
+    hot, values = np.flatnonzero(is_hot[of_owners]), rows["value"].take(order)
+    of_hot_partners = of_partners[is_partner_hot[of_partners]]
+    block = _Block(
+        entries=pa.table({"owner": owners[order], "place": places[order], "value": values}),
+        routes=pa.table({"target": routes // n_rows, "owner": routes % n_rows}),
+        hot=pa.table({"owner": hot, "id": rows["id"].take(of_owners[hot])}),
+        hot_partners=pa.table({"id": rows["partner"].take(of_hot_partners)}),
+        seeds=rows.select(["seed"]).take(of_partners) if "seed" in rows.column_names else None,
+        ids=rows.select(["id"]).take(of_owners),
+        home=rows.select(["home"])[:1],
+    )
+    yield bundle_row(rows["home"][0].as_py(), *block)
+
+
+def _half_step(
+    loss: Loss, n_blocks: int, first_gram: np.ndarray | None, *sides: pa.Table | None
+) -> Iterator[pa.RecordBatch]:
+    """Solve a block's ids and send them on. The parts of hot ids go to every block."""
+    block = _Block(*sides)
+    if block.entries is None:
+        return
+    factors, is_whole, parts = _solve(loss, block, first_gram)
+    home, gram = block.home["home"][0].as_py(), to_vectors(loss.gram(factors[is_whole])[None])
+    targets, owners = (block.routes[name].to_numpy() for name in ("target", "owner"))
+    bounds = np.searchsorted(targets, np.arange(n_blocks + 1))
+    for target, (first, last) in enumerate(pairwise(bounds)):
+        letter = _Block(
+            letters=pa.table({"source": [home], "size": [last - first], "gram": gram}),
+            factors=_components(factors[owners[first:last]]),
+            parts=parts.append_column("is_first", [[target == 0] * len(parts)]) if parts else None,
+        )
+        yield bundle_row(target, *letter)
+    if block.ids is not None:
+        ids, kept = block.ids.filter(is_whole), _components(factors[is_whole])
+        yield bundle_row(home, *_Block(book_ids=ids, book_factors=kept))
+
+
+def _last_step(loss: Loss, *sides: pa.Table | None) -> Iterator[pa.RecordBatch]:
+    """The final factors as rows. Of a hot user there are only the sums of the block's part."""
+
+    def rows(is_user: bool, ids: pa.ChunkedArray, name: str, vectors: pa.Array) -> list:
+        columns = {
+            "is_user": np.full(len(ids), is_user),
+            "id": ids,
+            "factors": pa.nulls(len(ids), pa.list_(pa.float32())),
+            "sums": pa.nulls(len(ids), pa.list_(pa.float64())),
+        }
+        columns[name] = vectors.cast(columns[name].type)
+        return pa.table(columns).to_batches(_BATCH_ROWS)
+
+    block = _Block(*sides)
+    if block.book_ids is not None:
+        factors = _vectors(block.book_factors, loss)
+        yield from rows(False, block.book_ids["id"], "factors", to_vectors(factors))
+    if block.parts is not None and block.parts["is_first"][0].as_py():
+        ids, factors = loss.solve_parts(block.parts)
+        yield from rows(False, ids, "factors", to_vectors(factors))
+    if block.entries is not None:
+        factors, is_whole, parts = _solve(loss, block, None)
+        ids = block.ids["id"].filter(is_whole)
+        yield from rows(True, ids, "factors", to_vectors(factors[is_whole]))
+        yield from rows(True, parts["id"], "sums", parts["sums"])
+
+
+def _solve(
+    loss: Loss, block: _Block, first_gram: np.ndarray | None
+) -> tuple[np.ndarray, np.ndarray, pa.Table]:
+    """The factors of a block's ids, whether each is whole, and the sums of the others."""
+    if block.seeds is None:
+        fixed, gram = _received(loss, block)
+    else:
+        fixed, gram = first_factors(block.seeds["seed"].to_numpy(), loss.ranks), first_gram
+    owners, places, values = (column.to_numpy() for column in block.entries.columns)
+    bounds, hot = np.r_[run_starts(owners), len(owners)], block.hot["owner"].to_numpy()
+    is_whole = ~np.isin(np.arange(len(bounds) - 1), hot)
+    factors = np.zeros((len(is_whole), loss.width), np.float32)
+    starts, counts = bounds[:-1][is_whole], np.diff(bounds)[is_whole]
+    factors[is_whole] = loss.solve(fixed, gram, places, values, starts, counts)
+    runs = (slice(bounds[owner], bounds[owner + 1]) for owner in hot)
+    sums = [loss.sums(fixed[places[run]], gram, values[run]) for run in runs]
+    parts = pa.table({"id": block.hot["id"], "sums": pa.array(sums, pa.list_(pa.float64()))})
+    return factors, is_whole, parts
+
+
+def _received(loss: Loss, block: _Block) -> tuple[np.ndarray, np.ndarray]:
+    """The factors of a block's partners by place, and the gram matrices of their whole side."""
+    sources, sizes = (block.letters[name].to_numpy() for name in ("source", "size"))
+    order = np.argsort(sources)
+    by_letter = np.split(_vectors(block.factors, loss), np.cumsum(sizes)[:-1])
+    fixed = [by_letter[at] for at in order]
+    gram = to_matrix(block.letters["gram"])[order].sum(axis=0)
+    if block.parts is not None:
+        ids, factors = loss.solve_parts(block.parts)
+        fixed.append(factors[pc.index_in(block.hot_partners["id"], ids).to_numpy()])
+        gram = gram + loss.gram(factors)
+    return np.concatenate(fixed), gram
+
+
+def _components(factors: np.ndarray) -> pa.Table:
+    return pa.table({"component": factors.ravel()})
+
+
+def _vectors(components: pa.Table, loss: Loss) -> np.ndarray:
+    return components["component"].to_numpy().reshape(-1, loss.width)

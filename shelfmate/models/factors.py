@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import product
+from itertools import accumulate, product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmate.concurrency import for_each
 from shelfmate.functions.ratings import HIGHEST_MARK, LOWEST_MARK, SPLIT_SEED, is_mark
 from shelfmate.models.biases import fit_biases
 from shelfmate.models.factorization import SparseMatrix, factor_product, with_both_sides
@@ -49,17 +48,14 @@ class FactorModel:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add a ``prediction`` within the scale; the terms of an unknown user or book are 0."""
-        terms = (F.col("user_bias"), F.col("item_bias"), factor_product(self.rank))
-        estimate = sum(map(F.zeroifnull, terms), F.lit(self.mean))
-        prediction = F.greatest(F.lit(LOWEST_MARK), F.least(F.lit(HIGHEST_MARK), estimate))
+        prediction = _prediction(self.mean, factor_product(self.rank))
         return with_both_sides(rows, self.users, self.books, "left").select(
             *rows.columns, prediction.alias("prediction")
         )
 
     def rmse(self, marks: DataFrame) -> float | None:
         """Root mean square error on ``marks``, or None if there are none."""
-        miss = F.col("prediction") - F.col("rating")
-        return self.transform(marks).agg(F.sqrt(F.avg(miss * miss))).first()[0]
+        return self.transform(marks).agg(_rmse(F.col("prediction"))).first()[0]
 
     def save(self, path: str) -> None:
         """Write the model to a new folder. Its settings come last and mark it as complete."""
@@ -106,6 +102,21 @@ class FactorTrainer:
             self._books.join(books, "item_id"),
         )
 
+    def errors(
+        self, settings: Sequence[tuple[int, float]], marks: DataFrame
+    ) -> dict[tuple[int, float], float | None]:
+        """:meth:`FactorModel.rmse` on stored ``marks`` of a fit per rank and regularization.
+
+        The fits share their shuffles, and one join brings all their factors to the marks.
+        """
+        users, books = self._residuals.factorize_all(settings, _ALS_ITERATIONS)
+        users, books = self._users.join(users, "user_id"), self._books.join(books, "item_id")
+        ranks = [rank for rank, _ in settings]
+        products = map(factor_product, ranks, accumulate(ranks, initial=0))
+        errors = (_rmse(_prediction(self._mean, each)) for each in products)
+        joined = with_both_sides(marks, users, books, "left")
+        return dict(zip(settings, joined.agg(*errors).first()))
+
 
 def tune(
     marks: DataFrame,
@@ -118,11 +129,21 @@ def tune(
     """
     train, validation = split_ratings(marks, seed=SPLIT_SEED + 1)
     trainer, validation = FactorTrainer(train), materialize(validation)
-    grid = product(ranks, map(float, regularizations))
-    errors = for_each(marks.sparkSession, grid, lambda point: trainer.fit(*point).rmse(validation))
+    errors = trainer.errors(list(product(ranks, map(float, regularizations))), validation)
     best = min(errors, key=lambda setting: errors[setting] or 0.0)
     trials = marks.sparkSession.createDataFrame(
         [(*setting, error, setting == best) for setting, error in errors.items()],
         "n_factors int, regularization double, validation_rmse double, is_best boolean",
     )
     return FactorTrainer(marks).fit(*best), trials
+
+
+def _prediction(mean: float, factors: Column) -> Column:
+    terms = (F.col("user_bias"), F.col("item_bias"), factors)
+    estimate = sum(map(F.zeroifnull, terms), F.lit(mean))
+    return F.greatest(F.lit(LOWEST_MARK), F.least(F.lit(HIGHEST_MARK), estimate))
+
+
+def _rmse(prediction: Column) -> Column:
+    miss = prediction - F.col("rating")
+    return F.sqrt(F.avg(miss * miss))

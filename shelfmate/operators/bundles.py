@@ -65,13 +65,19 @@ def in_blocks(
     sides: Sequence[DataFrame], keys: Names, n_blocks: int, work: BlockWork, schema: T.StructType | str
 ) -> DataFrame:
     """Bring the rows with equal ``keys`` together, and let ``work`` turn each block into rows."""
+    numbered = [rows.withColumn(BLOCK, block_of(as_list(keys), n_blocks)) for rows in sides]
+    return in_numbered_blocks(numbered, n_blocks, work, schema)
+
+
+def in_numbered_blocks(
+    sides: Sequence[DataFrame], n_blocks: int, work: BlockWork, schema: T.StructType | str
+) -> DataFrame:
+    """:func:`in_blocks` for rows that name their block in the column ``BLOCK``."""
     spark = sides[0].sparkSession
     export_package(spark)
     at_once = min(_BLOCK_TASKS * Limits.of(spark).task_rows, _BUNDLE_ROWS * n_blocks)
     bundles = (
-        rows.withColumn(BLOCK, block_of(as_list(keys), n_blocks)).mapInArrow(
-            partial(_bundles, side, len(sides), at_once), BUNDLE_SCHEMA
-        )
+        rows.mapInArrow(partial(_bundles, side, len(sides), at_once), BUNDLE_SCHEMA)
         for side, rows in enumerate(sides)
     )
     return map_blocks(reduce(DataFrame.union, bundles), n_blocks, work, schema)
@@ -181,7 +187,7 @@ def _to_bytes(rows: pa.Table) -> bytes:
             if 4 * np.count_nonzero(steps < 0) < np.count_nonzero(steps):
                 name, values = name + _STEPS, steps
             encodings[name] = "BYTE_STREAM_SPLIT"
-        elif pa.types.is_int32(values.type):
+        elif pa.types.is_int32(values.type) or pa.types.is_float32(values.type):
             encodings[name] = "BYTE_STREAM_SPLIT"
         elif pa.types.is_string(values.type):
             encodings[name] = "DELTA_BYTE_ARRAY"

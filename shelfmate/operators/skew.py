@@ -158,14 +158,6 @@ def drop_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup_small(rows, keys.distinct(), keys.columns, "left_anti").select(rows.columns)
 
 
-def split_groups(rows: DataFrame, by: str, size: int) -> DataFrame:
-    """Cut each group into ``n_parts`` of about ``size`` rows, and add each row's ``part``."""
-    n_parts = F.ceil(F.count("*") / size).cast("int").alias("n_parts")
-    large = materialize(rows.groupBy(by).agg(n_parts).where(F.col("n_parts") > 1))
-    sized = lookup_small(rows, large, by, "left").fillna({"n_parts": 1})
-    return sized.withColumn("part", spread_over(rows, F.col("n_parts"), by))
-
-
 def _exact_fields(schema: T.StructType) -> Iterator[tuple[str, ...]]:
     """The paths of the fields, at any depth, that hash alike in every attempt."""
     for field in schema:
