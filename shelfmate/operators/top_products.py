@@ -63,7 +63,10 @@ def top_products(
         hopeful = users.join(bars, "user_id", "left").where(_can_gain(F.lit(longest)))
         blocks = F.sequence(F.lit(first), F.lit(min(last, n_blocks - 1))).cast("array<long>")
         offers = lookup_small(hopeful.withColumn("block", F.explode(blocks)), bounds, "block")
-        visits = offers.where(_can_gain(F.col("length"))).join(seen, ["user_id", "block"], "left")
+        # The seen books meet their user in the tile, so no join shuffles a vector per visit.
+        visits = offers.where(_can_gain(F.col("length"))).unionByName(
+            seen.where(F.col("block").between(first, last)), allowMissingColumns=True
+        )
         n_users = hopeful.count()
         if n_users == 0:
             break
@@ -92,7 +95,7 @@ def _score_visits(
     n_tasks = task_count(spark, _ROWS_PER_VISIT * n_users * n_blocks)
     n_crowds = F.lit(max(math.ceil(n_users / Limits.of(spark).pack_rows), n_tasks // n_blocks))
     crowd = F.pmod(F.xxhash64("user_id"), n_crowds).cast("int").alias("crowd")
-    visitors = visits.select("user_id", "user_factors", "seen", "block", crowd)
+    visitors = visits.select("user_id", "user_factors", "bar", "seen", "block", crowd)
     shelves = books.select(
         "item_id", "item_factors", "slot", "block", every_part(n_crowds).alias("crowd")
     )
@@ -108,6 +111,11 @@ def _score_visits(
 
 
 def _score_tile(crowd: pa.Table, block: pa.Table, n: int) -> pa.Table:
+    """Each visitor's ``n`` best unseen books of the block, as far as they reach their ``bar``."""
+    is_visit = pc.is_null(crowd["seen"])
+    crowd, marks = crowd.filter(is_visit), crowd.filter(pc.invert(is_visit))
+    own_marks = marks["seen"].take(pc.index_in(crowd["user_id"], marks["user_id"]))
+    crowd = crowd.drop_columns("seen").append_column("seen", own_marks)
     block = block.sort_by("slot")
     factors, n = to_matrix(block["item_factors"]), min(n, block.num_rows)
     table = partial(pa.table, names=[*CELL, "score"])
@@ -119,7 +127,7 @@ def _score_tile(crowd: pa.Table, block: pa.Table, n: int) -> pa.Table:
         scores[pc.list_parent_indices(seen).to_numpy(), seen.flatten().to_numpy()] = -np.inf
         slots = np.argpartition(scores, -n, axis=1)[:, -n:]
         best = np.take_along_axis(scores, slots, axis=1)
-        is_new = best > -np.inf
+        is_new = (best > -np.inf) & ~(best < users["bar"].to_numpy()[:, None])
         ids = users["user_id"].take(is_new.nonzero()[0]), block["item_id"].take(slots[is_new])
         found.append(table([*ids, best[is_new]]))
     return pa.concat_tables(found)
