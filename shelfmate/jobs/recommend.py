@@ -51,6 +51,7 @@ class Options:
         split: by a ``hash`` of user and book, or by a ``random`` draw for each row.
         page_size: if set, a longer list is written as several records, numbered by ``page``.
         file_format: format of the outputs.
+        compression: their codec. By default JSON is left uncompressed.
     """
 
     pairs: PairMode = "all"
@@ -64,6 +65,7 @@ class Options:
     split: SplitMethod = "hash"
     page_size: int | None = None
     file_format: str = "parquet"
+    compression: str | None = None
 
     def __post_init__(self) -> None:
         if self.n < 1 or (self.page_size is not None and self.page_size < 1):
@@ -109,7 +111,7 @@ def _run(
 ) -> Outputs:
     paths = Outputs(*(f"{output_path}/{name}" for name in Outputs._fields))
     require_absent(spark, *paths)
-    write = partial(write_table, file_format=options.file_format)
+    write = partial(write_table, file_format=options.file_format, compression=options.compression)
     with scratch_scope(spark):
         parsed = parse_files(spark, ratings_path, options.strict, options.pairs == "first")
         ratings = ratings_of(parsed)
@@ -117,7 +119,7 @@ def _run(
         if options.min_ratings > 1:
             train = filter_min_ratings(train, USER if axis == ITEM else ITEM, options.min_ratings)
         model = fit_recommender(train, axis, options.pairs)
-        ranked = model.recommend(options.n, options.exclude_seen)
+        ranked, extent = model.recommend(options.n, options.exclude_seen), model.extent(options.n)
 
         def write_lists() -> tuple[DataFrame, DataFrame]:
             if axis == ITEM:
@@ -131,7 +133,7 @@ def _run(
         (lists, entries), rejects = side_by_side(spark, write_lists, write_rejects)
         error = None
         if options.evaluate:
-            error = write(evaluate_lists(entries, test), paths.error, ERROR_SCHEMA)
+            error = write(evaluate_lists(entries, test, extent), paths.error, ERROR_SCHEMA)
         return Outputs(lists, rejects, error, entries)
 
 
