@@ -34,16 +34,20 @@ class Extent(NamedTuple):
         return is_plain(entries) and fill_a_block(entries.sparkSession, self.n_entries)
 
 
-def match_holdout(entries: DataFrame, test: DataFrame) -> DataFrame:
+def match_holdout(entries: DataFrame, test: DataFrame, extent: Extent | None = None) -> DataFrame:
     """Pair list entries with the test rows of the same user and book.
 
     Stray non-ASCII characters in a book id are ignored, so one test row can match several
-    entries. ``item_id`` is the entry's.
+    entries. ``item_id`` is the entry's. Given their ``extent``, many lists travel in bundles.
     """
-    key = ["user_id", "item_key"]
+    key = _MATCH_KEY
     item_key = ascii_only(F.col("item_id"))
     test = materialize(test.withColumn("item_key", item_key).drop("item_id"))
-    hits = entries.withColumn("item_key", item_key).join(test.select(key).distinct(), key, "semi")
+    wanted = test.select(key).distinct()
+    if extent and extent.pays_to_bundle(entries):
+        hits = _join_lists(entries, materialize(wanted), extent)
+    else:
+        hits = entries.withColumn("item_key", item_key).join(wanted, key, "semi")
     return lookup(test, hits, key).drop("item_key")
 
 

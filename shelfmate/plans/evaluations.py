@@ -28,14 +28,16 @@ _RELEVANT_RATING = 8
 def match_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each held-out rating that an item-based list hit, beside its predicted score."""
     train, test = load_split(spark, data_dir)
-    matches = evaluation.match_holdout(fit_recommender(train, ITEM).recommend(), test)
+    model = fit_recommender(train, ITEM)
+    matches = evaluation.match_holdout(model.recommend(), test, model.extent())
     return matches.select("seq", *CELL, "score", "rank", "rating")
 
 
 def mean_absolute_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of the item-based lists over the held-out ratings they hit."""
     train, test = load_split(spark, data_dir)
-    return evaluation.evaluate_lists(fit_recommender(train, ITEM).recommend(), test)
+    model = fit_recommender(train, ITEM)
+    return evaluation.evaluate_lists(model.recommend(), test, model.extent())
 
 
 def evaluate_user_based(spark: SparkSession, data_dir: str) -> DataFrame:
