@@ -6,7 +6,7 @@ in the ratings, and swapped back only in finished results. Scoring joins no pair
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -87,6 +87,9 @@ class CodedNeighborModel(Recommender):
         pairs = self.codes.also_for(PAIR, self.axis.column).decode(self.coded.pairs)
         return NeighborModel(self.axis, self.cells, materialize(pairs), codes=self.codes)
 
+    def with_own_ids(self) -> Recommender:
+        return replace(self.coded, codes=IdCodes({}))
+
     def recommend_from(
         self, cells: DataFrame, n: int, exclude_seen: bool = False, per: str | None = None
     ) -> DataFrame:

@@ -70,6 +70,10 @@ class Recommender(ABC):
         owners = coded.table if coded else self.cells.select(per).distinct()
         return Extent(per, n * owners.count())
 
+    def with_own_ids(self) -> Recommender:
+        """This model under the ids that it works on, for figures that name no user or book."""
+        return self
+
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add a ``score`` to each row by its user and book, null where no neighbour reaches."""
         return with_scores(rows, self.predict(to_links(rows)))

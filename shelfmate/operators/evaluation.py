@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmate.functions.text import ascii_only
 from shelfmate.operators.axis import CELL
-from shelfmate.operators.bundles import bundled_join, fill_a_block, is_plain
+from shelfmate.operators.bundles import block_count, bundled_join, fill_a_block, in_blocks, is_plain
 from shelfmate.operators.ranking import rank_all
 from shelfmate.operators.reshaping import report
 from shelfmate.operators.skew import HotKeys, lookup
@@ -121,18 +123,14 @@ def ranking_quality(entries: DataFrame, relevant: DataFrame, cutoffs: Sequence[i
     return report(per_user, [line(k) for k in cutoffs])
 
 
-def catalog_coverage(entries: DataFrame, cells: DataFrame) -> DataFrame:
+def catalog_coverage(
+    entries: DataFrame, cells: DataFrame, extent: Extent | None = None
+) -> DataFrame:
     """One row on how evenly the lists spread over the rated books.
 
     ``gini`` is 0 if all books are listed equally often and nears 1 if a few fill every list.
     """
-    marked = entries.select(*CELL, F.lit(True).alias("listed")).join(
-        cells.select(*CELL, F.lit(True).alias("rated")), CELL, "full"
-    )
-    per_book = marked.groupBy("item_id").agg(
-        F.count("listed").alias("times"),
-        F.count_if(F.col("listed") & F.col("rated")).alias("times_rated"),
-    )
+    per_book = _times_listed(entries.select(CELL), cells.select(CELL), extent)
     n_books, n_entries = F.count("*"), F.sum("times")
     mean_place = F.try_divide(F.sum(F.col("rank").cast("double") * F.col("times")), n_entries)
     return rank_all(materialize(per_book), ["times", "item_id"]).agg(
@@ -184,6 +182,43 @@ def errors_by_profile_size(
     )
 
 
+def _times_listed(entries: DataFrame, cells: DataFrame, extent: Extent | None) -> DataFrame:
+    """Per listed or rated book: how many ``times`` it is listed, and ``times_rated`` by the owner.
+
+    Many lists are counted block by block, and the blocks' counts travel in bundles too.
+    """
+    if extent and extent.pays_to_bundle(entries) and entries.dtypes == cells.dtypes:
+        n_blocks = block_count(entries.sparkSession, extent.n_entries + cells.count())
+        schema = f"item_id {dict(cells.dtypes)['item_id']}, times bigint, times_rated bigint"
+        counts = in_blocks([entries, cells], CELL, n_blocks, _count_block, schema)
+        return in_blocks([counts], "item_id", n_blocks, _add_counts, schema)
+    marked = entries.withColumn("listed", F.lit(True)).join(
+        cells.withColumn("rated", F.lit(True)), CELL, "full"
+    )
+    return marked.groupBy("item_id").agg(
+        F.count("listed").alias("times"),
+        F.count_if(F.col("listed") & F.col("rated")).alias("times_rated"),
+    )
+
+
+def _count_block(entries: pa.Table | None, cells: pa.Table | None) -> Iterator[pa.RecordBatch]:
+    entries, cells = entries or cells[:0], cells or entries[:0]
+    listed = entries.append_column("times", [np.ones(len(entries), np.int64)])
+    rated = cells.append_column("rated", [np.ones(len(cells), np.int64)])
+    marked = listed.join(rated, CELL, join_type="full outer", use_threads=False)
+    times, is_rated = (marked[name].fill_null(0).to_numpy() for name in ("times", "rated"))
+    counts = {"item_id": marked["item_id"], "times": times, "times_rated": times * is_rated}
+    return _add_counts(pa.table(counts))
+
+
+def _add_counts(counts: pa.Table) -> Iterator[pa.RecordBatch]:
+    names = ["times", "times_rated"]
+    by_book = counts.group_by("item_id", use_threads=False)
+    sums = by_book.aggregate([(name, "sum") for name in names])
+    sums = sums.select(["item_id", *(f"{name}_sum" for name in names)]).sort_by("item_id")
+    yield from sums.rename_columns(["item_id", *names]).to_batches()
+
+
 def _join_lists(entries: DataFrame, test: DataFrame, extent: Extent) -> DataFrame:
     """Join entries with stored rows on ``user_id`` and ``item_key``, keeping each list together.
 

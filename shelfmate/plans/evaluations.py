@@ -101,7 +101,8 @@ def error_by_profile_size(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How widely the item-based lists spread, and how often they repeat what a user has read."""
     model = fit_recommender(load_ratings(spark, data_dir), ITEM)
-    return evaluation.catalog_coverage(model.recommend(), model.cells)
+    extent, model = model.extent(), model.with_own_ids()
+    return evaluation.catalog_coverage(model.recommend(), model.cells, extent)
 
 
 def compare_zero_handling(spark: SparkSession, data_dir: str) -> DataFrame:
