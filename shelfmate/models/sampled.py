@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from shelfmate.concurrency import side_by_side
 from shelfmate.functions.numbers import unit_hash
-from shelfmate.operators.axis import ITEM, USER
+from shelfmate.operators.axis import CELL, ITEM, USER
+from shelfmate.operators.block_product import is_large
+from shelfmate.operators.bundles import bundled_lookup
 from shelfmate.operators.dictionary import IdCodes
 from shelfmate.operators.matrix import filter_min_ratings
+from shelfmate.operators.packed_cosine import packed_cosine
 from shelfmate.operators.pairs import as_side
 from shelfmate.operators.product import sparse_product
-from shelfmate.operators.scoring import top_of_sample
+from shelfmate.operators.scoring import drawn_tiles, top_of_sample
 from shelfmate.operators.similarity import cosine_of_moments, filter_similarity, moment_sums
-from shelfmate.operators.skew import lookup
 from shelfmate.sources.scratch import materialize
 
 
@@ -47,7 +49,7 @@ def sampled_lists(
         raise ValueError("samples must start above 0 and grow, and max_loss can't be negative")
 
     # Lots are drawn from the texts, since codes differ with the partitioning.
-    cells, most_neighbors = cells.withColumn("lot", unit_hash("item_id")), all_neighbors * n
+    lot, most_neighbors = unit_hash("item_id"), all_neighbors * n
     sized, codes = side_by_side(
         cells.sparkSession,
         lambda: materialize(filter_min_ratings(cells, USER, 2)),
@@ -56,12 +58,13 @@ def sampled_lists(
     shares, coded = side_by_side(
         cells.sparkSession,
         lambda: materialize(_shares(cells, sized, favourite_neighbors * n, most_neighbors)),
-        lambda: codes.store(sized),
+        lambda: codes.store(sized.withColumn("lot", lot)),
     )
 
     def lists(shares: DataFrame, most_neighbors: float) -> DataFrame:
-        rated = codes.store(lookup(cells, shares, "user_id"))
-        needs = rated.groupBy("item_id").agg(F.max("share").alias("share"))
+        shared = bundled_lookup(cells.select(*CELL, "n", "total"), shares, "user_id")
+        rated = codes.store(shared.withColumn("lot", lot))
+        needs = materialize(rated.groupBy("item_id").agg(F.max("share").alias("share")))
         edges = materialize(_edges(coded, needs, most_neighbors))
         return codes.decode(top_of_sample(rated, edges, ITEM, n))
 
@@ -85,12 +88,16 @@ def _edges(sized: DataFrame, needs: DataFrame, most_neighbors: float) -> DataFra
     Every book of a long profile has the rest of it for neighbours, which bounds its share. So a
     profile is cut down to about ``most_neighbors`` targets before it is paired, with none missed.
     """
-    sources = materialize(lookup(sized, needs, "item_id").drop("group_size", "lot"))
+    sources = materialize(bundled_lookup(sized.drop("group_size", "lot"), needs, "item_id"))
     is_drawn = F.col("lot") * (F.col("group_size") - 1) < most_neighbors + 1
     targets = sized.where(is_drawn).drop("group_size")
+    sides = as_side(sources, ITEM, "a"), as_side(targets, ITEM, "b")
+    tiles = drawn_tiles(*sides, "user_id", "share_a", "lot_b")
+    if is_large(tiles):
+        cosines = packed_cosine(tiles, both_ways=True, carried=["share_a", "lot_b"]).drop("support")
+        return filter_similarity(cosines.toDF("src", "dst", "similarity", "widest", "lot"))
     moments = sparse_product(
-        as_side(sources, ITEM, "a"),
-        as_side(targets, ITEM, "b"),
+        *sides,
         "user_id",
         row="a",
         column=["b", "share_a", "lot_b"],
@@ -109,9 +116,10 @@ def _shares(
     A book's degree is taken to be the number of its raters' other books, repeats included.
     """
     degrees = sized.groupBy("item_id").agg(F.sum(F.col("group_size") - 1).alias("degree"))
+    degrees = materialize(degrees)
     share = F.least(from_favourites / F.max_by("reach", "mean"), from_all / F.sum("reach"))
     return (
-        lookup(cells, degrees, "item_id")
+        bundled_lookup(cells.select(*CELL, "n", "total"), degrees, "item_id")
         .groupBy("user_id", (F.col("total") / F.col("n")).alias("mean"))
         .agg(F.sum("degree").alias("reach"))
         .groupBy("user_id")

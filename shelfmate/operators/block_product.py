@@ -47,6 +47,8 @@ PATHS_AT_ONCE = 32_768
 
 # A left-hand row with this column meets only the right-hand ids from that one on.
 FLOOR = "_floor"
+# If the right-hand rows have this column of longs, floors apply to it instead. It never travels on.
+HEIGHT = "_height"
 
 # About the size of a left-hand row's ids. As few as fit a broadcast aren't worth bundling.
 _SOURCE_BYTES = 32
@@ -101,13 +103,18 @@ def map_packs(
 
     sides = [
         side(left, [row, _HOME], {*values, FLOOR}),
-        side(tiles.right, [column], set(values) - set(tiles.keys)),
+        side(tiles.right, [column], {*values, HEIGHT} - set(tiles.keys)),
     ]
     n_blocks = block_count(left.sparkSession, tiles.left_rows + tiles.right.count())
     routed = in_blocks(sides, [*keys], n_blocks, partial(_route, [*keys], column), BUNDLE_SCHEMA)
     return map_blocks(routed, n_homes, lambda left, right: work(_packs(row, left, right)), schema)
 
 
+def above_floors(paths: DataFrame) -> DataFrame:
+    """Those of some joined rows that :func:`map_packs` would visit by their ``HEIGHT``."""
+    return paths.where(F.col(HEIGHT) >= F.col(FLOOR)) if HEIGHT in paths.columns else paths
+
+
 def row_starts(rows: pa.Array) -> np.ndarray:
     """Where the packs of each result row begin."""
     changes = pc.not_equal(rows[1:], rows[:-1]).to_numpy(zero_copy_only=False)
@@ -160,12 +167,14 @@ def _route(
         return
     left_keys, right_keys, n_keys = _key_numbers(left, right, keys)
     sizes = np.bincount(right_keys, minlength=n_keys)
+    column = HEIGHT if HEIGHT in right.column_names else column
     right = right.drop_columns(keys).take(_sorted_by(right_keys, right[column].to_numpy()))
     right, ends, used = right.combine_chunks(), np.cumsum(sizes)[left_keys], sizes[left_keys]
     if FLOOR in left.column_names:
         floors = left[FLOOR].fill_null(np.iinfo(np.int64).min).to_numpy()
         used = ends - _first_from(right[column].to_numpy(), ends - used, ends, floors)
         left = left.drop_columns(FLOOR)
+    right = right.drop_columns(HEIGHT) if column == HEIGHT else right
     homes = left[_HOME].to_numpy()
     order = np.lexsort((left_keys, homes))
     order = order[used[order] > 0]

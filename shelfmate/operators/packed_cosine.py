@@ -6,8 +6,9 @@ per id as rows. An id's neighbours come out together and in order.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmate.operators.axis import Axis
-from shelfmate.operators.block_product import FLOOR, Paths, is_large, map_packs
+from shelfmate.operators.block_product import FLOOR, Paths, above_floors, is_large, map_packs
 from shelfmate.operators.dictionary import IdCodes
 from shelfmate.operators.pairs import PAIR, aggregate_pair_tiles, pair_tiles, recoded_pair_tiles
 from shelfmate.operators.product import heavy_rows, paths_of_rows
@@ -37,28 +38,31 @@ def cosine_by_codes(cells: DataFrame, axis: Axis, codes: IdCodes) -> DataFrame:
     return codes.also_for(PAIR, axis.column).decode(cosines, tiles.total_rows / 2)
 
 
-def packed_cosine(tiles: Tiles, both_ways: bool = False) -> DataFrame:
+def packed_cosine(tiles: Tiles, both_ways: bool = False, carried: Sequence[str] = ()) -> DataFrame:
     """:func:`shelfmate.operators.similarity.cosine` from the pair tiles of cells with coded ids.
 
-    With ``both_ways``, every pair also comes as ``a > b``.
+    With ``both_ways``, every pair also comes as ``a > b``. ``carried`` names doubles that follow
+    from ``a`` or ``b`` and are added to their pairs.
     """
     heavy = heavy_rows(tiles, ["a"])
     left = tiles.left if heavy is None else drop_keys(tiles.left, heavy)
     left = left if both_ways else left.withColumn(FLOOR, F.col("a") + 1)
-    moments = map_packs(replace(tiles, left=left), "a", "b", _VALUES, _moments, _SCHEMA)
+    schema = _SCHEMA + "".join(f", {name} double" for name in carried)
+    work = partial(_moments, carried)
+    moments = map_packs(replace(tiles, left=left), "a", "b", [*_VALUES, *carried], work, schema)
     is_wanted = F.col("a") != F.col("b") if both_ways else F.col("a") < F.col("b")
     if heavy is not None:
-        paths = paths_of_rows(tiles, heavy).where(is_wanted)
-        moments = moments.unionByName(paths.groupBy(PAIR).agg(*moment_sums()))
-    return to_similarity(moments.where(is_wanted))
+        paths = above_floors(paths_of_rows(tiles, heavy)).where(is_wanted)
+        moments = moments.unionByName(paths.groupBy(*PAIR, *carried).agg(*moment_sums()))
+    return to_similarity(moments.where(is_wanted), *carried)
 
 
-def _moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    yield from map(_moments_of, batches)
+def _moments(carried: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    yield from (_moments_of(packs, carried) for packs in batches)
 
 
 @np.errstate(all="ignore")
-def _moments_of(packs: pa.RecordBatch) -> pa.RecordBatch:
+def _moments_of(packs: pa.RecordBatch, carried: Sequence[str] = ()) -> pa.RecordBatch:
     """As :func:`shelfmate.operators.similarity.moment_sums`, whose count stops at a bigint's end."""
     paths = Paths(packs, "a", "b")
     n_a, n_b = paths["n_a"], paths["n_b"]
@@ -69,6 +73,8 @@ def _moments_of(packs: pa.RecordBatch) -> pa.RecordBatch:
     support = np.zeros(len(paths.ids), np.uint64)
     np.add.at(support, paths.entry, n_a.astype(np.uint64) * n_b.astype(np.uint64))
     support[sums(n_a, n_b) > 1.5 * 2.0**63] = _LARGEST_LONG
+    some_path = np.empty(len(paths.ids), np.int64)
+    some_path[paths.entry] = np.arange(len(paths.entry))
     return pa.record_batch(
         {
             "a": packs["a"].take(paths.starts[paths.owners]),
@@ -77,5 +83,6 @@ def _moments_of(packs: pa.RecordBatch) -> pa.RecordBatch:
             "norm_a": sums(paths["squares_a"], n_b),
             "norm_b": sums(paths["squares_b"], n_a),
             "support": np.minimum(support, _LARGEST_LONG).astype(np.int64),
+            **{name: paths[name][some_path] for name in carried},
         }
     )

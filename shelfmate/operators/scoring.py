@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfmate.functions.numbers import ratio_or_zero, rounded
 from shelfmate.operators.axis import CELL, Axis
+from shelfmate.operators.block_product import FLOOR, HEIGHT, is_large
 from shelfmate.operators.cutoffs import Cutoff
 from shelfmate.operators.dictionary import IdCodes
 from shelfmate.operators.hubs import RankedProduct
@@ -34,6 +35,8 @@ LIST_LENGTH = 50
 ENTRY_SCHEMA = "user_id string, item_id string, score double, rank int"
 
 _SMALLEST_LOT = 2.0**-54
+# Lots are whole multiples of one in this many.
+_LOTS = 2.0**53
 
 
 def candidates(sources: DataFrame) -> DataFrame:
@@ -52,8 +55,16 @@ def top_of_sample(cells: DataFrame, edges: DataFrame, axis: Axis, n: int) -> Dat
     of the part. All owners draw the same lots, so a chosen cell is reached from all its sources.
     Both tables have the ``lot`` of the id that they lead to, and ``edges`` has the ``widest`` share
     of each ``src``. They are packed once for every power of four below it, so that a cell meets
-    little more than its own share of them.
+    little more than its own share of them. In a large product they are ordered by lot instead, and
+    a cell is sent exactly its share.
     """
+    markers = materialize(seen_markers(cells, axis, "lot"))
+    linked = _linked(edges, axis, "lot").unionByName(markers, allowMissingColumns=True)
+    tiles = drawn_tiles(_rated(cells, axis, "share"), linked, "src")
+    if is_large(tiles) and dict(edges.dtypes)["dst"] == "bigint":
+        terms = ("total", "similarity"), ("n", "similarity")
+        lists = Shortlist(axis.other, axis.column, n, *terms, carried=("share",)).of(tiles)
+        return lists.select(*CELL, "score", "share", "rank")
 
     def level(share: str) -> Column:
         return F.greatest(F.floor(-F.log(4.0, F.col(share) + _SMALLEST_LOT)), F.lit(0))
@@ -61,7 +72,7 @@ def top_of_sample(cells: DataFrame, edges: DataFrame, axis: Axis, n: int) -> Dat
     rated = _rated(cells, axis, "share").withColumn("level", level("share"))
     linked = (
         _linked(edges, axis, "widest", "lot")
-        .unionByName(seen_markers(cells, axis, "lot"), allowMissingColumns=True)
+        .unionByName(markers, allowMissingColumns=True)
         .withColumn("level", F.explode(F.sequence(level("widest"), level("lot"))))
         .drop("widest")
     )
@@ -78,6 +89,15 @@ def top_of_sample(cells: DataFrame, edges: DataFrame, axis: Axis, n: int) -> Dat
     return top_n(scores, axis.other, n)
 
 
+def drawn_tiles(
+    left: DataFrame, right: DataFrame, on: str, share: str = "share", lot: str = "lot"
+) -> Tiles:
+    """Measure a join whose packs are to hold only the right-hand lots under a left-hand share."""
+    floor = 1 - F.ceil(F.least(F.col(share), F.lit(1.0)) * _LOTS)
+    height = -F.floor(F.col(lot) * _LOTS)
+    return cut_into_tiles(left.withColumn(FLOOR, floor), right.withColumn(HEIGHT, height), on)
+
+
 def top_scores(
     cells: DataFrame,
     edges: DataFrame,

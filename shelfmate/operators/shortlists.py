@@ -20,6 +20,7 @@ from shelfmate.functions.numbers import SCORE_DECIMALS, ratio_or_zero, rounded
 from shelfmate.operators.block_product import (
     PATHS_AT_ONCE,
     Paths,
+    above_floors,
     map_packs,
     row_starts,
     share_longest_packs,
@@ -43,6 +44,7 @@ class Shortlist:
             and is returned unrounded.
         parts: names of separate scores, whose mean is the ``score``. If there are several, the left
             operand says in ``part`` to which of them, from 0, its paths add.
+        carried: left-hand doubles that are the same throughout a list, and follow its ``rank``.
     """
 
     row: str
@@ -52,16 +54,20 @@ class Shortlist:
     weights: tuple[str, str] | None = None
     parts: tuple[str, ...] = ()
     decimals: int = SCORE_DECIMALS
+    carried: tuple[str, ...] = ()
 
     def of(self, tiles: Tiles) -> DataFrame:
         """The lists, as ``row``, ``column``, the ``parts``, ``score`` and ``rank``."""
         light, heavy = share_longest_packs(tiles, self.row)
-        needed = {"part", *self.values, *(self.weights or ())}
+        needed = {"part", *self.values, *(self.weights or ()), *self.carried}
         figures = "".join(f"{name} double, " for name in (*self.parts, "score"))
         owner = dict(tiles.left.dtypes)[self.row]
         schema = f"{self.row} {owner}, {self.column} bigint, {figures}rank int"
+        schema += "".join(f", {name} double" for name in self.carried)
         lists = map_packs(light, self.row, self.column, needed, self._lists, schema)
-        return lists if heavy is None else lists.union(self._spread(paths_of_rows(tiles, heavy)))
+        if heavy is None:
+            return lists
+        return lists.unionByName(self._spread(above_floors(paths_of_rows(tiles, heavy))))
 
     def _spread(self, paths: DataFrame) -> DataFrame:
         """The lists with too many paths for one task, summed across the cluster."""
@@ -79,7 +85,7 @@ class Shortlist:
         scores = {name: score(part) for part, name in enumerate(self.parts or ["score"])}
         counts = sum(each.isNotNull().cast("int") for each in scores.values())
         scores["score"] = F.try_divide(sum(map(F.zeroifnull, scores.values())), counts)
-        sums = paths.groupBy(self.row, self.column).agg(
+        sums = paths.groupBy(self.row, self.column, *self.carried).agg(
             *(each.alias(name) for name, each in scores.items()),
             F.bool_or(product(self.values).isNull()).alias("_is_out"),
         )
@@ -137,7 +143,8 @@ class Shortlist:
         }
         listed = {self.row: packs[self.row].take(paths.starts[owners[kept]]), self.column: ids[kept]}
         figures["score"] = (unrounded if self.weights is None else scores)[kept]
-        return pa.record_batch({**listed, **figures, "rank": ranks.astype(np.int32)})
+        carried = {name: packs[name].take(paths.starts[owners[kept]]) for name in self.carried}
+        return pa.record_batch({**listed, **figures, "rank": ranks.astype(np.int32), **carried})
 
 
 def _is_null(values: pa.Array) -> np.ndarray:

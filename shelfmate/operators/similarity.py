@@ -52,9 +52,9 @@ def hub_factor(suffix: str = "") -> Column:
     return ratio_or_zero(total, F.sqrt(n * squares))
 
 
-def to_similarity(moments: DataFrame) -> DataFrame:
-    """A table of moments as ``a``, ``b``, ``similarity`` and ``support``."""
-    return moments.select(*PAIR, cosine_of_moments().alias("similarity"), "support")
+def to_similarity(moments: DataFrame, *extra: str) -> DataFrame:
+    """A table of moments as ``a``, ``b``, ``similarity``, ``support`` and ``extra`` columns."""
+    return moments.select(*PAIR, cosine_of_moments().alias("similarity"), "support", *extra)
 
 
 def cosine(cells: DataFrame, axis: Axis) -> DataFrame:
