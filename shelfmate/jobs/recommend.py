@@ -123,7 +123,7 @@ def _run(
 
         def write_lists() -> tuple[DataFrame, DataFrame]:
             if axis == ITEM:
-                nested = lists_by_user(ranked, model.cells, options.page_size)
+                nested = lists_by_user(ranked, model.cells, options.page_size, extent)
                 lists = write(nested, paths.recommendations)
                 return lists, _entries_of(lists, options.page_size)
             flat = write(ranked, paths.entries, ENTRY_SCHEMA)

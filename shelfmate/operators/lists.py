@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,12 +15,14 @@ from shelfmate.functions.numbers import rounded
 from shelfmate.functions.ratings import is_mark
 from shelfmate.functions.text import match_key
 from shelfmate.operators.axis import CELL, ITEM
+from shelfmate.operators.bundles import block_count, in_blocks, run_starts
 from shelfmate.operators.cleaning import distinct_books
+from shelfmate.operators.evaluation import Extent
 from shelfmate.operators.matrix import group_sizes, to_cells
 from shelfmate.operators.ranking import count_up, descending, rank_all, top_per_group
 from shelfmate.operators.reshaping import grouped_in_pages, sorted_list
 from shelfmate.operators.scoring import top_n
-from shelfmate.operators.skew import is_small, lookup, lookup_small
+from shelfmate.operators.skew import HotKeys, is_small, lookup, lookup_small
 from shelfmate.operators.variety import varied_picks
 from shelfmate.sources.scratch import materialize
 
@@ -22,14 +30,30 @@ USER_LISTS_SCHEMA = "user_id string, recommendations array<struct<score: double,
 BOOK_LISTS_SCHEMA = "item_id string, readers array<struct<score: double, user_id: string>>"
 CHANGE_SCHEMA = "user_id string, item_id string, change string, old_rank int, new_rank int"
 
+_PAGES_SCHEMA = USER_LISTS_SCHEMA.replace(",", ", page int,", 1)
+_FLAT_TYPES = [("user_id", "string"), ("item_id", "string"), ("score", "double")]
+_NO_ENTRIES = pa.schema(_FLAT_TYPES).empty_table()
+_LISTS_AT_ONCE = 4_096
+
 
 def lists_by_user(
-    entries: DataFrame, users: DataFrame | None = None, page_size: int | None = None
+    entries: DataFrame,
+    users: DataFrame | None = None,
+    page_size: int | None = None,
+    extent: Extent | None = None,
 ) -> DataFrame:
     """Regroup entries into a ``recommendations`` list per user, best first, whole or in pages.
 
-    Users in ``users`` who have no entry get an empty list.
+    Users in ``users`` who have no entry get an empty list. Given their ``extent``, many entries
+    travel in bundles, unless a user's pages would be too many for one task.
     """
+    flat = entries.select(*CELL, "score")
+    if extent and extent.pays_to_bundle(flat) and flat.dtypes == _FLAT_TYPES:
+        if page_size is None or extent.per == "user_id" or not HotKeys(flat, "user_id"):
+            sides = [flat] if users is None else [flat, users.select("user_id").distinct()]
+            n_blocks = block_count(flat.sparkSession, extent.n_entries)
+            schema = USER_LISTS_SCHEMA if page_size is None else _PAGES_SCHEMA
+            return in_blocks(sides, "user_id", n_blocks, partial(_nest, page_size), schema)
     best_first = sorted_list("score", "item_id", descending=True)
     pages = grouped_in_pages(entries, "user_id", descending("score", "item_id"), page_size)
     lists = pages.agg(best_first.alias("recommendations"))
@@ -138,6 +162,36 @@ def unrated_by_liked_authors(
     return top_n(scores, "user_id", n).select(*CELL, "score", "rank", "n_marks")
 
 
+def _nest(
+    page_size: int | None, entries: pa.Table | None, *users: pa.Table | None
+) -> Iterator[pa.RecordBatch]:
+    """:func:`lists_by_user` for one block. As in Spark, NaN is the highest score."""
+    entries, idle = entries or _NO_ENTRIES, _NO_ENTRIES["user_id"]
+    if users or page_size is not None:
+        entries = entries.filter(pc.is_valid(entries["user_id"]))
+    if users:
+        known = (users[0] or _NO_ENTRIES)["user_id"]
+        entries = entries.filter(pc.is_in(entries["user_id"], known))
+        idle = known.filter(pc.invert(pc.is_in(known, entries["user_id"])))
+    owners = pc.rank(entries["user_id"].combine_chunks(), tiebreaker="dense")
+    keys = {"owner": owners, "is_nan": pc.is_nan(entries["score"]).fill_null(False)}
+    keys |= {name: entries[name] for name in ("score", "item_id")}
+    order = pc.sort_indices(pa.table(keys), [(name, "descending") for name in keys])
+    entries = entries.take(order)
+    firsts = run_starts(owners.take(order).to_numpy().astype(np.int64))
+    places = np.arange(len(entries)) - np.repeat(firsts, np.diff(np.r_[firsts, len(entries)]))
+    starts = firsts if page_size is None else np.flatnonzero(places % page_size == 0)
+    fields = {name: entries[name].combine_chunks() for name in ("score", "item_id")}
+    offsets = np.r_[starts, np.full(len(idle) + 1, len(entries))].astype(np.int32)
+    ids = pa.concat_arrays([entries["user_id"].take(starts).combine_chunks(), *idle.chunks])
+    lists = {"user_id": ids}
+    if page_size is not None:
+        lists["page"] = np.r_[places[starts] // page_size, np.zeros(len(idle))].astype(np.int32)
+    listed = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    lists["recommendations"] = pa.ListArray.from_arrays(offsets, listed)
+    yield from pa.table(lists).to_batches(_LISTS_AT_ONCE)
+
+
 def _are_many_whole_entries(entries: DataFrame) -> bool:
     if is_small(entries) or [kind for _, kind in entries.dtypes] != ["string", "string", "double"]:
         return False
