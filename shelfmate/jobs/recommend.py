@@ -127,7 +127,8 @@ def _run(
                 lists = write(nested, paths.recommendations)
                 return lists, _entries_of(lists, options.page_size)
             flat = write(ranked, paths.entries, ENTRY_SCHEMA)
-            return write(lists_by_user(flat, None, options.page_size), paths.recommendations), flat
+            nested = lists_by_user(flat, None, options.page_size, extent)
+            return write(nested, paths.recommendations), flat
 
         write_rejects = partial(write, rejects_of(parsed), paths.rejects, REJECT_SCHEMA)
         (lists, entries), rejects = side_by_side(spark, write_lists, write_rejects)
