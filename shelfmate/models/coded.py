@@ -16,6 +16,7 @@ from shelfmate.models.neighbors import NeighborModel
 from shelfmate.models.recommender import Recommender
 from shelfmate.operators.axis import CELL, Axis
 from shelfmate.operators.block_product import is_large
+from shelfmate.operators.bundles import bundled_lookup, pays_to_bundle
 from shelfmate.operators.dictionary import IdCodes
 from shelfmate.operators.packed_cosine import packed_cosine
 from shelfmate.operators.pairs import PAIR, aggregate_pair_tiles, recoded_pair_tiles
@@ -102,7 +103,12 @@ class CodedNeighborModel(Recommender):
     def recommend_for(
         self, targets: DataFrame, n: int = LIST_LENGTH, exclude_seen: bool = False
     ) -> DataFrame:
-        profiles = self.codes.store(keep_keys(self.cells, targets.select(self.axis.other)))
+        owner = self.axis.other
+        if pays_to_bundle(self.coded.cells) and targets.select(owner).dtypes == [(owner, "string")]:
+            wanted = self.codes.store(materialize(targets.select(owner).distinct()))
+            profiles = materialize(bundled_lookup(self.coded.cells, wanted, owner, "left_semi"))
+        else:
+            profiles = self.codes.store(keep_keys(self.cells, targets.select(owner)))
         return self._lists(profiles, self.codes, n, exclude_seen, None)
 
     def predict(self, wanted: DataFrame) -> DataFrame:

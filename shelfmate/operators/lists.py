@@ -15,7 +15,13 @@ from shelfmate.functions.numbers import rounded
 from shelfmate.functions.ratings import is_mark
 from shelfmate.functions.text import match_key
 from shelfmate.operators.axis import CELL, ITEM
-from shelfmate.operators.bundles import block_count, in_blocks, run_starts
+from shelfmate.operators.bundles import (
+    block_count,
+    bundled_lookup,
+    in_blocks,
+    pays_to_bundle,
+    run_starts,
+)
 from shelfmate.operators.cleaning import distinct_books
 from shelfmate.operators.evaluation import Extent
 from shelfmate.operators.matrix import group_sizes, to_cells
@@ -110,6 +116,9 @@ def popular_fillers(entries: DataFrame, users: DataFrame, links: DataFrame, n: i
     deepest = n + (short.agg(F.max("n_rated")).first()[0] or 0)
     head = chart.where(F.col("rank") <= deepest).select("item_id", F.col("rank").alias("place"))
     places = count_up(short, n + F.col("n_rated"), "place")
+    if pays_to_bundle(taken):
+        # Only what users with a short list have taken can block a filler.
+        taken = bundled_lookup(taken.select(CELL), short.select("user_id"), "user_id", "left_semi")
     free = lookup_small(places, head, "place").join(taken, CELL, "left_anti")
     return (
         top_per_group(free, "user_id", [F.col("place")], n)
