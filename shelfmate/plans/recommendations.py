@@ -17,6 +17,7 @@ from shelfmate.operators import lists, scoring
 from shelfmate.operators.allocation import allocate
 from shelfmate.operators.axis import CELL, ITEM, USER, Axis
 from shelfmate.operators.closest import closest_cosines
+from shelfmate.operators.evaluation import Extent
 from shelfmate.operators.matrix import to_links
 from shelfmate.operators.pairs import both_directions
 from shelfmate.operators.reshaping import PAGE_SIZE, unnest
@@ -68,7 +69,8 @@ def top_users_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regroup_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """The books' lists of best users turned into each user's list of books, in pages."""
-    return lists.lists_by_user(top_users_per_item(spark, data_dir), page_size=PAGE_SIZE)
+    entries = materialize(top_users_per_item(spark, data_dir))
+    return lists.lists_by_user(entries, None, PAGE_SIZE, Extent("item_id", entries.count()))
 
 
 def flatten_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
