@@ -43,7 +43,8 @@ def mean_absolute_error(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_user_based(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of the user-based lists over the held-out ratings they hit, as saved."""
     train, test = load_split(spark, data_dir)
-    error = evaluation.evaluate_lists(fit_recommender(train, USER).recommend(), test)
+    model = fit_recommender(train, USER)
+    error = evaluation.evaluate_lists(model.recommend(), test, model.extent())
     return write_table(error, f"{scratch_path(spark, 'output')}/error", evaluation.ERROR_SCHEMA)
 
 
