@@ -15,6 +15,7 @@ from shelfmate.operators.axis import ITEM, Axis
 from shelfmate.operators.dictionary import IdCodes
 from shelfmate.operators.matrix import to_cells
 from shelfmate.operators.pairs import avoidable_hubs, pair_tiles
+from shelfmate.operators.totals import count_if_large
 from shelfmate.sources.scratch import materialize
 
 
@@ -25,7 +26,7 @@ def fit_recommender(ratings: DataFrame, axis: Axis = ITEM, pairs: PairMode = "al
     """
     if pairs != "all":
         return NeighborModel.fit(ratings, axis, pairs)
-    return recommender_from_cells(materialize(to_cells(ratings)), axis)
+    return recommender_from_cells(materialize(to_cells(ratings, count_if_large(ratings))), axis)
 
 
 def recommender_from_cells(

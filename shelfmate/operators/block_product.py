@@ -25,13 +25,13 @@ from shelfmate.operators.bundles import (
     block_count,
     block_of,
     bundle_row,
-    bundled_join,
     bundled_lookup,
     in_blocks,
     map_blocks,
     run_starts,
 )
 from shelfmate.operators.tiling import Tiles
+from shelfmate.operators.totals import totals
 from shelfmate.sources.scratch import materialize
 
 # Gets the packs of whole result rows: each left-hand row with an array per right-hand value.
@@ -50,8 +50,8 @@ FLOOR = "_floor"
 # If the right-hand rows have this column of longs, floors apply to it instead. It never travels on.
 HEIGHT = "_height"
 
-# About the size of a left-hand row's ids. As few as fit a broadcast aren't worth bundling.
-_SOURCE_BYTES = 32
+# Packs of equal length are told apart by a hash of this many bits. A clash only shares a block.
+_PACK_BITS = 24
 
 _HOME = "_home"
 _SIZE = "_size"
@@ -68,15 +68,10 @@ def share_longest_packs(tiles: Tiles, row: str) -> tuple[Tiles, DataFrame | None
 
     The rows that share their longest pack go to one block, or to several if they have many paths.
     """
-    limits = Limits.of(tiles.left.sparkSession)
-    limit, sources = limits.hot_key_rows, tiles.left.select(row, *tiles.keys)
-    widths = tiles.right.groupBy(tiles.keys).agg(F.count("*").alias("_width"))
-    if _SOURCE_BYTES * tiles.left_rows <= limits.broadcast_bytes:
-        sized = sources.join(widths, tiles.keys)
-    else:
-        sized = bundled_join(sources, widths, tiles.keys, tiles.left_rows)
-    longest = F.max_by(F.hash(*tiles.keys), "_width").alias("_longest")
-    rows = sized.groupBy(row).agg(F.sum("_width").alias("_paths"), longest)
+    limit = Limits.of(tiles.left.sparkSession).hot_key_rows
+    pack = F.shiftleft("_width", _PACK_BITS) + F.pmod(F.hash(*tiles.keys), F.lit(2**_PACK_BITS))
+    sized = tiles.widths([row]).withColumns({"_paths": F.col("_width"), "_longest": pack})
+    rows = totals(sized, row, {"_paths": "sum", "_longest": "max"}, tiles.left_rows)
     n_parts = F.ceil(F.sum("_paths").over(Window.partitionBy("_longest")) / limit)
     home = block_of(["_longest", F.pmod(F.xxhash64(row), n_parts)], _home_count(tiles))
     homes = materialize(rows.select(row, F.when(F.col("_paths") <= limit, home).alias(_HOME)))

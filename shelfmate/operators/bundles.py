@@ -28,6 +28,8 @@ BUNDLE_SCHEMA = f"{BLOCK} int, sides array<binary>"
 
 # Gets a block's rows as one table per side, or None for a side that has none there.
 BlockWork = Callable[..., Iterable[pa.RecordBatch]]
+# Gets a task's rows before they are bundled, and gives those that are to travel.
+TaskWork = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 # A block, and the rows that a task gathers before it bundles them, are this many tasks' worth.
 _BLOCK_TASKS = 4
@@ -66,6 +68,13 @@ def is_plain(rows: DataFrame) -> bool:
     return all(isinstance(each.dataType, _PLAIN_TYPES) for each in rows.schema)
 
 
+def has_plain_keys(keys: Names, *sides: DataFrame) -> bool:
+    """Whether keys match in a block as they do in Spark: no doubles, and one type on all sides."""
+    first, *others = ([each.dataType for each in rows.select(keys).schema] for rows in sides)
+    is_exact = is_plain(sides[0].select(keys)) and T.DoubleType() not in first
+    return is_exact and all(types == first for types in others)
+
+
 def in_blocks(
     sides: Sequence[DataFrame], keys: Names, n_blocks: int, work: BlockWork, schema: T.StructType | str
 ) -> DataFrame:
@@ -75,14 +84,18 @@ def in_blocks(
 
 
 def in_numbered_blocks(
-    sides: Sequence[DataFrame], n_blocks: int, work: BlockWork, schema: T.StructType | str
+    sides: Sequence[DataFrame],
+    n_blocks: int,
+    work: BlockWork,
+    schema: T.StructType | str,
+    before: TaskWork = iter,
 ) -> DataFrame:
     """:func:`in_blocks` for rows that name their block in the column ``BLOCK``."""
     spark = sides[0].sparkSession
     export_package(spark)
     at_once = min(_BLOCK_TASKS * Limits.of(spark).task_rows, _BUNDLE_ROWS * n_blocks)
     bundles = (
-        rows.mapInArrow(partial(_bundles, side, len(sides), at_once), BUNDLE_SCHEMA)
+        rows.mapInArrow(partial(_bundles, side, len(sides), at_once, before), BUNDLE_SCHEMA)
         for side, rows in enumerate(sides)
     )
     return map_blocks(reduce(DataFrame.union, bundles), n_blocks, work, schema)
@@ -155,10 +168,10 @@ def _joined(
 
 
 def _bundles(
-    side: int, n_sides: int, at_once: int, batches: Iterator[pa.RecordBatch]
+    side: int, n_sides: int, at_once: int, before: TaskWork, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Rows keep their order within a bundle, since neighbouring rows compress best."""
-    for rows in map(pa.Table.combine_chunks, gathered(batches, at_once)):
+    for rows in map(pa.Table.combine_chunks, gathered(before(batches), at_once)):
         blocks = rows[BLOCK].to_numpy()
         order = np.argsort(blocks.astype(np.min_scalar_type(blocks.max())), kind="stable")
         rows, blocks = rows.drop_columns(BLOCK).take(order), blocks[order]

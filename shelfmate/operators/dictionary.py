@@ -20,6 +20,7 @@ from shelfmate.operators.bundles import is_plain
 from shelfmate.operators.ranking import rank_all
 from shelfmate.operators.skew import HotKeys, fits_broadcast, lookup
 from shelfmate.operators.swaps import swap_values
+from shelfmate.operators.totals import count_if_large, totals
 from shelfmate.sources.scratch import materialize
 
 _SWAPPED = "_swapped"
@@ -37,12 +38,12 @@ class Dictionary:
     is_long: bool = False
 
     @classmethod
-    def of(cls, ids: DataFrame) -> Dictionary:
-        """Code the values of the only column of ``ids``.
+    def of(cls, ids: DataFrame, n_rows: float = 0) -> Dictionary:
+        """Code the values of the only column of ``ids``, which has about ``n_rows`` if many.
 
         Codes are gapless, so that the steps between sorted ones are small and compress well.
         """
-        table = rank_all(ids.toDF("id").dropna().distinct(), ["id"], "code")
+        table = rank_all(totals(ids.toDF("id").dropna(), "id", {}, n_rows), ["id"], "code")
         if fits_broadcast(table):
             return cls(table, True)
         return cls(table, False, 2 * table.count() > Limits.of(ids.sparkSession).task_rows)
@@ -71,15 +72,18 @@ class IdCodes:
     dictionaries: Mapping[str, Dictionary]
 
     @classmethod
-    def of(cls, tables: Mapping[str, DataFrame]) -> IdCodes:
-        """Code each named column's values in the table given for it."""
-        spark = next(iter(tables.values())).sparkSession
-        return cls(for_each(spark, tables, lambda name: Dictionary.of(tables[name].select(name))))
+    def of(cls, tables: Mapping[str, DataFrame], n_rows: float = 0) -> IdCodes:
+        """Code each named column's values in the table given for it, of about ``n_rows`` if many."""
+
+        def dictionary(name: str) -> Dictionary:
+            return Dictionary.of(tables[name].select(name), n_rows)
+
+        return cls(for_each(next(iter(tables.values())).sparkSession, tables, dictionary))
 
     @classmethod
     def of_cells(cls, cells: DataFrame) -> IdCodes:
         """Code the users and the books of a rating matrix."""
-        return cls.of(dict.fromkeys(CELL, cells))
+        return cls.of(dict.fromkeys(CELL, cells), count_if_large(cells))
 
     def only(self, name: str) -> IdCodes:
         """The codes of one column alone."""

@@ -15,18 +15,20 @@ from shelfmate.operators.axis import CELL, Axis
 from shelfmate.operators.ranking import top_per_group
 from shelfmate.operators.reshaping import grouped_in_pages, sorted_list
 from shelfmate.operators.skew import lookup
+from shelfmate.operators.totals import totals
 
 CELL_SCHEMA = "user_id string, item_id string, n bigint, total double, squares double"
 
 
-def to_cells(ratings: DataFrame) -> DataFrame:
-    """Per user and book: the number ``n`` of ratings, their ``total`` and sum of ``squares``."""
+def to_cells(ratings: DataFrame, n_rows: float = 0) -> DataFrame:
+    """Per user and book: the number ``n`` of ratings, their ``total`` and sum of ``squares``.
+
+    Given an estimate ``n_rows`` of the ratings, very many are shuffled in bundles.
+    """
     rating = F.col("rating")
-    return ratings.groupBy(CELL).agg(
-        F.count("*").alias("n"),
-        F.sum(rating).alias("total"),
-        F.sum(rating * rating).alias("squares"),
-    )
+    terms = {"n": F.lit(1).cast("long"), "total": rating, "squares": rating * rating}
+    cells = totals(ratings.withColumns(terms), CELL[::-1], dict.fromkeys(terms, "sum"), n_rows)
+    return cells.select(*CELL, *terms)
 
 
 def add_cells(cells: DataFrame) -> DataFrame:

@@ -66,7 +66,8 @@ def aggregate_pairs(
 
 def pair_tiles(entries: DataFrame, axis: Axis) -> Tiles:
     """Measure the join of the entries with themselves."""
-    return cut_into_tiles(*(as_side(entries, axis, side) for side in PAIR), axis.other)
+    left, right = (as_side(entries, axis, side) for side in PAIR)
+    return cut_into_tiles(left, right, axis.other, are_stored=True)
 
 
 def recoded_pair_tiles(tiles: Tiles, entries: DataFrame, axis: Axis) -> Tiles:

@@ -25,6 +25,7 @@ from shelfmate.operators.cutoffs import Cutoff
 from shelfmate.operators.dictionary import IdCodes
 from shelfmate.operators.skew import Names, as_list, drop_keys, dwarfs, keep_keys
 from shelfmate.operators.tiling import Tiles, cut_into_tiles
+from shelfmate.operators.totals import counts, totals
 from shelfmate.sources.scratch import materialize
 
 # Says whether to keep a path. It is given the right-hand row's values as a struct, and can name
@@ -54,7 +55,7 @@ class CodedJoin:
     ) -> CodedJoin:
         """Measure the join, and meanwhile code ``row`` and ``column`` unless given ``codes``."""
         if codes is not None:
-            return cls(cut_into_tiles(left, right, on), codes)
+            return cls(cut_into_tiles(left, right, on, are_stored=True), codes)
         if dwarfs(right, left):
             right = materialize(keep_keys(right, left.select(on)))
         parts = side_by_side(
@@ -121,7 +122,7 @@ def aggregate_paths(
 def paths_of_rows(tiles: Tiles, rows: DataFrame) -> DataFrame:
     """The joined rows behind some result ``rows``, spread over the cluster."""
     left = keep_keys(tiles.left, rows)
-    return replace(tiles, left=left, right=keep_keys(tiles.right, left.select(tiles.keys))).join()
+    return tiles.join_part(left, keep_keys(tiles.right, left.select(tiles.keys)))
 
 
 def _payload(tiles: Tiles) -> Column:
@@ -176,10 +177,9 @@ def heavy_rows(tiles: Tiles, row: list[str]) -> DataFrame | None:
     limit = Limits.of(tiles.left.sparkSession).hot_key_rows
     if tiles.used_right <= limit:
         return None
-    longest_left = tiles.left.groupBy(row).count().agg(F.max("count")).first()[0]
+    longest_left = counts(tiles.left, row, "_n", tiles.left_rows).agg(F.max("_n")).first()[0]
     if longest_left * tiles.longest_right <= limit:
         return None
-    widths = tiles.right.groupBy(tiles.keys).agg(F.count("*").alias("_width"))
-    paths = tiles.left.join(widths, tiles.keys).groupBy(row).agg(F.sum("_width").alias("_paths"))
-    heavy = materialize(paths.where(F.col("_paths") > limit).select(row))
+    paths = totals(tiles.widths(row), row, {"_width": "sum"}, tiles.left_rows)
+    heavy = materialize(paths.where(F.col("_width") > limit).select(row))
     return None if heavy.isEmpty() else heavy

@@ -7,12 +7,14 @@ a large key are split into parts, and every combination of two parts is joined o
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmate.limits import Limits, task_count
+from shelfmate.operators.bundles import bundled_join, has_plain_keys, is_plain, pays_to_bundle
 from shelfmate.operators.skew import (
     Names,
     as_list,
@@ -24,15 +26,19 @@ from shelfmate.operators.skew import (
     lookup_small,
     spread_over,
 )
+from shelfmate.operators.totals import counts, totals
 from shelfmate.sources.scratch import materialize
 
 _HASH = "_tiled_key"
 _LEFT_PART = "_left_part"
 _RIGHT_PART = "_right_part"
+_SIDES = ["left_rows", "right_rows"]
 
 # A key is a hub if it yields this many tiles' worth of rows.
 _HUB_TILES = 16
 _DOMINANT_SHARE = 1 / 3
+# About the size of a left-hand row's ids. As few as fit a broadcast aren't worth bundling.
+_SOURCE_BYTES = 32
 
 
 @dataclass(frozen=True)
@@ -44,6 +50,7 @@ class Tiles:
         largest_output: rows that its largest key yields.
         hub_output: rows that all its hubs yield.
         left_rows: rows on the left.
+        right_rows: rows on the right.
         used_right: right-hand rows that find a partner.
         longest_right: most right-hand rows that one left-hand row meets.
     """
@@ -55,6 +62,7 @@ class Tiles:
     largest_output: float
     hub_output: float
     left_rows: float
+    right_rows: float
     used_right: float
     longest_right: float
 
@@ -86,6 +94,32 @@ class Tiles:
         joined = self.place(self.left).join(self.place(self.right).hint("merge"), self.keys)
         return joined.drop(_LEFT_PART, _RIGHT_PART)
 
+    def join_part(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """:meth:`join` for some rows of each side. Those of a large join travel in bundles."""
+        part = replace(self, left=left, right=right)
+        if not (pays_to_bundle(self.right) and is_plain(left) and part._has_plain_keys):
+            return part.join()
+        widest = min(self.longest_right, Limits.of(left.sparkSession).pack_rows)
+        n_rows = min(self.total_rows, left.count() * (1 + widest))
+        return bundled_join(left, right, self.keys, n_rows).drop(_LEFT_PART, _RIGHT_PART)
+
+    def widths(self, columns: Sequence[str]) -> DataFrame:
+        """Some ``columns`` of each left-hand row that meets any rows, and ``_width``, how many.
+
+        As in measuring, the right side is counted in bundles unless it is the longer one.
+        """
+        sources = self.left.select(*dict.fromkeys([*columns, *self.keys]))
+        n_bundled = self.right_rows if self.right_rows <= self.left_rows else 0
+        widths = counts(self.right, self.keys, "_width", n_bundled)
+        are_few = _SOURCE_BYTES * self.left_rows <= Limits.of(sources.sparkSession).broadcast_bytes
+        if are_few or not (is_plain(sources) and self._has_plain_keys):
+            return sources.join(widths, self.keys)
+        return bundled_join(sources, widths, self.keys, self.left_rows)
+
+    @property
+    def _has_plain_keys(self) -> bool:
+        return has_plain_keys(self.keys, self.left, self.right)
+
 
 def hub_threshold(spark: SparkSession) -> int:
     """The join output of one key above which it is a hub."""
@@ -97,14 +131,17 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Names) -> DataFrame:
     return cut_into_tiles(left, right, on).join()
 
 
-def cut_into_tiles(left: DataFrame, right: DataFrame, on: Names) -> Tiles:
-    """Measure a join and split the keys that are too large for one task."""
+def cut_into_tiles(left: DataFrame, right: DataFrame, on: Names, are_stored: bool = False) -> Tiles:
+    """Measure a join and split the keys that are too large for one task.
+
+    If the sides ``are_stored``, and so cheap to count, large ones are measured in bundles.
+    """
     if dwarfs(right, left):
-        right = keep_keys(right, left.select(on))
-    sizes = _key_sizes(left, right, on)
-    if not (is_small(left) or is_small(right)):
-        sizes = materialize(sizes)
+        right, are_stored = keep_keys(right, left.select(on)), False
+    sizes = _key_sizes(left, right, on, are_stored)
     is_split = F.greatest(_LEFT_PART, _RIGHT_PART) > 1
+    if not (is_small(left) or is_small(right)):
+        sizes = materialize(sizes.withColumn(_HASH, F.when(is_split, F.col(_HASH))))
     output = F.col("left_rows") * F.col("right_rows")
     used_right = F.when(F.col("left_rows") > 0, F.col("right_rows"))
     is_hub = output > hub_threshold(left.sparkSession)
@@ -113,6 +150,7 @@ def cut_into_tiles(left: DataFrame, right: DataFrame, on: Names) -> Tiles:
         "largest_output": F.max(output),
         "hub_output": F.sum(F.when(is_hub, output)),
         "left_rows": F.sum("left_rows"),
+        "right_rows": F.sum("right_rows"),
         "used_right": F.sum(used_right),
         "longest_right": F.max(used_right),
     }
@@ -120,30 +158,52 @@ def cut_into_tiles(left: DataFrame, right: DataFrame, on: Names) -> Tiles:
     any_split, *values = summary.first()
     keys = as_list(on)
     if any_split:
-        parts = materialize(sizes.where(is_split).select(_HASH, _LEFT_PART, _RIGHT_PART))
+        most = (F.max(name).alias(name) for name in (_LEFT_PART, _RIGHT_PART))
+        parts = materialize(sizes.where(is_split).groupBy(_HASH).agg(*most))
         left = _assign_tiles(left, on, parts, own=_LEFT_PART, opposite=_RIGHT_PART)
         right = _assign_tiles(right, on, parts, own=_RIGHT_PART, opposite=_LEFT_PART)
         keys += [_LEFT_PART, _RIGHT_PART]
     return Tiles(left, right, keys, **dict(zip(measures, values)))
 
 
-def _key_sizes(left: DataFrame, right: DataFrame, on: Names) -> DataFrame:
+def _key_counts(left: DataFrame, right: DataFrame, are_stored: bool) -> DataFrame:
+    """From the key columns of both sides: each key's hash, ``left_rows`` and ``right_rows``.
+
+    Sorted keys compress and hashes don't, so in bundles the keys themselves are counted. Two of
+    these rows may then have the same hash.
+    """
+    on, one = left.columns, F.lit(1).cast("long")
+
+    def added_up(sides: list[DataFrame], keys: Names, n_rows: int) -> DataFrame:
+        both = sides[0].unionByName(sides[1], allowMissingColumns=True).fillna(0, _SIDES)
+        return totals(both, keys, dict.fromkeys(_SIDES, "sum"), n_rows)
+
+    sides = dict(zip(_SIDES, (left, right)))
+    if all(map(is_small, sides.values())) or not (are_stored and has_plain_keys(on, left, right)):
+        hashed = [sides[name].select(key_hash(on).alias(_HASH), one.alias(name)) for name in sides]
+        return added_up(hashed, _HASH, 0)
+    if left.sameSemantics(right):
+        counted = counts(left, on, "left_rows", left.count())
+        return counted.withColumns({"right_rows": F.col("left_rows"), _HASH: key_hash(on)})
+    sizes = {name: rows.count() for name, rows in sides.items()}
+    shorter, longer = sorted(sizes, key=sizes.get)
+    # The longer side has many rows per key, which Spark folds faster than it could hand them over.
+    marked = [sides[shorter].withColumn(shorter, one), counts(sides[longer], on, longer, 0)]
+    return added_up(marked, on, sum(sizes.values())).withColumn(_HASH, key_hash(on))
+
+
+def _key_sizes(left: DataFrame, right: DataFrame, on: Names, are_stored: bool) -> DataFrame:
     """Per key: its rows on each side, and into how many parts each side must be cut."""
     limits = Limits.of(left.sparkSession)
 
     def parts(amount: Column, limit: int) -> Column:
         return F.greatest(F.ceil(amount / limit), F.lit(1)).cast("int")
 
-    sides = left.select(key_hash(on).alias(_HASH), F.lit(True).alias("is_left")).union(
-        right.select(key_hash(on), F.lit(False))
-    )
+    sizes = (F.col(name).cast("double") for name in _SIDES)
     tile_width = F.least(F.greatest("right_rows", F.lit(1)), F.lit(limits.pack_rows))
     return (
-        sides.groupBy(_HASH)
-        .agg(
-            F.count_if("is_left").cast("double").alias("left_rows"),
-            F.count_if(~F.col("is_left")).cast("double").alias("right_rows"),
-        )
+        _key_counts(left.select(on), right.select(on), are_stored)
+        .select(_HASH, *sizes)
         .withColumns(
             {
                 _LEFT_PART: parts(F.col("left_rows") * tile_width, limits.hot_key_rows),
