@@ -19,6 +19,7 @@ from shelfmate.operators.bundles import (
     BLOCK,
     block_count,
     block_of,
+    fill_a_block,
     gathered,
     has_plain_keys,
     in_numbered_blocks,
@@ -41,13 +42,13 @@ def totals(rows: DataFrame, keys: Names, folds: Mapping[str, str], n_rows: float
     """One row per key, with the ``sum`` or the ``max`` of each column that ``folds`` names.
 
     Sums are of longs or doubles, and maxima of longs. ``n_rows`` is an estimate of the rows that
-    only sizes the work. Up to a task's worth are left to Spark's own aggregate.
+    only sizes the work. Too few for bundles to pay are left to Spark's own aggregate.
     """
     spark, keys = rows.sparkSession, as_list(keys)
     rows, task_rows = rows.select(*keys, *folds), Limits.of(spark).task_rows
     columns = [_FOLDS[fold](name).alias(name) for name, fold in folds.items()]
     grouped = rows.groupBy(keys).agg(*columns) if folds else rows.distinct()
-    if n_rows <= task_rows or not (is_plain(rows) and has_plain_keys(keys, rows)):
+    if not (fill_a_block(spark, n_rows) and is_plain(rows) and has_plain_keys(keys, rows)):
         return grouped
     n_blocks = block_count(spark, n_rows)
     numbered = rows.withColumn(BLOCK, block_of(keys, n_blocks))
